@@ -31,28 +31,34 @@ def keep_number_spelling(text: str, keys: Iterable[str]) -> str:
     return f"""regexp_replace({text}, {literal(pattern)}, '":"$1"')"""
 
 
-def enclosed_document(text: str, seal: str) -> str:
-    """Parse text as the first element of a JSON array that ends in the number `seal`.
+def from_json(text: str, spark_type: str) -> str:
+    return f"from_json({text}, '{spark_type}', map('allowSingleQuotes', 'false'))"
 
-    Spark stops reading after the first value and so overlooks whatever follows it. Inside an array,
-    anything but one whole value breaks the syntax or pushes the seal out of its place.
-    """
-    return f"from_json(concat('[', {text}, ',', {seal}, ']'), 'variant', map('allowSingleQuotes', 'false'))"
+
+def struct_type(members: dict[str, str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: {kind}' for name, kind in members.items())}>"
 
 
-def sole_object(document: str, seal: str, spark_type: str) -> str:
-    """The object of an `enclosed_document` as a struct or map; null if it held anything else."""
-    intact = f"try_variant_get({document}, '$[1]', 'bigint') = {seal}"
-    return f"IF({intact}, try_variant_get({document}, '$[0]', '{spark_type}'), NULL)"
+def sealed_document(text: str, seal: str, members: dict[str, str]) -> str:
+    """Parse text as the first of two objects in a JSON array. The second holds `seal`, a hash of the text.
+
+    Spark stops reading after one value and overlooks whatever follows it. Inside an array, anything
+    but one whole object breaks the syntax or pushes the seal out of its place. Members must be of
+    type string or variant, which take any value.
+    """
+    element = struct_type({**members, "_seal": "string"})
+    document = f"""concat('{{"objects":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    return from_json(document, f"objects array<{element}>, _corrupt_record string")
 
 
-def raw_struct(keys: Iterable[str]) -> str:
-    """The type of an object with unconverted members. An absent key is null; a JSON null is not."""
-    return f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>"
+def sole_object(document: str, seal: str) -> str:
+    """The object of a `sealed_document`; null if its text was anything else."""
+    intact = f"{document}._corrupt_record IS NULL AND get({document}.objects, 1)._seal = string({seal})"
+    return f"IF({intact}, get({document}.objects, 0), NULL)"
 
 
 def convert(value: str, spark_type: str) -> str:
-    """A JSON value as a column type; null if it is absent or null, or does not convert.
+    """A JSON value, given as text or as a variant, as a column type; null if it does not convert.
 
     Text takes any value, a non-string as its JSON text. Numbers may be quoted. A time without a
     zone is UTC, and a date is the UTC day of its time.
@@ -65,7 +71,8 @@ def convert(value: str, spark_type: str) -> str:
     return {
         "string": text,
         "bigint": cast(_INTEGER, "bigint"),
-        "double": f"nullif(nullif({cast(_FLOAT, 'double')}, double('inf')), double('-inf'))",
+        # The remainder leaves a finite number as it is, and makes NaN of one that overflowed.
+        "double": f"nanvl({cast(_FLOAT, 'double')} % double('inf'), NULL)",
         "timestamp": cast(_TIME, "timestamp"),
         "date": f"to_date({cast(_TIME, 'timestamp')})",
     }[spark_type]

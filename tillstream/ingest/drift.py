@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.json_values import json_type, utf8_text
+from tillstream.functions.json_values import from_json, json_type, utf8_text
 from tillstream.functions.sql import named, one_of
-from tillstream.ingest.parsing import parse_objects, paths_of
+from tillstream.ingest.parsing import fenced, parse_objects, paths_of
 from tillstream.model import EVENT_SHAPES, EVENT_TYPES
 
 _MEMBERS = "map<string, variant>"
@@ -39,9 +39,10 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     ]
     hashed = messages.selectExpr("*", "xxhash64(payload) AS payload_hash")
     layouts = (
-        parse_objects(hashed, utf8_text("payload"), _MEMBERS, "payload_hash")
-        .selectExpr("*", "CAST(parsed['event_type'] AS string) AS event_type")
+        parse_objects(hashed, utf8_text("payload"), "payload_hash", {"event_type": "string"})
+        .selectExpr("message_id", "publish_time", "payload", fenced(event_type="parsed.event_type"))
         .where(one_of("event_type", EVENT_TYPES))
+        .selectExpr("*", f"CAST({from_json('CAST(payload AS string)', 'variant')} AS {_MEMBERS}) AS parsed")
         .selectExpr("message_id", "publish_time", "event_type", f"array_distinct(concat({', '.join(paths)})) AS layout")
         .distinct()
         # Most messages share a layout, so they are counted before it is taken apart.

@@ -6,6 +6,7 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -105,7 +106,8 @@ class Loader:
             update.append(REJECTS, rejected_rows(judged))
         if self.archive and rows:
             load_time = _EPOCH + timedelta(microseconds=found.load_micros)
-            self.archive.write(rows, load_time, update.load and f"{update.load.source}-{update.load.number}")
+            load_name = update.load and f"{update.load.source}-{update.load.number}"
+            update.alongside(partial(self.archive.write, rows, load_time, load_name))
 
     def _judge(self, messages: DataFrame) -> DataFrame:
         """Judge all messages if rejects matter; otherwise parse only the types that the tables need."""

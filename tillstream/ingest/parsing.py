@@ -13,17 +13,17 @@ Everything here is row by row, so it works on bounded and on streaming DataFrame
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillstream.functions.json_values import (
     convert,
-    enclosed_document,
+    from_json,
     keep_number_spelling,
-    raw_struct,
+    sealed_document,
     sole_object,
+    struct_type,
     utf8_text,
 )
 from tillstream.functions.sql import one_of, struct_of
@@ -34,17 +34,23 @@ IS_ACCEPTED = "outcome = 'accepted'"
 IS_REJECTED = one_of("outcome", ["malformed", "missing_key", "bad_type"])
 
 
-def parse_objects(rows: DataFrame, text: str, spark_type: str, seal: str) -> DataFrame:
-    """Add `parsed`: the JSON object in `text` as `spark_type`, or null if there is not exactly one.
+def parse_objects(rows: DataFrame, text: str, seal: str, members: dict[str, str]) -> DataFrame:
+    """Add `parsed`: the members of the JSON object in `text`, or null if there is not exactly one.
 
-    `seal` must be a hash of the text, so that no text can imitate it.
+    Pass the result through `fenced` before filtering it.
     """
     configure(rows.sparkSession)
-    return (
-        rows.selectExpr("*", f"{enclosed_document(text, seal)} AS _document")
-        .selectExpr("*", _fenced(parsed=sole_object("_document", seal, spark_type)))
-        .drop("_document")
-    )
+    documents = rows.selectExpr("*", f"{sealed_document(text, seal, members)} AS _document")
+    return documents.selectExpr(*rows.columns, f"{sole_object('_document', seal)} AS parsed")
+
+
+def fenced(**columns: str) -> str:
+    """SQL that selects columns through a one-row generator.
+
+    Catalyst pushes a filter through a plain projection by pasting the projected expression into it,
+    which would parse the JSON again for every condition. It leaves generated columns alone.
+    """
+    return f"inline(array({struct_of(columns)}))"
 
 
 def judge_messages(
@@ -57,36 +63,39 @@ def judge_messages(
     With `fill_absent`, an absent key counts as null, or as an empty array, and rejects nothing.
     """
     shape = {key: kind for event_type in event_types for key, kind in EVENT_SHAPES[event_type].items()}
+    nested = {key: kind for key, kind in shape.items() if not isinstance(kind, str)}
+    # Plain values are cheapest read as text. Nested ones are read as variants, which keep their shape.
+    members = {"event_type": "string", **{key: "variant" if key in nested else "string" for key in shape}}
     spelled = [path.rpartition(".")[2] for path, kind in paths_of(shape) if kind in ("string", "bigint")]
     text = keep_number_spelling(utf8_text("payload"), dict.fromkeys(spelled))
-    hashed = messages.selectExpr("*", "xxhash64(payload) AS payload_hash")
-    parsed = parse_objects(hashed, text, raw_struct(["event_type", *shape]), "payload_hash")
-
-    opened = [f"{_opened(key, kind)} AS _{key}" for key, kind in shape.items() if not isinstance(kind, str)]
-    checks = {event_type: list(_checks(EVENT_SHAPES[event_type])) for event_type in event_types}
-
-    def per_type(expression) -> str:
-        return f"CASE _type {' '.join(f"WHEN '{name}' THEN {expression(of)}" for name, of in checks.items())} END"
-
-    checked = (
-        parsed.selectExpr("*", "CAST(parsed.event_type AS string) AS _type", *opened)
-        .selectExpr("*", *(f"{_converted(key, kind)} AS `{key}`" for key, kind in shape.items()))
-        .selectExpr(
-            "*",
-            per_type(lambda of: " + ".join(check.absent for check in of)) + " AS absent_keys",
-            per_type(lambda of: _listed({check.path: check.faulty for check in of})) + " AS _faulty",
-        )
+    parsed = parse_objects(messages.selectExpr("*", "xxhash64(payload) AS payload_hash"), text, "payload_hash", members)
+
+    # As text, a null reads like an absent key. The few payloads with a null are read again without any.
+    raw = "CAST(payload AS string)"
+    without_nulls = from_json(f"replace({raw}, 'null', 'true')", struct_type(dict.fromkeys(shape, "string")))
+    opened = parsed.selectExpr(
+        "*",
+        f"IF(contains({raw}, 'null'), {without_nulls}, NULL) AS _filled",
+        *(f"{_opened(key, kind)} AS _{key}" for key, kind in nested.items()),
     )
-    lacks_keys = "false" if fill_absent else "absent_keys > 0"
-    absent_paths = per_type(lambda of: _listed({check.path: f"{check.absent} > 0" for check in of}))
-    verdict = _fenced(
-        event_type="IF(absent_keys IS NULL, NULL, _type)",
-        outcome=f"""CASE WHEN parsed IS NULL THEN 'malformed' WHEN absent_keys IS NULL THEN 'ignored'
+    typed = opened.selectExpr("*", *(f"{_converted(key, kind)} AS `{key}`" for key, kind in shape.items()))
+
+    def per_type(paths: Callable[[dict], str]) -> str:
+        branches = (f"WHEN '{event_type}' THEN {paths(EVENT_SHAPES[event_type])}" for event_type in event_types)
+        return f"CASE parsed.event_type {' '.join(branches)} END"
+
+    checked = typed.selectExpr("*", f"{per_type(_absent_paths)} AS _absent", f"{per_type(_faulty_paths)} AS _faulty")
+    lacks_keys = "false" if fill_absent else "_absent != ''"
+    at_fault = f"split(IF({lacks_keys}, _absent, _faulty), ',')"
+    verdict = {
+        "event_type": "IF(_absent IS NULL, NULL, parsed.event_type)",
+        "outcome": f"""CASE WHEN parsed IS NULL THEN 'malformed' WHEN _absent IS NULL THEN 'ignored'
             WHEN {lacks_keys} THEN 'missing_key' WHEN _faulty != '' THEN 'bad_type' ELSE 'accepted' END""",
-        fields=f"IF({lacks_keys}, {absent_paths}, nullif(_faulty, ''))",
-    )
-    kept = [*messages.columns, "payload_hash", *shape, "absent_keys"]
-    return checked.selectExpr(*(f"`{name}`" for name in kept), verdict)
+        "fields": f"IF({lacks_keys} OR _faulty != '', array_join(sort_array(array_distinct({at_fault})), ','), NULL)",
+        "absent_keys": "IF(_absent != '', size(split(_absent, ',')), 0)",
+    }
+    columns = [*(f"`{name}`" for name in messages.columns), "payload_hash"]
+    return checked.selectExpr(*columns, fenced(**{key: f"`{key}`" for key in shape}, **verdict))
 
 
 def accepted_events(messages: DataFrame, *event_types: str) -> DataFrame:
@@ -111,19 +120,13 @@ def paths_of(shape: dict) -> Iterator[tuple[str, str]]:
             yield key, kind
 
 
-def _fenced(**columns: str) -> str:
-    """Select columns through a one-row generator.
+def _opened(key: str, kind: dict | list) -> str:
+    """A nested object or array with its members as variants; null wherever the shape is wrong.
 
-    Catalyst pushes a filter through a plain projection by pasting the projected expression into it,
-    which would parse the JSON again for every condition. It leaves generated columns alone.
+    An absent member is null then, and a JSON null is not.
     """
-    return f"inline(array({struct_of(columns)}))"
-
-
-def _opened(key: str, kind: dict | list) -> str:
-    """A nested object or array with unconverted members; null wherever the shape is wrong."""
-    target = raw_struct(kind) if isinstance(kind, dict) else f"array<{raw_struct(kind[0])}>"
-    return f"try_variant_get(parsed.{key}, '$', '{target}')"
+    element = struct_type(dict.fromkeys(kind if isinstance(kind, dict) else kind[0], "variant"))
+    return f"try_variant_get(parsed.{key}, '$', '{element if isinstance(kind, dict) else f'array<{element}>'}')"
 
 
 def _converted(key: str, kind: str | dict | list) -> str:
@@ -137,39 +140,43 @@ def _converted(key: str, kind: str | dict | list) -> str:
     return convert(f"parsed.{key}", kind)
 
 
-class _Check(NamedTuple):
-    """For one path: SQL for how often it is absent, and SQL for whether its value is at fault."""
+def _flag(condition: str, path: str) -> str:
+    return f"IF({condition}, '{path}', NULL)"
 
-    path: str
-    absent: str
-    faulty: str | None
+
+def _absent_paths(shape: dict) -> str:
+    """SQL for the absent keys, joined by commas; one in an array is named for each element that lacks it."""
+    flags = []
+    for key, kind in shape.items():
+        flags.append(_flag(f"parsed.{key} IS NULL AND _filled.{key} IS NULL", key))
+        if isinstance(kind, dict):
+            members = (_flag(f"_{key}.{member} IS NULL", f"{key}.{member}") for member in kind)
+            flags.append(f"IF(_{key} IS NULL, NULL, array({', '.join(members)}))")
+        elif isinstance(kind, list):
+            members = (_flag(f"raw.{member} IS NULL", f"{key}[].{member}") for member in kind[0])
+            flags.append(f"flatten(transform(_{key}, raw -> IF(raw IS NULL, array(), array({', '.join(members)}))))")
+    return f"concat_ws(',', {', '.join(flags)})"
 
 
-def _checks(shape: dict) -> Iterator[_Check]:
-    def unconverted(raw: str, typed: str) -> str:
-        return f"({typed} IS NULL AND {raw} IS NOT NULL AND NOT is_variant_null({raw}))"
+def _faulty_paths(shape: dict) -> str:
+    """SQL for the paths that are there but have the wrong shape or do not convert, joined by commas."""
 
+    def unconverted(members: dict, raw: str, typed: str, prefix: str) -> list[str]:
+        return [
+            _flag(f"{typed}.{member} IS NULL AND CAST({raw}.{member} AS string) IS NOT NULL", prefix + member)
+            for member, kind in members.items()
+            if kind != "string"
+        ]
+
+    flags = []
     for key, kind in shape.items():
-        raw, opened = f"parsed.{key}", f"_{key}"
-        if isinstance(kind, str):
-            yield _Check(key, f"int({raw} IS NULL)", None if kind == "string" else unconverted(raw, f"`{key}`"))
-            continue
-        yield _Check(key, f"int({raw} IS NULL)", f"({raw} IS NOT NULL AND {opened} IS NULL)")
+        if isinstance(kind, dict | list):
+            flags.append(_flag(f"_{key} IS NULL AND parsed.{key} IS NOT NULL", key))
+        elif kind != "string":
+            flags.append(_flag(f"`{key}` IS NULL AND parsed.{key} IS NOT NULL", key))
         if isinstance(kind, dict):
-            for member, of in kind.items():
-                absent = f"int({opened} IS NOT NULL AND {opened}.{member} IS NULL)"
-                faulty = unconverted(f"{opened}.{member}", f"{key}.{member}")
-                yield _Check(f"{key}.{member}", absent, None if of == "string" else faulty)
-            continue
-        yield _Check(f"{key}[]", "0", f"exists({opened}, raw -> raw IS NULL)")
-        for member, of in kind[0].items():
-            absent = f"coalesce(array_size(filter({opened}, raw -> raw IS NOT NULL AND raw.{member} IS NULL)), 0)"
-            fault = unconverted(f"raw.{member}", f"typed.{member}")
-            faulty = f"array_contains(zip_with({opened}, {key}, (raw, typed) -> {fault}), true)"
-            yield _Check(f"{key}[].{member}", absent, None if of == "string" else faulty)
-
-
-def _listed(conditions: dict[str, str | None]) -> str:
-    """The paths whose condition holds, sorted and joined by commas."""
-    paths = (f"IF({conditions[path]}, '{path}', NULL)" for path in sorted(conditions) if conditions[path])
-    return f"concat_ws(',', {', '.join(paths)})"
+            flags += unconverted(kind, f"_{key}", key, f"{key}.")
+        elif isinstance(kind, list):
+            members = [_flag("raw IS NULL", f"{key}[]"), *unconverted(kind[0], "raw", "typed", f"{key}[].")]
+            flags.append(f"flatten(zip_with(_{key}, {key}, (raw, typed) -> array({', '.join(members)})))")
+    return f"concat_ws(',', {', '.join(flags)})"

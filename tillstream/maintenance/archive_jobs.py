@@ -14,9 +14,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.json_values import convert, raw_struct
+from tillstream.functions.json_values import convert
 from tillstream.functions.sql import literal, named, one_of
-from tillstream.ingest.parsing import parse_objects
+from tillstream.ingest.parsing import fenced, parse_objects
 from tillstream.model import ITEM, LOADED_TABLES, Table
 from tillstream.operators.groups import first_row, union_all
 from tillstream.operators.joins import lookup
@@ -34,7 +34,8 @@ _RECORD = ("table_name", "batch_id", "item_id")
 
 def _parsed(objects: DataFrame, keys: Iterable[str]) -> DataFrame:
     hashed = objects.selectExpr("*", "xxhash64(content) AS _hash")
-    return parse_objects(hashed, "content", raw_struct(keys), "_hash").drop("_hash")
+    parsed = parse_objects(hashed, "content", "_hash", dict.fromkeys(keys, "string"))
+    return parsed.selectExpr(*objects.columns, fenced(parsed="parsed"))
 
 
 def identify_objects(objects: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def identify_objects(objects: DataFrame) -> DataFrame:
         .selectExpr(
             *objects.columns,
             "substring_index(path, '/', 1) AS _tag",
-            "CAST(parsed.batch_id AS string) AS _batch_id",
-            "CAST(parsed.item_id AS string) AS _item_id",
+            "parsed.batch_id AS _batch_id",
+            "parsed.item_id AS _item_id",
         )
         .selectExpr(
             *objects.columns,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,6 +26,9 @@ from tillstream.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SMALL_WRITE_BYTES = 32 << 20
+_SMALL_WRITE_TASKS = 32
+
 # Day partitions are named by their ISO date, and the one for rows without a day by None.
 Days = Collection[str | None]
 
@@ -111,6 +114,7 @@ class Update:
         self.load = load
         self.writes: list[_Write] = []
         self.created: list[Table] = []
+        self.side_jobs: list[Callable[[], object]] = []
         self._cached: list[DataFrame] = []
 
     def create(self, table: Table) -> None:
@@ -128,6 +132,10 @@ class Update:
     def replace_folders(self, table: Table, rows: DataFrame, folders: Collection[str]) -> None:
         self.writes.append(_Write(table, rows, frozenset(folders)))
 
+    def alongside(self, job: Callable[[], object]) -> None:
+        """Run a repeatable job at the same time as the writes. The commit waits for it to succeed."""
+        self.side_jobs.append(job)
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several writes need, until the update ends."""
         self._cached.append(rows.persist())
@@ -174,7 +182,7 @@ class Warehouse:
             yield update
             if (update.writes or update.created) and not (load and update.stored.has(load)):
                 jobs = [partial(self.write_files, write.table, write.rows) for write in update.writes]
-                self._commit(update, in_parallel(self.spark, jobs))
+                self._commit(update, in_parallel(self.spark, jobs + update.side_jobs)[: len(jobs)])
         finally:
             update.release()
 
@@ -226,9 +234,14 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     through neighbouring files.
     """
     order = [table.day_column, *table.cluster_by] if table.day_column else list(table.cluster_by)
-    return (
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-    )
+    if table.day_column and _estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
+        # Opening one file per day is all the work here, and adaptive execution would leave it to one task.
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
+        return rows.repartition(tasks, table.day_column).sortWithinPartitions(*order)
+    ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(*order, "_origin")
+    return ranged.drop("_origin").sortWithinPartitions(*order)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate, which errs on the large side for anything it cannot measure."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
