@@ -42,15 +42,16 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         parse_objects(hashed, utf8_text("payload"), "payload_hash", {"event_type": "string"})
         .selectExpr("message_id", "publish_time", "payload", fenced(event_type="parsed.event_type"))
         .where(one_of("event_type", EVENT_TYPES))
-        .selectExpr("*", f"CAST({from_json('CAST(payload AS string)', 'variant')} AS {_MEMBERS}) AS parsed")
+        .selectExpr("*", f"try_cast({from_json('CAST(payload AS string)', 'variant')} AS {_MEMBERS}) AS parsed")
         .selectExpr("message_id", "publish_time", "event_type", f"array_distinct(concat({', '.join(paths)})) AS layout")
         .distinct()
         # Most messages share a layout, so they are counted before it is taken apart.
         .groupBy("event_type", "layout")
         .agg(*named(messages="count(*)", first_seen="min(publish_time)", last_seen="max(publish_time)"))
     )
+    # A plain inline would make Catalyst test each layout for emptiness first, by working it out twice.
     return (
-        layouts.selectExpr("*", "inline(layout)")
+        layouts.selectExpr("*", "inline_outer(layout)")
         .groupBy("event_type", "path", "json_type")
         .agg(*named(messages="sum(messages)", first_seen="min(first_seen)", last_seen="max(last_seen)"))
         .selectExpr("*", one_of("concat(event_type, ' ', path)", documented) + " AS documented")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
 from tillstream.functions.sql import literal
 from tillstream.ingest.normalize import rejected_rows, stamp_lineage, table_rows
@@ -10,6 +11,7 @@ from tillstream.ingest.parsing import judge_messages
 from tillstream.model import LOADED_TABLES, REJECTS, Table
 from tillstream.operators.groups import union_all
 from tillstream.operators.joins import lookup
+from tillstream.sources.archive import Archive
 from tillstream.sources.messages import spread
 from tillstream.sources.warehouse import Warehouse
 
@@ -30,13 +32,14 @@ REPLAYS = Table(
 _LACKS_KEYS = "reason = 'missing_key'"
 
 
-def replay_missing_keys(warehouse: Warehouse, load_time: datetime | None = None) -> None:
+def replay_missing_keys(warehouse: Warehouse, archive: Archive | None = None, load_time: datetime | None = None) -> None:
     """Load the messages that were rejected for absent keys, taking those keys as null.
 
     Each message is tried once, however often it was delivered or this is run. Recovered messages
     leave the quarantine in the commit that loads them. Those with a bad value as well stay, with
     that as their reason.
     """
+    load_time = load_time or datetime.now(UTC)
     with warehouse.update() as update:
         folders = update.stored.folders_where(REJECTS, _LACKS_KEYS)
         if not folders:
@@ -44,12 +47,15 @@ def replay_missing_keys(warehouse: Warehouse, load_time: datetime | None = None)
         rejects = update.stored.read_folders(REJECTS, folders)
         messages = rejects.where(_LACKS_KEYS).select("message_id", "publish_time", "payload").distinct()
         judged = judge_messages(spread(messages), fill_absent=True)
-        judged = update.keep(stamp_lineage(judged, literal(load_time or datetime.now(UTC))))
+        judged = update.keep(stamp_lineage(judged, literal(load_time)))
 
         identity = ["message_id", "payload_hash"]
         untried = lookup(judged, update.stored.read(REPLAYS).select(*identity), identity, "left_anti")
-        for table in LOADED_TABLES:
-            update.append(table, table_rows(untried, table))
+        recovered = {table: table_rows(untried, table) for table in LOADED_TABLES}
+        for table, rows in recovered.items():
+            update.append(table, rows)
+        if archive:
+            update.alongside(partial(archive.write, recovered, load_time))
         update.append(REPLAYS, untried.withColumnRenamed("absent_keys", "filled_keys"))
 
         staying = [rejects.where(f"NOT {_LACKS_KEYS}"), rejected_rows(judged)]

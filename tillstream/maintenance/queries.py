@@ -205,12 +205,11 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "day")
         .agg(*named(objects_in="count(*)", paths_in="count(DISTINCT path)"))
     )
-    undated = "from_json(value, 'load_timestamp string').load_timestamp IS NULL"
     read_back = (
-        spark.read.schema("value string, table_name string, day date")
-        .text(f"{folder}/records")
+        spark.read.schema("load_timestamp string, table_name string, day date")
+        .json(f"{folder}/records")
         .groupBy("table_name", "day")
-        .agg(*named(records_out="count(*)", without_load_time=f"count_if({undated})"))
+        .agg(*named(records_out="count(*)", without_load_time="count_if(load_timestamp IS NULL)"))
     )
     return packed.join(read_back, ["table_name", "day"])
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +27,9 @@ class Archive:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
 
-    def write(self, rows: dict[Table, DataFrame], load_time: datetime, load_name: str | None = None) -> None:
-        """Archive the rows of one load. Those that bring no load time are given the load's."""
+    def write(self, rows: dict[Table, DataFrame], load_time: datetime | None = None, load_name: str | None = None) -> None:
+        """Archive the rows of one load, made now unless said otherwise. Rows without a load time get the load's."""
+        load_time = load_time or datetime.now(UTC)
         load_name = load_name or uuid.uuid4().hex
         stems = (archive_stem(literal(table.name), literal(load_time)) for table in rows)
         places = self.spark.sql(f"VALUES ({', '.join(stems)})").first()

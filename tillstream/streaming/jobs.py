@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.sources.messages import BATCH_BYTES
 from tillstream.sources.warehouse import Update, Warehouse
 from tillstream.streaming.microbatch import start_stream
 
@@ -14,6 +15,9 @@ from tillstream.streaming.microbatch import start_stream
 class LiveJob(ABC):
     """Folds each micro-batch of messages into tables. Give every job a warehouse folder of its own."""
 
+    # How much input a micro-batch should take at most; None if the job needs all there is in one.
+    BATCH_BYTES: int | None = BATCH_BYTES
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import scratch_folder
-from tillstream.sources.messages import BATCH_BYTES, stream_topic
+from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.activity import ActivityWindows, LoginBursts, UserVisits
@@ -19,9 +19,9 @@ def _state(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "live"))
 
 
-def _caught_up(job: LiveJob, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def _caught_up(job: LiveJob, data_dir: str) -> DataFrame:
     spark = job.warehouse.spark
-    messages = stream_topic(spark, Tables(spark, data_dir).topic_path, batch_bytes)
+    messages = stream_topic(spark, Tables(spark, data_dir).topic_path, job.BATCH_BYTES)
     job.start(messages, scratch_folder(spark, "checkpoint")).awaitTermination()
     return job.result()
 
@@ -52,11 +52,8 @@ def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock events that take a product in a warehouse below five units.
-
-    Exported files need not follow publish order, so all that are there are sorted as one batch.
-    """
-    return _caught_up(LowStockAlerts(_state(spark), Tables(spark, data_dir).inventory), data_dir, batch_bytes=None)
+    """The stock events that take a product in a warehouse below five units."""
+    return _caught_up(LowStockAlerts(_state(spark), Tables(spark, data_dir).inventory), data_dir)
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

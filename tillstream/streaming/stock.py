@@ -83,6 +83,8 @@ class LowStockAlerts(StockLevels):
     """
 
     THRESHOLD = 5
+    # Files that wait at the start need not be in publish order, so they are sorted as one batch.
+    BATCH_BYTES = None
 
     def apply(self, messages: DataFrame, update: Update) -> None:
         order = ["publish_time", "message_id"]
