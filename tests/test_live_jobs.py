@@ -11,11 +11,14 @@ from tests.samples import activity, deliveries, publish, utc
 from tillstream.cli import LIVE_JOBS
 from tillstream.expected import with_shared_subqueries
 from tillstream.model import table_named
+from tillstream.operators import incremental
 from tillstream.queries import QUERIES
 from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.activity import LATE_ACTIVITY, UserVisits
+from tillstream.streaming.microbatch import SEEN_MESSAGES
+from tillstream.streaming.topic import MessageOutcomes
 
 
 class FailsAfterCommitting(Warehouse):
@@ -62,3 +65,13 @@ def test_a_late_event_joins_two_visits_across_midnight(warehouse, tmp_path):
     publish(tmp_path / "topic", deliveries(activity(timestamp="2025-04-02 00:00:00"), first_id=9))
     catch_up(job, tmp_path)
     assert rows_of(job.result()) == [("u1", utc(2025, 4, 1, 23, 30), utc(2025, 4, 2, 0, 30), 3, 0, 1)]
+
+
+def test_state_stays_in_few_folders(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "FOLDERS_PER_DAY", 2)
+    for batch in range(4):
+        publish(tmp_path / "topic", deliveries(*[activity()] * (batch + 1)))
+    job = MessageOutcomes(warehouse)
+    catch_up(job, tmp_path)
+    assert rows_of(job.result(), "deliveries", "messages") == [(10, 4)]
+    assert len(warehouse.snapshot().folders(SEEN_MESSAGES)) == 2

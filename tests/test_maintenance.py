@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import rows_of
 from tests.samples import activity, line, messages, order, stock, utc
-from tillstream.ingest.loader import Loader
+from tillstream.ingest.loader import Loader, with_message
 from tillstream.ingest.parsing import accepted_events
 from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.history import read_event_range, roll_back, rows_added, rows_as_of
@@ -68,6 +68,21 @@ def test_a_rollback_touches_only_folders_with_later_rows(spark, warehouse):
     assert warehouse.snapshot().folders(INVENTORY) == before.folders(INVENTORY)
 
 
+def test_rewrites_keep_message_ids_and_a_rollback_lets_messages_in_again(spark, warehouse):
+    def loaded():
+        return rows_of(warehouse.read(with_message(INVENTORY)), "message_id", "load_timestamp")
+
+    loader = Loader(warehouse, tables=[INVENTORY.name], once_per_message=True)
+    events = [stock(inventory_id="i1"), stock(inventory_id="i2")]
+    loader.load(messages(spark, events[0]), utc(2025, 3, 26))
+    loader.load(messages(spark, *events), utc(2025, 3, 27))
+    compact(warehouse)
+    roll_back(warehouse, utc(2025, 3, 26), NOW)
+    assert loaded() == [(0, utc(2025, 3, 26))]
+    loader.load(messages(spark, *events), utc(2025, 3, 28))
+    assert loaded() == [(0, utc(2025, 3, 26)), (1, utc(2025, 3, 28))]
+
+
 def test_a_range_read_opens_only_its_days(tables, warehouse):
     import_tables(warehouse, tables, [USER_ACTIVITY])
     rows = read_event_range(warehouse.snapshot(), USER_ACTIVITY, utc(2025, 3, 24, 1), utc(2025, 3, 26))

@@ -145,6 +145,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert rows_of(spans, "low", "high", "nodes") == [(0, 3000, 3001), (5000, 5999, 1000), (9000, 9001, 2)]
 
 
+def test_size_estimates_do_not_compound_over_passes(spark):
+    rows = spark.range(10)
+    for _ in range(5):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
+
+
 def test_scratch_space_is_in_the_sessions_shared_folder(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": str(tmp_path)})
     assert scratch_folder(spark, "job").startswith(f"{tmp_path}/job-")

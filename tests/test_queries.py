@@ -1,6 +1,7 @@
-"""Every query that has a SQL statement returns what the statement says, on sample and on awkward data."""
+"""Every query that has a SQL statement returns what the statement says, on awkward, sample and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,28 +10,28 @@ from tests.samples import write_export
 from tillstream.expected import expected_sql
 from tillstream.queries import QUERIES
 
-STATED = [query for query in QUERIES.values() if expected_sql(query)]
+STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
-def name_of(query):
-    return query.__name__
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir, tmp_path_factory):
+    """Run the selected comparisons side by side; on small tables, one query leaves most cores idle."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": write_export(tmp_path_factory.mktemp("empty"))}
 
+    def compare(name, data):
+        return assert_matches_sql(QUERIES[name](spark, folders[data]), QUERIES[name], folders[data])
 
-@pytest.mark.parametrize("query", STATED, ids=name_of)
-def test_awkward_data(spark, awkward_dir, query):
-    expected = assert_matches_sql(query(spark, awkward_dir), query, awkward_dir)
-    assert expected.num_rows > 0
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", STATED, ids=name_of)
-def test_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), query, sample_dir)
-
-
-@pytest.mark.parametrize("query", STATED, ids=name_of)
-def test_empty_tables(spark, tmp_path, query):
-    data_dir = write_export(tmp_path)
-    assert_matches_sql(query(spark, data_dir), query, data_dir)
+@pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name, data):
+    expected = comparisons[name, data].result()
+    assert data != "awkward" or expected.num_rows > 0
 
 
 def test_every_query_says_what_it_does():

@@ -6,6 +6,8 @@ micro-batch therefore makes the same rows again, which random ids and the wall c
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 MINUTE_FOLDER = "yyyy/MM/dd/HH/mm"
 SECOND_STAMP = "yyyyMMddHHmmss"
 
@@ -16,6 +18,13 @@ def stable_id(*parts: str) -> str:
     return f"regexp_replace({digest}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-')"
 
 
+def fingerprint(columns: Iterable[str]) -> str:
+    """128 bits that stand for the values of some columns, to compare rows without shuffling their texts."""
+    # A hash skips nulls, so it is also told where they are.
+    values = "".join(f", `{name}`, `{name}` IS NULL" for name in columns)
+    return f"struct(xxhash64(0{values}), xxhash64(1{values}))"
+
+
 def batch_id(message_id: str, payload_hash: str, load_time: str) -> str:
     """The id of one load of one event. A redelivery that is loaded later gets another."""
     return stable_id(message_id, payload_hash, f"unix_micros({load_time})")

@@ -18,8 +18,8 @@ from tillstream.model import EVENT_TYPE_OF, EVENT_TYPES, LOADED_TABLES, REJECTS,
 from tillstream.sources.archive import Archive
 from tillstream.sources.files import Folder
 from tillstream.sources.messages import spread, stream_lines
-from tillstream.sources.warehouse import Load, Update, Warehouse
-from tillstream.streaming.microbatch import first_deliveries, start_stream
+from tillstream.sources.warehouse import Load, Snapshot, Update, Warehouse
+from tillstream.streaming.microbatch import SEEN_MESSAGES, first_deliveries, start_stream
 
 ALL_SINKS = tuple(table.name for table in (*LOADED_TABLES, REJECTS))
 
@@ -35,6 +35,11 @@ def with_message(table: Table) -> Table:
     return replace(table, columns={**table.columns, "message_id": "bigint", "publish_time": "timestamp"})
 
 
+def as_loaded(snapshot: Snapshot, table: Table) -> Table:
+    """A loaded table with every column that its loader gave it, so that a rewrite loses none."""
+    return with_message(table) if SEEN_MESSAGES.name in snapshot.tables else table
+
+
 @dataclass(frozen=True)
 class Loader:
     """Loads messages into the named `tables` of a warehouse, and into an archive if one is given.

@@ -21,6 +21,8 @@ from tillstream.sources.tables import Tables
 HORIZON_DAYS = 14
 # The last two weeks are held back, so that predictions can be set against what happened.
 CUTOFF = TODAY - timedelta(days=HORIZON_DAYS)
+# An account with more order lines than this is many people, as the guest checkout is.
+_SHARED_ACCOUNT_LINES = 200
 
 
 def customer_segments(
@@ -75,37 +77,51 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = C
     )
 
 
+def _product_neighbours(purchases: DataFrame, count: int) -> DataFrame:
+    """(item, other, vote): the products that most of an item's shoppers also bought, damped by their popularity.
+
+    A shopper is a customer or, for a shared account, each one of its orders. Taken as one shopper,
+    such an account would tie every product to every other.
+    """
+    accounts = purchases.groupBy("customer_id").agg(*named(is_shared=f"count(*) > {_SHARED_ACCOUNT_LINES}"))
+    shopper = "IF(is_shared, concat('order ', batch_id), concat('customer ', customer_id))"
+    members = materialize(lookup(purchases, accounts, ["customer_id"]).selectExpr(f"{shopper} AS basket", "item").distinct())
+    shoppers = members.groupBy("item").agg(*named(shoppers="count(*)"))
+    affinity = lookup(pair_counts(members), shoppers, ["item"])
+    affinity = lookup(affinity, shoppers.toDF("other", "other_shoppers"), ["other"]).selectExpr(
+        "item", "other", "together / shoppers / pow(other_shoppers, 0.25) AS vote"
+    )
+    return top_rows(affinity, ["item"], "vote", "other", count)
+
+
+def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
+    """Faint votes for best sellers: for each customer, as many as it owns products and `count` more."""
+    buyers = materialize(owned.groupBy("item").agg(*named(buyers="count(*)")))
+    slot = "struct(-buyers AS fewer, pmod(xxhash64(item), 256) AS lot)"
+    chart = running(buyers, [], slot, ["item"], place=("sum", "1"))
+    places = owned.groupBy("customer_id").count().selectExpr("customer_id", f"explode(sequence(1, count + {count})) AS place")
+    return lookup(places, chart, ["place"]).selectExpr("customer_id", "item", "1e-9 / place AS vote")
+
+
 def recommend_products(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, count: int = 10, neighbours: int = 30
 ) -> DataFrame:
     """Suggest products that a customer had not bought by `cutoff`, by item-to-item neighbours.
 
-    The model is each product's `neighbours`: those that most of its buyers also bought, damped by
-    their own popularity. A customer's products vote for theirs. Best sellers fill up short lists.
+    The model is each product's nearest `neighbours`. A customer's products vote for theirs, and best
+    sellers fill up short lists.
     """
     tables = Tables(spark, data_dir)
     orders = dated_orders(tables.headers).where(f"order_date < {literal(cutoff)}")
-    owned = materialize(ordered_products(orders, tables.items).selectExpr("customer_id AS basket", "product_id AS item").distinct())
-    buyers = materialize(owned.groupBy("item").agg(*named(buyers="count(*)")))
-
-    affinity = lookup(pair_counts(owned), buyers, ["item"])
-    affinity = lookup(affinity, buyers.toDF("other", "other_buyers"), ["other"]).selectExpr(
-        "item", "other", "together / buyers / pow(other_buyers, 0.25) AS vote"
-    )
-    votes = owned.join(top_rows(affinity, ["item"], "vote", "other", neighbours), "item").selectExpr("basket", "other AS item", "vote")
-
-    # Going as far down the chart as a customer owns products, plus the list's length, is sure to fill it.
-    slot = "struct(-buyers AS fewer, pmod(xxhash64(item), 256) AS lot)"
-    chart = running(buyers, [], slot, ["item"], place=("sum", "1"))
-    places = owned.groupBy("basket").count().selectExpr("basket", f"explode(sequence(1, count + {count})) AS place")
-    fillers = lookup(places, chart, ["place"]).selectExpr("basket", "item", "1e-9 / place AS vote")
-
+    purchases = materialize(ordered_products(orders, tables.items).selectExpr("customer_id", "batch_id", "product_id AS item"))
+    owned = purchases.select("customer_id", "item").distinct()
+    votes = owned.join(_product_neighbours(purchases, neighbours), "item").selectExpr("customer_id", "other AS item", "vote")
     scores = (
-        union_all([votes, fillers, owned.selectExpr("*", "true AS is_owned")])
-        .groupBy("basket", "item")
+        union_all([votes, _best_sellers(owned, count), owned.selectExpr("*", "true AS is_owned")])
+        .groupBy("customer_id", "item")
         .agg(*named(score="round(sum(vote), 15)", owned="count(is_owned)"))
         .where("owned = 0")
     )
-    return top_rows(scores, ["basket"], "score", "item", count).selectExpr(
-        "basket AS customer_id", "rank", "item AS product_id", "score"
+    return top_rows(scores, ["customer_id"], "score", "item", count).selectExpr(
+        "customer_id", "rank", "item AS product_id", "score"
     )

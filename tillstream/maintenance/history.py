@@ -12,9 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import in_utc, literal
+from tillstream.ingest.loader import as_loaded
 from tillstream.model import LOADED_TABLES, Table
+from tillstream.operators.groups import union_all
 from tillstream.session import in_parallel
-from tillstream.sources.warehouse import Snapshot, Warehouse, folder_day
+from tillstream.sources.warehouse import Snapshot, Update, Warehouse, days_of, folder_day
+from tillstream.streaming.microbatch import SEEN_MESSAGES
 
 HORIZON = timedelta(days=7)
 
@@ -43,15 +46,29 @@ def rows_added(
 def roll_back(warehouse: Warehouse, moment: datetime, now: datetime | None = None, horizon: timedelta = HORIZON) -> None:
     """Take the rows loaded after `moment` out of all five tables at once.
 
-    Only folders that hold such rows are rewritten. The loader's checkpoint is not wound back: to
-    load the same messages again, start it with a new one.
+    Only folders that hold such rows are rewritten, and the archive keeps them. The loader's
+    checkpoint is not wound back: to load the same messages again, start it with a new one.
     """
     kept = _loaded_by(moment, now, horizon)
     with warehouse.update() as update:
-        searches = (partial(update.stored.folders_where, table, f"NOT {kept}") for table in LOADED_TABLES)
-        for table, folders in zip(LOADED_TABLES, in_parallel(warehouse.spark, searches), strict=True):
+        tables = [as_loaded(update.stored, table) for table in LOADED_TABLES]
+        searches = (partial(update.stored.folders_where, table, f"NOT {kept}") for table in tables)
+        undone = []
+        for table, folders in zip(tables, in_parallel(warehouse.spark, searches), strict=True):
             if folders:
-                update.replace_folders(table, update.stored.read_folders(table, folders).where(kept), folders)
+                rows = update.stored.read_folders(table, folders)
+                update.replace_folders(table, rows.where(kept), folders)
+                undone.append(rows.where(f"NOT {kept}"))
+        if undone and update.stored.folders(SEEN_MESSAGES):
+            _forget_messages(update, union_all(rows.select(*SEEN_MESSAGES.columns) for rows in undone))
+
+
+def _forget_messages(update: Update, messages: DataFrame) -> None:
+    """Let a loader that drops redeliveries take these messages again."""
+    messages = update.keep(messages.distinct())
+    days = days_of(messages, SEEN_MESSAGES.day)
+    remaining = update.stored.read(SEEN_MESSAGES, days).join(messages, list(SEEN_MESSAGES.columns), "left_anti")
+    update.replace(SEEN_MESSAGES, remaining, days)
 
 
 def read_event_range(snapshot: Snapshot, table: Table, start: datetime, end: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
+from tillstream.ingest.loader import as_loaded
 from tillstream.model import ACTIVITY_COLUMNS, LOADED_TABLES, MOVEMENT_COLUMNS, ROW_IDENTITY, Table
 from tillstream.operators.groups import first_row
 from tillstream.sources.tables import Tables
@@ -40,7 +41,6 @@ def compact(warehouse: Warehouse, tables: Iterable[Table] = LOADED_TABLES, days:
     rows; rows that are loaded meanwhile stay.
     """
     with warehouse.update() as update:
-        for table in tables:
-            folders = update.stored.folders(table, days)
-            if folders:
-                update.replace_folders(table, without_copies(table, update.stored.read_folders(table, folders)), folders)
+        for table in (as_loaded(update.stored, table) for table in tables):
+            if update.stored.folders(table, days):
+                update.replace(table, without_copies(table, update.stored.read(table, days)), days)

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.sql import named
+from tillstream.functions.sql import named, total
 from tillstream.model import Table
 from tillstream.operators.groups import union_all
 from tillstream.operators.joins import lookup
-from tillstream.sources.warehouse import Days, Update, days_of
+from tillstream.sources.warehouse import Days, Update, days_of, folder_day
+
+# Each append leaves a folder per day, and every later read of that day has to list them all.
+FOLDERS_PER_DAY = 50
+
+
+def append_compacting(update: Update, table: Table, rows: DataFrame) -> None:
+    """Append rows, and in the same write gather up the days that many small appends have scattered."""
+    folders = Counter(map(folder_day, update.stored.folders(table)))
+    scattered = {day for day, count in folders.items() if count >= FOLDERS_PER_DAY}
+    if scattered:
+        rows = union_all(part.select(*table.columns) for part in (update.stored.read(table, scattered), rows))
+    update.replace(table, rows, scattered)
 
 
 def add_unseen(update: Update, seen: Table, rows: DataFrame, days: Days | None = None) -> DataFrame:
@@ -25,7 +38,7 @@ def add_unseen(update: Update, seen: Table, rows: DataFrame, days: Days | None =
             days = days_of(rows, seen.day)
         rows = lookup(rows, update.stored.read(seen, days).select(*seen.columns), list(seen.columns), "left_anti")
     fresh = update.keep(rows)
-    update.append(seen, fresh)
+    append_compacting(update, seen, fresh)
     return fresh
 
 
@@ -37,8 +50,8 @@ def accumulate(
     Columns are added up unless `merges` names another aggregate function for them; a column that
     `changes` lacks stays as it is. Merged rows for which `keep` is false leave the table.
     """
-    measures = {name: merges.get(name, "sum") for name in table.columns if name not in keys}
-    merged = {name: f"{function}({name})" if name in merges else f"coalesce(sum({name}), 0)" for name, function in measures.items()}
+    measures = [name for name in table.columns if name not in keys]
+    merged = {name: f"{merges[name]}({name})" if name in merges else total(name) for name in measures}
     present = {name: merged[name] for name in measures if name in changes.columns}
     changes = update.keep(changes.groupBy(*keys).agg(*named(**present)))
     days = days_of(changes, table.day)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.json_values import json_record
+from tillstream.functions.lineage import fingerprint
 from tillstream.functions.sql import all_present, cents, literal, named, one_of, total
 from tillstream.model import (
     ALLOWED_RANGES,
@@ -19,7 +19,8 @@ from tillstream.model import (
     Table,
 )
 from tillstream.operators.groups import union_all
-from tillstream.plans.entities import current_orders, event_lines
+from tillstream.operators.joins import lookup
+from tillstream.plans.entities import current_orders, event_lines, movements
 from tillstream.sources.tables import Tables
 
 _UUID = literal(r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z")
@@ -51,23 +52,16 @@ def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The primary keys that are null or repeated, and whether their rows are copies or conflict.
-
-    Rows are compared by 128-bit digests, so that their long texts stay out of the shuffle.
-    """
+    """The primary keys that are null or repeated, and whether their rows are copies or conflict."""
     tables = Tables(spark, data_dir)
-
-    def digest(columns: dict[str, str]) -> str:
-        # Adding zero makes -0.0 and 0.0, which are equal, print alike.
-        values = {name: f"`{name}` + 0D" if kind == "double" else f"`{name}`" for name, kind in columns.items()}
-        return f"unhex(md5({json_record(values)}))" if columns else "X''"
-
     rows = union_all(
-        tables.read(table).selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.key} AS key_value",
-            digest({name: kind for name, kind in table.columns.items() if name not in LINEAGE}) + " AS content",
-            digest({name: kind for name, kind in table.columns.items() if name in LINEAGE}) + " AS lineage",
+        tables.read(table).select(
+            *named(
+                table_name=literal(table.name),
+                key_value=table.key,
+                content=fingerprint(name for name in table.columns if name not in LINEAGE),
+                lineage=fingerprint(name for name in table.columns if name in LINEAGE),
+            )
         )
         for table in DECLARED_TABLES
     )
@@ -168,6 +162,27 @@ def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock movements that go against their reason, change nothing, or share their id with another.
+
+    Each is valid field by field, yet makes balances wrong. A movement is listed once per problem.
+    """
+    moved = movements(Tables(spark, data_dir).inventory)
+    reused = moved.where(all_present("inventory_id")).groupBy("inventory_id").count().where("count > 1")
+    direction = "CASE WHEN reason IN ('restock', 'return') THEN 1 WHEN reason IN ('sale', 'damage') THEN -1 END"
+    problems = {
+        "wrong_sign": f"signum(quantity_change) = -({direction})",
+        "no_change": "coalesce(quantity_change, 0) = 0",
+        "reused_id": "count IS NOT NULL",
+    }
+    found = ", ".join(f"IF({condition}, '{problem}', NULL)" for problem, condition in problems.items())
+    return (
+        lookup(moved, reused, ["inventory_id"], "left")
+        .selectExpr(*moved.columns, f"explode(array({found})) AS problem")
+        .where(all_present("problem"))
+    )
+
+
 def timed_rows(tables: Tables) -> DataFrame:
     """(table_name, timestamp, load_timestamp) of all rows that have an event time of their own."""
     return union_all(

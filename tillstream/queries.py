@@ -11,13 +11,14 @@ from tillstream.ingest import queries as ingest
 from tillstream.learning import customers as customer_models
 from tillstream.learning import demand, visitors
 from tillstream.maintenance import queries as maintenance
-from tillstream.plans import audits, customers, estimates, orders, products, sessions, stock
+from tillstream.plans import audits, customers, estimates, monitors, orders, products, sessions, stock
 from tillstream.streaming import queries as streaming
 
 _MODULES = (
     ingest,
     maintenance,
     audits,
+    monitors,
     orders,
     products,
     customers,

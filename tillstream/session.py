@@ -22,6 +22,11 @@ SETTINGS = {
     # Size the partitions of cached micro-batches by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # One micro-batch generates more classes than the default keeps, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -35,13 +40,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs, or configure the running one."""
-    builder = SparkSession.builder.appName("tillstream").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tillstream").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -52,9 +51,8 @@ def _shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillstream-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -64,9 +62,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into the shared folder, where they outlive any executor."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once, into a table in the shared folder, where they outlive any executor.
+
+    A table has a measured size. A checkpoint would keep the estimate of the plan behind it, which
+    each pass of an iterated join multiplies until the planner spends minutes on the arithmetic.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:

@@ -9,7 +9,7 @@ from tillstream.functions.sql import all_present, named
 from tillstream.ingest.parsing import accepted_events
 from tillstream.model import Table
 from tillstream.operators.groups import union_all
-from tillstream.operators.incremental import accumulate, add_unseen
+from tillstream.operators.incremental import accumulate, add_unseen, append_compacting
 from tillstream.operators.joins import lookup
 from tillstream.sources.warehouse import Update, days_of
 from tillstream.streaming.jobs import LiveJob
@@ -99,7 +99,7 @@ class ActivityWindows(LiveJob):
         events = _new_activity(messages, update, "true", "activity_type", "metadata.platform").select(
             "*", *named(window_start="date_trunc('hour', timestamp)", is_late=self.IS_LATE)
         )
-        update.append(LATE_ACTIVITY, events.where("is_late"))
+        append_compacting(update, LATE_ACTIVITY, events.where("is_late"))
         users = events.where("NOT is_late AND user_id IS NOT NULL").select(*HOURLY_USERS.columns).distinct()
         changes = [
             events.selectExpr(

@@ -9,7 +9,7 @@ from tillstream.functions.sql import all_present, cents, named
 from tillstream.ingest.parsing import accepted_events
 from tillstream.model import Table
 from tillstream.operators.groups import last_row, union_all
-from tillstream.operators.incremental import accumulate
+from tillstream.operators.incremental import accumulate, append_compacting
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import nearest_linked
 from tillstream.plans.entities import pairs
@@ -81,7 +81,7 @@ class OrderTotals(LiveJob):
         )
         changes = union_all([winners.selectExpr("*", "1 AS orders"), withdrawn])
         accumulate(update, ORDER_TOTALS, changes, ["order_date", "status"], keep="orders > 0")
-        update.append(ORDER_VERSIONS, winners)
+        append_compacting(update, ORDER_VERSIONS, winners)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(ORDER_TOTALS)
@@ -117,7 +117,7 @@ class StalledOrders(LiveJob):
         )
         untouched = update.stored.read(UNSHIPPED_ORDERS).join(touched, "order_id", "left_anti")
         times = union_all([update.stored.read(TOPIC_CLOCK), messages.select("publish_time")])
-        update.append(ORDER_EVENTS, events)
+        append_compacting(update, ORDER_EVENTS, events)
         update.replace(UNSHIPPED_ORDERS, union_all([untouched, judged]))
         update.replace(TOPIC_CLOCK, times.agg(*named(publish_time="max(publish_time)")))
 
@@ -166,7 +166,7 @@ class CartToOrder(LiveJob):
         additions = update.keep(union_all([stored, events.where("NOT is_order").select("user_id", "at")]).distinct())
         following = nearest_linked(additions, orders, self.links, "user_id", "customer_id", forward=True)
         matches = additions.join(following.where(f"value.ordered_at <= at + {self.WITHIN}"), ["user_id", "at"], "left")
-        update.append(PLACED_ORDERS, placed)
+        append_compacting(update, PLACED_ORDERS, placed)
         update.replace(CART_MATCHES, matches.selectExpr("user_id", "at AS added_at", "value.*"), days)
 
     def result(self) -> DataFrame:

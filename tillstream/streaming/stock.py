@@ -10,7 +10,7 @@ from tillstream.ingest.parsing import accepted_events
 from tillstream.maintenance.derived import COUNTED_MOVEMENTS
 from tillstream.model import MOVEMENT_COLUMNS, Table
 from tillstream.operators.groups import first_row
-from tillstream.operators.incremental import accumulate, add_unseen
+from tillstream.operators.incremental import accumulate, add_unseen, append_compacting
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import movements
@@ -97,7 +97,7 @@ class LowStockAlerts(StockLevels):
             .selectExpr("*", "balance_after - quantity_change AS balance_before")
             .where(f"balance_before >= {self.THRESHOLD} AND balance_after < {self.THRESHOLD}")
         )
-        update.append(STOCK_ALERTS, alerts)
+        append_compacting(update, STOCK_ALERTS, alerts)
 
     def result(self) -> DataFrame:
         return self.warehouse.read(STOCK_ALERTS)
