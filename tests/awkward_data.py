@@ -41,7 +41,9 @@ class _Maker(random.Random):
         return self.maybe(self.moment(days if self.random() < 0.95 else [utc(1970, 1, 1), utc(2035, 1, 1)]))
 
     def lineage(self):
-        return {"source_file": "made_up", "batch_id": f"{self.getrandbits(48):x}", "load_timestamp": self.moment(_LOAD_DAYS)}
+        return {
+            "source_file": "made_up", "batch_id": f"{self.getrandbits(48):x}", "load_timestamp": self.moment(_LOAD_DAYS)
+        }
 
     def header(self, days):
         placed = self.event_time(days)
@@ -65,7 +67,11 @@ class _Maker(random.Random):
         ]
 
     def address(self):
-        return {"street": self.pick(_STREETS), "city": self.pick(("Norport", "NORPORT")), "country": self.pick(("A", "a", "B"))}
+        return {
+            "street": self.pick(_STREETS),
+            "city": self.pick(("Norport", "NORPORT")),
+            "country": self.pick(("A", "a", "B")),
+        }
 
     def movement(self, days):
         return {
@@ -106,7 +112,9 @@ def _loaded_tables(make):
         }
         for name, written in rows.items():
             tables[name] += written if make.random() < 0.93 else []
-    tables["inventory"] = [each | make.lineage() for each in make.with_copies([make.movement(_LOAD_DAYS) for _ in range(400)])]
+    tables["inventory"] = [
+        each | make.lineage() for each in make.with_copies([make.movement(_LOAD_DAYS) for _ in range(400)])
+    ]
     tables["user_activity"] = [
         {"user_activity_id": f"a{number}", **each, **make.lineage()}
         for number, each in enumerate(make.with_copies([make.click(_LOAD_DAYS) for _ in range(900)]))
@@ -125,7 +133,13 @@ def _archive(make, tables):
             for _ in range(make.choice((1, 1, 2))):
                 record = {key: value for key, value in row.items() if key != "load_timestamp" or make.random() < 0.7}
                 content = json.dumps(record, indent=4, sort_keys=True, default=str)
-                damaged = (content[:-5], "", content.replace("batch_id", "batch"), content.replace("item_id", "id"), f"{content} x")
+                damaged = (
+                    content[:-5],
+                    "",
+                    content.replace("batch_id", "batch"),
+                    content.replace("item_id", "id"),
+                    f"{content} x",
+                )
                 objects.append(
                     {
                         "path": make.choice((f"{tag}/a.json", f"{tag}/b.json")) if make.random() < 0.95 else tag,
@@ -137,7 +151,9 @@ def _archive(make, tables):
 
 
 def _topic(make, inventory):
-    events = [order(**make.header(_TOPIC_DAYS), items=make.lines(), shipping_address=make.address()) for _ in range(250)]
+    events = [
+        order(**make.header(_TOPIC_DAYS), items=make.lines(), shipping_address=make.address()) for _ in range(250)
+    ]
     events += [stock(**make.movement(_TOPIC_DAYS)) for _ in range(300)]
     events += [stock(**{key: row[key] for key in make.movement(_TOPIC_DAYS)}) for row in make.sample(inventory, 20)]
     for _ in range(600):
@@ -145,7 +161,9 @@ def _topic(make, inventory):
         events.append(activity(metadata={key: click.pop(key) for key in ("session_id", "platform")}, **click))
     burst = utc(2025, 4, 2, 8)
     events += [activity(user_id=f"b{n % 13}", timestamp=burst + timedelta(seconds=30 * n)) for n in range(40)]
-    events += [activity(user_id="marathon", timestamp=utc(2025, 4, 1, 9) + timedelta(minutes=30 * n)) for n in range(130)]
+    events += [
+        activity(user_id="marathon", timestamp=utc(2025, 4, 1, 9) + timedelta(minutes=30 * n)) for n in range(130)
+    ]
     events += [
         order(status=ABSENT, items=[line(price=ABSENT), line(price=ABSENT, quantity=ABSENT)]),
         order(items=ABSENT, shipping_address=ABSENT),
@@ -161,7 +179,12 @@ def _topic(make, inventory):
     ids = make.sample(range(10**6), len(payloads))
     return make.with_copies(
         [
-            {"message_id": number, "publish_time": make.moment([*_TOPIC_DAYS, _LOAD_DAYS[-1]]), "ordering_key": make.key("k", 300), "payload": payload(text)}
+            {
+                "message_id": number,
+                "publish_time": make.moment([*_TOPIC_DAYS, _LOAD_DAYS[-1]]),
+                "ordering_key": make.key("k", 300),
+                "payload": payload(text),
+            }
             for number, text in zip(ids, payloads, strict=True)
         ]
     )

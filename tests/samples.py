@@ -22,7 +22,9 @@ _ARROW_TYPES = {
 }
 EXPORT_COLUMNS = {
     **{"order_header" if table.name == "order" else table.name: table.columns for table in DECLARED_TABLES},
-    "topic_message": {"message_id": "bigint", "publish_time": "timestamp", "ordering_key": "string", "payload": "binary"},
+    "topic_message": {
+        "message_id": "bigint", "publish_time": "timestamp", "ordering_key": "string", "payload": "binary"
+    },
     "user_customer_link": {"user_id": "string", "customer_id": "string", "linked_at": "timestamp"},
     "archive_object": {"path": "string", "written_at": "timestamp", "content": "string"},
 }

@@ -32,7 +32,18 @@ def test_load_query_roll_back_and_restore(spark, warehouse, tmp_path):
     assert warehouse.read("inventory").count() == 2
 
     run(f"query stock_on_hand --data {tmp_path}/warehouse --set today=2025-04-02 --output {tmp_path}/stock")
-    assert pq.read_table(tmp_path / "stock", columns=["on_hand", "sold_28d"]).to_pylist() == [{"on_hand": -6, "sold_28d": 3}]
+    assert pq.read_table(tmp_path / "stock", columns=["on_hand", "sold_28d"]).to_pylist() == [
+        {"on_hand": -6, "sold_28d": 3}
+    ]
+
+
+def test_current_orders_take_in_a_later_topic(spark, tmp_path):
+    publish(tmp_path / "topic", deliveries(order()))
+    run(f"load --topic {tmp_path}/topic --checkpoint {tmp_path}/checkpoint --warehouse {tmp_path}/warehouse")
+    publish(tmp_path / "later", deliveries(order(order_id="o2")))
+    run(f"derive current_order --warehouse {tmp_path}/warehouse --topic {tmp_path}/later --output {tmp_path}/orders")
+    stored = pq.read_table(tmp_path / "orders").to_pylist()
+    assert {row["order_id"]: row["action"] for row in stored} == {"o1": "kept", "o2": "inserted"}
 
 
 def test_a_live_job_shows_its_result(spark, tmp_path, capsys):

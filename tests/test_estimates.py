@@ -20,7 +20,9 @@ def crowded_dir(tmp_path_factory):
         moment = utc(2025, 1, 6) + timedelta(days=make.randrange(21), seconds=make.randrange(86400))
         user = make.choices(["hot", "warm", "cool", f"u{make.randrange(120_000)}"], [30, 1.02, 0.48, 68.5])[0]
         loaded = utc(2025, 2, 1) + timedelta(seconds=make.expovariate(1e-4))
-        return {"user_id": user, "timestamp": moment, "load_timestamp": loaded, "ip_address": str(number), "platform": "web"}
+        return {
+            "user_id": user, "timestamp": moment, "load_timestamp": loaded, "ip_address": str(number), "platform": "web"
+        }
 
     return write_export(tmp_path_factory.mktemp("crowded"), user_activity=map(click, range(250_000)))
 
@@ -66,7 +68,9 @@ def test_hot_keys(spark, data_dir):
     sources = "topic_message.ordering_key order_header.customer_id inventory.product_id user_activity.user_id user_activity.ip_address"
     for source in sources.split():
         table, column = source.split(".")
-        counts = Counter(key for (key,) in duck(data_dir).sql(f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL").fetchall())
+        counts = Counter(
+            key for (key,) in duck(data_dir).sql(f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL").fetchall()
+        )
         reported = {key: (estimate, rows) for name, key, estimate, rows in result if name == source}
         total = counts.total()
         assert {key for key, count in counts.items() if count >= 0.01 * total} <= reported.keys()
@@ -85,4 +89,6 @@ def test_load_lag(spark, data_dir):
         assert row[:4] + row[7:] == (*group, len(values), values[0], values[-1])
         for fraction, estimate in zip((0.5, 0.95, 0.99), row[4:7], strict=True):
             slack = 1 + 0.002 * len(values)
-            assert estimate in {lag for place, lag in enumerate(values, 1) if abs(place - fraction * len(values)) <= slack}
+            assert estimate in {
+                lag for place, lag in enumerate(values, 1) if abs(place - fraction * len(values)) <= slack
+            }

@@ -28,7 +28,8 @@ class FailsAfterCommitting(Warehouse):
 
 
 def catch_up(job, tmp_path):
-    job.start(stream_topic(job.warehouse.spark, tmp_path / "topic", batch_files=1), tmp_path / "checkpoint").awaitTermination()
+    stream = stream_topic(job.warehouse.spark, tmp_path / "topic", batch_files=1)
+    job.start(stream, tmp_path / "checkpoint").awaitTermination()
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
@@ -53,12 +54,17 @@ def test_three_batches_with_a_failure_between(spark, awkward_dir, warehouse, tmp
     assert_matches_sql(job.result(), QUERIES[f"stream_{name}"], awkward_dir)
     if name == "activity_windows":
         late = "SELECT message_id FROM activity_message WHERE publish_time > timestamp + INTERVAL 2 HOUR"
-        assert rows_of(warehouse.read(LATE_ACTIVITY), "message_id") == sorted(duck(awkward_dir).sql(with_shared_subqueries(late)).fetchall())
+        assert rows_of(warehouse.read(LATE_ACTIVITY), "message_id") == sorted(
+            duck(awkward_dir).sql(with_shared_subqueries(late)).fetchall()
+        )
 
 
 def test_a_late_event_joins_two_visits_across_midnight(warehouse, tmp_path):
     job = UserVisits(warehouse)
-    publish(tmp_path / "topic", deliveries(activity(timestamp="2025-04-01 23:30:00"), activity(timestamp="2025-04-02 00:30:00")))
+    publish(
+        tmp_path / "topic",
+        deliveries(activity(timestamp="2025-04-01 23:30:00"), activity(timestamp="2025-04-02 00:30:00")),
+    )
     catch_up(job, tmp_path)
     assert job.result().count() == 2
     publish(tmp_path / "topic", deliveries({}, first_id=5))

@@ -2,7 +2,7 @@
 
 import json
 import re
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +14,7 @@ from tillstream.ingest.loader import Loader, RejectedMessageError
 from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.model import BRIDGE, LOADED_TABLES, ORDER, REJECTS, ddl
 from tillstream.sources.archive import Archive
-from tillstream.sources.messages import from_kafka, read_lines, stream_topic
+from tillstream.sources.messages import from_kafka, read_lines, read_topic, spread, stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 
@@ -85,12 +85,16 @@ class ArchiveFailsOnItems(Archive):
     ("warehouse_type", "archive_type", "loads_visible"),
     [(FailsOnItems, Archive, 1), (Warehouse, ArchiveFailsOnItems, 1), (FailsAfterCommitting, Archive, 2)],
 )
-def test_a_restart_loses_and_doubles_nothing(spark, warehouse, archive, tmp_path, warehouse_type, archive_type, loads_visible):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, warehouse, archive, tmp_path, warehouse_type, archive_type, loads_visible
+):
     publish(tmp_path / "topic", deliveries(*MIXED))
     catch_up(Loader(warehouse, archive), tmp_path)
     publish(tmp_path / "topic", deliveries(*MIXED, first_id=10))
     with pytest.raises(StreamingQueryException, match="made-up failure"):
-        catch_up(Loader(warehouse_type(spark, warehouse.folder.root), archive_type(spark, archive.folder.root)), tmp_path)
+        catch_up(
+            Loader(warehouse_type(spark, warehouse.folder.root), archive_type(spark, archive.folder.root)), tmp_path
+        )
     assert counts(warehouse) == times(loads_visible)
 
     for _ in range(2):
@@ -106,6 +110,20 @@ def test_once_per_message_drops_redeliveries_across_restarts(spark, warehouse, t
     assert counts(warehouse) == times(2)
 
 
+def test_the_archive_is_read_by_load_day(spark, warehouse, archive):
+    for day in (1, 2):
+        Loader(warehouse, archive, tables=["inventory"]).load(messages(spark, stock()), utc(2025, 5, day, 23, 59))
+    [(path,)] = rows_of(archive.read(days=[date(2025, 5, 2), date(2025, 5, 3)]), "path")
+    assert path.startswith("inventory/2025/05/02/23/59/inventory_20250502235900")
+
+
+def test_a_file_with_one_row_group_is_parsed_on_all_cores(spark, tmp_path, settings):
+    publish(tmp_path / "topic", deliveries(*(stock(inventory_id=str(number)) for number in range(2000))))
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    busy = spread(read_topic(spark, tmp_path / "topic")).selectExpr("spark_partition_id()").distinct()
+    assert busy.count() >= spark.sparkContext.defaultParallelism
+
+
 def test_a_backfill_takes_each_file_once(spark, warehouse, archive, tmp_path):
     files = tmp_path / "files"
     files.mkdir()
@@ -153,13 +171,17 @@ def test_the_archive_gives_rows_without_a_load_time_the_current_one(spark, archi
 
 def test_kafka_records_load(spark, warehouse):
     records = [(0, 5, payload(order())), (1, 5, payload(order())), (1, 6, None)]
-    frame = spark.createDataFrame(records, "partition int, offset bigint, value binary").selectExpr("*", "now() AS timestamp")
+    frame = spark.createDataFrame(records, "partition int, offset bigint, value binary").selectExpr(
+        "*", "now() AS timestamp"
+    )
     Loader(warehouse, once_per_message=True).load(from_kafka(frame))
     assert (warehouse.read(ORDER).count(), warehouse.read(REJECTS).count()) == (2, 1)
 
 
 def test_a_replay_loads_each_recovered_message_once(spark, warehouse):
-    rejected = messages(spark, order(status=ABSENT, shipping_address=ABSENT), stock(reason=ABSENT, quantity_change="x"), "{")
+    rejected = messages(
+        spark, order(status=ABSENT, shipping_address=ABSENT), stock(reason=ABSENT, quantity_change="x"), "{"
+    )
     for _ in range(2):
         Loader(warehouse).load(rejected)
         replay_missing_keys(warehouse)
@@ -168,14 +190,18 @@ def test_a_replay_loads_each_recovered_message_once(spark, warehouse):
     assert warehouse.snapshot().version == version
     assert rows_of(warehouse.read(ORDER), "order_id", "status") == [("o1", None)]
     assert rows_of(warehouse.read("shipping_address"), "order_id", "street") == [("o1", None)]
-    assert set(rows_of(warehouse.read(REJECTS), "message_id", "reason", "fields")) == {(1, "bad_type", "quantity_change"), (2, "malformed", None)}
+    assert set(rows_of(warehouse.read(REJECTS), "message_id", "reason", "fields")) == {
+        (1, "bad_type", "quantity_change"), (2, "malformed", None)
+    }
 
 
 def test_merging_links_again_changes_nothing(spark, warehouse):
     stored = [("b2", "u", "c"), ("b1", "u", "c"), (None, "U", "c"), ("b3", None, "c")]
     with warehouse.update() as update:
         update.append(BRIDGE, spark.createDataFrame(stored, ddl(BRIDGE.columns)))
-    links = spark.createDataFrame([("u", "c"), ("a|b", "c"), ("a", "b|c"), ("a", "b|c"), ("u", None)], "user_id string, customer_id string")
+    links = spark.createDataFrame(
+        [("u", "c"), ("a|b", "c"), ("a", "b|c"), ("a", "b|c"), ("u", None)], "user_id string, customer_id string"
+    )
     for _ in range(2):
         merge_links(warehouse, links)
         assert warehouse.snapshot().version == 2

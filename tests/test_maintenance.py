@@ -39,7 +39,8 @@ def changed_days(before, after, table):
 def test_history_ends_at_the_horizon(spark, tables, warehouse):
     edge = NOW - timedelta(days=7)
     too_old = edge - timedelta(microseconds=1)
-    assert table_as_of(spark, tables.root, "item", edge).count() == tables.items.where(f"load_timestamp <= '{edge}'").count()
+    loaded = tables.items.where(f"load_timestamp <= '{edge}'")
+    assert table_as_of(spark, tables.root, "item", edge).count() == loaded.count()
     for refused in (
         lambda: rows_as_of(tables.items, too_old, NOW),
         lambda: rows_as_of(tables.items, NOW),
@@ -60,7 +61,9 @@ def test_a_rollback_touches_only_folders_with_later_rows(spark, warehouse):
     loader = Loader(warehouse)
     loader.load(messages(spark, order(), stock(timestamp="2025-03-01"), stock(timestamp=None)), utc(2025, 3, 26))
     before, kept = warehouse.snapshot(), contents(warehouse)
-    loader.load(messages(spark, order(), activity(), stock(timestamp="2025-03-02"), stock(timestamp=None)), utc(2025, 3, 27))
+    loader.load(
+        messages(spark, order(), activity(), stock(timestamp="2025-03-02"), stock(timestamp=None)), utc(2025, 3, 27)
+    )
     for _ in range(2):
         roll_back(warehouse, utc(2025, 3, 26), NOW)
         assert warehouse.snapshot().version == 3
@@ -83,6 +86,21 @@ def test_rewrites_keep_message_ids_and_a_rollback_lets_messages_in_again(spark,
     assert loaded() == [(0, utc(2025, 3, 26)), (1, utc(2025, 3, 28))]
 
 
+def test_a_routine_compaction_rewrites_only_what_has_new_rows(spark, warehouse):
+    loader = Loader(warehouse, tables=[ITEM.name, INVENTORY.name])
+    resent, untouched = stock(timestamp="2025-03-01"), stock(timestamp="2025-03-02")
+    loader.load(messages(spark, order(), resent, untouched), utc(2025, 3, 26))
+    before = warehouse.snapshot()
+    for day in (27, 28):
+        loader.load(messages(spark, order(), resent), utc(2025, 3, day))
+    compact(warehouse, [ITEM, INVENTORY], loaded_after=utc(2025, 3, 26))
+    after = warehouse.snapshot()
+    assert changed_days(before, after, INVENTORY) == {"2025-03-01"}
+    assert rows_of(after.read(INVENTORY), "load_timestamp") == [(utc(2025, 3, 26),)] * 2
+    assert len(after.folders(ITEM)) == 2 and set(before.folders(ITEM)) < set(after.folders(ITEM))
+    assert after.read(ITEM).count() == 3
+
+
 def test_a_range_read_opens_only_its_days(tables, warehouse):
     import_tables(warehouse, tables, [USER_ACTIVITY])
     rows = read_event_range(warehouse.snapshot(), USER_ACTIVITY, utc(2025, 3, 24, 1), utc(2025, 3, 26))
@@ -132,7 +150,9 @@ def test_an_older_archive_of_single_documents_is_restored(spark, warehouse, tmp_
     (folder / "a.json").write_text(json.dumps({"batch_id": "b", "quantity_change": 2.5, "reason": 7}, indent=4))
     (folder / "b.json").write_text('{\n    "batch_id": "c"')
     archive_jobs.restore(warehouse, Archive(spark, str(tmp_path / "archive")).read(one_record_per_file=True), NOW)
-    assert rows_of(warehouse.read(INVENTORY), "batch_id", "quantity_change", "reason", "load_timestamp") == [("b", None, "7", NOW)]
+    assert rows_of(
+        warehouse.read(INVENTORY), "batch_id", "quantity_change", "reason", "load_timestamp"
+    ) == [("b", None, "7", NOW)]
     assert rows_of(warehouse.read(archive_jobs.DAMAGED_OBJECTS), "path") == [("inventory/2025/03/01/00/00/b.json",)]
 
 
@@ -142,14 +162,17 @@ def test_packing_keeps_keys_and_values_and_gives_the_same_lines_again(spark, tab
     first, second = (rows_of(spark.read.text(f"{folder}/records"), "value") for folder in folders)
     originals = rows_of(archive_jobs.first_uploads(identified), "content")
     assert first == second
-    assert sorted(json.dumps(json.loads(text)) for (text,) in first) == sorted(json.dumps(json.loads(text)) for (text,) in originals)
+    assert sorted(json.dumps(json.loads(text)) for (text,) in first) == sorted(
+        json.dumps(json.loads(text)) for (text,) in originals
+    )
     assert spark.read.parquet(f"{folders[0]}/damaged").count() == identified.where("table_name IS NULL").count() > 0
 
 
 def test_an_order_moves_between_days_and_a_second_merge_writes_nothing(spark, tables, warehouse):
     derived.seed_current_orders(warehouse, tables.headers)
     before = warehouse.snapshot()
-    order_id, old_day = before.read(derived.CURRENT_ORDERS).where("order_date IS NOT NULL").select("order_id", "order_date").first()
+    dated = before.read(derived.CURRENT_ORDERS).where("order_date IS NOT NULL")
+    order_id, old_day = dated.select("order_id", "order_date").first()
     events = accepted_events(messages(spark, order(order_id=order_id, order_date="2025-05-05")), "order")
     for _ in range(2):
         derived.merge_order_events(warehouse, events)
@@ -163,7 +186,9 @@ def test_an_order_moves_between_days_and_a_second_merge_writes_nothing(spark, ta
 def test_a_refresh_rewrites_only_days_with_new_movements(spark, tables, warehouse):
     derived.seed_daily_movements(warehouse, tables.inventory)
     before = warehouse.snapshot()
-    events = accepted_events(messages(spark, stock(timestamp="2025-03-25"), stock(inventory_id="new", timestamp=None)), "inventory")
+    events = accepted_events(
+        messages(spark, stock(timestamp="2025-03-25"), stock(inventory_id="new", timestamp=None)), "inventory"
+    )
     assert derived.add_movements(warehouse, events) == {"2025-03-25", None}
     assert changed_days(before, warehouse.snapshot(), derived.DAILY_MOVEMENTS) == {"2025-03-25", None}
     summary = rows_of(warehouse.read(derived.DAILY_MOVEMENTS))

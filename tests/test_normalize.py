@@ -14,7 +14,16 @@ from tillstream.ingest.parsing import judge_messages
 from tillstream.model import LOADED_TABLES
 
 LOAD_TIME = utc(2025, 2, 8, 13, 9, 0, 23456)
-EVENTS = (order(), order(items=[line(), line(), line(product_id=None)]), order(items=[]), stock(), activity(), order(), "{", {})
+EVENTS = (
+    order(),
+    order(items=[line(), line(), line(product_id=None)]),
+    order(items=[]),
+    stock(),
+    activity(),
+    order(),
+    "{",
+    {},
+)
 
 
 def stamped(frame, load_time=LOAD_TIME):
@@ -47,14 +56,21 @@ def test_an_order_gives_its_header_then_its_items_then_its_address(tagged):
 
 
 def test_lineage_is_made_once_per_event(tagged):
-    assert len({row["batch_id"] for row in tagged}) == len({(row["message_id"], row["batch_id"]) for row in tagged}) == 6
+    loads = {(row["message_id"], row["batch_id"]) for row in tagged}
+    assert len({row["batch_id"] for row in tagged}) == len(loads) == 6
     assert all(re.fullmatch(UUID_SHAPE, row["batch_id"]) and row["load_timestamp"] == LOAD_TIME for row in tagged)
-    assert {row["source_file"] for row in tagged} == {f"{name}_202502081309000023" for name in ("order", "inventory", "user_activity")}
+    assert {row["source_file"] for row in tagged} == {
+        f"{name}_202502081309000023" for name in ("order", "inventory", "user_activity")
+    }
     assert tagged[1]["archive_path"] == "item/2025/02/08/13/09/item_20250208130900.json"
 
 
 def test_generated_keys_all_differ(tagged):
-    keys = [json.loads(row["record"])[f"{row['table_name']}_id"] for row in tagged if row["table_name"] not in ("order", "inventory")]
+    keys = [
+        json.loads(row["record"])[f"{row['table_name']}_id"]
+        for row in tagged
+        if row["table_name"] not in ("order", "inventory")
+    ]
     assert len(set(keys) | {row["batch_id"] for row in tagged}) == len(keys) + 6
     assert all(re.fullmatch(UUID_SHAPE, key) for key in keys)
 
@@ -70,7 +86,9 @@ def test_values_are_copied(events):
     assert rows_of(table_rows(events, "order"))[0][:5] == ("o1", "c1", date(2025, 4, 1), "pending", 24.5)
     assert rows_of(table_rows(events, "shipping_address"))[0][1:5] == ("o1", "1 Quay", "Norport", "Aldland")
     assert rows_of(table_rows(events, "inventory"))[0][:6] == ("i1", "p1", "w1", -3, "sale", utc(2025, 4, 1, 10))
-    assert rows_of(table_rows(events, "user_activity"))[0][1:8] == ("u1", "login", "192.0.2.1", "Browser/1", utc(2025, 4, 1, 11), "s1", "web")
+    assert rows_of(table_rows(events, "user_activity"))[0][1:8] == (
+        "u1", "login", "192.0.2.1", "Browser/1", utc(2025, 4, 1, 11), "s1", "web"
+    )
 
 
 @pytest.mark.parametrize("table", LOADED_TABLES, ids=lambda table: table.name)

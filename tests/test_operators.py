@@ -15,7 +15,14 @@ from tillstream.operators.baskets import pair_counts, partner_counts, shared_bas
 from tillstream.operators.graph import basket_page_rank, connected_components
 from tillstream.operators.groups import top_rows
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import as_of, interpolated_percentile, minute_slot, nearest_linked, running, value_positions
+from tillstream.operators.ordered import (
+    as_of,
+    interpolated_percentile,
+    minute_slot,
+    nearest_linked,
+    running,
+    value_positions,
+)
 from tillstream.session import materialize, scratch_folder
 
 
@@ -31,9 +38,20 @@ def final_plan(frame):
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_aggregates(spark, include_current):
     make = random.Random(1)
-    rows = [(make.choice(["a", "a", "", None]), moment(at), make.choice([None, -2, 1, 5])) for at in make.sample(range(-400, 400), 200)]
+    rows = [
+        (make.choice(["a", "a", "", None]), moment(at), make.choice([None, -2, 1, 5]))
+        for at in make.sample(range(-400, 400), 200)
+    ]
     frame = spark.createDataFrame(rows, "key string, at timestamp, value bigint")
-    result = running(frame, ["key"], minute_slot("at"), ["at"], include_current=include_current, sum=("sum", "value"), top=("max", "value"))
+    result = running(
+        frame,
+        ["key"],
+        minute_slot("at"),
+        ["at"],
+        include_current=include_current,
+        sum=("sum", "value"),
+        top=("max", "value"),
+    )
     expected = []
     for key, at, value in rows:
         so_far = [v for k, t, v in rows if k == key and v is not None and (t < at or (include_current and t == at))]
@@ -43,8 +61,12 @@ def test_running_aggregates(spark, include_current):
 
 @pytest.mark.parametrize("forward", [True, False])
 def test_as_of_counts_events_of_the_same_instant(spark, forward):
-    events = spark.createDataFrame([("k", moment(at), at) for at in (10, 70, 70, 200)], "key string, at timestamp, value bigint")
-    probes = spark.createDataFrame([("k", moment(at)) for at in (0, 70, 300)] + [("none", moment(70))], "key string, at timestamp")
+    events = spark.createDataFrame(
+        [("k", moment(at), at) for at in (10, 70, 70, 200)], "key string, at timestamp, value bigint"
+    )
+    probes = spark.createDataFrame(
+        [("k", moment(at)) for at in (0, 70, 300)] + [("none", moment(70))], "key string, at timestamp"
+    )
     sums = [row[2] for row in rows_of(as_of(probes, events, ["key"], "sum", forward))]
     assert sums == ([350, 340, None, None] if forward else [None, 150, 350, None])
 
@@ -62,10 +84,14 @@ def test_a_hot_user_and_a_hot_customer_are_not_multiplied(spark):
 def test_exact_percentiles(spark):
     make = random.Random(2)
     groups = {"a": [make.choice([0.0, 1.0, make.gauss(0, 1e4)]) for _ in range(301)], None: [7.5], "b": [1.0, 2.0]}
-    frame = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value double")
+    frame = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key string, value double"
+    )
     marks = {f"p{index}": interpolated_percentile("value", fraction) for index, fraction in enumerate((0, 0.5, 0.9, 1))}
     result = value_positions(frame, ["key"], "value").groupBy("key").agg(*named(**marks))
-    assert_same_rows(rows_of(result), [(key, *map(float, np.quantile(values, (0, 0.5, 0.9, 1)))) for key, values in groups.items()])
+    assert_same_rows(
+        rows_of(result), [(key, *map(float, np.quantile(values, (0, 0.5, 0.9, 1)))) for key, values in groups.items()]
+    )
 
 
 def test_a_lookup_splits_its_hot_key(spark, settings):
@@ -101,7 +127,9 @@ def baskets():
 
 @pytest.fixture(scope="module")
 def members(spark, baskets):
-    return spark.createDataFrame([(basket, item) for basket, items in baskets.items() for item in items], "basket int, item string")
+    return spark.createDataFrame(
+        [(basket, item) for basket, items in baskets.items() for item in items], "basket int, item string"
+    )
 
 
 def test_pairs_and_partners(baskets, members):
@@ -132,14 +160,18 @@ def test_page_rank_solves_its_equation(baskets, members):
     for contents in baskets.values():
         for one, other in permutations(contents, 2):
             weights[items.index(one), items.index(other)] += 1
-    exact = np.linalg.solve(np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0), np.full(len(items), 0.15 / len(items)))
+    exact = np.linalg.solve(
+        np.eye(len(items)) - 0.85 * weights / weights.sum(axis=0), np.full(len(items), 0.15 / len(items))
+    )
     names, strengths, scores = zip(*rows_of(basket_page_rank(members)), strict=True)
     assert (list(names), list(strengths)) == (items, list(weights.sum(axis=0)))
     assert scores == pytest.approx(exact, rel=1e-4) and sum(scores) == pytest.approx(1, abs=1e-12)
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
-    edges = [(n, n + 1) for n in range(3000)] + [(5000, n) for n in range(5001, 6000)] + [(9000, 9001), (9001, 9000), (7000, 7000)]
+    edges = [(n, n + 1) for n in range(3000)] + [(5000, n) for n in range(5001, 6000)] + [
+        (9000, 9001), (9001, 9000), (7000, 7000)
+    ]
     components = connected_components(spark.createDataFrame(edges, "left bigint, right bigint"))
     spans = components.groupBy("component").agg(*named(low="min(node)", high="max(node)", nodes="count(*)"))
     assert rows_of(spans, "low", "high", "nodes") == [(0, 3000, 3001), (5000, 5999, 1000), (9000, 9001, 2)]

@@ -30,7 +30,9 @@ VERDICTS = {
     "undocumented values": (stock(quantity_change=101, reason="theft"), "accepted", None),
     "broken keys of another type": (stock(items=5, metadata=[{"a": 1}, 2], total_amount="n/a"), "accepted", None),
     "not a number in an extra key": (spelled(order(extra="?"), "NaN"), "accepted", None),
-    "escaped key and type": (ORDER_TEXT.replace('"order"', '"\\u006frder"').replace("status", "st\\u0061tus"), "accepted", None),
+    "escaped key and type": (
+        ORDER_TEXT.replace('"order"', '"\\u006frder"').replace("status", "st\\u0061tus"), "accepted", None
+    ),
     "empty": ("", "malformed", None),
     "blank": ("  ", "malformed", None),
     "cut off": (ORDER_TEXT[:-1], "malformed", None),
@@ -59,7 +61,9 @@ VERDICTS = {
     "absent containers": (order(items=ABSENT, shipping_address=ABSENT), "missing_key", "items,shipping_address"),
     "absent in two items": (order(items=[line(price=ABSENT)] * 2), "missing_key", "items[].price"),
     "empty metadata": (activity(metadata={}), "missing_key", "metadata.platform,metadata.session_id"),
-    "absent wins over bad": (order(items=[5, line(quantity=ABSENT)], total_amount="x"), "missing_key", "items[].quantity"),
+    "absent wins over bad": (
+        order(items=[5, line(quantity=ABSENT)], total_amount="x"), "missing_key", "items[].quantity"
+    ),
     "items as object": (order(items={}), "bad_type", "items"),
     "items as text": (order(items=json.dumps([line()])), "bad_type", "items"),
     "null containers": (order(items=None, shipping_address=None), "bad_type", "items,shipping_address"),
@@ -85,7 +89,9 @@ CONVERSIONS = {
         "9007199254740993.0": 9007199254740993,
         "-9223372036854775808": -(2**63),
         "null": None,
-        **dict.fromkeys(["9223372036854775808", "2.5", "2.00", "1e2", "true", '"+2"', '" 2"', '"2\\n"', '""', "[2]", '"null"'], BAD),
+        **dict.fromkeys(
+            ["9223372036854775808", "2.5", "2.00", "1e2", "true", '"+2"', '" 2"', '"2\\n"', '""', "[2]", '"null"'], BAD
+        ),
     },
     "total_amount": {
         "0.1": 0.1,
@@ -170,7 +176,12 @@ def test_filters_do_not_parse_again(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(0, len(ORDER_TEXT)), st.integers(0, 3), st.text('{}[]",:\\ 0.en\n', max_size=3)), min_size=150))
+@given(
+    st.lists(
+        st.tuples(st.integers(0, len(ORDER_TEXT)), st.integers(0, 3), st.text('{}[]",:\\ 0.en\n', max_size=3)),
+        min_size=150,
+    )
+)
 def test_malformed_means_what_a_json_parser_refuses(spark, edits):
     def is_object(text):
         try:

@@ -17,7 +17,9 @@ from tillstream.sources.warehouse import ConcurrentRewriteError, Load, Warehouse
 
 
 def links(spark, *users):
-    return spark.createDataFrame([("c", user, "b") for user in users], "customer_id string, user_id string, user_customer_bridge_id string")
+    return spark.createDataFrame(
+        [("c", user, "b") for user in users], "customer_id string, user_id string, user_customer_bridge_id string"
+    )
 
 
 def append(warehouse, table, rows, load=None):
@@ -50,11 +52,14 @@ def test_an_unknown_table_is_refused(spark, warehouse):
 
 def test_the_load_time_defaults_to_now(spark, warehouse, awkward_dir):
     append(warehouse, ORDER, Tables(spark, awkward_dir).headers.drop("load_timestamp"))
-    assert warehouse.read(ORDER).where("load_timestamp BETWEEN now() - INTERVAL 10 MINUTES AND now()").count() == warehouse.read(ORDER).count() > 0
+    recent = warehouse.read(ORDER).where("load_timestamp BETWEEN now() - INTERVAL 10 MINUTES AND now()")
+    assert recent.count() == warehouse.read(ORDER).count() > 0
 
 
 def test_a_named_load_is_applied_once(spark, warehouse):
-    for user, load in [("a", Load("s", 0)), ("b", Load("s", 1)), ("x", Load("s", 1)), ("y", Load("s", 0)), ("c", Load("t", 0))]:
+    for user, load in [
+        ("a", Load("s", 0)), ("b", Load("s", 1)), ("x", Load("s", 1)), ("y", Load("s", 0)), ("c", Load("t", 0))
+    ]:
         append(Warehouse(spark, warehouse.folder.root), BRIDGE, links(spark, user), load)
     assert users(warehouse) == ["a", "b", "c"]
 
@@ -87,7 +92,9 @@ def test_the_second_of_two_rewrites_fails(spark, warehouse):
 
 
 @pytest.mark.parametrize("small_write_bytes", [0, 1 << 30])
-def test_files_are_partitioned_by_day_and_sorted_by_clustering_keys(spark, warehouse, awkward_dir, monkeypatch, small_write_bytes):
+def test_files_are_partitioned_by_day_and_sorted_by_clustering_keys(
+    spark, warehouse, awkward_dir, monkeypatch, small_write_bytes
+):
     monkeypatch.setattr(warehouse_module, "_SMALL_WRITE_BYTES", small_write_bytes)
     inventory = Tables(spark, awkward_dir).inventory
     append(warehouse, INVENTORY, inventory)

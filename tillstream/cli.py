@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.ingest.bridge import merge_links
 from tillstream.ingest.loader import ALL_SINKS, Loader
 from tillstream.ingest.quarantine import replay_missing_keys
-from tillstream.maintenance import archive_jobs
+from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.history import roll_back
 from tillstream.maintenance.layout import compact, import_tables
 from tillstream.model import DECLARED_TABLES, LOADED_TABLES, table_named
@@ -20,7 +20,7 @@ from tillstream.queries import QUERIES
 from tillstream.session import get_session
 from tillstream.sources.archive import Archive
 from tillstream.sources.catalog import publish_tables
-from tillstream.sources.messages import stream_topic
+from tillstream.sources.messages import read_topic, spread, stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.activity import ActivityWindows, LoginBursts, UserVisits
@@ -57,7 +57,9 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive | None:
 
 
 def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
-    return Loader(Warehouse(spark, args.warehouse), _archive(spark, args), args.tables, args.strict, args.once_per_message)
+    return Loader(
+        Warehouse(spark, args.warehouse), _archive(spark, args), args.tables, args.strict, args.once_per_message
+    )
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +96,16 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the loaded tables without copies, in few clustered files."""
     tables = [table_named(name, LOADED_TABLES) for name in args.tables]
-    compact(Warehouse(spark, args.warehouse), tables, args.days and [day.isoformat() for day in args.days])
+    days = args.days and [day.isoformat() for day in args.days]
+    compact(Warehouse(spark, args.warehouse), tables, days, args.loaded_after)
+
+
+def _derive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring a derived table up to date, from the loaded tables and a topic's events."""
+    warehouse, tables = Warehouse(spark, args.warehouse), Tables(spark, args.warehouse)
+    table = table_named(args.table, derived.DERIVED_TABLES)
+    derived.refresh(warehouse, table, tables, spread(read_topic(spark, args.topic)) if args.topic else None)
+    return warehouse.read(table)
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +114,7 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _archived(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Archive(spark, args.archive).read(args.one_record_per_file)
+    return Archive(spark, args.archive).read(args.one_record_per_file, vars(args).get("days"))
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,6 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     live = command(_live, "topic", "state", "checkpoint")
     query = command(_query, "data")
     reconcile = command(_reconcile, "archive", "warehouse")
+    restore = command(_restore, "archive", "warehouse")
+    pack = command(_pack, "archive", "target")
+    derive = command(_derive, "warehouse")
     backfill = command(_backfill, "files", "warehouse")
     for options in (load, backfill, command(_replay, "warehouse")):
         options.add_argument("--archive", help="also archive every row below this folder")
@@ -169,13 +183,19 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--once-per-message", action="store_true", help="drop redeliveries")
     for options in (load, live):
         options.add_argument("--interval", help='such as "5 minutes"; without it, stop once caught up')
-    for options in (reconcile, command(_restore, "archive", "warehouse"), command(_pack, "archive", "target")):
+    for options in (reconcile, restore, pack):
         options.add_argument("--one-record-per-file", action="store_true", help="the archive holds indented documents")
-    for options in (query, live, reconcile):
-        options.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    for options in (restore, pack):
+        options.add_argument("--days", nargs="+", type=date.fromisoformat, help="only the records loaded on these days")
+    for options in (query, live, reconcile, derive):
+        options.add_argument(
+            "--output", help="write the result to this new Parquet folder instead of showing its start"
+        )
 
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--data", help="the warehouse or export with the history that the job starts from")
+    derive.add_argument("table", choices=[table.name for table in derived.DERIVED_TABLES])
+    derive.add_argument("--topic", help="merge these messages in; for the tables that are kept by merging")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
     command(_import, "data", "warehouse")
@@ -185,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     compaction = command(_compact, "warehouse")
     compaction.add_argument("--tables", nargs="+", default=[table.name for table in LOADED_TABLES])
     compaction.add_argument("--days", nargs="+", type=date.fromisoformat, help="only these day partitions")
+    compaction.add_argument("--loaded-after", type=datetime.fromisoformat, help="only what has received rows since")
     return parser
 
 

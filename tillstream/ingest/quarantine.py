@@ -32,7 +32,9 @@ REPLAYS = Table(
 _LACKS_KEYS = "reason = 'missing_key'"
 
 
-def replay_missing_keys(warehouse: Warehouse, archive: Archive | None = None, load_time: datetime | None = None) -> None:
+def replay_missing_keys(
+    warehouse: Warehouse, archive: Archive | None = None, load_time: datetime | None = None
+) -> None:
     """Load the messages that were rejected for absent keys, taking those keys as null.
 
     Each message is tried once, however often it was delivered or this is run. Recovered messages

@@ -13,7 +13,17 @@ from tillstream.ingest.loader import Loader
 from tillstream.ingest.normalize import stamp_lineage, table_rows, tagged_rows
 from tillstream.ingest.parsing import accepted_events
 from tillstream.ingest.quarantine import REPLAYS, replay_missing_keys
-from tillstream.model import BRIDGE, INVENTORY, ITEM, LOADED_TABLES, ORDER, REJECTS, SHIPPING_ADDRESS, USER_ACTIVITY, Table
+from tillstream.model import (
+    BRIDGE,
+    INVENTORY,
+    ITEM,
+    LOADED_TABLES,
+    ORDER,
+    REJECTS,
+    SHIPPING_ADDRESS,
+    USER_ACTIVITY,
+    Table,
+)
 from tillstream.operators.groups import last_row, union_all
 from tillstream.operators.joins import lookup
 from tillstream.session import scratch_folder
@@ -174,24 +184,16 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_country_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages: orders, units and revenue by shipping country and status.
 
-    Each order counts by its latest event, if that has items. An event still holds its own header,
-    lines and address, so it is summed up where it is parsed, and one narrow row is shuffled for it.
+    Each order counts by its latest event, if that has items. Picking those events partitions them by
+    order, so their header, item and address rows are joined without another shuffle.
     """
     events = accepted_events(Tables(spark, data_dir).messages, "order").where(all_present("order_id"))
-    line_amount = f"item.quantity * {cents('item.price')}"
-    summed = events.selectExpr(
-        "order_id",
-        "publish_time",
-        "message_id",
-        "shipping_address.country",
-        "status",
-        "size(items) AS lines",
-        "aggregate(items, 0L, (units, item) -> units + coalesce(item.quantity, 0)) AS units",
-        f"aggregate(items, {cents('0')}, (amount, item) -> amount + coalesce({line_amount}, {cents('0')})) AS revenue",
-    )
+    latest = stamp_lineage(last_row(events.drop("payload"), ["order_id"], ["publish_time", "message_id"]))
+    headers, items, addresses = (table_rows(latest, table) for table in (ORDER, ITEM, SHIPPING_ADDRESS))
+    sold = items.groupBy("order_id").agg(*named(units="sum(quantity)", revenue=f"sum(quantity * {cents('price')})"))
     return (
-        last_row(summed, ["order_id"], ["publish_time", "message_id"])
-        .where("lines > 0")
+        headers.join(sold, "order_id")
+        .join(addresses, "order_id")
         .groupBy("country", "status")
-        .agg(*named(orders="count(*)", units=total("units"), revenue="sum(revenue)"))
+        .agg(*named(orders="count(*)", units=total("units"), revenue=total("revenue")))
     )

@@ -70,7 +70,9 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = C
         .where("past_orders > 0")
     )
     # An order from a broken clock must not make a customer look decades old.
-    features = ["ln(past_orders)", "log1p(recent_orders)", "ln(least(days_since_last, 365))", "ln(least(days_since_first, 365))"]
+    features = [
+        "ln(past_orders)", "log1p(recent_orders)", "ln(least(days_since_last, 365))", "ln(least(days_since_first, 365))"
+    ]
     probability = fit_probability(histories.where(f"origin < {literal(cutoff)}"), features, "ordered")
     return histories.where(f"origin = {literal(cutoff)}").selectExpr(
         "customer_id", "past_orders", "ordered", f"{probability} AS probability"
@@ -85,7 +87,9 @@ def _product_neighbours(purchases: DataFrame, count: int) -> DataFrame:
     """
     accounts = purchases.groupBy("customer_id").agg(*named(is_shared=f"count(*) > {_SHARED_ACCOUNT_LINES}"))
     shopper = "IF(is_shared, concat('order ', batch_id), concat('customer ', customer_id))"
-    members = materialize(lookup(purchases, accounts, ["customer_id"]).selectExpr(f"{shopper} AS basket", "item").distinct())
+    members = materialize(
+        lookup(purchases, accounts, ["customer_id"]).selectExpr(f"{shopper} AS basket", "item").distinct()
+    )
     shoppers = members.groupBy("item").agg(*named(shoppers="count(*)"))
     affinity = lookup(pair_counts(members), shoppers, ["item"])
     affinity = lookup(affinity, shoppers.toDF("other", "other_shoppers"), ["other"]).selectExpr(
@@ -99,7 +103,9 @@ def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
     buyers = materialize(owned.groupBy("item").agg(*named(buyers="count(*)")))
     slot = "struct(-buyers AS fewer, pmod(xxhash64(item), 256) AS lot)"
     chart = running(buyers, [], slot, ["item"], place=("sum", "1"))
-    places = owned.groupBy("customer_id").count().selectExpr("customer_id", f"explode(sequence(1, count + {count})) AS place")
+    places = owned.groupBy("customer_id").count().selectExpr(
+        "customer_id", f"explode(sequence(1, count + {count})) AS place"
+    )
     return lookup(places, chart, ["place"]).selectExpr("customer_id", "item", "1e-9 / place AS vote")
 
 
@@ -113,9 +119,13 @@ def recommend_products(
     """
     tables = Tables(spark, data_dir)
     orders = dated_orders(tables.headers).where(f"order_date < {literal(cutoff)}")
-    purchases = materialize(ordered_products(orders, tables.items).selectExpr("customer_id", "batch_id", "product_id AS item"))
+    purchases = materialize(
+        ordered_products(orders, tables.items).selectExpr("customer_id", "batch_id", "product_id AS item")
+    )
     owned = purchases.select("customer_id", "item").distinct()
-    votes = owned.join(_product_neighbours(purchases, neighbours), "item").selectExpr("customer_id", "other AS item", "vote")
+    votes = owned.join(_product_neighbours(purchases, neighbours), "item").selectExpr(
+        "customer_id", "other AS item", "vote"
+    )
     scores = (
         union_all([votes, _best_sellers(owned, count), owned.selectExpr("*", "true AS is_owned")])
         .groupBy("customer_id", "item")

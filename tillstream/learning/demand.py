@@ -20,7 +20,8 @@ _HALF_LIVES_IN_WEEKS = (1, 2, 4, 8, 16)
 def _weekly_level(half_life: int, weeks: range) -> str:
     """SQL for the mean of some `weekly` sales, in which a week counts half as much `half_life` weeks later."""
     weights = {week: 0.5 ** ((weeks[-1] - week) / half_life) for week in weeks}
-    return f"({' + '.join(f'{weight / sum(weights.values())!r}D * weekly[{week}]' for week, weight in weights.items())})"
+    terms = (f"{weight / sum(weights.values())!r}D * weekly[{week}]" for week, weight in weights.items())
+    return f"({' + '.join(terms)})"
 
 
 def forecast_product_demand(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -67,7 +68,8 @@ def forecast_product_demand(spark: SparkSession, data_dir: str, cutoff: date = C
     shares = ", ".join(f"{(units + 1) / (sum(fit.weekdays) + 7)!r}D" for units in fit.weekdays)
 
     level = _weekly_level(half_life, range(_LEARNING_WEEKS))
-    return products.selectExpr("product_id", f"{level} AS level", "posexplode(actual) AS (ahead, actual_units)").selectExpr(
+    days = products.selectExpr("product_id", f"{level} AS level", "posexplode(actual) AS (ahead, actual_units)")
+    return days.selectExpr(
         "product_id",
         f"date_add({literal(cutoff)}, ahead) AS day",
         "actual_units",

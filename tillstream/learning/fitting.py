@@ -28,7 +28,9 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
         return f"{(positive + 1) / (count + 2)!r}D"
     regression = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=50)
     model = regression.fit(_vectors(examples, features, f"double({label}) AS label"))
-    terms = (f"{float(weight)!r}D * double({feature})" for weight, feature in zip(model.coefficients, features, strict=True))
+    terms = (
+        f"{float(weight)!r}D * double({feature})" for weight, feature in zip(model.coefficients, features, strict=True)
+    )
     return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
 
 

@@ -56,7 +56,9 @@ def predict_session_conversion(
     The model learns from the sessions that began earlier, and looks only at what happened in a session.
     """
     tables = Tables(spark, data_dir)
-    linked = lookup(_sessions(tables.activity), pairs(tables.bridge).select("user_id").distinct(), ["user_id"], "left_semi")
+    linked = lookup(
+        _sessions(tables.activity), pairs(tables.bridge).select("user_id").distinct(), ["user_id"], "left_semi"
+    )
     followed = with_next_order(materialize(linked), "ended_at", tables.headers, tables.bridge)
     converted = f"coalesce(next_order_at <= ended_at + INTERVAL {_CHECKOUT_MINUTES} MINUTES, false)"
     sessions = materialize(followed.selectExpr("*", f"{converted} AS converted"))
@@ -95,7 +97,9 @@ def flag_automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    typical = users.selectExpr(*(f"approx_percentile(double({signal}), array(0.5, 0.9))" for signal, _ in _SIGNALS.values())).first()
+    typical = users.selectExpr(
+        *(f"approx_percentile(double({signal}), array(0.5, 0.9))" for signal, _ in _SIGNALS.values())
+    ).first()
     excesses = []
     for (name, (signal, least_unit)), marks in zip(_SIGNALS.items(), typical, strict=True):
         median, high = marks or (0.0, 0.0)
@@ -133,11 +137,9 @@ def _login_crowds(events: DataFrame) -> DataFrame:
 def _scripted_shares(events: DataFrame) -> DataFrame:
     """An agent is scripted if it calls itself a robot, or nearly all of its many events are of one type."""
     by_type = events.groupBy("user_agent", "activity_type").count()
-    agents = by_type.groupBy("user_agent").agg(
-        *named(
-            scripted="user_agent RLIKE '(?i)bot\\\\b|crawl|spider|scrap' OR (sum(count) >= 50 AND max(count) >= 0.95 * sum(count))"
-        )
-    )
+    says_so = r"user_agent RLIKE r'(?i)bot\b|crawl|spider|scrap'"
+    monotonous = "sum(count) >= 50 AND max(count) >= 0.95 * sum(count)"
+    agents = by_type.groupBy("user_agent").agg(*named(scripted=f"{says_so} OR ({monotonous})"))
     return (
         lookup(events.groupBy("user_id", "user_agent", "ip_address").count(), agents, ["user_agent"])
         .groupBy("user_id")
@@ -163,7 +165,9 @@ def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     known = pairs(tables.bridge)
     carts = materialize(_sessions(tables.activity).where("adds > removes").selectExpr("user_id", "ended_at AS at"))
     orders = materialize(
-        current_orders(tables.headers, "customer_id").where(all_present("customer_id")).selectExpr("customer_id", "placed_at AS at")
+        current_orders(tables.headers, "customer_id").where(all_present("customer_id")).selectExpr(
+            "customer_id", "placed_at AS at"
+        )
     )
 
     def neighbours(probes: DataFrame, events: DataFrame, key: str, forward: bool) -> DataFrame:
@@ -179,7 +183,13 @@ def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         union_all([neighbours(carts, orders, "customer_id", True), neighbours(orders, carts, "user_id", False)])
         .where(f"minutes <= {_CHECKOUT_MINUTES}")
         .groupBy("user_id", "customer_id")
-        .agg(*named(matches="count_if(is_forward)", back_matches="count_if(NOT is_forward)", closeness="sum(1 / (1 + minutes))"))
+        .agg(
+            *named(
+                matches="count_if(is_forward)",
+                back_matches="count_if(NOT is_forward)",
+                closeness="sum(1 / (1 + minutes))",
+            )
+        )
     )
     evidence = lookup(evidence, carts.groupBy("user_id").agg(*named(carts="count(*)")), ["user_id"])
     evidence = lookup(evidence, orders.groupBy("customer_id").agg(*named(orders="count(*)")), ["customer_id"])
@@ -192,6 +202,8 @@ def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     proposals = evidence.where("is_linked IS NULL").selectExpr(
         "user_id", "customer_id", f"{probability} AS probability", "greatest(matches, back_matches) AS coincidences"
     )
-    unlinked = tables.activity.select("user_id").where(all_present("user_id")).distinct().join(linked_users, "user_id", "left_anti")
+    unlinked = tables.activity.select("user_id").where(all_present("user_id")).distinct().join(
+        linked_users, "user_id", "left_anti"
+    )
     best = last_row(proposals, ["user_id"], ["probability", "customer_id"])
     return unlinked.join(best, "user_id", "left").select("user_id", "customer_id", "probability", "coincidences")

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import all_present, named, total
+from tillstream.ingest.parsing import accepted_events
 from tillstream.model import EVENT_SHAPES, MOVEMENT_COLUMNS, ORDER_STATUSES, Table
 from tillstream.operators.groups import last_row, union_all
 from tillstream.operators.incremental import accumulate, add_unseen
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import current_orders, movements
 from tillstream.session import materialize
+from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Load, Warehouse, days_of
 
 # `action` is what the latest merge to touch an order did with it; "kept" if none has.
@@ -77,10 +79,33 @@ DAILY_MOVEMENTS = Table(
     cluster_by=("warehouse_id", "reason"),
     day_column="event_day",
 )
+DERIVED_TABLES = (CURRENT_ORDERS, STATUS_HISTORY, PRODUCTS, DAILY_MOVEMENTS)
 
 _ORDER_VALUES = ("customer_id", "order_date", "status", "total_amount")
 
 
+def refresh(warehouse: Warehouse, table: Table, source: Tables, messages: DataFrame | None = None) -> None:
+    """Bring one of the derived tables up to date.
+
+    The current orders and the daily movements are filled from `source` once, and from then on take
+    in `messages`. The status history and the products are built anew from `source`.
+    """
+    if table is CURRENT_ORDERS:
+        seed_current_orders(warehouse, source.headers)
+        if messages is not None:
+            merge_order_events(warehouse, accepted_events(messages, "order"))
+    elif table is DAILY_MOVEMENTS:
+        seed_daily_movements(warehouse, source.inventory)
+        if messages is not None:
+            add_movements(warehouse, accepted_events(messages, "inventory"))
+    elif table is STATUS_HISTORY:
+        _rebuild(warehouse, table, status_periods(source.headers))
+    elif table is PRODUCTS:
+        _rebuild(warehouse, table, products(source.items))
+    else:
+        raise ValueError(f"{table.name} is not a derived table")
+
+
 def seed_current_orders(warehouse: Warehouse, headers: DataFrame) -> None:
     """Fill the one-row-per-order table from the loaded order events, once."""
     orders = current_orders(headers, *_ORDER_VALUES).selectExpr("*", "load_timestamp AS updated_at", "'kept' AS action")
@@ -199,8 +224,7 @@ def products(items: DataFrame) -> DataFrame:
     return described.join(ordered, "product_id")
 
 
-def rebuild(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
-    """Replace a derived table as a whole."""
+def _rebuild(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     with warehouse.update() as update:
         update.replace(table, rows)
 

@@ -29,7 +29,9 @@ def _loaded_by(moment: datetime, now: datetime | None, horizon: timedelta) -> st
     return f"load_timestamp <= {literal(moment)}"
 
 
-def rows_as_of(rows: DataFrame, moment: datetime, now: datetime | None = None, horizon: timedelta = HORIZON) -> DataFrame:
+def rows_as_of(
+    rows: DataFrame, moment: datetime, now: datetime | None = None, horizon: timedelta = HORIZON
+) -> DataFrame:
     """A loaded table as it stood at `moment`, which must lie within the horizon."""
     return rows.where(_loaded_by(moment, now, horizon))
 
@@ -43,7 +45,9 @@ def rows_added(
     return rows_as_of(rows, through, now, horizon).where(f"NOT {_loaded_by(after, now, horizon)}")
 
 
-def roll_back(warehouse: Warehouse, moment: datetime, now: datetime | None = None, horizon: timedelta = HORIZON) -> None:
+def roll_back(
+    warehouse: Warehouse, moment: datetime, now: datetime | None = None, horizon: timedelta = HORIZON
+) -> None:
     """Take the rows loaded after `moment` out of all five tables at once.
 
     Only folders that hold such rows are rewritten, and the archive keeps them. The loader's

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillstream.functions.sql import literal
 from tillstream.ingest.loader import as_loaded
 from tillstream.model import ACTIVITY_COLUMNS, LOADED_TABLES, MOVEMENT_COLUMNS, ROW_IDENTITY, Table
 from tillstream.operators.groups import first_row
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Days, Load, Warehouse
+from tillstream.sources.warehouse import Days, Load, Snapshot, Warehouse, folder_day
 
 # For events that carry their own time: what makes two of them one event, and which load of it stays.
 _RESENT = {
@@ -34,13 +36,28 @@ def without_copies(table: Table, rows: DataFrame) -> DataFrame:
     return first_row(rows.select(*table.columns), same, order)
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table] = LOADED_TABLES, days: Days | None = None) -> None:
+def compact(
+    warehouse: Warehouse,
+    tables: Iterable[Table] = LOADED_TABLES,
+    days: Days | None = None,
+    loaded_after: datetime | None = None,
+) -> None:
     """Rewrite tables, or some of their days, without copies and in few clustered files.
 
-    Copies share a day, so days can be compacted separately. Until the commit, readers see the old
-    rows; rows that are loaded meanwhile stay.
+    For routine runs, pass the time of the last one as `loaded_after`: only what has received rows
+    since is rewritten. Until the commit, readers see the old rows; rows loaded meanwhile stay.
     """
     with warehouse.update() as update:
         for table in (as_loaded(update.stored, table) for table in tables):
-            if update.stored.folders(table, days):
-                update.replace(table, without_copies(table, update.stored.read(table, days)), days)
+            folders = set(update.stored.folders(table, days))
+            if loaded_after:
+                folders &= set(_folders_with_new_copies(update.stored, table, loaded_after))
+            if folders:
+                rows = update.stored.read_folders(table, folders)
+                update.replace_folders(table, without_copies(table, rows), folders)
+
+
+def _folders_with_new_copies(stored: Snapshot, table: Table, loaded_after: datetime) -> list[str]:
+    """Where the rows loaded after a time and their copies lie. Copies share a day or else a load time."""
+    recent = stored.folders_where(table, f"load_timestamp > {literal(loaded_after)}")
+    return stored.folders(table, set(map(folder_day, recent))) if table.day_column else recent

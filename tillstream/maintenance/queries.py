@@ -66,7 +66,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     per_key = rows.groupBy("table_name", "partition_day", "cluster_key").count()
     return per_key.groupBy("table_name", "partition_day").agg(
-        *named(row_count="sum(count)", key_count="count(cluster_key)", min_key="min(cluster_key)", max_key="max(cluster_key)")
+        *named(
+            row_count="sum(count)",
+            key_count="count(cluster_key)",
+            min_key="min(cluster_key)",
+            max_key="max(cluster_key)",
+        )
     )
 
 
@@ -111,7 +116,11 @@ def rollback_warehouse(
     warehouse = _scratch_copy(tables, LOADED_TABLES)
     roll_back(warehouse, moment, now)
     return _before_and_after(tables, warehouse).selectExpr(
-        "table_name", "partition_day", "rows_after AS rows_kept", "rows_before - rows_after AS rows_removed", "last_loaded"
+        "table_name",
+        "partition_day",
+        "rows_after AS rows_kept",
+        "rows_before - rows_after AS rows_removed",
+        "last_loaded",
     )
 
 
@@ -149,7 +158,14 @@ def read_activity_range(
     """Store the activity by day, then read one range of event time from the days that it touches."""
     stored = _scratch_copy(Tables(spark, data_dir), [USER_ACTIVITY]).snapshot()
     return read_event_range(stored, USER_ACTIVITY, start, end).select(
-        "user_activity_id", "user_id", "activity_type", "timestamp", "session_id", "platform", "load_timestamp", "event_day"
+        "user_activity_id",
+        "user_id",
+        "activity_type",
+        "timestamp",
+        "session_id",
+        "platform",
+        "load_timestamp",
+        "event_day",
     )
 
 
@@ -214,31 +230,26 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.join(read_back, ["table_name", "day"])
 
 
+def _refreshed(source: Tables, table: Table, messages: DataFrame | None = None) -> DataFrame:
+    warehouse = _scratch_copy(source)
+    derived.refresh(warehouse, table, source, messages)
+    return warehouse.read(table)
+
+
 def merge_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per loaded order, upsert the topic's order events, and read the table back."""
     tables = Tables(spark, data_dir)
-    warehouse = _scratch_copy(tables)
-    derived.seed_current_orders(warehouse, tables.headers)
-    derived.merge_order_events(warehouse, accepted_events(tables.messages, "order"))
-    return warehouse.read(derived.CURRENT_ORDERS)
-
-
-def _rebuilt(source: Tables, table: Table, rows: DataFrame) -> DataFrame:
-    warehouse = _scratch_copy(source)
-    derived.rebuild(warehouse, table, rows)
-    return warehouse.read(table)
+    return _refreshed(tables, derived.CURRENT_ORDERS, tables.messages)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's statuses with the period in which they held, and read the table back."""
-    tables = Tables(spark, data_dir)
-    return _rebuilt(tables, derived.STATUS_HISTORY, derived.status_periods(tables.headers))
+    return _refreshed(Tables(spark, data_dir), derived.STATUS_HISTORY)
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per product, derived from the order lines, and read the table back."""
-    tables = Tables(spark, data_dir)
-    return _rebuilt(tables, derived.PRODUCTS, derived.products(tables.items))
+    return _refreshed(Tables(spark, data_dir), derived.PRODUCTS)
 
 
 def refresh_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "inline(array(struct(left, right), struct(right AS left, left AS right)))"
         )
         edges, seen = _materialize_observing(both_ways.distinct(), edges="count(*)")
-        least = f"min(least(struct(xxhash64({salt}, left), left AS name), struct(xxhash64({salt}, right), right AS name)))"
+        hashed = (f"struct(xxhash64({salt}, {end}), {end} AS name)" for end in ("left", "right"))
+        least = f"min(least({', '.join(hashed)}))"
         renaming = edges.groupBy("left").agg(*named(component=f"{least}.name")).withColumnRenamed("left", "node")
         if renamings and not seen["edges"]:
             break

@@ -59,7 +59,8 @@ def running(
         .where(" OR ".join(f"{name} IS NOT NULL" for name in aggregates))
     )
     columns = (f"`{name}`" for name in rows.columns)
-    return union_all([slotted, openings]).selectExpr(*columns, "_is_row", *over(so_far)).where("_is_row").drop("_is_row")
+    timeline = union_all([slotted, openings])
+    return timeline.selectExpr(*columns, "_is_row", *over(so_far)).where("_is_row").drop("_is_row")
 
 
 def as_of(

@@ -39,12 +39,16 @@ def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def violations(table: Table) -> DataFrame:
         findings = ", ".join(
-            f"IF(NOT ({holds}), struct('{column}' AS column_name, '{rule}' AS rule, string({column}) AS bad_value), NULL)"
+            f"IF(NOT ({holds}), "
+            f"struct('{column}' AS column_name, '{rule}' AS rule, string({column}) AS bad_value), NULL)"
             for column, (rule, holds) in _RULES.items()
             if column in table.columns
         )
         return tables.read(table).selectExpr(
-            f"'{table.name}' AS table_name", "batch_id", f"inline(array({findings}))", f"{ROW_IDENTITY[table.name]} AS row_id"
+            f"'{table.name}' AS table_name",
+            "batch_id",
+            f"inline(array({findings}))",
+            f"{ROW_IDENTITY[table.name]} AS row_id",
         )
 
     # Only the few violations are deduplicated, not the tables.

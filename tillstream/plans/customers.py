@@ -68,7 +68,11 @@ def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     per_platform = (
         activities(tables.activity)
         .groupBy("user_id", "platform")
-        .agg(*named(activities="count(*)", cart_adds="count_if(activity_type = 'add_to_cart')", last_seen="max(timestamp)"))
+        .agg(
+            *named(
+                activities="count(*)", cart_adds="count_if(activity_type = 'add_to_cart')", last_seen="max(timestamp)"
+            )
+        )
     )
     summed = {"activities": total("activities"), "cart_adds": total("cart_adds"), "last_seen": "max(last_seen)"}
     main_platform = "(min(struct(-activities, platform)) FILTER (WHERE platform IS NOT NULL)).platform"
@@ -102,7 +106,9 @@ def _sessions_per_customer(links: DataFrame, activity: DataFrame) -> DataFrame:
         .join(sessions, ["user_id", "session_id"], "left_anti")
         .selectExpr("customer_id", "1L AS sessions")
     )
-    return union_all([busiest, further]).groupBy("customer_id").agg(*named(users="sum(users)", sessions=total("sessions")))
+    return union_all([busiest, further]).groupBy("customer_id").agg(
+        *named(users="sum(users)", sessions=total("sessions"))
+    )
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -156,7 +162,13 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(customers="count(*)", orders="sum(orders)", amount="sum(amount)"))
         .selectExpr("*", "first(customers) OVER (PARTITION BY cohort_week ORDER BY week_offset) AS cohort_size")
         .selectExpr(
-            "cohort_week", "week_offset", "customers", "cohort_size", "customers / cohort_size AS retention", "orders", "amount"
+            "cohort_week",
+            "week_offset",
+            "customers",
+            "cohort_size",
+            "customers / cohort_size AS retention",
+            "orders",
+            "amount",
         )
     )
 
@@ -183,6 +195,10 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     clusters = members.groupBy("component").agg(
-        *named(cluster_id="min(node)", cluster_users="count_if(kind = 'user')", cluster_customers="count_if(kind = 'customer')")
+        *named(
+            cluster_id="min(node)",
+            cluster_users="count_if(kind = 'user')",
+            cluster_customers="count_if(kind = 'customer')",
+        )
     )
     return lookup(members, clusters, ["component"]).drop("node", "component")

@@ -97,7 +97,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.0075) -
         "user_activity.ip_address": tables.activity,
     }
     values = union_all(
-        rows.selectExpr(f"'{name}' AS source_column", f"{name.partition('.')[2]} AS key") for name, rows in columns.items()
+        rows.selectExpr(f"'{name}' AS source_column", f"{name.partition('.')[2]} AS key")
+        for name, rows in columns.items()
     )
     return (
         values.where(all_present("key"))

@@ -64,13 +64,21 @@ def topic_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("event_type", f"CASE event_type {contents} END AS content", "message_id")
     )
     loaded = (
-        tables.read(table_named(event_type)).select(*named(event_type=literal(event_type), content=fingerprint(columns)))
+        tables.read(table_named(event_type)).select(
+            *named(event_type=literal(event_type), content=fingerprint(columns))
+        )
         for event_type, columns in _CONTENT.items()
     )
     return (
         union_all([sent, *loaded])
         .groupBy("event_type", "content")
-        .agg(*named(copies="count(message_id)", messages="count(DISTINCT message_id)", is_loaded="bool_or(message_id IS NULL)"))
+        .agg(
+            *named(
+                copies="count(message_id)",
+                messages="count(DISTINCT message_id)",
+                is_loaded="bool_or(message_id IS NULL)",
+            )
+        )
         .where("copies > 0")
         .groupBy("event_type")
         .agg(

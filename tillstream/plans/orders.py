@@ -94,7 +94,9 @@ def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("batch_id")
         .agg(*named(units="sum(quantity)", revenue="sum(quantity * price)"))
     )
-    orders = with_address(current_orders(tables.headers, "customer_id", "order_date"), tables.addresses, "country", "city")
+    orders = with_address(
+        current_orders(tables.headers, "customer_id", "order_date"), tables.addresses, "country", "city"
+    )
     measures = {
         "orders": "count(*)",
         "customers": "count(DISTINCT customer_id)",
@@ -124,7 +126,9 @@ def fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     legs = materialize(
         with_address(orders, tables.addresses, "country")
-        .selectExpr("country", "stack(2, 'to_ship', shipped - pending, 'to_deliver', delivered - shipped) AS (leg, micros)")
+        .selectExpr(
+            "country", "stack(2, 'to_ship', shipped - pending, 'to_deliver', delivered - shipped) AS (leg, micros)"
+        )
         .where("micros >= 0")
         .selectExpr("country", "leg", "micros / 3.6e9 AS hours")
     )

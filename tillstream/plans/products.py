@@ -34,7 +34,9 @@ def top_products_by_country(spark: SparkSession, data_dir: str, count: int = 5)
         .agg(*named(units="sum(quantity)"))
     )
     sales = materialize(
-        per_order.join(orders, "batch_id").groupBy("country", "product_id").agg(*named(units="sum(units)", orders="count(*)"))
+        per_order.join(orders, "batch_id").groupBy("country", "product_id").agg(
+            *named(units="sum(units)", orders="count(*)")
+        )
     )
     countries = sales.groupBy("country").agg(*named(all_units="sum(units)"))
     return lookup(top_rows(sales, ["country"], "units", "product_id", count), countries, ["country"]).selectExpr(
@@ -135,7 +137,9 @@ def products_bought_together(spark: SparkSession, data_dir: str, count: int = 5)
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's PageRank in the network of goods that are ordered together."""
     members = _baskets(Tables(spark, data_dir))
-    ranks, partners = in_parallel(spark, [lambda: basket_page_rank(members), lambda: materialize(partner_counts(members))])
+    ranks, partners = in_parallel(
+        spark, [lambda: basket_page_rank(members), lambda: materialize(partner_counts(members))]
+    )
     return ranks.join(partners, "item").selectExpr("item AS product_id", "partners", "strength", "score")
 
 
@@ -160,16 +164,19 @@ def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int =
         members = grown.drop("together")
 
     # A set within any larger frequent set is also within one that has just one product more.
+    subset = "struct(array_remove(product_ids, id) AS product_ids, CAST(NULL AS bigint) AS baskets)"
     found = union_all(by_size).selectExpr(
-        "inline(array_prepend("
-        "transform(product_ids, id -> struct(array_remove(product_ids, id) AS product_ids, CAST(NULL AS bigint) AS baskets)), "
-        "struct(product_ids, baskets)))"
+        f"inline(array_prepend(transform(product_ids, id -> {subset}), struct(product_ids, baskets)))"
     )
     return (
         found.where("size(product_ids) >= 2")
         .groupBy("product_ids")
         .agg(*named(baskets="max(baskets)", is_maximal="count(*) = 1"))
         .selectExpr(
-            "product_ids", "size(product_ids) AS set_size", "baskets", f"baskets / {all_baskets}L AS support", "is_maximal"
+            "product_ids",
+            "size(product_ids) AS set_size",
+            "baskets",
+            f"baskets / {all_baskets}L AS support",
+            "is_maximal",
         )
     )

@@ -75,7 +75,9 @@ def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [
         sessions.selectExpr("day", "platform", "1 AS sessions", "int(reached_at IS NOT NULL) AS logged_in"),
         viewed.selectExpr("day", "platform", "1 AS viewed"),
-        carted.selectExpr("day", "platform", "1 AS carted", "int(next_order_at <= reached_at + INTERVAL 1 HOUR) AS ordered"),
+        carted.selectExpr(
+            "day", "platform", "1 AS carted", "int(next_order_at <= reached_at + INTERVAL 1 HOUR) AS ordered"
+        ),
     ]
     steps = ("sessions", "logged_in", "viewed", "carted", "ordered")
     return union_all(counts).groupBy("day", "platform").agg(*named(**{step: total(step) for step in steps}))
@@ -106,14 +108,23 @@ def abandoned_carts(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each order to the latest session of its customer's users in the day before it was placed."""
     tables = Tables(spark, data_dir)
-    orders = materialize(current_orders(tables.headers, "customer_id").selectExpr("order_id", "customer_id", "placed_at AS at"))
+    orders = materialize(
+        current_orders(tables.headers, "customer_id").selectExpr("order_id", "customer_id", "placed_at AS at")
+    )
     touches = session_rows(tables.activity).selectExpr(
         "user_id", "timestamp AS at", "struct(timestamp AS touched_at, user_id, session_id, platform) AS value"
     )
     moments = orders.select("customer_id", "at").distinct()
     latest = nearest_linked(moments, touches, pairs(tables.bridge), "customer_id", "user_id", forward=False)
-    return orders.join(latest.where("value.touched_at >= at - INTERVAL 24 HOURS"), ["customer_id", "at"], "left").selectExpr(
-        "order_id", "customer_id", "at AS placed_at", "value.user_id", "value.session_id", "value.platform", "value.touched_at"
+    recent = latest.where("value.touched_at >= at - INTERVAL 24 HOURS")
+    return orders.join(recent, ["customer_id", "at"], "left").selectExpr(
+        "order_id",
+        "customer_id",
+        "at AS placed_at",
+        "value.user_id",
+        "value.session_id",
+        "value.platform",
+        "value.touched_at",
     )
 
 
@@ -131,7 +142,9 @@ def active_users_rolling(
         .activity.where(all_present("user_id", "timestamp"))
         .selectExpr("user_id", "to_date(timestamp) AS day")
         .distinct()
-        .selectExpr("day", f"least(datediff(lead(day) {by_user}, day), 28) AS gap", f"lag(day) {by_user} IS NULL AS is_first")
+        .selectExpr(
+            "day", f"least(datediff(lead(day) {by_user}, day), 28) AS gap", f"lag(day) {by_user} IS NULL AS is_first"
+        )
         .groupBy("day", "gap")
         .agg(*named(users="count(*)", first_timers="count_if(is_first)"))
     )

@@ -34,7 +34,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in SETTINGS.items():
         spark.conf.set(name, value)
     # List partition folders with one task per core rather than one per folder.
-    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", max(spark.sparkContext.defaultParallelism, 8))
+    spark.conf.set(
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism", max(spark.sparkContext.defaultParallelism, 8)
+    )
     return spark
 
 

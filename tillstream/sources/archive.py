@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,9 @@ class Archive:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
 
-    def write(self, rows: dict[Table, DataFrame], load_time: datetime | None = None, load_name: str | None = None) -> None:
+    def write(
+        self, rows: dict[Table, DataFrame], load_time: datetime | None = None, load_name: str | None = None
+    ) -> None:
         """Archive the rows of one load, made now unless said otherwise. Rows without a load time get the load's."""
         load_time = load_time or datetime.now(UTC)
         load_name = load_name or uuid.uuid4().hex
@@ -51,12 +54,14 @@ class Archive:
         rows.selectExpr(json_record(members)).write.text(self.folder.path(draft))
         self.folder.publish(draft, place)
 
-    def read(self, one_record_per_file: bool = False) -> DataFrame:
-        """Every record as (path, written_at, content), its path relative to the root.
+    def read(self, one_record_per_file: bool = False, days: Iterable[date] | None = None) -> DataFrame:
+        """Every record, or those of some load days, as (path, written_at, content). Paths are relative to the root.
 
         Set `one_record_per_file` for an older archive that keeps each row as an indented document.
         """
-        folders = [self.folder.path(table.name) for table in LOADED_TABLES if self.folder.exists(table.name)]
+        below = [""] if days is None else [f"/{day:%Y/%m/%d}" for day in set(days)]
+        places = (table.name + part for table in LOADED_TABLES for part in below)
+        folders = [self.folder.path(place) for place in places if self.folder.exists(place)]
         if not folders:
             return self.spark.createDataFrame([], "path string, written_at timestamp, content string")
         lines = self.spark.read.text(folders, wholetext=one_record_per_file, recursiveFileLookup=True)

@@ -28,7 +28,9 @@ def publish_tables(warehouse: Warehouse, namespace: str, tables: Iterable[Table]
 
 
 def create_table_statement(table: Table, name: str, location: str) -> str:
-    columns = ", ".join(f"`{column}` {kind}{_DEFAULTS.get(column, '')}" for column, kind in table.stored_columns.items())
+    columns = ", ".join(
+        f"`{column}` {kind}{_DEFAULTS.get(column, '')}" for column, kind in table.stored_columns.items()
+    )
     partitions = f"write_id, {table.day_column}" if table.day_column else "write_id"
     return (
         f"CREATE TABLE IF NOT EXISTS {name} ({columns}, write_id string) USING parquet "

@@ -61,6 +61,9 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def spread(messages: DataFrame) -> DataFrame:
-    """Deal out a bounded input with fewer splits than there are cores; parsing costs far more than that."""
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
+    """Deal out a bounded input that is too small to keep all cores busy; parsing costs far more than that.
+
+    Spark cuts such an input into about one split per core, but a split without a row group is empty.
+    """
+    cores, splits = messages.sparkSession.sparkContext.defaultParallelism, messages.rdd.getNumPartitions()
+    return messages.repartition(max(cores, splits)) if splits < 2 * cores else messages

@@ -103,7 +103,10 @@ class ActivityWindows(LiveJob):
         users = events.where("NOT is_late AND user_id IS NOT NULL").select(*HOURLY_USERS.columns).distinct()
         changes = [
             events.selectExpr(
-                "*", "int(NOT is_late) AS events", f"int(NOT is_late AND {_IS_CART_ADD}) AS cart_adds", "int(is_late) AS late_events"
+                "*",
+                "int(NOT is_late) AS events",
+                f"int(NOT is_late AND {_IS_CART_ADD}) AS cart_adds",
+                "int(is_late) AS late_events",
             ),
             add_unseen(update, HOURLY_USERS, users).selectExpr("*", "1 AS users"),
         ]
@@ -120,14 +123,23 @@ class LoginBursts(LiveJob):
 
     def apply(self, messages: DataFrame, update: Update) -> None:
         is_login = f"activity_type = 'login' AND {all_present('ip_address', 'user_id')}"
+        window = F.window("timestamp", "10 minutes", "5 minutes")
         logins = _new_activity(messages, update, is_login, "ip_address").select(
-            "ip_address", "user_id", "timestamp", F.window("timestamp", "10 minutes", "5 minutes").start.alias("window_start")
+            "ip_address", "user_id", "timestamp", window.start.alias("window_start")
         )
+        users = logins.select(*LOGIN_USERS.columns).distinct()
         changes = [
             logins.selectExpr("*", "1 AS logins", "timestamp AS first_login", "timestamp AS last_login"),
-            add_unseen(update, LOGIN_USERS, logins.select(*LOGIN_USERS.columns).distinct()).selectExpr("*", "1 AS users"),
+            add_unseen(update, LOGIN_USERS, users).selectExpr("*", "1 AS users"),
         ]
-        accumulate(update, LOGIN_WINDOWS, union_all(changes), ["ip_address", "window_start"], first_login="min", last_login="max")
+        accumulate(
+            update,
+            LOGIN_WINDOWS,
+            union_all(changes),
+            ["ip_address", "window_start"],
+            first_login="min",
+            last_login="max",
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.read(LOGIN_WINDOWS).where(f"users >= {self.MIN_USERS}").select(*LOGIN_WINDOWS.columns)
@@ -170,7 +182,9 @@ class UserVisits(LiveJob):
             .agg(*named(first="min(started_at)", last="max(ended_at)"))
             .selectExpr("*", f"first <= {busy_until} + INTERVAL {self.IDLE_MINUTES} MINUTES AS continues")
             .selectExpr("*", f"max(IF(continues, NULL, first)) OVER ({in_order}) AS started_at")
-            .selectExpr("user_id", "slot", "started_at", "max(last) OVER (PARTITION BY user_id, started_at) AS ended_at")
+            .selectExpr(
+                "user_id", "slot", "started_at", "max(last) OVER (PARTITION BY user_id, started_at) AS ended_at"
+            )
         )
         return (
             lookup(spans.drop("started_at", "ended_at"), visits, ["user_id", "slot"])

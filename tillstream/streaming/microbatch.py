@@ -42,7 +42,8 @@ def start_stream(
                 job(spread(batch), update)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return messages.writeStream.foreachBatch(apply).option("checkpointLocation", str(checkpoint)).trigger(**trigger).start()
+    writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", str(checkpoint))
+    return writer.trigger(**trigger).start()
 
 
 def first_deliveries(update: Update, events: DataFrame) -> DataFrame:

@@ -47,7 +47,13 @@ PLACED_ORDERS = Table(
 )
 CART_MATCHES = Table(
     "cart_match",
-    {"user_id": "string", "added_at": "timestamp", "order_id": "string", "customer_id": "string", "ordered_at": "timestamp"},
+    {
+        "user_id": "string",
+        "added_at": "timestamp",
+        "order_id": "string",
+        "customer_id": "string",
+        "ordered_at": "timestamp",
+    },
     cluster_by=("user_id",),
     day_column="cart_day",
     day_from="to_date(added_at)",
@@ -140,7 +146,9 @@ class CartToOrder(LiveJob):
         self.links = pairs(bridge)
 
     def apply(self, messages: DataFrame, update: Update) -> None:
-        is_addition = f"event_type = 'user_activity' AND activity_type = 'add_to_cart' AND {all_present('user_id', 'timestamp')}"
+        is_addition = (
+            f"event_type = 'user_activity' AND activity_type = 'add_to_cart' AND {all_present('user_id', 'timestamp')}"
+        )
         is_placed = f"event_type = 'order' AND status = 'pending' AND {all_present('order_id', 'customer_id')}"
         events = update.keep(
             accepted_events(messages, "order", "user_activity")

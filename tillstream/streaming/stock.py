@@ -67,7 +67,9 @@ class StockLevels(LiveJob):
     def _book(self, events: DataFrame, update: Update) -> DataFrame:
         """Add the movements that were not counted before to the levels, and return them."""
         fresh = add_unseen(update, COUNTED_MOVEMENTS, events)
-        changes = fresh.selectExpr(*_PLACE, "quantity_change AS on_hand", "1 AS new_movements", "timestamp AS last_movement")
+        changes = fresh.selectExpr(
+            *_PLACE, "quantity_change AS on_hand", "1 AS new_movements", "timestamp AS last_movement"
+        )
         accumulate(update, STOCK_LEVELS, changes, _PLACE, last_movement="max")
         return fresh
 
