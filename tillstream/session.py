@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -42,6 +43,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs, or configure the running one."""
+    # Local tasks all share one heap, and the default 1 GB is too little. Any memory setting comes before this one.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     builder = SparkSession.builder.appName("tillstream").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
