@@ -22,10 +22,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass renames every node after the one with the least hash among itself and its neighbours,
     and drops the edges that have become loops. A fresh hash removes a fixed share of the nodes each
-    time, so even a long chain takes only logarithmically many passes, over ever fewer edges.
+    time, so even a long chain takes only logarithmically many passes, over ever fewer edges. A hash
+    serves for two passes, which is all that a star of any size takes.
     """
     renamings = []
-    for salt in count():
+    for salt in (number // 2 for number in count()):
         both_ways = edges.where("left != right").selectExpr(
             "inline(array(struct(left, right), struct(right AS left, left AS right)))"
         )
