@@ -22,10 +22,14 @@ from tillstream.llm.columns import whole_text, with_fields
 from tillstream.llm.letters import Words
 
 # A word stands for itself and for its first letters, which its inflected forms share.
-_STEM_LETTERS = (None, 4, 6)
+_STEM_LETTERS = (None, 4, 5, 6)
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.8
-_SPARSITY, _STEPS, _STEP_SIZE = 0.1, 300, 0.2
+# One that it hardly reaches for any of a million features.
+_CERTAIN_EVIDENCE = 25
+# Sentences without a telling word are never seen to offend, so the bias would fall without end.
+_LEAST_BIAS = -11.0
+_PULL, _STEPS, _STEP_SIZE = 0.1, 300, 0.2
 _SENTENCES = "array<struct<start: long, end: long, score: double>>"
 
 
@@ -92,20 +96,20 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"feature": features, "documents": np.bincount(numbers), "toxic": toxic})
 
 
-def _telling_features(sample: DataFrame, rate: float, most: int) -> np.ndarray:
-    """The features that toxic documents have more often than chance would let them."""
+def _telling_features(sample: DataFrame, rate: float, most: int) -> pa.Table:
+    """(feature, evidence, precision) of those that toxic documents have more often than chance would let them."""
     counts = map_batches(sample, _count_documents, "feature long, documents long, toxic long")
     counts = counts.groupBy("feature").agg(*named(documents="sum(documents)", toxic="sum(toxic)"))
     clean = f"(documents - toxic) * ln(greatest(documents - toxic, 1) / (documents * {1 - rate!r}D))"
     evidence = f"2 * (toxic * ln(toxic / (documents * {rate!r}D)) + {clean})"
     best = (
         counts.where(f"toxic > documents * {rate!r}D")
-        .select("feature", *named(evidence=evidence))
+        .select("feature", *named(evidence=evidence, precision="toxic / (documents + 1)"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(most)
     )
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64))
+    return best.toArrow().sort_by("feature")
 
 
 def _describe(texts: pa.Array, known: np.ndarray) -> pa.Array:
@@ -115,8 +119,14 @@ def _describe(texts: pa.Array, known: np.ndarray) -> pa.Array:
     return record(size=np.diff(bags.offsets), sentences=lists(sentences, offsets), features=lists(bags.features, offsets))
 
 
-def _fit(bags: pa.Table, known: np.ndarray, rate: float) -> ToxicityModel:
-    """Maximize the likelihood of the labels by Adam, keeping the weights sparse and not negative."""
+def _fit(bags: pa.Table, telling: pa.Table, rate: float) -> ToxicityModel:
+    """Maximize the likelihood of the labels by Adam. No weight is negative, and most are drawn towards 0.
+
+    Insults come in company, so the labels are explained without most of them. The weight of a feature
+    that is beyond doubt is therefore drawn towards the one that makes it as damning as it is precise.
+    """
+    known, precision = telling["feature"].to_numpy(), telling["precision"].to_numpy()
+    is_certain = (telling["evidence"].to_numpy() >= _CERTAIN_EVIDENCE) & (precision > 0.5)
     toxic, sizes = bags["toxic"].to_numpy() == 1, bags["size"].to_numpy()
     sentences, offsets = flattened(bags["sentences"].combine_chunks())
     features = bags["features"].combine_chunks().flatten().to_numpy()
@@ -134,15 +144,16 @@ def _fit(bags: pa.Table, known: np.ndarray, rate: float) -> ToxicityModel:
         hazard = leak + plain * np.logaddexp(0, bias) + np.bincount(owners, np.logaddexp(0, logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[owners] * _sigmoid(logits)
-        by_weight = np.bincount(features, by_logit[sentences], len(known)) + _SPARSITY
+        by_weight = np.bincount(features, by_logit[sentences], len(known))
+        by_weight = by_weight + _PULL * np.sign(weights - is_certain * (np.log(precision / (1 - precision)) - bias))
         by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
         gradient = np.concatenate([by_weight, [by_bias, by_hazard.sum() * leak]])
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 3 * (1 - step / _STEPS)) * move
-        np.maximum(parameters[:-2], 0, out=parameters[:-2])
-    used = parameters[:-2] > 0
+        parameters[:-2], parameters[-2] = np.maximum(parameters[:-2], 0), max(parameters[-2], _LEAST_BIAS)
+    used = parameters[:-2] > 0.01
     return ToxicityModel(known[used], parameters[:-2][used], float(parameters[-2]), float(np.exp(parameters[-1])))
 
 
@@ -162,10 +173,10 @@ def train_toxicity(
     )
     documents, toxic = sample.agg(*named(documents="count(*)", toxic="coalesce(sum(toxic), 0)")).first()
     rate = (toxic + 0.01) / (documents + 1)
-    known = _telling_features(sample, rate, max_features)
-    describe = partial(_describe, known=known)
-    bags = sample.select("toxic", per_slice(describe, "size long, sentences array<long>, features array<long>", F.col("text")).alias("bag"))
-    return _fit(bags.select("toxic", "bag.*").toArrow(), known, rate)
+    telling = _telling_features(sample, rate, max_features)
+    describe = partial(_describe, known=telling["feature"].to_numpy())
+    bag = per_slice(describe, "size long, sentences array<long>, features array<long>", F.col("text"))
+    return _fit(sample.select("toxic", bag.alias("bag")).select("toxic", "bag.*").toArrow(), telling, rate)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
