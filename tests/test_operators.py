@@ -3,7 +3,8 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import combinations, permutations
+from itertools import combinations, groupby, permutations
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import utc
 from tillstream.functions.sql import named
-from tillstream.operators.baskets import pair_counts, partner_counts, shared_baskets
+from tillstream.operators.baskets import Kinds, shared_baskets
 from tillstream.operators.graph import basket_page_rank, connected_components
 from tillstream.operators.groups import top_rows
 from tillstream.operators.joins import lookup
@@ -122,6 +123,9 @@ def baskets():
     contents = [make.sample(items, make.choice([1, 2, 2, 3, 6, 20])) for _ in range(40)]
     # A long chain and a lone pair are the slowest shapes for PageRank; a lone item has no partner.
     contents += [[f"chain{n}", f"chain{n + 1}"] for n in range(30)] + [["x", "y"], ["alone"]]
+    # Orders placed again, whole or nearly so, whose goods are partly ordered elsewhere too.
+    bulk = [f"bulk{n}" for n in range(12)]
+    contents += [bulk, bulk, bulk[:9] + ["p1"], bulk[7:9], [bulk[11], "p2"], [bulk[11], "p2"]]
     return dict(enumerate(contents))
 
 
@@ -134,9 +138,12 @@ def members(spark, baskets):
 
 def test_pairs_and_partners(baskets, members):
     together = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
-    assert_same_rows(rows_of(pair_counts(members)), [(*pair, count) for pair, count in together.items() if count >= 2])
-    partners = Counter(item for item, _ in together)
-    assert dict(rows_of(partner_counts(members))) == {**partners, "alone": 0}
+    kinds, twice = Kinds(members), sorted((item, -count, other) for (item, other), count in together.items() if count >= 2)
+    pairs = kinds.items.join(kinds.companions(), "kind").where("item != other").select("item", "other", "together")
+    assert_same_rows(rows_of(pairs), [(item, other, -count) for item, count, other in twice])
+    best = [(item, other, rank) for _, own in groupby(twice, itemgetter(0)) for rank, (item, _, other) in enumerate([*own][:3], 1)]
+    assert_same_rows(rows_of(kinds.top_partners(3), "item", "other", "rank"), best)
+    assert dict(rows_of(kinds.partner_counts())) == {**Counter(item for item, _ in together), "alone": 0}
 
 
 def test_shared_baskets(baskets, members):
@@ -150,8 +157,14 @@ def test_shared_baskets(baskets, members):
 def test_an_outsized_basket_is_never_paired_off(spark):
     """Its pairs alone would be ten billion rows."""
     members = materialize(spark.range(100_000).selectExpr("stack(2, -1L, id DIV 2) AS basket", "id AS item"))
-    assert rows_of(pair_counts(members).groupBy("together").count()) == [(2, 100_000)]
-    assert rows_of(partner_counts(members).groupBy("partners").count()) == [(99_999, 100_000)]
+    kinds = Kinds(members)
+    assert rows_of(kinds.top_partners(5).groupBy("together").count()) == [(2, 100_000)]
+    assert rows_of(kinds.partner_counts().groupBy("partners").count()) == [(99_999, 100_000)]
+
+
+def test_page_rank_fails_rather_than_stop_short(members):
+    with pytest.raises(ArithmeticError):
+        basket_page_rank(members, max_steps=1)
 
 
 def test_page_rank_solves_its_equation(baskets, members):

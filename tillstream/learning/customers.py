@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import literal, named, total
 from tillstream.learning.fitting import fit_probability, fit_segments
-from tillstream.operators.baskets import pair_counts
+from tillstream.operators.baskets import Kinds
 from tillstream.operators.groups import top_rows, union_all
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import running
@@ -21,8 +21,7 @@ from tillstream.sources.tables import Tables
 HORIZON_DAYS = 14
 # The last two weeks are held back, so that predictions can be set against what happened.
 CUTOFF = TODAY - timedelta(days=HORIZON_DAYS)
-# An account with more order lines than this is many people, as the guest checkout is.
-_SHARED_ACCOUNT_LINES = 200
+_PAGE = 32
 
 
 def customer_segments(
@@ -79,57 +78,52 @@ def predict_repeat_purchase(spark: SparkSession, data_dir: str, cutoff: date = C
     )
 
 
-def _product_neighbours(purchases: DataFrame, count: int) -> DataFrame:
-    """(item, other, vote): the products that most of an item's shoppers also bought, damped by their popularity.
+def _suggestion_lists(kinds: Kinds, owned: DataFrame) -> DataFrame:
+    """(kind, place, other, vote): what the orders with each kind of product also hold, by the share that does.
 
-    A shopper is a customer or, for a shared account, each one of its orders. Taken as one shopper,
-    such an account would tie every product to every other.
+    The list of the null kind is the chart of best sellers, with votes fainter than any other.
     """
-    accounts = purchases.groupBy("customer_id").agg(*named(is_shared=f"count(*) > {_SHARED_ACCOUNT_LINES}"))
-    shopper = "IF(is_shared, concat('order ', batch_id), concat('customer ', customer_id))"
-    members = materialize(
-        lookup(purchases, accounts, ["customer_id"]).selectExpr(f"{shopper} AS basket", "item").distinct()
-    )
-    shoppers = members.groupBy("item").agg(*named(shoppers="count(*)"))
-    affinity = lookup(pair_counts(members), shoppers, ["item"])
-    affinity = lookup(affinity, shoppers.toDF("other", "other_shoppers"), ["other"]).selectExpr(
-        "item", "other", "together / shoppers / pow(other_shoppers, 0.25) AS vote"
-    )
-    return top_rows(affinity, ["item"], "vote", "other", count)
+    orders = kinds.items.where("item = kind").select("kind", "baskets")
+    shares = lookup(kinds.companions(), orders, ["kind"]).selectExpr("kind", "other", "together", "together / baskets AS vote")
+    buyers = owned.groupBy("item").agg(*named(together="count(*)")).withColumnRenamed("item", "other")
+    slot = "struct(-together AS fewer, pmod(xxhash64(other), 256) AS lot)"
+    placed = running(materialize(union_all([shares, buyers])), ["kind"], slot, ["other"], place=("sum", "1"))
+    return materialize(placed.selectExpr("kind", "place", "other", "coalesce(vote, 1e-15 / place) AS vote"))
+
 
+def _votes(readers: DataFrame, lists: DataFrame) -> DataFrame:
+    """(customer_id, item, vote) for the first `depth` places of each list that a customer reads.
 
-def _best_sellers(owned: DataFrame, count: int) -> DataFrame:
-    """Faint votes for best sellers: for each customer, as many as it owns products and `count` more."""
-    buyers = materialize(owned.groupBy("item").agg(*named(buyers="count(*)")))
-    slot = "struct(-buyers AS fewer, pmod(xxhash64(item), 256) AS lot)"
-    chart = running(buyers, [], slot, ["item"], place=("sum", "1"))
-    places = owned.groupBy("customer_id").count().selectExpr(
-        "customer_id", f"explode(sequence(1, count + {count})) AS place"
+    Lists are joined a page at a time, and adaptive execution splits the pages of the best seller.
+    """
+    lengths = lists.groupBy("kind").agg(*named(length="max(place)"))
+    pages = lookup(readers, lengths, ["kind"]).selectExpr(
+        "customer_id", "kind", "depth", f"explode(sequence(0L, (least(depth, length) - 1) div {_PAGE})) AS page"
     )
-    return lookup(places, chart, ["place"]).selectExpr("customer_id", "item", "1e-9 / place AS vote")
+    paged = lists.selectExpr("*", f"(place - 1) div {_PAGE} AS page")
+    return lookup(pages, paged, ["kind", "page"]).where("place <= depth").selectExpr("customer_id", "other AS item", "vote")
 
 
-def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, count: int = 10, neighbours: int = 30
-) -> DataFrame:
-    """Suggest products that a customer had not bought by `cutoff`, by item-to-item neighbours.
+def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, count: int = 10) -> DataFrame:
+    """Suggest products that a customer had not bought by `cutoff`, by what else the orders with its products hold.
 
-    The model is each product's nearest `neighbours`. A customer's products vote for theirs, and best
-    sellers fill up short lists.
+    A product scores the greatest share of orders that it has in common with one of the customer's, counting
+    from two orders on; best sellers fill up short lists. Every order is a basket, whoever placed it. No
+    neighbour is cut: at most the customer's own products stand before the `count` best of any list.
     """
     tables = Tables(spark, data_dir)
     orders = dated_orders(tables.headers).where(f"order_date < {literal(cutoff)}")
     purchases = materialize(
-        ordered_products(orders, tables.items).selectExpr("customer_id", "batch_id", "product_id AS item")
-    )
-    owned = purchases.select("customer_id", "item").distinct()
-    votes = owned.join(_product_neighbours(purchases, neighbours), "item").selectExpr(
-        "customer_id", "other AS item", "vote"
+        ordered_products(orders, tables.items).selectExpr("customer_id", "batch_id AS basket", "product_id AS item")
     )
+    kinds, owned = Kinds(purchases.select("basket", "item")), purchases.select("customer_id", "item").distinct()
+    depths = owned.groupBy("customer_id").agg(*named(depth=f"count(*) + {count}"))
+    owned_kinds = lookup(owned, kinds.items, ["item"]).select("customer_id", "kind").distinct()
+    readers = union_all([lookup(owned_kinds, depths, ["customer_id"]), depths])
     scores = (
-        union_all([votes, _best_sellers(owned, count), owned.selectExpr("*", "true AS is_owned")])
+        union_all([_votes(readers, _suggestion_lists(kinds, owned)), owned.selectExpr("*", "true AS is_owned")])
         .groupBy("customer_id", "item")
-        .agg(*named(score="round(sum(vote), 15)", owned="count(is_owned)"))
+        .agg(*named(score="max(vote)", owned="count(is_owned)"))
         .where("owned = 0")
     )
     return top_rows(scores, ["customer_id"], "score", "item", count).selectExpr(

@@ -18,7 +18,7 @@ def _vectors(rows: DataFrame, features: Sequence[str], *others: str) -> DataFram
     return rows.select(array_to_vector(values).alias("features"), *map(F.expr, others))
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> str:
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, regularization: float = 1e-3) -> str:
     """SQL for the probability of a boolean `label`, by logistic regression on SQL `features`.
 
     With examples of only one kind, or none, it is the smoothed share of true ones.
@@ -26,7 +26,7 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     count, positive = examples.agg(*named(count="count(*)", positive=f"count_if({label})")).first()
     if positive in (0, count):
         return f"{(positive + 1) / (count + 2)!r}D"
-    regression = LogisticRegression(regParam=1e-3, tol=1e-5, maxIter=50)
+    regression = LogisticRegression(regParam=regularization, tol=1e-5, maxIter=50)
     model = regression.fit(_vectors(examples, features, f"double({label}) AS label"))
     terms = (
         f"{float(weight)!r}D * double({feature})" for weight, feature in zip(model.coefficients, features, strict=True)

@@ -10,7 +10,6 @@ from tillstream.functions.sql import all_present, literal, named
 from tillstream.learning.fitting import fit_probability
 from tillstream.operators.groups import last_row, union_all
 from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import as_of
 from tillstream.plans.entities import activities, current_orders, pairs, with_next_order
 from tillstream.plans.sessions import SESSION, count_of, session_rows
 from tillstream.session import materialize
@@ -135,11 +134,14 @@ def _login_crowds(events: DataFrame) -> DataFrame:
 
 
 def _scripted_shares(events: DataFrame) -> DataFrame:
-    """An agent is scripted if it calls itself a robot, or nearly all of its many events are of one type."""
+    """An agent is scripted if it calls itself a robot, and otherwise as far as its events are all of one type.
+
+    That share is smoothed by a few events of other types, so that it grows steadily with the evidence.
+    """
     by_type = events.groupBy("user_agent", "activity_type").count()
     says_so = r"user_agent RLIKE r'(?i)bot\b|crawl|spider|scrap'"
-    monotonous = "sum(count) >= 50 AND max(count) >= 0.95 * sum(count)"
-    agents = by_type.groupBy("user_agent").agg(*named(scripted=f"{says_so} OR ({monotonous})"))
+    monotony = "pow(max(count) / (sum(count) + 2), 16)"
+    agents = by_type.groupBy("user_agent").agg(*named(scripted=f"IF({says_so}, 1, {monotony})"))
     return (
         lookup(events.groupBy("user_id", "user_agent", "ip_address").count(), agents, ["user_agent"])
         .groupBy("user_id")
@@ -147,60 +149,89 @@ def _scripted_shares(events: DataFrame) -> DataFrame:
             *named(
                 activities="sum(count)",
                 addresses="count(DISTINCT ip_address)",
-                scripted_share="sum(IF(scripted, count, 0)) / sum(count)",
+                scripted_share="sum(scripted * count) / sum(count)",
             )
         )
     )
 
 
-def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each active user that the bridge lacks, its likeliest customer and the chance that it is right.
+def _coincidences(carts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each cart with every order of the checkout time after it, weighted by how soon that came.
 
-    The evidence is timing: a session with goods in its cart points to the first order placed after
-    it, and an order to the last such session before it. Users whose customers are known teach the
-    model what that evidence is worth. It is worth less the busier the shop, and the probabilities
-    fall with it. A user without any evidence gets nulls.
+    Both sides are cut into stretches of that length, so a cart meets the orders of two stretches only.
     """
-    tables = Tables(spark, data_dir)
-    known = pairs(tables.bridge)
-    carts = materialize(_sessions(tables.activity).where("adds > removes").selectExpr("user_id", "ended_at AS at"))
-    orders = materialize(
-        current_orders(tables.headers, "customer_id").where(all_present("customer_id")).selectExpr(
-            "customer_id", "placed_at AS at"
-        )
+    stretch = f"unix_seconds({{}}) div {60 * _CHECKOUT_MINUTES}"
+    own = stretch.format("cart_at")
+    return (
+        carts.selectExpr("*", f"explode(array({own}, {own} + 1)) AS stretch")
+        .join(orders.selectExpr("*", f"{stretch.format('order_at')} AS stretch"), "stretch")
+        .where(f"order_at BETWEEN cart_at AND cart_at + INTERVAL {_CHECKOUT_MINUTES} MINUTES")
+        .selectExpr("*", "pow(5 + (unix_micros(order_at) - unix_micros(cart_at)) / 1e6, -1.25) AS weight")
+        .drop("stretch")
     )
 
-    def neighbours(probes: DataFrame, events: DataFrame, key: str, forward: bool) -> DataFrame:
-        events = events.selectExpr("at", f"struct(at, {key}) AS value")
-        return as_of(probes, events, [], "min" if forward else "max", forward).selectExpr(
-            probes.columns[0],
-            f"value.{key}",
-            f"{forward} AS is_forward",
-            "abs(unix_micros(value.at) - unix_micros(at)) / 6e7 AS minutes",
-        )
 
-    evidence = (
-        union_all([neighbours(carts, orders, "customer_id", True), neighbours(orders, carts, "user_id", False)])
-        .where(f"minutes <= {_CHECKOUT_MINUTES}")
-        .groupBy("user_id", "customer_id")
-        .agg(
-            *named(
-                matches="count_if(is_forward)",
-                back_matches="count_if(NOT is_forward)",
-                closeness="sum(1 / (1 + minutes))",
-            )
+def _pair_evidence(coincidences: DataFrame, known: DataFrame) -> DataFrame:
+    """Per user and customer, what their coincidences amount to beside those of their rivals.
+
+    An order that follows the cart of a user known to belong to its customer is explained, and says nothing
+    about other users. A user's own links never count, so that known pairs look just as unknown ones would.
+    """
+    pair, cart, order = ["user_id", "customer_id"], ["user_id", "cart_at"], ["customer_id", "order_at"]
+    marked = materialize(lookup(coincidences, known.selectExpr("*", "true AS is_pair"), pair, "left"))
+    explained = marked.where("is_pair").groupBy(*order).agg(*named(first="min(user_id)", last="max(user_id)"))
+    open_ones = materialize(
+        lookup(marked, explained, order, "left").where("first IS NULL OR (first = user_id AND last = user_id)")
+    )
+    shared = lookup(open_ones, open_ones.groupBy(*cart).agg(*named(of_cart="sum(weight)")), cart)
+    shared = lookup(shared, marked.groupBy(*order).agg(*named(of_order="sum(weight)")), order)
+    return shared.groupBy(*pair).agg(
+        *named(
+            is_pair="count(is_pair) > 0",
+            coincidences="least(count(DISTINCT cart_at), count(DISTINCT order_at))",
+            closeness="sum(weight)",
+            cart_shares="sum(weight / of_cart)",
+            order_shares="sum(weight / of_order)",
         )
     )
+
+
+def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each active user that the bridge lacks, its likeliest customer and the chance that it is right.
+
+    The evidence is timing: a session with goods in its cart points to every order placed in the half
+    hour after it, the more the sooner. In a busy shop that is many orders, but only the right customer
+    comes up again and again. Users whose customers are known teach the model what the evidence is worth.
+    A user without any evidence gets nulls.
+    """
+    tables = Tables(spark, data_dir)
+    known = materialize(pairs(tables.bridge))
+    carts = materialize(_sessions(tables.activity).where("adds > removes").selectExpr("user_id", "ended_at AS cart_at"))
+    orders = materialize(
+        current_orders(tables.headers, "customer_id")
+        .where(all_present("customer_id"))
+        .selectExpr("customer_id", "placed_at AS order_at")
+    )
+    evidence = _pair_evidence(_coincidences(carts, orders), known)
     evidence = lookup(evidence, carts.groupBy("user_id").agg(*named(carts="count(*)")), ["user_id"])
     evidence = lookup(evidence, orders.groupBy("customer_id").agg(*named(orders="count(*)")), ["customer_id"])
-    evidence = lookup(evidence, known.selectExpr("*", "true AS is_pair"), ["user_id", "customer_id"], "left")
+    evidence = lookup(evidence, known.groupBy("customer_id").agg(*named(users="count(*)")), ["customer_id"], "left")
     linked_users = known.select("user_id").distinct()
     evidence = materialize(lookup(evidence, linked_users.selectExpr("*", "true AS is_linked"), ["user_id"], "left"))
 
-    features = ["log1p(matches)", "log1p(back_matches)", "ln(closeness)", "ln(carts)", "ln(orders)"]
-    probability = fit_probability(evidence.where("is_linked"), features, "is_pair IS NOT NULL")
+    features = [
+        "coincidences > 1",
+        "ln(coincidences)",
+        "ln(closeness)",
+        "ln(cart_shares)",
+        "ln(order_shares)",
+        "ln(carts)",
+        "ln(orders)",
+        "coalesce(users, 0) > int(is_pair)",
+    ]
+    probability = fit_probability(evidence.where("is_linked"), features, "is_pair", regularization=1e-5)
     proposals = evidence.where("is_linked IS NULL").selectExpr(
-        "user_id", "customer_id", f"{probability} AS probability", "greatest(matches, back_matches) AS coincidences"
+        "user_id", "customer_id", f"{probability} AS probability", "coincidences"
     )
     unlinked = tables.activity.select("user_id").where(all_present("user_id")).distinct().join(
         linked_users, "user_id", "left_anti"

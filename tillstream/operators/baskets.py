@@ -5,7 +5,7 @@ baskets is in one that is not among its first item's n - 1 largest. So partners
 an item's other baskets, and its largest ones are merely asked whether they hold a given partner.
 The results are exact, and a basket with a third of all rows costs no more than its own size.
 
-Both functions take distinct (basket, item) rows and read them several times; materialize them first.
+All here takes distinct (basket, item) rows and reads them several times; materialize them first.
 """
 
 from __future__ import annotations
@@ -42,20 +42,72 @@ def shared_baskets(
     return lookup(meetings, frequent, pair)
 
 
-def pair_counts(members: DataFrame) -> DataFrame:
-    """(item, other, together) for the ordered pairs that share two baskets or more."""
-    largest = _largest_baskets(members, (), 1)
-    return _counts_outside(members, largest).selectExpr(
-        "item", "other", "outside + int(in_largest) AS together"
-    ).where("together >= 2")
+class Kinds:
+    """Items that lie in just the same baskets are of one kind, and baskets with just the same items are copies.
 
+    Only kinds are paired, and only in one of the copies. So an outsized order that is placed again, or
+    that differs from another by a few lines, costs no more than its own size either.
+    """
 
-def partner_counts(members: DataFrame) -> DataFrame:
-    """(item, partners): how many other items each item shares any basket with."""
-    largest = _largest_baskets(members, (), 1)
-    inside = largest.selectExpr("item", "size - 1 AS partners")
-    outside = _counts_outside(members, largest).where("NOT in_largest").selectExpr("item", "1L AS partners")
-    return union_all([inside, outside]).groupBy("item").agg(*named(partners="sum(partners)"))
+    def __init__(self, members: DataFrame):
+        items, baskets = (_alike(members, *ends) for ends in (("item", "basket"), ("basket", "item")))
+        # (item, kind, baskets, width): a kind is named after its least item, and its width is how many it has.
+        self.items = materialize(items.toDF("item", "kind", "baskets", "width"))
+        copies = baskets.where("basket = least").selectExpr("basket", "alike AS copies")
+        self._members = materialize(lookup(lookup(members, copies, ["basket"]), self.items, ["item"]))
+        of_kinds = self._members.where("item = kind").select("basket", "item", "copies")
+        self._largest = _largest_baskets(of_kinds, (), 1)
+        met = _met_outside(of_kinds, self._largest, (), "item != other")
+        self._outside = (
+            met.groupBy("item", "other")
+            .agg(*named(outside="sum(copies)"))
+            .join(self._largest, "item")
+            .join(_as_other(of_kinds).selectExpr("basket", "other", "true AS held"), ["basket", "other"], "left")
+            .selectExpr("item AS kind", "other AS other_kind", "held", "outside + IF(held, copies, 0) AS together")
+        )
+
+    def partner_counts(self) -> DataFrame:
+        """(item, partners): how many other items each item shares any basket with."""
+        sizes = self._members.groupBy("basket").agg(*named(partners="count(*) - 1"))
+        inside = lookup(self._largest, sizes, ["basket"]).selectExpr("item AS kind", "partners")
+        widths = self.items.where("item = kind").selectExpr("kind AS other_kind", "width AS partners")
+        outside = self._outside.where("held IS NULL").join(widths, "other_kind").select("kind", "partners")
+        partners = union_all([inside, outside]).groupBy("kind").agg(*named(partners="sum(partners)"))
+        return lookup(self.items, partners, ["kind"]).select("item", "partners")
+
+    def companions(self, first: int | None = None) -> DataFrame:
+        """(kind, other, together) for the items that share two baskets or more with a kind, its own too.
+
+        With `first`, items that are sure to tie are given only as far as the least so many.
+        """
+
+        def leading(rows: DataFrame, group: str) -> DataFrame:
+            return top_rows(rows, [group], "baskets", "item", first) if first else rows
+
+        others = leading(self.items, "kind")
+        own = others.selectExpr("kind", "item AS other", "baskets AS together")
+        met = self._outside.where("together >= 2").join(others.selectExpr("kind AS other_kind", "item AS other"), "other_kind")
+        repeated = leading(self._members.where("copies >= 2").selectExpr("basket", "item", "copies AS baskets"), "basket")
+        inside = self._largest.selectExpr("item AS kind", "basket").join(
+            repeated.selectExpr("basket", "item AS other", "baskets AS together"), "basket"
+        )
+        found = union_all(part.select("kind", "other", "together") for part in (own, met, inside))
+        return found.groupBy("kind", "other").agg(*named(together="max(together)")).where("together >= 2")
+
+    def top_partners(self, count: int) -> DataFrame:
+        """(item, other, together, rank): per item, the others most often in its baskets, twice at least."""
+        # One more than is asked for, since each item is among the companions of its own kind.
+        best = top_rows(self.companions(count + 1), ["kind"], "together", "other", count + 1).drop("rank")
+        partners = lookup(self.items.select("item", "kind"), best, ["kind"]).where("item != other").drop("kind")
+        return top_rows(partners, ["item"], "together", "other", count)
+
+
+def _alike(members: DataFrame, end: str, across: str) -> DataFrame:
+    """(end, least, links, alike): the least of the ends that have just the same links, and how many those are."""
+    digests = {f"digest{seed}": f"bit_xor(xxhash64({seed}, {across}))" for seed in range(2)}
+    described = members.groupBy(end).agg(*named(links="count(*)", **digests))
+    groups = described.groupBy("links", *digests).agg(*named(least=f"min({end})", alike="count(*)"))
+    return lookup(described, groups, ["links", *digests]).select(end, "least", "links", "alike")
 
 
 def _as_other(members: DataFrame) -> DataFrame:
@@ -71,16 +123,4 @@ def _largest_baskets(members: DataFrame, scope: Sequence[str], count: int) -> Da
 def _met_outside(members: DataFrame, largest: DataFrame, scope: Sequence[str], partners: str) -> DataFrame:
     """(item, other, basket) for the baskets that are not among the item's largest."""
     rest = members.join(largest, [*scope, "basket", "item"], "left_anti")
-    return rest.join(_as_other(members), [*scope, "basket"]).where(partners)
-
-
-def _counts_outside(members: DataFrame, largest: DataFrame) -> DataFrame:
-    """Per pair: its baskets `outside` the item's largest, and whether it is also `in_largest`."""
-    met = _met_outside(members, largest, (), "item != other")
-    counts = met.groupBy("item", "other").agg(*named(outside="count(*)"))
-    held = _as_other(members).selectExpr("*", "true AS held")
-    return (
-        counts.join(largest, "item")
-        .join(held, ["basket", "other"], "left")
-        .selectExpr("item", "other", "outside", "held IS NOT NULL AS in_largest")
-    )
+    return rest.join(_as_other(members).select(*scope, "basket", "other"), [*scope, "basket"]).where(partners)

@@ -52,7 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def basket_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
+def basket_page_rank(
+    members: DataFrame, damping: float = 0.85, tolerance: float = 5e-5, max_steps: int = 200
+) -> DataFrame:
     """(item, strength, score): weighted PageRank over items, joined by the number of baskets they share.
 
     `members` are distinct (basket, item) rows. The pairs are never built: an item's inflow is the
@@ -60,7 +62,8 @@ def basket_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float
 
     The weights are symmetric, so the linear system can be solved by conjugate gradients in a
     fraction of the steps of power iteration. It stops once no item's residual exceeds `tolerance`
-    times the teleport share, which proves every score to be within `tolerance` of the solution.
+    times the teleport share, which proves every score to be within `tolerance` of the solution. If that
+    takes more than `max_steps`, it fails rather than give scores that are not.
     """
     sizes = members.groupBy("basket").agg(*named(size="count(*)")).where("size > 1")
     members = materialize(lookup(members, sizes, ["basket"]))
@@ -72,7 +75,7 @@ def basket_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float
         .selectExpr("*", "0D AS x", "1D AS residual", "0D AS direction", "0D AS direction_image")
     )
     step = previous_norm = None
-    while True:
+    for _ in range(max_steps):
         probe = state.selectExpr("item", "residual / strength AS share")
         spread = lookup(members, probe, ["item"]).groupBy("basket").agg(*named(inflow="sum(share)"))
         inflow = lookup(members, spread, ["basket"]).groupBy("item").agg(*named(inflow="sum(inflow)"))
@@ -102,3 +105,4 @@ def basket_page_rank(members: DataFrame, damping: float = 0.85, tolerance: float
             f"{direction} AS direction",
             f"{direction_image} AS direction_image",
         )
+    raise ArithmeticError(f"PageRank did not come within {tolerance} in {max_steps} steps")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import all_present, named, total
-from tillstream.operators.baskets import pair_counts, partner_counts, shared_baskets
+from tillstream.operators.baskets import Kinds, shared_baskets
 from tillstream.operators.graph import basket_page_rank
 from tillstream.operators.groups import top_rows, union_all
 from tillstream.operators.joins import lookup
@@ -121,7 +121,7 @@ def products_bought_together(spark: SparkSession, data_dir: str, count: int = 5)
     """For each product, the products that are most often in the same order, twice at least."""
     members = _baskets(Tables(spark, data_dir))
     holding = members.groupBy("item").agg(*named(baskets="count(*)"))
-    best = top_rows(pair_counts(members), ["item"], "together", "other", count)
+    best = Kinds(members).top_partners(count)
     best = lookup(best, holding, ["item"])
     best = lookup(best, holding.selectExpr("item AS other", "baskets AS other_baskets"), ["other"])
     return best.selectExpr(
@@ -138,7 +138,7 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's PageRank in the network of goods that are ordered together."""
     members = _baskets(Tables(spark, data_dir))
     ranks, partners = in_parallel(
-        spark, [lambda: basket_page_rank(members), lambda: materialize(partner_counts(members))]
+        spark, [lambda: basket_page_rank(members), lambda: materialize(Kinds(members).partner_counts())]
     )
     return ranks.join(partners, "item").selectExpr("item AS product_id", "partners", "strength", "score")
 
