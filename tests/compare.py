@@ -53,3 +53,8 @@ def assert_matches_sql(result, query, data_dir):
     expected = duck(data_dir).sql(expected_sql(query)).to_arrow_table()
     assert_same_rows(rows_of(result, *expected.column_names), [tuple(row.values()) for row in expected.to_pylist()])
     return expected
+
+
+def days_opened(frame):
+    """The day folders whose files a plan has listed."""
+    return {Path(name).parents[1].name.partition("=")[2] for name in frame.inputFiles()}

@@ -2,10 +2,11 @@
 
 from datetime import UTC, datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.samples import ABSENT, deliveries, order, publish, stock
+from tests.samples import ABSENT, PUBLISHED, deliveries, order, payload, publish, stock
 from tillstream.cli import main
 from tillstream.queries import QUERIES
 
@@ -46,6 +47,21 @@ def test_current_orders_take_in_a_later_topic(spark, tmp_path):
     assert {row["order_id"]: row["action"] for row in stored} == {"o1": "kept", "o2": "inserted"}
 
 
+def test_load_from_a_source_named_by_format_then_ask_in_sql(spark, tmp_path):
+    (tmp_path / "bus").mkdir()
+    records = {"value": [payload(order(coupon="SPRING"))], "timestamp": [PUBLISHED], "offset": [7]}
+    pq.write_table(pa.table({**records, "partition": pa.array([2], pa.int32())}), tmp_path / "bus/0.parquet")
+    target = f"--warehouse {tmp_path}/warehouse"
+    run(f"evolve {target} --table order --add coupon=string")
+    run(f"load --format parquet --options path={tmp_path}/bus --checkpoint {tmp_path}/checkpoint {target}")
+    statement = "SELECT o.order_id, coupon, o.bus_offset, price FROM `order` o JOIN item USING (batch_id)"
+    assert main(["sql", statement, *target.split(), "--output", f"{tmp_path}/answer"]) == 0
+    assert pq.read_table(tmp_path / "answer").to_pylist() == [
+        {"order_id": "o1", "coupon": "SPRING", "bus_offset": 7, "price": 12.25}
+    ]
+    assert not any(database.name.startswith("warehouse_") for database in spark.catalog.listDatabases())
+
+
 def test_a_live_job_shows_its_result(spark, tmp_path, capsys):
     publish(tmp_path / "topic", deliveries(order()))
     run(f"live order_totals --topic {tmp_path}/topic --state {tmp_path}/state --checkpoint {tmp_path}/checkpoint")

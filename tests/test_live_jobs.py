@@ -1,23 +1,25 @@
 """Live jobs give the same result however the stream is cut up, stopped or retried."""
 
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, duck, rows_of
-from tests.samples import activity, deliveries, publish, utc
+from tests.samples import activity, arrow_table, deliveries, messages, order, publish, stock, utc
 from tillstream.cli import LIVE_JOBS
 from tillstream.expected import with_shared_subqueries
 from tillstream.model import table_named
-from tillstream.operators import incremental
 from tillstream.queries import QUERIES
 from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.activity import LATE_ACTIVITY, UserVisits
 from tillstream.streaming.microbatch import SEEN_MESSAGES
+from tillstream.streaming.orders import OrderTotals
+from tillstream.streaming.stock import LowStockAlerts
 from tillstream.streaming.topic import MessageOutcomes
 
 
@@ -38,8 +40,6 @@ def test_three_batches_with_a_failure_between(spark, awkward_dir, warehouse, tmp
     inputs = [Tables(spark, awkward_dir).read(table_named(table))] if table else []
     rows = pq.read_table(f"{awkward_dir}/topic_message.parquet").to_pylist()
     random.Random(1).shuffle(rows)
-    if name == "low_stock_alerts":
-        rows.sort(key=lambda row: (row["publish_time"], row["message_id"]))
     third = len(rows) // 3
 
     publish(tmp_path / "topic", rows[:third])
@@ -49,6 +49,7 @@ def test_three_batches_with_a_failure_between(spark, awkward_dir, warehouse, tmp
         catch_up(job_type(FailsAfterCommitting(spark, warehouse.folder.root), *inputs), tmp_path)
     publish(tmp_path / "topic", rows[2 * third :])
     job = job_type(Warehouse(spark, warehouse.folder.root), *inputs)
+    job.tidy()
     catch_up(job, tmp_path)
 
     assert_matches_sql(job.result(), QUERIES[f"stream_{name}"], awkward_dir)
@@ -73,11 +74,59 @@ def test_a_late_event_joins_two_visits_across_midnight(warehouse, tmp_path):
     assert rows_of(job.result()) == [("u1", utc(2025, 4, 1, 23, 30), utc(2025, 4, 2, 0, 30), 3, 0, 1)]
 
 
-def test_state_stays_in_few_folders(warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "FOLDERS_PER_DAY", 2)
-    for batch in range(4):
+def test_tidying_gathers_the_state_and_changes_no_result(warehouse, tmp_path):
+    for batch in range(3):
         publish(tmp_path / "topic", deliveries(*[activity()] * (batch + 1)))
     job = MessageOutcomes(warehouse)
     catch_up(job, tmp_path)
-    assert rows_of(job.result(), "deliveries", "messages") == [(10, 4)]
-    assert len(warehouse.snapshot().folders(SEEN_MESSAGES)) == 2
+    job.tidy()
+    assert rows_of(job.result(), "deliveries", "messages") == [(6, 3)]
+    assert len(warehouse.snapshot().folders(SEEN_MESSAGES)) == 1
+
+
+def rows_written(job, batch, root):
+    before = set(root.rglob("*.parquet"))
+    with job.warehouse.update() as update:
+        job.apply(batch, update)
+    return sum(pq.ParquetFile(path).metadata.num_rows for path in set(root.rglob("*.parquet")) - before)
+
+
+@pytest.mark.parametrize("name", LIVE_JOBS)
+def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, warehouse, tmp_path, name):
+    def events(number):
+        visitor = {"user_id": f"u{number}", "ip_address": f"a{number}"}
+        return [
+            order(order_id=f"o{number}", customer_id=f"c{number}", status=["pending", f"s{number}"][number % 2]),
+            stock(product_id=f"p{number}"),
+            activity(**visitor),
+            activity(**visitor, activity_type="add_to_cart", timestamp="2025-04-01T11:30:00Z"),
+        ]
+
+    job_type, table = LIVE_JOBS[name]
+    links = [{"user_id": f"u{number}", "customer_id": f"c{number}"} for number in range(300)]
+    job = job_type(warehouse, *([spark.createDataFrame(arrow_table("user_customer_bridge", links))] if table else []))
+    assert rows_written(job, messages(spark, *(event for number in range(1, 300) for event in events(number))), tmp_path) > 200
+    batch = spark.createDataFrame(arrow_table("topic_message", deliveries(*events(0), first_id=5000)))
+    assert 0 < rows_written(job, batch.drop("ordering_key"), tmp_path) <= 8
+
+
+def test_an_amount_that_is_no_money_is_set_aside_until_it_is_corrected(warehouse, tmp_path):
+    job, day = OrderTotals(warehouse), date(2025, 4, 1)
+    wild = [order(total_amount=1e40), order(total_amount=5.0), order(order_id="o2", total_amount=-1e40)]
+    publish(tmp_path / "topic", deliveries(*wild))
+    catch_up(job, tmp_path)
+    assert rows_of(job.result()) == [(day, "pending", 2, 4, 5)] and rows_of(job.set_aside(), "order_id") == [("o2",)]
+    publish(tmp_path / "topic", deliveries(order(order_id="o2", total_amount=2.0), first_id=9))
+    catch_up(job, tmp_path)
+    assert rows_of(job.result()) == [(day, "pending", 2, 4, 7)] and job.set_aside().count() == 0
+
+
+def test_an_older_stock_event_moves_an_alert(spark, warehouse, tmp_path):
+    opening = [{"product_id": "p1", "warehouse_id": "w1", "quantity_change": 7}]
+    job = LowStockAlerts(warehouse, spark.createDataFrame(arrow_table("inventory", opening)))
+    publish(tmp_path / "topic", deliveries(stock(), first_id=5))
+    catch_up(job, tmp_path)
+    assert rows_of(job.result(), "message_id", "balance_before", "balance_after") == [(5, 7, 4)]
+    publish(tmp_path / "topic", deliveries(stock(inventory_id="i0", quantity_change=-4), first_id=1))
+    catch_up(job, tmp_path)
+    assert rows_of(job.result(), "message_id", "balance_before", "balance_after") == [(1, 7, 3)]

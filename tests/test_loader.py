@@ -8,11 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import rows_of
-from tests.samples import ABSENT, UUID_SHAPE, activity, deliveries, line, messages, order, payload, publish, stock, utc
+from tests.samples import (
+    ABSENT,
+    UUID_SHAPE,
+    activity,
+    arrow_table,
+    deliveries,
+    line,
+    messages,
+    order,
+    payload,
+    publish,
+    stock,
+    utc,
+)
 from tillstream.ingest.bridge import INCOMPLETE_LINKS, merge_links
 from tillstream.ingest.loader import Loader, RejectedMessageError
 from tillstream.ingest.quarantine import replay_missing_keys
-from tillstream.model import BRIDGE, LOADED_TABLES, ORDER, REJECTS, ddl
+from tillstream.maintenance.archive_jobs import restore
+from tillstream.model import BRIDGE, ITEM, LOADED_TABLES, ORDER, REJECTS, ddl
 from tillstream.sources.archive import Archive
 from tillstream.sources.messages import from_kafka, read_lines, read_topic, spread, stream_topic
 from tillstream.sources.tables import Tables
@@ -103,6 +117,39 @@ def test_a_restart_loses_and_doubles_nothing(
     assert_archive_mirrors_tables(archive, warehouse)
 
 
+def test_a_retried_named_load_is_in_each_sink_once(spark, warehouse, archive):
+    with pytest.raises(OSError, match="made-up failure"):
+        Loader(FailsOnItems(spark, warehouse.folder.root), archive).load(messages(spark, *MIXED), name="nightly")
+    assert archive.read().count() == 6
+    Loader(warehouse, archive).load(messages(spark, *MIXED), name="nightly")
+    restore(warehouse, archive.read())
+    assert counts(warehouse) == times(1) and archive.read().count() == 6
+
+
+def test_a_retried_replay_is_in_each_sink_once_though_more_was_rejected_meanwhile(spark, warehouse, archive):
+    Loader(warehouse).load(messages(spark, order(status=ABSENT)))
+    with pytest.raises(OSError, match="made-up failure"):
+        replay_missing_keys(FailsOnItems(spark, warehouse.folder.root), archive)
+    Loader(warehouse).load(messages(spark, stock(reason=ABSENT)))
+    replay_missing_keys(warehouse, archive)
+    restore(warehouse, archive.read())
+    assert list(counts(warehouse).values()) == [1, 1, 1, 1, 0, 0] and archive.read().count() == 4
+
+
+def test_a_half_written_archive_folder_is_completed(spark, archive, tmp_path):
+    rows = spark.createDataFrame(arrow_table("item", [{"item_id": name} for name in "aabc"]))
+    archive.write({ITEM: rows.limit(1)}, utc(2025, 4, 1), "load")
+    (marker,) = tmp_path.rglob("_SUCCESS")
+    # What a job leaves that dies while it moves its files into place.
+    marker.unlink()
+    staged = marker.parent / "_temporary/0/task_202504010000000000_0000_m_000001"
+    staged.mkdir(parents=True)
+    (staged / "part-00001.txt").write_text('{"item_id": "b"}\n')
+    for _ in range(2):
+        archive.write({ITEM: rows}, utc(2025, 4, 1), "load")
+    assert sorted(json.loads(content)["item_id"] for (content,) in rows_of(archive.read(), "content")) == [*"aabc"]
+
+
 def test_once_per_message_drops_redeliveries_across_restarts(spark, warehouse, tmp_path):
     for rows in (deliveries(*MIXED) * 2, deliveries(*MIXED) + deliveries(*MIXED, first_id=10), deliveries(*MIXED)):
         publish(tmp_path / "topic", rows)
@@ -175,7 +222,8 @@ def test_kafka_records_load(spark, warehouse):
         "*", "now() AS timestamp"
     )
     Loader(warehouse, once_per_message=True).load(from_kafka(frame))
-    assert (warehouse.read(ORDER).count(), warehouse.read(REJECTS).count()) == (2, 1)
+    assert rows_of(warehouse.read("order"), "bus_partition", "bus_offset") == [(0, 5), (1, 5)]
+    assert rows_of(warehouse.read("rejects"), "bus_partition", "bus_offset") == [(1, 6)]
 
 
 def test_a_replay_loads_each_recovered_message_once(spark, warehouse):

@@ -2,11 +2,10 @@
 
 import json
 from datetime import date, timedelta
-from pathlib import Path
 
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import days_opened, rows_of
 from tests.samples import activity, line, messages, order, stock, utc
 from tillstream.ingest.loader import Loader, with_message
 from tillstream.ingest.parsing import accepted_events
@@ -104,7 +103,7 @@ def test_a_routine_compaction_rewrites_only_what_has_new_rows(spark, warehouse):
 def test_a_range_read_opens_only_its_days(tables, warehouse):
     import_tables(warehouse, tables, [USER_ACTIVITY])
     rows = read_event_range(warehouse.snapshot(), USER_ACTIVITY, utc(2025, 3, 24, 1), utc(2025, 3, 26))
-    assert {Path(name).parent.name for name in rows.inputFiles()} == {"event_day=2025-03-24", "event_day=2025-03-25"}
+    assert days_opened(rows) == {"2025-03-24", "2025-03-25"}
 
 
 def test_compaction_survives_a_failure_and_settles(spark, warehouse):
@@ -126,7 +125,7 @@ def test_compaction_survives_a_failure_and_settles(spark, warehouse):
     compacted = contents(warehouse)
     assert [len(rows) for rows in compacted] == [2, 4, 2, 1, 1]
     assert rows_of(warehouse.read(INVENTORY), "load_timestamp") == [(utc(2025, 4, 2),)]
-    assert all(len(warehouse.read(table).inputFiles()) == 1 for table in LOADED_TABLES)
+    assert all(warehouse.read(table).selectExpr("input_file_name()").distinct().count() == 1 for table in LOADED_TABLES)
     compact(warehouse)
     assert contents(warehouse) == compacted
 
@@ -169,13 +168,14 @@ def test_packing_keeps_keys_and_values_and_gives_the_same_lines_again(spark, tab
 
 
 def test_an_order_moves_between_days_and_a_second_merge_writes_nothing(spark, tables, warehouse):
-    derived.seed_current_orders(warehouse, tables.headers)
+    derived.refresh(warehouse, derived.CURRENT_ORDERS, tables)
     before = warehouse.snapshot()
     dated = before.read(derived.CURRENT_ORDERS).where("order_date IS NOT NULL")
     order_id, old_day = dated.select("order_id", "order_date").first()
     events = accepted_events(messages(spark, order(order_id=order_id, order_date="2025-05-05")), "order")
     for _ in range(2):
-        derived.merge_order_events(warehouse, events)
+        with warehouse.update() as update:
+            derived.merge_order_events(update, events)
     after = warehouse.snapshot()
     assert after.version == before.version + 1
     assert changed_days(before, after, derived.CURRENT_ORDERS) == {old_day.isoformat(), "2025-05-05"}
@@ -184,18 +184,42 @@ def test_an_order_moves_between_days_and_a_second_merge_writes_nothing(spark, ta
 
 
 def test_a_refresh_rewrites_only_days_with_new_movements(spark, tables, warehouse):
-    derived.seed_daily_movements(warehouse, tables.inventory)
+    derived.refresh(warehouse, derived.DAILY_MOVEMENTS, tables)
     before = warehouse.snapshot()
     events = accepted_events(
         messages(spark, stock(timestamp="2025-03-25"), stock(inventory_id="new", timestamp=None)), "inventory"
     )
-    assert derived.add_movements(warehouse, events) == {"2025-03-25", None}
+    with warehouse.update() as update:
+        assert derived.add_movements(update, events) == {"2025-03-25", None}
     assert changed_days(before, warehouse.snapshot(), derived.DAILY_MOVEMENTS) == {"2025-03-25", None}
     summary = rows_of(warehouse.read(derived.DAILY_MOVEMENTS))
-    assert derived.add_movements(warehouse, events) == set()
+    with warehouse.update() as update:
+        assert derived.add_movements(update, events) == set()
     assert rows_of(warehouse.read(derived.DAILY_MOVEMENTS)) == summary
 
 
+def test_derived_tables_take_in_each_later_load(spark, warehouse):
+    def derive():
+        for table in (derived.CURRENT_ORDERS, derived.DAILY_MOVEMENTS):
+            derived.refresh(warehouse, table, Tables(spark, warehouse.folder.root))
+
+    loader = Loader(warehouse, tables=["order", "inventory"])
+    loader.load(messages(spark, order(), order(order_id="o3"), stock()), utc(2025, 4, 2))
+    derive()
+    later = [order(order_id="o2"), order(status="shipped"), stock(), stock(inventory_id="i2")]
+    loader.load(messages(spark, *later), utc(2025, 4, 3))
+    derive()
+    version = warehouse.snapshot().version
+    derive()
+    assert warehouse.snapshot().version == version
+    assert rows_of(warehouse.read(derived.CURRENT_ORDERS), "order_id", "status", "action") == [
+        ("o1", "shipped", "updated"),
+        ("o2", "pending", "inserted"),
+        ("o3", "pending", "kept"),
+    ]
+    assert rows_of(warehouse.read(derived.DAILY_MOVEMENTS), "movements", "net_change", "new_movements") == [(2, -6, 1)]
+
+
 def test_rebuilt_orders_load_as_the_same_events(spark, awkward_dir, tmp_path):
     documents = rebuild_order_events(spark, awkward_dir, str(tmp_path / "events"))
     assert rows_of(accepted_events(read_lines(spark, tmp_path / "events")), *documents.columns) == rows_of(documents)

@@ -194,3 +194,29 @@ def test_malformed_means_what_a_json_parser_refuses(spark, edits):
     assert [(text, outcome != "malformed") for text, (_, outcome) in zip(texts, outcomes, strict=True)] == [
         (text, is_object(text)) for text in texts
     ]
+
+
+def test_an_escaped_key_does_not_change_what_an_integer_is(spark):
+    payloads = [
+        spelled(stock(quantity_change="?"), "2.00").replace("quantity_change", r"quantity_change"),
+        spelled(order(items=[line(quantity="?")]), "1e2").replace('"quantity"', r'"quantity"'),
+        spelled(stock(quantity_change="?"), "2.0").replace("quantity_change", r"quantity_change"),
+    ]
+    assert rows_of(judge_messages(messages(spark, *payloads)), "message_id", "outcome", "fields") == [
+        (0, "bad_type", "quantity_change"),
+        (1, "bad_type", "items[].quantity"),
+        (2, "accepted", None),
+    ]
+
+
+def test_text_keeps_the_order_and_the_numbers_of_a_nested_value(spark):
+    texts = ['{"city":1.5}', '{"b":1,"a":2.50}', '[1.50,-0,{"x":[2e0]},"3.0"]', "2.50", "-0", "true"]
+    strings = [':1.5', '{"a": 1.50}', '\\":2.0', "#1#2.0"]
+    values = [*texts, *map(json.dumps, strings)]
+    address = {"street": "?", "city": 1.25, "country": None}
+    event = order(status="?", shipping_address=address, items=[line(), line(product_name="?")])
+    events = accepted_events(messages(spark, *(spelled(event, value) for value in values)))
+    fields = ["message_id", "status", "shipping_address.street", "items[1].product_name", "shipping_address.city"]
+    assert rows_of(events.selectExpr(*fields)) == [
+        (number, text, text, text, "1.25") for number, text in enumerate([*texts, *strings])
+    ]

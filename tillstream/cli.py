@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.ingest.bridge import merge_links
+from tillstream.ingest.evolution import add_columns
 from tillstream.ingest.loader import ALL_SINKS, Loader
 from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.maintenance import archive_jobs, derived
+from tillstream.maintenance.erasure import erase_customers
 from tillstream.maintenance.history import roll_back
 from tillstream.maintenance.layout import compact, import_tables
-from tillstream.model import DECLARED_TABLES, LOADED_TABLES, table_named
+from tillstream.model import DECLARED_TABLES, LOADED_TABLES, REJECTS, table_named
 from tillstream.queries import QUERIES
 from tillstream.session import get_session
 from tillstream.sources.archive import Archive
-from tillstream.sources.catalog import publish_tables
-from tillstream.sources.messages import read_topic, spread, stream_topic
+from tillstream.sources.catalog import publish_tables, published
+from tillstream.sources.messages import stream_records, stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.activity import ActivityWindows, LoginBursts, UserVisits
@@ -47,6 +51,7 @@ _READERS = {
     "float": float,
     "str": str,
     "bool": {"true": True, "false": False}.__getitem__,
+    "dict": json.loads,
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
 }
@@ -63,8 +68,12 @@ def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream a topic into the warehouse, the archive and the quarantine."""
-    _loader(spark, args).start(stream_topic(spark, args.topic), args.checkpoint, args.interval).awaitTermination()
+    """Stream a topic, or any source of bus records, into the warehouse, the archive and the quarantine."""
+    if args.format:
+        messages = stream_records(spark, args.format, dict(option.partition("=")[::2] for option in args.options))
+    else:
+        messages = stream_topic(spark, args.topic)
+    _loader(spark, args).start(messages, args.checkpoint, args.interval).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -78,10 +87,41 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create or refresh the warehouse's tables in the Spark catalog."""
+    """Put views of the warehouse's tables in the Spark catalog. They follow all later loads."""
     publish_tables(Warehouse(spark, args.warehouse), args.namespace)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a SQL query on the warehouse's tables by name. It needs no lasting catalog."""
+    before = spark.catalog.currentDatabase()
+    with published(Warehouse(spark, args.warehouse)) as namespace:
+        spark.catalog.setCurrentDatabase(namespace)
+        try:
+            return spark.sql(args.statement)
+        finally:
+            spark.catalog.setCurrentDatabase(before)
+
+
+def _evolve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add columns to a loaded table, which later loads fill from the fields of their names."""
+    add_columns(Warehouse(spark, args.warehouse), {args.table: dict(column.partition("=")[::2] for column in args.add)})
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the customers in a Parquet list, and print the paths that still hold their data and must be removed."""
+    customers = spark.read.schema("customer_id string").parquet(args.customers)
+    warehouse, target = Warehouse(spark, args.warehouse), Archive(spark, args.target)
+    print(args.archive, *erase_customers(warehouse, customers, _archived(spark, args), target), sep="\n")
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of the loaded tables that no longer count and may be removed. No job may be writing."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (*DECLARED_TABLES, REJECTS):
+        for path in warehouse.clear_superseded(table):
+            print(path)
+
+
 def _link(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet feed of (user_id, customer_id) into the bridge."""
     links = spark.read.schema("user_id string, customer_id string").parquet(args.links)
@@ -104,7 +144,9 @@ def _derive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a derived table up to date, from the loaded tables and a topic's events."""
     warehouse, tables = Warehouse(spark, args.warehouse), Tables(spark, args.warehouse)
     table = table_named(args.table, derived.DERIVED_TABLES)
-    derived.refresh(warehouse, table, tables, spread(read_topic(spark, args.topic)) if args.topic else None)
+    derived.refresh(warehouse, table, tables)
+    if args.topic:
+        derived.follow_topic(warehouse, table, args.topic)
     return warehouse.read(table)
 
 
@@ -139,7 +181,9 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         raise ValueError(f"{args.job} needs --data, for the table {table}")
     inputs = [Tables(spark, args.data).read(table_named(table))] if table else []
     job = job_type(Warehouse(spark, args.state), *inputs)
-    job.start(stream_topic(spark, args.topic, job.BATCH_BYTES), args.checkpoint, args.interval).awaitTermination()
+    if args.tidy:
+        job.tidy()
+    job.start(stream_topic(spark, args.topic), args.checkpoint, args.interval).awaitTermination()
     return job.result()
 
 
@@ -151,7 +195,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     for name, _, text in (setting.partition("=") for setting in args.set):
         if name not in accepted:
             raise ValueError(f"{args.name} has no parameter {name!r}; it has: {', '.join(accepted) or 'none'}")
-        values[name] = _READERS[accepted[name].annotation.split()[0]](text)
+        values[name] = _READERS[re.match(r"\w+", accepted[name].annotation)[0]](text)
     return query(spark, args.data, **values)
 
 
@@ -167,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{name}", required=True)
         return options
 
-    load = command(_load, "topic", "warehouse", "checkpoint")
+    load = command(_load, "warehouse", "checkpoint")
+    sql = command(_sql, "warehouse")
+    erase = command(_erase, "customers", "warehouse", "archive", "target")
     live = command(_live, "topic", "state", "checkpoint")
     query = command(_query, "data")
     reconcile = command(_reconcile, "archive", "warehouse")
@@ -183,16 +229,25 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--once-per-message", action="store_true", help="drop redeliveries")
     for options in (load, live):
         options.add_argument("--interval", help='such as "5 minutes"; without it, stop once caught up')
-    for options in (reconcile, restore, pack):
+    for options in (reconcile, restore, pack, erase):
         options.add_argument("--one-record-per-file", action="store_true", help="the archive holds indented documents")
     for options in (restore, pack):
         options.add_argument("--days", nargs="+", type=date.fromisoformat, help="only the records loaded on these days")
-    for options in (query, live, reconcile, derive):
+    for options in (query, sql, live, reconcile, derive):
         options.add_argument(
             "--output", help="write the result to this new Parquet folder instead of showing its start"
         )
 
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="a folder to which the message bus exports Parquet")
+    source.add_argument("--format", help="a Spark streaming source of bus records, such as kafka")
+    load.add_argument("--options", nargs="+", default=[], metavar="KEY=VALUE", help="the options of that source")
+    sql.add_argument("statement")
+    evolve = command(_evolve, "warehouse", "table")
+    evolve.add_argument("--add", nargs="+", required=True, metavar="COLUMN=TYPE")
+    command(_superseded, "warehouse")
     live.add_argument("job", choices=LIVE_JOBS)
+    live.add_argument("--tidy", action="store_true", help="first gather up the job's state into few files")
     live.add_argument("--data", help="the warehouse or export with the history that the job starts from")
     derive.add_argument("table", choices=[table.name for table in derived.DERIVED_TABLES])
     derive.add_argument("--topic", help="merge these messages in; for the tables that are kept by merging")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from tillstream.functions.sql import literal, struct_of
 
 # What a value has to look like to convert. Spark's casts alone are too generous: they take
@@ -20,15 +18,33 @@ def utf8_text(payload: str) -> str:
     return f"try_validate_utf8(CAST({payload} AS string))"
 
 
-def keep_number_spelling(text: str, keys: Iterable[str]) -> str:
-    """Quote the numbers with a fraction or an exponent that stand under the given keys.
+def _respelled_numbers(after: str) -> str:
+    """Matches, from the last match on, whole tokens and then a number that parsing would spell differently.
+
+    Walking over whole strings keeps it from taking their contents for JSON.
+    """
+    respelled = r"\s*+(?:-?\d++[.eE]|-0)"
+    skipped = rf'(?:[^"{after}]++|"(?:[^"\\]++|\\.)*+"|[{after}](?!{respelled}))*+'
+    return rf"\G({skipped}[{after}]\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+
+
+def keep_number_spelling(text: str) -> str:
+    """Quote the numbers with a fraction or an exponent that are values of keys, however those are spelled.
 
     Parsing would turn 2.0, 2.00 and 2e0 all into 2. Only the first is a valid integer, and a text
     column has to keep whichever was sent.
     """
-    number = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-    pattern = rf'"(?=\s*:\s*-?\d+[.eE])(?<="(?:{"|".join(keys)})")\s*:\s*({number})'
-    return f"""regexp_replace({text}, {literal(pattern)}, '":"$1"')"""
+    return f"""regexp_replace({text}, {literal(_respelled_numbers(":"))}, '$1"$2"')"""
+
+
+def seal_numbers(text: str, seal: str) -> str:
+    """Quote such numbers in arrays too, behind `seal`, a hash of the text. `unseal_numbers` finds just these again."""
+    numbers = _respelled_numbers(r":,\[")
+    return f"""regexp_replace({text}, {literal(numbers)}, concat('$1"#', {seal}, '#$2"'))"""
+
+
+def unseal_numbers(text: str, seal: str) -> str:
+    return f"""regexp_replace({text}, concat('"#', {seal}, '#([^"]*)"|^#', {seal}, '#'), '$1')"""
 
 
 def from_json(text: str, spark_type: str) -> str:
@@ -61,7 +77,7 @@ def convert(value: str, spark_type: str) -> str:
     """A JSON value, given as text or as a variant, as a column type; null if it does not convert.
 
     Text takes any value, a non-string as its JSON text. Numbers may be quoted. A time without a
-    zone is UTC, and a date is the UTC day of its time.
+    zone is UTC, and a date is the UTC day of its time. A boolean must be a variant that is one.
     """
     text = f"CAST({value} AS string)"
 
@@ -70,6 +86,8 @@ def convert(value: str, spark_type: str) -> str:
 
     return {
         "string": text,
+        "boolean": f"IF(schema_of_variant({value}) = 'BOOLEAN', CAST({value} AS boolean), NULL)",
+        "int": cast(_INTEGER, "int"),
         "bigint": cast(_INTEGER, "bigint"),
         # The remainder leaves a finite number as it is, and makes NaN of one that overflowed.
         "double": f"nanvl({cast(_FLOAT, 'double')} % double('inf'), NULL)",
@@ -78,6 +96,11 @@ def convert(value: str, spark_type: str) -> str:
     }[spark_type]
 
 
+def member_type(spark_type: object) -> str:
+    """How to parse a value for `convert`. Text is cheapest, but loses a nested value's shape and what is a boolean."""
+    return "string" if isinstance(spark_type, str) and spark_type != "boolean" else "variant"
+
+
 def json_type(value: str) -> str:
     """The word for a value's JSON type."""
     return f"""CASE left(schema_of_variant({value}), 4)

@@ -14,8 +14,10 @@ SECOND_STAMP = "yyyyMMddHHmmss"
 
 def stable_id(*parts: str) -> str:
     """A UUID-shaped digest of non-null values."""
-    digest = f"md5(concat_ws('|', {', '.join(parts)}))"
-    return f"regexp_replace({digest}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-')"
+    grouped = f"md5(concat_ws('|', {', '.join(parts)}))"
+    for position in (9, 14, 19, 24):
+        grouped = f"overlay({grouped} PLACING '-' FROM {position} FOR 0)"
+    return grouped
 
 
 def fingerprint(columns: Iterable[str]) -> str:

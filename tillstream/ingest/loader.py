@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -12,14 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sql import literal, named
+from tillstream.ingest.evolution import added_fields, event_shapes
 from tillstream.ingest.normalize import rejected_rows, stamp_lineage, table_rows
 from tillstream.ingest.parsing import IS_ACCEPTED, IS_REJECTED, accepted_events, judge_messages
-from tillstream.model import EVENT_TYPE_OF, EVENT_TYPES, LOADED_TABLES, REJECTS, Table, table_named
+from tillstream.model import (
+    BUS_POSITION,
+    EVENT_TYPE_OF,
+    EVENT_TYPES,
+    LOADED_TABLES,
+    MESSAGE_IDENTITY,
+    REJECTS,
+    Table,
+    table_named,
+)
 from tillstream.sources.archive import Archive
 from tillstream.sources.files import Folder
 from tillstream.sources.messages import spread, stream_lines
 from tillstream.sources.warehouse import Load, Snapshot, Update, Warehouse
-from tillstream.streaming.microbatch import SEEN_MESSAGES, first_deliveries, start_stream
+from tillstream.streaming.microbatch import first_deliveries, start_stream
 
 ALL_SINKS = tuple(table.name for table in (*LOADED_TABLES, REJECTS))
 
@@ -32,12 +42,19 @@ class RejectedMessageError(ValueError):
 
 def with_message(table: Table) -> Table:
     """A loaded table as `once_per_message` writes it: each row also names its message."""
-    return replace(table, columns={**table.columns, "message_id": "bigint", "publish_time": "timestamp"})
+    return table.plus(MESSAGE_IDENTITY)
 
 
-def as_loaded(snapshot: Snapshot, table: Table) -> Table:
-    """A loaded table with every column that its loader gave it, so that a rewrite loses none."""
-    return with_message(table) if SEEN_MESSAGES.name in snapshot.tables else table
+def loaded_as(stored: Snapshot, table: Table, messages: DataFrame) -> Table:
+    """A loaded table with those of the columns it has gained that these messages can fill."""
+    widened = stored.widened(table)
+    origin = {name: kind for name, kind in (MESSAGE_IDENTITY | BUS_POSITION).items() if name in messages.columns}
+    return table.plus(added_fields(widened) | {name: kind for name, kind in origin.items() if name in widened.columns})
+
+
+def _delivered(messages: DataFrame, load_time: str) -> DataFrame:
+    position = (name for name in BUS_POSITION if name in messages.columns)
+    return messages.selectExpr(*MESSAGE_IDENTITY, "payload", *position, f"{load_time} AS load_timestamp")
 
 
 @dataclass(frozen=True)
@@ -46,6 +63,7 @@ class Loader:
 
     Every delivery counts, however late. With `once_per_message`, a redelivery is dropped instead,
     however long after the first it comes. With `strict`, a rejected message fails its batch.
+    Messages that come with their partition and offset on a bus leave them on every row.
 
     The tables of a batch are committed together, after its archive files. A retried batch has the
     same load time and ids, so it finishes what is missing and matches what is there.
@@ -64,7 +82,7 @@ class Loader:
     def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Load a stream of (message_id, publish_time, payload). See `start_stream` for `interval`."""
         # On the stream itself this is the batch's own time, which the checkpoint keeps for a replay.
-        timed = messages.selectExpr("message_id", "publish_time", "payload", "current_timestamp() AS load_timestamp")
+        timed = _delivered(messages, "current_timestamp()")
         return start_stream(timed, self.warehouse, checkpoint, self._load_batch, interval)
 
     def backfill(self, folder: str) -> None:
@@ -75,19 +93,43 @@ class Loader:
         self.start(stream_lines(spark, source), self.warehouse.folder.path(f"_backfills/{name}")).awaitTermination()
 
     def load(self, messages: DataFrame, load_time: datetime | None = None, name: str | None = None) -> None:
-        """Load a bounded set of messages. A load with a `name` is applied once, however often it is run."""
-        load = Load(name) if name else None
-        if load and self.warehouse.snapshot().has(load):
-            return
-        stamp = f"{literal(load_time or datetime.now(UTC))} AS load_timestamp"
+        """Load a bounded set of messages. A load with a `name` is applied once, however often it is run.
+
+        All attempts at it have the load time of the first, and so the same ids and archive files.
+        """
+        load, load_time = Load(name) if name else None, load_time or datetime.now(UTC)
+        if load:
+            if self.warehouse.snapshot().has(load):
+                return
+            load_time = datetime.fromisoformat(self.warehouse.first_attempt(load, time=load_time.isoformat())["time"])
         with self.warehouse.update(load) as update:
-            self._load_batch(spread(messages.selectExpr("message_id", "publish_time", "payload", stamp)), update)
+            self._load_batch(spread(_delivered(messages, literal(load_time))), update)
+
+    def load_history(self, messages: DataFrame, name: str) -> None:
+        """Load old messages once, as if each had been loaded when it was published."""
+        if self.archive:
+            raise ValueError("the archive is filed by the time of a load, which a history does not have")
+        with self.warehouse.update(Load(name)) as update:
+            if not update.stored.has(update.load):
+                self._load_batch(spread(_delivered(messages, "publish_time")), update)
 
     def _load_batch(self, messages: DataFrame, update: Update) -> None:
         if self.once_per_message:
             messages = first_deliveries(update, messages)
+        position = {name: kind for name, kind in BUS_POSITION.items() if name in messages.columns}
+        tables = [
+            loaded_as(update.stored, table, messages).plus(position | (MESSAGE_IDENTITY if self.once_per_message else {}))
+            for table in LOADED_TABLES
+            if table.name in self.tables
+        ]
+        judged, rejects = stamp_lineage(self._judge(messages, tables), "load_timestamp"), REJECTS.plus(position)
+        if len(self.tables) == 1 and not (self.archive or self.strict):
+            # Nothing shares the parse. Clustering reads its input twice, so the rows themselves are cached.
+            table, rows = (tables[0], table_rows(judged, tables[0])) if tables else (rejects, rejected_rows(judged))
+            update.append(table, update.keep(rows))
+            return
+
         # All sinks read this one parse. Only the quarantine needs the payloads any further.
-        judged = stamp_lineage(self._judge(messages), "load_timestamp")
         judged = update.keep(judged.withColumn("payload", *named(payload=f"IF({IS_REJECTED}, payload, NULL)")))
         found = judged.agg(
             *named(
@@ -101,22 +143,21 @@ class Loader:
             raise RejectedMessageError(f"message {message_id} is rejected: {reason} {fields or ''}".strip())
 
         rows = {}
-        for table in (table for table in LOADED_TABLES if table.name in self.tables):
-            stored = with_message(table) if self.once_per_message else table
-            update.create(stored)
+        for table in tables:
+            update.create(table)
             if EVENT_TYPE_OF[table.name] in found.event_types:
-                rows[table] = table_rows(judged, stored)
-                update.append(stored, rows[table])
+                rows[table] = table_rows(judged, table)
+                update.append(table, rows[table])
         if found.rejected and REJECTS.name in self.tables:
-            update.append(REJECTS, rejected_rows(judged))
+            update.append(rejects, rejected_rows(judged))
         if self.archive and rows:
             load_time = _EPOCH + timedelta(microseconds=found.load_micros)
             load_name = update.load and f"{update.load.source}-{update.load.number}"
             update.alongside(partial(self.archive.write, rows, load_time, load_name))
 
-    def _judge(self, messages: DataFrame) -> DataFrame:
+    def _judge(self, messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """Judge all messages if rejects matter; otherwise parse only the types that the tables need."""
-        wanted = {EVENT_TYPE_OF.get(name) for name in self.tables}
+        wanted, shapes = {EVENT_TYPE_OF[table.name] for table in tables}, event_shapes(tables)
         if self.strict or REJECTS.name in self.tables or wanted.issuperset(EVENT_TYPES):
-            return judge_messages(messages)
-        return accepted_events(messages, *(event_type for event_type in EVENT_TYPES if event_type in wanted))
+            return judge_messages(messages, shapes=shapes)
+        return accepted_events(messages, *(kind for kind in EVENT_TYPES if kind in wanted), shapes=shapes)

@@ -7,29 +7,25 @@ from pyspark.sql import DataFrame
 from tillstream.functions import lineage
 from tillstream.functions.json_values import json_record
 from tillstream.functions.sql import literal, named
+from tillstream.ingest.evolution import NESTED_KEY_OF, added_fields, nested_members
 from tillstream.ingest.parsing import IS_ACCEPTED, IS_REJECTED
-from tillstream.model import EVENT_SHAPES, EVENT_TYPE_OF, LOADED_TABLES, Table, ddl, table_named
-
-# Columns that are not simply the event's key of the same name. `item` is an element of an order's
-# items, and `emit_seq` its position, counted from 1.
-_SOURCES = {
-    "item": {
-        "item_id": lineage.row_id("batch_id", "item", "emit_seq"),
-        **{key: f"item.{key}" for key in EVENT_SHAPES["order"]["items"][0]},
-    },
-    "shipping_address": {
-        "shipping_address_id": lineage.row_id("batch_id", "shipping_address"),
-        **{key: f"shipping_address.{key}" for key in EVENT_SHAPES["order"]["shipping_address"]},
-    },
-    "user_activity": {
-        "user_activity_id": lineage.row_id("batch_id", "user_activity"),
-        **{key: f"metadata.{key}" for key in EVENT_SHAPES["user_activity"]["metadata"]},
-    },
+from tillstream.model import BUS_POSITION, EVENT_SHAPES, EVENT_TYPE_OF, LOADED_TABLES, Table, ddl, table_named
+
+# The keys that the loader makes. `emit_seq` is the position of an order's item, counted from 1.
+_NEW_KEYS = {
+    "item_id": lineage.row_id("batch_id", "item", "emit_seq"),
+    "shipping_address_id": lineage.row_id("batch_id", "shipping_address"),
+    "user_activity_id": lineage.row_id("batch_id", "user_activity"),
 }
 
 
 def _column_sources(table: Table) -> dict[str, str]:
-    return {name: _SOURCES.get(table.name, {}).get(name, f"`{name}`") for name in table.columns}
+    """Where each column of a table comes from. `item` is an element of an order's items."""
+    sources = {name: _NEW_KEYS.get(name, f"`{name}`") for name in table.columns}
+    if nested := NESTED_KEY_OF.get(table.name):
+        members = [*nested_members(EVENT_SHAPES[EVENT_TYPE_OF[table.name]], nested), *added_fields(table)]
+        sources |= {name: f"{'item' if nested == 'items' else nested}.`{name}`" for name in members}
+    return sources
 
 
 def stamp_lineage(events: DataFrame, load_time: str = "current_timestamp()") -> DataFrame:
@@ -54,8 +50,9 @@ def table_rows(events: DataFrame, table: Table | str) -> DataFrame:
 
 def rejected_rows(judged: DataFrame) -> DataFrame:
     """The quarantine's rows: each rejected delivery with its reason and its original bytes."""
+    origin = (name for name in BUS_POSITION if name in judged.columns)
     return judged.where(IS_REJECTED).selectExpr(
-        "message_id", "publish_time", "outcome AS reason", "event_type", "fields", "payload"
+        "message_id", "publish_time", "outcome AS reason", "event_type", "fields", "payload", *origin
     )
 
 

@@ -13,7 +13,7 @@ Everything here is row by row, so it works on bounded and on streaming DataFrame
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +21,12 @@ from tillstream.functions.json_values import (
     convert,
     from_json,
     keep_number_spelling,
+    member_type,
+    seal_numbers,
     sealed_document,
     sole_object,
     struct_type,
+    unseal_numbers,
     utf8_text,
 )
 from tillstream.functions.sql import one_of, struct_of
@@ -54,20 +57,22 @@ def fenced(**columns: str) -> str:
 
 
 def judge_messages(
-    messages: DataFrame, event_types: Sequence[str] = EVENT_TYPES, fill_absent: bool = False
+    messages: DataFrame,
+    event_types: Sequence[str] = EVENT_TYPES,
+    fill_absent: bool = False,
+    shapes: dict[str, dict] = EVENT_SHAPES,
 ) -> DataFrame:
     """Add the event's keys as typed columns, and the verdict on each message.
 
     The verdict is `outcome`, `event_type` (null if malformed or ignored), `fields` (the sorted paths
     at fault) and `absent_keys` (how many keys are absent). Types outside `event_types` are ignored.
     With `fill_absent`, an absent key counts as null, or as an empty array, and rejects nothing.
+    `shapes` may have more keys than are documented. These are read as well, and never reject.
     """
-    shape = {key: kind for event_type in event_types for key, kind in EVENT_SHAPES[event_type].items()}
+    shape = {key: kind for event_type in event_types for key, kind in shapes[event_type].items()}
     nested = {key: kind for key, kind in shape.items() if not isinstance(kind, str)}
-    # Plain values are cheapest read as text. Nested ones are read as variants, which keep their shape.
-    members = {"event_type": "string", **{key: "variant" if key in nested else "string" for key in shape}}
-    spelled = [path.rpartition(".")[2] for path, kind in paths_of(shape) if kind in ("string", "bigint")]
-    text = keep_number_spelling(utf8_text("payload"), dict.fromkeys(spelled))
+    members = {"event_type": "string", **{key: member_type(kind) for key, kind in shape.items()}}
+    text = keep_number_spelling(utf8_text("payload"))
     parsed = parse_objects(messages.selectExpr("*", "xxhash64(payload) AS payload_hash"), text, "payload_hash", members)
 
     # As text, a null reads like an absent key. The few payloads with a null are read again without any.
@@ -78,7 +83,12 @@ def judge_messages(
         f"IF(contains({raw}, 'null'), {without_nulls}, NULL) AS _filled",
         *(f"{_opened(key, kind)} AS _{key}" for key, kind in nested.items()),
     )
-    typed = opened.selectExpr("*", *(f"{_converted(key, kind)} AS `{key}`" for key, kind in shape.items()))
+    # A text field that holds an object or array is rarer still. It is read again, to keep its order and numbers.
+    texts = _text_members(shape)
+    verbatim = from_json(seal_numbers(raw, "payload_hash"), _type_of(texts))
+    typed = opened.selectExpr("*", f"IF({_has_nested_text(texts)}, {verbatim}, NULL) AS _verbatim").selectExpr(
+        "*", *(f"{_converted(key, kind)} AS `{key}`" for key, kind in shape.items())
+    )
 
     def per_type(paths: Callable[[dict], str]) -> str:
         branches = (f"WHEN '{event_type}' THEN {paths(EVENT_SHAPES[event_type])}" for event_type in event_types)
@@ -98,13 +108,13 @@ def judge_messages(
     return checked.selectExpr(*columns, fenced(**{key: f"`{key}`" for key in shape}, **verdict))
 
 
-def accepted_events(messages: DataFrame, *event_types: str) -> DataFrame:
+def accepted_events(messages: DataFrame, *event_types: str, shapes: dict[str, dict] = EVENT_SHAPES) -> DataFrame:
     """The accepted events of the given types, or of all, with their keys as typed columns."""
     if event_types:
         # A payload that neither spells a type out nor has a Unicode escape is not worth parsing.
         hints = [f"""'"{event_type}"'""" for event_type in event_types] + [r"r'\u'"]
         messages = messages.where(" OR ".join(f"contains(CAST(payload AS string), {hint})" for hint in hints))
-    return judge_messages(messages, event_types or EVENT_TYPES).where(IS_ACCEPTED)
+    return judge_messages(messages, event_types or EVENT_TYPES, shapes=shapes).where(IS_ACCEPTED)
 
 
 def paths_of(shape: dict) -> Iterator[tuple[str, str]]:
@@ -129,15 +139,45 @@ def _opened(key: str, kind: dict | list) -> str:
     return f"try_variant_get(parsed.{key}, '$', '{element if isinstance(kind, dict) else f'array<{element}>'}')"
 
 
+def _text_members(shape: dict) -> dict:
+    """The part of a shape that is text."""
+    texts = {key: kind for key, kind in shape.items() if kind == "string"}
+    texts |= {key: _text_members(kind) for key, kind in shape.items() if isinstance(kind, dict)}
+    return texts | {key: [_text_members(kind[0])] for key, kind in shape.items() if isinstance(kind, list)}
+
+
+def _type_of(kind: str | dict | list) -> str:
+    if isinstance(kind, dict):
+        return struct_type({key: _type_of(of) for key, of in kind.items()})
+    return f"array<{_type_of(kind[0])}>" if isinstance(kind, list) else kind
+
+
+def _has_nested_text(texts: dict) -> str:
+    def opens(of: str, members: Iterable[str]) -> str:
+        firsts = (f"left(CAST({of}.`{member}` AS string), 1)" for member in members)
+        return " OR ".join(f"{first} IN ('{{', '[')" for first in firsts)
+
+    tests = [opens("parsed", (key for key, kind in texts.items() if kind == "string"))]
+    tests += [opens(f"_{key}", kind) for key, kind in texts.items() if isinstance(kind, dict)]
+    tests += [f"exists(_{key}, raw -> {opens('raw', kind[0])})" for key, kind in texts.items() if isinstance(kind, list)]
+    return " OR ".join(tests)
+
+
 def _converted(key: str, kind: str | dict | list) -> str:
-    def members(of: str, shape: dict) -> str:
-        return struct_of({member: convert(f"{of}.{member}", to) for member, to in shape.items()})
+    def value(parent: str, verbatim: str, member: str, to: str) -> str:
+        converted = convert(f"{parent}.`{member}`", to)
+        spelled = unseal_numbers(f"{verbatim}.`{member}`", "payload_hash")
+        return f"coalesce({spelled}, {converted})" if to == "string" else converted
+
+    def members(parent: str, verbatim: str, shape: dict) -> str:
+        return struct_of({member: value(parent, verbatim, member, to) for member, to in shape.items()})
 
     if isinstance(kind, dict):
-        return members(f"_{key}", kind)
+        return members(f"_{key}", f"_verbatim.{key}", kind)
     if isinstance(kind, list):
-        return f"coalesce(transform(_{key}, raw -> {members('raw', kind[0])}), array())"
-    return convert(f"parsed.{key}", kind)
+        element = members("raw", f"get(_verbatim.{key}, place)", kind[0])
+        return f"coalesce(transform(_{key}, (raw, place) -> {element}), array())"
+    return value("parsed", "_verbatim", key, kind)
 
 
 def _flag(condition: str, path: str) -> str:

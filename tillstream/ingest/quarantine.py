@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from functools import partial
 
 from tillstream.functions.sql import literal
+from tillstream.ingest.evolution import event_shapes
+from tillstream.ingest.loader import loaded_as
 from tillstream.ingest.normalize import rejected_rows, stamp_lineage, table_rows
 from tillstream.ingest.parsing import judge_messages
 from tillstream.model import LOADED_TABLES, REJECTS, Table
@@ -13,7 +15,7 @@ from tillstream.operators.groups import union_all
 from tillstream.operators.joins import lookup
 from tillstream.sources.archive import Archive
 from tillstream.sources.messages import spread
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import Load, Warehouse
 
 # What each replay did with each message. `batch_id` leads to its rows, if it was accepted.
 REPLAYS = Table(
@@ -29,6 +31,7 @@ REPLAYS = Table(
     cluster_by=("message_id",),
 )
 
+_REPLAY = "quarantine-replay"
 _LACKS_KEYS = "reason = 'missing_key'"
 
 
@@ -39,26 +42,36 @@ def replay_missing_keys(
 
     Each message is tried once, however often it was delivered or this is run. Recovered messages
     leave the quarantine in the commit that loads them. Those with a bad value as well stay, with
-    that as their reason.
+    that as their reason. A replay that failed is taken up with the same messages and load time, so
+    it makes the rows that it may have archived already.
     """
-    load_time = load_time or datetime.now(UTC)
-    with warehouse.update() as update:
-        folders = update.stored.folders_where(REJECTS, _LACKS_KEYS)
-        if not folders:
-            return
-        rejects = update.stored.read_folders(REJECTS, folders)
-        messages = rejects.where(_LACKS_KEYS).select("message_id", "publish_time", "payload").distinct()
-        judged = judge_messages(spread(messages), fill_absent=True)
+    stored = warehouse.snapshot()
+    if not (folders := stored.folders_where(REJECTS, _LACKS_KEYS)):
+        return
+    load = Load(_REPLAY, stored.loads.get(_REPLAY, -1) + 1)
+    plan = warehouse.first_attempt(load, time=(load_time or datetime.now(UTC)).isoformat(), folders=folders)
+    _replay(warehouse, archive, load, datetime.fromisoformat(plan["time"]), plan["folders"])
+    if set(folders) - set(plan["folders"]):
+        replay_missing_keys(warehouse, archive, load_time)
+
+
+def _replay(warehouse: Warehouse, archive: Archive | None, load: Load, load_time: datetime, folders: list[str]) -> None:
+    with warehouse.update(load) as update:
+        quarantine = update.stored.widened(REJECTS)
+        rejects = update.stored.read_folders(quarantine, folders)
+        messages = rejects.where(_LACKS_KEYS).drop("reason", "event_type", "fields").distinct()
+        tables = [loaded_as(update.stored, table, messages) for table in LOADED_TABLES]
+        judged = judge_messages(spread(messages), fill_absent=True, shapes=event_shapes(tables))
         judged = update.keep(stamp_lineage(judged, literal(load_time)))
 
         identity = ["message_id", "payload_hash"]
         untried = lookup(judged, update.stored.read(REPLAYS).select(*identity), identity, "left_anti")
-        recovered = {table: table_rows(untried, table) for table in LOADED_TABLES}
+        recovered = {table: table_rows(untried, table) for table in tables}
         for table, rows in recovered.items():
             update.append(table, rows)
         if archive:
-            update.alongside(partial(archive.write, recovered, load_time))
+            update.alongside(partial(archive.write, recovered, load_time, f"{load.source}-{load.number}"))
         update.append(REPLAYS, untried.withColumnRenamed("absent_keys", "filled_keys"))
 
         staying = [rejects.where(f"NOT {_LACKS_KEYS}"), rejected_rows(judged)]
-        update.replace_folders(REJECTS, union_all(staying), folders)
+        update.replace_folders(quarantine, union_all(staying), folders)

@@ -184,16 +184,26 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_country_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages: orders, units and revenue by shipping country and status.
 
-    Each order counts by its latest event, if that has items. Picking those events partitions them by
-    order, so their header, item and address rows are joined without another shuffle.
+    Each order counts by its latest event, if that has items. Only what is added up goes through the shuffle.
     """
     events = accepted_events(Tables(spark, data_dir).messages, "order").where(all_present("order_id"))
-    latest = stamp_lineage(last_row(events.drop("payload"), ["order_id"], ["publish_time", "message_id"]))
-    headers, items, addresses = (table_rows(latest, table) for table in (ORDER, ITEM, SHIPPING_ADDRESS))
-    sold = items.groupBy("order_id").agg(*named(units="sum(quantity)", revenue=f"sum(quantity * {cents('price')})"))
+    narrow = events.selectExpr(
+        "order_id",
+        "publish_time",
+        "message_id",
+        "shipping_address.country",
+        "status",
+        "transform(items, item -> struct(item.quantity, item.price)) AS lines",
+    )
+    latest = last_row(narrow, ["order_id"], ["publish_time", "message_id"])
     return (
-        headers.join(sold, "order_id")
-        .join(addresses, "order_id")
+        latest.selectExpr("country", "status", "posexplode(lines) AS (position, line)")
         .groupBy("country", "status")
-        .agg(*named(orders="count(*)", units=total("units"), revenue=total("revenue")))
+        .agg(
+            *named(
+                orders="count_if(position = 0)",
+                units=total("line.quantity"),
+                revenue=total(f"line.quantity * {cents('line.price')}"),
+            )
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import literal, named, total
 from tillstream.learning.customers import CUTOFF, HORIZON_DAYS
-from tillstream.period import midnight
+from tillstream.model import INVENTORY
 from tillstream.plans.entities import movements
 from tillstream.session import materialize
 from tillstream.sources.tables import Tables
@@ -33,9 +33,8 @@ def forecast_product_demand(spark: SparkSession, data_dir: str, cutoff: date = C
     start, end = cutoff - timedelta(weeks=_LEARNING_WEEKS), cutoff + timedelta(days=HORIZON_DAYS)
     learning_days = 7 * _LEARNING_WEEKS
     sales = (
-        movements(Tables(spark, data_dir).inventory)
+        movements(Tables(spark, data_dir).read(INVENTORY, start, end))
         .where("reason = 'sale' AND quantity_change < 0 AND product_id IS NOT NULL")
-        .where(f"timestamp >= {literal(midnight(start))} AND timestamp < {literal(midnight(end))}")
         .groupBy("product_id", *named(offset=f"datediff(timestamp, {literal(start)})"))
         .agg(*named(units="-sum(quantity_change)"))
     )

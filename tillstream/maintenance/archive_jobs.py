@@ -8,13 +8,13 @@ item, an item_id. The table and those ids identify a record, which may have been
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.json_values import convert
+from tillstream.functions.json_values import convert, member_type
 from tillstream.functions.sql import literal, named, one_of
 from tillstream.ingest.parsing import fenced, parse_objects
 from tillstream.model import ITEM, LOADED_TABLES, Table
@@ -32,9 +32,15 @@ DAMAGED_OBJECTS = Table(
 _RECORD = ("table_name", "batch_id", "item_id")
 
 
-def _parsed(objects: DataFrame, keys: Iterable[str]) -> DataFrame:
+def one_line(content: str) -> str:
+    """In valid JSON, white space next to a line break cannot be part of a string."""
+    return rf"regexp_replace({content}, r'[\r\n]\s*', '')"
+
+
+def parse_records(objects: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add `parsed`, the members of each object's content that are to become these columns."""
     hashed = objects.selectExpr("*", "xxhash64(content) AS _hash")
-    parsed = parse_objects(hashed, "content", "_hash", dict.fromkeys(keys, "string"))
+    parsed = parse_objects(hashed, "content", "_hash", {name: member_type(kind) for name, kind in columns.items()})
     return parsed.selectExpr(*objects.columns, fenced(parsed="parsed"))
 
 
@@ -45,7 +51,7 @@ def identify_objects(objects: DataFrame) -> DataFrame:
         f"AND _batch_id IS NOT NULL AND (_tag != '{ITEM.name}' OR _item_id IS NOT NULL)"
     )
     return (
-        _parsed(objects, ["batch_id", "item_id"])
+        parse_records(objects, {"batch_id": "string", "item_id": "string"})
         .selectExpr(
             *objects.columns,
             "substring_index(path, '/', 1) AS _tag",
@@ -112,13 +118,13 @@ def restore(warehouse: Warehouse, objects: DataFrame, restore_time: datetime | N
         identified = update.keep(identify_objects(objects))
         stored = _stored_records(update.stored.read).select(*_RECORD).distinct()
         missing = lookup(first_uploads(identified), stored, _RECORD, "left_anti")
-        columns = dict.fromkeys(name for table in LOADED_TABLES for name in table.columns)
-        missing = update.keep(_parsed(missing.select("table_name", "content"), columns).drop("content"))
+        missing = update.keep(missing.select("table_name", "content"))
         lacking = {row.table_name for row in missing.select("table_name").distinct().collect()}
-        for table in (table for table in LOADED_TABLES if table.name in lacking):
+        for table in (update.stored.widened(table) for table in LOADED_TABLES if table.name in lacking):
+            records = parse_records(missing.where(f"table_name = '{table.name}'"), table.columns)
             values = {name: convert(f"parsed.{name}", kind) for name, kind in table.columns.items()}
             values["load_timestamp"] = f"coalesce({values['load_timestamp']}, {default_time})"
-            update.append(table, missing.where(f"table_name = '{table.name}'").select(*named(**values)))
+            update.append(table, records.select(*named(**values)))
 
         known = update.stored.read(DAMAGED_OBJECTS)
         damaged = update.keep(lookup(_damaged(identified).distinct(), known, known.columns, "left_anti"))
@@ -135,8 +141,7 @@ def pack(identified: DataFrame, target: str) -> str:
     folder = f"{target}/pack-{datetime.now(UTC):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
     lines = (
         first_uploads(identified)
-        # In valid JSON, white space next to a line break cannot be part of a string.
-        .selectExpr("table_name", "to_date(written_at) AS day", r"regexp_replace(content, r'[\r\n]\s*', '') AS line")
+        .selectExpr("table_name", "to_date(written_at) AS day", f"{one_line('content')} AS line")
         .hint("rebalance", "table_name", "day")
     )
     writes = [

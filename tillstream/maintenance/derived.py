@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import all_present, named, total
 from tillstream.ingest.parsing import accepted_events
-from tillstream.model import EVENT_SHAPES, MOVEMENT_COLUMNS, ORDER_STATUSES, Table
+from tillstream.model import EVENT_SHAPES, INVENTORY, ORDER, ORDER_STATUSES, Table
 from tillstream.operators.groups import last_row, union_all
-from tillstream.operators.incremental import accumulate, add_unseen
+from tillstream.operators.incremental import add_unseen
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import current_orders, movements
 from tillstream.session import materialize
+from tillstream.sources.files import Folder
+from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Load, Warehouse, days_of
+from tillstream.sources.warehouse import Load, Update, Warehouse, days_of
+from tillstream.streaming.microbatch import start_stream
 
-# `action` is what the latest merge to touch an order did with it; "kept" if none has.
+# `action` is what the latest merge to touch an order did with it; "kept" if none has. `batch_id` is
+# that of its loaded event, and null for an event that came straight from the topic.
 CURRENT_ORDERS = Table(
     "current_order",
     {
@@ -26,6 +33,7 @@ CURRENT_ORDERS = Table(
         "total_amount": "double",
         "updated_at": "timestamp",
         "action": "string",
+        "batch_id": "string",
     },
     cluster_by=("order_id",),
     day_column="order_date",
@@ -84,56 +92,75 @@ DERIVED_TABLES = (CURRENT_ORDERS, STATUS_HISTORY, PRODUCTS, DAILY_MOVEMENTS)
 _ORDER_VALUES = ("customer_id", "order_date", "status", "total_amount")
 
 
-def refresh(warehouse: Warehouse, table: Table, source: Tables, messages: DataFrame | None = None) -> None:
-    """Bring one of the derived tables up to date.
+def refresh(warehouse: Warehouse, table: Table, source: Tables) -> None:
+    """Bring one of the derived tables up to date with the loaded tables of `source`.
 
-    The current orders and the daily movements are filled from `source` once, and from then on take
-    in `messages`. The status history and the products are built anew from `source`.
+    The current orders and the daily movements take in the rows that were committed since the last
+    run; an export is read whole. The status history and the products are built anew.
     """
-    if table is CURRENT_ORDERS:
-        seed_current_orders(warehouse, source.headers)
-        if messages is not None:
-            merge_order_events(warehouse, accepted_events(messages, "order"))
-    elif table is DAILY_MOVEMENTS:
-        seed_daily_movements(warehouse, source.inventory)
-        if messages is not None:
-            add_movements(warehouse, accepted_events(messages, "inventory"))
-    elif table is STATUS_HISTORY:
+    if table is STATUS_HISTORY:
         _rebuild(warehouse, table, status_periods(source.headers))
     elif table is PRODUCTS:
         _rebuild(warehouse, table, products(source.items))
+    elif table in (CURRENT_ORDERS, DAILY_MOVEMENTS):
+        origin, merge = (ORDER, _merge_headers) if table is CURRENT_ORDERS else (INVENTORY, add_movements)
+        # The number of this load is the commit up to which the source has been merged.
+        load = Load(f"{table.name} from {source.root}", source.snapshot.version)
+        with warehouse.update(load if load.number else None) as update:
+            fresh = source.snapshot.folders(origin, since=update.stored.loads.get(load.source, 0))
+            if fresh or not load.number:
+                rows = source.snapshot.read_folders(origin, fresh) if fresh else source.read(origin)
+                merge(update, rows, is_opening=table.name not in update.stored.tables)
     else:
         raise ValueError(f"{table.name} is not a derived table")
 
 
-def seed_current_orders(warehouse: Warehouse, headers: DataFrame) -> None:
-    """Fill the one-row-per-order table from the loaded order events, once."""
-    orders = current_orders(headers, *_ORDER_VALUES).selectExpr("*", "load_timestamp AS updated_at", "'kept' AS action")
-    with warehouse.update(Load(f"seed {CURRENT_ORDERS.name}")) as update:
-        update.append(CURRENT_ORDERS, orders)
+def follow_topic(warehouse: Warehouse, table: Table, topic: str) -> None:
+    """Merge in the files of a topic that no earlier call has read."""
+    topic = Folder(warehouse.spark, topic).root
+    checkpoint = warehouse.folder.path(f"_derived/{table.name}-{hashlib.sha256(topic.encode()).hexdigest()[:32]}")
+    start_stream(stream_topic(warehouse.spark, topic), warehouse, checkpoint, partial(merge_messages, table)).awaitTermination()
+
+
+def merge_messages(table: Table, messages: DataFrame, update: Update) -> None:
+    """Merge messages that are not loaded yet into the current orders or the daily movements."""
+    if table is CURRENT_ORDERS:
+        merge_order_events(update, accepted_events(messages, "order"))
+    elif table is DAILY_MOVEMENTS:
+        add_movements(update, accepted_events(messages, "inventory"))
+    else:
+        raise ValueError(f"{table.name} is built from the loaded tables alone")
+
 
+def _merge_headers(update: Update, headers: DataFrame, is_opening: bool) -> None:
+    orders = current_orders(headers, *_ORDER_VALUES).withColumnRenamed("load_timestamp", "updated_at")
+    if is_opening:
+        update.append(CURRENT_ORDERS, orders.selectExpr("*", "'kept' AS action"))
+    else:
+        _upsert_orders(update, orders)
 
-def merge_order_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Upsert accepted order events. An order's newest event wins if it is newer than the stored row.
 
-    Only the order dates that gain or lose a row are rewritten; merging the same events again
-    rewrites none.
-    """
+def merge_order_events(update: Update, events: DataFrame) -> None:
+    """Upsert accepted order events. An order's newest event wins if it is newer than the stored row."""
     incoming = events.where(all_present("order_id")).select("order_id", "publish_time", "message_id", *_ORDER_VALUES)
-    with warehouse.update() as update:
-        stored = update.stored.read(CURRENT_ORDERS).selectExpr(
-            "order_id", "updated_at AS stored_at", "order_date AS stored_date"
-        )
-        winners = update.keep(
-            last_row(incoming, ["order_id"], ["publish_time", "message_id"])
-            .join(stored, "order_id", "left")
-            .where("stored_at IS NULL OR publish_time > stored_at")
-            .selectExpr("*", "publish_time AS updated_at", "IF(stored_at IS NULL, 'inserted', 'updated') AS action")
-        )
-        days = days_of(winners, "explode(array(order_date, IF(stored_at IS NULL, order_date, stored_date)))")
-        if days:
-            others = update.stored.read(CURRENT_ORDERS, days).join(winners.select("order_id"), "order_id", "left_anti")
-            update.replace(CURRENT_ORDERS, union_all([others, winners.select(*CURRENT_ORDERS.columns)]), days)
+    newest = last_row(incoming, ["order_id"], ["publish_time", "message_id"])
+    _upsert_orders(update, newest.selectExpr("*", "publish_time AS updated_at", "string(NULL) AS batch_id"))
+
+
+def _upsert_orders(update: Update, orders: DataFrame) -> None:
+    """Only the order dates that gain or lose a row are rewritten; merging the same orders again rewrites none."""
+    stored = update.stored.read(CURRENT_ORDERS).selectExpr(
+        "order_id", "struct(updated_at, batch_id) AS stored_version", "order_date AS stored_date"
+    )
+    winners = update.keep(
+        orders.join(stored, "order_id", "left")
+        .where("stored_version IS NULL OR struct(updated_at, batch_id) > stored_version")
+        .selectExpr("*", "IF(stored_version IS NULL, 'inserted', 'updated') AS action")
+    )
+    days = days_of(winners, "explode(array(order_date, IF(stored_version IS NULL, order_date, stored_date)))")
+    others = update.stored.read(CURRENT_ORDERS, days).join(winners.select("order_id"), "order_id", "left_anti")
+    if days:
+        update.replace(CURRENT_ORDERS, union_all([others, winners.select(*CURRENT_ORDERS.columns)]), days)
 
 
 def status_periods(headers: DataFrame) -> DataFrame:
@@ -229,27 +256,21 @@ def _rebuild(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
         update.replace(table, rows)
 
 
-def seed_daily_movements(warehouse: Warehouse, inventory: DataFrame) -> None:
-    """Fill the daily stock summary from the loaded stock events, once."""
-    with warehouse.update(Load(f"seed {DAILY_MOVEMENTS.name}")) as update:
-        counted = movements(inventory)
-        summary = counted.groupBy(*named(event_day="to_date(timestamp)"), "warehouse_id", "reason").agg(
-            *named(movements="count(*)", net_change=total("quantity_change"), new_movements="0")
-        )
-        update.append(COUNTED_MOVEMENTS, counted)
-        update.append(DAILY_MOVEMENTS, summary)
-
+def add_movements(update: Update, events: DataFrame, is_opening: bool = False) -> set[str | None]:
+    """Add the stock events that the summary has not counted yet, and return the days it rewrites.
 
-def add_movements(warehouse: Warehouse, events: DataFrame) -> set[str | None]:
-    """Add the stock events that the summary has not counted yet, and return the days it rewrote."""
-    with warehouse.update() as update:
-        fresh = add_unseen(update, COUNTED_MOVEMENTS, events.select(*MOVEMENT_COLUMNS).distinct())
-        changes = fresh.selectExpr(
-            "to_date(timestamp) AS event_day",
-            "warehouse_id",
-            "reason",
-            "1 AS movements",
-            "quantity_change AS net_change",
-            "1 AS new_movements",
-        )
-        return accumulate(update, DAILY_MOVEMENTS, changes, ["event_day", "warehouse_id", "reason"])
+    Those that open the summary do not count as `new_movements`.
+    """
+    changes = add_unseen(update, COUNTED_MOVEMENTS, movements(events)).selectExpr(
+        "to_date(timestamp) AS event_day",
+        "warehouse_id",
+        "reason",
+        "1 AS movements",
+        "quantity_change AS net_change",
+        f"{int(not is_opening)} AS new_movements",
+    )
+    days = days_of(changes, "event_day")
+    sums = named(**{name: total(name) for name in ("movements", "net_change", "new_movements")})
+    merged = union_all([update.stored.read(DAILY_MOVEMENTS, days), changes])
+    update.replace(DAILY_MOVEMENTS, merged.groupBy("event_day", "warehouse_id", "reason").agg(*sums), days)
+    return days

@@ -12,11 +12,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import in_utc, literal
-from tillstream.ingest.loader import as_loaded
 from tillstream.model import LOADED_TABLES, Table
 from tillstream.operators.groups import union_all
 from tillstream.session import in_parallel
-from tillstream.sources.warehouse import Snapshot, Update, Warehouse, days_of, folder_day
+from tillstream.sources.warehouse import Snapshot, Update, Warehouse, days_of
 from tillstream.streaming.microbatch import SEEN_MESSAGES
 
 HORIZON = timedelta(days=7)
@@ -55,7 +54,7 @@ def roll_back(
     """
     kept = _loaded_by(moment, now, horizon)
     with warehouse.update() as update:
-        tables = [as_loaded(update.stored, table) for table in LOADED_TABLES]
+        tables = [update.stored.widened(table) for table in LOADED_TABLES]
         searches = (partial(update.stored.folders_where, table, f"NOT {kept}") for table in tables)
         undone = []
         for table, folders in zip(tables, in_parallel(warehouse.spark, searches), strict=True):
@@ -77,6 +76,5 @@ def _forget_messages(update: Update, messages: DataFrame) -> None:
 
 def read_event_range(snapshot: Snapshot, table: Table, start: datetime, end: datetime) -> DataFrame:
     """The rows whose `timestamp` is from `start` up to but excluding `end`, read from those days only."""
-    first, last = (in_utc(moment).date().isoformat() for moment in (start, end - timedelta(microseconds=1)))
-    days = {day for day in map(folder_day, snapshot.folders(table)) if day and first <= day <= last}
+    days = snapshot.days_between(table, in_utc(start).date(), (in_utc(end) + timedelta(1, microseconds=-1)).date())
     return snapshot.read(table, days).where(f"timestamp >= {literal(start)} AND timestamp < {literal(end)}")

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import literal
-from tillstream.ingest.loader import as_loaded
 from tillstream.model import ACTIVITY_COLUMNS, LOADED_TABLES, MOVEMENT_COLUMNS, ROW_IDENTITY, Table
 from tillstream.operators.groups import first_row
 from tillstream.sources.tables import Tables
@@ -48,7 +47,7 @@ def compact(
     since is rewritten. Until the commit, readers see the old rows; rows loaded meanwhile stay.
     """
     with warehouse.update() as update:
-        for table in (as_loaded(update.stored, table) for table in tables):
+        for table in map(update.stored.widened, tables):
             folders = set(update.stored.folders(table, days))
             if loaded_after:
                 folders &= set(_folders_with_new_copies(update.stored, table, loaded_after))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import all_present, literal, named, one_of
+from tillstream.ingest.evolution import add_columns
+from tillstream.ingest.loader import Loader
 from tillstream.ingest.parsing import accepted_events
 from tillstream.maintenance import archive_jobs, derived
+from tillstream.maintenance.erasure import PERSONAL_TABLES, Subjects, archive_records, erase_customers
 from tillstream.maintenance.history import read_event_range, roll_back, rows_added, rows_as_of
 from tillstream.maintenance.layout import compact, import_tables
 from tillstream.model import DECLARED_TABLES, LOADED_TABLES, USER_ACTIVITY, Table, table_named
@@ -18,11 +20,18 @@ from tillstream.operators.groups import union_all
 from tillstream.operators.joins import lookup
 from tillstream.period import NOW
 from tillstream.session import materialize, scratch_folder
-from tillstream.sources.catalog import publish_tables
+from tillstream.sources.archive import Archive
+from tillstream.sources.catalog import published
 from tillstream.sources.messages import spread
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 
+NEW_COLUMNS = {
+    "order": {"coupon_code": "string"},
+    "item": {"gift_wrap": "boolean"},
+    "user_activity": {"app_build": "bigint"},
+}
+
 
 def _scratch_copy(source: Tables, tables: Iterable[Table] = ()) -> Warehouse:
     warehouse = Warehouse(source.spark, scratch_folder(source.spark, "warehouse"))
@@ -54,16 +63,15 @@ def _before_and_after(source: Tables, warehouse: Warehouse) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a namespace with the six tables, move the given rows in, and describe each partition."""
-    namespace = f"warehouse_{uuid.uuid4().hex}"
-    publish_tables(_scratch_copy(Tables(spark, data_dir), DECLARED_TABLES), namespace)
-    rows = union_all(
-        spark.table(f"{namespace}.`{table.name}`").selectExpr(
-            f"'{table.name}' AS table_name",
-            f"{table.day_column or table.day} AS partition_day",
-            f"{table.cluster_by[0]} AS cluster_key",
+    with published(_scratch_copy(Tables(spark, data_dir), DECLARED_TABLES)) as namespace:
+        rows = union_all(
+            spark.table(f"{namespace}.`{table.name}`").selectExpr(
+                f"'{table.name}' AS table_name",
+                f"{table.day_column or table.day} AS partition_day",
+                f"{table.cluster_by[0]} AS cluster_key",
+            )
+            for table in DECLARED_TABLES
         )
-        for table in DECLARED_TABLES
-    )
     per_key = rows.groupBy("table_name", "partition_day", "cluster_key").count()
     return per_key.groupBy("table_name", "partition_day").agg(
         *named(
@@ -75,6 +83,61 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_warehouse_sql(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2025, 4, 14, tzinfo=UTC)
+) -> DataFrame:
+    """Publish a copy of the tables once, and count them in SQL before and after two loads and in a new session."""
+    tables = Tables(spark, data_dir)
+    warehouse = _scratch_copy(tables, DECLARED_TABLES)
+
+    def counted(session: SparkSession, namespace: str, stage: int) -> DataFrame:
+        statements = (
+            f"""SELECT {stage} AS stage, '{table.name}' AS table_name, count(*) AS row_count,
+                count(DISTINCT {table.day_column or table.day}) AS event_days,
+                max({"load_timestamp" if table in LOADED_TABLES else "timestamp(NULL)"}) AS last_loaded
+            FROM {namespace}.`{table.name}`"""
+            for table in DECLARED_TABLES
+        )
+        # Writing the counts down fixes them as they are at this stage.
+        return materialize(session.sql(" UNION ALL ".join(statements)))
+
+    loader, is_first = Loader(warehouse), f"publish_time < {literal(second_load_from)}"
+    with published(warehouse) as namespace:
+        stages = [counted(spark, namespace, 0)]
+        for stage, part in enumerate([is_first, f"NOT {is_first}"], 1):
+            loader.load_history(tables.topic.where(part), f"load {stage}")
+            stages.append(counted(spark, namespace, stage))
+    later = spark.newSession()
+    with published(Warehouse(later, warehouse.folder.root)) as namespace:
+        return union_all([*stages, counted(later, namespace, 3)])
+
+
+def evolve_table_schemas(
+    spark: SparkSession, data_dir: str, new_columns: dict[str, dict[str, str]] = NEW_COLUMNS
+) -> DataFrame:
+    """Add columns to a copy of some tables, load the topic into them, and count the old and new rows by new value."""
+    source = Tables(spark, data_dir)
+    tables = [table_named(name, LOADED_TABLES) for name in new_columns]
+    warehouse = _scratch_copy(source, tables)
+    given = warehouse.snapshot()
+    add_columns(warehouse, new_columns)
+    Loader(warehouse, tables=list(new_columns)).load_history(source.topic, "topic")
+    stored = warehouse.snapshot()
+    values = (
+        stored.read_folders(stored.widened(table), folders).selectExpr(
+            f"'{table.name}' AS table_name", f"'{origin}' AS origin", f"string(`{name}`) AS new_value", "load_timestamp"
+        )
+        for table in tables
+        for name in new_columns[table.name]
+        for origin, folders in (("given", given.folders(table)), ("appended", stored.folders(table, since=given.version)))
+    )
+    return (
+        union_all(values)
+        .groupBy("table_name", "origin", "new_value")
+        .agg(*named(row_count="count(*)", first_loaded="min(load_timestamp)", last_loaded="max(load_timestamp)"))
+    )
+
+
 def table_as_of(
     spark: SparkSession,
     data_dir: str,
@@ -102,8 +165,10 @@ def table_changes(
         for table in LOADED_TABLES
     )
     key = ["table_name", "row_id"]
-    known = rows_as_of(rows, after, now).select(*key).distinct().selectExpr("*", "true AS is_known")
-    return lookup(rows_added(rows, after, through, now), known, key, "left").selectExpr(
+    added = rows_added(rows, after, through, now)
+    # Of all the keys in history, only those that were added again are worth making distinct.
+    repeated = rows_as_of(rows, after, now).select(*key).join(added.select(*key), key, "left_semi")
+    return lookup(added, repeated.distinct().selectExpr("*", "true AS is_known"), key, "left").selectExpr(
         *key, "row_id IS NOT NULL AND is_known IS NULL AS is_new_key", "source_file", "batch_id", "load_timestamp"
     )
 
@@ -230,33 +295,67 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.join(read_back, ["table_name", "day"])
 
 
-def _refreshed(source: Tables, table: Table, messages: DataFrame | None = None) -> DataFrame:
+def erase_customer_data(spark: SparkSession, data_dir: str, status: str = "cancelled") -> DataFrame:
+    """Erase from a copy the customers who have an order event with a status, and count what is matched and left."""
+    source = Tables(spark, data_dir)
+    warehouse, archive = _scratch_copy(source, PERSONAL_TABLES), Archive(spark, scratch_folder(spark, "archive"))
+    customers = source.headers.where(f"status = {literal(status)}")
+    erase_customers(warehouse, customers, spread(source.archive_objects), archive)
+
+    given, left = archive_records(spread(source.archive_objects)), archive_records(archive.read())
+    subjects, parts = Subjects.of(customers, source.read, given), []
+    for table in PERSONAL_TABLES:
+        stores = {"table": (source.read(table), warehouse.read(table))}
+        if table in LOADED_TABLES:
+            stores["archive"] = tuple(records.where(f"table_name = '{table.name}'") for records in (given, left))
+        value = {"order": "customer_id", "shipping_address": "street"}.get(table.name, "user_id")
+        for store, (before, after) in stores.items():
+            labels = (f"'{store}' AS store", f"'{table.name}' AS table_name")
+            parts += [
+                subjects.mark(table, before).selectExpr(*labels, "is_matched"),
+                after.selectExpr(*labels, "true AS is_left", f"{value} AS value"),
+                spark.sql(f"SELECT {', '.join(labels)}"),
+            ]
+    return union_all(parts).groupBy("store", "table_name").agg(
+        *named(
+            rows_before="count(is_matched)",
+            rows_matched="count_if(is_matched)",
+            rows_after="count(is_left)",
+            values_left="count(DISTINCT value)",
+        )
+    )
+
+
+def _refreshed(source: Tables, table: Table) -> Warehouse:
     warehouse = _scratch_copy(source)
-    derived.refresh(warehouse, table, source, messages)
-    return warehouse.read(table)
+    derived.refresh(warehouse, table, source)
+    return warehouse
 
 
 def merge_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per loaded order, upsert the topic's order events, and read the table back."""
     tables = Tables(spark, data_dir)
-    return _refreshed(tables, derived.CURRENT_ORDERS, tables.messages)
+    warehouse = _refreshed(tables, derived.CURRENT_ORDERS)
+    with warehouse.update() as update:
+        derived.merge_messages(derived.CURRENT_ORDERS, tables.messages, update)
+    return warehouse.read(derived.CURRENT_ORDERS).drop("batch_id")
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's statuses with the period in which they held, and read the table back."""
-    return _refreshed(Tables(spark, data_dir), derived.STATUS_HISTORY)
+    return _refreshed(Tables(spark, data_dir), derived.STATUS_HISTORY).read(derived.STATUS_HISTORY)
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per product, derived from the order lines, and read the table back."""
-    return _refreshed(Tables(spark, data_dir), derived.PRODUCTS)
+    return _refreshed(Tables(spark, data_dir), derived.PRODUCTS).read(derived.PRODUCTS)
 
 
 def refresh_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily stock summary, add the topic's new stock events, and mark the days that were rewritten."""
     tables = Tables(spark, data_dir)
-    warehouse = _scratch_copy(tables)
-    derived.seed_daily_movements(warehouse, tables.inventory)
-    days = derived.add_movements(warehouse, accepted_events(tables.messages, "inventory"))
+    warehouse = _refreshed(tables, derived.DAILY_MOVEMENTS)
+    with warehouse.update() as update:
+        days = derived.add_movements(update, accepted_events(tables.messages, "inventory"))
     refreshed = one_of("coalesce(string(event_day), '')", sorted(day or "" for day in days)) if days else "false"
     return warehouse.read(derived.DAILY_MOVEMENTS).selectExpr("*", f"{refreshed} AS day_refreshed")

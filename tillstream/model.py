@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # The keys that each type of event must carry, with their Spark types. A dict stands for a nested
 # object and a list for an array of such objects.
@@ -47,6 +47,9 @@ ALLOWED_RANGES = {"quantity_change": (-100, 100)}
 UUID_COLUMNS = ("order_id", "customer_id", "product_id", "inventory_id", "warehouse_id", "user_id", "session_id")
 
 LINEAGE = {"source_file": "string", "batch_id": "string", "load_timestamp": "timestamp"}
+# Columns that lead from a loaded row back to its delivery. A table has them only if a loader added them.
+MESSAGE_IDENTITY = {"message_id": "bigint", "publish_time": "timestamp"}
+BUS_POSITION = {"bus_partition": "int", "bus_offset": "bigint"}
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,6 +76,10 @@ class Table:
         """SQL for the day partition that a row belongs in; null if the table has none."""
         return self.day_from or self.day_column or "CAST(NULL AS date)"
 
+    def plus(self, columns: dict[str, str]) -> Table:
+        """This table with more columns."""
+        return self if columns.keys() <= self.columns.keys() else replace(self, columns={**self.columns, **columns})
+
     @property
     def stored_columns(self) -> dict[str, str]:
         return {**self.columns, self.day_column: "date"} if self.day_from else self.columns

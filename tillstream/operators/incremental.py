@@ -1,61 +1,101 @@
-"""Fold new rows into stored tables, reading and rewriting only the days that they touch."""
+"""Fold new rows into stored tables, at a cost that follows the new rows rather than the tables."""
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.sql import named, total
+from tillstream.functions.sql import named, struct_of, total
 from tillstream.model import Table
-from tillstream.operators.groups import union_all
+from tillstream.operators.groups import last_row, union_all
 from tillstream.operators.joins import lookup
-from tillstream.sources.warehouse import Days, Update, days_of, folder_day
+from tillstream.sources.warehouse import Days, Snapshot, Update, days_of
 
-# Each append leaves a folder per day, and every later read of that day has to list them all.
-FOLDERS_PER_DAY = 50
+_BUCKETS = 4096
 
 
-def append_compacting(update: Update, table: Table, rows: DataFrame) -> None:
-    """Append rows, and in the same write gather up the days that many small appends have scattered."""
-    folders = Counter(map(folder_day, update.stored.folders(table)))
-    scattered = {day for day, count in folders.items() if count >= FOLDERS_PER_DAY}
-    if scattered:
-        rows = union_all(part.select(*table.columns) for part in (update.stored.read(table, scattered), rows))
-    update.replace(table, rows, scattered)
-
-
-def add_unseen(update: Update, seen: Table, rows: DataFrame, days: Days | None = None) -> DataFrame:
+def add_unseen(update: Update, seen: Table, rows: DataFrame) -> DataFrame:
     """The rows whose values in the columns of `seen` are not in that table yet; they are appended to it.
 
     `rows` must be distinct in those columns. A copy falls on the same day as its original, so only
-    the days of the rows are searched; pass them as `days` if they are known.
+    the days of the rows are searched.
     """
     if update.stored.folders(seen):
-        if days is None:
-            rows = update.keep(rows)
-            days = days_of(rows, seen.day)
-        rows = lookup(rows, update.stored.read(seen, days).select(*seen.columns), list(seen.columns), "left_anti")
+        known = update.stored.read(seen, days_of(update.keep(rows), seen.day)).select(*seen.columns)
+        rows = lookup(rows, known, list(seen.columns), "left_anti")
     fresh = update.keep(rows)
-    append_compacting(update, seen, fresh)
+    update.append(seen, fresh)
     return fresh
 
 
-def accumulate(
-    update: Update, table: Table, changes: DataFrame, keys: Sequence[str], keep: str = "true", **merges: str
-) -> set[str | None]:
-    """Merge rows of changes into a summary table by key, and return the days that were rewritten.
+class KeyedTable:
+    """A table with one current row per key, changed by appending the rows that differ.
 
-    Columns are added up unless `merges` names another aggregate function for them; a column that
-    `changes` lacks stays as it is. Merged rows for which `keep` is false leave the table.
+    Each stored row has the `revision` that wrote it, and reading keeps a key's latest. Files are sorted by a
+    hash bucket of the `found_by` columns, so a search for a few keys skips most of them. The `found_by`
+    columns and the day must follow from the key. `tidy` drops the rows that are no longer current.
     """
-    measures = [name for name in table.columns if name not in keys]
-    merged = {name: f"{merges[name]}({name})" if name in merges else total(name) for name in measures}
-    present = {name: merged[name] for name in measures if name in changes.columns}
-    changes = update.keep(changes.groupBy(*keys).agg(*named(**present)))
-    days = days_of(changes, table.day)
-    if days:
-        stored = update.stored.read(table, days).select(*table.columns)
-        update.replace(table, union_all([stored, changes]).groupBy(*keys).agg(*named(**merged)).where(keep), days)
-    return days
+
+    def __init__(
+        self,
+        name: str,
+        keys: dict[str, str],
+        values: dict[str, str],
+        found_by: Sequence[str] | None = None,
+        day_from: str | None = None,
+    ):
+        self.name, self.keys, self.values = name, keys, values
+        self.found_by = tuple(found_by or keys)
+        self._bucket = f"int(pmod(xxhash64({', '.join(self.found_by)}), {_BUCKETS}))"
+        columns = {**keys, **values, "bucket": "int", "revision": "bigint", "is_removed": "boolean"}
+        self.table = Table(name, columns, ("bucket", *self.found_by), day_from and "day", day_from)
+
+    def _current(self, revisions: DataFrame) -> DataFrame:
+        latest = last_row(revisions.select(*self.keys, "revision", "is_removed", *self.values), [*self.keys], ["revision"])
+        return latest.where("NOT is_removed").select(*self.keys, *self.values)
+
+    def read(self, stored: Snapshot, days: Days | None = None) -> DataFrame:
+        return self._current(stored.read(self.table, days))
+
+    def find(self, update: Update, probes: DataFrame, days: Days | None = None) -> DataFrame:
+        """The current rows that agree with one of the probes in the `found_by` columns."""
+        revisions = update.stored.read(self.table, days)
+        if update.stored.folders(self.table, days):
+            probes = probes.select(*self.found_by).distinct()
+            buckets = [bucket for (bucket,) in probes.selectExpr(self._bucket).distinct().collect()]
+            nearby = revisions.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            revisions = lookup(nearby, probes, self.found_by, "left_semi")
+        return self._current(revisions)
+
+    def put(self, update: Update, rows: DataFrame, is_removed: str = "false") -> None:
+        """Store rows, one per key. Call this once per update at most."""
+        bookkeeping = named(bucket=self._bucket, revision=f"{update.stored.version + 1}L", is_removed=is_removed)
+        update.append(self.table, rows.select(*self.keys, *self.values, *bookkeeping))
+
+    def swap(self, update: Update, old: DataFrame, new: DataFrame) -> None:
+        """Put `new` in the place of the current rows `old`, writing only what differs."""
+        values = struct_of({name: f"CAST(`{name}` AS {kind})" for name, kind in self.values.items()})
+        both = union_all([old.selectExpr(*self.keys, f"{values} AS old"), new.selectExpr(*self.keys, f"{values} AS new")])
+        changed = both.groupBy(*self.keys).agg(*named(old="max(old)", new="max(new)")).where("NOT old <=> new")
+        self.put(update, update.keep(changed).selectExpr(*self.keys, "new.*", "new IS NULL AS gone"), "gone")
+
+    def accumulate(self, update: Update, changes: DataFrame, keep: str = "true", **merges: str) -> DataFrame:
+        """Merge rows of changes into their keys, and return the merged rows. Those for which `keep` is false go.
+
+        Values are added up unless `merges` names another aggregate function for them; one that `changes`
+        lacks stays as it is.
+        """
+        merged = {name: f"{merges[name]}({name})" if name in merges else total(name) for name in self.values}
+        present = {name: merge for name, merge in merged.items() if name in changes.columns}
+        changes = update.keep(changes.groupBy(*self.keys).agg(*named(**present)))
+        days = days_of(changes, self.table.day) if self.table.day_from and update.stored.folders(self.table) else None
+        stored = lookup(self.find(update, changes, days), changes.select(*self.keys), [*self.keys], "left_semi")
+        rows = update.keep(union_all([stored, changes]).groupBy(*self.keys).agg(*named(**merged)))
+        self.put(update, rows, f"NOT ({keep})")
+        return rows
+
+    def tidy(self, update: Update, days: Days | None = None) -> None:
+        """Rewrite the table, or some of its days, with its current rows only."""
+        bookkeeping = named(bucket=self._bucket, revision="0L", is_removed="false")
+        update.replace(self.table, self.read(update.stored, days).select("*", *bookkeeping), days)

@@ -131,8 +131,11 @@ def audit_order_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current orders whose stated total is absent or differs from their lines, to the cent."""
     tables = Tables(spark, data_dir)
+    orders = current_orders(tables.headers, "total_amount")
+    # Superseded events are left out before any price is taken as money, which a wild one could not be.
     lines = (
         event_lines(tables.items, "quantity", "price")
+        .join(orders.select("batch_id"), "batch_id")
         .groupBy("batch_id")
         .agg(
             *named(
@@ -145,8 +148,7 @@ def audit_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     problem = """CASE WHEN total_amount IS NULL THEN 'no_total' WHEN incomplete THEN 'incomplete_lines'
         WHEN total_amount != lines_amount THEN IF(line_count = 0, 'no_lines', 'mismatch') END"""
     return (
-        current_orders(tables.headers, "total_amount")
-        .join(lines, "batch_id", "left")
+        orders.join(lines, "batch_id", "left")
         .selectExpr(
             "order_id",
             "incomplete",

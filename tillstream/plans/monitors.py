@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.lineage import fingerprint
@@ -9,6 +11,7 @@ from tillstream.functions.sql import literal, named, struct_of, total
 from tillstream.ingest.parsing import accepted_events
 from tillstream.model import ACTIVITY_COLUMNS, EVENT_TYPES, LINEAGE, LOADED_TABLES, MOVEMENT_COLUMNS, Table, table_named
 from tillstream.operators.groups import union_all
+from tillstream.period import NOW
 from tillstream.session import materialize
 from tillstream.sources.tables import Tables
 
@@ -20,11 +23,12 @@ _CONTENT = {
 }
 
 
-def load_gaps(spark: SparkSession, data_dir: str, outage_events: int = 15) -> DataFrame:
+def load_gaps(spark: SparkSession, data_dir: str, outage_events: int = 15, now: datetime = NOW) -> DataFrame:
     """The stretches of whole hours in which no event of a type was loaded, and how many are usual then.
 
     What is usual is the mean of the same hours of the day. A quiet night misses few events; a gap
-    that misses `outage_events` or more is an outage. After one scan, all runs on a row per hour.
+    that misses `outage_events` or more is an outage. A type that has fallen silent has a gap up to
+    the hour of `now`. After one scan, all runs on a row per hour.
     """
     tables = Tables(spark, data_dir)
     loads = union_all(
@@ -36,7 +40,8 @@ def load_gaps(spark: SparkSession, data_dir: str, outage_events: int = 15) -> Da
     hours = materialize(loads.groupBy("event_type", "hour_start").count())
     days = hours.groupBy("event_type").agg(*named(days="count(DISTINCT to_date(hour_start))"))
     usual = hours.groupBy("event_type", *named(hour_of_day="hour(hour_start)")).agg(*named(events="sum(count)"))
-    following = "lead(hour_start) OVER (PARTITION BY event_type ORDER BY hour_start)"
+    next_load = "lead(hour_start) OVER (PARTITION BY event_type ORDER BY hour_start)"
+    following = f"coalesce({next_load}, date_trunc('hour', {literal(now)}))"
     return (
         hours.selectExpr("event_type", "hour_start + INTERVAL 1 HOUR AS started_at", f"{following} AS ended_at")
         .where("ended_at > started_at")

@@ -11,6 +11,7 @@ from tillstream.functions.sql import all_present, literal, named, struct_of, tot
 from tillstream.functions.text import canonical_text
 from tillstream.model import EVENT_SHAPES, ddl
 from tillstream.operators.groups import union_all
+from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import interpolated_percentile, value_positions
 from tillstream.period import FIRST_DAY, LAST_DAY
 from tillstream.plans.entities import current_orders, event_lines, with_address
@@ -187,15 +188,16 @@ def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that several customers have their orders sent to, however each of them spells it."""
     tables = Tables(spark, data_dir)
     orders = current_orders(tables.headers, "customer_id").where(all_present("customer_id"))
+    spellings = with_address(orders, tables.addresses, *_ADDRESS).groupBy(*_ADDRESS, "customer_id").count()
+    # Composing Unicode is a call by reflection, so it is made once per spelling and not once per order.
+    canonical = spellings.select(*_ADDRESS).distinct().selectExpr(
+        "*", f"{struct_of({part: canonical_text(part) for part in _ADDRESS})} AS address"
+    )
     return (
-        with_address(orders, tables.addresses, *_ADDRESS)
-        .selectExpr(
-            "customer_id",
-            f"struct({', '.join(_ADDRESS)}) AS spelling",
-            *(f"{canonical_text(part)} AS {part}" for part in _ADDRESS),
-        )
+        lookup(spellings, canonical, _ADDRESS)
+        .selectExpr("customer_id", "count", f"struct({', '.join(_ADDRESS)}) AS spelling", "address.*")
         .where(" AND ".join(f"{part} != ''" for part in _ADDRESS))
         .groupBy(*_ADDRESS)
-        .agg(*named(customers="count(DISTINCT customer_id)", orders="count(*)", spellings="count(DISTINCT spelling)"))
+        .agg(*named(customers="count(DISTINCT customer_id)", orders="sum(count)", spellings="count(DISTINCT spelling)"))
         .where("customers >= 2")
     )

@@ -3,7 +3,8 @@ WITH loaded AS (
     FROM loaded_row WHERE table_name IN ('order', 'inventory', 'user_activity')
 ), calendar AS (
     SELECT event_type, count(DISTINCT hour_start::DATE) AS days,
-           unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
+           unnest(generate_series(
+               min(hour_start), greatest(max(hour_start), TIMESTAMPTZ '2025-03-30 23:00:00Z'), INTERVAL 1 HOUR)) AS hour_start
     FROM loaded GROUP BY event_type
 ), silent AS (
     SELECT *, epoch(hour_start) / 3600 - row_number() OVER (PARTITION BY event_type ORDER BY hour_start) AS stretch

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import all_present, literal, named, total
+from tillstream.model import INVENTORY
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import as_of, minute_slot, running
 from tillstream.period import TODAY, midnight
@@ -19,8 +20,9 @@ _SALES_DAYS = 28
 _REORDER_DAYS = 14
 
 
-def _complete_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movements(Tables(spark, data_dir).inventory).where(all_present(*_PLACE, "quantity_change", "timestamp"))
+def _complete_movements(spark: SparkSession, data_dir: str, before: date | None = None) -> DataFrame:
+    inventory = Tables(spark, data_dir).read(INVENTORY, before=before)
+    return movements(inventory).where(all_present(*_PLACE, "quantity_change", "timestamp"))
 
 
 def _daily_flows(moved: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def stock_daily_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_age_fifo(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """What is left of each day's receipts, and how old it is, when issues use up the oldest first."""
-    flows = _daily_flows(_complete_movements(spark, data_dir).where(f"timestamp < {literal(midnight(today))}"))
+    flows = _daily_flows(_complete_movements(spark, data_dir, today))
     place = "PARTITION BY product_id, warehouse_id"
     unused = f"sum(units_in) OVER ({place} ORDER BY day) - sum(units_out) OVER ({place})"
     return flows.selectExpr(

@@ -16,6 +16,10 @@ from tillstream.model import LOADED_TABLES, Table
 from tillstream.session import configure, in_parallel
 from tillstream.sources.files import Folder
 
+_COMPLETE = "_SUCCESS"
+# Where the records that were taken over from another archive lie.
+_BY_DAY = "by_day"
+
 
 class Archive:
     """JSON lines below `<root>/<table>/yyyy/MM/dd/HH/mm/<table>_<yyyyMMddHHmmss>_<load name>.json/`.
@@ -45,21 +49,46 @@ class Archive:
         )
 
     def _write_table(self, table: Table, rows: DataFrame, load_time: datetime, place: str) -> None:
-        if self.folder.exists(place):
+        """Write in place: a rename is no single step on an object store. `_SUCCESS` says that a folder is whole."""
+        if self.folder.exists(f"{place}/{_COMPLETE}"):
             return
         members = {name: f"`{name}`" for name in table.columns}
         if "load_timestamp" not in rows.columns:
             members["load_timestamp"] = literal(load_time)
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        rows.selectExpr(json_record(members)).write.text(self.folder.path(draft))
-        self.folder.publish(draft, place)
+        records, folder = rows.selectExpr(f"{json_record(members)} AS value"), self.folder.path(place)
+        if self.folder.exists(place):
+            # An earlier attempt broke off. A folder of its own keeps the rest clear of what that one had staged.
+            records = records.exceptAll(self.spark.read.text(folder, recursiveFileLookup=True))
+            folder = f"{folder}/rest-{uuid.uuid4().hex}"
+        records.write.text(folder)
+        self.folder.create_text(f"{place}/{_COMPLETE}", "")
+
+    def take_over(self, records: DataFrame) -> None:
+        """Fill a new archive with the (table_name, day, line) of another. Run again, this completes what is missing."""
+
+        def write_table(table: Table) -> None:
+            place = f"{table.name}/{_BY_DAY}"
+            if self.folder.exists(f"{place}/{_COMPLETE}"):
+                return
+            lines = records.where(f"table_name = '{table.name}'").selectExpr("line AS value", "day")
+            if self.folder.exists(place):
+                written = self.spark.read.schema("value string, day date, attempt string").text(self.folder.path(place))
+                lines = lines.exceptAll(written.drop("attempt"))
+            # The attempt is new, so nothing is replaced; dynamic mode keeps it clear of what others had staged.
+            writer = lines.hint("rebalance", "day").selectExpr("*", f"'a{uuid.uuid4().hex}' AS attempt").write
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("day", "attempt").text(self.folder.path(place))
+            self.folder.create_text(f"{place}/{_COMPLETE}", "")
+
+        in_parallel(self.spark, (partial(write_table, table) for table in LOADED_TABLES))
 
     def read(self, one_record_per_file: bool = False, days: Iterable[date] | None = None) -> DataFrame:
         """Every record, or those of some load days, as (path, written_at, content). Paths are relative to the root.
 
         Set `one_record_per_file` for an older archive that keeps each row as an indented document.
         """
-        below = [""] if days is None else [f"/{day:%Y/%m/%d}" for day in set(days)]
+        by_day = (part for day in set(days or ()) for part in (f"/{day:%Y/%m/%d}", f"/{_BY_DAY}/day={day}"))
+        below = [""] if days is None else list(by_day)
         places = (table.name + part for table in LOADED_TABLES for part in below)
         folders = [self.folder.path(place) for place in places if self.folder.exists(place)]
         if not folders:

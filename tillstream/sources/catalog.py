@@ -2,56 +2,74 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from tillstream.functions.sql import literal
 from tillstream.model import DECLARED_TABLES, Table
-from tillstream.sources.warehouse import Snapshot, Warehouse, folder_day
+from tillstream.session import scratch_folder
+from tillstream.sources.warehouse import COMMITS, Warehouse, folder_of_row
 
-_DEFAULTS = {"load_timestamp": " DEFAULT current_timestamp()"}
+_MARKER = "changes array<struct<table: string, added: array<string>, retired: array<string>>>"
 
 
 def publish_tables(warehouse: Warehouse, namespace: str, tables: Iterable[Table] = DECLARED_TABLES) -> None:
-    """Create the namespace and its tables if missing, and point them at the latest commit.
+    """Create the namespace and the tables if missing, and a view of each table under its name.
 
-    The tables are external, so the catalog never removes a file. They are for reading, and show
-    later commits once this is called again.
+    A view looks at the markers whenever it is read, so it shows every finished load, whichever process
+    made it, and a filter on the day reads only those days. The catalog holds no state of the tables: any
+    session can publish them from their location alone. Publish again only after adding columns.
     """
     if not namespace.isidentifier():
         raise ValueError(f"not a usable namespace name: {namespace!r}")
-    snapshot = warehouse.snapshot()
-    snapshot.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {literal(snapshot.root)}")
+    tables = list(tables)
+    with warehouse.update() as update:
+        for table in tables:
+            update.create(table)
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for table in tables:
-        name = f"`{namespace}`.`{table.name}`"
-        snapshot.spark.sql(create_table_statement(table, name, f"{snapshot.root}/{table.name}"))
-        _match_partitions(snapshot, table, name)
-
-
-def create_table_statement(table: Table, name: str, location: str) -> str:
-    columns = ", ".join(
-        f"`{column}` {kind}{_DEFAULTS.get(column, '')}" for column, kind in table.stored_columns.items()
-    )
-    partitions = f"write_id, {table.day_column}" if table.day_column else "write_id"
-    return (
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, write_id string) USING parquet "
-        f"PARTITIONED BY ({partitions}) LOCATION {literal(location)} "
-        f"COMMENT 'Files are clustered by {', '.join(table.cluster_by)}'"
-    )
-
-
-def _match_partitions(snapshot: Snapshot, table: Table, name: str) -> None:
-    spark = snapshot.spark
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    listed = set(snapshot.folders(table))
-    if known - listed:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(_partition(table, folder) for folder in known - listed)}")
-    if listed - known:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(_partition(table, folder) for folder in listed - known)}")
-
-
-def _partition(table: Table, folder: str) -> str:
-    values = [f"write_id = '{folder.partition('/')[0].removeprefix('write_id=')}'"]
-    if table.day_column:
-        day = folder_day(folder)
-        values.append(f"{table.day_column} = {literal(day) if day else 'NULL'}")
-    return f"PARTITION ({', '.join(values)})"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table.name}` AS {_committed_rows(warehouse, table)}")
+
+
+@contextmanager
+def published(warehouse: Warehouse) -> Iterator[str]:
+    """A namespace with the tables, for the time of a block. What was read from it stays readable."""
+    spark, namespace = warehouse.spark, f"warehouse_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {namespace} LOCATION {literal(scratch_folder(spark, 'namespace'))}")
+    try:
+        publish_tables(warehouse, namespace)
+        yield namespace
+    finally:
+        spark.sql(f"DROP DATABASE {namespace} CASCADE")
+
+
+def _path(warehouse: Warehouse, relative: str) -> str:
+    return f"`{warehouse.folder.path(relative).replace('`', '``')}`"
+
+
+def _committed_rows(warehouse: Warehouse, declared: Table) -> str:
+    stored = warehouse.snapshot()
+    table = stored.widened(declared)
+    if table is not declared or not stored.folders(table):
+        _write_schema_file(warehouse, table)
+    columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.stored_columns.items())
+    # Files from before a column was added lack it.
+    options = "" if table is declared else "WITH (mergeSchema = true)"
+    return f"""
+        SELECT {columns} FROM parquet.{_path(warehouse, table.name)} {options}
+        WHERE {folder_of_row(table)} IN (
+            SELECT folder FROM text.{_path(warehouse, COMMITS)}
+            LATERAL VIEW inline(from_json(value, '{_MARKER}').changes) AS changed, added, retired
+            LATERAL VIEW explode(concat(added, retired)) AS folder
+            WHERE changed = '{table.name}'
+            GROUP BY folder HAVING count(*) = 1
+        )"""
+
+
+def _write_schema_file(warehouse: Warehouse, table: Table) -> None:
+    """SQL takes the columns of a folder from its files, so give it one without rows. No marker names it."""
+    day = f"{table.day_column}=1970-01-01/" if table.day_column else ""
+    folder = f"{table.name}/{day}write_id=schema{len(table.columns)}"
+    empty = warehouse.snapshot().read_folders(table, []).drop(table.day_column or "")
+    empty.write.parquet(warehouse.folder.path(folder), "ignore")

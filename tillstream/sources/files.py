@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, addressed by paths relative to it. Nothing here overwrites or removes a file."""
+    """A folder, addressed by paths relative to it. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -25,8 +25,13 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._at(relative))
 
-    def names(self, relative: str) -> list[str]:
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(relative)))
+    def matching(self, pattern: str) -> list[str]:
+        found = self._files.globStatus(self._at(pattern)) or []
+        return sorted(entry.getPath().toString().removeprefix(f"{self.root}/") for entry in found)
+
+    def remove(self, relative: str) -> None:
+        """Only for a folder that the caller has made itself, in this run."""
+        self._files.delete(self._at(relative), True)
 
     def read_text(self, relative: str) -> str:
         stream = self._files.open(self._at(relative))
@@ -37,22 +42,17 @@ class Folder:
 
     def create_text(self, relative: str, text: str) -> bool:
         """Make a file appear whole or not at all. False if the name is taken."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._files.create(self._at(draft), False)
+        if self.exists(relative):
+            return False
+        draft, target = self._at(f"_drafts/{uuid.uuid4().hex}"), self._at(relative)
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return self.publish(draft, relative)
-
-    def publish(self, draft: str, final: str) -> bool:
-        """Give a finished file or folder its final name. False if the name is taken."""
-        if self.exists(final):
-            return False
-        target = self._at(final)
         self._files.mkdirs(target.getParent())
-        if self._files.rename(self._at(draft), target):
+        if not self.exists(relative) and self._files.rename(draft, target):
             return True
-        if self.exists(final):
+        if self.exists(relative):
             return False
-        raise OSError(f"could not rename {self.path(draft)} to {self.path(final)}")
+        raise OSError(f"could not create {self.path(relative)}")

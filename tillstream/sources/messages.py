@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.session import configure
 
 TOPIC_SCHEMA = "message_id bigint, publish_time timestamp, ordering_key string, payload binary"
+# A record of a partitioned message bus, with the columns that Spark's Kafka connector gives it.
+RECORD_SCHEMA = "key binary, value binary, timestamp timestamp, partition int, offset bigint"
+_FILE_FORMATS = ("parquet", "orc", "avro", "json")
 
 # How much input one micro-batch takes at most, so that a long backlog is committed in steps.
 BATCH_BYTES = 64 << 30
@@ -18,13 +21,13 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_topic(
-    spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES, batch_files: int | None = None
+    spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES, batch_files: int | None = None
 ) -> DataFrame:
     """The same deliveries as a stream, oldest file first. `batch_files` overrides `batch_bytes`."""
     reader = configure(spark).readStream.schema(TOPIC_SCHEMA)
     if batch_files:
         reader = reader.option("maxFilesPerTrigger", batch_files)
-    elif batch_bytes:
+    else:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream insists on a folder, unless its path is a pattern: that may match one file too.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
@@ -51,12 +54,20 @@ def _line_messages(lines: DataFrame) -> DataFrame:
     )
 
 
+def stream_records(spark: SparkSession, source_format: str, options: dict[str, str]) -> DataFrame:
+    """The messages of any streaming source of bus records, such as `kafka`, or `parquet` with a `path`."""
+    reader = configure(spark).readStream.format(source_format).options(**options)
+    return from_kafka((reader.schema(RECORD_SCHEMA) if source_format in _FILE_FORMATS else reader).load())
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Records of one Kafka topic, as Spark's connector reads them. Partition and offset make the id."""
+    """Records of one topic, as Spark's Kafka connector reads them. Partition and offset make the id, and are kept."""
     return records.selectExpr(
-        "shiftleft(CAST(`partition` AS bigint), 48) + `offset` AS message_id",
+        "shiftleft(CAST(`partition` AS bigint), 48) ^ `offset` AS message_id",
         "`timestamp` AS publish_time",
         "coalesce(value, X'') AS payload",
+        "`partition` AS bus_partition",
+        "`offset` AS bus_offset",
     )
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.sql import literal
 from tillstream.model import BRIDGE, INVENTORY, ITEM, ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, Table, ddl
+from tillstream.period import midnight
 from tillstream.sources.messages import read_topic, spread
 from tillstream.sources.warehouse import Warehouse
 
@@ -16,8 +20,8 @@ class Tables:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self._snapshot = Warehouse(spark, data_dir).snapshot()
-        self.root = self._snapshot.root
+        self.snapshot = Warehouse(spark, data_dir).snapshot()
+        self.root = self.snapshot.root
         self.topic_path = self._export_path("topic_message")
 
     def _export_path(self, name: str) -> str:
@@ -26,10 +30,18 @@ class Tables:
     def _export(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._export_path(name))
 
-    def read(self, table: Table) -> DataFrame:
-        if self._snapshot.version:
-            return self._snapshot.read(table).select(*table.columns)
-        return self._export(_EXPORT_NAMES.get(table.name, table.name), ddl(table.columns))
+    def read(self, table: Table, first_day: date | None = None, before: date | None = None) -> DataFrame:
+        """A table, or its rows from `first_day` up to but excluding `before`. A warehouse opens only those days."""
+        if self.snapshot.version:
+            rows = self.snapshot.read(table, self.snapshot.days_between(table, first_day, before))
+        else:
+            rows = self._export(_EXPORT_NAMES.get(table.name, table.name), ddl(table.columns))
+        # The bounds are put on the stored column, so that they also reach the files of an export.
+        column, bound = ("timestamp", midnight) if table.day_from else (table.day_column, lambda day: day)
+        for operator, day in ((">=", first_day), ("<", before)):
+            if day:
+                rows = rows.where(f"{column} {operator} {literal(bound(day))}")
+        return rows.select(*table.columns)
 
     @property
     def headers(self) -> DataFrame:

@@ -1,33 +1,33 @@
 """Parquet tables that change all together or not at all.
 
 Plain Parquet folders give no way to retry an append or to swap a partition safely. So every write
-goes to a folder of its own, `<table>/write_id=<id>/<day column>=<day>/`, and counts only once a
-small file in `_commits/` lists it. What a failed attempt leaves behind is never listed, a retried
-load finds itself in the list and stops, and a rewrite retires old folders without touching them.
+is a partition of its own, `<table>/<day column>=<day>/write_id=<id>/`, and counts only once a marker
+in `commits/` names it. A marker names what its own commit adds and retires, and nothing else. What
+a failed attempt leaves behind is never named, and a retried load finds its marker and stops.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.sql import named
+from tillstream.functions.sql import named, one_of
 from tillstream.model import Table, ddl, table_named
 from tillstream.session import configure, in_parallel
 from tillstream.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-_SMALL_WRITE_BYTES = 32 << 20
-_SMALL_WRITE_TASKS = 32
+COMMITS = "commits"
 
 # Day partitions are named by their ISO date, and the one for rows without a day by None.
 Days = Collection[str | None]
@@ -50,41 +50,74 @@ def days_of(rows: DataFrame, day: str) -> set[str | None]:
 
 
 def folder_day(folder: str) -> str | None:
-    day = folder.partition("/")[2].partition("=")[2]
+    day = folder.rpartition("/")[0].partition("=")[2]
     return None if day in ("", NULL_PARTITION) else day
 
 
-def _resolve(table: Table | str) -> Table:
-    return table_named(table) if isinstance(table, str) else table
+def folder_of_row(table: Table) -> str:
+    """SQL for the folder that a stored row lies in. It reads only partition columns, so filters on it prune."""
+    day = f"'{table.day_column}=', coalesce(string({table.day_column}), '{NULL_PARTITION}'), '/', "
+    return f"concat({day if table.day_column else ''}'write_id=', write_id)"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables as one commit left them. Later commits do not affect it."""
+    """The tables as one commit left them. Later commits do not affect it.
+
+    `tables` has the folders of each table, with the commit that added them. `columns` has their columns.
+    """
 
     spark: SparkSession
     root: str
     version: int = 0
-    tables: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, dict[str, int]] = field(default_factory=dict)
+    columns: dict[str, dict[str, str]] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
+    def after(self, markers: list[dict]) -> Snapshot:
+        tables = {name: dict(folders) for name, folders in self.tables.items()}
+        columns, loads = dict(self.columns), dict(self.loads)
+        for version, marker in enumerate(markers, self.version + 1):
+            loads.update(marker["loads"])
+            for change in marker["changes"]:
+                name, folders = change["table"], tables.setdefault(change["table"], {})
+                for folder in change["retired"]:
+                    del folders[folder]
+                folders.update(dict.fromkeys(change["added"], version))
+                columns[name] = {**columns.get(name, {}), **change["columns"]}
+        return Snapshot(self.spark, self.root, self.version + len(markers), tables, columns, loads)
+
     def has(self, load: Load) -> bool:
         return self.loads.get(load.source, -1) >= load.number
 
-    def folders(self, table: Table, days: Days | None = None) -> list[str]:
-        return [folder for folder in self.tables.get(table.name, []) if days is None or folder_day(folder) in days]
+    def widened(self, table: Table) -> Table:
+        """A table with the columns that it has gained here too. A rewrite must use this, to lose none."""
+        return table.plus(self.columns.get(table.name, {}))
+
+    def folders(self, table: Table, days: Days | None = None, since: int = 0) -> list[str]:
+        """The folders of a table or of some of its days; with `since`, those added after that commit."""
+        listed = self.tables.get(table.name, {}).items()
+        return [folder for folder, version in listed if version > since and (days is None or folder_day(folder) in days)]
+
+    def days_between(self, table: Table, first_day: date | None, before: date | None) -> Days | None:
+        """The stored days from one up to but excluding the other. Without bounds, None, which stands for all."""
+        if not (first_day or before):
+            return None
+        days = set(map(folder_day, self.folders(table))) - {None}
+        return {day for day in days if str(first_day or "") <= day and (not before or day < str(before))}
 
     def folders_where(self, table: Table, condition: str) -> list[str]:
         """The folders that hold at least one row meeting the condition."""
-        folders = self.folders(table)
-        matches = self._scan(table, folders).where(condition)
-        places = matches.selectExpr("write_id", f"string({table.day_column or 'NULL'})").distinct().collect()
-        found = {(f"write_id={write_id}", day) for write_id, day in places}
-        return [folder for folder in folders if (folder.partition("/")[0], folder_day(folder)) in found]
+        return self.folders_with(table, lambda rows: rows.where(condition))
+
+    def folders_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The folders that hold at least one of the rows that `select` keeps."""
+        matches = select(self._scan(table, self.folders(table)))
+        return sorted(folder for (folder,) in matches.selectExpr(folder_of_row(table)).distinct().collect())
 
     def read(self, table: Table | str, days: Days | None = None) -> DataFrame:
         """A table, or some of its days; other days are not even listed."""
-        table = _resolve(table)
+        table = self.widened(table_named(table)) if isinstance(table, str) else table
         return self.read_folders(table, self.folders(table, days))
 
     def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
@@ -96,8 +129,9 @@ class Snapshot:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         base = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", base)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+        days = sorted({f"{base}/{folder}".rpartition("/")[0] for folder in folders})
+        files = self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*days)
+        return files.where(one_of(folder_of_row(table), folders))
 
 
 class _Write(NamedTuple):
@@ -118,12 +152,12 @@ class Update:
         self._cached: list[DataFrame] = []
 
     def create(self, table: Table) -> None:
-        """Add a table without rows, if it is missing."""
-        if table.name not in self.stored.tables:
+        """Add a table without rows if it is missing, or else the columns that it lacks. Stored rows read null there."""
+        if not table.columns.keys() <= self.stored.columns.get(table.name, {}).keys():
             self.created.append(table)
 
     def append(self, table: Table | str, rows: DataFrame) -> None:
-        self.replace_folders(_resolve(table), rows, ())
+        self.replace_folders(table_named(table) if isinstance(table, str) else table, rows, ())
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Put rows in the place of a whole table, or of some of its days."""
@@ -157,23 +191,26 @@ class Warehouse:
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self._latest = Snapshot(spark, self.folder.root)
+        self._own_folders: set[str] = set()
 
     def snapshot(self) -> Snapshot:
-        """The latest commit, found in steps that double and then halve, without listing them all."""
-        version, step = self._latest.version, 1
-        while step:
-            if self.folder.exists(_commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._latest.version:
-            listed = json.loads(self.folder.read_text(_commit_file(version)))
-            self._latest = Snapshot(self.spark, self.folder.root, version, **listed)
-        return self._latest
+        """The latest commit. Only the markers that are new since the last call are read."""
+        latest, markers = self._latest, []
+        while self.folder.exists(marker := _marker_file(latest.version + len(markers) + 1)):
+            markers.append(json.loads(self.folder.read_text(marker)))
+        if markers:
+            latest = self._latest = latest.after(markers)
+        return latest
 
     def read(self, table: Table | str, days: Days | None = None) -> DataFrame:
         return self.snapshot().read(table, days)
 
+    def first_attempt(self, load: Load, **choices: object) -> dict:
+        """The choices, such as a load time, that the first attempt at a load made. They are stored before it writes."""
+        note = f"attempts/{hashlib.sha256(json.dumps(load).encode()).hexdigest()}.json"
+        self.folder.create_text(note, json.dumps(choices))
+        return json.loads(self.folder.read_text(note))
+
     @contextmanager
     def update(self, load: Load | None = None) -> Iterator[Update]:
         """Write and commit what the block asks for, unless it fails or `load` is in already."""
@@ -187,36 +224,51 @@ class Warehouse:
             update.release()
 
     def write_files(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows to a new, still unlisted folder, and name its partitions."""
-        write = f"write_id={uuid.uuid4().hex}"
-        writer = _clustered(table, _conformed(table, rows)).write
-        if not table.day_column:
-            writer.parquet(self.folder.path(f"{table.name}/{write}"))
-            return [write]
-        writer.partitionBy(table.day_column).parquet(self.folder.path(f"{table.name}/{write}"))
-        return [f"{write}/{name}" for name in self.folder.names(f"{table.name}/{write}") if "=" in name]
+        """Write rows to new partitions that no marker names yet, and return their folders."""
+        # The letter keeps Spark from taking an id for a number.
+        rows = _clustered(table, _conformed(table, rows)).withColumn("write_id", F.lit(f"w{uuid.uuid4().hex}"))
+        written = Observation()
+        # Dynamic mode stages each job apart, so that several can write to a table. The id is new: nothing is replaced.
+        writer = rows.observe(written, *named(folders=f"collect_set({folder_of_row(table)})")).write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*filter(None, [table.day_column]), "write_id").parquet(self.folder.path(table.name))
+        folders = sorted(written.get["folders"])
+        self._own_folders.update(f"{table.name}/{folder}" for folder in folders)
+        return folders
+
+    def clear_superseded(self, table: Table) -> list[str]:
+        """Remove the folders that no longer count, if this object wrote them. Call it only while no job uses the table.
+
+        What other runs wrote is never removed. The paths of those folders are returned, for their owner to expire.
+        """
+        current = {f"{table.name}/{folder}" for folder in self.snapshot().folders(table)}
+        superseded = set(self.folder.matching(f"{table.name}/{'*/' if table.day_column else ''}write_id=w*")) - current
+        for folder in superseded & self._own_folders:
+            self.folder.remove(folder)
+        return sorted(map(self.folder.path, superseded - self._own_folders))
 
     def _commit(self, update: Update, written: list[list[str]]) -> None:
-        """List the new folders on top of the latest commit; start over if another job was quicker."""
+        """Put the next marker in place; start over if another job was quicker."""
         load = update.load
+        steps = [(table, [], ()) for table in update.created]
+        steps += [(write.table, added, write.retires) for write, added in zip(update.writes, written, strict=True)]
         while True:
-            latest = self.snapshot()
+            latest, changes = self.snapshot(), []
             if load and latest.has(load):
                 return
-            tables = {**{table.name: [] for table in update.created}, **latest.tables}
-            for (table, _, retires), added in zip(update.writes, written, strict=True):
-                listed = tables.get(table.name, [])
-                if not retires.issubset(listed):
+            for table, added, retired in steps:
+                if not latest.tables.get(table.name, {}).keys() >= set(retired):
                     raise ConcurrentRewriteError(f"table {table.name} was rewritten by another job")
-                tables[table.name] = [folder for folder in listed if folder not in retires] + added
-            loads = {**latest.loads, load.source: load.number} if load else latest.loads
-            text = json.dumps({"tables": tables, "loads": loads}, indent=1)
-            if self.folder.create_text(_commit_file(latest.version + 1), text):
+                known = latest.columns.get(table.name, {})
+                columns = {name: kind for name, kind in table.columns.items() if name not in known}
+                changes.append({"table": table.name, "added": added, "retired": sorted(retired), "columns": columns})
+            marker = json.dumps({"loads": dict([load] if load else []), "changes": changes})
+            if self.folder.create_text(_marker_file(latest.version + 1), marker):
                 return
 
 
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+def _marker_file(version: int) -> str:
+    return f"{COMMITS}/{version:012d}.json"
 
 
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
@@ -234,14 +286,5 @@ def _clustered(table: Table, rows: DataFrame) -> DataFrame:
     through neighbouring files.
     """
     order = [table.day_column, *table.cluster_by] if table.day_column else list(table.cluster_by)
-    if table.day_column and _estimated_bytes(rows) <= _SMALL_WRITE_BYTES:
-        # Opening one file per day is all the work here, and adaptive execution would leave it to one task.
-        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, _SMALL_WRITE_TASKS)
-        return rows.repartition(tasks, table.day_column).sortWithinPartitions(*order)
     ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(*order, "_origin")
     return ranged.drop("_origin").sortWithinPartitions(*order)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """Catalyst's estimate, which errs on the large side for anything it cannot measure."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -2,6 +2,6 @@
 
 None of them may drop an event for being late, and clocks that run years ahead must not push others
 out, so none uses a watermark. Without one, Spark's state store could never let anything go. The jobs
-keep their state in warehouse tables instead, mostly by day, so that a micro-batch reads only the days
-it touches, and commit that state together with their results.
+keep their state in warehouse tables instead, and commit it together with their results. A micro-batch
+looks up the keys and days that it touches, and appends the rows that change; it rewrites nothing.
 """

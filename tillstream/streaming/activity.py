@@ -9,28 +9,22 @@ from tillstream.functions.sql import all_present, named
 from tillstream.ingest.parsing import accepted_events
 from tillstream.model import Table
 from tillstream.operators.groups import union_all
-from tillstream.operators.incremental import accumulate, add_unseen, append_compacting
+from tillstream.operators.incremental import KeyedTable, add_unseen
 from tillstream.operators.joins import lookup
 from tillstream.sources.warehouse import Update, days_of
 from tillstream.streaming.jobs import LiveJob
-from tillstream.streaming.microbatch import first_deliveries
+from tillstream.streaming.microbatch import SEEN_MESSAGES, first_deliveries
 
 
 def _by_window(name: str, columns: dict[str, str], *cluster_by: str) -> Table:
     return Table(name, columns, cluster_by, day_column="window_day", day_from="to_date(window_start)")
 
 
-HOURLY_ACTIVITY = _by_window(
+HOURLY_ACTIVITY = KeyedTable(
     "hourly_activity",
-    {
-        "window_start": "timestamp",
-        "platform": "string",
-        "events": "bigint",
-        "users": "bigint",
-        "cart_adds": "bigint",
-        "late_events": "bigint",
-    },
-    "window_start",
+    {"window_start": "timestamp", "platform": "string"},
+    {"events": "bigint", "users": "bigint", "cart_adds": "bigint", "late_events": "bigint"},
+    day_from="to_date(window_start)",
 )
 HOURLY_USERS = _by_window(
     "hourly_user", {"window_start": "timestamp", "platform": "string", "user_id": "string"}, "window_start"
@@ -46,36 +40,25 @@ LATE_ACTIVITY = Table(
         "platform": "string",
     },
     cluster_by=("timestamp",),
+    day_column="publish_day",
+    day_from="to_date(publish_time)",
 )
-LOGIN_WINDOWS = _by_window(
+LOGIN_WINDOWS = KeyedTable(
     "login_window",
-    {
-        "ip_address": "string",
-        "window_start": "timestamp",
-        "users": "bigint",
-        "logins": "bigint",
-        "first_login": "timestamp",
-        "last_login": "timestamp",
-    },
-    "ip_address",
+    {"ip_address": "string", "window_start": "timestamp"},
+    {"users": "bigint", "logins": "bigint", "first_login": "timestamp", "last_login": "timestamp"},
+    day_from="to_date(window_start)",
 )
 LOGIN_USERS = _by_window(
     "login_user", {"ip_address": "string", "window_start": "timestamp", "user_id": "string"}, "ip_address"
 )
 # One row per visit and client session. The rare visit of more than a day is filed under no day, so
 # that every other one is found within a day of its events.
-VISIT_SESSIONS = Table(
+VISIT_SESSIONS = KeyedTable(
     "visit_session",
-    {
-        "user_id": "string",
-        "started_at": "timestamp",
-        "ended_at": "timestamp",
-        "session_id": "string",
-        "events": "bigint",
-        "cart_adds": "bigint",
-    },
-    cluster_by=("user_id", "started_at"),
-    day_column="visit_day",
+    {"user_id": "string", "started_at": "timestamp", "ended_at": "timestamp", "session_id": "string"},
+    {"events": "bigint", "cart_adds": "bigint"},
+    found_by=["user_id"],
     day_from="IF(ended_at > started_at + INTERVAL 1 DAY, NULL, to_date(started_at))",
 )
 
@@ -93,13 +76,14 @@ class ActivityWindows(LiveJob):
     An event published over two hours after it happened is counted apart and kept in a side table.
     """
 
+    TABLES = (SEEN_MESSAGES, LATE_ACTIVITY, HOURLY_USERS, HOURLY_ACTIVITY)
     IS_LATE = "publish_time > timestamp + INTERVAL 2 HOURS"
 
     def apply(self, messages: DataFrame, update: Update) -> None:
         events = _new_activity(messages, update, "true", "activity_type", "metadata.platform").select(
             "*", *named(window_start="date_trunc('hour', timestamp)", is_late=self.IS_LATE)
         )
-        append_compacting(update, LATE_ACTIVITY, events.where("is_late"))
+        update.append(LATE_ACTIVITY, events.where("is_late"))
         users = events.where("NOT is_late AND user_id IS NOT NULL").select(*HOURLY_USERS.columns).distinct()
         changes = [
             events.selectExpr(
@@ -110,15 +94,16 @@ class ActivityWindows(LiveJob):
             ),
             add_unseen(update, HOURLY_USERS, users).selectExpr("*", "1 AS users"),
         ]
-        accumulate(update, HOURLY_ACTIVITY, union_all(changes), ["window_start", "platform"])
+        HOURLY_ACTIVITY.accumulate(update, union_all(changes))
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(HOURLY_ACTIVITY).select(*HOURLY_ACTIVITY.columns)
+        return HOURLY_ACTIVITY.read(self.warehouse.snapshot())
 
 
 class LoginBursts(LiveJob):
     """The addresses that log in to ten or more accounts within a window of ten minutes, sliding by five."""
 
+    TABLES = (SEEN_MESSAGES, LOGIN_USERS, LOGIN_WINDOWS)
     MIN_USERS = 10
 
     def apply(self, messages: DataFrame, update: Update) -> None:
@@ -132,22 +117,16 @@ class LoginBursts(LiveJob):
             logins.selectExpr("*", "1 AS logins", "timestamp AS first_login", "timestamp AS last_login"),
             add_unseen(update, LOGIN_USERS, users).selectExpr("*", "1 AS users"),
         ]
-        accumulate(
-            update,
-            LOGIN_WINDOWS,
-            union_all(changes),
-            ["ip_address", "window_start"],
-            first_login="min",
-            last_login="max",
-        )
+        LOGIN_WINDOWS.accumulate(update, union_all(changes), first_login="min", last_login="max")
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(LOGIN_WINDOWS).where(f"users >= {self.MIN_USERS}").select(*LOGIN_WINDOWS.columns)
+        return LOGIN_WINDOWS.read(self.warehouse.snapshot()).where(f"users >= {self.MIN_USERS}")
 
 
 class UserVisits(LiveJob):
     """Each user's visits, which end after more than 30 idle minutes. A late event can join two into one."""
 
+    TABLES = (SEEN_MESSAGES, VISIT_SESSIONS)
     IDLE_MINUTES = 30
 
     def apply(self, messages: DataFrame, update: Update) -> None:
@@ -165,8 +144,8 @@ class UserVisits(LiveJob):
             "1L AS events",
             f"bigint({_IS_CART_ADD}) AS cart_adds",
         )
-        stored = update.stored.read(VISIT_SESSIONS, nearby).select(*VISIT_SESSIONS.columns)
-        update.replace(VISIT_SESSIONS, self._merged(union_all([stored, moments])), nearby)
+        stored = update.keep(VISIT_SESSIONS.find(update, events, nearby))
+        VISIT_SESSIONS.swap(update, stored, self._merged(union_all([stored, moments])))
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         """Join each user's spans of time that are no more than the idle time apart.
@@ -194,7 +173,7 @@ class UserVisits(LiveJob):
 
     def result(self) -> DataFrame:
         return (
-            self.warehouse.read(VISIT_SESSIONS)
+            VISIT_SESSIONS.read(self.warehouse.snapshot())
             .groupBy("user_id", "started_at", "ended_at")
             .agg(*named(events="sum(events)", cart_adds="sum(cart_adds)", client_sessions="count(session_id)"))
         )

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.sources.messages import BATCH_BYTES
-from tillstream.sources.warehouse import Update, Warehouse
+from tillstream.model import Table
+from tillstream.operators.incremental import KeyedTable
+from tillstream.sources.warehouse import Update, Warehouse, folder_day
 from tillstream.streaming.microbatch import start_stream
 
 
 class LiveJob(ABC):
-    """Folds each micro-batch of messages into tables. Give every job a warehouse folder of its own."""
+    """Folds each micro-batch of messages into its `TABLES`. Give every job a warehouse folder of its own."""
 
-    # How much input a micro-batch should take at most; None if the job needs all there is in one.
-    BATCH_BYTES: int | None = BATCH_BYTES
+    TABLES: tuple[Table | KeyedTable, ...]
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -33,3 +34,14 @@ class LiveJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's answer as of its latest commit."""
+
+    def tidy(self) -> None:
+        """Gather up the days that several batches have written to. Run it now and then; it changes no result."""
+        with self.warehouse.update() as update:
+            for state in self.TABLES:
+                table = state.table if isinstance(state, KeyedTable) else state
+                days = {day for day, count in Counter(map(folder_day, update.stored.folders(table))).items() if count > 1}
+                if days and table is state:
+                    update.replace(table, update.stored.read(table, days), days)
+                elif days:
+                    state.tidy(update, days)

@@ -9,53 +9,45 @@ from tillstream.functions.sql import all_present, cents, named
 from tillstream.ingest.parsing import accepted_events
 from tillstream.model import Table
 from tillstream.operators.groups import last_row, union_all
-from tillstream.operators.incremental import accumulate, append_compacting
+from tillstream.operators.incremental import KeyedTable
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import nearest_linked
 from tillstream.plans.entities import pairs
 from tillstream.sources.warehouse import Update, Warehouse, days_of
 from tillstream.streaming.jobs import LiveJob
 
-_EVENT = {"order_id": "string", "publish_time": "timestamp", "message_id": "bigint", "status": "string"}
-_NEWEST = ("publish_time", "message_id")
+_ORDER = {"order_id": "string"}
+_SENT = {"publish_time": "timestamp", "message_id": "bigint"}
 
-# Each event that was its order's newest when it came.
-ORDER_VERSIONS = Table(
-    "order_version",
-    {**_EVENT, "order_date": "date", "units": "bigint", "amount": "decimal(38, 2)"},
-    cluster_by=("order_id",),
+NEWEST_EVENTS = KeyedTable(
+    "newest_order_event",
+    _ORDER,
+    {**_SENT, "status": "string", "order_date": "date", "units": "decimal(38, 0)", "total_amount": "double"},
 )
-ORDER_TOTALS = Table(
+ORDER_TOTALS = KeyedTable(
     "order_total",
-    {"order_date": "date", "status": "string", "orders": "bigint", "units": "bigint", "amount": "decimal(38, 2)"},
-    cluster_by=("order_date", "status"),
+    {"order_date": "date", "status": "string"},
+    {"orders": "bigint", "units": "decimal(38, 0)", "amount": "decimal(38, 2)"},
 )
-ORDER_EVENTS = Table("order_event", _EVENT, cluster_by=("order_id",))
+ORDER_EVENTS = KeyedTable("order_event", {**_ORDER, **_SENT}, {"status": "string"}, found_by=_ORDER)
 # The orders that had not shipped by their deadline, as far as is known; it may not have passed yet.
-UNSHIPPED_ORDERS = Table(
-    "unshipped_order",
-    {"order_id": "string", "pending_at": "timestamp", "last_status": "string", "resolved_at": "timestamp"},
-    cluster_by=("pending_at",),
+UNSHIPPED_ORDERS = KeyedTable(
+    "unshipped_order", _ORDER, {"pending_at": "timestamp", "last_status": "string", "resolved_at": "timestamp"}
 )
+# The greatest publish time of each batch.
 TOPIC_CLOCK = Table("topic_clock", {"publish_time": "timestamp"}, cluster_by=("publish_time",))
-PLACED_ORDERS = Table(
+PLACED_ORDERS = KeyedTable(
     "placed_order",
-    {"customer_id": "string", "ordered_at": "timestamp", "message_id": "bigint", "order_id": "string"},
-    cluster_by=("customer_id",),
-    day_column="order_day",
+    {"customer_id": "string", "ordered_at": "timestamp", "message_id": "bigint"},
+    _ORDER,
+    found_by=["customer_id"],
     day_from="to_date(ordered_at)",
 )
-CART_MATCHES = Table(
+CART_MATCHES = KeyedTable(
     "cart_match",
-    {
-        "user_id": "string",
-        "added_at": "timestamp",
-        "order_id": "string",
-        "customer_id": "string",
-        "ordered_at": "timestamp",
-    },
-    cluster_by=("user_id",),
-    day_column="cart_day",
+    {"user_id": "string", "added_at": "timestamp"},
+    {"order_id": "string", "customer_id": "string", "ordered_at": "timestamp"},
+    found_by=["user_id"],
     day_from="to_date(added_at)",
 )
 
@@ -65,32 +57,41 @@ def _order_events(messages: DataFrame) -> DataFrame:
 
 
 class OrderTotals(LiveJob):
-    """Orders, units and amounts by order date and status. A newer event withdraws what the older added."""
+    """Orders, units and amounts by order date and status. A newer event withdraws what the older added.
+
+    An amount too large to be added up as exact money must not stop the stream. Its order counts without
+    it, and is listed by `set_aside` until a newer event corrects it.
+    """
+
+    TABLES = (NEWEST_EVENTS, ORDER_TOTALS)
+    IS_TOO_LARGE = "abs(total_amount) >= 1e30"
 
     def apply(self, messages: DataFrame, update: Update) -> None:
+        units = "aggregate(items, CAST(0 AS decimal(38, 0)), (units, item) -> units + coalesce(item.quantity, 0))"
         events = _order_events(messages).selectExpr(
-            *_EVENT,
-            "order_date",
-            "aggregate(items, 0L, (units, item) -> units + coalesce(item.quantity, 0)) AS units",
-            f"{cents('total_amount')} AS amount",
+            *_ORDER, *_SENT, "status", "order_date", "total_amount", f"{units} AS units"
         )
-        newest = update.keep(last_row(events, ["order_id"], _NEWEST))
-        stored = update.stored.read(ORDER_VERSIONS).join(newest.select("order_id"), "order_id", "left_semi")
-        counted = last_row(stored, ["order_id"], _NEWEST).selectExpr("order_id", "struct(*) AS old")
+        newest = update.keep(last_row(events, [*_ORDER], [*_SENT]))
+        counted = NEWEST_EVENTS.find(update, newest).selectExpr("order_id", "struct(*) AS old")
         winners = update.keep(
             newest.join(counted, "order_id", "left").where(
                 "old IS NULL OR (publish_time, message_id) > (old.publish_time, old.message_id)"
             )
         )
-        withdrawn = winners.where("old IS NOT NULL").selectExpr(
-            "old.order_date", "old.status", "-1 AS orders", "-old.units AS units", "-old.amount AS amount"
+        signed = union_all(
+            [winners.selectExpr("*", "1 AS orders"), winners.where("old IS NOT NULL").selectExpr("old.*", "-1 AS orders")]
         )
-        changes = union_all([winners.selectExpr("*", "1 AS orders"), withdrawn])
-        accumulate(update, ORDER_TOTALS, changes, ["order_date", "status"], keep="orders > 0")
-        append_compacting(update, ORDER_VERSIONS, winners)
+        amount = cents(f"IF({self.IS_TOO_LARGE}, NULL, orders * total_amount)")
+        changes = signed.selectExpr("order_date", "status", "orders", "orders * units AS units", f"{amount} AS amount")
+        ORDER_TOTALS.accumulate(update, changes, keep="orders > 0")
+        NEWEST_EVENTS.put(update, winners)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(ORDER_TOTALS)
+        return ORDER_TOTALS.read(self.warehouse.snapshot()).withColumn("units", F.col("units").try_cast("bigint"))
+
+    def set_aside(self) -> DataFrame:
+        """The newest events of the orders whose amount is not in the totals."""
+        return NEWEST_EVENTS.read(self.warehouse.snapshot()).where(self.IS_TOO_LARGE)
 
 
 class StalledOrders(LiveJob):
@@ -99,12 +100,12 @@ class StalledOrders(LiveJob):
     Time is the greatest publish time that the topic has shown. Each batch judges its own orders anew.
     """
 
+    TABLES = (ORDER_EVENTS, UNSHIPPED_ORDERS, TOPIC_CLOCK)
     DEADLINE = "pending_at + INTERVAL 72 HOURS"
 
     def apply(self, messages: DataFrame, update: Update) -> None:
-        events = update.keep(_order_events(messages).select(*_EVENT).distinct())
-        touched = events.select("order_id").distinct()
-        known = union_all([lookup(update.stored.read(ORDER_EVENTS), touched, ["order_id"], "left_semi"), events])
+        events = update.keep(_order_events(messages).select(*_ORDER, *_SENT, "status").distinct())
+        known = update.keep(union_all([ORDER_EVENTS.find(update, events), events]))
         unshipped = (
             known.groupBy("order_id")
             .agg(
@@ -121,24 +122,23 @@ class StalledOrders(LiveJob):
             .groupBy("order_id", "pending_at", "resolved_at")
             .agg(*named(last_status="max(struct(publish_time, message_id, status)).status"))
         )
-        untouched = update.stored.read(UNSHIPPED_ORDERS).join(touched, "order_id", "left_anti")
-        times = union_all([update.stored.read(TOPIC_CLOCK), messages.select("publish_time")])
-        append_compacting(update, ORDER_EVENTS, events)
-        update.replace(UNSHIPPED_ORDERS, union_all([untouched, judged]))
-        update.replace(TOPIC_CLOCK, times.agg(*named(publish_time="max(publish_time)")))
+        ORDER_EVENTS.put(update, events)
+        UNSHIPPED_ORDERS.swap(update, UNSHIPPED_ORDERS.find(update, events), judged)
+        update.append(TOPIC_CLOCK, messages.agg(*named(publish_time="max(publish_time)")))
 
     def result(self) -> DataFrame:
         stored = self.warehouse.snapshot()
-        return stored.read(UNSHIPPED_ORDERS).where(F.expr(self.DEADLINE) <= stored.read(TOPIC_CLOCK).scalar())
+        now = stored.read(TOPIC_CLOCK).agg(F.max("publish_time")).scalar()
+        return UNSHIPPED_ORDERS.read(stored).where(F.expr(self.DEADLINE) <= now)
 
 
 class CartToOrder(LiveJob):
     """Each cart addition with the first pending order that a linked customer placed within the hour after it.
 
-    Both sides are kept by day. A batch matches again the days on which it adds to a cart, and those
-    on which one of its orders could follow an addition.
+    A batch matches its own additions, and again the recent ones of the users whose customers order in it.
     """
 
+    TABLES = (PLACED_ORDERS, CART_MATCHES)
     WITHIN = "INTERVAL 60 MINUTES"
 
     def __init__(self, warehouse: Warehouse, bridge: DataFrame):
@@ -161,21 +161,26 @@ class CartToOrder(LiveJob):
                 "message_id",
                 "order_id",
             )
+            .distinct()
         )
         days = days_of(events, f"explode(array(date(at), date(IF(is_order, at - {self.WITHIN}, at))))")
         if not days:
             return
-        order_days = days_of(events, "explode(sequence(date_sub(at, 1), date_add(at, 1)))")
+        added = events.where("NOT is_order").select("user_id", "at")
         placed = events.where("is_order").withColumnRenamed("at", "ordered_at")
-        orders = union_all([update.stored.read(PLACED_ORDERS, order_days), placed]).selectExpr(
+        buyers = lookup(self.links, placed.select("customer_id").distinct(), ["customer_id"], "left_semi")
+        stored = update.keep(CART_MATCHES.find(update, union_all([added, buyers]), days))
+        additions = update.keep(union_all([stored.selectExpr("user_id", "added_at AS at"), added]).distinct())
+
+        links = update.keep(lookup(self.links, additions.select("user_id").distinct(), ["user_id"], "left_semi"))
+        order_days = days_of(events, "explode(sequence(date_sub(at, 1), date_add(at, 1)))")
+        orders = union_all([PLACED_ORDERS.find(update, links, order_days), placed]).selectExpr(
             "customer_id", "ordered_at AS at", "struct(ordered_at, message_id, order_id, customer_id) AS value"
         )
-        stored = update.stored.read(CART_MATCHES, days).selectExpr("user_id", "added_at AS at")
-        additions = update.keep(union_all([stored, events.where("NOT is_order").select("user_id", "at")]).distinct())
-        following = nearest_linked(additions, orders, self.links, "user_id", "customer_id", forward=True)
+        following = nearest_linked(additions, orders, links, "user_id", "customer_id", forward=True)
         matches = additions.join(following.where(f"value.ordered_at <= at + {self.WITHIN}"), ["user_id", "at"], "left")
-        append_compacting(update, PLACED_ORDERS, placed)
-        update.replace(CART_MATCHES, matches.selectExpr("user_id", "at AS added_at", "value.*"), days)
+        PLACED_ORDERS.put(update, placed)
+        CART_MATCHES.swap(update, stored, matches.selectExpr("user_id", "at AS added_at", "value.*"))
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(CART_MATCHES).select(*CART_MATCHES.columns)
+        return CART_MATCHES.read(self.warehouse.snapshot())

@@ -8,46 +8,44 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.sql import all_present, named, total
 from tillstream.ingest.parsing import accepted_events
 from tillstream.maintenance.derived import COUNTED_MOVEMENTS
-from tillstream.model import MOVEMENT_COLUMNS, Table
-from tillstream.operators.groups import first_row
-from tillstream.operators.incremental import accumulate, add_unseen, append_compacting
+from tillstream.model import EVENT_SHAPES, MOVEMENT_COLUMNS, Table
+from tillstream.operators.groups import first_row, union_all
+from tillstream.operators.incremental import KeyedTable, add_unseen
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import movements
-from tillstream.sources.warehouse import Load, Update, Warehouse
+from tillstream.sources.warehouse import Load, Update, Warehouse, days_of, folder_day
 from tillstream.streaming.jobs import LiveJob
 
-_PLACE = ("product_id", "warehouse_id")
+_PLACE = {"product_id": "string", "warehouse_id": "string"}
+_SENT = {"publish_time": "timestamp", "message_id": "bigint"}
 
-STOCK_LEVELS = Table(
+STOCK_LEVELS = KeyedTable(
     "stock_level",
-    {
-        "product_id": "string",
-        "warehouse_id": "string",
-        "opening": "bigint",
-        "on_hand": "bigint",
-        "new_movements": "bigint",
-        "last_movement": "timestamp",
-    },
-    cluster_by=_PLACE,
+    _PLACE,
+    {"opening": "bigint", "on_hand": "bigint", "new_movements": "bigint", "last_movement": "timestamp"},
 )
-STOCK_ALERTS = Table(
+# Each message that was its movement's earliest when it came. The movements of the history have none.
+EARLIEST_MESSAGES = Table(
+    "earliest_message", {**EVENT_SHAPES["inventory"], **_SENT}, tuple(_PLACE), "event_day", "to_date(timestamp)"
+)
+STOCK_CHANGES = KeyedTable(
+    "stock_change", {**_PLACE, **_SENT}, {"quantity_change": "bigint"}, _PLACE, "to_date(publish_time)"
+)
+STOCK_ALERTS = KeyedTable(
     "low_stock_alert",
-    {
-        "message_id": "bigint",
-        "publish_time": "timestamp",
-        "product_id": "string",
-        "warehouse_id": "string",
-        "balance_before": "bigint",
-        "balance_after": "bigint",
-    },
-    cluster_by=("publish_time",),
+    {**_PLACE, **_SENT},
+    {"balance_before": "bigint", "balance_after": "bigint"},
+    _PLACE,
+    "to_date(publish_time)",
 )
 
 
 class StockLevels(LiveJob):
     """The stock of each product in each warehouse. `inventory` is read at the first start only."""
 
+    TABLES = (COUNTED_MOVEMENTS, STOCK_LEVELS)
+
     def __init__(self, warehouse: Warehouse, inventory: DataFrame):
         super().__init__(warehouse)
         self.inventory = inventory
@@ -57,49 +55,80 @@ class StockLevels(LiveJob):
             history = movements(self.inventory)
             balance = total("quantity_change")
             levels = named(opening=balance, on_hand=balance, new_movements="0", last_movement="max(timestamp)")
-            update.append(COUNTED_MOVEMENTS, history)
-            update.append(STOCK_LEVELS, history.groupBy(*_PLACE).agg(*levels))
+            self._remember(history, update)
+            STOCK_LEVELS.put(update, history.groupBy(*_PLACE).agg(*levels))
         return super().start(messages, checkpoint, interval)
 
+    def _remember(self, history: DataFrame, update: Update) -> None:
+        update.append(COUNTED_MOVEMENTS, history)
+
     def apply(self, messages: DataFrame, update: Update) -> None:
-        self._book(accepted_events(messages, "inventory").select(*MOVEMENT_COLUMNS).distinct(), update)
+        events = accepted_events(messages, "inventory").select(*MOVEMENT_COLUMNS).distinct()
+        self._book(add_unseen(update, COUNTED_MOVEMENTS, events), update)
 
-    def _book(self, events: DataFrame, update: Update) -> DataFrame:
-        """Add the movements that were not counted before to the levels, and return them."""
-        fresh = add_unseen(update, COUNTED_MOVEMENTS, events)
+    def _book(self, fresh: DataFrame, update: Update) -> DataFrame:
+        """Add movements to the levels, and return the levels of their places."""
         changes = fresh.selectExpr(
             *_PLACE, "quantity_change AS on_hand", "1 AS new_movements", "timestamp AS last_movement"
         )
-        accumulate(update, STOCK_LEVELS, changes, _PLACE, last_movement="max")
-        return fresh
+        return STOCK_LEVELS.accumulate(update, changes, last_movement="max")
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(STOCK_LEVELS)
+        return STOCK_LEVELS.read(self.warehouse.snapshot())
 
 
 class LowStockAlerts(StockLevels):
     """An alert for each event that takes a place's stock below five units.
 
-    Events apply in order of publish time and message id. Each batch is sorted so; across batches the
-    source has to keep that order, because an alert that was raised is never taken back.
+    Events apply in order of publish time and message id, in whatever order they arrive. A batch works out
+    the balances of its places from its earliest event on. While the source keeps that order, this only adds
+    alerts. An event that is older than some already applied can also correct or withdraw theirs.
     """
 
+    TABLES = (EARLIEST_MESSAGES, STOCK_LEVELS, STOCK_CHANGES, STOCK_ALERTS)
     THRESHOLD = 5
-    # Files that wait at the start need not be in publish order, so they are sorted as one batch.
-    BATCH_BYTES = None
 
-    def apply(self, messages: DataFrame, update: Update) -> None:
-        order = ["publish_time", "message_id"]
+    def _remember(self, history: DataFrame, update: Update) -> None:
+        update.append(EARLIEST_MESSAGES, history.selectExpr("*", *(f"NULL AS {name}" for name in _SENT)))
+
+    def _earliest(self, messages: DataFrame, update: Update) -> DataFrame:
+        """The events that are their movement's earliest so far, with the message that they displace, if any."""
         events = accepted_events(messages, "inventory").where(all_present(*_PLACE, "quantity_change"))
-        fresh = self._book(first_row(events.select(*MOVEMENT_COLUMNS, *order), MOVEMENT_COLUMNS, order), update)
-        moved = running(fresh, _PLACE, minute_slot("publish_time"), order, moved=("sum", "quantity_change"))
+        events = update.keep(first_row(events.select(*MOVEMENT_COLUMNS, *_SENT), MOVEMENT_COLUMNS, [*_SENT]))
+        known = update.stored.read(EARLIEST_MESSAGES, days_of(events, EARLIEST_MESSAGES.day))
+        known = known.groupBy(*MOVEMENT_COLUMNS).agg(*named(displaced="min(struct(publish_time, message_id))"))
+        earliest = update.keep(
+            lookup(events, known, MOVEMENT_COLUMNS, "left").where(
+                "displaced IS NULL OR (publish_time, message_id) < displaced"
+            )
+        )
+        update.append(EARLIEST_MESSAGES, earliest)
+        return earliest
+
+    def apply(self, messages: DataFrame, update: Update) -> None:
+        earliest, key = self._earliest(messages, update), [*_PLACE, *_SENT]
+        first_day = earliest.agg(*named(day="string(to_date(min(publish_time)))")).first().day
+        if first_day is None:
+            return
+        days = {day for day in map(folder_day, update.stored.folders(STOCK_CHANGES.table)) if day >= first_day}
+        stored = update.keep(STOCK_CHANGES.find(update, earliest, days))
+        displaced = earliest.where("displaced IS NOT NULL").select(*_PLACE, "displaced.*")
+        changes = union_all([stored.join(displaced, key, "left_anti"), earliest.select(*key, "quantity_change")])
+        STOCK_CHANGES.swap(update, stored, update.keep(changes))
+
+        # The changes lead up to the present level, so the balances are found by counting back from it.
+        booked = self._book(earliest.where("displaced IS NULL"), update).select(*_PLACE, "on_hand")
+        untouched = STOCK_LEVELS.find(update, displaced).join(booked, [*_PLACE], "left_anti")
+        levels = union_all([booked, untouched.select(*_PLACE, "on_hand")])
+        newest_first = [f"{name} DESC" for name in _SENT]
+        undone = running(changes, [*_PLACE], f"-{minute_slot('publish_time')}", newest_first, since=("sum", "quantity_change"))
         alerts = (
-            lookup(moved, update.stored.read(STOCK_LEVELS).select(*_PLACE, "on_hand"), _PLACE, "left")
-            .selectExpr("*", "coalesce(on_hand, 0) + moved AS balance_after")
-            .selectExpr("*", "balance_after - quantity_change AS balance_before")
+            lookup(undone, levels, [*_PLACE])
+            .selectExpr(*key, "on_hand - since AS balance_before", "on_hand - since + quantity_change AS balance_after")
             .where(f"balance_before >= {self.THRESHOLD} AND balance_after < {self.THRESHOLD}")
         )
-        append_compacting(update, STOCK_ALERTS, alerts)
+        STOCK_ALERTS.swap(update, STOCK_ALERTS.find(update, earliest, days), alerts)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(STOCK_ALERTS)
+        alerts = STOCK_ALERTS.read(self.warehouse.snapshot())
+        return alerts.select("message_id", "publish_time", *_PLACE, *STOCK_ALERTS.values)

@@ -6,25 +6,16 @@ from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import named
 from tillstream.ingest.parsing import judge_messages
-from tillstream.model import Table
 from tillstream.operators.groups import union_all
-from tillstream.operators.incremental import accumulate
+from tillstream.operators.incremental import KeyedTable
 from tillstream.sources.warehouse import Update
 from tillstream.streaming.jobs import LiveJob
-from tillstream.streaming.microbatch import first_deliveries
+from tillstream.streaming.microbatch import SEEN_MESSAGES, first_deliveries
 
-OUTCOMES = Table(
+OUTCOMES = KeyedTable(
     "message_outcome",
-    {
-        "hour_start": "timestamp",
-        "event_type": "string",
-        "outcome": "string",
-        "deliveries": "bigint",
-        "messages": "bigint",
-        "payload_bytes": "bigint",
-    },
-    cluster_by=("hour_start",),
-    day_column="publish_day",
+    {"hour_start": "timestamp", "event_type": "string", "outcome": "string"},
+    {"deliveries": "bigint", "messages": "bigint", "payload_bytes": "bigint"},
     day_from="to_date(hour_start)",
 )
 
@@ -32,6 +23,8 @@ OUTCOMES = Table(
 class MessageOutcomes(LiveJob):
     """Deliveries, distinct messages and bytes per publish hour, event type and outcome."""
 
+    TABLES = (SEEN_MESSAGES, OUTCOMES)
+
     def apply(self, messages: DataFrame, update: Update) -> None:
         delivered = update.keep(
             judge_messages(messages).selectExpr(
@@ -41,7 +34,7 @@ class MessageOutcomes(LiveJob):
         fresh = first_deliveries(update, delivered.drop("payload_bytes"))
         changes = union_all([delivered.selectExpr("*", "1 AS deliveries"), fresh.selectExpr("*", "1 AS messages")])
         changes = changes.select("*", *named(hour_start="date_trunc('hour', publish_time)"))
-        accumulate(update, OUTCOMES, changes, ["hour_start", "event_type", "outcome"])
+        OUTCOMES.accumulate(update, changes)
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(OUTCOMES).select(*OUTCOMES.columns)
+        return OUTCOMES.read(self.warehouse.snapshot())
