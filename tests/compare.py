@@ -8,6 +8,15 @@ import duckdb
 
 from tillstream.expected import expected_sql
 
+# The columns and types that each query promises.
+RESULT_COLUMNS = dict(
+    line.split(": ", 1) for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
+
+def assert_promised_columns(result, query):
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == RESULT_COLUMNS[query.__name__]
+
 
 def duck(data_dir):
     """A DuckDB connection with a data folder's tables as views."""

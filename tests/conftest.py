@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,32 @@ from tests.awkward_data import write_awkward_data
 from tillstream.session import get_session
 from tillstream.sources.warehouse import Warehouse
 
+_OUTCOMES = {}
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a test that is marked `side_by_side` when the first is due.
+
+    On small tables, one Spark job leaves most cores idle. Each case gets a `tmp_path` and `warehouse`
+    of its own; its other fixtures must be ones that the cases can share.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if pyfuncitem not in _OUTCOMES:
+        test, shared = pyfuncitem.function, pyfuncitem.funcargs
+        with ThreadPoolExecutor(5) as pool:
+            for number, case in enumerate(case for case in pyfuncitem.session.items if case.function is test):
+                given = {**shared, **case.callspec.params}
+                if "tmp_path" in shared:
+                    folder = given["tmp_path"] = shared["tmp_path"] / str(number)
+                    folder.mkdir()
+                    given["warehouse"] = Warehouse(shared["spark"], str(folder / "warehouse"))
+                _OUTCOMES[case] = pool.submit(
+                    test, **{name: given[name] for name in inspect.signature(test).parameters}
+                )
+    _OUTCOMES[pyfuncitem].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -23,7 +23,12 @@ class FailsOnActivity(Warehouse):
 
 
 def personal_data(warehouse):
-    columns = [("order_id", "customer_id", "total_amount"), ("street", "city", "country"), ("user_id",), ("user_id", "customer_id")]
+    columns = [
+        ("order_id", "customer_id", "total_amount"),
+        ("street", "city", "country"),
+        ("user_id",),
+        ("user_id", "customer_id"),
+    ]
     return [rows_of(warehouse.read(table), *names) for table, names in zip(PERSONAL_TABLES, columns, strict=True)]
 
 
@@ -35,7 +40,9 @@ def test_an_interrupted_erasure_is_finished_and_leaves_nothing_to_restore(spark,
     Loader(warehouse, old).load(messages(spark, *events), utc(2025, 4, 2))
     links = [("secret user", "secret"), ("shared", "secret"), ("shared", "c1")]
     merge_links(warehouse, spark.createDataFrame(links, "user_id string, customer_id string"))
-    damaged = spark.createDataFrame(arrow_table("archive_object", [{"path": "order/cut.json", "content": '{"customer_id": "sec'}]))
+    damaged = spark.createDataFrame(
+        arrow_table("archive_object", [{"path": "order/cut.json", "content": '{"customer_id": "sec'}])
+    )
     customers, objects = spark.createDataFrame([("secret",), (None,)], "customer_id string"), old.read().union(damaged)
 
     before = personal_data(warehouse)

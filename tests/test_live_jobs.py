@@ -34,6 +34,7 @@ def catch_up(job, tmp_path):
     job.start(stream, tmp_path / "checkpoint").awaitTermination()
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_three_batches_with_a_failure_between(spark, awkward_dir, warehouse, tmp_path, name):
     job_type, table = LIVE_JOBS[name]
@@ -91,6 +92,7 @@ def rows_written(job, batch, root):
     return sum(pq.ParquetFile(path).metadata.num_rows for path in set(root.rglob("*.parquet")) - before)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, warehouse, tmp_path, name):
     def events(number):
@@ -105,7 +107,9 @@ def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, warehouse
     job_type, table = LIVE_JOBS[name]
     links = [{"user_id": f"u{number}", "customer_id": f"c{number}"} for number in range(300)]
     job = job_type(warehouse, *([spark.createDataFrame(arrow_table("user_customer_bridge", links))] if table else []))
-    assert rows_written(job, messages(spark, *(event for number in range(1, 300) for event in events(number))), tmp_path) > 200
+    assert rows_written(
+        job, messages(spark, *(event for number in range(1, 300) for event in events(number))), tmp_path
+    ) > 200
     batch = spark.createDataFrame(arrow_table("topic_message", deliveries(*events(0), first_id=5000)))
     assert 0 < rows_written(job, batch.drop("ordering_key"), tmp_path) <= 8
 

@@ -138,10 +138,16 @@ def members(spark, baskets):
 
 def test_pairs_and_partners(baskets, members):
     together = Counter(pair for items in baskets.values() for pair in permutations(items, 2))
-    kinds, twice = Kinds(members), sorted((item, -count, other) for (item, other), count in together.items() if count >= 2)
+    kinds, twice = Kinds(members), sorted(
+        (item, -count, other) for (item, other), count in together.items() if count >= 2
+    )
     pairs = kinds.items.join(kinds.companions(), "kind").where("item != other").select("item", "other", "together")
     assert_same_rows(rows_of(pairs), [(item, other, -count) for item, count, other in twice])
-    best = [(item, other, rank) for _, own in groupby(twice, itemgetter(0)) for rank, (item, _, other) in enumerate([*own][:3], 1)]
+    best = [
+        (item, other, rank)
+        for _, own in groupby(twice, itemgetter(0))
+        for rank, (item, _, other) in enumerate([*own][:3], 1)
+    ]
     assert_same_rows(rows_of(kinds.top_partners(3), "item", "other", "rank"), best)
     assert dict(rows_of(kinds.partner_counts())) == {**Counter(item for item, _ in together), "alone": 0}
 

@@ -1,11 +1,10 @@
 """Every query that has a SQL statement returns what the statement says, on awkward, sample and empty tables."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import RESULT_COLUMNS, assert_matches_sql, assert_promised_columns
 from tests.samples import write_export
 from tillstream.expected import expected_sql
 from tillstream.queries import QUERIES
@@ -13,26 +12,25 @@ from tillstream.queries import QUERIES
 STATED = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir, sample_dir, tmp_path_factory):
-    """Run the selected comparisons side by side; on small tables, one query leaves most cores idle."""
-    folders = {"awkward": awkward_dir, "sample": sample_dir, "empty": write_export(tmp_path_factory.mktemp("empty"))}
-
-    def compare(name, data):
-        return assert_matches_sql(QUERIES[name](spark, folders[data]), QUERIES[name], folders[data])
-
-    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
-    pool = ThreadPoolExecutor(5)
-    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("data", ["awkward", "sample", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(comparisons, name, data):
-    expected = comparisons[name, data].result()
+def test_query_matches_its_statement(spark, awkward_dir, sample_dir, tmp_path, name, data):
+    data_dir = {"awkward": awkward_dir, "sample": sample_dir}.get(data) or write_export(tmp_path)
+    result = QUERIES[name](spark, data_dir)
+    assert_promised_columns(result, QUERIES[name])
+    expected = assert_matches_sql(result, QUERIES[name], data_dir)
     assert data != "awkward" or expected.num_rows > 0
 
 
-def test_every_query_says_what_it_does():
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_a_query_without_a_statement_has_its_columns_and_no_rows_for_no_data(spark, tmp_path, name):
+    result = QUERIES[name](spark, write_export(tmp_path))
+    assert_promised_columns(result, QUERIES[name])
+    assert result.count() == 0
+
+
+def test_every_query_says_what_it_does_and_returns():
+    assert RESULT_COLUMNS.keys() == QUERIES.keys()
     assert all(inspect.getdoc(query) for query in QUERIES.values())
