@@ -117,8 +117,9 @@ class Loader:
         if self.once_per_message:
             messages = first_deliveries(update, messages)
         position = {name: kind for name, kind in BUS_POSITION.items() if name in messages.columns}
+        origin = position | MESSAGE_IDENTITY if self.once_per_message else position
         tables = [
-            loaded_as(update.stored, table, messages).plus(position | (MESSAGE_IDENTITY if self.once_per_message else {}))
+            loaded_as(update.stored, table, messages).plus(origin)
             for table in LOADED_TABLES
             if table.name in self.tables
         ]

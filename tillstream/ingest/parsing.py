@@ -159,7 +159,9 @@ def _has_nested_text(texts: dict) -> str:
 
     tests = [opens("parsed", (key for key, kind in texts.items() if kind == "string"))]
     tests += [opens(f"_{key}", kind) for key, kind in texts.items() if isinstance(kind, dict)]
-    tests += [f"exists(_{key}, raw -> {opens('raw', kind[0])})" for key, kind in texts.items() if isinstance(kind, list)]
+    tests += [
+        f"exists(_{key}, raw -> {opens('raw', kind[0])})" for key, kind in texts.items() if isinstance(kind, list)
+    ]
     return " OR ".join(tests)
 
 

@@ -84,7 +84,9 @@ def _suggestion_lists(kinds: Kinds, owned: DataFrame) -> DataFrame:
     The list of the null kind is the chart of best sellers, with votes fainter than any other.
     """
     orders = kinds.items.where("item = kind").select("kind", "baskets")
-    shares = lookup(kinds.companions(), orders, ["kind"]).selectExpr("kind", "other", "together", "together / baskets AS vote")
+    shares = lookup(kinds.companions(), orders, ["kind"]).selectExpr(
+        "kind", "other", "together", "together / baskets AS vote"
+    )
     buyers = owned.groupBy("item").agg(*named(together="count(*)")).withColumnRenamed("item", "other")
     slot = "struct(-together AS fewer, pmod(xxhash64(other), 256) AS lot)"
     placed = running(materialize(union_all([shares, buyers])), ["kind"], slot, ["other"], place=("sum", "1"))
@@ -101,7 +103,9 @@ def _votes(readers: DataFrame, lists: DataFrame) -> DataFrame:
         "customer_id", "kind", "depth", f"explode(sequence(0L, (least(depth, length) - 1) div {_PAGE})) AS page"
     )
     paged = lists.selectExpr("*", f"(place - 1) div {_PAGE} AS page")
-    return lookup(pages, paged, ["kind", "page"]).where("place <= depth").selectExpr("customer_id", "other AS item", "vote")
+    return lookup(pages, paged, ["kind", "page"]).where("place <= depth").selectExpr(
+        "customer_id", "other AS item", "vote"
+    )
 
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, count: int = 10) -> DataFrame:

@@ -119,7 +119,8 @@ def follow_topic(warehouse: Warehouse, table: Table, topic: str) -> None:
     """Merge in the files of a topic that no earlier call has read."""
     topic = Folder(warehouse.spark, topic).root
     checkpoint = warehouse.folder.path(f"_derived/{table.name}-{hashlib.sha256(topic.encode()).hexdigest()[:32]}")
-    start_stream(stream_topic(warehouse.spark, topic), warehouse, checkpoint, partial(merge_messages, table)).awaitTermination()
+    messages = stream_topic(warehouse.spark, topic)
+    start_stream(messages, warehouse, checkpoint, partial(merge_messages, table)).awaitTermination()
 
 
 def merge_messages(table: Table, messages: DataFrame, update: Update) -> None:

@@ -74,7 +74,8 @@ def _erased_lines(subjects: Subjects, records: DataFrame) -> DataFrame:
     for table in (ORDER, SHIPPING_ADDRESS, USER_ACTIVITY):
         marked = subjects.mark(table, records.where(f"table_name = '{table.name}'"))
         if blanked := _BLANKED.get(table.name):
-            members = f"transform_values(from_json(content, 'map<string, variant>'), (key, value) -> IF({one_of('key', blanked)}, NULL, value))"
+            blank = f"(key, value) -> IF({one_of('key', blanked)}, NULL, value)"
+            members = f"transform_values(from_json(content, 'map<string, variant>'), {blank})"
             parts.append(marked.withColumn("content", *named(content=f"IF(is_matched, to_json({members}), content)")))
         else:
             parts.append(marked.where("NOT is_matched"))
@@ -87,7 +88,9 @@ def _erase_table(update: Update, subjects: Subjects, table: Table) -> None:
     """Rewrite only the folders in which a matched row still has something to lose."""
     blanked = _BLANKED.get(table.name, ())
     has_values = " OR ".join(f"{name} IS NOT NULL" for name in blanked) or "true"
-    folders = update.stored.folders_with(table, lambda rows: subjects.mark(table, rows.where(has_values)).where("is_matched"))
+    folders = update.stored.folders_with(
+        table, lambda rows: subjects.mark(table, rows.where(has_values)).where("is_matched")
+    )
     if folders:
         marked = subjects.mark(table, update.stored.read_folders(table, folders))
         nulls = {name: named(value=f"IF(is_matched, NULL, {name})")[0] for name in blanked}

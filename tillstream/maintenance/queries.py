@@ -122,14 +122,14 @@ def evolve_table_schemas(
     given = warehouse.snapshot()
     add_columns(warehouse, new_columns)
     Loader(warehouse, tables=list(new_columns)).load_history(source.topic, "topic")
-    stored = warehouse.snapshot()
+    stored, copied = warehouse.snapshot(), given.version
     values = (
         stored.read_folders(stored.widened(table), folders).selectExpr(
             f"'{table.name}' AS table_name", f"'{origin}' AS origin", f"string(`{name}`) AS new_value", "load_timestamp"
         )
         for table in tables
         for name in new_columns[table.name]
-        for origin, folders in (("given", given.folders(table)), ("appended", stored.folders(table, since=given.version)))
+        for origin, folders in [("given", given.folders(table)), ("appended", stored.folders(table, since=copied))]
     )
     return (
         union_all(values)

@@ -71,7 +71,7 @@ class Kinds:
         sizes = self._members.groupBy("basket").agg(*named(partners="count(*) - 1"))
         inside = lookup(self._largest, sizes, ["basket"]).selectExpr("item AS kind", "partners")
         widths = self.items.where("item = kind").selectExpr("kind AS other_kind", "width AS partners")
-        outside = self._outside.where("held IS NULL").join(widths, "other_kind").select("kind", "partners")
+        outside = lookup(self._outside.where("held IS NULL"), widths, ["other_kind"]).select("kind", "partners")
         partners = union_all([inside, outside]).groupBy("kind").agg(*named(partners="sum(partners)"))
         return lookup(self.items, partners, ["kind"]).select("item", "partners")
 
@@ -86,10 +86,11 @@ class Kinds:
 
         others = leading(self.items, "kind")
         own = others.selectExpr("kind", "item AS other", "baskets AS together")
-        met = self._outside.where("together >= 2").join(others.selectExpr("kind AS other_kind", "item AS other"), "other_kind")
-        repeated = leading(self._members.where("copies >= 2").selectExpr("basket", "item", "copies AS baskets"), "basket")
+        twice = self._outside.where("together >= 2")
+        met = lookup(twice, others.selectExpr("kind AS other_kind", "item AS other"), ["other_kind"])
+        repeated = self._members.where("copies >= 2").selectExpr("basket", "item", "copies AS baskets")
         inside = self._largest.selectExpr("item AS kind", "basket").join(
-            repeated.selectExpr("basket", "item AS other", "baskets AS together"), "basket"
+            leading(repeated, "basket").selectExpr("basket", "item AS other", "baskets AS together"), "basket"
         )
         found = union_all(part.select("kind", "other", "together") for part in (own, met, inside))
         return found.groupBy("kind", "other").agg(*named(together="max(together)")).where("together >= 2")

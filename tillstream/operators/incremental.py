@@ -52,7 +52,9 @@ class KeyedTable:
         self.table = Table(name, columns, ("bucket", *self.found_by), day_from and "day", day_from)
 
     def _current(self, revisions: DataFrame) -> DataFrame:
-        latest = last_row(revisions.select(*self.keys, "revision", "is_removed", *self.values), [*self.keys], ["revision"])
+        latest = last_row(
+            revisions.select(*self.keys, "revision", "is_removed", *self.values), [*self.keys], ["revision"]
+        )
         return latest.where("NOT is_removed").select(*self.keys, *self.values)
 
     def read(self, stored: Snapshot, days: Days | None = None) -> DataFrame:
@@ -76,7 +78,9 @@ class KeyedTable:
     def swap(self, update: Update, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in the place of the current rows `old`, writing only what differs."""
         values = struct_of({name: f"CAST(`{name}` AS {kind})" for name, kind in self.values.items()})
-        both = union_all([old.selectExpr(*self.keys, f"{values} AS old"), new.selectExpr(*self.keys, f"{values} AS new")])
+        both = union_all(
+            [old.selectExpr(*self.keys, f"{values} AS old"), new.selectExpr(*self.keys, f"{values} AS new")]
+        )
         changed = both.groupBy(*self.keys).agg(*named(old="max(old)", new="max(new)")).where("NOT old <=> new")
         self.put(update, update.keep(changed).selectExpr(*self.keys, "new.*", "new IS NULL AS gone"), "gone")
 

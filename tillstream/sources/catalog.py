@@ -29,7 +29,8 @@ def publish_tables(warehouse: Warehouse, namespace: str, tables: Iterable[Table]
             update.create(table)
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     for table in tables:
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{table.name}` AS {_committed_rows(warehouse, table)}")
+        name = f"`{namespace}`.`{table.name}`"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_committed_rows(warehouse, table)}")
 
 
 @contextmanager

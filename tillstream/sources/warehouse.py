@@ -97,7 +97,9 @@ class Snapshot:
     def folders(self, table: Table, days: Days | None = None, since: int = 0) -> list[str]:
         """The folders of a table or of some of its days; with `since`, those added after that commit."""
         listed = self.tables.get(table.name, {}).items()
-        return [folder for folder, version in listed if version > since and (days is None or folder_day(folder) in days)]
+        return [
+            folder for folder, version in listed if version > since and (days is None or folder_day(folder) in days)
+        ]
 
     def days_between(self, table: Table, first_day: date | None, before: date | None) -> Days | None:
         """The stored days from one up to but excluding the other. Without bounds, None, which stands for all."""

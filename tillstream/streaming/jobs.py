@@ -40,7 +40,8 @@ class LiveJob(ABC):
         with self.warehouse.update() as update:
             for state in self.TABLES:
                 table = state.table if isinstance(state, KeyedTable) else state
-                days = {day for day, count in Counter(map(folder_day, update.stored.folders(table))).items() if count > 1}
+                writes = Counter(map(folder_day, update.stored.folders(table)))
+                days = {day for day, count in writes.items() if count > 1}
                 if days and table is state:
                     update.replace(table, update.stored.read(table, days), days)
                 elif days:

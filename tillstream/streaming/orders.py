@@ -78,9 +78,8 @@ class OrderTotals(LiveJob):
                 "old IS NULL OR (publish_time, message_id) > (old.publish_time, old.message_id)"
             )
         )
-        signed = union_all(
-            [winners.selectExpr("*", "1 AS orders"), winners.where("old IS NOT NULL").selectExpr("old.*", "-1 AS orders")]
-        )
+        withdrawn = winners.where("old IS NOT NULL").selectExpr("old.*", "-1 AS orders")
+        signed = union_all([winners.selectExpr("*", "1 AS orders"), withdrawn])
         amount = cents(f"IF({self.IS_TOO_LARGE}, NULL, orders * total_amount)")
         changes = signed.selectExpr("order_date", "status", "orders", "orders * units AS units", f"{amount} AS amount")
         ORDER_TOTALS.accumulate(update, changes, keep="orders > 0")

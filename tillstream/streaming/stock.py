@@ -120,8 +120,8 @@ class LowStockAlerts(StockLevels):
         booked = self._book(earliest.where("displaced IS NULL"), update).select(*_PLACE, "on_hand")
         untouched = STOCK_LEVELS.find(update, displaced).join(booked, [*_PLACE], "left_anti")
         levels = union_all([booked, untouched.select(*_PLACE, "on_hand")])
-        newest_first = [f"{name} DESC" for name in _SENT]
-        undone = running(changes, [*_PLACE], f"-{minute_slot('publish_time')}", newest_first, since=("sum", "quantity_change"))
+        slot, newest_first = f"-{minute_slot('publish_time')}", [f"{name} DESC" for name in _SENT]
+        undone = running(changes, [*_PLACE], slot, newest_first, since=("sum", "quantity_change"))
         alerts = (
             lookup(undone, levels, [*_PLACE])
             .selectExpr(*key, "on_hand - since AS balance_before", "on_hand - since + quantity_change AS balance_after")
