@@ -19,8 +19,8 @@ from tillstream.llm.pii import redact_personal_data
 from tillstream.llm.queries import MULTILINGUAL_RANKS, read_table, tokenizer_path
 from tillstream.session import configure, materialize
 
-# Prose scores far above this, even a single word of it. Other scripts and random letters score below.
-LEAST_LANGUAGE_SCORE = 0.1
+# Prose in a learned language scores 0.4 or more, other scripts 0, and encoded data or random letters about 0.2.
+LEAST_LANGUAGE_SCORE = 0.25
 
 
 def _set_aside(docs: DataFrame) -> tuple[DataFrame, str]:
