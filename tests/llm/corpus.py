@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
+# White space of all kinds, and what the pre-tokens of a byte-level vocabulary tell apart.
+TRICKY_CHARACTERS = "ab 'st\n\r\t1.é\u00a0\u0085\u2003\u3000\x1c\x7f日😀"
 ODD_TEXTS = [
     None,
     "",
@@ -26,7 +28,9 @@ ODD_TEXTS = [
 
 def documents(spark, rows):
     """A DataFrame of (doc_id, text) pairs."""
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row, strict=True)) for row in rows], DOCUMENTS))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row, strict=True)) for row in rows], DOCUMENTS)
+    )
 
 
 def numbered(spark, texts):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, numbered, sample_texts
+from tests.llm.corpus import ODD_TEXTS, TRICKY_CHARACTERS, by_id, documents, invented_words, numbered, sample_texts
 from tillstream.llm import bpe, queries, word_cache
 from tillstream.llm.perfect_hash import PerfectHash
 
@@ -27,7 +27,7 @@ def test_odd_texts_encode_as_the_library_does_and_decode_exactly(spark):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.text("ab 'st\n\r\t1.é\u00a0\u0085\u2003\u3000\x1c\x7f日😀", max_size=14), min_size=1, max_size=4))
+@given(st.lists(st.text(TRICKY_CHARACTERS, max_size=14), min_size=1, max_size=4))
 def test_cutting_texts_into_words_changes_no_id(texts):
     assert bpe._codec(RANK_FILE).encode(pa.array(texts)).to_pylist() == LIBRARY.encode_ordinary_batch(texts)
 
@@ -53,7 +53,9 @@ def test_equal_ranks_merge_leftmost_first():
 
 
 def test_unknown_ids_decode_to_the_replacement_character(spark):
-    lists = spark.createDataFrame([(0, None), (1, [RANKS[b"a"], None, -1, 1 << 40])], "doc_id long, token_ids array<long>")
+    lists = spark.createDataFrame(
+        [(0, None), (1, [RANKS[b"a"], None, -1, 1 << 40])], "doc_id long, token_ids array<long>"
+    )
     assert rows_of(bpe.decode_tokens(lists, RANK_PATH), "doc_id", "decoded") == [(0, b""), (1, "a���".encode())]
 
 
@@ -75,5 +77,7 @@ def test_sample_documents_match_the_library(spark, data_root):
     expected = []
     for doc_id, text in sorted(sample_texts(data_dir).items()):
         ids = LIBRARY.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))))
+        expected.append(
+            (doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)))
+        )
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == expected

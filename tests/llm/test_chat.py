@@ -54,13 +54,18 @@ def test_nulls_ties_and_repeated_rows(spark):
     turns = [(1, None, "assistant", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     turns += [(1, 1, None, "who"), (1, 2, "assistant", None), (None, 0, "user", "x")]
     assert read_back(spark, turns) == {
-        1: ([("user", "a"), ("user", "a"), ("user", "b"), ("", "who"), ("assistant", ""), ("assistant", "last")], ["", "last"]),
+        1: (
+            [("user", "a"), ("user", "a"), ("user", "b"), ("", "who"), ("assistant", ""), ("assistant", "last")],
+            ["", "last"],
+        ),
         None: ([("user", "x")], []),
     }
 
 
 def test_an_endless_conversation_is_cut_into_parts_in_the_jvm(spark):
-    turns = spark.range(5000).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text", "0 AS part", "0 AS turns")
+    turns = spark.range(5000).selectExpr(
+        "1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text", "0 AS part", "0 AS turns"
+    )
     parts = format_conversations(turns, turns_per_part=500)
     assert rows_of(parts.select("part", F.size(parse_turns(F.col("formatted"))))) == [(part, 500) for part in range(10)]
     assert not runs_python(parts)

@@ -49,14 +49,20 @@ def test_the_search_finds_every_occurrence(length, size, seed):
     assert sorted(zip(*WuManber(patterns).find(words), strict=True)) == expected
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("block_bytes", [1 << 20, 600])
 def test_random_and_odd_texts_match_a_plain_search_in_any_blocks(spark, block_bytes):
     chance = random.Random(9)
 
     def text(longest):
-        return "".join(chance.choice(["a", "B", "É", "é", "7"]) + chance.choice([" ", "_", ", ", "\n"]) for _ in range(chance.randint(3, longest)))
+        return "".join(
+            chance.choice(["a", "B", "É", "é", "7"]) + chance.choice([" ", "_", ", ", "\n"])
+            for _ in range(chance.randint(3, longest))
+        )
 
-    items = [(item_id, text(9)) for item_id in range(20)] + [(3, "One"), (None, "blank"), (30, None), (31, "?!"), (32, "word " * 9)]
+    items = [(item_id, text(9)) for item_id in range(20)] + [
+        (3, "One"), (None, "blank"), (30, None), (31, "?!"), (32, "word " * 9)
+    ]
     texts = [*ODD_TEXTS, *(text(400) for _ in range(60)), "word word", "word word"]
     benchmark = spark.createDataFrame(items * 2, ITEMS)
     rows = by_id(find_contamination(numbered(spark, texts), benchmark, window=4, block_bytes=block_bytes))

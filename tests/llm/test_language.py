@@ -48,7 +48,9 @@ def profiles(spark):
 def test_scores_are_out_of_place_distances(spark, profiles):
     texts = ["THE other thing", "nicht schnell, über den", "этих булок", "a", "日本語", "x" * 50_000 + " the" * 90_000]
     rows = by_id(identify_languages(numbered(spark, texts), profiles))
-    assert [(rows[doc_id]["lang_pred"], rows[doc_id]["score"]) for doc_id in range(len(texts))] == [*map(closest, texts)]
+    assert [
+        (rows[doc_id]["lang_pred"], rows[doc_id]["score"]) for doc_id in range(len(texts))
+    ] == [*map(closest, texts)]
     assert [rows[doc_id]["lang_pred"] for doc_id in range(3)] == ["en", "de", "ru"]
 
 
@@ -65,5 +67,9 @@ def test_empty_tables(spark, profiles):
 
 def test_held_out_accuracy(spark, sample_dir):
     rows = by_id(queries.document_languages(spark, sample_dir))
-    right = [rows[row["doc_id"]]["lang_pred"] == row["lang"] for row in sample_rows(sample_dir, "documents") if rows[row["doc_id"]]["held_out"]]
+    right = [
+        rows[row["doc_id"]]["lang_pred"] == row["lang"]
+        for row in sample_rows(sample_dir, "documents")
+        if rows[row["doc_id"]]["held_out"]
+    ]
     assert len(right) > 100 and sum(right) >= 0.98 * len(right)

@@ -39,12 +39,30 @@ def seeds_of(text):
 
 def finds(spark, texts, **options):
     rows = by_id(find_personal_data(numbered(spark, texts), **options))
-    return [[(span["kind"], span["start"], span["end"]) for span in rows[doc_id]["pii"]] for doc_id in range(len(texts))]
+    return [
+        [(span["kind"], span["start"], span["end"]) for span in rows[doc_id]["pii"]] for doc_id in range(len(texts))
+    ]
 
 
 def test_seeds_match_the_plain_patterns(spark):
     chance = random.Random(3)
-    parts = ["a@b.co", "_x", "@", ".", "-", " ", "1", "25", "256", "1.2.3.4", "+1 (555) ", "4111 1111 1111 1111", "😀", "é", "\n"]
+    parts = [
+        "a@b.co",
+        "_x",
+        "@",
+        ".",
+        "-",
+        " ",
+        "1",
+        "25",
+        "256",
+        "1.2.3.4",
+        "+1 (555) ",
+        "4111 1111 1111 1111",
+        "😀",
+        "é",
+        "\n",
+    ]
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "1.2.3.256.1.2.3", "+4111111111111111", "+378282246310005", "0000000001.2.3.4"]
     found = [[span for span in spans if span[0] in PLAIN_FORMATS] for spans in finds(spark, texts)]
@@ -81,7 +99,14 @@ def test_copies_add_no_confidence(spark):
 
 
 def test_redaction_with_overlaps_repeated_rows_and_clashing_columns(spark):
-    rows = [(1, "😀 a@b.co,\ufeff1.2.3.4"), (1, "call +378282246310005 now"), (None, "a@b.co"), (None, "a@b.co"), (2, None), (3, "ok")]
+    rows = [
+        (1, "😀 a@b.co,\ufeff1.2.3.4"),
+        (1, "call +378282246310005 now"),
+        (None, "a@b.co"),
+        (None, "a@b.co"),
+        (2, None),
+        (3, "ok"),
+    ]
     docs = documents(spark, rows).selectExpr("*", "7 AS document", "8 AS pii")
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns and not runs_python(redacted)
@@ -107,5 +132,7 @@ def test_sample_documents(spark, sample_dir):
         seeds, row = seeds_of(text), rows[doc_id]
         listed = [f"{kind}:{start}:{end}" for kind, start, end in seeds]
         assert row["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in PLAIN_FORMATS] == [sum(seed[0] == kind for seed in seeds) for kind in PLAIN_FORMATS]
+        assert [row[f"n_{kind}"] for kind in PLAIN_FORMATS] == [
+            sum(seed[0] == kind for seed in seeds) for kind in PLAIN_FORMATS
+        ]
         assert set(listed) <= set(row["spans"].split(","))

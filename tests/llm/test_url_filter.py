@@ -73,7 +73,9 @@ def test_unusable_rules_are_skipped_and_a_tie_blocks(spark):
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     assert judged(spark, [], queries.URL_RULES) == []
     assert judged(spark, ["http://a.org/"], []) == [("a.org", "/", None, "allow")]
-    pages = spark.createDataFrame([(None, "http://a.com/de/", 1, 2, 3)] * 2, "page_id long, url string, Host int, rule int, stem int")
+    pages = spark.createDataFrame(
+        [(None, "http://a.com/de/", 1, 2, 3)] * 2, "page_id long, url string, Host int, rule int, stem int"
+    )
     result = judge_urls(pages, spark.createDataFrame(queries.URL_RULES, RULES))
     assert rows_of(result, "page_id", "host", "rule", "stem") == [(None, "a.com", "com/de/", 3)] * 2
 

@@ -56,9 +56,9 @@ def _merge_adjacent(turns: Column) -> Column:
     def add(messages: Column, turn: Column) -> Column:
         last = F.try_element_at(messages, F.lit(-1))
         extended = last.withField("texts", F.array_append(last["texts"], turn["text"]))
-        return F.when(
-            last["role"] == turn["role"], F.array_append(F.slice(messages, 1, F.size(messages) - 1), extended)
-        ).otherwise(F.array_append(messages, F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))))
+        opened = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
+        merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), extended)
+        return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(messages, opened))
 
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
@@ -85,10 +85,10 @@ def _rendered(pieces: Column) -> Column:
         mask = F.when(piece["trained"], F.array_append(state["mask"], span)).otherwise(state["mask"])
         return F.struct((end + F.length(piece["after"])).alias("length"), mask.alias("mask"))
 
-    joined = F.array_join(F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"], piece["after"])), "")
+    texts = F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
     initial = F.struct(F.lit(len(BEGIN)).alias("length"), F.array().cast(_MASK).alias("mask"))
     mask = F.aggregate(pieces, initial, advance)["mask"]
-    return F.struct(F.concat(F.lit(BEGIN), joined).alias("formatted"), mask.alias("loss_mask"))
+    return F.struct(F.concat(F.lit(BEGIN), F.array_join(texts, "")).alias("formatted"), mask.alias("loss_mask"))
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 512) -> DataFrame:

@@ -54,7 +54,8 @@ class _ItemIndex:
             owners = np.repeat([item for item, _ in members], [len(windows) for _, windows in members])
             patterns, rows = np.unique(np.concatenate([windows for _, windows in members]), axis=0, return_inverse=True)
             order = np.argsort(rows)
-            self._searches.append((WuManber(patterns), owners[order], np.searchsorted(rows[order], np.arange(len(patterns) + 1))))
+            owner_offsets = np.searchsorted(rows[order], np.arange(len(patterns) + 1))
+            self._searches.append((WuManber(patterns), owners[order], owner_offsets))
 
     def search(self, texts: pa.Array) -> pa.Array:
         words, offsets = _words(texts)
@@ -67,8 +68,9 @@ class _ItemIndex:
             starts, rows, docs = starts[inside], rows[inside], docs[inside]
             for position in range(search.length):
                 hit[starts + position] = True
-            for doc in np.unique(docs):
-                found = np.unique(rows[docs == doc])
+            docs, rows = np.unique([docs, rows], axis=1)
+            docs, firsts = np.unique(docs, return_index=True)
+            for doc, found in zip(docs, np.split(rows, firsts)[1:], strict=True):
                 items[doc].append(np.unique(owners[ranges(owner_offsets[found], owner_offsets[found + 1])]))
         hits = np.flatnonzero(hit)
         hit_offsets = np.searchsorted(hits, offsets)

@@ -71,7 +71,9 @@ class LanguageProfiles:
 
 def learn_profiles(labelled: DataFrame, size: int = 400, text: str = "text", lang: str = "lang") -> LanguageProfiles:
     """Profiles of `size` n-grams, counted over all rows that have a language. Ties go to the lesser n-gram."""
-    rows = labelled.where(F.col(lang).isNotNull()).select(whole_text(lang).alias("lang"), whole_text(text).alias("text"))
+    rows = labelled.where(F.col(lang).isNotNull()).select(
+        whole_text(lang).alias("lang"), whole_text(text).alias("text")
+    )
     counts = (
         map_batches(rows, _count_by_language, "lang string, gram long, count long")
         .groupBy("lang", "gram")

@@ -93,7 +93,8 @@ def _crossing_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
     members = lookup(members, heavy.selectExpr("cell", "`group`", "`group` AS side"), ["cell", "group"], "left")
     members = settle(members.fillna({"side": -1}))
     sides = members.groupBy("cell", "side").agg(*named(blocks=_blocks("weight", block_tokens)))
-    meetings = sides.join(sides.toDF("cell", "other_side", "other_blocks"), "cell").where("side != other_side OR side = -1")
+    others = sides.toDF("cell", "other_side", "other_blocks")
+    meetings = sides.join(others, "cell").where("side != other_side OR side = -1")
     ends = ["struct(side AS s, pmod(xxhash64(node), blocks) AS b)", "struct(other_side AS s, other_block AS b)"]
     return (
         lookup(members, meetings, ["cell", "side"])
@@ -113,7 +114,8 @@ def similar_groups(
 
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(sets.drop("size"), "node").repartition("tile").sortWithinPartitions("tile")
-        return map_batches(filled, partial(_link_tiles, candidates=candidates, percent=percent), "left long, right long")
+        link = partial(_link_tiles, candidates=candidates, percent=percent)
+        return map_batches(filled, link, "left long, right long")
 
     least_weight = min(_LEAST_WEIGHT, block_tokens // 2)
     members = cells.join(sets.selectExpr("node", f"greatest(size, {least_weight}) AS weight"), "node")
@@ -127,5 +129,5 @@ def similar_groups(
     divided = members.where("blocks > 1")
     if divided.isEmpty():
         return groups
-    crossing = _crossing_tiles(settle(divided.join(groups, "node").select("cell", "node", "group", "weight")), block_tokens)
-    return settle(_regrouped(groups, links_in(crossing)))
+    grouped = settle(divided.join(groups, "node").select("cell", "node", "group", "weight"))
+    return settle(_regrouped(groups, links_in(_crossing_tiles(grouped, block_tokens))))
