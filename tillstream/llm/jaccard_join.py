@@ -221,4 +221,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tex
     name = unused_name()
     components = jaccard_components(docs, width, percent, text).where("doc_id IS NOT NULL")
     dropped = components.groupBy(F.col("doc_id").alias(name)).agg(*named(copy="every(component_id < doc_id)"))
-    return docs.join(settle(dropped.where("copy").select(name)), F.col("doc_id") == F.col(name), "anti")
+    # The ids grow with the corpus. Hashing them by partition spares the texts a sort.
+    dropped = settle(dropped.where("copy").select(name)).hint("shuffle_hash")
+    return docs.join(dropped, F.col("doc_id") == F.col(name), "anti")
