@@ -23,7 +23,8 @@ def model(spark):
             chance.choice(sentences).insert(3, chance.choice(["zorkwit", "zorkwits", "quuxface"]))
         texts.append(". ".join(map(" ".join, sentences)))
     labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)] + [(None, 1), (1, None), (2, 7), (4, 0), (999, 1)]
-    return train_toxicity(numbered(spark, texts), spark.createDataFrame(labels, LABELS), max_documents=300)
+    labels = spark.createDataFrame(labels, LABELS)
+    return train_toxicity(numbered(spark, texts), labels, max_documents=300, max_occurrences=250)
 
 
 def test_offending_sentences_are_located(spark, model):

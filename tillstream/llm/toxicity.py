@@ -97,13 +97,16 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _telling_features(sample: DataFrame, rate: float, most: int) -> pa.Table:
-    """(feature, evidence, precision) of those that toxic documents have more often than chance would let them."""
+    """(feature, evidence, precision) of those that are mostly in toxic documents, and more than by chance.
+
+    In a large sample even common words differ measurably, but under noisy-or none of them could carry weight.
+    """
     counts = map_batches(sample, _count_documents, "feature long, documents long, toxic long")
     counts = counts.groupBy("feature").agg(*named(documents="sum(documents)", toxic="sum(toxic)"))
     clean = f"(documents - toxic) * ln(greatest(documents - toxic, 1) / (documents * {1 - rate!r}D))"
     evidence = f"2 * (toxic * ln(toxic / (documents * {rate!r}D)) + {clean})"
     best = (
-        counts.where(f"toxic > documents * {rate!r}D")
+        counts.where(f"toxic > documents * {max(rate, 0.5)!r}D")
         .select("feature", *named(evidence=evidence, precision="toxic / (documents + 1)"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
@@ -116,7 +119,8 @@ def _describe(texts: pa.Array, known: np.ndarray) -> pa.Array:
     bags = _Bags(texts, known)
     offsets = np.searchsorted(bags.sentences, bags.offsets)
     sentences = bags.sentences - np.repeat(bags.offsets[:-1], np.diff(offsets))
-    return record(size=np.diff(bags.offsets), sentences=lists(sentences, offsets), features=lists(bags.features, offsets))
+    sentences, features = (lists(values.astype(np.int32), offsets) for values in (sentences, bags.features))
+    return record(size=np.diff(bags.offsets), sentences=sentences, features=features)
 
 
 def _fit(bags: pa.Table, telling: pa.Table, rate: float) -> ToxicityModel:
@@ -158,25 +162,35 @@ def _fit(bags: pa.Table, telling: pa.Table, rate: float) -> ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 40_000, max_features: int = 8192, text: str = "text"
+    docs: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 40_000,
+    max_features: int = 8192,
+    max_occurrences: int = 2_000_000,
+    text: str = "text",
 ) -> ToxicityModel:
     """Fit a model to the whole texts of the documents that `labels` (doc_id, toxic) marks 0 or 1.
 
     At most `max_documents` of them are used, chosen by a hash of their id. Spark counts their words and
-    keeps at most `max_features`; only the places of those leave the cluster. Other labels and null ids
-    are skipped, and a document with both labels is toxic. Without labels, every text scores near 0.
+    keeps at most `max_features`. Only the places of those leave the cluster, for as many documents as
+    have `max_occurrences` together. Other labels and null ids are skipped, and a document with both
+    labels is toxic. Without labels, every text scores near 0.
     """
     labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = labelled.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_documents)
-    sample = settle(
-        docs.select("doc_id", whole_text(text).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    )
+    texts = docs.select("doc_id", whole_text(text).alias("text"))
+    sample = settle(texts.join(F.broadcast(chosen), "doc_id").selectExpr("xxhash64(doc_id) AS lot", "text", "toxic"))
     documents, toxic = sample.agg(*named(documents="count(*)", toxic="coalesce(sum(toxic), 0)")).first()
     rate = (toxic + 0.01) / (documents + 1)
-    telling = _telling_features(sample, rate, max_features)
+    telling = _telling_features(sample.drop("lot"), rate, max_features)
+
     describe = partial(_describe, known=telling["feature"].to_numpy())
-    bag = per_slice(describe, "size long, sentences array<long>, features array<long>", F.col("text"))
-    return _fit(sample.select("toxic", bag.alias("bag")).select("toxic", "bag.*").toArrow(), telling, rate)
+    bag = per_slice(describe, "size long, sentences array<int>, features array<int>", F.col("text"))
+    bags = settle(sample.select("lot", "toxic", bag.alias("bag")).select("lot", "toxic", "bag.*"))
+    sizes = bags.groupBy("lot").agg(*named(occurrences="sum(size(features))")).toArrow().sort_by("lot")
+    beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["occurrences"].to_numpy()) > max_occurrences]
+    fitting = bags.where(F.col("lot") < int(beyond[0])) if len(beyond) else bags
+    return _fit(fitting.toArrow().sort_by("lot"), telling, rate)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
