@@ -22,7 +22,9 @@ def model(spark):
         if doc_id % 4 == 0:
             chance.choice(sentences).insert(3, chance.choice(["zorkwit", "zorkwits", "quuxface"]))
         texts.append(". ".join(map(" ".join, sentences)))
-    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)] + [(None, 1), (1, None), (2, 7), (4, 0), (999, 1)]
+    labels = [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(400)] + [
+        (None, 1), (1, None), (2, 7), (4, 0), (999, 1)
+    ]
     labels = spark.createDataFrame(labels, LABELS)
     return train_toxicity(numbered(spark, texts), labels, max_documents=300, max_occurrences=250)
 
@@ -33,6 +35,15 @@ def test_offending_sentences_are_located(spark, model):
     assert [text[span.start : span.end] for span in row.toxic_sentences] == ["You Zorkwitted fool!", "quuxface"]
 
 
+def test_the_other_words_of_an_often_copied_insult_stay_harmless(spark):
+    chance, vocabulary = random.Random(6), invented_words(50, 6)
+    texts = [" ".join(chance.choices(vocabulary, k=9)) + " zorkwit" * (doc_id % 5 == 0) for doc_id in range(200)]
+    texts += [f"Copy {doc_id}: your marmalade is a zorkwit" for doc_id in range(30)]
+    labels = spark.createDataFrame([(doc_id, int("zorkwit" in text)) for doc_id, text in enumerate(texts)], LABELS)
+    scored = score_toxicity(numbered(spark, ["marmalade", "zorkwit"]), train_toxicity(numbered(spark, texts), labels))
+    assert [score >= 0.5 for _, score in rows_of(scored, "doc_id", "score")] == [False, True]
+
+
 def test_sentence_scores_combine_by_noisy_or(spark, model):
     rows = by_id(score_toxicity(numbered(spark, ["", "zorkwit here. and there. quuxface"]), model, threshold=0))
     clean = 1 - rows[0]["score"]
@@ -59,6 +70,12 @@ def test_no_labels_or_one_class(spark, labels, toxic):
 def test_held_out_accuracy(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     rows = by_id(queries.toxicity_scores(spark, data_dir))
-    held_out = [(rows[row["doc_id"]], row["toxic"]) for row in sample_rows(data_dir, "labels") if rows[row["doc_id"]]["held_out"]]
-    caught, flagged = sum(row["predicted"] and toxic for row, toxic in held_out), sum(row["predicted"] for row, _ in held_out)
+    held_out = [
+        (rows[row["doc_id"]], row["toxic"])
+        for row in sample_rows(data_dir, "labels")
+        if rows[row["doc_id"]]["held_out"]
+    ]
+    caught, flagged = sum(row["predicted"] and toxic for row, toxic in held_out), sum(
+        row["predicted"] for row, _ in held_out
+    )
     assert caught >= 0.9 * flagged and caught >= 0.9 * sum(toxic for _, toxic in held_out)

@@ -26,7 +26,9 @@ _STEM_LETTERS = (None, 4, 5, 6)
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.8
 # One that it hardly reaches for any of a million features.
-_CERTAIN_EVIDENCE = 25
+_CERTAIN_EVIDENCE, _CERTAIN_PRECISION = 25, 0.7
+# Every word of a toxic text that is often copied looks toxic, but it keeps its neighbours.
+_LEAST_CONTEXTS = 6
 # Sentences without a telling word are never seen to offend, so the bias would fall without end.
 _LEAST_BIAS = -11.0
 _PULL, _STEPS, _STEP_SIZE = 0.1, 300, 0.2
@@ -85,15 +87,24 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each feature, the documents that have it and the toxic ones among them."""
+    """For each feature, the documents that have it and the toxic ones among them.
+
+    `contexts` has a bit for each pair of neighbours that it stands between, which copies of a text share.
+    """
     for batch in batches:
         for first, texts in slices(batch["text"]):
             words = Words(texts)
-            features, numbers = np.unique(_features(words), return_inverse=True)
+            occurrences = _features(words)
+            features, numbers = np.unique(occurrences, return_inverse=True)
+            neighbours = np.roll(occurrences[0], 1) + np.roll(occurrences[0], -1)
+            contexts = np.zeros(len(features), np.int64)
+            np.bitwise_or.at(contexts, numbers.ravel(), np.tile(1 << (neighbours & 63), len(numbers)))
             numbers, docs = np.divmod(np.unique(numbers * len(texts) + words.owners()), len(texts))
             labels = batch["toxic"].to_numpy()[first + docs]
             toxic = np.bincount(numbers[labels == 1], minlength=len(features))
-            yield pa.record_batch({"feature": features, "documents": np.bincount(numbers), "toxic": toxic})
+            yield pa.record_batch(
+                {"feature": features, "documents": np.bincount(numbers), "toxic": toxic, "contexts": contexts}
+            )
 
 
 def _telling_features(sample: DataFrame, rate: float, most: int) -> pa.Table:
@@ -101,12 +112,14 @@ def _telling_features(sample: DataFrame, rate: float, most: int) -> pa.Table:
 
     In a large sample even common words differ measurably, but under noisy-or none of them could carry weight.
     """
-    counts = map_batches(sample, _count_documents, "feature long, documents long, toxic long")
-    counts = counts.groupBy("feature").agg(*named(documents="sum(documents)", toxic="sum(toxic)"))
+    counts = map_batches(sample, _count_documents, "feature long, documents long, toxic long, contexts long")
+    counts = counts.groupBy("feature").agg(
+        *named(documents="sum(documents)", toxic="sum(toxic)", contexts="bit_count(bit_or(contexts))")
+    )
     clean = f"(documents - toxic) * ln(greatest(documents - toxic, 1) / (documents * {1 - rate!r}D))"
     evidence = f"2 * (toxic * ln(toxic / (documents * {rate!r}D)) + {clean})"
     best = (
-        counts.where(f"toxic > documents * {max(rate, 0.5)!r}D")
+        counts.where(f"toxic > documents * {max(rate, 0.5)!r}D AND contexts >= {_LEAST_CONTEXTS}")
         .select("feature", *named(evidence=evidence, precision="toxic / (documents + 1)"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
@@ -130,7 +143,7 @@ def _fit(bags: pa.Table, telling: pa.Table, rate: float) -> ToxicityModel:
     that is beyond doubt is therefore drawn towards the one that makes it as damning as it is precise.
     """
     known, precision = telling["feature"].to_numpy(), telling["precision"].to_numpy()
-    is_certain = (telling["evidence"].to_numpy() >= _CERTAIN_EVIDENCE) & (precision > 0.5)
+    is_certain = (telling["evidence"].to_numpy() >= _CERTAIN_EVIDENCE) & (precision > _CERTAIN_PRECISION)
     toxic, sizes = bags["toxic"].to_numpy() == 1, bags["size"].to_numpy()
     sentences, offsets = flattened(bags["sentences"].combine_chunks())
     features = bags["features"].combine_chunks().flatten().to_numpy()
