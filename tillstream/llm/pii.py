@@ -156,7 +156,9 @@ def _with_spans(docs: DataFrame, name: str, min_confidence: float, passes: int,
         .groupBy(F.col("document").alias(key))
         .agg(F.sort_array(F.collect_list(span)).alias(name))
     )
-    return docs.join(materialize(by_document), _document_key(text) == F.col(key), "left").drop(key)
+    # With the key made first, a text is shuffled only if the caller keeps it, and it is never sorted.
+    keyed = docs.withColumn(key, _document_key(text))
+    return keyed.join(materialize(by_document).hint("shuffle_hash"), key, "left").drop(key)
 
 
 def find_personal_data(docs: DataFrame, min_confidence: float = 0.75, passes: int = 3, text: str = "text") -> DataFrame:
