@@ -110,7 +110,8 @@ def _count_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.R
     counts = np.zeros(_SKETCH_CELLS, np.int64)
     for batch in batches:
         for _, texts in slices(batch["text"]):
-            counts += np.bincount(np.concatenate([*_shingle_sets(texts, width)]) % _SKETCH_CELLS, minlength=_SKETCH_CELLS)
+            shingles = np.concatenate([*_shingle_sets(texts, width)])
+            counts += np.bincount(shingles % _SKETCH_CELLS, minlength=_SKETCH_CELLS)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "count": counts[cells]})
 
@@ -154,8 +155,12 @@ def _plan_probes(classes: DataFrame, prefixes: _Prefixes) -> tuple[DataFrame, Da
     postings = classes.selectExpr("node", "size", "posexplode(tokens) AS (position, token)")
     lists = settle(postings.groupBy("token").agg(*named(others="count(*) - 1")).where("others > 0"))
     shared = settle(postings.join(lists, "token"))
-    entries = shared.groupBy("node", "size").agg(*named(entries="sort_array(collect_list(struct(position, token, others)))"))
-    chosen = map_batches(entries, partial(_choose_prefixes, prefixes=prefixes), "node long, matches long, visited array<long>")
+    entries = shared.groupBy("node", "size").agg(
+        *named(entries="sort_array(collect_list(struct(position, token, others)))")
+    )
+    chosen = map_batches(
+        entries, partial(_choose_prefixes, prefixes=prefixes), "node long, matches long, visited array<long>"
+    )
     probes = settle(chosen.where("size(visited) > 0"))
     # Near copies share many lists. Those with the same first visitor are one cell, so a set is sent there once.
     visits = probes.selectExpr("node", "explode(visited) AS token").groupBy("token").agg(*named(cell="min(node)"))
@@ -204,7 +209,9 @@ def jaccard_components(
     )
     groups = similar_groups(cells, sets, prefixes.candidates, percent, block_tokens)
 
-    classes = classes.join(groups, "node", "left").selectExpr("digest", "first_id", "coalesce(`group`, node) AS `group`")
+    classes = classes.join(groups, "node", "left").selectExpr(
+        "digest", "first_id", "coalesce(`group`, node) AS `group`"
+    )
     least = classes.groupBy("group").agg(*named(component_id="min(first_id)"))
     named_classes = lookup(classes, least, ["group"]).select("digest", "component_id")
     return lookup(rows.select("doc_id", "digest", "size"), named_classes, ["digest"], "left").selectExpr(

@@ -103,7 +103,9 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
     return (
         checked.withColumn("keep", is_seed | ~overlaps)
         .where("keep")
-        .select("document", "kind", "start", "end", "value", _patterns(F.col("before"), F.col("after")).alias("patterns"))
+        .select(
+            "document", "kind", "start", "end", "value", _patterns(F.col("before"), F.col("after")).alias("patterns")
+        )
     )
 
 
@@ -128,9 +130,8 @@ def _bootstrap(mentions: DataFrame, min_confidence: float, passes: int) -> DataF
         if confident.isEmpty():
             break
         reached = edges.where("seed_kind IS NULL").join(confident, "pattern")
-        learned = materialize(
-            reached.groupBy("value").agg(*named(best="max(struct(score, kind))")).select("value", "best.kind", "best.score")
-        )
+        best = reached.groupBy("value").agg(*named(best="max(struct(score, kind))"))
+        learned = materialize(best.select("value", "best.kind", "best.score"))
     return learned
 
 
@@ -171,12 +172,16 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.75, passes: in
     A null or empty text has no finds. `doc_id` may be null or repeat; copies add no confidence.
     """
     name = unused_name()
-    spans = F.transform(name, lambda span: F.struct(*(span[field].alias(field) for field in ("kind", "start", "end", "score"))))
+    fields = ("kind", "start", "end", "score")
+    spans = F.transform(name, lambda span: F.struct(*(span[field].alias(field) for field in fields)))
     nothing = F.array().cast("array<struct<kind: string, start: int, end: int, score: double>>")
-    return _with_spans(docs, name, min_confidence, passes, text).withColumn("pii", F.coalesce(spans, nothing)).drop(name)
+    found = _with_spans(docs, name, min_confidence, passes, text)
+    return found.withColumn("pii", F.coalesce(spans, nothing)).drop(name)
 
 
-def redact_personal_data(docs: DataFrame, min_confidence: float = 0.75, passes: int = 3, text: str = "text") -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, min_confidence: float = 0.75, passes: int = 3, text: str = "text"
+) -> DataFrame:
     """Replace what `find_personal_data` finds by its kind, such as `[EMAIL]`. Other texts, and null, stay as they are.
 
     Finds that overlap are replaced together, by the kind of the first.
@@ -186,7 +191,8 @@ def redact_personal_data(docs: DataFrame, min_confidence: float = 0.75, passes:
     leading = F.filter(name, lambda span: span["start"] >= span["covered"])
     between = F.transform(leading, lambda span: F.struct(span["covered"].alias("start"), span["start"].alias("end")))
     last_end = F.array_max(F.transform(name, lambda span: span["end"]))
-    kept = substrings(original, F.array_append(between, F.struct(last_end.alias("start"), F.length(original).alias("end"))))
+    rest = F.struct(last_end.alias("start"), F.length(original).alias("end"))
+    kept = substrings(original, F.array_append(between, rest))
     labels = F.transform(leading, lambda span: F.format_string("[%s]", F.upper(span["kind"])))
     redacted = F.array_join(F.zip_with(kept, labels, lambda piece, label: F.concat_ws("", piece, label)), "")
     found = _with_spans(docs, name, min_confidence, passes, text)
