@@ -7,15 +7,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, sample_texts
 from tillstream.llm import queries
 from tillstream.llm.seekable import DamagedShard, ShardReader, ShardWriter
-from tillstream.llm.token_files import read_token_files, write_token_files
+from tillstream.llm.token_files import _encoder, read_token_files, write_token_files
 
 BYTE_LEVEL = queries.tokenizer_path(queries.SHARD_TOKENIZER)
+DEFINITION = Path(BYTE_LEVEL).read_text(encoding="utf-8")
+LIBRARY = Tokenizer.from_str(DEFINITION)
 
 
 def library_ids(texts, path=BYTE_LEVEL, end_id=2):
@@ -47,6 +51,13 @@ def test_odd_texts_are_read_back_in_order_from_several_shards(spark, tmp_path, n
     assert len(list(tmp_path.glob("a b/data/*.zst"))) > 3
 
 
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.text("ab 'st\n\t1.é\u00a0\u0085\u2003\x1c日", max_size=14), min_size=1, max_size=4))
+def test_encoding_words_apart_and_together_changes_no_id(texts):
+    expected = [encoding.ids for encoding in LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    assert _encoder(DEFINITION)(pa.array(texts)).to_pylist() == expected
+
+
 def test_null_and_repeated_ids_are_all_stored(spark, tmp_path):
     write_token_files(documents(spark, [(1, "a"), (None, "b"), (1, "a"), (1, "c")]), str(tmp_path), BYTE_LEVEL, 2)
     stored = read_token_files(spark, str(tmp_path))
@@ -76,7 +87,9 @@ def test_only_wanted_frames_of_committed_shards_are_read(spark, tmp_path):
 
 
 def test_a_shard_is_a_plain_zstd_stream():
-    stream = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(shard_of([[1, 2], [65535]])), read_across_frames=True)
+    stream = zstandard.ZstdDecompressor().stream_reader(
+        io.BytesIO(shard_of([[1, 2], [65535]])), read_across_frames=True
+    )
     assert np.frombuffer(stream.read(), "<u2").tolist() == [1, 2, 65535]
 
 

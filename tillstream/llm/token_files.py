@@ -13,9 +13,9 @@ from __future__ import annotations
 import json
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
-from itertools import count
+from itertools import chain, count, pairwise
 from pathlib import Path
 from urllib.parse import quote
 
@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillstream.llm.batches import SLICE_BYTES, binaries, flattened, lists, map_batches, slices
 from tillstream.llm.columns import whole_text
@@ -44,18 +45,28 @@ def _data_folder(root: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(f"{root}/data", safe=":/@"))
 
 
-def _splits_at_blanks(definition: dict) -> bool:
-    """Whether the tokenizer treats a word alike wherever it stands."""
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether the tokenizer treats a word alike wherever it stands, and spells each byte of it with one character."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not definition["normalizer"]
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
         and all(token["special"] for token in definition["added_tokens"])
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
 
 
+def _joined(words: list[str]) -> Iterator[str]:
+    """The words as a few texts. A word may follow another if it starts with a blank and a visible character."""
+    starts = [
+        place for place, word in enumerate(words) if place % 256 == 0 or word[0] != " " or not word[1:2].strip()
+    ]
+    return ("".join(words[start:end]) for start, end in pairwise([*starts, len(words)]))
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     # Spark already runs one task per core.
@@ -65,14 +76,24 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        for first in range(0, len(texts), 1024):
-            for encoding in tokenizer.encode_batch_fast(texts[first : first + 1024], add_special_tokens=False):
-                yield encoding.ids
+    def encode(texts: Iterable[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    if not _is_plain_byte_level(json.loads(definition)):
+        return lambda texts: pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def encode_words(words: list[str]) -> Iterator[list[int]]:
+        """A call of the library costs more than a word does, so words go together and are told apart by their sizes."""
+        ids = list(chain.from_iterable(encode(_joined(words))))
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        ends = np.searchsorted(np.cumsum(token_bytes[ids]), word_ends, "right").tolist()
+        return (ids[start:end] for start, end in pairwise([0, *ends]))
 
-    if _splits_at_blanks(json.loads(definition)):
-        return WordCache(encode).encode
-    return lambda texts: pa.array(list(encode(texts.to_pylist())), pa.list_(pa.int32()))
+    return WordCache(encode_words).encode
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple]:
