@@ -95,7 +95,6 @@ class ArchiveFailsOnItems(Archive):
         super()._write_table(table, *rest)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("warehouse_type", "archive_type", "loads_visible"),
     [(FailsOnItems, Archive, 1), (Warehouse, ArchiveFailsOnItems, 1), (FailsAfterCommitting, Archive, 2)],
