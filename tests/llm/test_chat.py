@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, runs_python
-from tillstream.llm.chat import CONTROLS, format_conversations, masked_texts, parse_turns
+from tillstream.llm.chat import CONTROLS, format_conversations, mark_whole, masked_texts, parse_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -71,5 +71,16 @@ def test_an_endless_conversation_is_cut_into_parts_in_the_jvm(spark):
     assert not runs_python(parts)
 
 
+def test_whole_conversations_are_marked_without_moving_their_texts_again(spark):
+    numbers = [(1, 0), (1, 3), (2, 3), (2, 4), (3, 9), (4, 0), (4, None), (5, None), (None, 0)]
+    turns = spark.createDataFrame([(conv_id, turn, "user", "a") for conv_id, turn in numbers], TURNS)
+    marked = mark_whole(format_conversations(turns, turns_per_part=4), turns, turns_per_part=4)
+    rows = marked.collect()
+    assert len(rows) == 8
+    assert sorted((row.conv_id, row.part) for row in rows if row.is_whole) == [(1, 0), (3, 2)]
+    plan = marked._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert "Exchange" not in plan.partition("Generate")[0]
+
+
 def test_an_empty_table(spark):
     assert read_back(spark, []) == {}

@@ -21,6 +21,7 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 # Any other role is spelled out between the first two.
 OPEN_ROLE, OPEN_TEXT, CLOSE_ROLE = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROLS = (BEGIN, NEXT_TURN, OPEN_ROLE, OPEN_TEXT, CLOSE_ROLE, *(mark for pair in MARKERS.values() for mark in pair))
+TURNS_PER_PART = 512
 
 _MASK = "array<struct<start: int, end: int>>"
 
@@ -91,7 +92,15 @@ def _rendered(pieces: Column) -> Column:
     return F.struct(F.concat(F.lit(BEGIN), F.array_join(texts, "")).alias("formatted"), mask.alias("loss_mask"))
 
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 512) -> DataFrame:
+def _part(turns_per_part: int) -> Column:
+    if turns_per_part < 1:
+        raise ValueError("a part has at least one turn")
+    return F.expr(f"(turn - pmod(turn, {int(turns_per_part)})) div {int(turns_per_part)}").alias("part")
+
+
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """(conv_id, part, formatted, loss_mask) from rows of (conv_id, turn, role, text). Other columns are dropped.
 
     `loss_mask` holds the (start, end) in code points of each text of `trained_role`, without markers.
@@ -102,13 +111,25 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", turn
     without a number make a last part, whose `part` is null; those without `conv_id` one conversation.
     """
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
-    part = F.expr(f"(turn - pmod(turn, {int(turns_per_part)})) div {int(turns_per_part)}").alias("part")
-    collected = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    collected = turns.groupBy("conv_id", _part(turns_per_part)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     escaped = F.transform("turns", lambda turn: turn.withField("text", escape(turn["text"])))
     pieces = F.flatten(F.transform(_merge_adjacent(escaped), lambda message: _pieces(message, trained_role)))
     return collected.select("conv_id", "part", F.inline(F.transform(F.array(pieces), _rendered)))
 
 
+def mark_whole(parts: DataFrame, turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Add `is_whole` to the parts formatted from `turns`: true for a part that is all of its conversation.
+
+    Only ids and turn numbers are read again, and the parts stay in their partitions. A part whose
+    `conv_id` or `part` is null never counts as whole.
+    """
+    numbered = turns.select("conv_id", _part(turns_per_part)).groupBy("conv_id")
+    alone = (F.min("part") == F.max("part")) & (F.count("part") == F.count("*"))
+    whole = numbered.agg(F.min("part").alias("part"), alone.alias("is_whole")).where("is_whole")
+    marked = parts.drop("is_whole").join(whole.hint("shuffle_hash"), ["conv_id", "part"], "left")
+    return marked.withColumn("is_whole", F.col("is_whole").isNotNull())
+
+
 def parse_turns(formatted: Column) -> Column:
     """The (role, text) of each turn of a formatted text, as they were given."""
     closings = "|".join(map(re.escape, (CLOSE_ROLE, *(closing for _, closing in MARKERS.values()))))
