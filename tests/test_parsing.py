@@ -220,3 +220,12 @@ def test_text_keeps_the_order_and_the_numbers_of_a_nested_value(spark):
     assert rows_of(events.selectExpr(*fields)) == [
         (number, text, text, text, "1.25") for number, text in enumerate([*texts, *strings])
     ]
+
+
+def test_a_text_that_looks_like_json_is_left_alone(spark):
+    texts = [":1.5,", " : 2.50}", 'a":1.50,', 'a\\" :2e0}', "ends in \\", '"status":{"a":1.0}', '"items":[1.50]']
+    events = [order(status=text, total_amount=2.5, extra=extra) for text in texts for extra in (1.5, {"a": [1.5]})]
+    payloads = [json.dumps(event, separators=layout) for event in events for layout in [(",", ":"), (" ,\n", "\t: ")]]
+    assert rows_of(accepted_events(messages(spark, *payloads)), "message_id", "status", "total_amount") == [
+        (number, json.loads(payload)["status"], 2.5) for number, payload in enumerate(payloads)
+    ]

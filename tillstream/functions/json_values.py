@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from tillstream.functions.sql import literal, struct_of
 
 # What a value has to look like to convert. Spark's casts alone are too generous: they take
@@ -10,6 +13,12 @@ _INTEGER = r"^(-?\d+)(?:\.0)?\z"
 _FLOAT = r"^(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\z"
 _TIME = r"^((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?)\z"
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# How a number starts that parsing would spell differently.
+_RESPELLED = r"(?:-?\d++[.eE]|-0)"
+# A quote inside a string follows a backslash, and an opening one a blank or punctuation. Any other closes a string.
+_KEY_END = r'"(?<=[^\s{\[,:\\]")\s*+:\s*+'
+
 _RECORD_FORMAT = "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSxxx')"
 
 
@@ -18,28 +27,30 @@ def utf8_text(payload: str) -> str:
     return f"try_validate_utf8(CAST({payload} AS string))"
 
 
-def _respelled_numbers(after: str) -> str:
-    """Matches, from the last match on, whole tokens and then a number that parsing would spell differently.
-
-    Walking over whole strings keeps it from taking their contents for JSON.
-    """
-    respelled = r"\s*+(?:-?\d++[.eE]|-0)"
-    skipped = rf'(?:[^"{after}]++|"(?:[^"\\]++|\\.)*+"|[{after}](?!{respelled}))*+'
-    return rf"\G({skipped}[{after}]\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-
-
 def keep_number_spelling(text: str) -> str:
-    """Quote the numbers with a fraction or an exponent that are values of keys, however those are spelled.
+    """Quote the numbers with a fraction or an exponent that are values of keys, however those are escaped.
 
     Parsing would turn 2.0, 2.00 and 2e0 all into 2. Only the first is a valid integer, and a text
     column has to keep whichever was sent.
     """
-    return f"""regexp_replace({text}, {literal(_respelled_numbers(":"))}, '$1"$2"')"""
+    numbers = rf"{_KEY_END}(?={_RESPELLED})({_NUMBER})"
+    return f"""regexp_replace({text}, {literal(numbers)}, '":"$1"')"""
+
+
+def has_nested_value(text: str, other_than: Iterable[str]) -> str:
+    """Whether a key holds an object or an array, at any depth. Keys spelled as in `other_than` do not count."""
+    exempt = "".join(f'(?<!"{re.escape(key)}")' for key in other_than)
+    pattern = rf'"(?=\s*+:\s*+[{{\[]){exempt}'
+    return f"{text} RLIKE {literal(pattern)}"
 
 
 def seal_numbers(text: str, seal: str) -> str:
-    """Quote such numbers in arrays too, behind `seal`, a hash of the text. `unseal_numbers` finds just these again."""
-    numbers = _respelled_numbers(r":,\[")
+    """Quote respelled numbers, in arrays too, behind `seal`, a hash of the text, by which `unseal_numbers` knows them.
+
+    Each match goes on from the last one and walks over whole strings, so as not to take their contents for JSON.
+    """
+    skipped = rf'(?:[^":,\[]++|"(?:[^"\\]++|\\.)*+"|[:,\[](?!\s*+{_RESPELLED}))*+'
+    numbers = rf"\G({skipped}[:,\[]\s*+)({_NUMBER})"
     return f"""regexp_replace({text}, {literal(numbers)}, concat('$1"#', {seal}, '#$2"'))"""
 
 

@@ -13,13 +13,14 @@ Everything here is row by row, so it works on bounded and on streaming DataFrame
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillstream.functions.json_values import (
     convert,
     from_json,
+    has_nested_value,
     keep_number_spelling,
     member_type,
     seal_numbers,
@@ -84,9 +85,10 @@ def judge_messages(
         *(f"{_opened(key, kind)} AS _{key}" for key, kind in nested.items()),
     )
     # A text field that holds an object or array is rarer still. It is read again, to keep its order and numbers.
-    texts = _text_members(shape)
-    verbatim = from_json(seal_numbers(raw, "payload_hash"), _type_of(texts))
-    typed = opened.selectExpr("*", f"IF({_has_nested_text(texts)}, {verbatim}, NULL) AS _verbatim").selectExpr(
+    text_keys = {path.rpartition(".")[2] for path, kind in paths_of(shape) if kind == "string"}
+    may_have_one = has_nested_value(raw, other_than=(key for key in nested if key not in text_keys))
+    verbatim = from_json(seal_numbers(raw, "payload_hash"), _type_of(_text_members(shape)))
+    typed = opened.selectExpr("*", f"IF({may_have_one}, {verbatim}, NULL) AS _verbatim").selectExpr(
         "*", *(f"{_converted(key, kind)} AS `{key}`" for key, kind in shape.items())
     )
 
@@ -152,19 +154,6 @@ def _type_of(kind: str | dict | list) -> str:
     return f"array<{_type_of(kind[0])}>" if isinstance(kind, list) else kind
 
 
-def _has_nested_text(texts: dict) -> str:
-    def opens(of: str, members: Iterable[str]) -> str:
-        firsts = (f"left(CAST({of}.`{member}` AS string), 1)" for member in members)
-        return " OR ".join(f"{first} IN ('{{', '[')" for first in firsts)
-
-    tests = [opens("parsed", (key for key, kind in texts.items() if kind == "string"))]
-    tests += [opens(f"_{key}", kind) for key, kind in texts.items() if isinstance(kind, dict)]
-    tests += [
-        f"exists(_{key}, raw -> {opens('raw', kind[0])})" for key, kind in texts.items() if isinstance(kind, list)
-    ]
-    return " OR ".join(tests)
-
-
 def _converted(key: str, kind: str | dict | list) -> str:
     def value(parent: str, verbatim: str, member: str, to: str) -> str:
         converted = convert(f"{parent}.`{member}`", to)
