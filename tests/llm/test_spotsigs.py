@@ -5,7 +5,8 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, least_connected, numbered
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, least_connected, numbered, sample_texts
+from tillstream.llm.queries import same_prose_groups
 from tillstream.llm.spotsigs import ANCHORS, fingerprint_groups, likeness, spot_signatures
 
 
@@ -74,6 +75,12 @@ def test_groups_match_a_comparison_of_all_pairs(spark, percent):
     assert rows_of(groups) == sorted(least_connected(dict(enumerate(map(chains, texts))), percent).items())
 
 
+def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
+    expected = least_connected({doc_id: chains(text) for doc_id, text in sample_texts(sample_dir).items()}, 80)
+    assert rows_of(same_prose_groups(spark, sample_dir)) == sorted(expected.items())
+    assert len(set(expected.values())) < len(expected)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("rows", "expected"),

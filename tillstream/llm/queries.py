@@ -16,6 +16,7 @@ from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.jaccard_join import jaccard_components
 from tillstream.llm.language import identify_languages, learn_profiles
 from tillstream.llm.pii import FORMATS, find_personal_data
+from tillstream.llm.spotsigs import fingerprint_groups, spot_signatures
 from tillstream.llm.token_files import read_token_files, write_token_files
 from tillstream.llm.toxicity import score_toxicity, train_toxicity
 from tillstream.llm.url_filter import judge_urls
@@ -97,6 +98,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def same_prose_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose prose shares 80% of its signatures, whatever menus or tables surround it."""
+    docs = read_table(spark, data_dir, "documents")
+    return fingerprint_groups(docs.select("doc_id", spot_signatures("text").alias("fingerprint")), percent=80)
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their four-word shingles, directly or through others."""
     return jaccard_components(read_table(spark, data_dir, "documents"), width=4, percent=85)
