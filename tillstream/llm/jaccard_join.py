@@ -25,7 +25,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tillstream.functions.sql import named
 from tillstream.llm.batches import flattened, lists_of, map_batches, mixed, per_slice, ranges, record, settle, slices
 from tillstream.llm.columns import unused_name, whole_text
-from tillstream.llm.tiles import BLOCK_TOKENS, similar_groups
+from tillstream.llm.tiles import BLOCK_TOKENS, link_counts, similar_groups
 from tillstream.operators.joins import lookup
 
 # Shingles are ordered by their count in a table of this size. Any order is right; this one is fast.
@@ -168,7 +168,12 @@ def _plan_probes(classes: DataFrame, prefixes: _Prefixes) -> tuple[DataFrame, Da
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    text: str = "text",
+    block_tokens: int = BLOCK_TOKENS,
+    count_links: bool = False,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row: the least `doc_id` that its links lead to, or its own.
 
@@ -178,6 +183,9 @@ def jaccard_components(
 
     Rows that share an id are judged each by its own text. A row without an id is linked like any other,
     but names no component. `block_tokens` bounds the memory of a task and changes no result.
+
+    `count_links` adds `n_links`, the number of other rows that a row is linked with, its copies included.
+    That verifies every link between different sets, where components need only a few of a group's.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle has at least one word, and the threshold is a percentage above 0")
@@ -192,31 +200,32 @@ def jaccard_components(
     classes = settle(
         rows.where("size > 0")
         .groupBy("digest", "size")
-        .agg(*named(first_id="min(doc_id)", tokens="first(tokens)"))
+        .agg(*named(first_id="min(doc_id)", copies="count(*)", tokens="first(tokens)"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     probes, cells = _plan_probes(classes, prefixes)
 
     # Whole sets are larger than their texts, so they are made again for the few that need them.
     needed = classes.join(cells.select("node").distinct(), "node").join(probes, "node", "left")
-    needed = needed.selectExpr("node", "first_id AS doc_id", "digest", "coalesce(matches, 0) AS hint")
+    needed = needed.selectExpr("node", "first_id AS doc_id", "digest", "copies", "coalesce(matches, 0) AS hint")
     sets = settle(
         lookup(texts, needed, ["doc_id"])
-        .select("node", "digest", "hint", ordered_set(None))
+        .select("node", "digest", "copies", "hint", ordered_set(None))
         .where("digest = set.digest")
-        .select("node", "hint", "set.size", "set.tokens")
+        .select("node", "copies", "hint", "set.size", "set.tokens")
         .dropDuplicates(["node"])
     )
     groups = similar_groups(cells, sets, prefixes.candidates, percent, block_tokens)
 
-    classes = classes.join(groups, "node", "left").selectExpr(
-        "digest", "first_id", "coalesce(`group`, node) AS `group`"
-    )
+    classes = classes.drop("size", "tokens").join(groups, "node", "left")
+    classes = classes.withColumn("group", F.coalesce("group", "node"))
     least = classes.groupBy("group").agg(*named(component_id="min(first_id)"))
-    named_classes = lookup(classes, least, ["group"]).select("digest", "component_id")
-    return lookup(rows.select("doc_id", "digest", "size"), named_classes, ["digest"], "left").selectExpr(
-        "doc_id", "size AS n_shingles", "if(size > 0, component_id, doc_id) AS component_id"
-    )
+    classes = lookup(classes, least, ["group"])
+    columns = ["doc_id", "size AS n_shingles", "if(size > 0, component_id, doc_id) AS component_id"]
+    if count_links:
+        classes = classes.join(link_counts(cells, sets, prefixes.candidates, percent, block_tokens), "node", "left")
+        columns.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+    return lookup(rows.select("doc_id", "digest", "size"), classes, ["digest"], "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:

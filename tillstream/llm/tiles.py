@@ -5,12 +5,13 @@ compared inside tasks, in tiles of bounded size, and a tile gives only enough li
 together. A cell that is too large for one tile takes two steps. First it is dealt into tiles at
 random, twice, which joins up near copies in linear work. Then tiles cover every pair of its nodes
 that are still in different groups, so no link that matters is missed.
+
+Links can also be counted. Then every pair of a cell meets in a tile, which gives one sum for each set.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -31,52 +32,98 @@ _LEAST_WEIGHT = 1 << 12
 Candidates = Callable[[list[np.ndarray], list[int]], Iterator[tuple[int, np.ndarray]]]
 
 
-def _tile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        tokens, offsets = flattened(batch["tokens"])
-        columns = (batch[name].to_pylist() for name in ("tile", "group", "hint"))
-        yield from zip(*columns, np.split(tokens.to_numpy(), offsets[1:-1]), strict=True)
+class _Tile:
+    """The sets of one tile by rising size, with their other columns as `fields`."""
+
+    def __init__(self, rows: Iterable[tuple], names: Sequence[str], candidates: Candidates, percent: int):
+        _, hints, *fields, sets = zip(*sorted(rows, key=lambda row: len(row[-1])), strict=True)
+        tokens, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self.fields = dict(zip(names, fields, strict=True))
+        self._sets = np.split(numbers, np.cumsum([len(members) for members in sets[:-1]], dtype=np.int64))
+        self._present = np.zeros(len(tokens), bool)
+        self._proposed, self._percent = candidates(self._sets, hints), percent
 
+    def probes(self) -> Iterator[tuple[int, np.ndarray]]:
+        """(a set, its candidates). `is_similar` compares with that set until the next is taken."""
+        for one, others in self._proposed:
+            self._probe = self._sets[one]
+            self._present[self._probe] = True
+            yield one, others
+            self._present[self._probe] = False
 
-def _link_tile(rows: list[tuple], candidates: Candidates, percent: int) -> set[tuple[int, int]]:
+    def is_similar(self, other: int) -> bool:
+        shared = np.count_nonzero(self._present[self._sets[other]])
+        return 100 * shared >= self._percent * (len(self._probe) + len(self._sets[other]) - shared)
+
+
+def _link_tile(tile: _Tile) -> set[tuple[int, int]]:
     """Verify the candidates that are not connected yet, and link each group of the tile to the least it has met."""
-    _, given, hints, sets = zip(*sorted(rows, key=lambda row: len(row[3])), strict=True)
+    given = tile.fields["group"]
     groups = np.array(given)
-    tokens, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(numbers, np.cumsum([len(members) for members in sets[:-1]], dtype=np.int64))
-    present = np.zeros(len(tokens), bool)
-    for one, others in candidates(sets, hints):
-        present[sets[one]] = True
+    for one, others in tile.probes():
         for other in others[groups[others] != groups[one]]:
-            if groups[other] != groups[one]:
-                shared = np.count_nonzero(present[sets[other]])
-                if 100 * shared >= percent * (len(sets[one]) + len(sets[other]) - shared):
-                    least, greatest = sorted(groups[[one, other]])
-                    groups[groups == greatest] = least
-        present[sets[one]] = False
+            if groups[other] != groups[one] and tile.is_similar(other):
+                least, greatest = sorted(groups[[one, other]])
+                groups[groups == greatest] = least
     return {(before, after) for before, after in zip(given, groups.tolist(), strict=True) if before != after}
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], candidates: Candidates, percent: int) -> Iterator[pa.RecordBatch]:
-    links = []
-    for _, rows in groupby(_tile_rows(batches), itemgetter(0)):
-        links += _link_tile(list(rows), candidates, percent)
-        if len(links) >= 10_000:
-            yield _as_batch(links)
-            links = []
-    yield _as_batch(links)
+def _count_tile(tile: _Tile) -> list[tuple[int, int]]:
+    """(node, copies of the sets similar to it), over the pairs that no other tile counts."""
+    copies, sides = tile.fields["copies"], np.array(tile.fields["side"])
+    earlier = [set(cells) for cells in tile.fields["earlier_cells"]]
+    links = [0] * len(copies)
+    for one, others in tile.probes():
+        for other in others[sides[others] == -sides[one]].tolist():
+            if earlier[one].isdisjoint(earlier[other]) and tile.is_similar(other):
+                links[one] += copies[other]
+                links[other] += copies[one]
+    return [(node, count) for node, count in zip(tile.fields["node"], links, strict=True) if count]
 
 
-def _as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    left, right = np.array(links, np.int64).reshape(-1, 2).T.copy()
+def _tile_rows(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[tuple]:
+    for batch in batches:
+        tokens, offsets = flattened(batch["tokens"])
+        columns = (batch[name].to_pylist() for name in ("tile", "hint", *names))
+        yield from zip(*columns, np.split(tokens.to_numpy(), offsets[1:-1]), strict=True)
+
+
+def _as_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    left, right = np.array(pairs, np.int64).reshape(-1, 2).T.copy()
     return pa.record_batch({"left": left, "right": right})
 
 
+def _per_tile(
+    filled: DataFrame, compute: Callable[[_Tile], Iterable[tuple[int, int]]], candidates: Candidates, percent: int
+) -> DataFrame:
+    """(left, right): the pairs of numbers that `compute` gives for each tile of (tile, hint, tokens, ...) rows."""
+    names = [name for name in filled.columns if name not in ("tile", "hint", "tokens")]
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = []
+        for _, rows in groupby(_tile_rows(batches, names), itemgetter(0)):
+            pairs += compute(_Tile(rows, names, candidates, percent))
+            if len(pairs) >= 10_000:
+                yield _as_batch(pairs)
+                pairs = []
+        yield _as_batch(pairs)
+
+    return map_batches(filled.repartition("tile").sortWithinPartitions("tile"), computed, "left long, right long")
+
+
 def _blocks(weight: str, block_tokens: int) -> str:
     """How many blocks a group of nodes is dealt into."""
     return f"least(count(*), ceil(sum({weight}) / {block_tokens}))"
 
 
+def _cell_members(cells: DataFrame, sets: DataFrame, block_tokens: int) -> DataFrame:
+    """(cell, node, weight, blocks) for the cells with more than one node."""
+    least_weight = min(_LEAST_WEIGHT, block_tokens // 2)
+    members = cells.join(sets.selectExpr("node", f"greatest(size, {least_weight}) AS weight"), "node")
+    sizes = members.groupBy("cell").agg(*named(nodes="count(*)", blocks=_blocks("weight", block_tokens)))
+    return settle(lookup(members, sizes.where("nodes > 1").drop("nodes"), ["cell"]))
+
+
 def _regrouped(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Rename the `group` of each row after its component among the links."""
     components = settle(connected_components(links)).withColumnRenamed("node", "group")
@@ -113,15 +160,10 @@ def similar_groups(
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(sets.drop("size"), "node").repartition("tile").sortWithinPartitions("tile")
-        link = partial(_link_tiles, candidates=candidates, percent=percent)
-        return map_batches(filled, link, "left long, right long")
-
-    least_weight = min(_LEAST_WEIGHT, block_tokens // 2)
-    members = cells.join(sets.selectExpr("node", f"greatest(size, {least_weight}) AS weight"), "node")
-    sizes = members.groupBy("cell").agg(*named(nodes="count(*)", blocks=_blocks("weight", block_tokens)))
-    members = settle(lookup(members, sizes.where("nodes > 1"), ["cell"]))
+        filled = tiles.join(sets, "node").select("tile", "hint", "tokens", "group")
+        return _per_tile(filled, _link_tile, candidates, percent)
 
+    members = _cell_members(cells, sets, block_tokens)
     dealt = members.selectExpr("*", "explode(if(blocks > 1, array(0, 1), array(0))) AS deal").selectExpr(
         "xxhash64(cell, deal, pmod(xxhash64(deal, node), blocks)) AS tile", "node", "node AS `group`"
     )
@@ -131,3 +173,30 @@ def similar_groups(
         return groups
     grouped = settle(divided.join(groups, "node").select("cell", "node", "group", "weight"))
     return settle(_regrouped(groups, links_in(_crossing_tiles(grouped, block_tokens))))
+
+
+def link_counts(
+    cells: DataFrame, sets: DataFrame, candidates: Candidates, percent: int, block_tokens: int = BLOCK_TOKENS
+) -> DataFrame:
+    """(node, links) for each set that is similar to another: the sum of the `copies` of all those.
+
+    The arguments are as for `similar_groups`, and `sets` also has `copies`. Two sets count once: in the least
+    cell that they share, in the tile of their two blocks. Among near copies, the work grows as the links do.
+    """
+    members = _cell_members(cells, sets, block_tokens)
+    placed = sets.join(members.groupBy("node").agg(*named(cells="collect_list(cell)")), "node")
+    meetings = members.selectExpr(
+        "cell", "node", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0L, blocks - 1)) AS other_block"
+    )
+    filled = meetings.join(placed, "node").selectExpr(
+        "array(cell, least(block, other_block), greatest(block, other_block)) AS tile",
+        "hint",
+        "tokens",
+        "node",
+        "copies",
+        # A block that meets itself is on side 0, and two blocks are on sides 1 and -1.
+        "int(sign(block - other_block)) AS side",
+        "filter(cells, other -> other < cell) AS earlier_cells",
+    )
+    counted = _per_tile(filled, _count_tile, candidates, percent).toDF("node", "links")
+    return settle(counted.groupBy("node").agg(*named(links="sum(links)")))
