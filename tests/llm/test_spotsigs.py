@@ -44,9 +44,8 @@ def variants():
 def test_fingerprints_stand_for_the_chains(spark, chain, distance):
     texts = variants()
     rows = by_id(numbered(spark, texts).withColumn("found", spot_signatures("text", chain=chain, distance=distance)))
-    found, expected = [set(rows[doc_id]["found"]) for doc_id in range(len(texts))], [
-        chains(text, chain, distance) for text in texts
-    ]
+    found = [set(rows[doc_id]["found"]) for doc_id in range(len(texts))]
+    expected = [chains(text, chain, distance) for text in texts]
     assert [[len(one & other) for other in found] for one in found] == [
         [len(one & other) for other in expected] for one in expected
     ]
@@ -60,9 +59,8 @@ def test_case_punctuation_and_menus_do_not_count(spark):
 
 def test_likeness_is_pruned_by_length(spark):
     pairs = [(0, [1, 2, 3], [2, 3, 4]), (1, [], []), (2, [], [1]), (3, [1], [1, 2, 3, 4]), (4, [1], [2])]
-    pairs, one, other = spark.createDataFrame(
-        pairs, "id int, one array<long>, other array<long>"
-    ), F.col("one"), F.col("other")
+    pairs = spark.createDataFrame(pairs, "id int, one array<long>, other array<long>")
+    one, other = F.col("one"), F.col("other")
     result = pairs.select("id", likeness(one, other).alias("exact"), likeness(one, other, 0.5).alias("pruned"))
     assert rows_of(result) == [(0, 0.5, 0.5), (1, 1, 1), (2, 0, 0), (3, 0.25, 0), (4, 0, 0)]
 

@@ -92,6 +92,25 @@ def _within_length_bound(sets: list[np.ndarray], _: list[int], percent: int) ->
         yield one, np.arange(one + 1, np.searchsorted(sizes, size * 100 // percent, "right"))
 
 
+def _index(sets: DataFrame, percent: int) -> DataFrame:
+    """(length_partition, token, node) for the rarest signatures of each set, less those that it alone has.
+
+    These are the rarest of all, so they only shorten what is left of the prefix, and need not be gathered.
+    """
+    postings = sets.selectExpr("node", "size", "explode(tokens) AS token")
+    lists = settle(postings.groupBy("token").agg(*named(holders="count(*)")).where("holders > 1"))
+    shared = postings.join(lists, "token").groupBy("node", "size")
+    shared = shared.agg(*named(shared="collect_list(struct(holders, token))"))
+    prefix = F.expr(f"size(shared) - (size * {percent}L + 99) div 100 + 1")
+    own = F.size(F.filter(F.lit(_length_bounds(percent)), lambda bound: bound <= F.col("size")))
+    return (
+        shared.where(prefix > 0)
+        .select("node", own.alias("own"), F.slice(F.sort_array("shared"), 1, prefix.cast("int")).alias("rarest"))
+        .selectExpr("node", "rarest.token AS tokens", "explode(array(own, own + 1)) AS length_partition")
+        .selectExpr("length_partition", "explode(tokens) AS token", "node")
+    )
+
+
 def fingerprint_groups(fingerprinted: DataFrame, percent: int = 80, fingerprint: str = "fingerprint") -> DataFrame:
     """(doc_id, group_id) for each row: the least `doc_id` reached through fingerprints alike by `percent` or more.
 
@@ -112,18 +131,7 @@ def fingerprint_groups(fingerprinted: DataFrame, percent: int = 80, fingerprint:
         .agg(*named(first_id="min(doc_id)", tokens="first(tokens)"))
         .selectExpr("*", "size(tokens) AS size", "monotonically_increasing_id() AS node", "0 AS hint")
     )
-    postings = sets.selectExpr("node", "size", "explode(tokens) AS token")
-    counted = lookup(postings, postings.groupBy("token").agg(*named(holders="count(*)")), ["token"])
-    rarest = f"slice(sort_array(collect_list(struct(holders, token))), 1, size - ceil(size * {percent} / 100D) + 1)"
-    partition = F.size(F.filter(F.lit(_length_bounds(percent)), lambda bound: bound <= F.col("size")))
-    index = settle(
-        counted.groupBy("node", "size")
-        .agg(*named(rarest=rarest))
-        .select("node", partition.alias("own"), F.inline("rarest"))
-        .where("holders > 1")
-        .selectExpr("node", "token", "explode(array(own, own + 1)) AS length_partition")
-    )
-    key = ["length_partition", "token"]
+    index, key = settle(_index(sets, percent)), ["length_partition", "token"]
     leaders = index.groupBy(*key).agg(*named(cell="min(node)", nodes="count(*)")).where("nodes > 1")
     cells = settle(lookup(index, leaders, key).select("cell", "node").distinct())
     compared = sets.select("node", "size", "tokens", "hint")
