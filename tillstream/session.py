@@ -22,6 +22,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached micro-batches by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Streaming state that never expires belongs on disk, and its checkpoints should hold only what has changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -66,13 +72,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once, into a table in the shared folder, where they outlive any executor.
 
     A table has a measured size. A checkpoint would keep the estimate of the plan behind it, which
     each pass of an iterated join multiplies until the planner spends minutes on the arithmetic.
+
+    The table is read in the rows' own session unless another is given. That of a micro-batch with
+    state has adaptive execution turned off.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

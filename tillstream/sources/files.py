@@ -7,6 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """A file stream insists on a folder, unless its path is a pattern: that may match one file too."""
+    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 class Folder:
     """A folder, addressed by paths relative to it. Nothing here overwrites a file."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import configure
+from tillstream.sources.files import as_pattern
 
 TOPIC_SCHEMA = "message_id bigint, publish_time timestamp, ordering_key string, payload binary"
 # A record of a partitioned message bus, with the columns that Spark's Kafka connector gives it.
@@ -29,9 +30,7 @@ def stream_topic(
         reader = reader.option("maxFilesPerTrigger", batch_files)
     else:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    # A file stream insists on a folder, unless its path is a pattern: that may match one file too.
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(as_pattern(path))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
