@@ -1,6 +1,7 @@
 """Made-up documents, and ways to read the sample corpus."""
 
 import random
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -75,3 +76,32 @@ def least_connected(sets, percent):
 def runs_python(frame):
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return any(name in plan for name in ("Python", "Pandas", "Arrow", "ExistingRDD"))
+
+
+def trie_by_brute_force(conversations):
+    """The rows of `with_end_digests` for {conv_id: [(role, text), ...]}, from a table of every opening."""
+    members, children = {}, {}
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    for node in filter(None, members):
+        children.setdefault(node[:-1], []).append(node)
+    rows = []
+    for node, ids in members.items():
+        subtree = [node]
+        for below in subtree:
+            subtree += children.get(below, [])
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        rows.append(
+            (
+                ids[0],
+                len(node),
+                members[node[:-1]][0] if node else None,
+                len(ids),
+                len(children.get(node, [])),
+                sum(below not in children for below in subtree),
+                sum((len(members[below]) - 1) * len(below[-1][1]) for below in subtree if below),
+                sha256(ends.encode()).hexdigest(),
+            )
+        )
+    return sorted(rows)

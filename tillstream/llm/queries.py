@@ -1,7 +1,7 @@
 """The operators applied to a folder of exported tables, with a summary of each row's result.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages` as `<name>.parquet`. Tokenizer files are
-looked for in `tokenizer_dir`, or else in the folder that the environment variable TOKENIZER_DIR names.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings` as `<name>.parquet`. Tokenizer
+files are looked for in `tokenizer_dir`, or else in the folder that the environment variable TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.bpe import encode_texts
 from tillstream.llm.decontamination import find_contamination
+from tillstream.llm.exact_dedup import CopyIndex
 from tillstream.llm.jaccard_join import jaccard_components
 from tillstream.llm.language import identify_languages, learn_profiles
 from tillstream.llm.pii import FORMATS, find_personal_data
@@ -20,7 +21,8 @@ from tillstream.llm.spotsigs import fingerprint_groups, spot_signatures
 from tillstream.llm.token_files import read_token_files, write_token_files
 from tillstream.llm.toxicity import score_toxicity, train_toxicity
 from tillstream.llm.url_filter import judge_urls
-from tillstream.session import configure, scratch_folder
+from tillstream.llm.whitening import fit_whitening, identity_error, whiten
+from tillstream.session import configure, materialize, scratch_folder
 
 URL_RULES = [
     ("org", "/", "allow"),
@@ -139,3 +141,34 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _digest_of_list(F.col("item_ids")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all documents through a new index of copies, and say for each which one of its equals stays."""
+    index = CopyIndex(spark, f"{data_dir}/documents.parquet", scratch_folder(spark, "copies"))
+    index.start().awaitTermination()
+    return index.groups().drop("locator")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Whiten the embeddings in fixed point, and give a row for each usable vector and leading component.
+
+    `deviation` is the vector's squared distance from the mean, times the squared number of vectors. It is
+    exact, and null once it no longer fits 64 bits. An entry too large for fixed point counts as infinite.
+    """
+    fixed = "transform(embedding, c -> IF(abs(c) < pow(2, 52), floor(1024 * double(c)) + 100000, NULL))"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", f"{fixed} AS embedding")
+    fit = fit_whitening(vectors, components)
+    sums = F.lit(fit.sums.tolist()).try_cast("array<long>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(fit.count)), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = materialize(whiten(vectors, fit).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(fit.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(fit.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
