@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
-
 from tillstream.functions.sql import literal, struct_of
 
 # What a value has to look like to convert. Spark's casts alone are too generous: they take
@@ -13,11 +10,16 @@ _INTEGER = r"^(-?\d+)(?:\.0)?\z"
 _FLOAT = r"^(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)\z"
 _TIME = r"^((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?)\z"
 
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
 # How a number starts that parsing would spell differently.
-_RESPELLED = r"(?:-?\d++[.eE]|-0)"
+_RESPELLED = r"(?:-?(?:\d++[.eE]|\d{39}|[IN])|-0)"
+# The white space of JSON. That of regular expressions has more.
+_BLANKS = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # A quote inside a string follows a backslash, and an opening one a blank or punctuation. Any other closes a string.
-_KEY_END = r'"(?<=[^\s{\[,:\\]")\s*+:\s*+'
+_KEY_END = rf'"(?<=[^\s{{\[,:\\]"){_BLANKS}:{_BLANKS}'
+# Spark also takes +INF, -INF and +Infinity for numbers. This finds them outside of strings.
+_FOREIGN_INFINITY = rf'^(?:[^"+-]++|{_STRING}|-(?!INF)|\+(?!I))*+[+-]'
 
 _RECORD_FORMAT = "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSxxx')"
 
@@ -37,25 +39,22 @@ def keep_number_spelling(text: str) -> str:
     return f"""regexp_replace({text}, {literal(numbers)}, '":"$1"')"""
 
 
-def has_nested_value(text: str, other_than: Iterable[str]) -> str:
-    """Whether a key holds an object or an array, at any depth. Keys spelled as in `other_than` do not count."""
-    exempt = "".join(f'(?<!"{re.escape(key)}")' for key in other_than)
-    pattern = rf'"(?=\s*+:\s*+[{{\[]){exempt}'
-    return f"{text} RLIKE {literal(pattern)}"
+def opening_brackets(text: str) -> str:
+    """How many objects and arrays a text can hold at most. Counting them is far cheaper than any pattern."""
+    return f"(octet_length({text}) - octet_length(replace(replace({text}, '{{'), '[')))"
 
 
-def seal_numbers(text: str, seal: str) -> str:
-    """Quote respelled numbers, in arrays too, behind `seal`, a hash of the text, by which `unseal_numbers` knows them.
+def from_json_verbatim(text: str, seal: str, spark_type: str) -> str:
+    """Read members that are all text, keeping the spelling of every number, also inside an object or array.
 
-    Each match goes on from the last one and walks over whole strings, so as not to take their contents for JSON.
+    Numbers are quoted behind `seal`, a hash of the text, by which they are known again afterwards. Each match
+    goes on from the last one and walks over whole strings, so as not to take their contents for JSON.
     """
-    skipped = rf'(?:[^":,\[]++|"(?:[^"\\]++|\\.)*+"|[:,\[](?!\s*+{_RESPELLED}))*+'
-    numbers = rf"\G({skipped}[:,\[]\s*+)({_NUMBER})"
-    return f"""regexp_replace({text}, {literal(numbers)}, concat('$1"#', {seal}, '#$2"'))"""
-
-
-def unseal_numbers(text: str, seal: str) -> str:
-    return f"""regexp_replace({text}, concat('"#', {seal}, '#([^"]*)"|^#', {seal}, '#'), '$1')"""
+    skipped = rf'(?:[^":,\[]++|{_STRING}|[:,\[](?!{_BLANKS}{_RESPELLED}))*+'
+    numbers = rf"\G({skipped}[:,\[]{_BLANKS})({_NUMBER})"
+    sealed = from_json(f"""regexp_replace({text}, {literal(numbers)}, concat('$1"#', {seal}, '#$2"'))""", spark_type)
+    seals = rf"""concat(r'\\"#', {seal}, r'#([^\\]*)\\"|#', {seal}, '#')"""
+    return from_json(f"regexp_replace(to_json({sealed}), {seals}, '$1')", spark_type)
 
 
 def from_json(text: str, spark_type: str) -> str:
@@ -78,10 +77,11 @@ def sealed_document(text: str, seal: str, members: dict[str, str]) -> str:
     return from_json(document, f"objects array<{element}>, _corrupt_record string")
 
 
-def sole_object(document: str, seal: str) -> str:
+def sole_object(document: str, text: str, seal: str) -> str:
     """The object of a `sealed_document`; null if its text was anything else."""
     intact = f"{document}._corrupt_record IS NULL AND get({document}.objects, 1)._seal = string({seal})"
-    return f"IF({intact}, get({document}.objects, 0), NULL)"
+    is_foreign = f"(contains({text}, '-INF') OR contains({text}, '+I')) AND {text} RLIKE {literal(_FOREIGN_INFINITY)}"
+    return f"IF({intact} AND NOT ({is_foreign}), get({document}.objects, 0), NULL)"
 
 
 def convert(value: str, spark_type: str) -> str:

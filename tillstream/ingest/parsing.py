@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame
 from tillstream.functions.json_values import (
     convert,
     from_json,
-    has_nested_value,
+    from_json_verbatim,
     keep_number_spelling,
     member_type,
-    seal_numbers,
+    opening_brackets,
     sealed_document,
     sole_object,
     struct_type,
-    unseal_numbers,
     utf8_text,
 )
 from tillstream.functions.sql import one_of, struct_of
@@ -44,8 +43,9 @@ def parse_objects(rows: DataFrame, text: str, seal: str, members: dict[str, str]
     Pass the result through `fenced` before filtering it.
     """
     configure(rows.sparkSession)
-    documents = rows.selectExpr("*", f"{sealed_document(text, seal, members)} AS _document")
-    return documents.selectExpr(*rows.columns, f"{sole_object('_document', seal)} AS parsed")
+    texts = rows.selectExpr("*", f"{text} AS _text")
+    documents = texts.selectExpr("*", f"{sealed_document('_text', seal, members)} AS _document")
+    return documents.selectExpr(*rows.columns, f"{sole_object('_document', '_text', seal)} AS parsed")
 
 
 def fenced(**columns: str) -> str:
@@ -85,9 +85,12 @@ def judge_messages(
         *(f"{_opened(key, kind)} AS _{key}" for key, kind in nested.items()),
     )
     # A text field that holds an object or array is rarer still. It is read again, to keep its order and numbers.
-    text_keys = {path.rpartition(".")[2] for path, kind in paths_of(shape) if kind == "string"}
-    may_have_one = has_nested_value(raw, other_than=(key for key in nested if key not in text_keys))
-    verbatim = from_json(seal_numbers(raw, "payload_hash"), _type_of(_text_members(shape)))
+    containers = (
+        f"int(_{key} IS NOT NULL)" if isinstance(kind, dict) else f"coalesce(1 + array_size(array_compact(_{key})), 0)"
+        for key, kind in nested.items()
+    )
+    may_have_one = f"{opening_brackets(raw)} > {' + '.join(['1', *containers])}"
+    verbatim = from_json_verbatim(raw, "payload_hash", _type_of(_text_members(shape)))
     typed = opened.selectExpr("*", f"IF({may_have_one}, {verbatim}, NULL) AS _verbatim").selectExpr(
         "*", *(f"{_converted(key, kind)} AS `{key}`" for key, kind in shape.items())
     )
@@ -157,8 +160,7 @@ def _type_of(kind: str | dict | list) -> str:
 def _converted(key: str, kind: str | dict | list) -> str:
     def value(parent: str, verbatim: str, member: str, to: str) -> str:
         converted = convert(f"{parent}.`{member}`", to)
-        spelled = unseal_numbers(f"{verbatim}.`{member}`", "payload_hash")
-        return f"coalesce({spelled}, {converted})" if to == "string" else converted
+        return f"coalesce({verbatim}.`{member}`, {converted})" if to == "string" else converted
 
     def members(parent: str, verbatim: str, shape: dict) -> str:
         return struct_of({member: value(parent, verbatim, member, to) for member, to in shape.items()})
