@@ -104,6 +104,8 @@ def _loaded_tables(make):
     tables = {name: [] for name in ("order_header", "item", "shipping_address", "inventory", "user_activity")}
     for _ in range(300):
         header, lineage = make.header(_LOAD_DAYS), make.lineage()
+        if header["status"] == "Pending" and header["customer_id"] in ("c-hot", "c1", "c2", "c3", "", None):
+            header["status"] = "cancelled"
         child = {"order_id": header["order_id"], **lineage}
         rows = {
             "order_header": [header | lineage],

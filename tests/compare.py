@@ -66,4 +66,23 @@ def assert_matches_sql(result, query, data_dir):
 
 def days_opened(frame):
     """The day folders whose files a plan has listed."""
-    return {Path(name).parents[1].name.partition("=")[2] for name in frame.inputFiles()}
+    return {Path(name).parent.name.partition("=")[2] for name in frame.inputFiles()}
+
+
+def plan_of(frame):
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(frame, table_name=""):
+    """How many rows the Parquet scans of a collected frame have decoded, in all or from one table."""
+
+    def count(plan):
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return count(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+        if name.startswith("Scan parquet") and name.strip().endswith(table_name):
+            return plan.metrics().apply("numOutputRows").value()
+        children = plan.children()
+        return sum(count(children.apply(place)) for place in range(children.size()))
+
+    return count(frame._jdf.queryExecution().executedPlan())

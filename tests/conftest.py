@@ -7,31 +7,44 @@ import pytest
 
 from tests.awkward_data import write_awkward_data
 from tillstream.session import get_session
+from tillstream.sources.archive import Archive
 from tillstream.sources.warehouse import Warehouse
 
 _OUTCOMES = {}
+# Fixtures that change what other tests would see.
+_SOLITARY = {"monkeypatch", "settings", "capsys"}
+
+
+def _is_side_by_side(case):
+    return case.get_closest_marker("side_by_side") and _SOLITARY.isdisjoint(case.fixturenames)
+
+
+def _sinks_in(spark, folder):
+    return {
+        "warehouse": Warehouse(spark, str(folder / "warehouse")),
+        "archive": Archive(spark, str(folder / "json archive+1")),
+    }
+
+
+def _arguments(case, fixture):
+    folder = fixture("tmp_path_factory").mktemp("case")
+    own = {"tmp_path": folder, **_sinks_in(fixture("spark"), folder), **getattr(getattr(case, "callspec", None), "params", {})}
+    return {name: own[name] if name in own else fixture(name) for name in inspect.signature(case.function).parameters}
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """Run all selected cases of a test that is marked `side_by_side` when the first is due.
+    """Run all selected cases of a module that are marked `side_by_side` when the first is due.
 
-    On small tables, one Spark job leaves most cores idle. Each case gets a `tmp_path` and `warehouse`
-    of its own; its other fixtures must be ones that the cases can share.
+    On small tables, one Spark job leaves most cores idle. Each case gets a `tmp_path`, `warehouse`
+    and `archive` of its own; its other fixtures must be ones that the cases can share.
     """
-    if not pyfuncitem.get_closest_marker("side_by_side"):
+    if not _is_side_by_side(pyfuncitem):
         return None
     if pyfuncitem not in _OUTCOMES:
-        test, shared = pyfuncitem.function, pyfuncitem.funcargs
-        with ThreadPoolExecutor(5) as pool:
-            for number, case in enumerate(case for case in pyfuncitem.session.items if case.function is test):
-                given = {**shared, **case.callspec.params}
-                if "tmp_path" in shared:
-                    folder = given["tmp_path"] = shared["tmp_path"] / str(number)
-                    folder.mkdir()
-                    given["warehouse"] = Warehouse(shared["spark"], str(folder / "warehouse"))
-                _OUTCOMES[case] = pool.submit(
-                    test, **{name: given[name] for name in inspect.signature(test).parameters}
-                )
+        with ThreadPoolExecutor(6) as pool:
+            for case in filter(_is_side_by_side, pyfuncitem.session.items):
+                if case.module is pyfuncitem.module:
+                    _OUTCOMES[case] = pool.submit(case.function, **_arguments(case, pyfuncitem._request.getfixturevalue))
     _OUTCOMES[pyfuncitem].result()
     return True
 
@@ -71,7 +84,12 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return _sinks_in(spark, tmp_path)["warehouse"]
+
+
+@pytest.fixture
+def archive(spark, tmp_path):
+    return _sinks_in(spark, tmp_path)["archive"]
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import ABSENT, PUBLISHED, deliveries, order, payload, publish, stock
-from tillstream.cli import main
+from tillstream.cli import UNFINISHED, main
 from tillstream.queries import QUERIES
 
 
@@ -20,6 +20,7 @@ def test_list_names_every_query(capsys):
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+@pytest.mark.side_by_side
 def test_load_query_roll_back_and_restore(spark, warehouse, tmp_path):
     publish(tmp_path / "topic", deliveries(order(), stock(), stock(), stock(inventory_id="i2", reason=ABSENT)))
     target, archive = f"--warehouse {tmp_path}/warehouse", f"--archive {tmp_path}/archive"
@@ -38,6 +39,7 @@ def test_load_query_roll_back_and_restore(spark, warehouse, tmp_path):
     ]
 
 
+@pytest.mark.side_by_side
 def test_current_orders_take_in_a_later_topic(spark, tmp_path):
     publish(tmp_path / "topic", deliveries(order()))
     run(f"load --topic {tmp_path}/topic --checkpoint {tmp_path}/checkpoint --warehouse {tmp_path}/warehouse")
@@ -59,7 +61,33 @@ def test_load_from_a_source_named_by_format_then_ask_in_sql(spark, tmp_path):
     assert pq.read_table(tmp_path / "answer").to_pylist() == [
         {"order_id": "o1", "coupon": "SPRING", "bus_offset": 7, "price": 12.25}
     ]
-    assert not any(database.name.startswith("warehouse_") for database in spark.catalog.listDatabases())
+    assert spark.catalog.currentDatabase() == "default"
+
+
+def test_publish_load_look_back_export_and_erase(spark, tmp_path, capsys):
+    def answer(command):
+        folder = tmp_path / f"answer of {command.split()[0]}"
+        assert main([*f"{command} {target}".split(), "--output", str(folder)]) == 0
+        return pq.read_table(folder).to_pylist()
+
+    target, archive = f"--warehouse {tmp_path}/warehouse", f"--archive {tmp_path}/archive"
+    started = datetime.now(UTC) - timedelta(seconds=1)
+    publish(tmp_path / "topic", deliveries(order()))
+    run(f"publish {target} --namespace storefront --event-buckets 2")
+    run(f"load --topic {tmp_path}/topic --checkpoint {tmp_path}/checkpoint {target} {archive} --tables order --retries 0")
+    assert spark.table("storefront.`order`").count() == 1
+    assert {row["sink"]: row["row_count"] for row in answer("log batches")} == {"order": 1, "archive": 1}
+    assert [row["order_id"] for row in answer(f"changes --table order --after {started.isoformat()}")] == ["o1"]
+
+    pq.write_table(pa.table({"customer_id": ["c1"]}), tmp_path / "customers.parquet")
+    with pytest.raises(SystemExit):
+        run(f"append {target} --table order --rows {tmp_path}/customers.parquet")
+    assert "needs the column order_id" in capsys.readouterr().err
+    run(f"export {target} --customers {tmp_path}/customers.parquet --target {tmp_path}/export")
+    assert spark.read.json(f"{tmp_path}/export").first().record.order_id == "o1"
+    erase = f"erase {target} {archive} --customers {tmp_path}/customers.parquet --target {tmp_path}/erased"
+    for command in (erase, f"unfinished {target}"):
+        assert main(command.split()) == UNFINISHED and f"{tmp_path}/archive\n" in capsys.readouterr().out
 
 
 def test_a_live_job_shows_its_result(spark, tmp_path, capsys):

@@ -1,25 +1,33 @@
 """Erasing a customer. The people and addresses are made up."""
 
+import json
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import rows_of
-from tests.samples import activity, arrow_table, messages, order, utc
+from tests.faults import FlakyWarehouse
+from tests.samples import ABSENT, activity, arrow_table, messages, order, utc
 from tillstream.ingest.bridge import merge_links
 from tillstream.ingest.loader import Loader
+from tillstream.maintenance import derived
 from tillstream.maintenance.archive_jobs import restore
-from tillstream.maintenance.erasure import PERSONAL_TABLES, UNCHECKED_OBJECTS, erase_customers
+from tillstream.maintenance.erasure import PERSONAL_TABLES, UNCHECKED_OBJECTS, erase_customers, unfinished_erasures
 from tillstream.sources.archive import Archive
+from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.side_by_side
 
-class FailsOnActivity(Warehouse):
-    def write_files(self, table, rows):
-        if table.name == "user_activity":
-            raise OSError("made-up failure")
-        return super().write_files(table, rows)
+
+def listed(spark, *customers):
+    return spark.createDataFrame([(customer,) for customer in customers], "customer_id string")
+
+
+def holds_a_secret(folder):
+    return any("secret" in str(pq.ParquetFile(path).read().to_pylist()).lower() for path in folder.rglob("*.parquet"))
 
 
 def personal_data(warehouse):
@@ -43,11 +51,11 @@ def test_an_interrupted_erasure_is_finished_and_leaves_nothing_to_restore(spark,
     damaged = spark.createDataFrame(
         arrow_table("archive_object", [{"path": "order/cut.json", "content": '{"customer_id": "sec'}])
     )
-    customers, objects = spark.createDataFrame([("secret",), (None,)], "customer_id string"), old.read().union(damaged)
+    customers, objects = listed(spark, "secret", None), old.read().union(damaged)
 
     before = personal_data(warehouse)
     with pytest.raises(OSError, match="made-up failure"):
-        erase_customers(FailsOnActivity(spark, warehouse.folder.root), customers, objects, new)
+        erase_customers(FlakyWarehouse(spark, warehouse.folder.root, user_activity=[1]), customers, objects, new)
     assert personal_data(warehouse) == before
     foreign = erase_customers(warehouse, customers, objects, new)
     erased = [
@@ -58,12 +66,41 @@ def test_an_interrupted_erasure_is_finished_and_leaves_nothing_to_restore(spark,
     ]
     assert personal_data(warehouse) == erased
     assert rows_of(warehouse.read(UNCHECKED_OBJECTS), "path") == [("order/cut.json",)]
-    # What the failed run wrote is not this run's to remove, so it is reported.
-    assert len(foreign) == 3
-    assert not any("secret" in str(pq.read_table(path).to_pylist()).lower() for path in tmp_path.rglob("*.parquet"))
+    # What the failed write left is not this run's to remove, so it is reported.
+    assert len(foreign) == 1 and not holds_a_secret(tmp_path)
     assert new.read(days=[date(2025, 4, 2)]).count() == 7 and new.read().where("content ILIKE '%secret%'").count() == 0
 
     version = warehouse.snapshot().version
     restore(warehouse, new.read())
     erase_customers(warehouse, customers, new.read(), Archive(spark, str(tmp_path / "again")))
     assert warehouse.snapshot().version == version
+
+
+def test_a_target_that_was_used_for_something_else_is_refused(spark, warehouse, archive, tmp_path):
+    Loader(warehouse, archive, tables=["order"]).load(messages(spark, order(), order(order_id="o2", customer_id="c2")))
+    target = Archive(spark, str(tmp_path / "target"))
+    erase_customers(warehouse, listed(spark, "c1"), archive.read(), target)
+    version, fewer = warehouse.snapshot().version, archive.read().where("contains(content, 'o2')")
+    for customer, objects, used in [("c2", archive.read(), target), ("c1", fewer, target), ("c2", fewer, archive)]:
+        with pytest.raises(ValueError, match="in use for other records"):
+            erase_customers(warehouse, listed(spark, customer), objects, used)
+    assert warehouse.snapshot().version == version
+
+
+def test_derived_tables_and_the_quarantine_are_erased_and_leftovers_tracked(spark, warehouse, archive, tmp_path):
+    own = order(customer_id="secret")
+    escaped = json.dumps(order(order_id="o7", customer_id="secret", status=ABSENT)).replace("secret", r"s\u0065cret")
+    rejected = [json.dumps(own)[:-30], str(own), escaped, order(customer_id=ABSENT), activity(user_id="secret", metadata=5)]
+    others = [order(order_id="o2", status=ABSENT), b"\xff"]
+    Loader(warehouse, tables=["order", "rejects"]).load(messages(spark, *others, own, *rejected))
+    merge_links(warehouse, spark.createDataFrame([("secret", "secret")], "user_id string, customer_id string"))
+    derived.refresh(warehouse, derived.CURRENT_ORDERS, Tables(spark, warehouse.folder.root))
+
+    later = Warehouse(spark, warehouse.folder.root)
+    left = erase_customers(later, listed(spark, "secret"), archive.read(), Archive(spark, str(tmp_path / "target")))
+    assert rows_of(later.read("rejects"), "message_id") == [(0,), (1,)]
+    assert rows_of(later.read(derived.CURRENT_ORDERS), "order_id", "customer_id") == [("o1", None)]
+    assert len(left) == 4 and unfinished_erasures(later) == left and holds_a_secret(tmp_path)
+    for path in left:
+        shutil.rmtree(tmp_path / path.removeprefix(f"file:{tmp_path}/"))
+    assert unfinished_erasures(later) == [] and not holds_a_secret(tmp_path)

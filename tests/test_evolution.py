@@ -12,6 +12,8 @@ from tillstream.maintenance.layout import compact
 from tillstream.maintenance.queries import NEW_COLUMNS
 from tillstream.sources.archive import Archive
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_new_fields_are_loaded_and_survive_upkeep(spark, warehouse, tmp_path):
     def values():

@@ -22,6 +22,8 @@ from tillstream.streaming.orders import OrderTotals
 from tillstream.streaming.stock import LowStockAlerts
 from tillstream.streaming.topic import MessageOutcomes
 
+pytestmark = pytest.mark.side_by_side
+
 
 class FailsAfterCommitting(Warehouse):
     def _commit(self, update, written):
@@ -34,7 +36,6 @@ def catch_up(job, tmp_path):
     job.start(stream, tmp_path / "checkpoint").awaitTermination()
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_three_batches_with_a_failure_between(spark, awkward_dir, warehouse, tmp_path, name):
     job_type, table = LIVE_JOBS[name]
@@ -82,7 +83,7 @@ def test_tidying_gathers_the_state_and_changes_no_result(warehouse, tmp_path):
     catch_up(job, tmp_path)
     job.tidy()
     assert rows_of(job.result(), "deliveries", "messages") == [(6, 3)]
-    assert len(warehouse.snapshot().folders(SEEN_MESSAGES)) == 1
+    assert len(warehouse.snapshot().partitions(SEEN_MESSAGES)) == 1
 
 
 def rows_written(job, batch, root):
@@ -92,7 +93,6 @@ def rows_written(job, batch, root):
     return sum(pq.ParquetFile(path).metadata.num_rows for path in set(root.rglob("*.parquet")) - before)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, warehouse, tmp_path, name):
     def events(number):

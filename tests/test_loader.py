@@ -27,22 +27,21 @@ from tillstream.ingest.loader import Loader, RejectedMessageError
 from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.maintenance.archive_jobs import restore
 from tillstream.model import BRIDGE, ITEM, LOADED_TABLES, ORDER, REJECTS, ddl
+from tillstream.operators.groups import union_all
 from tillstream.sources.archive import Archive
 from tillstream.sources.messages import from_kafka, read_lines, read_topic, spread, stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.side_by_side
+
 MIXED = (order(items=[line(), line()]), stock(timestamp=None), activity(), b"\xff", order(event_type="refund"))
 ONE_LOAD = {"order": 1, "item": 2, "shipping_address": 1, "inventory": 1, "user_activity": 1, "rejects": 1}
 
 
-@pytest.fixture
-def archive(spark, tmp_path):
-    return Archive(spark, str(tmp_path / "json archive+1"))
-
-
 def counts(warehouse):
-    return {name: warehouse.read(name).count() for name in ONE_LOAD}
+    stored = warehouse.snapshot()
+    return dict(union_all(stored.read(name).selectExpr(f"'{name}' AS name", "count(*)") for name in ONE_LOAD).collect())
 
 
 def times(factor):

@@ -13,13 +13,16 @@ from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.history import read_event_range, roll_back, rows_added, rows_as_of
 from tillstream.maintenance.layout import compact, import_tables
 from tillstream.maintenance.queries import table_as_of
-from tillstream.model import INVENTORY, ITEM, LOADED_TABLES, USER_ACTIVITY
+from tillstream.model import INVENTORY, ITEM, LOADED_TABLES, ORDER, USER_ACTIVITY
 from tillstream.period import NOW
 from tillstream.plans.orders import rebuild_order_events
 from tillstream.sources.archive import Archive
+from tillstream.sources.catalog import partition_day
 from tillstream.sources.messages import read_lines
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Warehouse, folder_day
+from tillstream.sources.warehouse import Warehouse
+
+pytestmark = pytest.mark.side_by_side
 
 
 @pytest.fixture
@@ -32,7 +35,8 @@ def contents(warehouse):
 
 
 def changed_days(before, after, table):
-    return {folder_day(folder) for folder in set(before.folders(table)) ^ set(after.folders(table))}
+    changes = after.log.changes(before.version).where(f"table_name = '{table.name}'")
+    return {partition_day(partition) for (partition,) in rows_of(changes, "partition")}
 
 
 def test_history_ends_at_the_horizon(spark, tables, warehouse):
@@ -56,10 +60,10 @@ def test_adjacent_ranges_add_up(tables):
     assert rows_of(parts) == rows_of(rows_added(tables.items, first, last, NOW))
 
 
-def test_a_rollback_touches_only_folders_with_later_rows(spark, warehouse):
+def test_a_rollback_touches_only_partitions_with_later_rows(spark, warehouse):
     loader = Loader(warehouse)
     loader.load(messages(spark, order(), stock(timestamp="2025-03-01"), stock(timestamp=None)), utc(2025, 3, 26))
-    before, kept = warehouse.snapshot(), contents(warehouse)
+    before, kept = warehouse.snapshot().partitions(INVENTORY), contents(warehouse)
     loader.load(
         messages(spark, order(), activity(), stock(timestamp="2025-03-02"), stock(timestamp=None)), utc(2025, 3, 27)
     )
@@ -67,7 +71,7 @@ def test_a_rollback_touches_only_folders_with_later_rows(spark, warehouse):
         roll_back(warehouse, utc(2025, 3, 26), NOW)
         assert warehouse.snapshot().version == 3
     assert contents(warehouse) == kept
-    assert warehouse.snapshot().folders(INVENTORY) == before.folders(INVENTORY)
+    assert warehouse.snapshot().partitions(INVENTORY) == before
 
 
 def test_rewrites_keep_message_ids_and_a_rollback_lets_messages_in_again(spark, warehouse):
@@ -90,13 +94,14 @@ def test_a_routine_compaction_rewrites_only_what_has_new_rows(spark, warehouse):
     resent, untouched = stock(timestamp="2025-03-01"), stock(timestamp="2025-03-02")
     loader.load(messages(spark, order(), resent, untouched), utc(2025, 3, 26))
     before = warehouse.snapshot()
+    (first_load,) = before.partitions(ITEM)
     for day in (27, 28):
         loader.load(messages(spark, order(), resent), utc(2025, 3, day))
     compact(warehouse, [ITEM, INVENTORY], loaded_after=utc(2025, 3, 26))
     after = warehouse.snapshot()
     assert changed_days(before, after, INVENTORY) == {"2025-03-01"}
     assert rows_of(after.read(INVENTORY), "load_timestamp") == [(utc(2025, 3, 26),)] * 2
-    assert len(after.folders(ITEM)) == 2 and set(before.folders(ITEM)) < set(after.folders(ITEM))
+    assert len(after.partitions(ITEM)) == 2 and first_load in after.partitions(ITEM)
     assert after.read(ITEM).count() == 3
 
 
@@ -220,6 +225,49 @@ def test_derived_tables_take_in_each_later_load(spark, warehouse):
     assert rows_of(warehouse.read(derived.DAILY_MOVEMENTS), "movements", "net_change", "new_movements") == [(2, -6, 1)]
 
 
+@pytest.mark.parametrize("table", [derived.CURRENT_ORDERS, derived.DAILY_MOVEMENTS], ids=lambda table: table.name)
+def test_a_refresh_after_a_rollback_equals_a_fresh_build(spark, warehouse, tmp_path, table):
+    def refreshed(target):
+        derived.refresh(target, table, Tables(spark, warehouse.folder.root))
+        return rows_of(target.read(table).drop("action", "new_movements"))
+
+    origin = ORDER if table is derived.CURRENT_ORDERS else INVENTORY
+    loader = Loader(warehouse, tables=[origin.name], log_batches=False)
+    good = [order(), order(order_id="undated", order_date=None), stock(), stock(timestamp=None)]
+    loader.load(messages(spark, *good), utc(2025, 3, 26))
+    sound = refreshed(warehouse)
+    bad = [order(status="bad", order_date="2025-05-05"), order(order_id="undated", order_date=None, status="bad")]
+    bad += [order(order_id="o2"), stock(), stock(inventory_id="i2"), stock(reason="bad", timestamp="2025-05-05")]
+    loader.load(messages(spark, *bad), utc(2025, 3, 27))
+    assert refreshed(warehouse) != sound
+    roll_back(warehouse, utc(2025, 3, 26), NOW)
+    assert refreshed(warehouse) == sound
+
+    loader.load(messages(spark, *bad[2:5]), utc(2025, 3, 28))
+    compact(warehouse, [origin])
+    assert sound != refreshed(warehouse) == refreshed(Warehouse(spark, str(tmp_path / "fresh")))
+    version = warehouse.snapshot().version
+    refreshed(warehouse)
+    assert warehouse.snapshot().version == version
+
+
+def test_what_came_straight_from_the_topic_outlives_a_rollback(spark, warehouse):
+    def derive():
+        for table in tables:
+            derived.refresh(warehouse, table, Tables(spark, warehouse.folder.root))
+
+    tables = (derived.CURRENT_ORDERS, derived.DAILY_MOVEMENTS)
+    Loader(warehouse, tables=["order", "inventory"]).load(messages(spark, order(), stock()), utc(2025, 3, 27))
+    derive()
+    with warehouse.update() as update:
+        for table in tables:
+            derived.merge_messages(table, messages(spark, order(order_id="o2"), stock(quantity_change=9)), update)
+    roll_back(warehouse, utc(2025, 3, 26), NOW)
+    derive()
+    assert rows_of(warehouse.read(derived.CURRENT_ORDERS), "order_id") == [("o2",)]
+    assert rows_of(warehouse.read(derived.DAILY_MOVEMENTS), "movements", "net_change", "new_movements") == [(1, 9, 1)]
+
+
 def test_rebuilt_orders_load_as_the_same_events(spark, awkward_dir, tmp_path):
     documents = rebuild_order_events(spark, awkward_dir, str(tmp_path / "events"))
     assert rows_of(accepted_events(read_lines(spark, tmp_path / "events")), *documents.columns) == rows_of(documents)

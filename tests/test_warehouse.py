@@ -7,16 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import days_opened, rows_of
+from tests.compare import days_opened, plan_of, rows_of
 from tests.samples import arrow_table, utc
 from tillstream.learning import demand
-from tillstream.maintenance.layout import import_tables
-from tillstream.model import BRIDGE, DECLARED_TABLES, INVENTORY, ITEM, ORDER
-from tillstream.plans.stock import stock_age_fifo, stock_on_hand
-from tillstream.sources.catalog import publish_tables
+from tillstream.model import BRIDGE, INVENTORY, ITEM, ORDER
+from tillstream.plans.stock import stock_age_fifo
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import ConcurrentRewriteError, Load, Warehouse
 
+pytestmark = pytest.mark.side_by_side
+
 
 def links(spark, *users):
     return spark.createDataFrame(
@@ -74,14 +74,14 @@ def test_a_failed_write_leaves_all_tables_as_they_were(spark, warehouse, awkward
     assert users(warehouse) == ["old"] and warehouse.read(ITEM).count() == 0
 
 
-def test_a_rewrite_keeps_rows_loaded_meanwhile_and_spares_readers(spark, warehouse):
+def test_a_rewrite_keeps_rows_loaded_meanwhile_and_spares_running_readers(spark, warehouse):
     append(warehouse, BRIDGE, links(spark, "old"))
-    reading = warehouse.read(BRIDGE)
+    reading = warehouse.read(BRIDGE).toLocalIterator()
     with warehouse.update() as update:
         update.replace(BRIDGE, links(spark, "rewritten"))
         append(Warehouse(spark, warehouse.folder.root), BRIDGE, links(spark, "meanwhile"))
     assert users(warehouse) == ["meanwhile", "rewritten"]
-    assert rows_of(reading, "user_id") == [("old",)]
+    assert [row.user_id for row in reading] == ["old"]
 
 
 def test_the_second_of_two_rewrites_fails(spark, warehouse):
@@ -93,6 +93,19 @@ def test_the_second_of_two_rewrites_fails(spark, warehouse):
     assert users(warehouse) == ["quick"]
 
 
+def test_an_update_sees_no_later_load_and_fails_if_what_it_read_is_rewritten(spark, warehouse):
+    append(warehouse, BRIDGE, links(spark, "old"))
+    with warehouse.update() as compaction:
+        append(warehouse, BRIDGE, links(spark, "meanwhile"))
+        compaction.replace(BRIDGE, compaction.stored.read(BRIDGE))
+    assert users(warehouse) == ["meanwhile", "old"]
+    with pytest.raises(ConcurrentRewriteError), warehouse.update() as repair:
+        repair.append(BRIDGE, links(spark, "old").select(*BRIDGE.columns).subtract(repair.stored.read(BRIDGE)))
+        with warehouse.update() as compaction:
+            compaction.replace(BRIDGE, compaction.stored.read(BRIDGE))
+    assert users(warehouse) == ["meanwhile", "old"]
+
+
 def test_files_are_partitioned_by_day_and_sorted_by_clustering_keys(spark, warehouse, awkward_dir):
     inventory = Tables(spark, awkward_dir).inventory
     append(warehouse, INVENTORY, inventory)
@@ -102,7 +115,7 @@ def test_files_are_partitioned_by_day_and_sorted_by_clustering_keys(spark, wareh
         keys = [[(row[key] is not None, row[key]) for key in INVENTORY.cluster_by] for row in rows]
         assert keys == sorted(keys)
         days = {row["timestamp"].date() if row["timestamp"] else "__HIVE_DEFAULT_PARTITION__" for row in rows}
-        assert [f"event_day={day}" for day in days] == [path.parents[1].name]
+        assert [f"event_day={day}" for day in days] == [path.parent.name]
 
 
 def test_a_hot_clustering_key_is_spread_over_files(spark, warehouse, settings):
@@ -117,7 +130,7 @@ def test_a_hot_clustering_key_is_spread_over_files(spark, warehouse, settings):
 def test_filters_prune_days_and_reach_the_files(spark, warehouse, awkward_dir):
     append(warehouse, INVENTORY, Tables(spark, awkward_dir).inventory)
     rows = warehouse.read(INVENTORY).where("event_day = DATE '2025-03-25' AND product_id = 'p1'").select("reason")
-    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    plan = plan_of(rows)
     assert re.search(r"PartitionFilters: .*event_day#\d+ = 2025-03-25", plan) and "EqualTo(product_id,p1)" in plan
     assert "ReadSchema: struct<product_id:string,reason:string>" in plan
 
@@ -130,16 +143,6 @@ def movements_on(spark, *days):
     return spark.createDataFrame(arrow_table("inventory", rows))
 
 
-def test_neither_a_commit_nor_a_read_grows_with_earlier_loads(spark, warehouse, tmp_path):
-    for number in range(5):
-        append(warehouse, INVENTORY, movements_on(spark, (2025, 3, 1), (2025, 3, 2)), Load(f"source {number}"))
-    _, *later = (path.stat().st_size for path in sorted(tmp_path.glob("warehouse/commits/*.json")))
-    assert len(later) == 4 and len(set(later)) == 1
-    rows = Warehouse(spark, warehouse.folder.root).read(INVENTORY)
-    assert rows.count() == 10
-    assert "InMemoryFileIndex(2 paths)" in rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_reports_open_only_their_days(spark, warehouse, monkeypatch):
     append(warehouse, INVENTORY, movements_on(spark, (2025, 1, 5, 23), (2025, 1, 6), (2025, 3, 30, 23), (2025, 3, 31)))
     assert days_opened(stock_age_fifo(spark, warehouse.folder.root, date(2025, 1, 7))) == {"2025-01-05", "2025-01-06"}
@@ -147,24 +150,3 @@ def test_reports_open_only_their_days(spark, warehouse, monkeypatch):
     monkeypatch.setattr(demand, "materialize", lambda rows: opened.update(days_opened(rows)) or materialize(rows))
     demand.forecast_product_demand(spark, warehouse.folder.root)
     assert opened == {"2025-01-06", "2025-03-30"}
-
-
-def test_published_tables_follow_loads_and_rewrites(spark, warehouse, awkward_dir):
-    source = Tables(spark, awkward_dir)
-    publish_tables(warehouse, "shop")
-    assert {table.name for table in spark.catalog.listTables("shop")} >= {table.name for table in DECLARED_TABLES}
-    assert spark.table("shop.`order`").count() == 0
-    for _ in range(2):
-        import_tables(Warehouse(spark, warehouse.folder.root), source, DECLARED_TABLES)
-    assert warehouse.snapshot().version == 2
-    assert rows_of(stock_on_hand(spark, warehouse.folder.root)) == rows_of(stock_on_hand(spark, awkward_dir))
-    assert rows_of(spark.table("shop.`order`")) == rows_of(source.headers)
-
-    early = source.headers.where(f"load_timestamp < '{utc(2025, 3, 1)}'")
-    warehouse.write_files(ORDER, source.headers)
-    with warehouse.update() as update:
-        update.replace(ORDER, early)
-    assert rows_of(spark.table("shop.`order`")) == rows_of(early)
-    one_day = spark.sql("SELECT * FROM shop.inventory WHERE event_day = DATE '2025-03-25'")
-    plan = spark._jvm.PythonSQLUtils.explainString(one_day._jdf.queryExecution(), "formatted")
-    assert re.search(r"PartitionFilters: .*event_day#\d+ = 2025-03-25", plan)

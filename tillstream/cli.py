@@ -7,29 +7,31 @@ import inspect
 import json
 import re
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.ingest.bridge import merge_links
 from tillstream.ingest.evolution import add_columns
-from tillstream.ingest.loader import ALL_SINKS, Loader
+from tillstream.ingest.loader import ALL_SINKS, Loader, batch_log
 from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.maintenance import archive_jobs, derived
-from tillstream.maintenance.erasure import erase_customers
-from tillstream.maintenance.history import roll_back
-from tillstream.maintenance.layout import compact, import_tables
-from tillstream.model import DECLARED_TABLES, LOADED_TABLES, REJECTS, table_named
+from tillstream.maintenance.erasure import erase_customers, unfinished_erasures
+from tillstream.maintenance.export import export_customers
+from tillstream.maintenance.history import read_changes, roll_back
+from tillstream.maintenance.layout import clear_superseded, compact, import_tables
+from tillstream.model import DECLARED_TABLES, LOADED_TABLES, REJECTS, table_named, with_event_buckets
 from tillstream.queries import QUERIES
 from tillstream.session import get_session
 from tillstream.sources.archive import Archive
-from tillstream.sources.catalog import publish_tables, published
 from tillstream.sources.messages import stream_records, stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.activity import ActivityWindows, LoginBursts, UserVisits
 from tillstream.streaming.orders import CartToOrder, OrderTotals, StalledOrders
 from tillstream.streaming.stock import LowStockAlerts, StockLevels
+from tillstream.streaming.supervision import Backoff, RunLog, supervise
 from tillstream.streaming.topic import MessageOutcomes
 
 # Each live job, with the table of `--data` that it needs besides the stream.
@@ -45,6 +47,9 @@ LIVE_JOBS = {
     "cart_to_order": (CartToOrder, "user_customer_bridge"),
 }
 
+# The exit status of a command that did its part of an erasure, while paths with erased values still exist.
+UNFINISHED = 3
+
 # How the text of a query's parameter is read, by the first type in its annotation.
 _READERS = {
     "int": int,
@@ -67,18 +72,37 @@ def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
     )
 
 
+def _backoff(args: argparse.Namespace) -> Backoff:
+    return Backoff(args.first_pause, args.longest_pause, args.retries)
+
+
+def _customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema("customer_id string").parquet(args.customers)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream a topic, or any source of bus records, into the warehouse, the archive and the quarantine."""
+    """Stream a topic, or any source of bus records, into the warehouse, the archive and the quarantine.
+
+    A batch that cannot be written is tried again after growing pauses, without end unless --retries is given.
+    """
     if args.format:
         messages = stream_records(spark, args.format, dict(option.partition("=")[::2] for option in args.options))
     else:
         messages = stream_topic(spark, args.topic)
-    _loader(spark, args).start(messages, args.checkpoint, args.interval).awaitTermination()
+    _loader(spark, args).run(messages, args.checkpoint, args.interval, _backoff(args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a folder of JSON lines; files that were loaded before are skipped."""
-    _loader(spark, args).backfill(args.files)
+    _loader(spark, args).backfill(args.files, _backoff(args))
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the finished batches with their rows per sink and their lag, or the failures, the latest first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.of == "failures":
+        return RunLog(warehouse).failures().orderBy("failed_at", ascending=False)
+    return batch_log(warehouse).orderBy("load_timestamp", ascending=False)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,19 +111,30 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Put views of the warehouse's tables in the Spark catalog. They follow all later loads."""
-    publish_tables(Warehouse(spark, args.warehouse), args.namespace)
+    """Create the six tables if they are missing, and give their namespace in the Spark catalog its name."""
+    Warehouse(spark, args.warehouse).create_tables(with_event_buckets(args.event_buckets), args.namespace)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append Parquet rows to a table by column name. Rows that do not fit its declaration are refused whole."""
+    with Warehouse(spark, args.warehouse).update() as update:
+        update.append(args.table, spark.read.parquet(args.rows))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL query on the warehouse's tables by name. It needs no lasting catalog."""
     before = spark.catalog.currentDatabase()
-    with published(Warehouse(spark, args.warehouse)) as namespace:
-        spark.catalog.setCurrentDatabase(namespace)
-        try:
-            return spark.sql(args.statement)
-        finally:
-            spark.catalog.setCurrentDatabase(before)
+    spark.catalog.setCurrentDatabase(Warehouse(spark, args.warehouse).create_tables())
+    try:
+        return spark.sql(args.statement)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give the whole rows that a loaded table has gained since a time within the last seven days."""
+    table = table_named(args.table, LOADED_TABLES)
+    return read_changes(Tables(spark, args.warehouse), table, args.after, args.through or datetime.now(UTC))
 
 
 def _evolve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,19 +142,35 @@ def _evolve(spark: SparkSession, args: argparse.Namespace) -> None:
     add_columns(Warehouse(spark, args.warehouse), {args.table: dict(column.partition("=")[::2] for column in args.add)})
 
 
-def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Erase the customers in a Parquet list, and print the paths that still hold their data and must be removed."""
-    customers = spark.read.schema("customer_id string").parquet(args.customers)
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write all that the tables hold on the customers in a Parquet list to a new folder of JSON lines."""
+    export_customers(Tables(spark, args.warehouse), _customers(spark, args), args.target)
+
+
+def _report_leftovers(paths: list[str]) -> int:
+    if paths:
+        print("The erasure is unfinished until these paths are removed:", *paths, sep="\n")
+    return UNFINISHED if paths else 0
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Erase the customers in a Parquet list. Exits with 3 while paths that hold their data have yet to be removed."""
     warehouse, target = Warehouse(spark, args.warehouse), Archive(spark, args.target)
-    print(args.archive, *erase_customers(warehouse, customers, _archived(spark, args), target), sep="\n")
+    old_archive = Archive(spark, args.archive).folder.root
+    return _report_leftovers(
+        erase_customers(warehouse, _customers(spark, args), _archived(spark, args), target, old_archive)
+    )
+
+
+def _unfinished(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print the paths that still hold erased data, and exit with 3 if there are any."""
+    return _report_leftovers(unfinished_erasures(Warehouse(spark, args.warehouse)))
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders of the loaded tables that no longer count and may be removed. No job may be writing."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for table in (*DECLARED_TABLES, REJECTS):
-        for path in warehouse.clear_superseded(table):
-            print(path)
+    """Print the folders of the tables that no longer count and may be removed. No job may be writing."""
+    for path in clear_superseded(Warehouse(spark, args.warehouse), (*DECLARED_TABLES, REJECTS, *derived.DERIVED_TABLES)):
+        print(path)
 
 
 def _link(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,7 +234,8 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = job_type(Warehouse(spark, args.state), *inputs)
     if args.tidy:
         job.tidy()
-    job.start(stream_topic(spark, args.topic), args.checkpoint, args.interval).awaitTermination()
+    start = partial(job.start, stream_topic(spark, args.topic), args.checkpoint, args.interval)
+    supervise(start, job.warehouse, _backoff(args))
     return job.result()
 
 
@@ -205,7 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the queries.")
 
     def command(run, *required: str) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        options = commands.add_parser(name, help=run.__doc__.splitlines()[0], description=run.__doc__)
         options.set_defaults(run=run)
         for name in required:
             options.add_argument(f"--{name}", required=True)
@@ -221,6 +274,12 @@ def _parser() -> argparse.ArgumentParser:
     pack = command(_pack, "archive", "target")
     derive = command(_derive, "warehouse")
     backfill = command(_backfill, "files", "warehouse")
+    changes = command(_changes, "warehouse", "table")
+    log = command(_log, "warehouse")
+    for options in (load, backfill, live):
+        options.add_argument("--retries", type=int, help="give up after so many retries in a row")
+        options.add_argument("--first-pause", type=float, default=Backoff.first, metavar="SECONDS")
+        options.add_argument("--longest-pause", type=float, default=Backoff.ceiling, metavar="SECONDS")
     for options in (load, backfill, command(_replay, "warehouse")):
         options.add_argument("--archive", help="also archive every row below this folder")
     for options in (load, backfill):
@@ -233,7 +292,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--one-record-per-file", action="store_true", help="the archive holds indented documents")
     for options in (restore, pack):
         options.add_argument("--days", nargs="+", type=date.fromisoformat, help="only the records loaded on these days")
-    for options in (query, sql, live, reconcile, derive):
+    for options in (query, sql, live, reconcile, derive, changes, log):
         options.add_argument(
             "--output", help="write the result to this new Parquet folder instead of showing its start"
         )
@@ -254,7 +313,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
     command(_import, "data", "warehouse")
-    command(_publish, "warehouse", "namespace")
+    command(_publish, "warehouse", "namespace").add_argument(
+        "--event-buckets", type=int, default=0, help="bucket an order's new tables by event, for joins without a shuffle"
+    )
+    command(_append, "rows", "warehouse", "table")
+    command(_export, "customers", "warehouse", "target")
+    command(_unfinished, "warehouse")
+    log.add_argument("of", choices=["batches", "failures"])
+    changes.add_argument("--after", required=True, type=datetime.fromisoformat)
+    changes.add_argument("--through", type=datetime.fromisoformat, help="now, unless given")
     command(_link, "links", "warehouse")
     command(_rollback, "warehouse").add_argument("--to", required=True, type=datetime.fromisoformat)
     compaction = command(_compact, "warehouse")
@@ -275,9 +342,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = args.run(get_session(), args)
     except ValueError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if result is not None:
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=40)
+    if not isinstance(result, DataFrame):
+        return result or 0
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
     return 0

@@ -29,6 +29,7 @@ def merge_links(warehouse: Warehouse, links: DataFrame) -> None:
 
         # The length keeps ("a|b", "c") apart from ("a", "b|c").
         new_id = stable_id(f"'{BRIDGE.name}'", "length(user_id)", "user_id", "customer_id")
+        kept_or_new = f"coalesce(kept_id, {new_id})"
         pairs = update.keep(
             rows.where(_COMPLETE)
             .groupBy("user_id", "customer_id")
@@ -36,7 +37,7 @@ def merge_links(warehouse: Warehouse, links: DataFrame) -> None:
         )
         unsettled = [pairs.where("stored_rows != 1 OR kept_id IS NULL"), stored.where(f"NOT ({_COMPLETE})")]
         if not union_all(unsettled).isEmpty():
-            update.replace(BRIDGE, pairs.selectExpr("*", f"coalesce(kept_id, {new_id}) AS {BRIDGE.key}"))
+            update.replace(BRIDGE, pairs.select("user_id", "customer_id", *named(**{BRIDGE.key: kept_or_new})))
 
         incomplete = rows.where(f"NOT ({_COMPLETE})").select(*BRIDGE.columns).distinct()
         incomplete = lookup(incomplete, update.stored.read(INCOMPLETE_LINKS), list(BRIDGE.columns), "left_anti")

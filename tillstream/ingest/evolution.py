@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from copy import deepcopy
 
 from tillstream.model import (
+    BOOKKEEPING,
     BUS_POSITION,
     EVENT_SHAPES,
     EVENT_TYPE_OF,
@@ -25,7 +26,8 @@ NESTED_KEY_OF = {"item": "items", "shipping_address": "shipping_address", "user_
 # Names that the loader itself uses beside an event's keys.
 _RESERVED = {
     *("event_type", "outcome", "fields", "absent_keys", "payload", "payload_hash", "parsed"),
-    *("item", "position", "emit_seq", "write_id", "event_day"),
+    *("item", "position", "emit_seq", "write_id", "event_day", "owner"),
+    *BOOKKEEPING,
     *LINEAGE,
     *MESSAGE_IDENTITY,
     *BUS_POSITION,

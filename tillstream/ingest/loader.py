@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.sql import literal, named
+from tillstream.functions.sql import literal, named, total
 from tillstream.ingest.evolution import added_fields, event_shapes
 from tillstream.ingest.normalize import rejected_rows, stamp_lineage, table_rows
 from tillstream.ingest.parsing import IS_ACCEPTED, IS_REJECTED, accepted_events, judge_messages
@@ -19,6 +20,7 @@ from tillstream.model import (
     BUS_POSITION,
     EVENT_TYPE_OF,
     EVENT_TYPES,
+    ITEM,
     LOADED_TABLES,
     MESSAGE_IDENTITY,
     REJECTS,
@@ -29,9 +31,28 @@ from tillstream.sources.archive import Archive
 from tillstream.sources.files import Folder
 from tillstream.sources.messages import spread, stream_lines
 from tillstream.sources.warehouse import Load, Snapshot, Update, Warehouse
-from tillstream.streaming.microbatch import first_deliveries, start_stream
+from tillstream.streaming.microbatch import OnFailure, first_deliveries, start_stream
+from tillstream.streaming.supervision import Backoff, RunLog, supervise
 
 ALL_SINKS = tuple(table.name for table in (*LOADED_TABLES, REJECTS))
+ARCHIVE = "archive"
+
+# One row per finished batch and sink. It is committed with the batch's rows, so it is there exactly once.
+# `lag_seconds` is how long the batch's oldest message had waited since it was published.
+BATCH_LOG = Table(
+    "load_batch",
+    {
+        "source": "string",
+        "batch": "bigint",
+        "load_timestamp": "timestamp",
+        "messages": "bigint",
+        "ignored": "bigint",
+        "lag_seconds": "double",
+        "sink": "string",
+        "row_count": "bigint",
+    },
+    cluster_by=("load_timestamp",),
+)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -52,6 +73,26 @@ def loaded_as(stored: Snapshot, table: Table, messages: DataFrame) -> Table:
     return table.plus(added_fields(widened) | {name: kind for name, kind in origin.items() if name in widened.columns})
 
 
+def first_attempt(warehouse: Warehouse, load: Load, **choices: object) -> dict:
+    """The choices, such as a load time, that the first attempt at a load made. They are stored before it writes."""
+    note = f"attempts/{hashlib.sha256(json.dumps(load).encode()).hexdigest()}.json"
+    warehouse.folder.create_text(note, json.dumps(choices))
+    return json.loads(warehouse.folder.read_text(note))
+
+
+def batch_log(warehouse: Warehouse) -> DataFrame:
+    """The finished batches, with the `seconds` and the `end_offset` that Spark reported for supervised ones."""
+    return warehouse.read(BATCH_LOG).join(RunLog(warehouse).progress(), ["source", "batch"], "left")
+
+
+def _log_batch(update: Update, found: Row, row_counts: dict[str, int]) -> None:
+    source, number = (literal(update.load.source), update.load.number) if update.load else ("NULL", "NULL")
+    time, lag = (f"timestamp_micros({found.load_micros})", f"{found.lag!r}D") if found.messages else ("now()", "NULL")
+    batch = f"{source}, {number}, {time}, {found.messages}, {found.ignored}, {lag}"
+    rows = ", ".join(f"({batch}, '{sink}', {count})" for sink, count in row_counts.items())
+    update.append(BATCH_LOG, update.stored.log.spark.sql(f"VALUES {rows}").toDF(*BATCH_LOG.columns))
+
+
 def _delivered(messages: DataFrame, load_time: str) -> DataFrame:
     position = (name for name in BUS_POSITION if name in messages.columns)
     return messages.selectExpr(*MESSAGE_IDENTITY, "payload", *position, f"{load_time} AS load_timestamp")
@@ -63,7 +104,8 @@ class Loader:
 
     Every delivery counts, however late. With `once_per_message`, a redelivery is dropped instead,
     however long after the first it comes. With `strict`, a rejected message fails its batch.
-    Messages that come with their partition and offset on a bus leave them on every row.
+    Messages that come with their partition and offset on a bus leave them on every row. With
+    `log_batches`, each batch leaves its rows per sink and its lag in the table `load_batch`.
 
     The tables of a batch are committed together, after its archive files. A retried batch has the
     same load time and ids, so it finishes what is missing and matches what is there.
@@ -74,23 +116,32 @@ class Loader:
     tables: Sequence[str] = ALL_SINKS
     strict: bool = False
     once_per_message: bool = False
+    log_batches: bool = True
 
     def __post_init__(self) -> None:
         for name in self.tables:
             table_named(name, (*LOADED_TABLES, REJECTS))
 
-    def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Load a stream of (message_id, publish_time, payload). See `start_stream` for `interval`."""
+    def start(
+        self, messages: DataFrame, checkpoint: str, interval: str | None = None, on_failure: OnFailure | None = None
+    ) -> StreamingQuery:
+        """Load a stream of (message_id, publish_time, payload) until a batch fails. See `start_stream`."""
         # On the stream itself this is the batch's own time, which the checkpoint keeps for a replay.
         timed = _delivered(messages, "current_timestamp()")
-        return start_stream(timed, self.warehouse, checkpoint, self._load_batch, interval)
+        return start_stream(timed, self.warehouse, checkpoint, self._load_batch, interval, on_failure)
 
-    def backfill(self, folder: str) -> None:
+    def run(
+        self, messages: DataFrame, checkpoint: str, interval: str | None = None, backoff: Backoff = Backoff()
+    ) -> None:
+        """Load a stream and wait for its end, retrying failed batches after growing pauses. See `supervise`."""
+        supervise(partial(self.start, messages, checkpoint, interval), self.warehouse, backoff)
+
+    def backfill(self, folder: str, backoff: Backoff = Backoff()) -> None:
         """Load the files of JSON lines below a folder. Run again, it takes only files that are new."""
         spark = self.warehouse.spark
         source = Folder(spark, folder).root
         name = hashlib.sha256(" ".join([source, *sorted(self.tables)]).encode()).hexdigest()[:32]
-        self.start(stream_lines(spark, source), self.warehouse.folder.path(f"_backfills/{name}")).awaitTermination()
+        self.run(stream_lines(spark, source), self.warehouse.folder.path(f"_backfills/{name}"), backoff=backoff)
 
     def load(self, messages: DataFrame, load_time: datetime | None = None, name: str | None = None) -> None:
         """Load a bounded set of messages. A load with a `name` is applied once, however often it is run.
@@ -101,7 +152,7 @@ class Loader:
         if load:
             if self.warehouse.snapshot().has(load):
                 return
-            load_time = datetime.fromisoformat(self.warehouse.first_attempt(load, time=load_time.isoformat())["time"])
+            load_time = datetime.fromisoformat(first_attempt(self.warehouse, load, time=load_time.isoformat())["time"])
         with self.warehouse.update(load) as update:
             self._load_batch(spread(_delivered(messages, literal(load_time))), update)
 
@@ -124,7 +175,7 @@ class Loader:
             if table.name in self.tables
         ]
         judged, rejects = stamp_lineage(self._judge(messages, tables), "load_timestamp"), REJECTS.plus(position)
-        if len(self.tables) == 1 and not (self.archive or self.strict):
+        if len(self.tables) == 1 and not (self.archive or self.strict or self.log_batches):
             # Nothing shares the parse. Clustering reads its input twice, so the rows themselves are cached.
             table, rows = (tables[0], table_rows(judged, tables[0])) if tables else (rejects, rejected_rows(judged))
             update.append(table, update.keep(rows))
@@ -132,33 +183,43 @@ class Loader:
 
         # All sinks read this one parse. Only the quarantine needs the payloads any further.
         judged = update.keep(judged.withColumn("payload", *named(payload=f"IF({IS_REJECTED}, payload, NULL)")))
+        is_kept = {table.name: f"{IS_ACCEPTED} AND event_type = '{EVENT_TYPE_OF[table.name]}'" for table in tables}
+        is_kept |= {REJECTS.name: IS_REJECTED} if REJECTS.name in self.tables else {}
         found = judged.agg(
             *named(
-                event_types=f"collect_set(event_type) FILTER (WHERE {IS_ACCEPTED})",
+                **{name: total("size(items)" if name == ITEM.name else "1", kept) for name, kept in is_kept.items()},
+                messages="count(*)",
+                ignored="count_if(outcome = 'ignored')",
                 rejected=f"min(struct(message_id, outcome, fields)) FILTER (WHERE {IS_REJECTED})",
                 load_micros="unix_micros(max(load_timestamp))",
+                lag="coalesce(max(unix_micros(load_timestamp) - unix_micros(publish_time)) / 1e6, 0)",
             )
         ).first()
         if found.rejected and self.strict:
             message_id, reason, fields = found.rejected
             raise RejectedMessageError(f"message {message_id} is rejected: {reason} {fields or ''}".strip())
 
-        rows = {}
+        row_counts, rows = {name: found[name] for name in is_kept}, {}
         for table in tables:
-            update.create(table)
-            if EVENT_TYPE_OF[table.name] in found.event_types:
+            if row_counts[table.name]:
                 rows[table] = table_rows(judged, table)
                 update.append(table, rows[table])
-        if found.rejected and REJECTS.name in self.tables:
+            else:
+                update.create(table)
+        if row_counts.get(REJECTS.name):
             update.append(rejects, rejected_rows(judged))
+        if self.archive:
+            row_counts[ARCHIVE] = sum(row_counts[table.name] for table in tables)
         if self.archive and rows:
             load_time = _EPOCH + timedelta(microseconds=found.load_micros)
             load_name = update.load and f"{update.load.source}-{update.load.number}"
-            update.alongside(partial(self.archive.write, rows, load_time, load_name))
+            update.alongside(ARCHIVE, partial(self.archive.write, rows, load_time, load_name))
+        if self.log_batches:
+            _log_batch(update, found, row_counts)
 
     def _judge(self, messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
-        """Judge all messages if rejects matter; otherwise parse only the types that the tables need."""
+        """Judge all messages if rejects or counts matter; otherwise parse only the types that the tables need."""
         wanted, shapes = {EVENT_TYPE_OF[table.name] for table in tables}, event_shapes(tables)
-        if self.strict or REJECTS.name in self.tables or wanted.issuperset(EVENT_TYPES):
+        if self.strict or self.log_batches or REJECTS.name in self.tables or wanted.issuperset(EVENT_TYPES):
             return judge_messages(messages, shapes=shapes)
         return accepted_events(messages, *(kind for kind in EVENT_TYPES if kind in wanted), shapes=shapes)

@@ -7,7 +7,7 @@ from functools import partial
 
 from tillstream.functions.sql import literal
 from tillstream.ingest.evolution import event_shapes
-from tillstream.ingest.loader import loaded_as
+from tillstream.ingest.loader import ARCHIVE, first_attempt, loaded_as
 from tillstream.ingest.normalize import rejected_rows, stamp_lineage, table_rows
 from tillstream.ingest.parsing import judge_messages
 from tillstream.model import LOADED_TABLES, REJECTS, Table
@@ -46,19 +46,21 @@ def replay_missing_keys(
     it makes the rows that it may have archived already.
     """
     stored = warehouse.snapshot()
-    if not (folders := stored.folders_where(REJECTS, _LACKS_KEYS)):
+    if not (partitions := stored.partitions_with(REJECTS, lambda rejects: rejects.where(_LACKS_KEYS))):
         return
-    load = Load(_REPLAY, stored.loads.get(_REPLAY, -1) + 1)
-    plan = warehouse.first_attempt(load, time=(load_time or datetime.now(UTC)).isoformat(), folders=folders)
-    _replay(warehouse, archive, load, datetime.fromisoformat(plan["time"]), plan["folders"])
-    if set(folders) - set(plan["folders"]):
+    load = Load(_REPLAY, stored.last_number(_REPLAY) + 1)
+    plan = first_attempt(warehouse, load, time=(load_time or datetime.now(UTC)).isoformat(), partitions=partitions)
+    _replay(warehouse, archive, load, datetime.fromisoformat(plan["time"]), plan["partitions"])
+    if set(partitions) - set(plan["partitions"]):
         replay_missing_keys(warehouse, archive, load_time)
 
 
-def _replay(warehouse: Warehouse, archive: Archive | None, load: Load, load_time: datetime, folders: list[str]) -> None:
+def _replay(
+    warehouse: Warehouse, archive: Archive | None, load: Load, load_time: datetime, partitions: list[str]
+) -> None:
     with warehouse.update(load) as update:
         quarantine = update.stored.widened(REJECTS)
-        rejects = update.stored.read_folders(quarantine, folders)
+        rejects = update.stored.read_partitions(quarantine, partitions)
         messages = rejects.where(_LACKS_KEYS).drop("reason", "event_type", "fields").distinct()
         tables = [loaded_as(update.stored, table, messages) for table in LOADED_TABLES]
         judged = judge_messages(spread(messages), fill_absent=True, shapes=event_shapes(tables))
@@ -70,8 +72,8 @@ def _replay(warehouse: Warehouse, archive: Archive | None, load: Load, load_time
         for table, rows in recovered.items():
             update.append(table, rows)
         if archive:
-            update.alongside(partial(archive.write, recovered, load_time, f"{load.source}-{load.number}"))
-        update.append(REPLAYS, untried.withColumnRenamed("absent_keys", "filled_keys"))
+            update.alongside(ARCHIVE, partial(archive.write, recovered, load_time, f"{load.source}-{load.number}"))
+        update.append(REPLAYS, untried.withColumnRenamed("absent_keys", "filled_keys").select(*REPLAYS.columns))
 
         staying = [rejects.where(f"NOT {_LACKS_KEYS}"), rejected_rows(judged)]
-        update.replace_folders(quarantine, union_all(staying), folders)
+        update.replace_partitions(quarantine, union_all(staying), partitions)

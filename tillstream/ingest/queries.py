@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.sql import all_present, cents, literal, named, total
 from tillstream.ingest.bridge import merge_links
 from tillstream.ingest.drift import schema_drift
-from tillstream.ingest.loader import Loader
+from tillstream.ingest.loader import Loader, batch_log
 from tillstream.ingest.normalize import stamp_lineage, table_rows, tagged_rows
 from tillstream.ingest.parsing import accepted_events
 from tillstream.ingest.quarantine import REPLAYS, replay_missing_keys
@@ -26,19 +26,16 @@ from tillstream.model import (
 )
 from tillstream.operators.groups import last_row, union_all
 from tillstream.operators.joins import lookup
-from tillstream.session import scratch_folder
+from tillstream.session import materialize, scratch_folder
 from tillstream.sources.archive import Archive
 from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import Warehouse, scratch_warehouse
+from tillstream.streaming.supervision import Backoff
 
 ARCHIVE_LOAD_TIME = datetime(2025, 4, 28, 6, 7, 8, 123456, UTC)
 
 
-def _scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
 def _stream_all(loader: Loader, data_dir: str) -> None:
     spark = loader.warehouse.spark
     messages = stream_topic(spark, Tables(spark, data_dir).topic_path)
@@ -46,9 +43,9 @@ def _stream_all(loader: Loader, data_dir: str) -> None:
 
 
 def _streamed_table(spark: SparkSession, data_dir: str, table: Table, *columns: str) -> DataFrame:
-    loader = Loader(_scratch_warehouse(spark), tables=[table.name])
-    _stream_all(loader, data_dir)
-    return loader.warehouse.read(table).select(*(columns or table.columns))
+    with scratch_warehouse(spark) as warehouse:
+        _stream_all(Loader(warehouse, tables=[table.name], log_batches=False), data_dir)
+        return materialize(warehouse.read(table).select(*(columns or table.columns)))
 
 
 def _with_day_before_lineage(table: Table) -> list[str]:
@@ -58,10 +55,16 @@ def _with_day_before_lineage(table: Table) -> list[str]:
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into all sinks, and count the stored and archived rows per table and event day."""
-    loader = Loader(_scratch_warehouse(spark), Archive(spark, scratch_folder(spark, "archive")))
-    _stream_all(loader, data_dir)
+    with scratch_warehouse(spark) as warehouse:
+        loader = Loader(warehouse, Archive(spark, scratch_folder(spark, "archive")))
+        _stream_all(loader, data_dir)
+        return materialize(_rows_by_sink(loader))
+
+
+def _rows_by_sink(loader: Loader) -> DataFrame:
+    snapshot = loader.warehouse.snapshot()
     stored = [
-        loader.warehouse.read(table).selectExpr(
+        snapshot.read(table).selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.day_column or table.day} AS event_day",
             "false AS is_archived",
@@ -84,6 +87,16 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic under supervision, and sum up from its log what each sink got and how long messages waited."""
+    with scratch_warehouse(spark) as warehouse:
+        loader = Loader(warehouse, Archive(spark, scratch_folder(spark, "archive")))
+        messages = stream_topic(spark, Tables(spark, data_dir).topic_path)
+        loader.run(messages, scratch_folder(spark, "checkpoint"), backoff=Backoff(retries=3))
+        sums = {name: f"sum({name})" for name in ("row_count", "messages", "ignored", "seconds")}
+        return materialize(batch_log(warehouse).groupBy("sink").agg(*named(**sums, lag_seconds="max(lag_seconds)")))
+
+
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream order events into the order table: one header per event, filed by order date."""
     return _streamed_table(spark, data_dir, ORDER)
@@ -142,38 +155,40 @@ def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the link feed into a copy of the bridge, and show which pairs are new and which ids were kept."""
-    tables, warehouse = Tables(spark, data_dir), _scratch_warehouse(spark)
-    with warehouse.update() as update:
-        update.append(BRIDGE, tables.bridge)
-    merge_links(warehouse, tables.links)
-    pair = ["user_id", "customer_id"]
-    before = tables.bridge.groupBy(*pair).agg(*named(kept_id=f"min({BRIDGE.key})", was_there="true"))
-    return (
-        warehouse.read(BRIDGE)
-        .join(before, pair, "left")
-        .selectExpr(*pair, "was_there IS NULL AS is_new", "kept_id", BRIDGE.key)
-    )
+    tables, pair = Tables(spark, data_dir), ["user_id", "customer_id"]
+    with scratch_warehouse(spark) as warehouse:
+        with warehouse.update() as update:
+            update.append(BRIDGE, tables.bridge)
+        merge_links(warehouse, tables.links)
+        before = tables.bridge.groupBy(*pair).agg(*named(kept_id=f"min({BRIDGE.key})", was_there="true"))
+        merged = warehouse.read(BRIDGE).join(before, pair, "left")
+        return materialize(merged.selectExpr(*pair, "was_there IS NULL AS is_new", "kept_id", BRIDGE.key))
 
 
-def _quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> Warehouse:
-    loader = Loader(_scratch_warehouse(spark), tables=[REJECTS.name], strict=strict)
-    loader.load(Tables(spark, data_dir).topic)
-    return loader.warehouse
+def _quarantine(warehouse: Warehouse, data_dir: str, strict: bool = False) -> None:
+    loader = Loader(warehouse, tables=[REJECTS.name], strict=strict, log_batches=False)
+    loader.load(Tables(warehouse.spark, data_dir).topic)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Store every delivery that cannot be loaded, with its bytes and its fault. If `strict`, fail on one."""
-    return _quarantine(spark, data_dir, strict).read(REJECTS)
+    with scratch_warehouse(spark) as warehouse:
+        _quarantine(warehouse, data_dir, strict)
+        return materialize(warehouse.read(REJECTS))
 
 
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the topic's rejects, replay those that lack keys, and count the rows each one loaded."""
-    warehouse = _quarantine(spark, data_dir)
-    replay_missing_keys(warehouse)
-    loaded = union_all(warehouse.read(table).select("batch_id") for table in LOADED_TABLES).groupBy("batch_id").count()
-    return lookup(warehouse.read(REPLAYS), loaded, ["batch_id"], "left").selectExpr(
-        "message_id", "event_type", "outcome", "filled_keys", "int(coalesce(count, 0)) AS rows_loaded"
-    )
+    with scratch_warehouse(spark) as warehouse:
+        _quarantine(warehouse, data_dir)
+        replay_missing_keys(warehouse)
+        stored = warehouse.snapshot()
+        loaded = union_all(stored.read(table).select("batch_id") for table in LOADED_TABLES).groupBy("batch_id").count()
+        return materialize(
+            lookup(stored.read(REPLAYS), loaded, ["batch_id"], "left").selectExpr(
+                "message_id", "event_type", "outcome", "filled_keys", "int(coalesce(count, 0)) AS rows_loaded"
+            )
+        )
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

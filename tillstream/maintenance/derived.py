@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import hashlib
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import all_present, named, total
 from tillstream.ingest.parsing import accepted_events
-from tillstream.model import EVENT_SHAPES, INVENTORY, ORDER, ORDER_STATUSES, Table
+from tillstream.model import EVENT_SHAPES, INVENTORY, MOVEMENT_COLUMNS, ORDER, ORDER_STATUSES, Table
 from tillstream.operators.groups import last_row, union_all
 from tillstream.operators.incremental import add_unseen
+from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import current_orders, movements
 from tillstream.session import materialize
 from tillstream.sources.files import Folder
 from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Load, Update, Warehouse, days_of
+from tillstream.sources.warehouse import Days, Load, Update, Warehouse, days_of
 from tillstream.streaming.microbatch import start_stream
 
 # `action` is what the latest merge to touch an order did with it; "kept" if none has. `batch_id` is
@@ -74,6 +76,8 @@ COUNTED_MOVEMENTS = Table(
     day_column="event_day",
     day_from="to_date(timestamp)",
 )
+# The daily summary also notes where a movement came from: its `opening`, a later `load`, or straight from the `topic`.
+SUMMED_MOVEMENTS = COUNTED_MOVEMENTS.plus({"origin": "string"})
 DAILY_MOVEMENTS = Table(
     "daily_movement",
     {
@@ -92,25 +96,46 @@ DERIVED_TABLES = (CURRENT_ORDERS, STATUS_HISTORY, PRODUCTS, DAILY_MOVEMENTS)
 _ORDER_VALUES = ("customer_id", "order_date", "status", "total_amount")
 
 
+class _Changes(NamedTuple):
+    """What became of a loaded table since it was last merged.
+
+    Rows can have left only on the `rewritten` days, where None stands for any day, and `remaining` has what
+    those days hold now. `written` may repeat rows that were merged before.
+    """
+
+    rows: DataFrame
+    written: DataFrame
+    rewritten: Days | None
+    remaining: DataFrame
+
+    @classmethod
+    def of(cls, source: Tables, table: Table, since: int) -> _Changes:
+        rows, stored = source.read(table), source.snapshot
+        if not stored.version:
+            return cls(rows, rows, None, rows)
+        days = stored.days_rewritten(table, since)
+        return cls(rows, stored.read(table, since=since), days, stored.read(table, days))
+
+
 def refresh(warehouse: Warehouse, table: Table, source: Tables) -> None:
     """Bring one of the derived tables up to date with the loaded tables of `source`.
 
     The current orders and the daily movements take in the rows that were committed since the last
-    run; an export is read whole. The status history and the products are built anew.
+    run, and are corrected on the days that a rollback, an erasure or a compaction has rewritten since.
+    An export is read whole. The status history and the products are built anew.
     """
     if table is STATUS_HISTORY:
         _rebuild(warehouse, table, status_periods(source.headers))
     elif table is PRODUCTS:
         _rebuild(warehouse, table, products(source.items))
     elif table in (CURRENT_ORDERS, DAILY_MOVEMENTS):
-        origin, merge = (ORDER, _merge_headers) if table is CURRENT_ORDERS else (INVENTORY, add_movements)
+        origin, merge = (ORDER, _merge_headers) if table is CURRENT_ORDERS else (INVENTORY, _merge_inventory)
         # The number of this load is the commit up to which the source has been merged.
         load = Load(f"{table.name} from {source.root}", source.snapshot.version)
         with warehouse.update(load if load.number else None) as update:
-            fresh = source.snapshot.folders(origin, since=update.stored.loads.get(load.source, 0))
-            if fresh or not load.number:
-                rows = source.snapshot.read_folders(origin, fresh) if fresh else source.read(origin)
-                merge(update, rows, is_opening=table.name not in update.stored.tables)
+            since = max(update.stored.last_number(load.source), 0)
+            if not load.number or source.snapshot.last_change(origin) > since:
+                merge(update, _Changes.of(source, origin, since), is_opening=not update.stored.last_change(table))
     else:
         raise ValueError(f"{table.name} is not a derived table")
 
@@ -133,12 +158,24 @@ def merge_messages(table: Table, messages: DataFrame, update: Update) -> None:
         raise ValueError(f"{table.name} is built from the loaded tables alone")
 
 
-def _merge_headers(update: Update, headers: DataFrame, is_opening: bool) -> None:
-    orders = current_orders(headers, *_ORDER_VALUES).withColumnRenamed("load_timestamp", "updated_at")
+def _merge_headers(update: Update, changes: _Changes, is_opening: bool) -> None:
+    """An entry is stale if its header has gone or changed. Its order falls back to the latest header that is left."""
+
+    def latest(headers: DataFrame) -> DataFrame:
+        orders = current_orders(headers, *_ORDER_VALUES)
+        return orders.withColumnRenamed("load_timestamp", "updated_at").drop("placed_at")
+
     if is_opening:
-        update.append(CURRENT_ORDERS, orders.selectExpr("*", "'kept' AS action"))
+        update.append(CURRENT_ORDERS, latest(changes.written).selectExpr("*", "'kept' AS action"))
+        return
+    header = ["order_id", "batch_id", *_ORDER_VALUES]
+    entries = update.stored.read(CURRENT_ORDERS, changes.rewritten).where(all_present("batch_id"))
+    stale = update.keep(lookup(entries, changes.remaining.select(*header).distinct(), header, "left_anti"))
+    if stale.isEmpty():
+        _upsert_orders(update, latest(changes.written))
     else:
-        _upsert_orders(update, orders)
+        earlier = changes.rows.join(stale.select("order_id"), "order_id", "left_semi")
+        _upsert_orders(update, latest(union_all([changes.written, earlier])), stale)
 
 
 def merge_order_events(update: Update, events: DataFrame) -> None:
@@ -148,18 +185,24 @@ def merge_order_events(update: Update, events: DataFrame) -> None:
     _upsert_orders(update, newest.selectExpr("*", "publish_time AS updated_at", "string(NULL) AS batch_id"))
 
 
-def _upsert_orders(update: Update, orders: DataFrame) -> None:
-    """Only the order dates that gain or lose a row are rewritten; merging the same orders again rewrites none."""
+def _upsert_orders(update: Update, orders: DataFrame, stale: DataFrame | None = None) -> None:
+    """Only the order dates that gain or lose a row are rewritten; merging the same orders again rewrites none.
+
+    A `stale` entry gives way even to an older event, and goes if there is none.
+    """
+    stale = update.stored.read(CURRENT_ORDERS, days=[]) if stale is None else stale
     stored = update.stored.read(CURRENT_ORDERS).selectExpr(
         "order_id", "struct(updated_at, batch_id) AS stored_version", "order_date AS stored_date"
     )
     winners = update.keep(
         orders.join(stored, "order_id", "left")
-        .where("stored_version IS NULL OR struct(updated_at, batch_id) > stored_version")
+        .join(stale.selectExpr("order_id", "true AS is_stale"), "order_id", "left")
+        .where("stored_version IS NULL OR is_stale OR struct(updated_at, batch_id) > stored_version")
         .selectExpr("*", "IF(stored_version IS NULL, 'inserted', 'updated') AS action")
     )
-    days = days_of(winners, "explode(array(order_date, IF(stored_version IS NULL, order_date, stored_date)))")
-    others = update.stored.read(CURRENT_ORDERS, days).join(winners.select("order_id"), "order_id", "left_anti")
+    touched = union_all([winners, stale.select("order_id", "order_date")])
+    days = days_of(touched, "explode(array(order_date, IF(stored_version IS NULL, order_date, stored_date)))")
+    others = update.stored.read(CURRENT_ORDERS, days).join(touched.select("order_id"), "order_id", "left_anti")
     if days:
         update.replace(CURRENT_ORDERS, union_all([others, winners.select(*CURRENT_ORDERS.columns)]), days)
 
@@ -257,21 +300,39 @@ def _rebuild(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
         update.replace(table, rows)
 
 
-def add_movements(update: Update, events: DataFrame, is_opening: bool = False) -> set[str | None]:
-    """Add the stock events that the summary has not counted yet, and return the days it rewrites.
+def _merge_inventory(update: Update, changes: _Changes, is_opening: bool) -> None:
+    """A loaded movement is taken back once the last of its rows has gone."""
+    counted = update.stored.read(SUMMED_MOVEMENTS, changes.rewritten).where("origin != 'topic'")
+    gone = update.keep(lookup(counted, movements(changes.remaining), MOVEMENT_COLUMNS, "left_anti"))
+    if days := days_of(gone, "event_day"):
+        staying = lookup(update.stored.read(SUMMED_MOVEMENTS, days), movements(gone), MOVEMENT_COLUMNS, "left_anti")
+        update.replace(SUMMED_MOVEMENTS, staying, days)
+    added = _uncounted(update, changes.written, "opening" if is_opening else "load")
+    _adjust_summary(update, union_all([added, gone.selectExpr("*", "-1 AS sign")]))
 
-    Those that open the summary do not count as `new_movements`.
-    """
-    changes = add_unseen(update, COUNTED_MOVEMENTS, movements(events)).selectExpr(
+
+def add_movements(update: Update, events: DataFrame) -> set[str | None]:
+    """Add the topic's stock events that the summary has not counted yet, and return the days it rewrites."""
+    return _adjust_summary(update, _uncounted(update, events, "topic"))
+
+
+def _uncounted(update: Update, events: DataFrame, origin: str) -> DataFrame:
+    candidates = movements(events).selectExpr("*", f"'{origin}' AS origin")
+    return add_unseen(update, SUMMED_MOVEMENTS, candidates, MOVEMENT_COLUMNS).selectExpr("*", "1 AS sign")
+
+
+def _adjust_summary(update: Update, signed: DataFrame) -> set[str | None]:
+    """The movements that opened the summary do not count as `new_movements`."""
+    changes = signed.selectExpr(
         "to_date(timestamp) AS event_day",
         "warehouse_id",
         "reason",
-        "1 AS movements",
-        "quantity_change AS net_change",
-        f"{int(not is_opening)} AS new_movements",
+        "sign AS movements",
+        "sign * quantity_change AS net_change",
+        "IF(origin = 'opening', 0, sign) AS new_movements",
     )
     days = days_of(changes, "event_day")
     sums = named(**{name: total(name) for name in ("movements", "net_change", "new_movements")})
-    merged = union_all([update.stored.read(DAILY_MOVEMENTS, days), changes])
-    update.replace(DAILY_MOVEMENTS, merged.groupBy("event_day", "warehouse_id", "reason").agg(*sums), days)
+    merged = union_all([update.stored.read(DAILY_MOVEMENTS, days), changes]).groupBy("event_day", "warehouse_id", "reason")
+    update.replace(DAILY_MOVEMENTS, merged.agg(*sums).where("movements > 0"), days)
     return days

@@ -1,8 +1,8 @@
 """Erase customers' personal data, keeping the sales figures and other people's rows.
 
 Their orders lose the customer id, and the addresses of those orders their street and city. The activity
-of users who belong to no other customer goes, and so do the customers' rows in the bridge. The quarantine
-and the derived tables are not searched: build the derived tables anew afterwards.
+of users who belong to no other customer goes, and so do the customers' rows in the bridge. Quarantined
+messages and damaged archive objects that were set aside go if they name such a customer, user or order.
 """
 
 from __future__ import annotations
@@ -13,22 +13,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillstream.functions.sql import named, one_of
-from tillstream.maintenance.archive_jobs import identify_objects, one_line, parse_records
-from tillstream.model import BRIDGE, ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, Table
+from tillstream.functions.sql import literal, named, one_of
+from tillstream.maintenance.archive_jobs import DAMAGED_OBJECTS, identify_objects, one_line, parse_records
+from tillstream.maintenance.derived import CURRENT_ORDERS
+from tillstream.maintenance.layout import clear_superseded
+from tillstream.model import BRIDGE, ORDER, REJECTS, SHIPPING_ADDRESS, USER_ACTIVITY, Table
 from tillstream.operators.groups import union_all
 from tillstream.operators.joins import lookup
 from tillstream.plans.entities import pairs
 from tillstream.session import in_parallel
 from tillstream.sources.archive import Archive
+from tillstream.sources.files import Folder
 from tillstream.sources.warehouse import Update, Warehouse
 
 PERSONAL_TABLES = (ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, BRIDGE)
 # The archive objects that were too damaged to be checked. They are left out of the new archive.
 UNCHECKED_OBJECTS = Table("unchecked_archive_object", {"path": "string", "written_at": "timestamp"}, ("path",))
+# The paths that still held erased values when an erasure ended, and that were not its own to remove.
+LEFTOVERS = Table("erasure_leftover", {"path": "string", "erased_at": "timestamp"}, ("path",))
 
 # The columns that a matched row loses. In the other tables, the whole row goes.
-_BLANKED = {ORDER.name: ("customer_id",), SHIPPING_ADDRESS.name: ("street", "city")}
+_BLANKED = {
+    ORDER.name: ("customer_id",),
+    CURRENT_ORDERS.name: ("customer_id",),
+    SHIPPING_ADDRESS.name: ("street", "city"),
+}
+# The tables whose rows hold a text that need not be JSON.
+_RAW_TEXTS = {REJECTS.name: "CAST(payload AS string)", DAMAGED_OBJECTS.name: "content"}
 _RECORD_KEYS = ("customer_id", "order_id", "user_id", "street")
 
 
@@ -57,6 +68,8 @@ class Subjects:
 
     def mark(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `is_matched` to the rows or archived records of a table."""
+        if table.name in _RAW_TEXTS:
+            return self._mark_texts(rows, _RAW_TEXTS[table.name])
         keys = {
             SHIPPING_ADDRESS.name: {"batch_id": self.headers, "order_id": self.headers},
             USER_ACTIVITY.name: {"user_id": self.users},
@@ -67,6 +80,21 @@ class Subjects:
         flags = [f"_by_{key}" for key in keys]
         return rows.selectExpr("*", f"coalesce({', '.join(flags)}, false) AS is_matched").drop(*flags)
 
+    def _mark_texts(self, rows: DataFrame, text: str) -> DataFrame:
+        """A value is looked for by a parser, which undoes escapes, and behind its key, which survives damage."""
+        rows, matches = rows.selectExpr("*", f"sha2({text}, 256) AS _text"), []
+        for key, selected in {"customer_id": self.customers, "user_id": self.users, "order_id": self.headers}.items():
+            behind_key = literal(rf"""{key}\\*["']?\s*:\s*\\*["']?([^"'\\,}}]+)""")
+            values = f"array_append(regexp_extract_all({text}, {behind_key}), get_json_object({text}, '$.{key}'))"
+            matches.append(rows.selectExpr("_text", f"explode({values}) AS {key}").join(selected, key, "left_semi"))
+        matched = union_all(matches).select("_text").distinct().selectExpr("*", "true AS is_matched")
+        return lookup(rows, matched, ["_text"], "left").fillna({"is_matched": False}).drop("_text")
+
+
+def _contents(rows: DataFrame) -> str:
+    """A short text that stands for the rows, in whatever order they come."""
+    return rows.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(*) AS decimal(38, 0))))").first()[0]
+
 
 def _erased_lines(subjects: Subjects, records: DataFrame) -> DataFrame:
     """(table_name, day, line) of the sound records after the erasure. The day is that of a record's path."""
@@ -85,36 +113,55 @@ def _erased_lines(subjects: Subjects, records: DataFrame) -> DataFrame:
 
 
 def _erase_table(update: Update, subjects: Subjects, table: Table) -> None:
-    """Rewrite only the folders in which a matched row still has something to lose."""
+    """Rewrite only the partitions in which a matched row still has something to lose."""
     blanked = _BLANKED.get(table.name, ())
     has_values = " OR ".join(f"{name} IS NOT NULL" for name in blanked) or "true"
-    folders = update.stored.folders_with(
+    partitions = update.stored.partitions_with(
         table, lambda rows: subjects.mark(table, rows.where(has_values)).where("is_matched")
     )
-    if folders:
-        marked = subjects.mark(table, update.stored.read_folders(table, folders))
+    if partitions:
+        marked = subjects.mark(table, update.stored.read_partitions(table, partitions))
         nulls = {name: named(value=f"IF(is_matched, NULL, {name})")[0] for name in blanked}
-        update.replace_folders(table, marked.withColumns(nulls) if blanked else marked.where("NOT is_matched"), folders)
+        erased = marked.withColumns(nulls) if blanked else marked.where("NOT is_matched")
+        update.replace_partitions(table, erased.drop("is_matched"), partitions)
 
 
-def erase_customers(warehouse: Warehouse, customers: DataFrame, objects: DataFrame, target: Archive) -> list[str]:
+def erase_customers(
+    warehouse: Warehouse, customers: DataFrame, objects: DataFrame, target: Archive, old_archive: str | None = None
+) -> list[str]:
     """Erase the customers from the tables, and write the archive `objects` without them to the new archive `target`.
 
     The tables change in one commit, after the new archive is whole, so an interrupted run is finished by
-    running it again. Damaged objects are listed in the table `unchecked_archive_object`.
+    running it again. A target that was used for another list or other objects is refused before anything
+    changes. Damaged objects are listed in the table `unchecked_archive_object`.
 
-    Returned are the superseded folders that other runs wrote. They and the old archive still hold erased
-    values, and are for their owner to remove.
+    Superseded folders that other runs wrote still hold erased values, and so does the `old_archive` that the objects
+    come from. They are for their owner to remove, and until then the erasure is unfinished: see `unfinished_erasures`,
+    whose answer is returned.
     """
     with warehouse.update() as update:
         records = update.keep(archive_records(objects))
         found = Subjects.of(customers, update.stored.read, records)
         subjects = Subjects(*map(update.keep, (found.customers, found.headers, found.users)))
-        target.take_over(update.keep(_erased_lines(subjects, records)))
-        tables = [update.stored.widened(table) for table in PERSONAL_TABLES]
+        origin = f"customers {_contents(subjects.customers)} objects {_contents(records.select('path', 'content'))}"
+        target.take_over(update.keep(_erased_lines(subjects, records)), origin)
+        searched = (*PERSONAL_TABLES, CURRENT_ORDERS, REJECTS, DAMAGED_OBJECTS)
+        tables = [update.stored.widened(table) for table in searched if update.stored.last_change(table)]
         in_parallel(warehouse.spark, (partial(_erase_table, update, subjects, table) for table in tables))
         damaged = records.where("table_name IS NULL").select(*UNCHECKED_OBJECTS.columns)
         unreported = damaged.exceptAll(update.stored.read(UNCHECKED_OBJECTS))
         if not unreported.isEmpty():
             update.append(UNCHECKED_OBJECTS, unreported)
-    return [path for table in tables for path in warehouse.clear_superseded(table)]
+
+    left, known = {*clear_superseded(warehouse, searched), *filter(None, [old_archive])}, unfinished_erasures(warehouse)
+    if unrecorded := left - set(known):
+        with warehouse.update() as update:
+            paths = warehouse.spark.createDataFrame([(path,) for path in unrecorded], "path string")
+            update.append(LEFTOVERS, paths.selectExpr("*", "current_timestamp() AS erased_at"))
+    return sorted({*left, *known})
+
+
+def unfinished_erasures(warehouse: Warehouse) -> list[str]:
+    """The paths that erasures have left behind and that still exist. Once there is none, all erasures are finished."""
+    paths = warehouse.read(LEFTOVERS).select("path").distinct().orderBy("path")
+    return [path for (path,) in paths.toLocalIterator() if Folder(warehouse.spark, path).exists("")]

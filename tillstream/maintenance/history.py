@@ -15,6 +15,7 @@ from tillstream.functions.sql import in_utc, literal
 from tillstream.model import LOADED_TABLES, Table
 from tillstream.operators.groups import union_all
 from tillstream.session import in_parallel
+from tillstream.sources.tables import Tables, was_loaded_after
 from tillstream.sources.warehouse import Snapshot, Update, Warehouse, days_of
 from tillstream.streaming.microbatch import SEEN_MESSAGES
 
@@ -44,25 +45,35 @@ def rows_added(
     return rows_as_of(rows, through, now, horizon).where(f"NOT {_loaded_by(after, now, horizon)}")
 
 
+def read_changes(
+    source: Tables, table: Table, after: datetime, through: datetime, now: datetime | None = None
+) -> DataFrame:
+    """`rows_added` for a stored table. Its cost follows the recent loads, however long the table's history is."""
+    return rows_added(source.loaded_after(source.snapshot.widened(table), after), after, through, now)
+
+
 def roll_back(
     warehouse: Warehouse, moment: datetime, now: datetime | None = None, horizon: timedelta = HORIZON
 ) -> None:
     """Take the rows loaded after `moment` out of all five tables at once.
 
-    Only folders that hold such rows are rewritten, and the archive keeps them. The loader's
+    Only partitions that hold such rows are rewritten, and the archive keeps them. The loader's
     checkpoint is not wound back: to load the same messages again, start it with a new one.
     """
     kept = _loaded_by(moment, now, horizon)
     with warehouse.update() as update:
         tables = [update.stored.widened(table) for table in LOADED_TABLES]
-        searches = (partial(update.stored.folders_where, table, f"NOT {kept}") for table in tables)
+        searches = (
+            partial(update.stored.partitions_with, table, lambda rows: rows.where(was_loaded_after(moment)))
+            for table in tables
+        )
         undone = []
-        for table, folders in zip(tables, in_parallel(warehouse.spark, searches), strict=True):
-            if folders:
-                rows = update.stored.read_folders(table, folders)
-                update.replace_folders(table, rows.where(kept), folders)
+        for table, partitions in zip(tables, in_parallel(warehouse.spark, searches), strict=True):
+            if partitions:
+                rows = update.stored.read_partitions(table, partitions)
+                update.replace_partitions(table, rows.where(kept), partitions)
                 undone.append(rows.where(f"NOT {kept}"))
-        if undone and update.stored.folders(SEEN_MESSAGES):
+        if undone and update.stored.last_change(SEEN_MESSAGES):
             _forget_messages(update, union_all(rows.select(*SEEN_MESSAGES.columns) for rows in undone))
 
 
@@ -76,5 +87,6 @@ def _forget_messages(update: Update, messages: DataFrame) -> None:
 
 def read_event_range(snapshot: Snapshot, table: Table, start: datetime, end: datetime) -> DataFrame:
     """The rows whose `timestamp` is from `start` up to but excluding `end`, read from those days only."""
-    days = snapshot.days_between(table, in_utc(start).date(), (in_utc(end) + timedelta(1, microseconds=-1)).date())
-    return snapshot.read(table, days).where(f"timestamp >= {literal(start)} AND timestamp < {literal(end)}")
+    first_day, last_day = in_utc(start).date(), (in_utc(end) - timedelta(microseconds=1)).date()
+    rows = snapshot.read(table).where(f"{table.day_column} BETWEEN {literal(first_day)} AND {literal(last_day)}")
+    return rows.where(f"timestamp >= {literal(start)} AND timestamp < {literal(end)}")

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.sql import literal
-from tillstream.model import ACTIVITY_COLUMNS, LOADED_TABLES, MOVEMENT_COLUMNS, ROW_IDENTITY, Table
-from tillstream.operators.groups import first_row
-from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Days, Load, Snapshot, Warehouse, folder_day
+from tillstream.model import ACTIVITY_COLUMNS, BOOKKEEPING, LOADED_TABLES, MOVEMENT_COLUMNS, ROW_IDENTITY, Table
+from tillstream.operators.groups import first_row, union_all
+from tillstream.sources.catalog import partition_day
+from tillstream.sources.tables import Tables, was_loaded_after
+from tillstream.sources.warehouse import Days, Load, Snapshot, Warehouse
 
 # For events that carry their own time: what makes two of them one event, and which load of it stays.
 _RESENT = {
@@ -29,6 +29,22 @@ def import_tables(warehouse: Warehouse, source: Tables, tables: Iterable[Table])
             update.append(table, source.read(table))
 
 
+def describe_tables(spark: SparkSession, namespace: str, tables: Iterable[Table]) -> DataFrame:
+    """Each column that SQL shows under the tables' names, with its type, its table's rows and its non-null values."""
+
+    def described(table: Table) -> DataFrame:
+        rows = spark.table(f"`{namespace}`.`{table.name}`").drop(*BOOKKEEPING, *table.stored_columns.keys() - table.columns)
+        columns = (
+            f"struct('{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, count(`{name}`) AS non_null)"
+            for name, kind in rows.dtypes
+        )
+        return rows.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr(
+            f"'{table.name}' AS table_name", "inline(columns)"
+        )
+
+    return union_all(map(described, tables))
+
+
 def without_copies(table: Table, rows: DataFrame) -> DataFrame:
     """Drop what retried writes repeated and, for stock and activity, the later loads of a resent event."""
     same, order = _RESENT.get(table.name, ([ROW_IDENTITY[table.name]], ()))
@@ -48,15 +64,36 @@ def compact(
     """
     with warehouse.update() as update:
         for table in map(update.stored.widened, tables):
-            folders = set(update.stored.folders(table, days))
+            partitions = set(update.stored.partitions(table, days))
             if loaded_after:
-                folders &= set(_folders_with_new_copies(update.stored, table, loaded_after))
-            if folders:
-                rows = update.stored.read_folders(table, folders)
-                update.replace_folders(table, without_copies(table, rows), folders)
+                partitions &= set(_partitions_with_new_copies(update.stored, table, loaded_after))
+            if partitions:
+                rows = update.stored.read_partitions(table, partitions)
+                update.replace_partitions(table, without_copies(table, rows), partitions)
 
 
-def _folders_with_new_copies(stored: Snapshot, table: Table, loaded_after: datetime) -> list[str]:
+def _partitions_with_new_copies(stored: Snapshot, table: Table, loaded_after: datetime) -> list[str]:
     """Where the rows loaded after a time and their copies lie. Copies share a day or else a load time."""
-    recent = stored.folders_where(table, f"load_timestamp > {literal(loaded_after)}")
-    return stored.folders(table, set(map(folder_day, recent))) if table.day_column else recent
+    recent = stored.partitions_with(table, lambda rows: rows.where(was_loaded_after(loaded_after)))
+    return stored.partitions(table, set(map(partition_day, recent))) if table.day_column else recent
+
+
+def clear_superseded(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
+    """Remove the folders that no partition points to, if this `Warehouse` object wrote them.
+
+    What other runs wrote is never removed. The paths of those folders are returned, for their owner to expire.
+    Call it only while no job writes to the tables.
+    """
+    root = warehouse.folder
+    places = [root.path(table.name) for table in tables if root.exists(table.name)]
+    files = warehouse.spark.read.format("binaryFile").load(places, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    folders = files.selectExpr(f"regexp_replace(substring(path, {len(root.root) + 2}), '/[^/]*$', '') AS folder")
+    if warehouse.snapshot().version:
+        folders = folders.subtract(warehouse.log.changes().selectExpr("concat(table_name, '/', folder)"))
+    foreign = []
+    for (folder,) in folders.distinct().collect():
+        if "/".join(folder.split("/")[:2]) in warehouse.own_folders:
+            root.remove(folder)
+        else:
+            foreign.append(root.path(folder))
+    return sorted(foreign)

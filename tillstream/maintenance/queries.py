@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.sql import all_present, literal, named, one_of
+from tillstream.functions.sql import all_present, literal, named, one_of, total
 from tillstream.ingest.evolution import add_columns
 from tillstream.ingest.loader import Loader
 from tillstream.ingest.parsing import accepted_events
 from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.erasure import PERSONAL_TABLES, Subjects, archive_records, erase_customers
-from tillstream.maintenance.history import read_event_range, roll_back, rows_added, rows_as_of
+from tillstream.maintenance.export import export_customers, read_export
+from tillstream.maintenance.history import read_changes, read_event_range, roll_back, rows_as_of
 from tillstream.maintenance.layout import compact, import_tables
-from tillstream.model import DECLARED_TABLES, LOADED_TABLES, USER_ACTIVITY, Table, table_named
+from tillstream.model import (
+    DECLARED_TABLES,
+    INVENTORY,
+    LOADED_TABLES,
+    ORDER,
+    USER_ACTIVITY,
+    Table,
+    table_named,
+    with_event_buckets,
+)
 from tillstream.operators.groups import union_all
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import lookup, rows_matching
 from tillstream.period import NOW
-from tillstream.session import materialize, scratch_folder
+from tillstream.plans.entities import event_details
+from tillstream.session import in_parallel, materialize, scratch_folder
 from tillstream.sources.archive import Archive
-from tillstream.sources.catalog import published
 from tillstream.sources.messages import spread
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import Warehouse, scratch_warehouse
 
 NEW_COLUMNS = {
     "order": {"coupon_code": "string"},
@@ -33,10 +45,11 @@ NEW_COLUMNS = {
 }
 
 
-def _scratch_copy(source: Tables, tables: Iterable[Table] = ()) -> Warehouse:
-    warehouse = Warehouse(source.spark, scratch_folder(source.spark, "warehouse"))
-    import_tables(warehouse, source, tables)
-    return warehouse
+@contextmanager
+def _scratch_copy(source: Tables, tables: Iterable[Table]) -> Iterator[Warehouse]:
+    with scratch_warehouse(source.spark) as warehouse:
+        import_tables(warehouse, source, tables)
+        yield warehouse
 
 
 def _by_partition(read: Callable[[Table], DataFrame], *columns: str) -> DataFrame:
@@ -48,8 +61,8 @@ def _by_partition(read: Callable[[Table], DataFrame], *columns: str) -> DataFram
 
 def _before_and_after(source: Tables, warehouse: Warehouse) -> DataFrame:
     """Per partition: rows_before in the source, and rows_after and last_loaded in the warehouse."""
-    return (
-        union_all([_by_partition(source.read), _by_partition(warehouse.read, "load_timestamp")])
+    return materialize(
+        union_all([_by_partition(source.read), _by_partition(warehouse.snapshot().read, "load_timestamp")])
         .groupBy("table_name", "partition_day")
         .agg(
             *named(
@@ -63,7 +76,9 @@ def _before_and_after(source: Tables, warehouse: Warehouse) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a namespace with the six tables, move the given rows in, and describe each partition."""
-    with published(_scratch_copy(Tables(spark, data_dir), DECLARED_TABLES)) as namespace:
+    with scratch_warehouse(spark) as warehouse:
+        namespace = warehouse.create_tables()
+        import_tables(warehouse, Tables(spark, data_dir), DECLARED_TABLES)
         rows = union_all(
             spark.table(f"{namespace}.`{table.name}`").selectExpr(
                 f"'{table.name}' AS table_name",
@@ -72,23 +87,44 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             for table in DECLARED_TABLES
         )
-    per_key = rows.groupBy("table_name", "partition_day", "cluster_key").count()
-    return per_key.groupBy("table_name", "partition_day").agg(
-        *named(
+        per_key = rows.groupBy("table_name", "partition_day", "cluster_key").count()
+        figures = named(
             row_count="sum(count)",
             key_count="count(cluster_key)",
             min_key="min(cluster_key)",
             max_key="max(cluster_key)",
         )
-    )
+        return materialize(per_key.groupBy("table_name", "partition_day").agg(*figures))
+
+
+def bucketed_order_events(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store the three tables of an order bucketed by event, and join each event to its lines and address in place.
+
+    There are as many `buckets` as Spark has cores unless said otherwise.
+    """
+    tables = [table for table in with_event_buckets(buckets or spark.sparkContext.defaultParallelism) if table.buckets]
+    with scratch_warehouse(spark) as warehouse:
+        warehouse.create_tables(tables)
+        import_tables(warehouse, Tables(spark, data_dir), tables)
+        stored = Tables(spark, warehouse.folder.root)
+        return materialize(event_details(stored.headers, stored.items, stored.addresses))
+
+
+def shared_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the activity, and look up by session all rows of the sessions that several users share, as a hijack does."""
+    with _scratch_copy(Tables(spark, data_dir), [USER_ACTIVITY]) as warehouse:
+        activity = warehouse.read(USER_ACTIVITY)
+        sessions = activity.where("session_id != ''").groupBy("session_id")
+        shared = sessions.agg(*named(is_shared="min(user_id) != max(user_id)")).where("is_shared").select("session_id")
+        found = rows_matching(activity, materialize(shared))
+        return materialize(found.select("session_id", "user_id", "timestamp", "activity_type", "ip_address", USER_ACTIVITY.key))
 
 
 def serve_warehouse_sql(
     spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2025, 4, 14, tzinfo=UTC)
 ) -> DataFrame:
     """Publish a copy of the tables once, and count them in SQL before and after two loads and in a new session."""
-    tables = Tables(spark, data_dir)
-    warehouse = _scratch_copy(tables, DECLARED_TABLES)
+    tables, is_first = Tables(spark, data_dir), f"publish_time < {literal(second_load_from)}"
 
     def counted(session: SparkSession, namespace: str, stage: int) -> DataFrame:
         statements = (
@@ -101,15 +137,16 @@ def serve_warehouse_sql(
         # Writing the counts down fixes them as they are at this stage.
         return materialize(session.sql(" UNION ALL ".join(statements)))
 
-    loader, is_first = Loader(warehouse), f"publish_time < {literal(second_load_from)}"
-    with published(warehouse) as namespace:
+    with _scratch_copy(tables, DECLARED_TABLES) as warehouse:
+        namespace = warehouse.create_tables()
         stages = [counted(spark, namespace, 0)]
         for stage, part in enumerate([is_first, f"NOT {is_first}"], 1):
-            loader.load_history(tables.topic.where(part), f"load {stage}")
+            Loader(warehouse).load_history(tables.topic.where(part), f"load {stage}")
             stages.append(counted(spark, namespace, stage))
-    later = spark.newSession()
-    with published(Warehouse(later, warehouse.folder.root)) as namespace:
-        return union_all([*stages, counted(later, namespace, 3)])
+        # Sessions of one process share a catalog, so it is made to forget the tables, as a new process would have.
+        spark.sql(f"DROP DATABASE {namespace} CASCADE")
+        later = spark.newSession()
+        return union_all([*stages, counted(later, Warehouse(later, warehouse.folder.root).create_tables(), 3)])
 
 
 def evolve_table_schemas(
@@ -118,24 +155,20 @@ def evolve_table_schemas(
     """Add columns to a copy of some tables, load the topic into them, and count the old and new rows by new value."""
     source = Tables(spark, data_dir)
     tables = [table_named(name, LOADED_TABLES) for name in new_columns]
-    warehouse = _scratch_copy(source, tables)
-    given = warehouse.snapshot()
-    add_columns(warehouse, new_columns)
-    Loader(warehouse, tables=list(new_columns)).load_history(source.topic, "topic")
-    stored, copied = warehouse.snapshot(), given.version
-    values = (
-        stored.read_folders(stored.widened(table), folders).selectExpr(
-            f"'{table.name}' AS table_name", f"'{origin}' AS origin", f"string(`{name}`) AS new_value", "load_timestamp"
+    with _scratch_copy(source, tables) as warehouse:
+        origin = f"IF(commit_id > {warehouse.snapshot().version}, 'appended', 'given')"
+        add_columns(warehouse, new_columns)
+        Loader(warehouse, tables=list(new_columns)).load_history(source.topic, "topic")
+        stored = warehouse.snapshot()
+        values = union_all(
+            stored.scan(stored.widened(table)).select(
+                *named(table_name=f"'{table.name}'", origin=origin, new_value=f"string(`{name}`)"), "load_timestamp"
+            )
+            for table in tables
+            for name in new_columns[table.name]
         )
-        for table in tables
-        for name in new_columns[table.name]
-        for origin, folders in [("given", given.folders(table)), ("appended", stored.folders(table, since=copied))]
-    )
-    return (
-        union_all(values)
-        .groupBy("table_name", "origin", "new_value")
-        .agg(*named(row_count="count(*)", first_loaded="min(load_timestamp)", last_loaded="max(load_timestamp)"))
-    )
+        figures = named(row_count="count(*)", first_loaded="min(load_timestamp)", last_loaded="max(load_timestamp)")
+        return materialize(values.groupBy("table_name", "origin", "new_value").agg(*figures))
 
 
 def table_as_of(
@@ -157,15 +190,17 @@ def table_changes(
     now: datetime = NOW,
 ) -> DataFrame:
     """The rows added to the five loaded tables between two snapshots, and whether each key is new."""
-    tables = Tables(spark, data_dir)
-    rows = union_all(
-        tables.read(table).selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key} AS row_id", "source_file", "batch_id", "load_timestamp"
+    tables, key = Tables(spark, data_dir), ["table_name", "row_id"]
+
+    def stacked(read: Callable[[Table], DataFrame]) -> DataFrame:
+        return union_all(
+            read(table).selectExpr(
+                f"'{table.name}' AS table_name", f"{table.key} AS row_id", "source_file", "batch_id", "load_timestamp"
+            )
+            for table in LOADED_TABLES
         )
-        for table in LOADED_TABLES
-    )
-    key = ["table_name", "row_id"]
-    added = rows_added(rows, after, through, now)
+
+    rows, added = stacked(tables.read), stacked(lambda table: read_changes(tables, table, after, through, now))
     # Of all the keys in history, only those that were added again are worth making distinct.
     repeated = rows_as_of(rows, after, now).select(*key).join(added.select(*key), key, "left_semi")
     return lookup(added, repeated.distinct().selectExpr("*", "true AS is_known"), key, "left").selectExpr(
@@ -178,9 +213,10 @@ def rollback_warehouse(
 ) -> DataFrame:
     """Roll a copy of the loaded tables back to an earlier time, and count what each partition kept and lost."""
     tables = Tables(spark, data_dir)
-    warehouse = _scratch_copy(tables, LOADED_TABLES)
-    roll_back(warehouse, moment, now)
-    return _before_and_after(tables, warehouse).selectExpr(
+    with _scratch_copy(tables, LOADED_TABLES) as warehouse:
+        roll_back(warehouse, moment, now)
+        counted = _before_and_after(tables, warehouse)
+    return counted.selectExpr(
         "table_name",
         "partition_day",
         "rows_after AS rows_kept",
@@ -221,50 +257,43 @@ def read_activity_range(
     end: datetime = datetime(2025, 2, 17, 6, tzinfo=UTC),
 ) -> DataFrame:
     """Store the activity by day, then read one range of event time from the days that it touches."""
-    stored = _scratch_copy(Tables(spark, data_dir), [USER_ACTIVITY]).snapshot()
-    return read_event_range(stored, USER_ACTIVITY, start, end).select(
-        "user_activity_id",
-        "user_id",
-        "activity_type",
-        "timestamp",
-        "session_id",
-        "platform",
-        "load_timestamp",
-        "event_day",
-    )
+    columns = ("user_id", "activity_type", "timestamp", "session_id", "platform", "load_timestamp", "event_day")
+    with _scratch_copy(Tables(spark, data_dir), [USER_ACTIVITY]) as warehouse:
+        rows = read_event_range(warehouse.snapshot(), USER_ACTIVITY, start, end)
+        return materialize(rows.select(USER_ACTIVITY.key, *columns))
 
 
 def dedupe_and_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the loaded tables, and count each partition's rows before and after."""
     tables = Tables(spark, data_dir)
-    warehouse = _scratch_copy(tables, LOADED_TABLES)
-    compact(warehouse)
-    return _before_and_after(tables, warehouse)
+    with _scratch_copy(tables, LOADED_TABLES) as warehouse:
+        compact(warehouse)
+        return _before_and_after(tables, warehouse)
 
 
 def restore_from_archive(spark: SparkSession, data_dir: str, restore_time: datetime = NOW) -> DataFrame:
     """Repair a copy of the loaded tables from the archive, and list the rows that came back."""
     tables = Tables(spark, data_dir)
-    warehouse = _scratch_copy(tables, LOADED_TABLES)
-    before = warehouse.snapshot()
-    archive_jobs.restore(warehouse, spread(tables.archive_objects), restore_time)
-    after = warehouse.snapshot()
-    restored = union_all(
-        after.read_folders(table, set(after.folders(table)) - set(before.folders(table))).selectExpr(
-            f"'{table.name}' AS table_name", f"{table.key} AS row_id", "*"
+    with _scratch_copy(tables, LOADED_TABLES) as warehouse:
+        copied = warehouse.snapshot().version
+        archive_jobs.restore(warehouse, spread(tables.archive_objects), restore_time)
+        stored = warehouse.snapshot()
+        restored = union_all(
+            stored.read(table, since=copied).selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "*")
+            for table in LOADED_TABLES
+        )
+        return materialize(
+            restored.selectExpr(
+                "table_name",
+                "row_id",
+                "source_file",
+                "batch_id",
+                "load_timestamp",
+                "coalesce(total_amount, price) AS amount",
+                "coalesce(quantity, quantity_change) AS units",
+                "coalesce(timestamp, timestamp(order_date)) AS event_time",
+            )
         )
-        for table in LOADED_TABLES
-    )
-    return restored.selectExpr(
-        "table_name",
-        "row_id",
-        "source_file",
-        "batch_id",
-        "load_timestamp",
-        "coalesce(total_amount, price) AS amount",
-        "coalesce(quantity, quantity_change) AS units",
-        "coalesce(timestamp, timestamp(order_date)) AS event_time",
-    )
 
 
 def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,10 +327,13 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_customer_data(spark: SparkSession, data_dir: str, status: str = "cancelled") -> DataFrame:
     """Erase from a copy the customers who have an order event with a status, and count what is matched and left."""
     source = Tables(spark, data_dir)
-    warehouse, archive = _scratch_copy(source, PERSONAL_TABLES), Archive(spark, scratch_folder(spark, "archive"))
-    customers = source.headers.where(f"status = {literal(status)}")
-    erase_customers(warehouse, customers, spread(source.archive_objects), archive)
+    customers, archive = source.headers.where(f"status = {literal(status)}"), Archive(spark, scratch_folder(spark, "archive"))
+    with _scratch_copy(source, PERSONAL_TABLES) as warehouse:
+        erase_customers(warehouse, customers, spread(source.archive_objects), archive)
+        return materialize(_matched_and_left(source, customers, warehouse, archive))
 
+
+def _matched_and_left(source: Tables, customers: DataFrame, warehouse: Warehouse, archive: Archive) -> DataFrame:
     given, left = archive_records(spread(source.archive_objects)), archive_records(archive.read())
     subjects, parts = Subjects.of(customers, source.read, given), []
     for table in PERSONAL_TABLES:
@@ -314,7 +346,7 @@ def erase_customer_data(spark: SparkSession, data_dir: str, status: str = "cance
             parts += [
                 subjects.mark(table, before).selectExpr(*labels, "is_matched"),
                 after.selectExpr(*labels, "true AS is_left", f"{value} AS value"),
-                spark.sql(f"SELECT {', '.join(labels)}"),
+                source.spark.sql(f"SELECT {', '.join(labels)}"),
             ]
     return union_all(parts).groupBy("store", "table_name").agg(
         *named(
@@ -326,36 +358,96 @@ def erase_customer_data(spark: SparkSession, data_dir: str, status: str = "cance
     )
 
 
-def _refreshed(source: Tables, table: Table) -> Warehouse:
-    warehouse = _scratch_copy(source)
-    derived.refresh(warehouse, table, source)
-    return warehouse
+def export_customer_data(spark: SparkSession, data_dir: str, status: str = "cancelled") -> DataFrame:
+    """Export from a copy all rows of the customers who have an order event with a status, and list the records."""
+    details = {
+        "order": "status",
+        "item": "product_name",
+        "shipping_address": "street",
+        "user_activity": "ip_address",
+        "user_customer_bridge": "user_id",
+    }
+    source, target = Tables(spark, data_dir), scratch_folder(spark, "export")
+    with _scratch_copy(source, map(table_named, details)) as warehouse:
+        stored = Tables(spark, warehouse.folder.root)
+        export_customers(stored, stored.headers.where(f"status = {literal(status)}"), target)
+
+    def member(names: dict[str, str]) -> str:
+        return f"record[map{tuple(text for pair in names.items() for text in pair)}[table_name]]"
+
+    return read_export(spark, target).select(
+        "customer_id",
+        "table_name",
+        *named(
+            row_id=member({name: table_named(name).key for name in details}),
+            batch_id="record.batch_id",
+            load_timestamp="timestamp(record.load_timestamp)",
+            detail=member(details),
+        ),
+    )
+
+
+@contextmanager
+def _refreshed(source: Tables, table: Table) -> Iterator[Warehouse]:
+    with scratch_warehouse(source.spark) as warehouse:
+        derived.refresh(warehouse, table, source)
+        yield warehouse
 
 
 def merge_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per loaded order, upsert the topic's order events, and read the table back."""
     tables = Tables(spark, data_dir)
-    warehouse = _refreshed(tables, derived.CURRENT_ORDERS)
-    with warehouse.update() as update:
-        derived.merge_messages(derived.CURRENT_ORDERS, tables.messages, update)
-    return warehouse.read(derived.CURRENT_ORDERS).drop("batch_id")
+    with _refreshed(tables, derived.CURRENT_ORDERS) as warehouse:
+        with warehouse.update() as update:
+            derived.merge_messages(derived.CURRENT_ORDERS, tables.messages, update)
+        return materialize(warehouse.read(derived.CURRENT_ORDERS).drop("batch_id"))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's statuses with the period in which they held, and read the table back."""
-    return _refreshed(Tables(spark, data_dir), derived.STATUS_HISTORY).read(derived.STATUS_HISTORY)
+    with _refreshed(Tables(spark, data_dir), derived.STATUS_HISTORY) as warehouse:
+        return materialize(warehouse.read(derived.STATUS_HISTORY))
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per product, derived from the order lines, and read the table back."""
-    return _refreshed(Tables(spark, data_dir), derived.PRODUCTS).read(derived.PRODUCTS)
+    with _refreshed(Tables(spark, data_dir), derived.PRODUCTS) as warehouse:
+        return materialize(warehouse.read(derived.PRODUCTS))
 
 
 def refresh_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily stock summary, add the topic's new stock events, and mark the days that were rewritten."""
     tables = Tables(spark, data_dir)
-    warehouse = _refreshed(tables, derived.DAILY_MOVEMENTS)
-    with warehouse.update() as update:
-        days = derived.add_movements(update, accepted_events(tables.messages, "inventory"))
-    refreshed = one_of("coalesce(string(event_day), '')", sorted(day or "" for day in days)) if days else "false"
-    return warehouse.read(derived.DAILY_MOVEMENTS).selectExpr("*", f"{refreshed} AS day_refreshed")
+    with _refreshed(tables, derived.DAILY_MOVEMENTS) as warehouse:
+        with warehouse.update() as update:
+            days = derived.add_movements(update, accepted_events(tables.messages, "inventory"))
+        refreshed = one_of("coalesce(string(event_day), '')", sorted(day or "" for day in days)) if days else "false"
+        return materialize(warehouse.read(derived.DAILY_MOVEMENTS).selectExpr("*", f"{refreshed} AS day_refreshed"))
+
+
+def resync_derived_tables(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 26, tzinfo=UTC), now: datetime = NOW
+) -> DataFrame:
+    """Derive the current orders and the stock summary from a copy, roll it back, refresh them, and compare their totals."""
+    measures = {
+        derived.CURRENT_ORDERS: named(day="order_date", label="status", count="1L", total="total_amount"),
+        derived.DAILY_MOVEMENTS: named(day="event_day", label="reason", count="movements", total="double(net_change)"),
+    }
+    group = ["derived_table", "day", "label"]
+
+    def refreshed_totals(warehouse: Warehouse, time: str) -> DataFrame:
+        source = Tables(spark, warehouse.folder.root)
+        in_parallel(spark, (partial(derived.refresh, warehouse, table, source) for table in measures))
+        entries = union_all(
+            warehouse.read(table).select(*named(derived_table=f"'{table.name}'"), *columns)
+            for table, columns in measures.items()
+        )
+        sums = {f"{name}_{time}": f"sum({name})" for name in ("count", "total")}
+        return materialize(entries.groupBy(*group).agg(*named(**sums)))
+
+    with _scratch_copy(Tables(spark, data_dir), [ORDER, INVENTORY]) as warehouse:
+        before = refreshed_totals(warehouse, "before")
+        roll_back(warehouse, moment, now)
+        after = refreshed_totals(warehouse, "after")
+    sums = {name: total(name) for name in ("count_before", "count_after", "total_before", "total_after")}
+    return union_all([before, after]).groupBy(*group).agg(*named(**sums))

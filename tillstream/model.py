@@ -50,6 +50,10 @@ LINEAGE = {"source_file": "string", "batch_id": "string", "load_timestamp": "tim
 # Columns that lead from a loaded row back to its delivery. A table has them only if a loader added them.
 MESSAGE_IDENTITY = {"message_id": "bigint", "publish_time": "timestamp"}
 BUS_POSITION = {"bus_partition": "int", "bus_offset": "bigint"}
+# The partition columns that every table has in the catalog, beside its own.
+BOOKKEEPING = {"commit_id": "bigint", "last_load_day": "date"}
+# What the rows of one event share, and thus what the tables of an order are joined by.
+BUCKET_COLUMN = "batch_id"
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,7 +61,8 @@ class Table:
     """A table's columns and its layout on disk.
 
     `day_column` names the date that the table is partitioned by. Where that is not one of
-    `columns`, it is worked out on writing from the SQL expression `day_from`.
+    `columns`, it is worked out on writing from the SQL expression `day_from`. `bloom_filters` names
+    the columns that rows are looked up by. With `buckets`, rows are dealt into that many by their event.
     """
 
     name: str
@@ -65,6 +70,8 @@ class Table:
     cluster_by: tuple[str, ...]
     day_column: str | None = None
     day_from: str | None = None
+    bloom_filters: tuple[str, ...] = ()
+    buckets: int = 0
 
     @property
     def key(self) -> str:
@@ -97,6 +104,7 @@ ORDER = Table(
     },
     cluster_by=("customer_id",),
     day_column="order_date",
+    bloom_filters=("customer_id",),
 )
 ITEM = Table(
     "item",
@@ -110,6 +118,7 @@ ITEM = Table(
         **LINEAGE,
     },
     cluster_by=("order_id",),
+    bloom_filters=("order_id", "batch_id"),
 )
 SHIPPING_ADDRESS = Table(
     "shipping_address",
@@ -122,6 +131,7 @@ SHIPPING_ADDRESS = Table(
         **LINEAGE,
     },
     cluster_by=("order_id",),
+    bloom_filters=("order_id", "batch_id"),
 )
 INVENTORY = Table(
     "inventory",
@@ -129,6 +139,7 @@ INVENTORY = Table(
     cluster_by=("product_id", "warehouse_id"),
     day_column="event_day",
     day_from="to_date(timestamp)",
+    bloom_filters=("product_id", "warehouse_id"),
 )
 USER_ACTIVITY = Table(
     "user_activity",
@@ -146,11 +157,13 @@ USER_ACTIVITY = Table(
     cluster_by=("user_id", "session_id"),
     day_column="event_day",
     day_from="to_date(timestamp)",
+    bloom_filters=("user_id", "session_id"),
 )
 BRIDGE = Table(
     "user_customer_bridge",
     {"user_customer_bridge_id": "string", "user_id": "string", "customer_id": "string"},
     cluster_by=("user_id", "customer_id"),
+    bloom_filters=("user_id", "customer_id"),
 )
 REJECTS = Table(
     "rejects",
@@ -199,5 +212,11 @@ def table_named(name: str, among: tuple[Table, ...] = (*DECLARED_TABLES, REJECTS
     raise ValueError(f"unknown table {name!r}; expected one of {', '.join(table.name for table in among)}")
 
 
+def with_event_buckets(buckets: int) -> list[Table]:
+    """The declared tables, with those of an order bucketed alike, so that joining them takes no shuffle."""
+    of_orders = (ORDER, ITEM, SHIPPING_ADDRESS)
+    return [replace(table, buckets=buckets) if table in of_orders else table for table in DECLARED_TABLES]
+
+
 def ddl(columns: dict[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

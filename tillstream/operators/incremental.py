@@ -15,17 +15,18 @@ from tillstream.sources.warehouse import Days, Snapshot, Update, days_of
 _BUCKETS = 4096
 
 
-def add_unseen(update: Update, seen: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of `seen` are not in that table yet; they are appended to it.
+def add_unseen(update: Update, seen: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """The rows whose `keys`, by default all columns of `seen`, are not in that table yet; they are appended to it.
 
-    `rows` must be distinct in those columns. A copy falls on the same day as its original, so only
+    `rows` must be distinct in the keys. A copy falls on the same day as its original, so only
     the days of the rows are searched.
     """
-    if update.stored.folders(seen):
-        known = update.stored.read(seen, days_of(update.keep(rows), seen.day)).select(*seen.columns)
-        rows = lookup(rows, known, list(seen.columns), "left_anti")
+    keys = list(keys or seen.columns)
+    if update.stored.last_change(seen):
+        known = update.stored.read(seen, days_of(update.keep(rows), seen.day)).select(*keys)
+        rows = lookup(rows, known, keys, "left_anti")
     fresh = update.keep(rows)
-    update.append(seen, fresh)
+    update.append(seen, fresh.select(*seen.columns))
     return fresh
 
 
@@ -63,7 +64,7 @@ class KeyedTable:
     def find(self, update: Update, probes: DataFrame, days: Days | None = None) -> DataFrame:
         """The current rows that agree with one of the probes in the `found_by` columns."""
         revisions = update.stored.read(self.table, days)
-        if update.stored.folders(self.table, days):
+        if update.stored.last_change(self.table):
             probes = probes.select(*self.found_by).distinct()
             buckets = [bucket for (bucket,) in probes.selectExpr(self._bucket).distinct().collect()]
             nearby = revisions.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
@@ -93,7 +94,8 @@ class KeyedTable:
         merged = {name: f"{merges[name]}({name})" if name in merges else total(name) for name in self.values}
         present = {name: merge for name, merge in merged.items() if name in changes.columns}
         changes = update.keep(changes.groupBy(*self.keys).agg(*named(**present)))
-        days = days_of(changes, self.table.day) if self.table.day_from and update.stored.folders(self.table) else None
+        has_days = self.table.day_from and update.stored.last_change(self.table)
+        days = days_of(changes, self.table.day) if has_days else None
         stored = lookup(self.find(update, changes, days), changes.select(*self.keys), [*self.keys], "left_semi")
         rows = update.keep(union_all([stored, changes]).groupBy(*self.keys).agg(*named(**merged)))
         self.put(update, rows, f"NOT ({keep})")

@@ -1,12 +1,15 @@
-"""Joins in which null is a key like any other and a hot key can be split."""
+"""Joins in which a hot key can be split, and lookups that let Parquet skip what their keys rule out."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With more keys than this, nearly every row group holds one or seems to, and only the join is left to filter.
+MOST_PUSHED_KEYS = 1000
+
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with one row per key, null matching null. `how` keeps or drops left rows.
@@ -18,3 +21,18 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     right = per_key.withColumnsRenamed({key: f"_right_{key}" for key in keys})
     same = F.expr(" AND ".join(f"`{key}` <=> `_right_{key}`" for key in keys))
     return rows.join(right, same, how).drop(*(f"_right_{key}" for key in keys))
+
+
+def could_match(keys: DataFrame) -> Column:
+    """A condition that holds wherever the column that `keys` consists of has one of their non-null values.
+
+    A short list becomes literals, which reach the bounds, dictionaries and Bloom filters of the row groups.
+    """
+    (name,) = keys.columns
+    values = [value for (value,) in keys.dropna().distinct().take(MOST_PUSHED_KEYS + 1)]
+    return F.col(name).isin(values) if len(values) <= MOST_PUSHED_KEYS else F.col(name).isNotNull()
+
+
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the non-null values of `keys`, however many those are. The keys are read twice."""
+    return lookup(rows.where(could_match(keys)), keys.distinct(), keys.columns, "left_semi")

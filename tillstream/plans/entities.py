@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillstream.functions.sql import all_present
-from tillstream.model import ACTIVITY_COLUMNS, MOVEMENT_COLUMNS
+from tillstream.model import ACTIVITY_COLUMNS, EVENT_SHAPES, MOVEMENT_COLUMNS
 from tillstream.operators.groups import last_row
 from tillstream.operators.ordered import nearest_linked
 
@@ -36,6 +36,22 @@ def with_address(orders: DataFrame, addresses: DataFrame, *columns: str) -> Data
     return orders.join(addresses.select("batch_id", *columns).distinct(), "batch_id", "left")
 
 
+def events_with_lines(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Every order event with each of its own lines, or once with nulls if it has none.
+
+    Copies go before the join, so a batch_id has no more rows than one message has lines. Every step is by
+    batch_id, so on tables that are bucketed by it there is no shuffle at all.
+    """
+    header, line = ("order_id", "customer_id", "order_date", "status"), EVENT_SHAPES["order"]["items"][0]
+    joined = headers.select("batch_id", *header).distinct().join(event_lines(items, *line), "batch_id", "left")
+    return joined.selectExpr("batch_id", "item_id", *header, *line, "quantity * price AS line_amount")
+
+
+def event_details(headers: DataFrame, items: DataFrame, addresses: DataFrame) -> DataFrame:
+    """`events_with_lines`, each with its event's address."""
+    return with_address(events_with_lines(headers, items), addresses, *EVENT_SHAPES["order"]["shipping_address"])
+
+
 def ordered_products(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders' rows, once for each non-null product_id in their lines."""
     products = items.where(all_present("product_id")).select("batch_id", "product_id").distinct()

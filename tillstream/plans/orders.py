@@ -10,11 +10,10 @@ from tillstream.functions.json_values import json_record
 from tillstream.functions.sql import all_present, literal, named, struct_of, total, week_of
 from tillstream.functions.text import canonical_text
 from tillstream.model import EVENT_SHAPES, ddl
-from tillstream.operators.groups import union_all
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import interpolated_percentile, value_positions
 from tillstream.period import FIRST_DAY, LAST_DAY
-from tillstream.plans.entities import current_orders, event_lines, with_address
+from tillstream.plans.entities import current_orders, event_lines, events_with_lines, with_address
 from tillstream.session import materialize, scratch_folder
 from tillstream.sources.tables import Tables
 
@@ -26,14 +25,7 @@ _ADDRESS = tuple(EVENT_SHAPES["order"]["shipping_address"])
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order event with each of its own lines, or once with nulls if it has none."""
     tables = Tables(spark, data_dir)
-    header = ["order_id", "customer_id", "order_date", "status"]
-    events = tables.headers.select("batch_id", *header).distinct()
-    # An outer join could not split an event with very many lines; an inner join can.
-    with_lines = event_lines(tables.items, *_LINE).join(events, "batch_id")
-    without_lines = events.join(tables.items.select("batch_id").distinct(), "batch_id", "left_anti")
-    return union_all([with_lines, without_lines]).selectExpr(
-        "batch_id", "item_id", *header, *_LINE, "quantity * price AS line_amount"
-    )
+    return events_with_lines(tables.headers, tables.items)
 
 
 def order_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

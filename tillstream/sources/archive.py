@@ -19,6 +19,7 @@ from tillstream.sources.files import Folder
 _COMPLETE = "_SUCCESS"
 # Where the records that were taken over from another archive lie.
 _BY_DAY = "by_day"
+_ORIGIN = "_origin"
 
 
 class Archive:
@@ -63,8 +64,16 @@ class Archive:
         records.write.text(folder)
         self.folder.create_text(f"{place}/{_COMPLETE}", "")
 
-    def take_over(self, records: DataFrame) -> None:
-        """Fill a new archive with the (table_name, day, line) of another. Run again, this completes what is missing."""
+    def take_over(self, records: DataFrame, origin: str) -> None:
+        """Fill a new archive with the (table_name, day, line) of another. Run again, this completes what is missing.
+
+        `origin` says what the records were made from. An archive that holds anything else is refused, since
+        what it has would stay beside them.
+        """
+        if not any(self.folder.exists(table.name) for table in LOADED_TABLES):
+            self.folder.create_text(_ORIGIN, origin)
+        if not self.folder.exists(_ORIGIN) or self.folder.read_text(_ORIGIN) != origin:
+            raise ValueError(f"{self.folder.root} is in use for other records; name a new folder")
 
         def write_table(table: Table) -> None:
             place = f"{table.name}/{_BY_DAY}"

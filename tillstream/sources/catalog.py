@@ -1,76 +1,146 @@
-"""Make the warehouse's tables available to Spark SQL by name."""
+"""External Parquet tables in Spark's catalog, whose declarations and partitions decide what is read.
+
+Besides by its day, a table is partitioned by two columns that no file holds. `commit_id` lets each write be
+added or dropped on its own. `last_load_day` is the day of a partition's latest load time, so that a search
+for recent loads opens no older file. Files that no partition points to do not count.
+"""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from itertools import groupby, islice
+
+from pyspark.sql import SparkSession
 
 from tillstream.functions.sql import literal
-from tillstream.model import DECLARED_TABLES, Table
-from tillstream.session import scratch_folder
-from tillstream.sources.warehouse import COMMITS, Warehouse, folder_of_row
-
-_MARKER = "changes array<struct<table: string, added: array<string>, retired: array<string>>>"
-
-
-def publish_tables(warehouse: Warehouse, namespace: str, tables: Iterable[Table] = DECLARED_TABLES) -> None:
-    """Create the namespace and the tables if missing, and a view of each table under its name.
-
-    A view looks at the markers whenever it is read, so it shows every finished load, whichever process
-    made it, and a filter on the day reads only those days. The catalog holds no state of the tables: any
-    session can publish them from their location alone. Publish again only after adding columns.
-    """
-    if not namespace.isidentifier():
-        raise ValueError(f"not a usable namespace name: {namespace!r}")
-    tables = list(tables)
-    with warehouse.update() as update:
-        for table in tables:
-            update.create(table)
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    for table in tables:
-        name = f"`{namespace}`.`{table.name}`"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_committed_rows(warehouse, table)}")
-
-
-@contextmanager
-def published(warehouse: Warehouse) -> Iterator[str]:
-    """A namespace with the tables, for the time of a block. What was read from it stays readable."""
-    spark, namespace = warehouse.spark, f"warehouse_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {namespace} LOCATION {literal(scratch_folder(spark, 'namespace'))}")
-    try:
-        publish_tables(warehouse, namespace)
-        yield namespace
-    finally:
-        spark.sql(f"DROP DATABASE {namespace} CASCADE")
-
-
-def _path(warehouse: Warehouse, relative: str) -> str:
-    return f"`{warehouse.folder.path(relative).replace('`', '``')}`"
-
-
-def _committed_rows(warehouse: Warehouse, declared: Table) -> str:
-    stored = warehouse.snapshot()
-    table = stored.widened(declared)
-    if table is not declared or not stored.folders(table):
-        _write_schema_file(warehouse, table)
-    columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.stored_columns.items())
-    # Files from before a column was added lack it.
-    options = "" if table is declared else "WITH (mergeSchema = true)"
-    return f"""
-        SELECT {columns} FROM parquet.{_path(warehouse, table.name)} {options}
-        WHERE {folder_of_row(table)} IN (
-            SELECT folder FROM text.{_path(warehouse, COMMITS)}
-            LATERAL VIEW inline(from_json(value, '{_MARKER}').changes) AS changed, added, retired
-            LATERAL VIEW explode(concat(added, retired)) AS folder
-            WHERE changed = '{table.name}'
-            GROUP BY folder HAVING count(*) = 1
-        )"""
-
-
-def _write_schema_file(warehouse: Warehouse, table: Table) -> None:
-    """SQL takes the columns of a folder from its files, so give it one without rows. No marker names it."""
-    day = f"{table.day_column}=1970-01-01/" if table.day_column else ""
-    folder = f"{table.name}/{day}write_id=schema{len(table.columns)}"
-    empty = warehouse.snapshot().read_folders(table, []).drop(table.day_column or "")
-    empty.write.parquet(warehouse.folder.path(folder), "ignore")
+from tillstream.model import BOOKKEEPING, BUCKET_COLUMN, Table, ddl
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITIONS_PER_STATEMENT = 1000
+
+# (table, partition, folder): the folder below the table's that a partition points to, or None to drop it.
+# Partitions are named as SHOW PARTITIONS names them.
+PartitionChange = tuple[str, str, str | None]
+
+
+def _partition_columns(table: Table) -> list[str]:
+    return [*filter(None, [table.day_column]), *BOOKKEEPING]
+
+
+def partition_name(table: Table, day: str | None, commit_id: int, last_load_day: str | None) -> str:
+    values = {table.day_column: day, "commit_id": commit_id, "last_load_day": last_load_day}
+    return "/".join(f"{name}={values[name] or NULL_PARTITION}" for name in _partition_columns(table))
+
+
+def partition_of_row(table: Table) -> str:
+    """SQL for the name of a stored row's partition. It reads only partition columns, so filters on it prune."""
+    parts = (f"concat('{name}=', coalesce(string({name}), '{NULL_PARTITION}'))" for name in _partition_columns(table))
+    return f"concat_ws('/', {', '.join(parts)})"
+
+
+def _values_of(partition: str) -> dict[str, str | None]:
+    pairs = (part.split("=") for part in partition.split("/"))
+    return {name: None if value == NULL_PARTITION else value for name, value in pairs}
+
+
+def partition_day(partition: str) -> str | None:
+    return next((value for name, value in _values_of(partition).items() if name not in BOOKKEEPING), None)
+
+
+def partition_commit(partition: str) -> int:
+    return int(_values_of(partition)["commit_id"])
+
+
+def _spec(partition: str) -> str:
+    values = (f"`{name}` = {literal(value) if value else 'null'}" for name, value in _values_of(partition).items())
+    return f"PARTITION ({', '.join(values)})"
+
+
+@dataclass(frozen=True)
+class Namespace:
+    """The catalog's side of the warehouse at `root`. Its tables bear its `identity`, and no others are touched."""
+
+    spark: SparkSession
+    name: str
+    root: str
+    identity: str
+
+    def qualified(self, table_name: str) -> str:
+        return f"`{self.name}`.`{table_name}`"
+
+    def exists(self) -> bool:
+        return self.spark.catalog.databaseExists(f"`{self.name}`")
+
+    def create(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {literal(f'{self.root}/_namespace')}")
+
+    def counters(self) -> dict[str, int]:
+        """The properties of the namespace that are numbers."""
+        described = self.spark.sql(f"DESCRIBE DATABASE EXTENDED `{self.name}`").collect() if self.exists() else []
+        return {key: int(value) for key, value in re.findall(r"\((\w+),(\d+)\)", dict(described).get("Properties", ""))}
+
+    def set_counters(self, counters: dict[str, int]) -> None:
+        properties = ", ".join(f"{literal(key)} = '{value:d}'" for key, value in counters.items())
+        self.spark.sql(f"ALTER DATABASE `{self.name}` SET DBPROPERTIES ({properties})")
+
+    def _properties(self, table_name: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table_name)}").collect())
+
+    def owns(self, table_name: str) -> bool:
+        """Whether the table is there. Raises if something else has its name."""
+        if not self.spark.catalog.tableExists(self.qualified(table_name)):
+            return False
+        if self._properties(table_name).get("warehouse") != self.identity:
+            raise ValueError(f"{self.qualified(table_name)} does not belong to the warehouse at {self.root}")
+        return True
+
+    def declare(self, table: Table) -> None:
+        """Create a table without any file if it is missing, or else add the columns that it lacks."""
+        name = self.qualified(table.name)
+        if self.owns(table.name):
+            known = self.spark.table(name).columns
+            if added := {column: kind for column, kind in table.columns.items() if column not in known}:
+                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(added)})")
+            return
+        columns = {**table.stored_columns, **BOOKKEEPING}
+        if "load_timestamp" in columns:
+            columns["load_timestamp"] += " DEFAULT current_timestamp()"
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet
+            PARTITIONED BY ({", ".join(_partition_columns(table))})
+            {f"CLUSTERED BY ({BUCKET_COLUMN}) INTO {table.buckets:d} BUCKETS" if table.buckets else ""}
+            LOCATION {literal(f"{self.root}/{table.name}")}
+            TBLPROPERTIES ('warehouse' = '{self.identity}', 'buckets' = '{table.buckets:d}')"""
+        )
+
+    def declaration(self, table: Table) -> Table:
+        """A table with the columns, types and buckets that the catalog has for it, and any further ones of its own."""
+        hidden = [*BOOKKEEPING, table.day_from and table.day_column]
+        declared = {name: kind for name, kind in self.spark.table(self.qualified(table.name)).dtypes if name not in hidden}
+        buckets = int(self._properties(table.name)["buckets"]) if BUCKET_COLUMN in declared else 0
+        is_same = declared.items() <= table.columns.items() and buckets == table.buckets
+        return table if is_same else replace(table, columns=table.columns | declared, buckets=buckets)
+
+    def partitions(self, table_name: str) -> list[str]:
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table_name)}").collect()]
+
+    def change_partitions(self, changes: Iterable[PartitionChange]) -> None:
+        """Add and drop partitions, many to a statement. Doing it again changes nothing, and no file is removed."""
+        for (table_name, is_drop), run in groupby(changes, lambda change: (change[0], change[2] is None)):
+            while some := list(islice(run, _PARTITIONS_PER_STATEMENT)):
+                if is_drop:
+                    action = "DROP IF EXISTS " + ", ".join(_spec(partition) for _, partition, _ in some)
+                else:
+                    action = "ADD IF NOT EXISTS " + " ".join(
+                        f"{_spec(partition)} LOCATION {literal(f'{self.root}/{table_name}/{folder}')}"
+                        for _, partition, folder in some
+                    )
+                self.spark.sql(f"ALTER TABLE {self.qualified(table_name)} {action}")
+
+    def drop_tables(self) -> None:
+        """Take the tables out of the catalog. They are external, so their files stay."""
+        for table in self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect():
+            if not table.isTemporary and self._properties(table.tableName).get("warehouse") == self.identity:
+                self.spark.sql(f"DROP TABLE {self.qualified(table.tableName)}")

@@ -31,10 +31,6 @@ class Folder:
     def exists(self, relative: str) -> bool:
         return self._files.exists(self._at(relative))
 
-    def matching(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._at(pattern)) or []
-        return sorted(entry.getPath().toString().removeprefix(f"{self.root}/") for entry in found)
-
     def remove(self, relative: str) -> None:
         """Only for a folder that the caller has made itself, in this run."""
         self._files.delete(self._at(relative), True)

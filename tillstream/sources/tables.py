@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.sql import literal
+from tillstream.functions.sql import in_utc, literal
 from tillstream.model import BRIDGE, INVENTORY, ITEM, ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, Table, ddl
 from tillstream.period import midnight
 from tillstream.sources.messages import read_topic, spread
@@ -15,13 +15,17 @@ from tillstream.sources.warehouse import Warehouse
 _EXPORT_NAMES = {"order": "order_header"}
 
 
+def was_loaded_after(moment: datetime) -> str:
+    """SQL for scanned rows of a warehouse. Its first half rules out older partitions before any file is listed."""
+    return f"last_load_day >= {literal(in_utc(moment).date())} AND load_timestamp > {literal(moment)}"
+
+
 class Tables:
-    """Reads each table with its declared schema, and a warehouse's all from the same commit."""
+    """Reads each table with its declared schema."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.snapshot = Warehouse(spark, data_dir).snapshot()
-        self.root = self.snapshot.root
+        warehouse = Warehouse(spark, data_dir)
+        self.spark, self.root, self.snapshot = spark, warehouse.folder.root, warehouse.snapshot()
         self.topic_path = self._export_path("topic_message")
 
     def _export_path(self, name: str) -> str:
@@ -33,16 +37,23 @@ class Tables:
     def read(self, table: Table, first_day: date | None = None, before: date | None = None) -> DataFrame:
         """A table, or its rows from `first_day` up to but excluding `before`. A warehouse opens only those days."""
         if self.snapshot.version:
-            rows = self.snapshot.read(table, self.snapshot.days_between(table, first_day, before))
+            rows = self.snapshot.read(table)
         else:
             rows = self._export(_EXPORT_NAMES.get(table.name, table.name), ddl(table.columns))
-        # The bounds are put on the stored column, so that they also reach the files of an export.
-        column, bound = ("timestamp", midnight) if table.day_from else (table.day_column, lambda day: day)
+        # An export has no derived day, so there the bounds are put on the time that it comes from.
+        by_time = table.day_from and not self.snapshot.version
         for operator, day in ((">=", first_day), ("<", before)):
             if day:
-                rows = rows.where(f"{column} {operator} {literal(bound(day))}")
+                column, bound = ("timestamp", midnight(day)) if by_time else (table.day_column, day)
+                rows = rows.where(f"{column} {operator} {literal(bound)}")
         return rows.select(*table.columns)
 
+    def loaded_after(self, table: Table, moment: datetime) -> DataFrame:
+        """The rows with a later load time. A warehouse opens no file whose loads all lie on earlier days."""
+        if self.snapshot.version:
+            return self.snapshot.scan(table).where(was_loaded_after(moment)).select(*table.columns)
+        return self.read(table).where(f"load_timestamp > {literal(moment)}")
+
     @property
     def headers(self) -> DataFrame:
         return self.read(ORDER)

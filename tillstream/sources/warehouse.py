@@ -1,33 +1,37 @@
-"""Parquet tables that change all together or not at all.
+"""Catalog tables that take each load once, and all of it or nothing.
 
-Plain Parquet folders give no way to retry an append or to swap a partition safely. So every write
-is a partition of its own, `<table>/<day column>=<day>/write_id=<id>/`, and counts only once a marker
-in `commits/` names it. A marker names what its own commit adds and retires, and nothing else. What
-a failed attempt leaves behind is never named, and a retried load finds its marker and stops.
+A write goes to a new folder, where no reader looks. Once all writes of an update have succeeded, they are
+committed, and their folders become partitions of the tables in Spark's catalog. A read is thus a plain scan
+of a catalog table, whose plan is the same after any number of loads. A retried load finds its mark and stops.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-from tillstream.functions.sql import named, one_of
-from tillstream.model import Table, ddl, table_named
-from tillstream.session import configure, in_parallel
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstream.functions.sql import literal, named, one_of
+from tillstream.model import BOOKKEEPING, DECLARED_TABLES, Table, table_named
+from tillstream.session import configure, in_parallel, scratch_folder
+from tillstream.sources.catalog import (
+    NULL_PARTITION,
+    Namespace,
+    PartitionChange,
+    partition_commit,
+    partition_day,
+    partition_name,
+    partition_of_row,
+)
+from tillstream.sources.commit_log import VERSION, CommitLog, Marks
 from tillstream.sources.files import Folder
-
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-COMMITS = "commits"
+from tillstream.sources.table_files import conformed, write_layout
 
 # Day partitions are named by their ISO date, and the one for rows without a day by None.
 Days = Collection[str | None]
@@ -40,8 +44,15 @@ class Load(NamedTuple):
     number: int = 0
 
 
+class Written(NamedTuple):
+    """A new folder below its table's, and the day of the latest load time for each day in it."""
+
+    folder: str
+    last_load_days: dict[str | None, str | None]
+
+
 class ConcurrentRewriteError(RuntimeError):
-    """Another job rewrote the same rows first. Nothing was changed; run the job again."""
+    """Another job rewrote a table that this one relied on. Nothing was changed; run the job again."""
 
 
 def days_of(rows: DataFrame, day: str) -> set[str | None]:
@@ -49,128 +60,136 @@ def days_of(rows: DataFrame, day: str) -> set[str | None]:
     return {row.day for row in rows.select(*named(day=day)).distinct().selectExpr("string(day) AS day").collect()}
 
 
-def folder_day(folder: str) -> str | None:
-    day = folder.rpartition("/")[0].partition("=")[2]
-    return None if day in ("", NULL_PARTITION) else day
-
-
-def folder_of_row(table: Table) -> str:
-    """SQL for the folder that a stored row lies in. It reads only partition columns, so filters on it prune."""
-    day = f"'{table.day_column}=', coalesce(string({table.day_column}), '{NULL_PARTITION}'), '/', "
-    return f"concat({day if table.day_column else ''}'write_id=', write_id)"
+def _is_on(table: Table, days: Days) -> str:
+    column, dates = table.day_column or table.day, ", ".join(f"DATE '{day}'" for day in sorted(filter(None, days)))
+    return f"{f'{column} IN ({dates})' if dates else 'false'} OR {f'{column} IS NULL' if None in days else 'false'}"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables as one commit left them. Later commits do not affect it.
+    """What had been committed at one moment, and the way to the tables.
 
-    `tables` has the folders of each table, with the commit that added them. `columns` has their columns.
+    A DataFrame has the rows that the catalog holds when it is run. Those of an update are `pinned`: they leave
+    out later commits, and the update fails if one of those has rewritten a table among its `tables_read`.
     """
 
-    spark: SparkSession
-    root: str
-    version: int = 0
-    tables: dict[str, dict[str, int]] = field(default_factory=dict)
-    columns: dict[str, dict[str, str]] = field(default_factory=dict)
-    loads: dict[str, int] = field(default_factory=dict)
-
-    def after(self, markers: list[dict]) -> Snapshot:
-        tables = {name: dict(folders) for name, folders in self.tables.items()}
-        columns, loads = dict(self.columns), dict(self.loads)
-        for version, marker in enumerate(markers, self.version + 1):
-            loads.update(marker["loads"])
-            for change in marker["changes"]:
-                name, folders = change["table"], tables.setdefault(change["table"], {})
-                for folder in change["retired"]:
-                    del folders[folder]
-                folders.update(dict.fromkeys(change["added"], version))
-                columns[name] = {**columns.get(name, {}), **change["columns"]}
-        return Snapshot(self.spark, self.root, self.version + len(markers), tables, columns, loads)
+    log: CommitLog
+    namespace: Namespace | None
+    marks: Marks
+    pinned: bool = False
+    tables_read: set[str] = field(default_factory=set)
+
+    @property
+    def version(self) -> int:
+        return self.marks.get(VERSION)
+
+    def last_number(self, source: str) -> int:
+        """The number of a source's latest load, or -1."""
+        return self.marks.get(f"load {source}", -1)
 
     def has(self, load: Load) -> bool:
-        return self.loads.get(load.source, -1) >= load.number
+        return self.last_number(load.source) >= load.number
+
+    def last_change(self, table: Table) -> int:
+        """The latest commit to touch a table; 0 if it is missing."""
+        return self.marks.get(f"changed {table.name}")
+
+    def last_rewrite(self, table_name: str) -> int:
+        return self.marks.get(f"rewrote {table_name}")
 
     def widened(self, table: Table) -> Table:
-        """A table with the columns that it has gained here too. A rewrite must use this, to lose none."""
-        return table.plus(self.columns.get(table.name, {}))
+        """A table as it is declared here, with the columns that it has gained. A rewrite must use this, to lose none."""
+        return self.namespace.declaration(table) if self.last_change(table) else table
+
+    def scan(self, table: Table, days: Days | None = None, since: int = 0) -> DataFrame:
+        """As `read`, with the partitions' bookkeeping columns."""
+        self.tables_read.add(table.name)
+        spark = self.log.spark
+        is_there = self.last_change(table)
+        rows = spark.table(self.namespace.qualified(table.name)) if is_there else spark.sql("SELECT 1 WHERE false")
+        known, columns = rows.columns, {**table.stored_columns, **BOOKKEEPING}
+        rows = rows.selectExpr(*(f"`{n}`" if n in known else f"CAST(NULL AS {kind}) AS `{n}`" for n, kind in columns.items()))
+        # Spark measures a table only when it prunes partitions, so there is always a condition on them.
+        rows = rows.where(f"commit_id > {since}" + (f" AND commit_id <= {self.version}" if self.pinned else ""))
+        return rows if days is None else rows.where(_is_on(table, days))
+
+    def read(self, table: Table | str, days: Days | None = None, since: int = 0) -> DataFrame:
+        """A table, or some of its days; with `since`, what later commits wrote. A missing table is empty."""
+        table = self.widened(table_named(table)) if isinstance(table, str) else table
+        return self.scan(table, days, since).drop(*BOOKKEEPING)
 
-    def folders(self, table: Table, days: Days | None = None, since: int = 0) -> list[str]:
-        """The folders of a table or of some of its days; with `since`, those added after that commit."""
-        listed = self.tables.get(table.name, {}).items()
+    def partitions(self, table: Table, days: Days | None = None) -> list[str]:
+        self.tables_read.add(table.name)
+        listed = self.namespace.partitions(table.name) if self.last_change(table) else []
         return [
-            folder for folder, version in listed if version > since and (days is None or folder_day(folder) in days)
+            partition
+            for partition in listed
+            if (days is None or partition_day(partition) in days) and partition_commit(partition) <= self.version
         ]
 
-    def days_between(self, table: Table, first_day: date | None, before: date | None) -> Days | None:
-        """The stored days from one up to but excluding the other. Without bounds, None, which stands for all."""
-        if not (first_day or before):
-            return None
-        days = set(map(folder_day, self.folders(table))) - {None}
-        return {day for day in days if str(first_day or "") <= day and (not before or day < str(before))}
+    def partitions_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """The partitions that hold at least one of the scanned rows that `select` keeps."""
+        matches = select(self.scan(table)).selectExpr(partition_of_row(table))
+        return sorted(partition for (partition,) in matches.distinct().collect())
 
-    def folders_where(self, table: Table, condition: str) -> list[str]:
-        """The folders that hold at least one row meeting the condition."""
-        return self.folders_with(table, lambda rows: rows.where(condition))
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """The rows that a rewrite of these partitions replaces."""
+        rows = self.scan(table, set(map(partition_day, partitions)))
+        return rows.where(one_of(partition_of_row(table), partitions or [""])).drop(*BOOKKEEPING)
 
-    def folders_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The folders that hold at least one of the rows that `select` keeps."""
-        matches = select(self._scan(table, self.folders(table)))
-        return sorted(folder for (folder,) in matches.selectExpr(folder_of_row(table)).distinct().collect())
-
-    def read(self, table: Table | str, days: Days | None = None) -> DataFrame:
-        """A table, or some of its days; other days are not even listed."""
-        table = self.widened(table_named(table)) if isinstance(table, str) else table
-        return self.read_folders(table, self.folders(table, days))
-
-    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        return self._scan(table, folders).selectExpr(*(f"`{name}`" for name in table.stored_columns))
-
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        columns = {**table.stored_columns, "write_id": "string"}
-        if not folders:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        base = f"{self.root}/{table.name}"
-        days = sorted({f"{base}/{folder}".rpartition("/")[0] for folder in folders})
-        files = self.spark.read.schema(ddl(columns)).option("basePath", base).parquet(*days)
-        return files.where(one_of(folder_of_row(table), folders))
+    def days_rewritten(self, table: Table, since: int) -> set[str | None]:
+        """The days that later commits have dropped partitions of, and that may thus have lost rows."""
+        if self.last_rewrite(table.name) <= since:
+            return set()
+        dropped = self.log.changes(since).where(f"table_name = {literal(table.name)} AND folder IS NULL")
+        firsts = dropped.selectExpr("substring_index(`partition`, '/', 1)").distinct()
+        return {partition_day(first) for (first,) in firsts.collect()}
 
 
 class _Write(NamedTuple):
     table: Table
     rows: DataFrame
-    retires: frozenset[str]
+    drops: frozenset[str]
 
 
 class Update:
-    """Gathers the writes of one commit. `stored` is what the tables held when it began."""
+    """Gathers the writes of one commit. `stored` is what the tables held when it began.
+
+    Rows that do not fit their table's declaration raise `SchemaMismatchError` before anything is written.
+    After a failure, `failures` has the error of each table or side job that could not be written.
+    """
 
     def __init__(self, stored: Snapshot, load: Load | None):
         self.stored = stored
         self.load = load
-        self.writes: list[_Write] = []
-        self.created: list[Table] = []
-        self.side_jobs: list[Callable[[], object]] = []
+        self.writes: dict[str, _Write] = {}
+        self.created: dict[str, Table] = {}
+        self.side_jobs: dict[str, Callable[[], object]] = {}
+        self.failures: dict[str, Exception] = {}
         self._cached: list[DataFrame] = []
 
     def create(self, table: Table) -> None:
         """Add a table without rows if it is missing, or else the columns that it lacks. Stored rows read null there."""
-        if not table.columns.keys() <= self.stored.columns.get(table.name, {}).keys():
-            self.created.append(table)
+        if _is_news(self.stored, table):
+            self.created[table.name] = table
 
     def append(self, table: Table | str, rows: DataFrame) -> None:
-        self.replace_folders(table_named(table) if isinstance(table, str) else table, rows, ())
+        self.replace_partitions(table_named(table) if isinstance(table, str) else table, rows, ())
 
     def replace(self, table: Table, rows: DataFrame, days: Days | None = None) -> None:
         """Put rows in the place of a whole table, or of some of its days."""
-        self.replace_folders(table, rows, self.stored.folders(table, days))
+        self.replace_partitions(table, rows, self.stored.partitions(table, days))
 
-    def replace_folders(self, table: Table, rows: DataFrame, folders: Collection[str]) -> None:
-        self.writes.append(_Write(table, rows, frozenset(folders)))
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[str]) -> None:
+        declared = self.stored.widened(table)
+        write = _Write(declared, conformed(rows, declared, table), frozenset(partitions))
+        if earlier := self.writes.get(table.name):
+            write = _Write(declared, earlier.rows.unionByName(write.rows), earlier.drops | write.drops)
+        self.writes[table.name] = write
 
-    def alongside(self, job: Callable[[], object]) -> None:
+    def alongside(self, sink: str, job: Callable[[], object]) -> None:
         """Run a repeatable job at the same time as the writes. The commit waits for it to succeed."""
-        self.side_jobs.append(job)
+        self.side_jobs[sink] = job
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Cache rows that several writes need, until the update ends."""
@@ -182,111 +201,127 @@ class Update:
             rows.unpersist()
 
 
+def _is_news(stored: Snapshot, table: Table) -> bool:
+    """Whether the catalog lacks a table or any of its columns."""
+    if not stored.last_change(table):
+        return True
+    return not table.columns.keys() <= set(stored.log.spark.table(stored.namespace.qualified(table.name)).columns)
+
+
 class Warehouse:
-    """The tables below one root folder. Each is created from its fixed schema by its first write.
+    """The tables below one root folder. Each is created from its declaration by its first write.
 
-    Several jobs may commit at once where renaming onto an existing file fails, as on HDFS.
-    Elsewhere, let one job write at a time. Readers are never disturbed.
+    Several processes may commit at once where renaming onto an existing file fails, as on HDFS.
+    Elsewhere, let one process write at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
-        self._latest = Snapshot(spark, self.folder.root)
-        self._own_folders: set[str] = set()
+        self.log = CommitLog(spark, self.folder)
+        # The folders that this object has written, which are the only ones that it may remove.
+        self.own_folders: set[str] = set()
 
     def snapshot(self) -> Snapshot:
-        """The latest commit. Only the markers that are new since the last call are read."""
-        latest, markers = self._latest, []
-        while self.folder.exists(marker := _marker_file(latest.version + len(markers) + 1)):
-            markers.append(json.loads(self.folder.read_text(marker)))
-        if markers:
-            latest = self._latest = latest.after(markers)
-        return latest
+        return Snapshot(self.log, *self.log.catch_up())
 
     def read(self, table: Table | str, days: Days | None = None) -> DataFrame:
         return self.snapshot().read(table, days)
 
-    def first_attempt(self, load: Load, **choices: object) -> dict:
-        """The choices, such as a load time, that the first attempt at a load made. They are stored before it writes."""
-        note = f"attempts/{hashlib.sha256(json.dumps(load).encode()).hexdigest()}.json"
-        self.folder.create_text(note, json.dumps(choices))
-        return json.loads(self.folder.read_text(note))
+    def create_tables(self, tables: Iterable[Table] = DECLARED_TABLES, namespace: str | None = None) -> str:
+        """Create the tables that are missing, and return the name of their namespace, by which SQL finds them.
+
+        That name is generated unless one is given here, once. It is kept at the root, so any later session
+        that opens the warehouse has the tables under the same name.
+        """
+        if namespace and not (namespace.isascii() and namespace.isidentifier()):
+            raise ValueError(f"not a usable namespace name: {namespace!r}")
+        tables = list(tables)
+        with self.update() as update:
+            for table in tables:
+                update.create(table)
+        if namespace:
+            for table in tables:
+                self.log.namespace(namespace).owns(table.name)
+            self.log.rename_namespace(namespace)
+        return self.log.namespace().name
 
     @contextmanager
     def update(self, load: Load | None = None) -> Iterator[Update]:
         """Write and commit what the block asks for, unless it fails or `load` is in already."""
-        update = Update(self.snapshot(), load)
+        update = Update(replace(self.snapshot(), pinned=True), load)
         try:
             yield update
-            if (update.writes or update.created) and not (load and update.stored.has(load)):
-                jobs = [partial(self.write_files, write.table, write.rows) for write in update.writes]
-                self._commit(update, in_parallel(self.spark, jobs + update.side_jobs)[: len(jobs)])
+            if not (update.writes or update.created) or (load and update.stored.has(load)):
+                return
+            written = self._write_all(update)
         finally:
             update.release()
+        self._commit(update, written)
 
-    def write_files(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows to new partitions that no marker names yet, and return their folders."""
+    def write_files(self, table: Table, rows: DataFrame) -> Written:
+        """Write conformed rows to a new folder, to which no partition points yet."""
         # The letter keeps Spark from taking an id for a number.
-        rows = _clustered(table, _conformed(table, rows)).withColumn("write_id", F.lit(f"w{uuid.uuid4().hex}"))
-        written = Observation()
-        # Dynamic mode stages each job apart, so that several can write to a table. The id is new: nothing is replaced.
-        writer = rows.observe(written, *named(folders=f"collect_set({folder_of_row(table)})")).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*filter(None, [table.day_column]), "write_id").parquet(self.folder.path(table.name))
-        folders = sorted(written.get["folders"])
-        self._own_folders.update(f"{table.name}/{folder}" for folder in folders)
-        return folders
-
-    def clear_superseded(self, table: Table) -> list[str]:
-        """Remove the folders that no longer count, if this object wrote them. Call it only while no job uses the table.
-
-        What other runs wrote is never removed. The paths of those folders are returned, for their owner to expire.
-        """
-        current = {f"{table.name}/{folder}" for folder in self.snapshot().folders(table)}
-        superseded = set(self.folder.matching(f"{table.name}/{'*/' if table.day_column else ''}write_id=w*")) - current
-        for folder in superseded & self._own_folders:
-            self.folder.remove(folder)
-        return sorted(map(self.folder.path, superseded - self._own_folders))
-
-    def _commit(self, update: Update, written: list[list[str]]) -> None:
-        """Put the next marker in place; start over if another job was quicker."""
-        load = update.load
-        steps = [(table, [], ()) for table in update.created]
-        steps += [(write.table, added, write.retires) for write, added in zip(update.writes, written, strict=True)]
-        while True:
-            latest, changes = self.snapshot(), []
-            if load and latest.has(load):
-                return
-            for table, added, retired in steps:
-                if not latest.tables.get(table.name, {}).keys() >= set(retired):
-                    raise ConcurrentRewriteError(f"table {table.name} was rewritten by another job")
-                known = latest.columns.get(table.name, {})
-                columns = {name: kind for name, kind in table.columns.items() if name not in known}
-                changes.append({"table": table.name, "added": added, "retired": sorted(retired), "columns": columns})
-            marker = json.dumps({"loads": dict([load] if load else []), "changes": changes})
-            if self.folder.create_text(_marker_file(latest.version + 1), marker):
-                return
-
-
-def _marker_file(version: int) -> str:
-    return f"{COMMITS}/{version:012d}.json"
-
-
-def _conformed(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's columns, picked by name. Rows that bring no load time get the current time."""
-    if "load_timestamp" in table.columns and "load_timestamp" not in rows.columns:
-        rows = rows.withColumn("load_timestamp", F.current_timestamp())
-    rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
-    return rows.selectExpr("*", f"{table.day_from} AS {table.day_column}") if table.day_from else rows
-
-
-def _clustered(table: Table, rows: DataFrame) -> DataFrame:
-    """Give each file its own range of day and clustering keys, so that filters on them skip files.
-
-    The input partition breaks ties. A key with more rows than one task should take thus runs on
-    through neighbouring files.
-    """
-    order = [table.day_column, *table.cluster_by] if table.day_column else list(table.cluster_by)
-    ranged = rows.selectExpr("*", "spark_partition_id() AS _origin").repartitionByRange(*order, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*order)
+        folder = f"write_id=w{uuid.uuid4().hex}"
+        self.own_folders.add(f"{table.name}/{folder}")
+        namespace = self.log.namespace().name if table.buckets else None
+        return Written(folder, write_layout(table, rows, self.folder.path(f"{table.name}/{folder}"), namespace))
+
+    def _write_all(self, update: Update) -> dict[str, Written]:
+        """If any write fails, the others' folders go again, so that endless retries fill no disk."""
+        done = {}
+
+        def attempt(sink: str, job: Callable[[], object]) -> None:
+            try:
+                done[sink] = job()
+            except Exception as error:
+                update.failures[sink] = error
+
+        jobs = {name: partial(self.write_files, write.table, write.rows) for name, write in update.writes.items()}
+        in_parallel(self.spark, (partial(attempt, *job) for job in (jobs | update.side_jobs).items()))
+        written = {name: done[name] for name in jobs if name in done}
+        if update.failures:
+            with suppress(Py4JJavaError):
+                for name, (folder, _) in written.items():
+                    self.folder.remove(f"{name}/{folder}")
+            raise next(iter(update.failures.values()))
+        return written
+
+    def _commit(self, update: Update, written: dict[str, Written]) -> None:
+        """Take the next version; start over if another process was quicker."""
+        tables = update.created | {name: write.table for name, write in update.writes.items()}
+        with self.log.lock:
+            while True:
+                latest = self.snapshot()
+                if update.load and latest.has(update.load):
+                    return
+                for name in update.stored.tables_read:
+                    if latest.last_rewrite(name) > update.stored.version:
+                        raise ConcurrentRewriteError(f"table {name} was rewritten by another job")
+                version, changes = latest.version + 1, []
+                marks = {VERSION: version, **{f"changed {name}": version for name in tables}}
+                marks |= {f"rewrote {name}": version for name, write in update.writes.items() if write.drops}
+                marks |= {f"load {update.load.source}": update.load.number} if update.load else {}
+                for name, (table, _, drops) in update.writes.items():
+                    changes += _additions(table, written[name], version)
+                    changes += [(name, partition, None) for partition in sorted(drops)]
+                declared = [latest.widened(table) for table in tables.values() if _is_news(latest, table)]
+                if self.log.append(marks, declared, changes):
+                    return
+
+
+def _additions(table: Table, written: Written, version: int) -> Iterator[PartitionChange]:
+    for day, last_load_day in written.last_load_days.items():
+        below = f"/{table.day_column}={day or NULL_PARTITION}" if table.day_column else ""
+        yield table.name, partition_name(table, day, version, last_load_day), written.folder + below
+
+
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """A new warehouse in the shared folder. Its tables leave the catalog with the block: materialize results in it."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    try:
+        yield warehouse
+    finally:
+        if namespace := warehouse.snapshot().namespace:
+            spark.sql(f"DROP DATABASE `{namespace.name}` CASCADE")

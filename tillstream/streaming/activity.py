@@ -83,7 +83,7 @@ class ActivityWindows(LiveJob):
         events = _new_activity(messages, update, "true", "activity_type", "metadata.platform").select(
             "*", *named(window_start="date_trunc('hour', timestamp)", is_late=self.IS_LATE)
         )
-        update.append(LATE_ACTIVITY, events.where("is_late"))
+        update.append(LATE_ACTIVITY, events.where("is_late").select(*LATE_ACTIVITY.columns))
         users = events.where("NOT is_late AND user_id IS NOT NULL").select(*HOURLY_USERS.columns).distinct()
         changes = [
             events.selectExpr(

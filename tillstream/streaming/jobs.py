@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.model import Table
 from tillstream.operators.incremental import KeyedTable
-from tillstream.sources.warehouse import Update, Warehouse, folder_day
-from tillstream.streaming.microbatch import start_stream
+from tillstream.sources.catalog import partition_day
+from tillstream.sources.warehouse import Update, Warehouse
+from tillstream.streaming.microbatch import OnFailure, start_stream
 
 
 class LiveJob(ABC):
@@ -22,10 +23,12 @@ class LiveJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
-    def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Follow a stream of (message_id, publish_time, payload). See `start_stream` for `interval`."""
+    def start(
+        self, messages: DataFrame, checkpoint: str, interval: str | None = None, on_failure: OnFailure | None = None
+    ) -> StreamingQuery:
+        """Follow a stream of (message_id, publish_time, payload). See `start_stream` for the rest."""
         messages = messages.select("message_id", "publish_time", "payload")
-        return start_stream(messages, self.warehouse, checkpoint, self.apply, interval)
+        return start_stream(messages, self.warehouse, checkpoint, self.apply, interval, on_failure)
 
     @abstractmethod
     def apply(self, messages: DataFrame, update: Update) -> None:
@@ -40,7 +43,7 @@ class LiveJob(ABC):
         with self.warehouse.update() as update:
             for state in self.TABLES:
                 table = state.table if isinstance(state, KeyedTable) else state
-                writes = Counter(map(folder_day, update.stored.folders(table)))
+                writes = Counter(map(partition_day, update.stored.partitions(table)))
                 days = {day for day, count in writes.items() if count > 1}
                 if days and table is state:
                     update.replace(table, update.stored.read(table, days), days)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -24,22 +26,48 @@ SEEN_MESSAGES = Table(
 BatchJob = Callable[[DataFrame, Update], None]
 
 
+@dataclass(frozen=True)
+class Failure:
+    """What went wrong, with the batch and the sink that it went wrong in as far as they are known."""
+
+    error: Exception
+    load: Load | None = None
+    sink: str | None = None
+    time: datetime = field(default_factory=lambda: datetime.now(UTC))
+
+
+OnFailure = Callable[[Failure], None]
+
+
 def start_stream(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, job: BatchJob, interval: str | None = None
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    job: BatchJob,
+    interval: str | None = None,
+    on_failure: OnFailure | None = None,
 ) -> StreamingQuery:
     """Call `job(batch, update)` for each micro-batch and commit what it writes.
 
     Spark may hand over a batch again after a failure. Its number is committed with its rows, under
     the id that Spark keeps in the checkpoint, so a batch that is in already is skipped. With an
     `interval` such as "5 minutes" the stream runs until stopped; without, until it has caught up.
+
+    A failed batch ends the query, whose error has only the text of the first cause. `on_failure` is told each.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = Load(query_id, number)
-        if not warehouse.snapshot().has(load):
+        load, failed_sinks = Load(query_id, number), {}
+        try:
             with warehouse.update(load) as update:
-                job(spread(batch), update)
+                failed_sinks = update.failures
+                if not update.stored.has(load):
+                    job(spread(batch), update)
+        except Exception as error:
+            for sink, cause in (failed_sinks or {None: error}).items() if on_failure else ():
+                on_failure(Failure(cause, load, sink))
+            raise
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", str(checkpoint))

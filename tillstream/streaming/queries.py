@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.session import scratch_folder
+from tillstream.session import materialize, scratch_folder
 from tillstream.sources.messages import stream_topic
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import scratch_warehouse
 from tillstream.streaming.activity import ActivityWindows, LoginBursts, UserVisits
 from tillstream.streaming.jobs import LiveJob
 from tillstream.streaming.orders import CartToOrder, OrderTotals, StalledOrders
@@ -15,57 +15,53 @@ from tillstream.streaming.stock import LowStockAlerts, StockLevels
 from tillstream.streaming.topic import MessageOutcomes
 
 
-def _state(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "live"))
-
-
-def _caught_up(job: LiveJob, data_dir: str) -> DataFrame:
-    spark = job.warehouse.spark
-    messages = stream_topic(spark, Tables(spark, data_dir).topic_path)
-    job.start(messages, scratch_folder(spark, "checkpoint")).awaitTermination()
-    return job.result()
+def _caught_up(spark: SparkSession, data_dir: str, job_type: type[LiveJob], *inputs: DataFrame) -> DataFrame:
+    with scratch_warehouse(spark) as warehouse:
+        job, messages = job_type(warehouse, *inputs), stream_topic(spark, Tables(spark, data_dir).topic_path)
+        job.start(messages, scratch_folder(spark, "checkpoint")).awaitTermination()
+        return materialize(job.result())
 
 
 def stream_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts and bytes of accepted, ignored and rejected messages."""
-    return _caught_up(MessageOutcomes(_state(spark)), data_dir)
+    return _caught_up(spark, data_dir, MessageOutcomes)
 
 
 def stream_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity per event-time hour and platform, with late events counted apart."""
-    return _caught_up(ActivityWindows(_state(spark)), data_dir)
+    return _caught_up(spark, data_dir, ActivityWindows)
 
 
 def stream_login_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network addresses that log in to many accounts within ten minutes."""
-    return _caught_up(LoginBursts(_state(spark)), data_dir)
+    return _caught_up(spark, data_dir, LoginBursts)
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's visits, ending after 30 idle minutes whatever session ids the client sent."""
-    return _caught_up(UserVisits(_state(spark)), data_dir)
+    return _caught_up(spark, data_dir, UserVisits)
 
 
 def stream_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock per product and warehouse, from the loaded history plus the topic's new movements."""
-    return _caught_up(StockLevels(_state(spark), Tables(spark, data_dir).inventory), data_dir)
+    return _caught_up(spark, data_dir, StockLevels, Tables(spark, data_dir).inventory)
 
 
 def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock events that take a product in a warehouse below five units."""
-    return _caught_up(LowStockAlerts(_state(spark), Tables(spark, data_dir).inventory), data_dir)
+    return _caught_up(spark, data_dir, LowStockAlerts, Tables(spark, data_dir).inventory)
 
 
 def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts and amounts by order date and status, each order counted by its newest event."""
-    return _caught_up(OrderTotals(_state(spark)), data_dir)
+    return _caught_up(spark, data_dir, OrderTotals)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that had not shipped 72 hours after they were placed."""
-    return _caught_up(StalledOrders(_state(spark)), data_dir)
+    return _caught_up(spark, data_dir, StalledOrders)
 
 
 def stream_cart_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cart addition with the order that follows it within an hour, through the bridge."""
-    return _caught_up(CartToOrder(_state(spark), Tables(spark, data_dir).bridge), data_dir)
+    return _caught_up(spark, data_dir, CartToOrder, Tables(spark, data_dir).bridge)

@@ -14,8 +14,10 @@ from tillstream.operators.incremental import KeyedTable, add_unseen
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import movements
-from tillstream.sources.warehouse import Load, Update, Warehouse, days_of, folder_day
+from tillstream.sources.catalog import partition_day
+from tillstream.sources.warehouse import Load, Update, Warehouse, days_of
 from tillstream.streaming.jobs import LiveJob
+from tillstream.streaming.microbatch import OnFailure
 
 _PLACE = {"product_id": "string", "warehouse_id": "string"}
 _SENT = {"publish_time": "timestamp", "message_id": "bigint"}
@@ -50,14 +52,16 @@ class StockLevels(LiveJob):
         super().__init__(warehouse)
         self.inventory = inventory
 
-    def start(self, messages: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, checkpoint: str, interval: str | None = None, on_failure: OnFailure | None = None
+    ) -> StreamingQuery:
         with self.warehouse.update(Load("opening stock")) as update:
             history = movements(self.inventory)
             balance = total("quantity_change")
             levels = named(opening=balance, on_hand=balance, new_movements="0", last_movement="max(timestamp)")
             self._remember(history, update)
             STOCK_LEVELS.put(update, history.groupBy(*_PLACE).agg(*levels))
-        return super().start(messages, checkpoint, interval)
+        return super().start(messages, checkpoint, interval, on_failure)
 
     def _remember(self, history: DataFrame, update: Update) -> None:
         update.append(COUNTED_MOVEMENTS, history)
@@ -102,7 +106,7 @@ class LowStockAlerts(StockLevels):
                 "displaced IS NULL OR (publish_time, message_id) < displaced"
             )
         )
-        update.append(EARLIEST_MESSAGES, earliest)
+        update.append(EARLIEST_MESSAGES, earliest.drop("displaced"))
         return earliest
 
     def apply(self, messages: DataFrame, update: Update) -> None:
@@ -110,7 +114,7 @@ class LowStockAlerts(StockLevels):
         first_day = earliest.agg(*named(day="string(to_date(min(publish_time)))")).first().day
         if first_day is None:
             return
-        days = {day for day in map(folder_day, update.stored.folders(STOCK_CHANGES.table)) if day >= first_day}
+        days = {day for day in map(partition_day, update.stored.partitions(STOCK_CHANGES.table)) if day >= first_day}
         stored = update.keep(STOCK_CHANGES.find(update, earliest, days))
         displaced = earliest.where("displaced IS NOT NULL").select(*_PLACE, "displaced.*")
         changes = union_all([stored.join(displaced, key, "left_anti"), earliest.select(*key, "quantity_change")])
