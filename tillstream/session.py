@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached micro-batches by their data.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # With the default of 1 MB, one task would write the files of all the days that a small batch touches.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     # Streaming state that never expires belongs on disk, and its checkpoints should hold only what has changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
