@@ -7,14 +7,16 @@ operators say what becomes of nulls and repeated rows.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.bpe import encode_texts
-from tillstream.llm.columns import unused_name
+from tillstream.llm.columns import unused_name, whole_text
 from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.jaccard_join import drop_near_duplicates
-from tillstream.llm.language import UNDETERMINED, identify_languages, learn_profiles
+from tillstream.llm.language import UNDETERMINED, LanguageProfiles, identify_languages, learn_profiles
 from tillstream.llm.pii import redact_personal_data
 from tillstream.llm.queries import MULTILINGUAL_RANKS, read_table, tokenizer_path
 from tillstream.session import configure, materialize
@@ -29,19 +31,30 @@ def _set_aside(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.select("text", F.struct("*").alias(row)), f"{row}.*"
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages that `lang` names.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, profiles: LanguageProfiles | None = None
+) -> DataFrame:
+    """Drop texts that are null, have no letter, or resemble none of the languages in `profiles`.
 
-    If no row names a language, all are dropped.
+    A raw crawl needs profiles that were learned elsewhere. By default they are learned from the rows that have a
+    `lang`. If there is no language to go by, this warns, and drops only the texts without a letter.
     """
     configure(spark)
+    if profiles is None and "lang" in docs.columns:
+        profiles = learn_profiles(docs)
+    if profiles is None or not profiles.languages:
+        warnings.warn("there is no language profile, so no text is dropped for its language", stacklevel=2)
+        return docs.where(whole_text("text").rlike(r"\p{L}"))
     texts, row = _set_aside(docs)
-    identified = identify_languages(texts, learn_profiles(docs))
+    identified = identify_languages(texts, profiles)
     return identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(row)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the least id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the one with the least id.
+
+    A repeated row leaves one copy, and a null id comes last. Texts without words are linked with nothing.
+    """
     configure(spark)
     return drop_near_duplicates(docs, width=5, percent=80)
 
@@ -53,13 +66,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew. No document is dropped."""
+    """Replace personal data and secrets by the name of their kind, and count any `n_chars` anew. No row is dropped."""
     configure(spark)
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    redacted, kind = redact_personal_data(docs), dict(docs.dtypes).get("n_chars")
+    return redacted.withColumn("n_chars", F.length("text").cast(kind)) if kind in ("int", "bigint") else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put `token_ids` and `n_tokens` in the place of each text. A null text has no ids."""
+    """Put `token_ids` and `n_tokens` in the place of each text. A null text has no ids.
+
+    Columns that have those names already are replaced.
+    """
     configure(spark)
     encoded = encode_texts(docs, tokenizer_path(MULTILINGUAL_RANKS))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
@@ -74,9 +91,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, profiles: LanguageProfiles | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+    for name, stage in STAGES:
+        options = {"profiles": profiles} if name == "language" else {}
+        docs = materialize(stage(spark, docs, data_dir, **options))
     return docs

@@ -16,6 +16,7 @@ RANK_PATH = queries.tokenizer_path(queries.MULTILINGUAL_RANKS)
 RANK_FILE = Path(RANK_PATH).read_bytes()
 RANKS = bpe.parse_ranks(RANK_FILE)
 LIBRARY = tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
+CODEC = bpe._codec(*bpe._vocabulary(RANK_PATH))
 
 
 def test_odd_texts_encode_as_the_library_does_and_decode_exactly(spark):
@@ -29,7 +30,19 @@ def test_odd_texts_encode_as_the_library_does_and_decode_exactly(spark):
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.text(TRICKY_CHARACTERS, max_size=14), min_size=1, max_size=4))
 def test_cutting_texts_into_words_changes_no_id(texts):
-    assert bpe._codec(RANK_FILE).encode(pa.array(texts)).to_pylist() == LIBRARY.encode_ordinary_batch(texts)
+    assert CODEC.encode(pa.array(texts)).to_pylist() == LIBRARY.encode_ordinary_batch(texts)
+
+
+def test_every_code_point_is_split_off_as_the_library_does():
+    """In this vocabulary, a byte merges with whatever follows it in its pre-token, which tells the classes apart."""
+    pairs = [bytes([byte]) + follower for follower in (b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *pairs])}
+    library = tiktoken.Encoding("pairs", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    points = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x110000))]
+    for follower in "a1!":
+        texts = [point + follower for point in points]
+        assert [len(CODEC._pre_tokens(text)) == 1 for text in texts] == [library.encode_ordinary(text)[-1] > 255 for text in texts]
+    assert CODEC.encode(pa.array(["\u088f's"])).to_pylist() == [LIBRARY.encode_ordinary("\u088f's")]
 
 
 def test_a_full_cache_stays_bounded_and_right(monkeypatch):

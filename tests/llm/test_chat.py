@@ -1,27 +1,41 @@
 """All chat turns here are made up."""
 
 import random
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, runs_python
-from tillstream.llm.chat import CONTROLS, format_conversations, mark_whole, masked_texts, parse_turns
+from tests.llm.corpus import ODD_TEXTS, by_id, runs_python, sample_rows
+from tillstream.llm.chat import CONTROLS, MARKERS, format_conversations, masked_texts, parse_turns
+from tillstream.llm.queries import chat_digests
+
+pytestmark = pytest.mark.side_by_side
 
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def read_back(spark, turns, **options):
-    """The turns and the masked texts of each conversation, from its formatted parts."""
-    parts = format_conversations(spark.createDataFrame(turns, TURNS), **options).select(
-        "conv_id", "part", parse_turns(F.col("formatted")), masked_texts(F.col("formatted"), F.col("loss_mask"))
+def read_back(spark, turns):
+    """The turns and the masked texts of each conversation, from its formatted text."""
+    rows = format_conversations(spark.createDataFrame(turns, TURNS)).select(
+        "conv_id", parse_turns(F.col("formatted")), masked_texts(F.col("formatted"), F.col("loss_mask"))
     )
-    found = {}
-    for conv_id, _, own_turns, masked in parts.orderBy(F.asc_nulls_last("part")).collect():
-        all_turns, all_masked = found.setdefault(conv_id, ([], []))
-        all_turns += map(tuple, own_turns)
-        all_masked += masked
-    return found
+    return {conv_id: (list(map(tuple, own_turns)), masked) for conv_id, own_turns, masked in rows.collect()}
+
+
+def formatted_plainly(turns):
+    """The text and mask for (role, text) turns that need no escaping."""
+    formatted, mask = "<s>", []
+    for role, run in groupby(turns, itemgetter(0)):
+        for place, (_, text) in enumerate(run):
+            formatted += "[TURN]" if place else MARKERS[role][0]
+            mask += [{"start": len(formatted), "end": len(formatted) + len(text)}] * (role == "assistant")
+            formatted += text
+        formatted += MARKERS[role][1]
+    return formatted, mask
 
 
 def test_the_template_merges_roles_and_masks_only_the_answers(spark):
@@ -44,7 +58,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
         (place % 7, place - 100, chance.choice(["user", "assistant", "assistant", "system", forged()]), text)
         for place, text in enumerate(texts)
     ]
-    found = read_back(spark, chance.sample(turns, len(turns)), turns_per_part=64)
+    found = read_back(spark, chance.sample(turns, len(turns)))
     for conv_id in range(7):
         own = [(role, text) for conversation, _, role, text in turns if conversation == conv_id]
         assert found[conv_id] == (own, [text for role, text in own if role == "assistant"])
@@ -62,25 +76,36 @@ def test_nulls_ties_and_repeated_rows(spark):
     }
 
 
-def test_an_endless_conversation_is_cut_into_parts_in_the_jvm(spark):
-    turns = spark.range(5000).selectExpr(
-        "1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text", "0 AS part", "0 AS turns"
-    )
-    parts = format_conversations(turns, turns_per_part=500)
-    assert rows_of(parts.select("part", F.size(parse_turns(F.col("formatted"))))) == [(part, 500) for part in range(10)]
-    assert not runs_python(parts)
+def test_a_conversation_is_one_text_whatever_its_turn_numbers_and_length(spark):
+    chance = random.Random(3)
+    conversations = {
+        1: [(511, "user", "a"), (512, "user", "b")],
+        2: [(1000, "system", "s"), (2000, "user", "q"), (3000, "assistant", "a")],
+        3: [(turn, chance.choice(list(MARKERS)), f"é{turn}") for turn in range(60_000)],
+        4: [(None, "assistant", f"{place:05d}") for place in range(60_000)],
+        **{size: [(turn, "assistant", "x" * turn) for turn in range(size)] for size in (7, 8, 9)},
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
+    result = format_conversations(spark.createDataFrame(rows, TURNS).selectExpr("*", "0 AS turns", "0 AS formatted"))
+    assert {conv_id: (row["formatted"], row["loss_mask"]) for conv_id, row in by_id(result, "conv_id").items()} == {
+        conv_id: formatted_plainly(turn[1:] for turn in turns) for conv_id, turns in conversations.items()
+    }
+    in_the_jvm = spark.range(2).selectExpr("1 AS conv_id", "id AS turn", "'user' AS role", "'a' AS text")
+    assert not runs_python(chat_digests(in_the_jvm))
+
 
+def test_the_digests_of_the_sample(spark, sample_dir):
+    def digest(text):
+        return sha256(text.encode()).hexdigest()
 
-def test_whole_conversations_are_marked_without_moving_their_texts_again(spark):
-    numbers = [(1, 0), (1, 3), (2, 3), (2, 4), (3, 9), (4, 0), (4, None), (5, None), (None, 0)]
-    turns = spark.createDataFrame([(conv_id, turn, "user", "a") for conv_id, turn in numbers], TURNS)
-    marked = mark_whole(format_conversations(turns, turns_per_part=4), turns, turns_per_part=4)
-    rows = marked.collect()
-    assert len(rows) == 8
-    assert sorted((row.conv_id, row.part) for row in rows if row.is_whole) == [(1, 0), (3, 2)]
-    plan = marked._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
-    assert "Exchange" not in plan.partition("Generate")[0]
+    rows, expected = sorted(tuple(row.values()) for row in sample_rows(sample_dir, "conversations")), []
+    for conv_id, own in groupby(rows, itemgetter(0)):
+        turns = [row[2:] for row in own]
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns)
+        loss = "".join(text for role, text in turns if role == "assistant")
+        expected.append((conv_id, len(turns), digest(lines), len(loss), digest(loss), len(formatted_plainly(turns)[0])))
+    assert rows_of(chat_digests(spark.createDataFrame(rows, TURNS))) == expected
 
 
 def test_an_empty_table(spark):
-    assert read_back(spark, []) == {}
+    assert read_back(spark, []) == {} and chat_digests(spark.createDataFrame([], TURNS)).count() == 0

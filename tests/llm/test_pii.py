@@ -2,14 +2,18 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
 import pytest
+import regex
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, runs_python, sample_texts
 from tillstream.llm import queries
-from tillstream.llm.pii import find_personal_data, redact_personal_data
+from tillstream.llm.pii import CANDIDATE, find_personal_data, redact_personal_data
+
+pytestmark = pytest.mark.side_by_side
 
 PLAIN_FORMATS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -94,6 +98,61 @@ def test_patterns_reach_unseen_identifiers_one_step_per_pass(spark, bootstrap_te
     assert three_passes[0] == [("phone", 13, 28)]
 
 
+def bootstrapped_plainly(texts, least):
+    """The learned (kind, start, end, score) of each text, and how many passes raised a score."""
+    edges, candidates = {}, []
+    for text in texts:
+        seeds = seeds_of(text)
+        spans = [match.span() for match in regex.finditer(CANDIDATE, text) if len(match[0]) >= 6]
+        candidates.append([(a, b) for a, b in spans if all(b <= start or end <= a for _, start, end in seeds)])
+        for kind, start, end in [*seeds, *((None, *span) for span in candidates[-1])]:
+            near = regex.search(r"(\p{L}+\P{L}{1,4})?(\p{L}+\P{L}{0,4})\Z", text[:start].lower())
+            following = regex.match(r"\P{L}{1,4}\p{L}+", text[end:].lower())
+            for pattern in {near[0], near[2], following and f"{near[2]}\t{following[0]}"} - {None} if near else ():
+                edges.setdefault(pattern, {})[text[start:end]] = kind
+    learned, passes = {}, 0
+    while True:
+        offers = {}
+        for identifiers in edges.values():
+            votes = Counter()
+            for value, seed_kind in identifiers.items():
+                score, kind = (100, seed_kind) if seed_kind else learned.get(value, (0, ""))
+                votes[kind] += score
+            total, kind = max((total, kind) for kind, total in votes.items())
+            score = total // (len(identifiers) + 2)
+            for value, seed_kind in identifiers.items():
+                if not seed_kind and score >= least and score > learned.get(value, (0,))[0]:
+                    offers[value] = max(offers.get(value, (0,)), (score, kind))
+        if not offers:
+            break
+        learned, passes = learned | offers, passes + 1
+    found = (((learned.get(text[a:b]), a, b) for a, b in spans) for text, spans in zip(texts, candidates, strict=True))
+    return [[(f"likely_{best[1]}", a, b, best[0] / 100) for best, a, b in spans if best] for spans in found], passes
+
+
+def test_the_bootstrap_runs_to_the_fixed_point_of_a_plain_one(spark):
+    """Each cue is followed by all numbers of one step, and by a third as many of the next."""
+    steps = [[f"+1 202 555 {number:04d}" for number in range(729)]]
+    steps += [[f"55{step}-{number:04d}" for number in range(3 ** (6 - step))] for step in range(1, 5)]
+    cues = ["Hotline", "dial", "ring", "Durchwahl" * 8]
+    texts = [f"{cue}: {value} now" for step, cue in enumerate(cues) for value in steps[step] + steps[step + 1]]
+    texts += ["invoice 559-0000 is due", *(f"write to é{number}@intranet, x{number}@mail.example" for number in range(9))]
+    expected, passes = bootstrapped_plainly(texts, 60)
+    rows = by_id(find_personal_data(numbered(spark, texts), min_confidence=0.6))
+    found = [[tuple(span.values()) for span in rows[doc_id]["pii"] if span["score"] < 1] for doc_id in range(len(texts))]
+    assert found == expected and passes > 4 and found[texts.index(f"{cues[3]}: {steps[4][0]} now")]
+
+
+def test_secrets_are_redacted_and_talk_about_them_is_not(spark):
+    # Made-up credentials.
+    secrets = [f'token = "{"0a" * 20}"', "API_KEY=abcd1234abcd1234", "password: 'correcthorse'", "AKIA" + "X" * 16]
+    secrets += ["-----BEGIN RSA PRIVATE KEY-----\nAAAA\n-----END RSA PRIVATE KEY-----"]
+    talk = ["The secret: perseverance", 'token = ""', "a token of 12345 thanks", "token=" * 50_000]
+    texts = [f"use {secret} here" for secret in secrets] + talk
+    redacted = rows_of(redact_personal_data(numbered(spark, texts)))
+    assert [text for _, text in redacted] == ["use [SECRET] here"] * len(secrets) + talk
+
+
 def test_copies_add_no_confidence(spark):
     assert finds(spark, ["hotline: +1 202 555 0100"] * 50 + ["hotline: 555-0200"])[-1] == []
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 import regex
@@ -6,17 +7,20 @@ from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, least_connected, numbered, sample_texts
-from tillstream.llm.queries import same_prose_groups
-from tillstream.llm.spotsigs import ANCHORS, fingerprint_groups, likeness, spot_signatures
+from tillstream.llm.blocks import with_next
+from tillstream.llm.queries import compare_fingerprints, same_prose_groups
+from tillstream.llm.spotsigs import ANCHORS, fingerprint_groups, learn_anchors, likeness, spot_signatures
 
+pytestmark = pytest.mark.side_by_side
 
-def chains(text, chain=2, distance=1):
+
+def chains(text, chain=2, distance=1, anchors=ANCHORS):
     words, found = regex.findall(r"\p{L}+", (text or "").lower()), set()
-    for place in (place for place, word in enumerate(words) if word in ANCHORS):
+    for place in (place for place, word in enumerate(words) if word in anchors):
         signature = [words[place]]
         for _ in range(chain):
             place += distance
-            while place < len(words) and words[place] in ANCHORS:
+            while place < len(words) and words[place] in anchors:
                 place += 1
             signature += words[place : place + 1]
         if len(signature) > 1:
@@ -65,7 +69,6 @@ def test_likeness_is_pruned_by_length(spark):
     assert rows_of(result) == [(0, 0.5, 0.5), (1, 1, 1), (2, 0, 0), (3, 0.25, 0), (4, 0, 0)]
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("percent", [80, 44])
 def test_groups_match_a_comparison_of_all_pairs(spark, percent):
     texts = variants()
@@ -74,12 +77,15 @@ def test_groups_match_a_comparison_of_all_pairs(spark, percent):
 
 
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
-    expected = least_connected({doc_id: chains(text) for doc_id, text in sample_texts(sample_dir).items()}, 80)
+    texts, votes = sample_texts(sample_dir), Counter()
+    for text in texts.values():
+        votes.update(word for word, repeats in Counter(regex.findall(r"\p{L}+", text.lower())).most_common(3) if repeats > 3)
+    anchors = {*ANCHORS, *sorted(votes, key=lambda word: (-votes[word], word))[:200]}
+    expected = least_connected({doc_id: chains(text, anchors=anchors) for doc_id, text in texts.items()}, 80)
     assert rows_of(same_prose_groups(spark, sample_dir)) == sorted(expected.items())
     assert len(set(expected.values())) < len(expected)
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [([], []), ([(None, "the end"), (2, "The end"), (2, "The end"), (3, None)], [(None, 2), (2, 2), (2, 2), (3, 3)])],
@@ -87,3 +93,36 @@ def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
 def test_empty_table_odd_ids_and_clashing_columns(spark, rows, expected):
     docs = documents(spark, rows).select("*", spot_signatures("text").alias("fingerprint"), F.lit(0).alias("tokens"))
     assert rows_of(fingerprint_groups(docs)) == expected
+
+
+def test_comparisons_equal_those_of_the_chains(spark):
+    texts = variants()
+    rows = [(place % 50 or None, text, texts[place - 1], texts[place - 2]) for place, text in enumerate(texts)]
+    schema = "doc_id long, text string, edited string, next_text string"
+    found = compare_fingerprints(spark.createDataFrame(rows, schema), ANCHORS).collect()
+    for row, (doc_id, text, *others) in zip(found, rows, strict=True):
+        own = chains(text)
+        alike = [len(own & other) / len(own | other) if own | other else 1 for other in map(chains, others)]
+        assert (row.doc_id, row.n_chars, row.near_edited, row.near_next) == (doc_id, len(text or ""), *alike)
+        assert [row.matches_edited, row.matches_next] == [bool(own) and share >= 0.8 for share in alike]
+    assert 10 < sum(row.matches_next for row in found) < len(found) - 10
+    assert compare_fingerprints(spark.createDataFrame([], schema), ANCHORS).count() == 0
+
+
+def test_a_rare_language_gets_anchors_of_its_own(spark):
+    # Made-up words in Cyrillic letters, between Russian particles.
+    cyrillic = str.maketrans("bcdfghklmnprstvaeiou", "бцдфгхклмнпрстваеиоу")
+    words = [word.translate(cyrillic) if place % 3 else "ив"[place % 2] for place, word in enumerate(invented_words(360, 1))]
+    anchors = learn_anchors(numbered(spark, [*variants(), " ".join(words)]), count=20)
+    assert {"и", "в"} <= set(anchors) and learn_anchors(numbered(spark, [])) == tuple(sorted(set(ANCHORS)))
+    texts = spark.createDataFrame([(1, " ".join(words), " ".join(words[5:]) + "!", "")], ["doc_id", "text", "edited", "next_text"])
+    assert compare_fingerprints(texts, anchors).first().near_edited > 0.95
+
+
+@pytest.mark.parametrize("keys", [[], [7], [None, None], [*range(0, 900, 3), *range(0, 900, 5), None]], ids=len)
+def test_each_row_gets_the_next_in_a_ring(spark, keys):
+    rows = [(key, f"text {place:04d}") for place, key in enumerate(keys)]
+    ring = sorted(row for row in rows if row[0] is not None)
+    expected = [(*row, row[1]) for row in rows if row[0] is None]
+    expected += [(*row, following[1]) for row, following in zip(ring, ring[1:] + ring[:1], strict=True)]
+    assert rows_of(with_next(documents(spark, rows), "doc_id", "text")) == expected

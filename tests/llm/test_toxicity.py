@@ -1,13 +1,19 @@
 """The insults here are made-up words."""
 
+import math
 import random
+import re
 
+import numpy as np
 import pytest
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, invented_words, numbered, sample_rows
-from tillstream.llm import queries
-from tillstream.llm.toxicity import score_toxicity, train_toxicity
+from tillstream.llm import queries, toxicity
+from tillstream.llm.letters import Words
+from tillstream.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+
+pytestmark = pytest.mark.side_by_side
 
 LABELS = "doc_id long, toxic int"
 
@@ -52,8 +58,59 @@ def test_sentence_scores_combine_by_noisy_or(spark, model):
     assert len(rows[1]["toxic_sentences"]) == 3 and rows[1]["score"] == pytest.approx(1 - clean)
 
 
+def chance_of_toxic(sentences, bias, leak):
+    """Noisy-or over sentences, each given as the weights of its features."""
+    return 1 - math.exp(-leak) * math.prod(1 / (1 + math.exp(bias + sum(weights))) for weights in sentences if weights)
+
+
+def test_scores_equal_those_of_plain_python(spark):
+    chance, vocabulary = random.Random(7), invented_words(40, 7)
+    hashes = toxicity._features(Words([" ".join(vocabulary[:8])]))
+    features = {
+        (letters, word[:letters]): (hashes[kind, place], chance.uniform(0, 1.5))
+        for kind, letters in enumerate((None, 4, 5, 6))
+        for place, word in enumerate(vocabulary[:8])
+    }
+    model = ToxicityModel(*map(np.array, zip(*sorted(features.values()), strict=True)), bias=-5.0, leak=0.02)
+    forms, gaps = [*vocabulary, *(f"{word.upper()}s" for word in vocabulary)], [" ", " ", ", ", ".", ". ", "? ", "\n"]
+    texts = ["".join(chance.choice(forms) + chance.choice(gaps) for _ in range(size)) for size in range(80)]
+
+    def weights_in(sentence):
+        stems = ((letters, word[:letters]) for word in re.findall("[a-z]+", sentence) for letters in (None, 4, 5, 6))
+        return [features[stem][1] for stem in stems if stem in features]
+
+    expected = [chance_of_toxic(map(weights_in, re.split(r"\n|[.!?] ", text.lower())), -5.0, 0.02) for text in texts]
+    assert [row[1] for row in rows_of(score_toxicity(numbered(spark, texts), model), "doc_id", "score")] == pytest.approx(expected)
+
+
+def test_the_gradient_is_that_of_the_plain_likelihood():
+    docs, labels = [[[0, 1], [2]], [[1, 1]], [], [[0], [2, 3], [3]], []], [True, False, True, True, False]
+    sentences = [(doc, features) for doc, own in enumerate(docs) for features in own]
+    places = np.array([(number, feature) for number, (_, features) in enumerate(sentences) for feature in features])
+    examples = toxicity._Examples(np.array(labels), np.array([doc for doc, _ in sentences]), *places.T)
+
+    def loss(point):
+        chances = (chance_of_toxic([list(point[own]) for own in doc], toxicity._BIAS, math.exp(point[-1])) for doc in docs)
+        return -sum(math.log(chance if label else 1 - chance) for chance, label in zip(chances, labels, strict=True))
+
+    point = np.array([3.0, 4.5, 7.0, 0.5, -3.0])
+    slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(5)]
+    assert examples.gradient(point[:-1], math.exp(point[-1])) == pytest.approx(slopes, rel=1e-5)
+
+
+def test_no_insult_is_dropped_however_many_there_are(spark):
+    chance, insults, vocabulary = random.Random(8), [f"z{word}" for word in invented_words(4000, 8)], invented_words(99, 9)
+    said = [insult for _ in range(12) for insult in chance.sample(insults, len(insults))]
+    texts = [" ".join(f"{insult} {chance.choice(vocabulary)}." for insult in said[start::600]) for start in range(600)]
+    texts += [" ".join(chance.choices(vocabulary, k=80)) for _ in range(3000)]
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 600)) for doc_id in range(len(texts))], LABELS)
+    trained = train_toxicity(numbered(spark, texts), labels)
+    assert len(trained.features) > 12_000
+    assert score_toxicity(numbered(spark, insults), trained).where("score < 0.5").count() == 0
+
+
 def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, model):
-    texts = [*ODD_TEXTS, "Nothing here. " * 3000, "Nothing here. " * 3000 + "zorkwit"]
+    texts = [*ODD_TEXTS, "Nothing here. " * 100_000, "Nothing here. " * 100_000 + "zorkwit"]
     rows = by_id(score_toxicity(numbered(spark, texts).selectExpr("*", "'x' AS score"), model))
     assert [rows[doc_id]["score"] >= 0.5 for doc_id in range(len(texts))] == [False] * (len(texts) - 1) + [True]
     assert rows[0]["score"] == rows[1]["score"] > 0 and rows[0]["toxic_sentences"] == []

@@ -8,18 +8,21 @@ n log n steps even for a very long one.
 from __future__ import annotations
 
 import base64
-from functools import lru_cache
+import re
+import sys
+from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import binaries, flattened, per_slice, raw_bytes, record
 from tillstream.llm.columns import whole_text, with_fields
+from tillstream.llm.letters import code_points
 from tillstream.llm.perfect_hash import PerfectHash
 from tillstream.llm.word_cache import WordCache
 
@@ -28,6 +31,26 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _UNKNOWN = "�".encode()
 
 
+@cache
+def _spelled_out_pattern() -> str:
+    """`SPLIT_PATTERN` with its classes as ranges of code points.
+
+    What counts as a letter or a number grows with each version of Unicode, and regular expression engines
+    differ in theirs. The vocabulary's own library is therefore asked which characters it puts in each class.
+    """
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def ranges_of(members: str) -> str:
+        sieve = tiktoken.Encoding(members, pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
+        points = code_points(bytes(sieve.encode_ordinary(everything)).decode())
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in np.split(points, np.flatnonzero(np.diff(points) > 1) + 1))
+
+    letters, numbers, blanks = map(ranges_of, (r"\p{L}", r"\p{N}", r"\s"))
+    runs = f" ?[{letters}]+| ?[{numbers}]+| ?[^{blanks}{letters}{numbers}]+|[{blanks}]+(?![^{blanks}])|[{blanks}]+"
+    return f"'s|'t|'re|'ve|'m|'ll|'d|{runs}"
+
+
 def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
     """Lines of a token in base64 and its rank, which is also its id."""
     entries = (line.split() for line in rank_file.splitlines() if line.strip())
@@ -62,10 +85,10 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class _Codec:
-    def __init__(self, rank_file: bytes):
+    def __init__(self, rank_file: bytes, pattern: str):
         self._ranks = parse_ranks(rank_file)
         self._whole = PerfectHash(self._ranks)
-        self._pre_tokens = regex.compile(SPLIT_PATTERN).findall
+        self._pre_tokens = re.compile(pattern).findall
         tokens = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array([tokens.get(rank, _UNKNOWN) for rank in range(max(tokens) + 2)], pa.binary())
         self.encode = WordCache(lambda words: map(self._encode_word, words)).encode
@@ -86,15 +109,16 @@ class _Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(rank_file: bytes) -> _Codec:
+def _codec(rank_file: bytes, pattern: str) -> _Codec:
     """A worker keeps its tables and its cache of words from one task to the next."""
-    return _Codec(rank_file)
+    return _Codec(rank_file, pattern)
 
 
-def _read_rank_file(path: str) -> bytes:
+def _vocabulary(path: str) -> tuple[bytes, str]:
+    """What a task needs for its codec."""
     rank_file = Path(path).read_bytes()
     parse_ranks(rank_file)
-    return rank_file
+    return rank_file, _spelled_out_pattern()
 
 
 def encode_texts(docs: DataFrame, rank_path: str, text: str = "text", round_trip: bool = False) -> DataFrame:
@@ -102,11 +126,12 @@ def encode_texts(docs: DataFrame, rank_path: str, text: str = "text", round_trip
 
     Strings of special tokens are ordinary text. With `round_trip`, the same pass adds `decoded`, the
     bytes that the ids decode to. The rank file is read where the job is started and sent to the tasks.
+    Columns of those names are replaced.
     """
-    rank_file = _read_rank_file(rank_path)
+    vocabulary = _vocabulary(rank_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(rank_file)
+        codec = _codec(*vocabulary)
         ids = codec.encode(texts)
         return record(token_ids=ids, decoded=codec.decode(ids)) if round_trip else ids
 
@@ -121,6 +146,6 @@ def decode_tokens(rows: DataFrame, rank_path: str, token_ids: str = "token_ids")
 
     A null list is empty. An id that is null or not in the vocabulary becomes U+FFFD.
     """
-    rank_file = _read_rank_file(rank_path)
+    vocabulary = _vocabulary(rank_path)
     ids = F.coalesce(F.col(token_ids).cast("array<long>"), F.array().cast("array<long>"))
-    return rows.withColumn("decoded", per_slice(lambda lists: _codec(rank_file).decode(lists), "binary", ids))
+    return rows.withColumn("decoded", per_slice(lambda lists: _codec(*vocabulary).decode(lists), "binary", ids))

@@ -21,9 +21,6 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 # Any other role is spelled out between the first two.
 OPEN_ROLE, OPEN_TEXT, CLOSE_ROLE = "[ROLE]", "[TEXT]", "[/ROLE]"
 CONTROLS = (BEGIN, NEXT_TURN, OPEN_ROLE, OPEN_TEXT, CLOSE_ROLE, *(mark for pair in MARKERS.values() for mark in pair))
-TURNS_PER_PART = 512
-
-_MASK = "array<struct<start: int, end: int>>"
 
 
 def _control_starts(backslashes: str) -> str:
@@ -52,16 +49,19 @@ def _closing(role: Column) -> Column:
 
 
 def _merge_adjacent(turns: Column) -> Column:
-    """Fold sorted turns into messages of (role, texts)."""
+    """Gather each run of sorted turns with one role into a message of (role, texts)."""
+
+    def is_bound(place: Column) -> Column:
+        return ~F.get(turns, place)["role"].eqNullSafe(F.get(turns, place - 1)["role"])
 
-    def add(messages: Column, turn: Column) -> Column:
-        last = F.try_element_at(messages, F.lit(-1))
-        extended = last.withField("texts", F.array_append(last["texts"], turn["text"]))
-        opened = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        merged = F.array_append(F.slice(messages, 1, F.size(messages) - 1), extended)
-        return F.when(last["role"] == turn["role"], merged).otherwise(F.array_append(messages, opened))
+    def message(first: Column, end: Column) -> Column:
+        texts = F.transform(F.sequence(first, end - 1), lambda place: escape(turns[place]["text"]))
+        return F.struct(turns[first]["role"].alias("role"), texts.alias("texts"))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    def between(bounds: Column) -> Column:
+        return F.zip_with(F.slice(bounds, 1, F.size(bounds) - 1), F.slice(bounds, 2, F.size(bounds)), message)
+
+    return bind(F.filter(F.sequence(F.lit(0), F.size(turns)), is_bound), between)
 
 
 def _pieces(message: Column, trained_role: str) -> Column:
@@ -78,56 +78,42 @@ def _pieces(message: Column, trained_role: str) -> Column:
     )
 
 
-def _rendered(pieces: Column) -> Column:
-    def advance(state: Column, piece: Column) -> Column:
-        start = state["length"] + F.length(piece["before"])
-        end = start + F.length(piece["text"])
-        span = F.struct(start.alias("start"), end.alias("end"))
-        mask = F.when(piece["trained"], F.array_append(state["mask"], span)).otherwise(state["mask"])
-        return F.struct((end + F.length(piece["after"])).alias("length"), mask.alias("mask"))
+def _running_sums(values: Column) -> Column:
+    """By doubling strides. A fold that appends each sum would copy the array every time."""
 
-    texts = F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
-    initial = F.struct(F.lit(len(BEGIN)).alias("length"), F.array().cast(_MASK).alias("mask"))
-    mask = F.aggregate(pieces, initial, advance)["mask"]
-    return F.struct(F.concat(F.lit(BEGIN), F.array_join(texts, "")).alias("formatted"), mask.alias("loss_mask"))
+    def add_earlier(sums: Column, bit: Column) -> Column:
+        stride = F.pow(2, bit).cast("int")
+        return F.transform(sums, lambda total, place: total + F.coalesce(F.get(sums, place - stride), F.lit(0)))
 
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, add_earlier)
 
-def _part(turns_per_part: int) -> Column:
-    if turns_per_part < 1:
-        raise ValueError("a part has at least one turn")
-    return F.expr(f"(turn - pmod(turn, {int(turns_per_part)})) div {int(turns_per_part)}").alias("part")
 
+def _rendered(pieces: Column) -> Column:
+    def span(piece: Column, length_so_far: Column) -> Column:
+        end = len(BEGIN) + length_so_far - F.length(piece["after"])
+        return F.when(piece["trained"], F.struct((end - F.length(piece["text"])).alias("start"), end.alias("end")))
 
-def format_conversations(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """(conv_id, part, formatted, loss_mask) from rows of (conv_id, turn, role, text). Other columns are dropped.
+    def with_mask(texts: Column) -> Column:
+        mask = F.array_compact(F.zip_with(pieces, bind(F.transform(texts, F.length), _running_sums), span))
+        return F.struct(F.concat(F.lit(BEGIN), F.array_join(texts, "")).alias("formatted"), mask.alias("loss_mask"))
 
-    `loss_mask` holds the (start, end) in code points of each text of `trained_role`, without markers.
-    A conversation is cut into parts of `turns_per_part` turn numbers, each a text of its own, so that
-    an endless one is spread over tasks and no turn is lost.
+    return bind(F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"], piece["after"])), with_mask)
 
-    A null text or role is empty. Turns with the same number are all kept, by role and then text. Turns
-    without a number make a last part, whose `part` is null; those without `conv_id` one conversation.
-    """
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
-    collected = turns.groupBy("conv_id", _part(turns_per_part)).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    escaped = F.transform("turns", lambda turn: turn.withField("text", escape(turn["text"])))
-    pieces = F.flatten(F.transform(_merge_adjacent(escaped), lambda message: _pieces(message, trained_role)))
-    return collected.select("conv_id", "part", F.inline(F.transform(F.array(pieces), _rendered)))
 
+def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """(conv_id, formatted, loss_mask) from rows of (conv_id, turn, role, text). Other columns are dropped.
 
-def mark_whole(parts: DataFrame, turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Add `is_whole` to the parts formatted from `turns`: true for a part that is all of its conversation.
+    Each conversation becomes one text, so it has to fit into one row; the work grows about as its length does.
+    `loss_mask` holds the (start, end) in code points of each text of `trained_role`, without markers.
 
-    Only ids and turn numbers are read again, and the parts stay in their partitions. A part whose
-    `conv_id` or `part` is null never counts as whole.
+    A null text or role is empty. Turn numbers only give the order. Turns with the same number are all kept, by role
+    and then text, and those without one come last. Turns without `conv_id` make one conversation. No rows give none.
     """
-    numbered = turns.select("conv_id", _part(turns_per_part)).groupBy("conv_id")
-    alone = (F.min("part") == F.max("part")) & (F.count("part") == F.count("*"))
-    whole = numbered.agg(F.min("part").alias("part"), alone.alias("is_whole")).where("is_whole")
-    marked = parts.drop("is_whole").join(whole.hint("shuffle_hash"), ["conv_id", "part"], "left")
-    return marked.withColumn("is_whole", F.col("is_whole").isNotNull())
+    turn = F.struct(F.isnull("turn"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
+    collected = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    messages = bind(F.col("turns"), _merge_adjacent)
+    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
+    return collected.select("conv_id", F.inline(F.transform(F.array(pieces), _rendered)))
 
 
 def parse_turns(formatted: Column) -> Column:

@@ -3,7 +3,8 @@
 With all shingles in one order, two similar sets must share one of their first few. If the prefixes are
 made longer by k shingles, they must share k more. Each document lengthens its own prefix as far as
 that lowers its estimated cost, so one that has a passage in common with many others needs more than
-that passage to make them candidates. Every candidate is verified on the whole sets.
+that passage to make them candidates. Matches are counted on the prefixes alone, and only the candidates
+that are left have their whole sets sent to be verified.
 
 Copies are collapsed first, and pairs are never listed (see `tiles`). Shingles are 64-bit hashes.
 """
@@ -73,19 +74,32 @@ class _Prefixes:
                 best = cost, matches, visited[prefix[visited] > 0]
         return best[1:]
 
-    def candidates(self, sets: list[np.ndarray], required: list[int]) -> Iterator[tuple[int, np.ndarray]]:
-        """For each set of a tile that probes, the later ones of a fitting size with enough prefix matches."""
-        sizes = np.array([len(tokens) for tokens in sets])
-        prefixes = [tokens[: self.indexed(len(tokens))] for tokens in sets]
-        entries = np.concatenate(prefixes)
+    def candidates(
+        self, sets: list[np.ndarray], required: list[int], sizes: np.ndarray | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each set of a tile that probes, the later ones of a fitting size with enough prefix matches.
+
+        Given their `sizes`, the sets need be no more than their indexed prefixes. Here the candidates are known
+        rather than estimated, so a prefix grows further if counting its rest costs less than verifying them.
+        """
+        sizes = np.array([len(tokens) for tokens in sets]) if sizes is None else sizes
+        prefixes = [tokens[: self.indexed(size)] for tokens, size in zip(sets, sizes.tolist(), strict=True)]
+        entries, lengths = np.concatenate(prefixes), np.array([len(prefix) for prefix in prefixes])
         order = np.argsort(entries)
-        entries, holders = entries[order], np.repeat(np.arange(len(sets)), list(map(len, prefixes)))[order]
-        for one, (tokens, matches) in enumerate(zip(sets[:-1], required, strict=False)):
-            if matches:
-                prefix = tokens[: self.probing(len(tokens)) + matches - 1]
-                met = holders[ranges(np.searchsorted(entries, prefix), np.searchsorted(entries, prefix, "right"))]
-                fits = (np.bincount(met, minlength=len(sets)) >= matches) & (self.percent * sizes <= 100 * len(tokens))
-                yield one, np.flatnonzero(fits[one + 1 :]) + one + 1
+        entries, holders = entries[order], np.repeat(np.arange(len(sets)), lengths)[order]
+        for one, (prefix, size, matches) in enumerate(zip(prefixes[:-1], sizes.tolist(), required, strict=False)):
+            if not matches:
+                continue
+            chosen = self.probing(size) + matches - 1
+            starts, ends = np.searchsorted(entries, prefix), np.searchsorted(entries, prefix, "right")
+            met = np.bincount(holders[ranges(starts[:chosen], ends[:chosen])], minlength=len(sets))
+            others = np.flatnonzero(((met >= matches) & (self.percent * sizes <= 100 * size))[one + 1 :]) + one + 1
+            if (ends - starts)[chosen:].sum() < len(others) * size:
+                met += np.bincount(holders[ranges(starts[chosen:], ends[chosen:])], minlength=len(sets))
+                # Of all that two similar sets share, only as much as the longer of their rests can lie beyond a prefix.
+                shared = -(-self.percent * (size + sizes[others]) // (100 + self.percent))
+                others = others[met[others] >= shared - np.maximum(size - len(prefix), (sizes - lengths)[others])]
+            yield one, others
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -207,15 +221,18 @@ def jaccard_components(
 
     # Whole sets are larger than their texts, so they are made again for the few that need them.
     needed = classes.join(cells.select("node").distinct(), "node").join(probes, "node", "left")
-    needed = needed.selectExpr("node", "first_id AS doc_id", "digest", "copies", "coalesce(matches, 0) AS hint")
+    needed = needed.selectExpr(
+        "node", "first_id AS doc_id", "digest", "copies", "coalesce(matches, 0) AS hint", "size(tokens) AS prefix"
+    )
     sets = settle(
         lookup(texts, needed, ["doc_id"])
-        .select("node", "digest", "copies", "hint", ordered_set(None))
+        .select("node", "digest", "copies", "hint", "prefix", ordered_set(None))
         .where("digest = set.digest")
-        .select("node", "copies", "hint", "set.size", "set.tokens")
+        .select("node", "copies", "hint", "prefix", "set.size", "set.tokens")
         .dropDuplicates(["node"])
+        .withColumn("prefix", F.slice("tokens", 1, F.col("prefix")))
     )
-    groups = similar_groups(cells, sets, prefixes.candidates, percent, block_tokens)
+    groups = similar_groups(cells, sets, prefixes.candidates, percent, block_tokens, screen=prefixes.candidates)
 
     classes = classes.drop("size", "tokens").join(groups, "node", "left")
     classes = classes.withColumn("group", F.coalesce("group", "node"))
@@ -231,12 +248,16 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
     """Keep the document with the least `doc_id` of each component.
 
-    Texts without words all stay. Rows are dropped by id, so those without one stay, and so do all rows
-    of an id that is the least of a component.
+    Texts without words all stay, but rows that are equal in id and text count as one and leave one. A null id
+    comes after all others, and different texts with one id are in the order of their hashes. All columns are kept.
     """
-    name = unused_name()
-    components = jaccard_components(docs, width, percent, text).where("doc_id IS NOT NULL")
-    dropped = components.groupBy(F.col("doc_id").alias(name)).agg(*named(copy="every(component_id < doc_id)"))
+    name, doc_id = unused_name(), F.col("doc_id")
+    # Most corpora name each row by its id. Only the others need their texts hashed and sorted.
+    are_named = docs.groupBy("doc_id").agg(F.count("*").alias(name)).where(doc_id.isNull() | (F.col(name) > 1)).isEmpty()
+    row_id = doc_id if are_named else F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text(text)))
+    components = jaccard_components(docs.withColumn("doc_id", row_id), width, percent, text)
     # The ids grow with the corpus. Hashing them by partition spares the texts a sort.
-    dropped = settle(dropped.where("copy").select(name)).hint("shuffle_hash")
-    return docs.join(dropped, F.col("doc_id") == F.col(name), "anti")
+    dropped = settle(components.where("component_id < doc_id").select(doc_id.alias(name)).distinct())
+    rows = docs.withColumn(name, row_id)
+    kept = (rows if are_named else rows.dropDuplicates([name])).join(dropped.hint("shuffle_hash"), name, "anti")
+    return kept.drop(name)

@@ -1,19 +1,23 @@
 """Finding and redacting personal data, in Spark expressions alone.
 
-Checked formats find e-mail addresses, IP addresses, card numbers and phone numbers. These are the
+Checked formats find e-mail addresses, IP addresses, card numbers, phone numbers and secrets. These are the
 seeds of a bootstrap (Brin, 1998; Agichtein and Gravano, 2000). The words around a seed become
 patterns, which link to every identifier that occurs in them. A pattern is as confident as its
-identifiers are known, an identifier as its best pattern is confident, and a few passes over that
-graph reach identifiers in forms that no format describes.
+identifiers are known, an identifier as its best pattern is confident, and passes over that graph
+go on until no score rises. They reach identifiers in forms that no format describes.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.sql import named
-from tillstream.llm.columns import substrings, unused_name, whole_text
+from tillstream.llm.columns import bind, substrings, unused_name, whole_text
+from tillstream.operators.groups import last_row
 from tillstream.session import materialize
 
 # Possessive loops and look-behinds change no match. They keep long runs from taking quadratic time or deep stacks.
@@ -23,26 +27,42 @@ FORMATS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# A value that is assigned to a telling name, in quotes or else long and with a digit; and keys that say what they are.
+SECRET = (
+    r"(?i:token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key)[\"']?[ \t]*+[:=][ \t]*+"
+    r"(?:\"[^\"\s]{8,}+\"|'[^'\s]{8,}+'|(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{12,}+=*+)"
+    r"|AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}+"
+    r"|-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,16}PRIVATE KEY-----"
+)
 LEARNED_PREFIX = "likely_"
 
 # What might be an identifier: a word with a digit or an at sign, and the groups of digits that follow it.
-_CANDIDATE = (
+CANDIDATE = (
     r"(?<![\p{L}0-9._%+@/-])(?=\(?[\p{L}._%+/-]*+[0-9@])[+(]?[\p{L}0-9]++"
     r"(?:(?:[._%+@/-]{1,2}|(?<=[0-9])[ ()]{1,2}(?=[0-9]))[\p{L}0-9]++)*+"
 )
+# No format matches without one of these.
+_TELLTALE = "[0-9@:=_K]"
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 _CHECKS = {
     "email": "true",
     "ip": "forall(split(value, '[.]'), part -> CAST(part AS double) <= 255)",
     "card": f"length({_DIGITS}) BETWEEN 14 AND 19 AND luhn_check({_DIGITS})",
     "phone": f"length({_DIGITS}) BETWEEN 10 AND 15",
-    "candidate": "length(value) >= 6",
+    "secret": "true",
 }
-_CONTEXT_CHARS = 48
 # A pattern counts as if it had been seen with so many unknown identifiers more.
 _DOUBT = 2
 
 
+@dataclass(frozen=True)
+class _Rules:
+    min_confidence: float
+    passes: int | None
+    candidate: str
+    least_chars: int
+
+
 def _document_key(text: str) -> Column:
     """Tells apart rows that share an id, and is never null."""
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(whole_text(text)).alias("text_hash"))
@@ -58,20 +78,32 @@ def _matches(kind: str, pattern: str) -> Column:
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The contexts of a mention: one word before it, two words before it, and a word on either side."""
-    word, gap = r"\p{L}+", r"\P{L}{1,4}"
-    one = F.nullif(F.regexp_extract(before, rf"{word}\P{{L}}{{0,4}}\z", 0), F.lit(""))
-    two = F.nullif(F.regexp_extract(before, rf"{word}{gap}{word}\P{{L}}{{0,4}}\z", 0), F.lit(""))
-    following = F.nullif(F.regexp_extract(after, rf"\A{gap}{word}", 0), F.lit(""))
-    return F.array_compact(F.array(one, two, F.concat(one, F.lit("\t"), following)))
+    """The contexts of a mention: one word before it, two words before it, and a word on either side.
+
+    Words are runs of letters. They are neighbours if at most four other characters stand between them.
+    """
+
+    def start_of(text: Column, pattern: str) -> Column:
+        return bind(F.regexp_extract(text, rf"\A{pattern}", 0), lambda found: F.when(found != "", found))
+
+    def contexts(backwards: Column) -> Column:
+        one, two = (F.reverse(start_of(backwards, pattern)) for pattern in (nearest, nearest + further))
+        found = F.array(one, two, F.concat(one, F.lit("\t"), start_of(after, further)))
+        return F.transform(F.array_compact(found), F.lower)
 
+    # The text before is read backwards, so that no search runs through all of it.
+    nearest, further = r"\P{L}{0,4}+\p{L}++", r"\P{L}{1,4}+\p{L}++"
+    return bind(start_of(F.reverse(before), f"{nearest}(?:{further})?"), contexts)
 
-def _mentions(docs: DataFrame, text: str) -> DataFrame:
+
+def _mentions(docs: DataFrame, text: str, rules: _Rules) -> DataFrame:
     """(document, kind, start, end, value, patterns) of the seeds, and of the candidates that overlap none."""
-    scans = F.array(*(_matches(kind, pattern) for kind, pattern in {**FORMATS, "candidate": _CANDIDATE}.items()))
+    formats = {**FORMATS, "secret": SECRET, "candidate": rules.candidate}
+    checks = {**_CHECKS, "candidate": f"length(value) >= {rules.least_chars:d}"}
+    scans = F.array(*(_matches(kind, pattern) for kind, pattern in formats.items()))
     matches = (
         docs.select(_document_key(text).alias("document"), whole_text(text).alias("text"))
-        .where(F.col("text").rlike("[0-9@]"))
+        .where(F.col("text").rlike(_TELLTALE) if rules.candidate == CANDIDATE else F.lit(True))
         .select("document", F.inline(scans))
         .selectExpr("document", "kind", "posexplode(arrays_zip(values, gaps, slice(gaps, 2, size(gaps))))")
         .where("col.values IS NOT NULL")
@@ -79,12 +111,8 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
             "document",
             "kind",
             "pos",
-            *named(
-                value="col.values",
-                gap="length(col.gaps)",
-                before=f"lower(right(col.gaps, {_CONTEXT_CHARS}))",
-                after=f"lower(left(col.`2`, {_CONTEXT_CHARS}))",
-            ),
+            *named(value="col.values", gap="length(col.gaps)"),
+            _patterns(F.col("col.gaps"), F.col("col.2")).alias("patterns"),
         )
         .distinct()
     )
@@ -93,7 +121,7 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
     checked = (
         matches.repartition("document")
         .withColumn("end", end.cast("int"))
-        .where(f"CASE kind {' '.join(f'WHEN {kind!r} THEN {check}' for kind, check in _CHECKS.items())} END")
+        .where(f"CASE kind {' '.join(f'WHEN {kind!r} THEN {check}' for kind, check in checks.items())} END")
         .withColumn("start", F.col("end") - F.length("value"))
     )
     is_seed, document = F.col("kind") != "candidate", Window.partitionBy("document")
@@ -103,44 +131,48 @@ def _mentions(docs: DataFrame, text: str) -> DataFrame:
     return (
         checked.withColumn("keep", is_seed | ~overlaps)
         .where("keep")
-        .select(
-            "document", "kind", "start", "end", "value", _patterns(F.col("before"), F.col("after")).alias("patterns")
-        )
+        .select("document", "kind", "start", "end", "value", "patterns")
     )
 
 
-def _bootstrap(mentions: DataFrame, min_confidence: float, passes: int) -> DataFrame:
-    """(value, kind, score) of the identifiers that confident patterns lead to, other than the seeds."""
+def _bootstrap(mentions: DataFrame, rules: _Rules) -> DataFrame:
+    """(value, kind, score) of the identifiers that confident patterns lead to, other than the seeds.
+
+    Scores are whole percents that only ever rise, so a pass comes that changes none.
+    """
     edges = materialize(
         mentions.select(F.explode("patterns").alias("pattern"), "value", "kind")
         .groupBy("pattern", "value")
         .agg(*named(seed_kind="min(nullif(kind, 'candidate'))"))
     )
-    learned = mentions.selectExpr("value", "kind", "0D AS score").limit(0)
-    for _ in range(passes):
+    learned = mentions.selectExpr("value", "kind", "0L AS score").limit(0)
+    for _ in count() if rules.passes is None else range(rules.passes):
         scored = edges.join(learned, "value", "left").selectExpr(
-            "pattern", "coalesce(seed_kind, kind) AS kind", "if(seed_kind IS NULL, score, 1D) AS score"
+            "pattern", "coalesce(seed_kind, kind) AS kind", "if(seed_kind IS NULL, score, 100) AS score"
         )
         votes = scored.groupBy("pattern", "kind").agg(*named(identifiers="count(*)", score="sum(score)"))
         confident = materialize(
             votes.groupBy("pattern")
-            .agg(*named(kind="max_by(kind, score)", score=f"max(score) / (sum(identifiers) + {_DOUBT})"))
-            .where(F.col("score") >= min_confidence)
+            .agg(*named(kind="max(struct(score, kind)).kind", score=f"max(score) div (sum(identifiers) + {_DOUBT})"))
+            .where(F.col("score") / 100 >= rules.min_confidence)
         )
         if confident.isEmpty():
             break
         reached = edges.where("seed_kind IS NULL").join(confident, "pattern")
-        best = reached.groupBy("value").agg(*named(best="max(struct(score, kind))"))
-        learned = materialize(best.select("value", "best.kind", "best.score"))
-    return learned
+        offers = reached.selectExpr("value", "kind", "score", "false AS is_old").union(learned.selectExpr("*", "true"))
+        best = materialize(last_row(offers, ["value"], ["score", "is_old", "kind"]))
+        if best.where("NOT is_old").isEmpty():
+            break
+        learned = best.select(*learned.columns)
+    return learned.withColumn("score", F.col("score") / 100)
 
 
-def _with_spans(docs: DataFrame, name: str, min_confidence: float, passes: int, text: str) -> DataFrame:
+def _with_spans(docs: DataFrame, name: str, text: str, rules: _Rules) -> DataFrame:
     """Add the sorted spans as column `name`, or null. `covered` is how far the spans before one reach."""
-    if not 0.5 < min_confidence <= 1:
+    if not 0.5 < rules.min_confidence <= 1:
         raise ValueError("a pattern must be right more often than not")
-    mentions = materialize(_mentions(docs, text))
-    learned = _bootstrap(mentions, min_confidence, passes)
+    mentions = materialize(_mentions(docs, text, rules))
+    learned = _bootstrap(mentions, rules)
     discovered = (
         mentions.where("kind = 'candidate'")
         .drop("kind")
@@ -162,25 +194,41 @@ def _with_spans(docs: DataFrame, name: str, min_confidence: float, passes: int,
     return keyed.join(materialize(by_document).hint("shuffle_hash"), key, "left").drop(key)
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.75, passes: int = 3, text: str = "text") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame,
+    min_confidence: float = 0.75,
+    passes: int | None = None,
+    text: str = "text",
+    candidate: str = CANDIDATE,
+    least_chars: int = 6,
+) -> DataFrame:
     """Add `pii`: (kind, start, end, score) for each find, by start and then kind as FORMATS lists them.
 
     Offsets are code points, the end exclusive. Within a kind, matches are leftmost and do not overlap,
     and one that fails its check is dropped. A learned find has the kind of its patterns' seeds after
     `likely_`, a score below 1, and never overlaps a seed. Patterns are learned from all of `docs`.
 
-    A null or empty text has no finds. `doc_id` may be null or repeat; copies add no confidence.
+    What can be learned is a match of `candidate` with at least `least_chars` code points: by default a word with
+    a digit or an at sign that is longer than a year or a price. Learning runs to its end unless `passes` is given.
+
+    A null or empty text has no finds. `doc_id` may be null or repeat; copies add no confidence. A column named
+    `pii` is replaced.
     """
     name = unused_name()
     fields = ("kind", "start", "end", "score")
     spans = F.transform(name, lambda span: F.struct(*(span[field].alias(field) for field in fields)))
     nothing = F.array().cast("array<struct<kind: string, start: int, end: int, score: double>>")
-    found = _with_spans(docs, name, min_confidence, passes, text)
+    found = _with_spans(docs, name, text, _Rules(min_confidence, passes, candidate, least_chars))
     return found.withColumn("pii", F.coalesce(spans, nothing)).drop(name)
 
 
 def redact_personal_data(
-    docs: DataFrame, min_confidence: float = 0.75, passes: int = 3, text: str = "text"
+    docs: DataFrame,
+    min_confidence: float = 0.75,
+    passes: int | None = None,
+    text: str = "text",
+    candidate: str = CANDIDATE,
+    least_chars: int = 6,
 ) -> DataFrame:
     """Replace what `find_personal_data` finds by its kind, such as `[EMAIL]`. Other texts, and null, stay as they are.
 
@@ -195,5 +243,5 @@ def redact_personal_data(
     kept = substrings(original, F.array_append(between, rest))
     labels = F.transform(leading, lambda span: F.format_string("[%s]", F.upper(span["kind"])))
     redacted = F.array_join(F.zip_with(kept, labels, lambda piece, label: F.concat_ws("", piece, label)), "")
-    found = _with_spans(docs, name, min_confidence, passes, text)
+    found = _with_spans(docs, name, text, _Rules(min_confidence, passes, candidate, least_chars))
     return found.withColumn(text, F.when(F.col(name).isNull(), F.col(text)).otherwise(redacted)).drop(name)

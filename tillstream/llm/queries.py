@@ -7,17 +7,20 @@ files are looked for in `tokenizer_dir`, or else in the folder that the environm
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.bpe import encode_texts
+from tillstream.llm.chat import format_conversations, masked_texts, parse_turns
+from tillstream.llm.columns import whole_text
 from tillstream.llm.decontamination import find_contamination
 from tillstream.llm.exact_dedup import CopyIndex
 from tillstream.llm.jaccard_join import jaccard_components
 from tillstream.llm.language import identify_languages, learn_profiles
 from tillstream.llm.pii import FORMATS, find_personal_data
-from tillstream.llm.spotsigs import fingerprint_groups, spot_signatures
+from tillstream.llm.spotsigs import fingerprint_groups, is_match, learn_anchors, likeness, spot_signatures
 from tillstream.llm.token_files import read_token_files, write_token_files
 from tillstream.llm.toxicity import score_toxicity, train_toxicity
 from tillstream.llm.url_filter import judge_urls
@@ -103,7 +106,35 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_prose_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose prose shares 80% of its signatures, whatever menus or tables surround it."""
     docs = read_table(spark, data_dir, "documents")
-    return fingerprint_groups(docs.select("doc_id", spot_signatures("text").alias("fingerprint")), percent=80)
+    fingerprint = spot_signatures("text", learn_anchors(docs))
+    return fingerprint_groups(docs.select("doc_id", fingerprint.alias("fingerprint")), percent=80)
+
+
+def compare_fingerprints(texts: DataFrame, anchors: Sequence[str]) -> DataFrame:
+    """For each row of (doc_id, text, edited, next_text): how alike the text is to the other two, and if they match.
+
+    A null text is empty. Every row gives one result, whatever its id, and no rows give none.
+    """
+
+    def spelled(signatures: Column) -> Column:
+        return F.array_join(F.transform(signatures, F.hex), ",")
+
+    signed = texts.select(
+        "doc_id",
+        F.length(whole_text("text")).cast("long").alias("n_chars"),
+        F.sha2(whole_text("edited"), 256).alias("edited_sha256"),
+        *(spot_signatures(text, anchors).alias(text) for text in ("text", "edited", "next_text")),
+    )
+    own, others = F.col("text"), {"edited": F.col("edited"), "next": F.col("next_text")}
+    return signed.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        spelled(own).alias("fingerprint"),
+        spelled(others["edited"]).alias("edited_fingerprint"),
+        *(likeness(own, other).alias(f"near_{name}") for name, other in others.items()),
+        *(is_match(own, other).alias(f"matches_{name}") for name, other in others.items()),
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +174,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of (conv_id, turn, role, text), and digest the turns and the masked texts that are read back."""
+    read_back = format_conversations(turns).select(
+        "conv_id",
+        parse_turns(F.col("formatted")).alias("turns"),
+        F.array_join(masked_texts(F.col("formatted"), F.col("loss_mask")), "").alias("loss"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all documents through a new index of copies, and say for each which one of its equals stays."""
     index = CopyIndex(spark, f"{data_dir}/documents.parquet", scratch_folder(spark, "copies"))

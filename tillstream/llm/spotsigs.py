@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillstream.functions.sql import named
-from tillstream.llm.batches import lists_of, mixed, per_slice, settle
+from tillstream.llm.batches import lists_of, map_batches, mixed, per_slice, settle, slices
 from tillstream.llm.columns import bind, whole_text
-from tillstream.llm.letters import Words
+from tillstream.llm.letters import Words, letters_of
 from tillstream.llm.tiles import similar_groups
 from tillstream.operators.joins import lookup
 
@@ -32,6 +32,31 @@ ANCHORS = tuple(
     al con del el es las lo los no para por se su una y
     """.split()
 )
+# A text votes for so many of its words, each of which it must have so many times.
+_VOTES, _LEAST_REPEATS = 3, 4
+
+
+def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, texts in slices(batch["text"]):
+            words = Words(texts)
+            hashes, owners = words.hashes(), words.owners()
+            _, first, repeats = np.unique(hashes + owners.astype(np.uint64), return_index=True, return_counts=True)
+            first, repeats = first[repeats >= _LEAST_REPEATS], repeats[repeats >= _LEAST_REPEATS]
+            first = first[np.lexsort((first, -repeats, owners[first]))]
+            chosen = first[np.arange(len(first)) - np.searchsorted(owners[first], owners[first]) < _VOTES]
+            spelled = (letters_of(words.points[words.starts[word] : words.ends[word]]) for word in chosen)
+            yield pa.record_batch({"word": pa.array([word.tobytes().decode("utf-32-le") for word in spelled], pa.string())})
+
+
+def learn_anchors(docs: DataFrame, count: int = 200, text: str = "text") -> tuple[str, ...]:
+    """`ANCHORS`, and the `count` words that the most texts have among their own three most frequent.
+
+    Votes gather on very few words of each language, so a rare language gets its anchors too, as it would not
+    by plain counts. Every row votes, repeated or not, and ties go by the alphabet.
+    """
+    votes = map_batches(docs.select(whole_text(text).alias("text")), _vote, "word string").groupBy("word").count()
+    return tuple(sorted({*ANCHORS, *(row.word for row in votes.orderBy(F.desc("count"), "word").take(count))}))
 
 
 def _signature_sets(texts: pa.Array, anchors: Sequence[str], chain: int, distance: int) -> pa.Array:
@@ -86,6 +111,27 @@ def _length_bounds(percent: int) -> list[int]:
     return bounds
 
 
+def length_partition(size: Column, percent: int) -> Column:
+    """The partition of a fingerprint with so many signatures; 0 for none."""
+    return F.array_position(F.transform(F.lit(_length_bounds(percent)), lambda bound: bound > size), True) - 1
+
+
+def is_match(one: Column, other: Column, percent: int = 80) -> Column:
+    """Whether two fingerprints are alike by `percent` or more, decided as cheaply as can be.
+
+    They must lie in the same or neighbouring length partitions, and share one of the first few of their sorted
+    signatures. Only then are the whole sets compared. An empty fingerprint matches nothing.
+    """
+
+    def first_few(signatures: Column) -> Column:
+        size = F.size(signatures)
+        return F.slice(signatures, 1, (size - F.ceil(size.cast("long") * percent / 100) + 1).cast("int"))
+
+    are_neighbours = F.abs(length_partition(F.size(one), percent) - length_partition(F.size(other), percent)) <= 1
+    is_worth_comparing = are_neighbours & F.arrays_overlap(first_few(one), first_few(other))
+    return is_worth_comparing & (likeness(one, other) >= percent / 100)
+
+
 def _within_length_bound(sets: list[np.ndarray], _: list[int], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     sizes = np.array([len(signatures) for signatures in sets])
     for one, size in enumerate(sizes[:-1]):
@@ -102,7 +148,7 @@ def _index(sets: DataFrame, percent: int) -> DataFrame:
     shared = postings.join(lists, "token").groupBy("node", "size")
     shared = shared.agg(*named(shared="collect_list(struct(holders, token))"))
     prefix = F.expr(f"size(shared) - (size * {percent}L + 99) div 100 + 1")
-    own = F.size(F.filter(F.lit(_length_bounds(percent)), lambda bound: bound <= F.col("size")))
+    own = length_partition(F.col("size"), percent)
     return (
         shared.where(prefix > 0)
         .select("node", own.alias("own"), F.slice(F.sort_array("shared"), 1, prefix.cast("int")).alias("rarest"))

@@ -6,6 +6,9 @@ together. A cell that is too large for one tile takes two steps. First it is dea
 random, twice, which joins up near copies in linear work. Then tiles cover every pair of its nodes
 that are still in different groups, so no link that matters is missed.
 
+Tiles can be screened first, on the sets' prefixes alone. A whole set then goes only to the tiles in which it
+has a candidate.
+
 Links can also be counted. Then every pair of a cell meets in a tile, which gives one sum for each set.
 """
 
@@ -30,6 +33,8 @@ _LEAST_WEIGHT = 1 << 12
 
 # Takes the sets of a tile by rising size and a number for each. Gives (a set, the later sets to verify).
 Candidates = Callable[[list[np.ndarray], list[int]], Iterator[tuple[int, np.ndarray]]]
+# The same for their prefixes, and told the sizes of the whole sets too.
+Screen = Callable[[list[np.ndarray], list[int], np.ndarray], Iterator[tuple[int, np.ndarray]]]
 
 
 class _Tile:
@@ -93,16 +98,14 @@ def _as_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch({"left": left, "right": right})
 
 
-def _per_tile(
-    filled: DataFrame, compute: Callable[[_Tile], Iterable[tuple[int, int]]], candidates: Candidates, percent: int
-) -> DataFrame:
+def _each_tile(filled: DataFrame, compute: Callable[[Iterable[tuple], list[str]], Iterable[tuple[int, int]]]) -> DataFrame:
     """(left, right): the pairs of numbers that `compute` gives for each tile of (tile, hint, tokens, ...) rows."""
     names = [name for name in filled.columns if name not in ("tile", "hint", "tokens")]
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = []
         for _, rows in groupby(_tile_rows(batches, names), itemgetter(0)):
-            pairs += compute(_Tile(rows, names, candidates, percent))
+            pairs += compute(rows, names)
             if len(pairs) >= 10_000:
                 yield _as_batch(pairs)
                 pairs = []
@@ -111,6 +114,28 @@ def _per_tile(
     return map_batches(filled.repartition("tile").sortWithinPartitions("tile"), computed, "left long, right long")
 
 
+def _per_tile(
+    filled: DataFrame, compute: Callable[[_Tile], Iterable[tuple[int, int]]], candidates: Candidates, percent: int
+) -> DataFrame:
+    return _each_tile(filled, lambda rows, names: compute(_Tile(rows, names, candidates, percent)))
+
+
+def _screened(tiles: DataFrame, sets: DataFrame, screen: Screen) -> DataFrame:
+    """(tile, node) for the members of tiles that their prefixes leave with a candidate in another group."""
+
+    def survivors(rows: Iterable[tuple], _: list[str]) -> list[tuple[int, int]]:
+        (tile, *_), hints, sizes, nodes, groups, prefixes = zip(*sorted(rows, key=itemgetter(2)), strict=True)
+        groups, survives = np.array(groups), np.zeros(len(nodes), bool)
+        for one, others in screen(prefixes, hints, np.array(sizes)):
+            others = others[groups[others] != groups[one]]
+            survives[others] = True
+            survives[one] |= len(others) > 0
+        return [(tile, nodes[place]) for place in np.flatnonzero(survives)]
+
+    filled = tiles.join(sets, "node").selectExpr("tile", "hint", "size", "node", "`group`", "prefix AS tokens")
+    return _each_tile(filled, survivors).toDF("tile", "node")
+
+
 def _blocks(weight: str, block_tokens: int) -> str:
     """How many blocks a group of nodes is dealt into."""
     return f"least(count(*), ceil(sum({weight}) / {block_tokens}))"
@@ -151,28 +176,39 @@ def _crossing_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
 
 
 def similar_groups(
-    cells: DataFrame, sets: DataFrame, candidates: Candidates, percent: int, block_tokens: int = BLOCK_TOKENS
+    cells: DataFrame,
+    sets: DataFrame,
+    candidates: Candidates,
+    percent: int,
+    block_tokens: int = BLOCK_TOKENS,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """(node, group) for each set: those joined by links of at least `percent` Jaccard similarity share a group.
 
     `cells` are distinct (cell, node) rows and `sets` are (node, size, tokens, hint), both written tables.
     Nodes are not negative. `candidates` is told the `hint` of each set, and must propose every similar pair.
+    So must a `screen`, which is given the column `prefix` of the sets.
     """
 
-    def links_in(tiles: DataFrame) -> DataFrame:
+    def joined_up(groups: DataFrame, tiles: DataFrame) -> DataFrame:
+        if screen:
+            tiles = settle(_screened(tiles, sets, screen))
+            if tiles.isEmpty():
+                return groups
+            tiles = tiles.join(groups, "node")
         filled = tiles.join(sets, "node").select("tile", "hint", "tokens", "group")
-        return _per_tile(filled, _link_tile, candidates, percent)
+        return settle(_regrouped(groups, _per_tile(filled, _link_tile, candidates, percent)))
 
     members = _cell_members(cells, sets, block_tokens)
     dealt = members.selectExpr("*", "explode(if(blocks > 1, array(0, 1), array(0))) AS deal").selectExpr(
         "xxhash64(cell, deal, pmod(xxhash64(deal, node), blocks)) AS tile", "node", "node AS `group`"
     )
-    groups = settle(_regrouped(sets.selectExpr("node", "node AS `group`"), links_in(dealt)))
+    groups = joined_up(sets.selectExpr("node", "node AS `group`"), dealt)
     divided = members.where("blocks > 1")
     if divided.isEmpty():
         return groups
     grouped = settle(divided.join(groups, "node").select("cell", "node", "group", "weight"))
-    return settle(_regrouped(groups, links_in(_crossing_tiles(grouped, block_tokens))))
+    return joined_up(groups, _crossing_tiles(grouped, block_tokens))
 
 
 def link_counts(

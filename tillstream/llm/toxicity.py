@@ -1,7 +1,7 @@
 """Toxicity by multiple-instance learning: only documents are labelled, but sentences are scored.
 
-A sentence's score is a logistic function of its words and their stems. A document is clean only if
-all its sentences are, so their scores combine by noisy-or, with a leak for what no word explains.
+A sentence's score is a logistic function of its telling words and stems, and 0 if it has none. A document is
+clean only if all its sentences are, so their scores combine by noisy-or, with a leak for what no word explains.
 Fitting that to the labels of documents teaches the model which sentences are to blame.
 """
 
@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ _LEAST_EVIDENCE = 10.8
 _CERTAIN_EVIDENCE, _CERTAIN_PRECISION = 25, 0.7
 # Every word of a toxic text that is often copied looks toxic, but it keeps its neighbours.
 _LEAST_CONTEXTS = 6
-# Sentences without a telling word are never seen to offend, so the bias would fall without end.
-_LEAST_BIAS = -11.0
+# The logit that a sentence starts from. It is fixed, since the weights can make up for any other.
+_BIAS = -8.0
 _PULL, _STEPS, _STEP_SIZE = 0.1, 300, 0.2
 _SENTENCES = "array<struct<start: long, end: long, score: double>>"
 
@@ -107,7 +109,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
-def _telling_features(sample: DataFrame, rate: float, most: int) -> pa.Table:
+def _telling_features(sample: DataFrame, rate: float) -> DataFrame:
     """(feature, evidence, precision) of those that are mostly in toxic documents, and more than by chance.
 
     In a large sample even common words differ measurably, but under noisy-or none of them could carry weight.
@@ -118,14 +120,11 @@ def _telling_features(sample: DataFrame, rate: float, most: int) -> pa.Table:
     )
     clean = f"(documents - toxic) * ln(greatest(documents - toxic, 1) / (documents * {1 - rate!r}D))"
     evidence = f"2 * (toxic * ln(toxic / (documents * {rate!r}D)) + {clean})"
-    best = (
+    return (
         counts.where(f"toxic > documents * {max(rate, 0.5)!r}D AND contexts >= {_LEAST_CONTEXTS}")
         .select("feature", *named(evidence=evidence, precision="toxic / (documents + 1)"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(most)
     )
-    return best.toArrow().sort_by("feature")
 
 
 def _describe(texts: pa.Array, known: np.ndarray) -> pa.Array:
@@ -133,7 +132,24 @@ def _describe(texts: pa.Array, known: np.ndarray) -> pa.Array:
     offsets = np.searchsorted(bags.sentences, bags.offsets)
     sentences = bags.sentences - np.repeat(bags.offsets[:-1], np.diff(offsets))
     sentences, features = (lists(values.astype(np.int32), offsets) for values in (sentences, bags.features))
-    return record(size=np.diff(bags.offsets), sentences=sentences, features=features)
+    return record(sentences=sentences, features=features)
+
+
+class _Examples(NamedTuple):
+    """The label of each document, the document of each sentence, and the sentence and feature of each occurrence."""
+
+    toxic: np.ndarray
+    owners: np.ndarray
+    sentences: np.ndarray
+    features: np.ndarray
+
+    def gradient(self, weights: np.ndarray, leak: float) -> np.ndarray:
+        """Of the labels' negative log likelihood, by each weight and then by the logarithm of the leak."""
+        logits = _BIAS + np.bincount(self.sentences, weights[self.features], len(self.owners))
+        hazard = leak + np.bincount(self.owners, np.logaddexp(0, logits), len(self.toxic))
+        by_hazard = np.where(self.toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
+        by_logit = by_hazard[self.owners] * _sigmoid(logits)
+        return np.append(np.bincount(self.features, by_logit[self.sentences], len(weights)), by_hazard.sum() * leak)
 
 
 def _fit(bags: pa.Table, telling: pa.Table, rate: float) -> ToxicityModel:
@@ -144,61 +160,56 @@ def _fit(bags: pa.Table, telling: pa.Table, rate: float) -> ToxicityModel:
     """
     known, precision = telling["feature"].to_numpy(), telling["precision"].to_numpy()
     is_certain = (telling["evidence"].to_numpy() >= _CERTAIN_EVIDENCE) & (precision > _CERTAIN_PRECISION)
-    toxic, sizes = bags["toxic"].to_numpy() == 1, bags["size"].to_numpy()
+    drawn_to = is_certain * (np.log(precision / (1 - precision)) - _BIAS)
     sentences, offsets = flattened(bags["sentences"].combine_chunks())
     features = bags["features"].combine_chunks().flatten().to_numpy()
-    docs = np.repeat(np.arange(len(toxic)), np.diff(offsets))
-    # Sentences without a known feature all have the same score, so they are only counted.
+    docs = np.repeat(np.arange(len(bags)), np.diff(offsets))
     _, first, sentences = np.unique(docs << 32 | sentences.to_numpy(), return_index=True, return_inverse=True)
-    owners = docs[first]
-    plain = sizes - np.bincount(owners, minlength=len(toxic))
+    examples = _Examples(bags["toxic"].to_numpy() == 1, docs[first], sentences, features)
 
-    parameters = np.concatenate([np.full(len(known), 2.0), [-8.0, np.log(rate / 4)]])
+    parameters = np.append(np.full(len(known), 2.0), np.log(rate / 4))
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        weights, bias, leak = parameters[:-2], parameters[-2], np.exp(parameters[-1])
-        logits = bias + np.bincount(sentences, weights[features], len(owners))
-        hazard = leak + plain * np.logaddexp(0, bias) + np.bincount(owners, np.logaddexp(0, logits), len(toxic))
-        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_logit = by_hazard[owners] * _sigmoid(logits)
-        by_weight = np.bincount(features, by_logit[sentences], len(known))
-        by_weight = by_weight + _PULL * np.sign(weights - is_certain * (np.log(precision / (1 - precision)) - bias))
-        by_bias = by_logit.sum() + by_hazard @ plain * _sigmoid(bias)
-        gradient = np.concatenate([by_weight, [by_bias, by_hazard.sum() * leak]])
+        gradient = examples.gradient(parameters[:-1], np.exp(parameters[-1]))
+        gradient[:-1] += _PULL * np.sign(parameters[:-1] - drawn_to)
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters -= _STEP_SIZE * min(1, 3 * (1 - step / _STEPS)) * move
-        parameters[:-2], parameters[-2] = np.maximum(parameters[:-2], 0), max(parameters[-2], _LEAST_BIAS)
-    used = parameters[:-2] > 0.01
-    return ToxicityModel(known[used], parameters[:-2][used], float(parameters[-2]), float(np.exp(parameters[-1])))
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
+    used = parameters[:-1] > 0.01
+    return ToxicityModel(known[used], parameters[:-1][used], _BIAS, float(np.exp(parameters[-1])))
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 40_000,
-    max_features: int = 8192,
     max_occurrences: int = 2_000_000,
     text: str = "text",
 ) -> ToxicityModel:
     """Fit a model to the whole texts of the documents that `labels` (doc_id, toxic) marks 0 or 1.
 
-    At most `max_documents` of them are used, chosen by a hash of their id. Spark counts their words and
-    keeps at most `max_features`. Only the places of those leave the cluster, for as many documents as
-    have `max_occurrences` together. Other labels and null ids are skipped, and a document with both
-    labels is toxic. Without labels, every text scores near 0.
+    At most `max_documents` of them are used, chosen by a hash of their id. Spark counts their words and keeps
+    every telling one. Only the places of those leave the cluster, for as many documents as have `max_occurrences`
+    together; a sample with more telling features than that is halved. Other labels and null ids are skipped,
+    and a document with both labels is toxic. Without labels, every text scores near 0.
     """
     labelled = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = labelled.join(docs.select("doc_id"), "doc_id", "semi").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = docs.select("doc_id", whole_text(text).alias("text"))
     sample = settle(texts.join(F.broadcast(chosen), "doc_id").selectExpr("xxhash64(doc_id) AS lot", "text", "toxic"))
-    documents, toxic = sample.agg(*named(documents="count(*)", toxic="coalesce(sum(toxic), 0)")).first()
-    rate = (toxic + 0.01) / (documents + 1)
-    telling = _telling_features(sample.drop("lot"), rate, max_features)
+    for halvings in count():
+        sample = sample.where(f"pmod(lot, {1 << halvings}) = 0")
+        documents, toxic = sample.agg(*named(documents="count(*)", toxic="coalesce(sum(toxic), 0)")).first()
+        rate = (toxic + 0.01) / (documents + 1)
+        found = settle(_telling_features(sample.drop("lot"), rate))
+        if found.count() <= max_occurrences:
+            break
+    telling = found.toArrow().sort_by("feature")
 
     describe = partial(_describe, known=telling["feature"].to_numpy())
-    bag = per_slice(describe, "size long, sentences array<int>, features array<int>", F.col("text"))
+    bag = per_slice(describe, "sentences array<int>, features array<int>", F.col("text"))
     bags = settle(sample.select("lot", "toxic", bag.alias("bag")).select("lot", "toxic", "bag.*"))
     sizes = bags.groupBy("lot").agg(*named(occurrences="sum(size(features))")).toArrow().sort_by("lot")
     beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["occurrences"].to_numpy()) > max_occurrences]
@@ -210,13 +221,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     """Add `score`, the chance that a text is toxic, and `toxic_sentences`, those that score `threshold` or more.
 
     A sentence is given as (start, end, score) in code points, the end exclusive. A text that is null or
-    has no word has no sentence, and the score of the leak alone.
+    has no telling word has the score of the leak alone, however long it is. Columns of those two names are replaced.
     """
 
     def score(texts: pa.Array) -> pa.Array:
         bags = _Bags(texts, model.features)
         owners = bags.owners()
         logits = model.bias + np.bincount(bags.sentences, model.weights[bags.features], len(owners))
+        logits = np.where(np.bincount(bags.sentences, minlength=len(owners)) > 0, logits, -np.inf)
         hazard = model.leak + np.bincount(owners, np.logaddexp(0, logits), len(texts))
         scores = _sigmoid(logits)
         blamed = np.flatnonzero(scores >= threshold)
