@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import binaries, lists, per_slice, ranges, raw_bytes, record, settle
 from tillstream.llm.columns import unused_name, whole_text
 from tillstream.llm.wu_manber import WuManber
+from tillstream.operators.groups import union_all
+from tillstream.operators.joins import lookup
 
 _FOUND = "n_words long, hit_words array<int>, item_ids array<string>"
 # Each byte of a word in lower case, and 0 for all others.
@@ -96,29 +98,33 @@ def find_contamination(
 
     A null text has no words, so it neither hits nor is hit. An item without an id hits words but is not
     listed. The items are searched for in blocks of about `block_bytes`, one pass over the documents
-    each, which bounds what is broadcast whatever the size of the benchmark.
+    each, which bounds what is broadcast whatever the size of the benchmark. Columns that have the
+    names of the results are replaced.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), whole_text("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 0
     blocks = size // block_bytes + 1
-    so_far, latest = unused_name(), unused_name()
-    for block in range(blocks):
-        found = _search(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), window, text)
-        if block == 0:
-            docs = docs.withColumn(so_far, found)
-            continue
-        merged = F.col(so_far)
-        for field in ("hit_words", "item_ids"):
-            merged = merged.withField(field, F.array_union(F.col(so_far)[field], F.col(latest)[field]))
-        docs = settle(docs).withColumn(latest, found).withColumn(so_far, merged).drop(latest)
-    found = F.col(so_far)
-    return docs.withColumns(
+
+    def found_in(block: int) -> Column:
+        return _search(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block), window, text)
+
+    first, later, key, fields = unused_name(), unused_name(), unused_name(), ("hit_words", "item_ids")
+    searched, hits = docs.withColumn(first, found_in(0)), {field: F.col(first)[field] for field in fields}
+    if blocks > 1:
+        # A further pass keeps nothing but its hits, once for each text.
+        digest = F.sha2(whole_text(text), 256).alias(key)
+        passes = (docs.select(digest, found_in(block).alias("found")) for block in range(1, blocks))
+        kept = union_all(settle(rows.where("size(found.hit_words) > 0").dropDuplicates([key])) for rows in passes)
+        merged = F.struct(*(F.flatten(F.collect_list(f"found.{field}")).alias(field) for field in fields))
+        searched = lookup(searched.select("*", digest), kept.groupBy(key).agg(merged.alias(later)), [key], "left")
+        hits = {field: F.coalesce(F.array_union(own, F.col(later)[field]), own) for field, own in hits.items()}
+    return searched.withColumns(
         {
-            "n_words": found["n_words"],
-            "hit_words": F.sort_array(found["hit_words"]),
-            "item_ids": F.sort_array(F.array_distinct(F.array_compact(found["item_ids"]))),
-            "contaminated": F.size(found["hit_words"]) > 0,
+            "n_words": F.col(first)["n_words"],
+            "hit_words": F.sort_array(hits["hit_words"]),
+            "item_ids": F.sort_array(F.array_distinct(F.array_compact(hits["item_ids"]))),
+            "contaminated": F.size(hits["hit_words"]) > 0,
         }
-    ).drop(so_far)
+    ).drop(first, later, key)

@@ -197,6 +197,7 @@ def jaccard_components(
 
     Rows that share an id are judged each by its own text. A row without an id is linked like any other,
     but names no component. `block_tokens` bounds the memory of a task and changes no result.
+    No other column is read, whatever its name.
 
     `count_links` adds `n_links`, the number of other rows that a row is linked with, its copies included.
     That verifies every link between different sets, where components need only a few of a group's.

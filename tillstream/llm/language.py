@@ -96,7 +96,8 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str =
     """Add `lang_pred`, and `score`: 1 where the text ranks its n-grams as that language does, 0 where it shares none.
 
     A text that is null or has no letter is `und` with score 0, as are all texts if no language was
-    learned. Of equally close languages the first in the alphabet is taken.
+    learned. Of equally close languages the first in the alphabet is taken. Columns that have the
+    names of the results are replaced.
     """
 
     def identify(texts: pa.Array) -> pa.Array:

@@ -163,6 +163,7 @@ def fingerprint_groups(fingerprinted: DataFrame, percent: int = 80, fingerprint:
     Fingerprints are partitioned by length, and indexed in their own partition and the next. Only the
     rarest signatures of each are indexed: as many that a fingerprint sharing none of them cannot be
     alike enough. A null or empty fingerprint is alone in its group. A row without an id names no group.
+    No other column is read, whatever its name.
     """
     if not 0 < percent <= 100:
         raise ValueError("the threshold is a percentage above 0")

@@ -137,7 +137,7 @@ def write_token_files(
     `tokenizer_path` is a JSON file of the tokenizers library; strings of special tokens are ordinary
     text. A null or empty text is stored as the end id alone. Null ids come first, and rows that share
     an id are all stored, in an order that their texts decide. `folder` must not hold a corpus yet, and
-    must be on a file system that both Spark and Arrow reach from every executor.
+    must be on a file system that both Spark and Arrow reach from every executor. No other column is read.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8")
     root = Folder(spark, folder).root

@@ -27,8 +27,8 @@ from tillstream.llm.letters import Words
 _STEM_LETTERS = (None, 4, 5, 6)
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.8
-# One that it hardly reaches for any of a million features.
-_CERTAIN_EVIDENCE, _CERTAIN_PRECISION = 25, 0.7
+# What puts a feature beyond doubt. These two and the bias were chosen by cross-validation on training rows.
+_CERTAIN_EVIDENCE, _CERTAIN_PRECISION = 18, 0.7
 # Every word of a toxic text that is often copied looks toxic, but it keeps its neighbours.
 _LEAST_CONTEXTS = 6
 # The logit that a sentence starts from. It is fixed, since the weights can make up for any other.

@@ -89,6 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url:
 
     Host and path are empty for a null URL or one without `://`. A rule's null path is empty. A rule is
     skipped if its host is null, empty or has a slash, or its verdict is neither allow nor block.
+    Columns that have the names of the results are replaced.
     """
     if default not in VERDICTS:
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
