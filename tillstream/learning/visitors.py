@@ -1,4 +1,4 @@
-"""What site activity says about the people, or programs, behind it."""
+"""What site activity says about the people behind it."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import all_present, literal, named
 from tillstream.learning.fitting import fit_probability
-from tillstream.operators.groups import last_row, union_all
+from tillstream.operators.groups import last_row
 from tillstream.operators.joins import lookup
 from tillstream.plans.entities import activities, current_orders, pairs, with_next_order
 from tillstream.plans.sessions import SESSION, count_of, session_rows
@@ -18,17 +18,6 @@ from tillstream.sources.tables import Tables
 # How long after a session's end an order can still be its outcome.
 _CHECKOUT_MINUTES = 30
 
-# The signals of automation, each with the least difference from the typical user that counts as one
-# unit. Without that floor, a signal that is the same for nearly everyone would flag any exception.
-_SIGNALS = {
-    "pace": ("ln(activities / active_days)", 0.35),
-    "hours": ("active_hours / active_days", 1.5),
-    "addresses": ("ln(greatest(addresses / active_days, 1))", 0.5),
-    "login_burst": ("ln(login_crowd)", 0.55),
-    "agent": ("scripted_share", 0.2),
-}
-_AUTOMATED_SCORE = 4
-
 
 def _sessions(activity: DataFrame) -> DataFrame:
     return (
@@ -74,87 +63,6 @@ def predict_session_conversion(
     return sessions.where(f"NOT {is_past}").selectExpr(*SESSION, "converted", f"{probability} AS probability")
 
 
-def flag_automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each user by how far it lies above the typical one on its most unusual signal.
-
-    The signals are events, busy hours and addresses per active day; the most accounts that logged in
-    from one address in the same ten minutes as the user did; and its share of events from agents
-    that act like scripts. One unit is the distance from the median user to the 90th percentile.
-    """
-    events = activities(Tables(spark, data_dir).activity).where(all_present("user_id"))
-    users = materialize(
-        union_all([_daily_habits(events), _login_crowds(events), _scripted_shares(events)])
-        .groupBy("user_id")
-        .agg(
-            *named(
-                activities="max(activities)",
-                active_days="coalesce(max(active_days), 1)",
-                active_hours="coalesce(max(active_hours), 1)",
-                addresses="max(addresses)",
-                login_crowd="coalesce(max(login_crowd), 1)",
-                scripted_share="max(scripted_share)",
-            )
-        )
-    )
-    typical = users.selectExpr(
-        *(f"approx_percentile(double({signal}), array(0.5, 0.9))" for signal, _ in _SIGNALS.values())
-    ).first()
-    excesses = []
-    for (name, (signal, least_unit)), marks in zip(_SIGNALS.items(), typical, strict=True):
-        median, high = marks or (0.0, 0.0)
-        excess = f"greatest(({signal} - {median!r}D) / {max(high - median, least_unit)!r}D, 0D)"
-        excesses.append(f"struct({excess} AS score, '{name}' AS signal)")
-    return users.selectExpr("*", f"greatest({', '.join(excesses)}) AS worst").selectExpr(
-        *users.columns,
-        "worst.score",
-        f"worst.score >= {_AUTOMATED_SCORE} AS is_automated",
-        f"IF(worst.score >= {_AUTOMATED_SCORE}, worst.signal, NULL) AS signal",
-    )
-
-
-def _daily_habits(events: DataFrame) -> DataFrame:
-    return (
-        events.where(all_present("timestamp"))
-        .groupBy("user_id", *named(day="to_date(timestamp)"))
-        .agg(*named(hours="bit_count(bit_or(shiftleft(1L, hour(timestamp))))"))
-        .groupBy("user_id")
-        .agg(*named(active_days="count(*)", active_hours="sum(hours)"))
-    )
-
-
-def _login_crowds(events: DataFrame) -> DataFrame:
-    """A gateway has many users too, but they do not all log in at once."""
-    logins = (
-        events.where(f"activity_type = 'login' AND ip_address != '' AND {all_present('timestamp')}")
-        .selectExpr("user_id", "ip_address", "floor(unix_seconds(timestamp) / 600) AS slot")
-        .distinct()
-    )
-    crowds = logins.groupBy("ip_address", "slot").agg(*named(login_crowd="count(*)"))
-    return lookup(logins, crowds, ["ip_address", "slot"]).select("user_id", "login_crowd")
-
-
-def _scripted_shares(events: DataFrame) -> DataFrame:
-    """An agent is scripted if it calls itself a robot, and otherwise as far as its events are all of one type.
-
-    That share is smoothed by a few events of other types, so that it grows steadily with the evidence.
-    """
-    by_type = events.groupBy("user_agent", "activity_type").count()
-    says_so = r"user_agent RLIKE r'(?i)bot\b|crawl|spider|scrap'"
-    monotony = "pow(max(count) / (sum(count) + 2), 16)"
-    agents = by_type.groupBy("user_agent").agg(*named(scripted=f"IF({says_so}, 1, {monotony})"))
-    return (
-        lookup(events.groupBy("user_id", "user_agent", "ip_address").count(), agents, ["user_agent"])
-        .groupBy("user_id")
-        .agg(
-            *named(
-                activities="sum(count)",
-                addresses="count(DISTINCT ip_address)",
-                scripted_share="sum(scripted * count) / sum(count)",
-            )
-        )
-    )
-
-
 def _coincidences(carts: DataFrame, orders: DataFrame) -> DataFrame:
     """Each cart with every order of the checkout time after it, weighted by how soon that came.
 

@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillstream.ingest import queries as ingest
+from tillstream.learning import automation, demand, visitors
 from tillstream.learning import customers as customer_models
-from tillstream.learning import demand, visitors
 from tillstream.maintenance import queries as maintenance
 from tillstream.plans import audits, customers, estimates, monitors, orders, products, sessions, stock
 from tillstream.streaming import queries as streaming
@@ -29,6 +29,7 @@ _MODULES = (
     customer_models,
     demand,
     visitors,
+    automation,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import in_utc, literal
-from tillstream.model import BRIDGE, INVENTORY, ITEM, ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, Table, ddl
+from tillstream.model import ACTIVITY_COLUMNS, BRIDGE, INVENTORY, ITEM, ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, Table, ddl
 from tillstream.period import midnight
 from tillstream.sources.messages import read_topic, spread
 from tillstream.sources.warehouse import Warehouse
@@ -34,6 +34,10 @@ class Tables:
     def _export(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._export_path(name))
 
+    def _optional_export(self, name: str, schema: str) -> DataFrame:
+        is_there = self.snapshot.log.folder.exists(f"{name}.parquet")
+        return self.spark.read.schema(schema).parquet(*([self._export_path(name)] if is_there else []))
+
     def read(self, table: Table, first_day: date | None = None, before: date | None = None) -> DataFrame:
         """A table, or its rows from `first_day` up to but excluding `before`. A warehouse opens only those days."""
         if self.snapshot.version:
@@ -83,6 +87,17 @@ class Tables:
         """The feed of user and customer pairs that wait to enter the bridge."""
         return self._export("user_customer_link", "user_id string, customer_id string, linked_at timestamp")
 
+    @property
+    def challenged_activity(self) -> DataFrame:
+        """The activity that the site's gate kept apart as suspect; empty if the folder has none."""
+        columns = {name: USER_ACTIVITY.columns[name] for name in ACTIVITY_COLUMNS}
+        return self._optional_export("challenged_activity", ddl(columns))
+
+    @property
+    def reviews(self) -> DataFrame:
+        """Staff opinions on whether a script used an account; empty if the folder has none."""
+        return self._optional_export("user_review", "user_id string, verdict string")
+
     @property
     def archive_objects(self) -> DataFrame:
         return self._export("archive_object", "path string, written_at timestamp, content string")
