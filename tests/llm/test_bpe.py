@@ -41,7 +41,9 @@ def test_every_code_point_is_split_off_as_the_library_does():
     points = [*map(chr, range(0xD800)), *map(chr, range(0xE000, 0x110000))]
     for follower in "a1!":
         texts = [point + follower for point in points]
-        assert [len(CODEC._pre_tokens(text)) == 1 for text in texts] == [library.encode_ordinary(text)[-1] > 255 for text in texts]
+        assert [len(CODEC._pre_tokens(text)) == 1 for text in texts] == [
+            library.encode_ordinary(text)[-1] > 255 for text in texts
+        ]
     assert CODEC.encode(pa.array(["\u088f's"])).to_pylist() == [LIBRARY.encode_ordinary("\u088f's")]
 
 

@@ -136,10 +136,14 @@ def test_the_bootstrap_runs_to_the_fixed_point_of_a_plain_one(spark):
     steps += [[f"55{step}-{number:04d}" for number in range(3 ** (6 - step))] for step in range(1, 5)]
     cues = ["Hotline", "dial", "ring", "Durchwahl" * 8]
     texts = [f"{cue}: {value} now" for step, cue in enumerate(cues) for value in steps[step] + steps[step + 1]]
-    texts += ["invoice 559-0000 is due", *(f"write to é{number}@intranet, x{number}@mail.example" for number in range(9))]
+    texts += [
+        "invoice 559-0000 is due", *(f"write to é{number}@intranet, x{number}@mail.example" for number in range(9))
+    ]
     expected, passes = bootstrapped_plainly(texts, 60)
     rows = by_id(find_personal_data(numbered(spark, texts), min_confidence=0.6))
-    found = [[tuple(span.values()) for span in rows[doc_id]["pii"] if span["score"] < 1] for doc_id in range(len(texts))]
+    found = [
+        [tuple(span.values()) for span in rows[doc_id]["pii"] if span["score"] < 1] for doc_id in range(len(texts))
+    ]
     assert found == expected and passes > 4 and found[texts.index(f"{cues[3]}: {steps[4][0]} now")]
 
 

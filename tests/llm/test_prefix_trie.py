@@ -10,6 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, trie_by_brute_force
 from tillstream.llm import prefix_trie
 from tillstream.llm.prefix_trie import build_trie
 
+pytestmark = pytest.mark.side_by_side
+
 TURNS = "conv_id long, turn long, role string, text string"
 
 
@@ -29,11 +31,12 @@ def branching(count, seed):
     }
 
 
-@pytest.mark.side_by_side
 @pytest.mark.parametrize("shards", [1, 7, 200, 5000])
 def test_any_number_of_shards_gives_the_same_trie(spark, shards):
     conversations = branching(1200, shards)
-    assert rows_of(trie_of(spark, conversations, shards=shards).with_end_digests()) == trie_by_brute_force(conversations)
+    assert rows_of(
+        trie_of(spark, conversations, shards=shards).with_end_digests()
+    ) == trie_by_brute_force(conversations)
 
 
 def test_shortened_splitters_give_the_same_trie(spark, monkeypatch):

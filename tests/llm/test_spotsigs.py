@@ -79,7 +79,9 @@ def test_groups_match_a_comparison_of_all_pairs(spark, percent):
 def test_the_sample_is_grouped_as_by_all_pairs(spark, sample_dir):
     texts, votes = sample_texts(sample_dir), Counter()
     for text in texts.values():
-        votes.update(word for word, repeats in Counter(regex.findall(r"\p{L}+", text.lower())).most_common(3) if repeats > 3)
+        votes.update(
+            word for word, repeats in Counter(regex.findall(r"\p{L}+", text.lower())).most_common(3) if repeats > 3
+        )
     anchors = {*ANCHORS, *sorted(votes, key=lambda word: (-votes[word], word))[:200]}
     expected = least_connected({doc_id: chains(text, anchors=anchors) for doc_id, text in texts.items()}, 80)
     assert rows_of(same_prose_groups(spark, sample_dir)) == sorted(expected.items())
@@ -112,10 +114,14 @@ def test_comparisons_equal_those_of_the_chains(spark):
 def test_a_rare_language_gets_anchors_of_its_own(spark):
     # Made-up words in Cyrillic letters, between Russian particles.
     cyrillic = str.maketrans("bcdfghklmnprstvaeiou", "бцдфгхклмнпрстваеиоу")
-    words = [word.translate(cyrillic) if place % 3 else "ив"[place % 2] for place, word in enumerate(invented_words(360, 1))]
+    words = [
+        word.translate(cyrillic) if place % 3 else "ив"[place % 2] for place, word in enumerate(invented_words(360, 1))
+    ]
     anchors = learn_anchors(numbered(spark, [*variants(), " ".join(words)]), count=20)
     assert {"и", "в"} <= set(anchors) and learn_anchors(numbered(spark, [])) == tuple(sorted(set(ANCHORS)))
-    texts = spark.createDataFrame([(1, " ".join(words), " ".join(words[5:]) + "!", "")], ["doc_id", "text", "edited", "next_text"])
+    texts = spark.createDataFrame(
+        [(1, " ".join(words), " ".join(words[5:]) + "!", "")], ["doc_id", "text", "edited", "next_text"]
+    )
     assert compare_fingerprints(texts, anchors).first().near_edited > 0.95
 
 

@@ -80,7 +80,9 @@ def test_scores_equal_those_of_plain_python(spark):
         return [features[stem][1] for stem in stems if stem in features]
 
     expected = [chance_of_toxic(map(weights_in, re.split(r"\n|[.!?] ", text.lower())), -5.0, 0.02) for text in texts]
-    assert [row[1] for row in rows_of(score_toxicity(numbered(spark, texts), model), "doc_id", "score")] == pytest.approx(expected)
+    assert [
+        row[1] for row in rows_of(score_toxicity(numbered(spark, texts), model), "doc_id", "score")
+    ] == pytest.approx(expected)
 
 
 def test_the_gradient_is_that_of_the_plain_likelihood():
@@ -90,7 +92,9 @@ def test_the_gradient_is_that_of_the_plain_likelihood():
     examples = toxicity._Examples(np.array(labels), np.array([doc for doc, _ in sentences]), *places.T)
 
     def loss(point):
-        chances = (chance_of_toxic([list(point[own]) for own in doc], toxicity._BIAS, math.exp(point[-1])) for doc in docs)
+        chances = (
+            chance_of_toxic([list(point[own]) for own in doc], toxicity._BIAS, math.exp(point[-1])) for doc in docs
+        )
         return -sum(math.log(chance if label else 1 - chance) for chance, label in zip(chances, labels, strict=True))
 
     point = np.array([3.0, 4.5, 7.0, 0.5, -3.0])
@@ -99,7 +103,9 @@ def test_the_gradient_is_that_of_the_plain_likelihood():
 
 
 def test_no_insult_is_dropped_however_many_there_are(spark):
-    chance, insults, vocabulary = random.Random(8), [f"z{word}" for word in invented_words(4000, 8)], invented_words(99, 9)
+    chance, insults, vocabulary = random.Random(8), [
+        f"z{word}" for word in invented_words(4000, 8)
+    ], invented_words(99, 9)
     said = [insult for _ in range(12) for insult in chance.sample(insults, len(insults))]
     texts = [" ".join(f"{insult} {chance.choice(vocabulary)}." for insult in said[start::600]) for start in range(600)]
     texts += [" ".join(chance.choices(vocabulary, k=80)) for _ in range(3000)]

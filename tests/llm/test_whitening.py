@@ -15,6 +15,8 @@ from tillstream.llm.bidiagonal import bidiagonalize, right_vectors, squared_sing
 from tillstream.llm.queries import whitened_embeddings
 from tillstream.llm.whitening import fit_whitening, identity_error, whiten
 
+pytestmark = pytest.mark.side_by_side
+
 UNUSABLE = [None, [], [1.0, None, 3.0], [math.nan, 0.0, 0.0], [0.0, -math.inf, 0.0]]
 
 
@@ -71,7 +73,9 @@ def test_tiny_singular_values_keep_all_their_digits():
 
 
 def vectors_of(spark, vectors):
-    return spark.createDataFrame(pa.table({"id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float64()))}))
+    return spark.createDataFrame(
+        pa.table({"id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float64()))})
+    )
 
 
 def test_small_components_survive_a_far_mean_and_a_tree_of_tasks(spark, monkeypatch):
@@ -89,7 +93,9 @@ def test_small_components_survive_a_far_mean_and_a_tree_of_tasks(spark, monkeypa
 
 def test_unusable_vectors_repeated_rows_and_a_clashing_column(spark):
     flat = [[1.0, 0.0, 7.0], [-1.0, 0.0, 7.0], [0.0, 1.0, 7.0], [0.0, -1.0, 7.0]] * 2
-    rows = vectors_of(spark, [*flat, *UNUSABLE, [1.0, 2.0], [0.5] * 50_000]).selectExpr("*", "1 AS whitened", "2 AS vector")
+    rows = vectors_of(
+        spark, [*flat, *UNUSABLE, [1.0, 2.0], [0.5] * 50_000]
+    ).selectExpr("*", "1 AS whitened", "2 AS vector")
     fit = fit_whitening(rows)
     assert (fit.count, fit.sums.tolist()) == (8, [0, 0, 56]) and fit.explained == pytest.approx([0.5, 0.5])
     found = by_id(whiten(rows, fit), "id")
@@ -105,7 +111,9 @@ def test_vectors_that_do_not_vary_have_no_component(spark):
 
 def assert_query_is_right(spark, data_dir):
     given = sorted((row["vec_id"], row["embedding"]) for row in sample_rows(data_dir, "embeddings"))
-    given = [(key, vector) for key, vector in given if vector and all(c is not None and math.isfinite(c) for c in vector)]
+    given = [
+        (key, vector) for key, vector in given if vector and all(c is not None and math.isfinite(c) for c in vector)
+    ]
     fixed = np.array([[math.floor(1024 * c) + 100_000 for c in vector] for _, vector in given])
     centred, count = fixed - fixed.mean(axis=0), len(fixed)
     values, directions = np.linalg.eigh(centred.T @ centred / count)
@@ -134,7 +142,9 @@ def test_the_sample(spark, sample_dir):
 def test_the_query_drops_unusable_rows_and_takes_an_empty_table(spark, tmp_path):
     def export(name, vectors):
         (tmp_path / name).mkdir()
-        columns = {"vec_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+        columns = {
+            "vec_id": pa.array(range(len(vectors)), pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))
+        }
         pq.write_table(pa.table(columns), tmp_path / name / "embeddings.parquet")
         return str(tmp_path / name)
 

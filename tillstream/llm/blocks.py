@@ -47,7 +47,7 @@ class KeyBlocks:
 def with_next(rows: DataFrame, key: str, value: str) -> DataFrame:
     """(key, value, next_<value>) for each row, in a ring by key and then value, with one shuffle of the values.
 
-    A single row is its own next. So is a row without a key, which is not in the ring. The rows that open
+    Values must not be null. A single row is its own next, and so is a row without a key. The rows that open
     a block of keys are also sent to the block before, as guests at its end.
     """
     blocks, own_key, own_value = KeyBlocks(rows.select(key)), F.col("key"), F.col("value")
@@ -56,5 +56,6 @@ def with_next(rows: DataFrame, key: str, value: str) -> DataFrame:
     block = F.pmod(F.col("home") - F.col("guest"), F.lit(max(len(blocks.bounds), 1)))
     # Rows without a key are grouped by their value, which spreads them and makes each its own next.
     in_order = Window.partitionBy(block, F.when(own_key.isNull(), own_value)).orderBy("guest", "key", "value")
-    followed = placed.select("*", F.explode(guest_too).alias("guest")).withColumn("next", F.lead("value").over(in_order))
-    return followed.where("guest = 0").select("key", "value", F.coalesce("next", "value")).toDF(key, value, f"next_{value}")
+    sent = placed.select("*", F.explode(guest_too).alias("guest"))
+    followed = sent.withColumn("next", F.coalesce(F.lead("value").over(in_order), "value"))
+    return followed.where("guest = 0").select("key", "value", "next").toDF(key, value, f"next_{value}")

@@ -44,7 +44,8 @@ def _spelled_out_pattern() -> str:
     def ranges_of(members: str) -> str:
         sieve = tiktoken.Encoding(members, pat_str=members, mergeable_ranks=single_bytes, special_tokens={})
         points = code_points(bytes(sieve.encode_ordinary(everything)).decode())
-        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in np.split(points, np.flatnonzero(np.diff(points) > 1) + 1))
+        stretches = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(rf"\U{stretch[0]:08x}-\U{stretch[-1]:08x}" for stretch in stretches)
 
     letters, numbers, blanks = map(ranges_of, (r"\p{L}", r"\p{N}", r"\s"))
     runs = f" ?[{letters}]+| ?[{numbers}]+| ?[^{blanks}{letters}{numbers}]+|[{blanks}]+(?![^{blanks}])|[{blanks}]+"

@@ -254,7 +254,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, tex
     """
     name, doc_id = unused_name(), F.col("doc_id")
     # Most corpora name each row by its id. Only the others need their texts hashed and sorted.
-    are_named = docs.groupBy("doc_id").agg(F.count("*").alias(name)).where(doc_id.isNull() | (F.col(name) > 1)).isEmpty()
+    are_named = docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty()
     row_id = doc_id if are_named else F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text(text)))
     components = jaccard_components(docs.withColumn("doc_id", row_id), width, percent, text)
     # The ids grow with the corpus. Hashing them by partition spares the texts a sort.

@@ -157,8 +157,8 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, weight: Column | N
 
 def _draw_skeleton(paths: DataFrame, shards: int) -> _Skeleton:
     """At most `shards` - 1 splitters, drawn by a hash of their id."""
-    turns_each = _MOST_SKELETON_NODES // shards
-    lots = paths.select(F.xxhash64("conv_id").alias("lot"), F.substring("path", 1, turns_each * _DIGEST_BYTES), "conv_id")
+    shortened = F.substring("path", 1, _MOST_SKELETON_NODES // shards * _DIGEST_BYTES)
+    lots = paths.select(F.xxhash64("conv_id").alias("lot"), shortened, "conv_id")
     # The filter leaves about twice as many as are wanted, however many tasks there are.
     drawn = lots.where(F.pmod("lot", F.lit(max(paths.count() // (2 * shards), 1))) == 0).orderBy("lot")
     return _Skeleton((bytes(path), conv_id) for _, path, conv_id in drawn.take(shards - 1))
@@ -212,7 +212,8 @@ def build_trie(
     even if they have no turn, and then end at the root. Without any conversation, there is no root either.
 
     `weight` is what a turn costs, such as its number of tokens, and must follow from its role and text. It is
-    the text's code points unless given. The number of `shards` changes no result.
+    the text's code points unless given. The number of `shards` changes no result. A path is sorted as one
+    row, of 24 bytes for each turn however long its text.
     """
     spark = turns.sparkSession
     shards = min(shards or _SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_SHARDS)
@@ -238,4 +239,6 @@ def build_trie(
 
     nodes = with_least_member(union_all([swept.where("place IS NULL"), joints]), "parent_place", "parent_conv_id")
     ends = with_least_member(swept.where("size(ends) > 0"), "place", "conv_id")
-    return PrefixTrie(nodes.select("conv_id", "depth", "parent_conv_id", *_FIGURES), ends.select("conv_id", "depth", "ends"))
+    return PrefixTrie(
+        nodes.select("conv_id", "depth", "parent_conv_id", *_FIGURES), ends.select("conv_id", "depth", "ends")
+    )

@@ -45,8 +45,9 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, repeats = first[repeats >= _LEAST_REPEATS], repeats[repeats >= _LEAST_REPEATS]
             first = first[np.lexsort((first, -repeats, owners[first]))]
             chosen = first[np.arange(len(first)) - np.searchsorted(owners[first], owners[first]) < _VOTES]
-            spelled = (letters_of(words.points[words.starts[word] : words.ends[word]]) for word in chosen)
-            yield pa.record_batch({"word": pa.array([word.tobytes().decode("utf-32-le") for word in spelled], pa.string())})
+            letters = (letters_of(words.points[words.starts[word] : words.ends[word]]) for word in chosen)
+            spelled = [word.tobytes().decode("utf-32-le") for word in letters]
+            yield pa.record_batch({"word": pa.array(spelled, pa.string())})
 
 
 def learn_anchors(docs: DataFrame, count: int = 200, text: str = "text") -> tuple[str, ...]:

@@ -98,7 +98,9 @@ def _as_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.record_batch({"left": left, "right": right})
 
 
-def _each_tile(filled: DataFrame, compute: Callable[[Iterable[tuple], list[str]], Iterable[tuple[int, int]]]) -> DataFrame:
+def _each_tile(
+    filled: DataFrame, compute: Callable[[Iterable[tuple], list[str]], Iterable[tuple[int, int]]]
+) -> DataFrame:
     """(left, right): the pairs of numbers that `compute` gives for each tile of (tile, hint, tokens, ...) rows."""
     names = [name for name in filled.columns if name not in ("tile", "hint", "tokens")]
 
