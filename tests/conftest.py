@@ -28,7 +28,8 @@ def _sinks_in(spark, folder):
 
 def _arguments(case, fixture):
     folder = fixture("tmp_path_factory").mktemp("case")
-    own = {"tmp_path": folder, **_sinks_in(fixture("spark"), folder), **getattr(getattr(case, "callspec", None), "params", {})}
+    parameters = case.callspec.params if hasattr(case, "callspec") else {}
+    own = {"tmp_path": folder, **_sinks_in(fixture("spark"), folder), **parameters}
     return {name: own[name] if name in own else fixture(name) for name in inspect.signature(case.function).parameters}
 
 
@@ -41,10 +42,11 @@ def pytest_pyfunc_call(pyfuncitem):
     if not _is_side_by_side(pyfuncitem):
         return None
     if pyfuncitem not in _OUTCOMES:
-        with ThreadPoolExecutor(6) as pool:
+        with ThreadPoolExecutor(7) as pool:
             for case in filter(_is_side_by_side, pyfuncitem.session.items):
                 if case.module is pyfuncitem.module:
-                    _OUTCOMES[case] = pool.submit(case.function, **_arguments(case, pyfuncitem._request.getfixturevalue))
+                    arguments = _arguments(case, pyfuncitem._request.getfixturevalue)
+                    _OUTCOMES[case] = pool.submit(case.function, **arguments)
     _OUTCOMES[pyfuncitem].result()
     return True
 

@@ -40,7 +40,8 @@ def test_new_tables_are_real_tables_without_files(spark, warehouse, tmp_path):
         assert spark.catalog.getTable(name).tableType == "EXTERNAL"
         assert dict(spark.table(name).dtypes) == table.stored_columns | BOOKKEEPING and spark.table(name).isEmpty()
     statement = spark.sql(f"SHOW CREATE TABLE {namespace}.inventory").first()[0]
-    assert "load_timestamp TIMESTAMP DEFAULT current_timestamp()" in statement and "PARTITIONED BY (event_day" in statement
+    assert "load_timestamp TIMESTAMP DEFAULT current_timestamp()" in statement
+    assert "PARTITIONED BY (event_day" in statement
 
 
 def test_sql_follows_loads_rewrites_and_new_columns(spark, warehouse, awkward_dir):
@@ -125,7 +126,9 @@ def test_a_new_process_gets_the_tables_back_from_their_location(spark, tmp_path)
     add_columns(warehouse, {"order": {"coupon": "string"}})
     loader = Loader(warehouse, tables=["order", "inventory"])
     for day in (1, 2):
-        loader.load(messages(spark, order(coupon=f"day {day}"), stock(timestamp=None)), utc(2025, 4, day), f"load {day}")
+        loader.load(
+            messages(spark, order(coupon=f"day {day}"), stock(timestamp=None)), utc(2025, 4, day), f"load {day}"
+        )
     roll_back(warehouse, utc(2025, 4, 1), utc(2025, 4, 3))
 
     spark.sql("DROP DATABASE returning CASCADE")

@@ -74,7 +74,7 @@ def test_publish_load_look_back_export_and_erase(spark, tmp_path, capsys):
     started = datetime.now(UTC) - timedelta(seconds=1)
     publish(tmp_path / "topic", deliveries(order()))
     run(f"publish {target} --namespace storefront --event-buckets 2")
-    run(f"load --topic {tmp_path}/topic --checkpoint {tmp_path}/checkpoint {target} {archive} --tables order --retries 0")
+    run(f"load --topic {tmp_path}/topic --checkpoint {tmp_path}/state {target} {archive} --tables order --retries 0")
     assert spark.table("storefront.`order`").count() == 1
     assert {row["sink"]: row["row_count"] for row in answer("log batches")} == {"order": 1, "archive": 1}
     assert [row["order_id"] for row in answer(f"changes --table order --after {started.isoformat()}")] == ["o1"]

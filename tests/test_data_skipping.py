@@ -36,6 +36,8 @@ def test_bucketed_tables_are_joined_with_one_scan_each_and_no_shuffle(spark, war
     event = order(order_id="later", items=[line(), line()])
     Loader(warehouse, tables=[table.name for table in tables]).load(messages(spark, event))
     compact(warehouse, [ITEM])
+    with pytest.raises(ValueError, match="buckets cannot be changed"):
+        warehouse.create_tables(with_event_buckets(4))
 
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -90,7 +90,9 @@ def test_a_target_that_was_used_for_something_else_is_refused(spark, warehouse,
 def test_derived_tables_and_the_quarantine_are_erased_and_leftovers_tracked(spark, warehouse, archive, tmp_path):
     own = order(customer_id="secret")
     escaped = json.dumps(order(order_id="o7", customer_id="secret", status=ABSENT)).replace("secret", r"s\u0065cret")
-    rejected = [json.dumps(own)[:-30], str(own), escaped, order(customer_id=ABSENT), activity(user_id="secret", metadata=5)]
+    rejected = [
+        json.dumps(own)[:-30], str(own), escaped, order(customer_id=ABSENT), activity(user_id="secret", metadata=5)
+    ]
     others = [order(order_id="o2", status=ABSENT), b"\xff"]
     Loader(warehouse, tables=["order", "rejects"]).load(messages(spark, *others, own, *rejected))
     merge_links(warehouse, spark.createDataFrame([("secret", "secret")], "user_id string, customer_id string"))

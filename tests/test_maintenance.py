@@ -7,13 +7,13 @@ import pytest
 
 from tests.compare import days_opened, rows_of
 from tests.samples import activity, line, messages, order, stock, utc
-from tillstream.ingest.loader import Loader, with_message
+from tillstream.ingest.loader import BATCH_LOG, Loader, with_message
 from tillstream.ingest.parsing import accepted_events
 from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.history import read_event_range, roll_back, rows_added, rows_as_of
 from tillstream.maintenance.layout import compact, import_tables
 from tillstream.maintenance.queries import table_as_of
-from tillstream.model import INVENTORY, ITEM, LOADED_TABLES, ORDER, USER_ACTIVITY
+from tillstream.model import INVENTORY, ITEM, LOADED_TABLES, ORDER, REJECTS, USER_ACTIVITY
 from tillstream.period import NOW
 from tillstream.plans.orders import rebuild_order_events
 from tillstream.sources.archive import Archive
@@ -105,6 +105,16 @@ def test_a_routine_compaction_rewrites_only_what_has_new_rows(spark, warehouse):
     assert after.read(ITEM).count() == 3
 
 
+def test_the_quarantine_and_the_batch_log_are_compacted_with_all_their_rows(spark, warehouse):
+    for day in (26, 27):
+        Loader(warehouse, tables=[REJECTS.name]).load(messages(spark, "{"), utc(2025, 3, day))
+    compact(warehouse, [REJECTS, BATCH_LOG], loaded_after=utc(2025, 3, 25))
+    stored = warehouse.snapshot()
+    assert [
+        (len(stored.partitions(table)), stored.read(table).count()) for table in (REJECTS, BATCH_LOG)
+    ] == [(1, 2)] * 2
+
+
 def test_a_range_read_opens_only_its_days(tables, warehouse):
     import_tables(warehouse, tables, [USER_ACTIVITY])
     rows = read_event_range(warehouse.snapshot(), USER_ACTIVITY, utc(2025, 3, 24, 1), utc(2025, 3, 26))

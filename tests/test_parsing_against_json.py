@@ -1,4 +1,4 @@
-"""The parser against Python's `json` and the rules in plain Python. All payloads are made up, and most are corrupted."""
+"""The parser against Python's `json` and the rules in plain Python. The payloads are made up and corrupted."""
 
 import json
 import math
@@ -19,8 +19,9 @@ VALUES = r"""
     null true false 0 -0 7 -2.0 2.50 1e2 1E-400 1e999 9223372036854775807 9223372036854775808 -0.0 1e+2
     123456789012345678901234567890123456789012345 NaN Infinity -Infinity +Infinity INF -INF +INF -NaN nan
     01 +1 1. .5 0x1 1e True None undefined 'x' "" "7" "007" "-2.0" "2.5" "1e2" "NaN" "null" "\null" "é😀" "\u00e9\/"
-    "\x41" "\'" "\u12" "-INF" "a\":1.50" "\\" "{" "[1]" "٣" "order" "inventory" "user_activity" "2025-02-28" "2025-02-29"
-    "2025-04-01T23:59:60" "2025-04-01T23:30:00-05:00" "2025-04-01T00:00:00+18:01" "1582-10-10" "2025-04-01Z"
+    "\x41" "\'" "\u12" "-INF" "a\":1.50" "\\" "{" "[1]" "٣" "order" "inventory" "user_activity" "2025-02-28"
+    "2025-02-29" "2025-04-01T23:59:60" "2025-04-01T23:30:00-05:00" "2025-04-01T00:00:00+18:01" "1582-10-10"
+    "2025-04-01Z"
     {} [] [null] [{}] [[]] [1.50,-0] [-INF] {"b":2.0,"a":[1e0]} {"items":[1.0]} {"a":+INF} [1,] {"a"} {"city":1.0}
 """.split()
 SPLINTERS = [

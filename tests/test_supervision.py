@@ -28,7 +28,9 @@ def topic_of(spark, tmp_path, *batches):
 
 def test_failed_sinks_are_retried_and_every_row_is_stored_and_logged_once(spark, tmp_path):
     started = datetime.now(UTC)
-    warehouse, archive = FlakyWarehouse(spark, tmp_path / "warehouse", item=(1, 2)), FlakyArchive(spark, tmp_path / "json")
+    warehouse, archive = FlakyWarehouse(
+        spark, tmp_path / "warehouse", item=(1, 2)
+    ), FlakyArchive(spark, tmp_path / "json")
     Loader(warehouse, archive).run(*topic_of(spark, tmp_path, MIXED, MIXED), backoff=Backoff(first=0.01))
     assert counts(warehouse) == times(2)
     assert_archive_mirrors_tables(archive, warehouse)
@@ -56,7 +58,9 @@ def test_pauses_double_up_to_the_ceiling_and_start_anew_after_a_batch(spark, war
             raise OSError("made-up failure")
 
     messages, checkpoint = topic_of(spark, tmp_path, [stock()], [stock()])
-    supervise(partial(start_stream, messages, warehouse, checkpoint, job, None), warehouse, Backoff(1, 5), pauses.append)
+    supervise(
+        partial(start_stream, messages, warehouse, checkpoint, job, None), warehouse, Backoff(1, 5), pauses.append
+    )
     assert pauses == [1, 2, 4, 5, 1, 2]
     assert Backoff().pause(10**6) == Backoff.ceiling
 
@@ -81,7 +85,9 @@ def test_a_strict_rejection_stops_the_job_at_once(spark, warehouse, tmp_path):
 
 def test_an_unknown_table_stops_the_job_at_once(spark, warehouse, tmp_path):
     messages, checkpoint = topic_of(spark, tmp_path, [stock()])
-    start = partial(start_stream, messages, warehouse, checkpoint, lambda batch, update: update.append("orders", batch), None)
+    start = partial(
+        start_stream, messages, warehouse, checkpoint, lambda batch, update: update.append("orders", batch), None
+    )
     with pytest.raises(ValueError, match="unknown table 'orders'"):
         supervise(start, warehouse)
     assert RunLog(warehouse).failures().count() == 1
@@ -97,7 +103,9 @@ def test_a_running_loader_reports_each_batch_and_ends_quietly_when_stopped(spark
     loader, deadline = Loader(warehouse, tables=["inventory"]), time.monotonic() + 120
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(loader.run, *topic_of(spark, tmp_path, [stock()]), "1 second", Backoff(retries=0))
-        while not (any(tmp_path.glob("warehouse/logs/progress/*.json")) or running.done() or time.monotonic() > deadline):
+        while not (
+            any(tmp_path.glob("warehouse/logs/progress/*.json")) or running.done() or time.monotonic() > deadline
+        ):
             time.sleep(0.2)
         reported = rows_of(batch_log(warehouse), "batch", "row_count", "end_offset")
         for query in spark.streams.active:

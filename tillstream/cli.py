@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.ingest.bridge import merge_links
 from tillstream.ingest.evolution import add_columns
-from tillstream.ingest.loader import ALL_SINKS, Loader, batch_log
+from tillstream.ingest.loader import ALL_SINKS, BATCH_LOG, Loader, batch_log
 from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.erasure import erase_customers, unfinished_erasures
@@ -169,7 +169,8 @@ def _unfinished(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders of the tables that no longer count and may be removed. No job may be writing."""
-    for path in clear_superseded(Warehouse(spark, args.warehouse), (*DECLARED_TABLES, REJECTS, *derived.DERIVED_TABLES)):
+    tables = (*DECLARED_TABLES, REJECTS, BATCH_LOG, *derived.DERIVED_TABLES)
+    for path in clear_superseded(Warehouse(spark, args.warehouse), tables):
         print(path)
 
 
@@ -185,8 +186,8 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the loaded tables without copies, in few clustered files."""
-    tables = [table_named(name, LOADED_TABLES) for name in args.tables]
+    """Rewrite the loaded tables without copies, in few clustered files. `rejects` and `load_batch` can be named too."""
+    tables = [table_named(name, (*LOADED_TABLES, REJECTS, BATCH_LOG)) for name in args.tables]
     days = args.days and [day.isoformat() for day in args.days]
     compact(Warehouse(spark, args.warehouse), tables, days, args.loaded_after)
 
@@ -314,7 +315,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
     command(_import, "data", "warehouse")
     command(_publish, "warehouse", "namespace").add_argument(
-        "--event-buckets", type=int, default=0, help="bucket an order's new tables by event, for joins without a shuffle"
+        "--event-buckets", type=int, default=0, help="bucket an order's tables by event, to join them in place"
     )
     command(_append, "rows", "warehouse", "table")
     command(_export, "customers", "warehouse", "target")

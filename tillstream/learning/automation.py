@@ -52,7 +52,8 @@ def _sittings(events: DataFrame) -> DataFrame:
     The hours keep a crawler's endless session spread over tasks. Evidence from gaps grows with their number.
     """
     sitting = ["user_id", "session_id", "hour"]
-    micros = f"unix_micros(timestamp) - lag(unix_micros(timestamp)) OVER (PARTITION BY {', '.join(sitting)} ORDER BY timestamp)"
+    previous = f"lag(timestamp) OVER (PARTITION BY {', '.join(sitting)} ORDER BY timestamp)"
+    micros = f"unix_micros(timestamp) - unix_micros({previous})"
     figures = {
         "speed": f"({_USUAL_GAP} - avg(gap)) * sqrt(count(gap))",
         "regularity": f"(count(gap) - 1) * greatest(ln({_LEAST_SPREAD} / (stddev(gap) + 0.05)), 0)",
@@ -120,7 +121,9 @@ def score_automation(activity: DataFrame, challenged: DataFrame, reviews: DataFr
     suspects = challenged.where(all_present("user_id")).selectExpr("user_id", "1 AS was_challenged")
     measures = (_daily_habits, _sittings, _login_crowds, _scripted_shares)
     figures = union_all([*(measure(events) for measure in measures), suspects])
-    users = figures.groupBy("user_id").agg(*named(**{name: f"greatest(max({name}), 0)" for name in figures.columns[1:]}))
+    users = figures.groupBy("user_id").agg(
+        *named(**{name: f"greatest(max({name}), 0)" for name in figures.columns[1:]})
+    )
     users = materialize(users)
     shares = {name: f"greatest(({sql} - {free}) / {limit - free}D, 0)" for name, (sql, free, limit) in _SIGNALS.items()}
 
@@ -156,6 +159,6 @@ def flag_automated_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_challenged_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the users that the site's gate kept apart as suspect, so that the shoppers among them can be let through."""
+    """Score the users that the site's gate kept apart as suspect, so that the shoppers can be let through."""
     tables = Tables(spark, data_dir)
     return _scored_users(tables, tables.challenged_activity)

@@ -120,7 +120,8 @@ def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     purchases = materialize(
         ordered_products(orders, tables.items).selectExpr("customer_id", "batch_id AS basket", "product_id AS item")
     )
-    kinds, owned = Kinds(purchases.select("basket", "item")), purchases.select("customer_id", "item").distinct()
+    kinds = Kinds(purchases.select("basket", "item"))
+    owned = materialize(purchases.select("customer_id", "item").distinct())
     depths = owned.groupBy("customer_id").agg(*named(depth=f"count(*) + {count}"))
     owned_kinds = lookup(owned, kinds.items, ["item"]).select("customer_id", "kind").distinct()
     readers = union_all([lookup(owned_kinds, depths, ["customer_id"]), depths])

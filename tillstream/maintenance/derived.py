@@ -333,6 +333,8 @@ def _adjust_summary(update: Update, signed: DataFrame) -> set[str | None]:
     )
     days = days_of(changes, "event_day")
     sums = named(**{name: total(name) for name in ("movements", "net_change", "new_movements")})
-    merged = union_all([update.stored.read(DAILY_MOVEMENTS, days), changes]).groupBy("event_day", "warehouse_id", "reason")
+    merged = union_all(
+        [update.stored.read(DAILY_MOVEMENTS, days), changes]
+    ).groupBy("event_day", "warehouse_id", "reason")
     update.replace(DAILY_MOVEMENTS, merged.agg(*sums).where("movements > 0"), days)
     return days

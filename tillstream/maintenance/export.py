@@ -13,6 +13,10 @@ from tillstream.plans.entities import pairs
 from tillstream.session import in_parallel, materialize
 from tillstream.sources.tables import Tables
 
+_SEARCHED = (ORDER, BRIDGE, ITEM, SHIPPING_ADDRESS, USER_ACTIVITY)
+# A row is offered under each of the two keys of its order, so that one scan and one join serve both.
+_EITHER_KEY = "posexplode(array(order_id, batch_id)) AS (_key_kind, _key)"
+
 
 def customer_records(source: Tables, customers: DataFrame) -> dict[Table, DataFrame]:
     """For each table, the distinct whole rows that belong to the customers, with the `owner` that they belong to.
@@ -21,22 +25,22 @@ def customer_records(source: Tables, customers: DataFrame) -> dict[Table, DataFr
     or the order_id of such a header; and the activity of users who are paired with nobody else, so that a
     shared account stays private. Each step looks rows up by the keys that the step before has found.
     """
-    tables = {table.name: source.snapshot.widened(table) for table in (ORDER, BRIDGE, ITEM, SHIPPING_ADDRESS, USER_ACTIVITY)}
+    tables = {table.name: source.snapshot.widened(table) for table in _SEARCHED}
     rows = {name: source.read(table) for name, table in tables.items()}
     customers = materialize(customers.select("customer_id").distinct())
 
     def naming_them(table: Table) -> DataFrame:
-        return materialize(rows_matching(rows[table.name], customers).distinct().selectExpr("*", "customer_id AS owner"))
+        return materialize(
+            rows_matching(rows[table.name], customers).distinct().selectExpr("*", "customer_id AS owner")
+        )
 
     def of_orders() -> dict[str, DataFrame]:
         headers, found = naming_them(ORDER), {}
         is_near = could_match(headers.select("order_id")) | could_match(headers.select("batch_id"))
-        # A row is offered under each of its two keys, so that one scan and one join serve both.
-        either_key = "inline(array(struct(true AS _by_order, order_id AS _key), struct(false AS _by_order, batch_id AS _key)))"
-        owners = headers.selectExpr(either_key, "owner").distinct()
+        owners = headers.selectExpr(_EITHER_KEY, "owner").distinct()
         for name in (ITEM.name, SHIPPING_ADDRESS.name):
-            offered = rows[name].where(is_near).selectExpr("*", either_key)
-            found[name] = offered.join(owners, ["_by_order", "_key"]).drop("_by_order", "_key").distinct()
+            offered = rows[name].where(is_near).selectExpr("*", _EITHER_KEY)
+            found[name] = offered.join(owners, ["_key_kind", "_key"]).drop("_key_kind", "_key").distinct()
         return {ORDER.name: headers, **found}
 
     def of_users() -> dict[str, DataFrame]:

@@ -33,20 +33,24 @@ def describe_tables(spark: SparkSession, namespace: str, tables: Iterable[Table]
     """Each column that SQL shows under the tables' names, with its type, its table's rows and its non-null values."""
 
     def described(table: Table) -> DataFrame:
-        rows = spark.table(f"`{namespace}`.`{table.name}`").drop(*BOOKKEEPING, *table.stored_columns.keys() - table.columns)
-        columns = (
-            f"struct('{name}' AS column_name, '{kind}' AS data_type, count(*) AS row_count, count(`{name}`) AS non_null)"
-            for name, kind in rows.dtypes
-        )
-        return rows.selectExpr(f"array({', '.join(columns)}) AS columns").selectExpr(
-            f"'{table.name}' AS table_name", "inline(columns)"
+        derived_day = table.stored_columns.keys() - table.columns
+        rows = spark.table(f"`{namespace}`.`{table.name}`").drop(*BOOKKEEPING, *derived_day)
+        figures = (
+            f"struct('{table.name}', '{name}', '{kind}', count(*), count(`{name}`))" for name, kind in rows.dtypes
         )
+        columns = rows.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline(figures)")
+        return columns.toDF("table_name", "column_name", "data_type", "row_count", "non_null")
 
     return union_all(map(described, tables))
 
 
 def without_copies(table: Table, rows: DataFrame) -> DataFrame:
-    """Drop what retried writes repeated and, for stock and activity, the later loads of a resent event."""
+    """Drop what retried writes repeated and, for stock and activity, the later loads of a resent event.
+
+    In other tables than the five loaded ones, such as the quarantine and the batch log, every row counts.
+    """
+    if table.name not in ROW_IDENTITY:
+        return rows
     same, order = _RESENT.get(table.name, ([ROW_IDENTITY[table.name]], ()))
     return first_row(rows.select(*table.columns), same, order)
 
@@ -65,7 +69,7 @@ def compact(
     with warehouse.update() as update:
         for table in map(update.stored.widened, tables):
             partitions = set(update.stored.partitions(table, days))
-            if loaded_after:
+            if loaded_after and "load_timestamp" in table.columns:
                 partitions &= set(_partitions_with_new_copies(update.stored, table, loaded_after))
             if partitions:
                 rows = update.stored.read_partitions(table, partitions)

@@ -111,13 +111,15 @@ def bucketed_order_events(spark: SparkSession, data_dir: str, buckets: int | Non
 
 
 def shared_session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the activity, and look up by session all rows of the sessions that several users share, as a hijack does."""
+    """Store the activity, and look up all rows of the sessions that several users share, as after a hijack."""
     with _scratch_copy(Tables(spark, data_dir), [USER_ACTIVITY]) as warehouse:
         activity = warehouse.read(USER_ACTIVITY)
         sessions = activity.where("session_id != ''").groupBy("session_id")
         shared = sessions.agg(*named(is_shared="min(user_id) != max(user_id)")).where("is_shared").select("session_id")
         found = rows_matching(activity, materialize(shared))
-        return materialize(found.select("session_id", "user_id", "timestamp", "activity_type", "ip_address", USER_ACTIVITY.key))
+        return materialize(
+            found.select("session_id", "user_id", "timestamp", "activity_type", "ip_address", USER_ACTIVITY.key)
+        )
 
 
 def serve_warehouse_sql(
@@ -327,7 +329,8 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_customer_data(spark: SparkSession, data_dir: str, status: str = "cancelled") -> DataFrame:
     """Erase from a copy the customers who have an order event with a status, and count what is matched and left."""
     source = Tables(spark, data_dir)
-    customers, archive = source.headers.where(f"status = {literal(status)}"), Archive(spark, scratch_folder(spark, "archive"))
+    customers = source.headers.where(f"status = {literal(status)}")
+    archive = Archive(spark, scratch_folder(spark, "archive"))
     with _scratch_copy(source, PERSONAL_TABLES) as warehouse:
         erase_customers(warehouse, customers, spread(source.archive_objects), archive)
         return materialize(_matched_and_left(source, customers, warehouse, archive))
@@ -428,7 +431,7 @@ def refresh_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 def resync_derived_tables(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 3, 26, tzinfo=UTC), now: datetime = NOW
 ) -> DataFrame:
-    """Derive the current orders and the stock summary from a copy, roll it back, refresh them, and compare their totals."""
+    """Derive current orders and the stock summary from a copy, roll it back, refresh them, and compare totals."""
     measures = {
         derived.CURRENT_ORDERS: named(day="order_date", label="status", count="1L", total="total_amount"),
         derived.DAILY_MOVEMENTS: named(day="event_day", label="reason", count="movements", total="double(net_change)"),

@@ -8,7 +8,7 @@ for recent loads opens no older file. Files that no partition points to do not c
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 from itertools import groupby, islice
 
@@ -118,13 +118,20 @@ class Namespace:
     def declaration(self, table: Table) -> Table:
         """A table with the columns, types and buckets that the catalog has for it, and any further ones of its own."""
         hidden = [*BOOKKEEPING, table.day_from and table.day_column]
-        declared = {name: kind for name, kind in self.spark.table(self.qualified(table.name)).dtypes if name not in hidden}
+        shown = self.spark.table(self.qualified(table.name)).dtypes
+        declared = {name: kind for name, kind in shown if name not in hidden}
         buckets = int(self._properties(table.name)["buckets"]) if BUCKET_COLUMN in declared else 0
         is_same = declared.items() <= table.columns.items() and buckets == table.buckets
         return table if is_same else replace(table, columns=table.columns | declared, buckets=buckets)
 
-    def partitions(self, table_name: str) -> list[str]:
-        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.qualified(table_name)}").collect()]
+    def partitions(self, table: Table, days: Collection[str | None] | None = None) -> list[str]:
+        """The partitions of a table, or of some of its days. Other days are not listed."""
+        if days is None or not table.day_column:
+            specs = [""] if days is None or None in days else []
+        else:
+            specs = [_spec(f"{table.day_column}={day or NULL_PARTITION}") for day in days]
+        listings = (self.spark.sql(f"SHOW PARTITIONS {self.qualified(table.name)} {spec}") for spec in specs)
+        return [name for listing in listings for (name,) in listing.collect()]
 
     def change_partitions(self, changes: Iterable[PartitionChange]) -> None:
         """Add and drop partitions, many to a statement. Doing it again changes nothing, and no file is removed."""

@@ -28,7 +28,9 @@ def conformed(rows: DataFrame, declared: Table, required: Table) -> DataFrame:
     if faults:
         raise SchemaMismatchError(f"table {declared.name} {' and '.join(faults)}")
     defaults = {name: "current_timestamp()" if name == "load_timestamp" else "NULL" for name in declared.columns}
-    rows = rows.selectExpr(*(f"`{name}`" if name in given else f"{value} AS `{name}`" for name, value in defaults.items()))
+    rows = rows.selectExpr(
+        *(f"`{name}`" if name in given else f"{value} AS `{name}`" for name, value in defaults.items())
+    )
     try:
         rows = rows.to(StructType.fromDDL(ddl(declared.columns)))
     except AnalysisException as error:
@@ -59,7 +61,9 @@ def write_layout(table: Table, rows: DataFrame, path: str, namespace: str | None
     written = Observation()
     # A sorted file's bounds rule out values of its first key only. Adaptive filters are as large as their values need.
     filters = {f"parquet.bloom.filter.enabled#{name}": True for name in table.bloom_filters}
-    writer = rows.observe(written, *named(days=pairs)).write.format("parquet").partitionBy(*filter(None, [table.day_column]))
+    writer = rows.observe(written, *named(days=pairs)).write.format("parquet").partitionBy(
+        *filter(None, [table.day_column])
+    )
     writer = writer.options(**filters, path=path).option("parquet.bloom.filter.adaptive.enabled", True)
     if table.buckets:
         staging = f"`{namespace}`.staging_{uuid.uuid4().hex}"

@@ -7,7 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import in_utc, literal
-from tillstream.model import ACTIVITY_COLUMNS, BRIDGE, INVENTORY, ITEM, ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, Table, ddl
+from tillstream.model import (
+    ACTIVITY_COLUMNS,
+    BRIDGE,
+    INVENTORY,
+    ITEM,
+    ORDER,
+    SHIPPING_ADDRESS,
+    USER_ACTIVITY,
+    Table,
+    ddl,
+)
 from tillstream.period import midnight
 from tillstream.sources.messages import read_topic, spread
 from tillstream.sources.warehouse import Warehouse

@@ -98,17 +98,26 @@ class Snapshot:
         return self.marks.get(f"rewrote {table_name}")
 
     def widened(self, table: Table) -> Table:
-        """A table as it is declared here, with the columns that it has gained. A rewrite must use this, to lose none."""
+        """A table as it is declared here, with the columns that it has gained. Rewrites use this, to lose none."""
         return self.namespace.declaration(table) if self.last_change(table) else table
 
+    def _catalog_table(self, table: Table) -> DataFrame:
+        if self.last_change(table):
+            return self.log.spark.table(self.namespace.qualified(table.name))
+        return self.log.spark.sql("SELECT NULL WHERE false").select()
+
+    def lacks(self, table: Table) -> bool:
+        """Whether the catalog lacks a table or any of its columns."""
+        return not table.columns.keys() <= set(self._catalog_table(table).columns)
+
     def scan(self, table: Table, days: Days | None = None, since: int = 0) -> DataFrame:
         """As `read`, with the partitions' bookkeeping columns."""
         self.tables_read.add(table.name)
-        spark = self.log.spark
-        is_there = self.last_change(table)
-        rows = spark.table(self.namespace.qualified(table.name)) if is_there else spark.sql("SELECT 1 WHERE false")
+        rows = self._catalog_table(table)
         known, columns = rows.columns, {**table.stored_columns, **BOOKKEEPING}
-        rows = rows.selectExpr(*(f"`{n}`" if n in known else f"CAST(NULL AS {kind}) AS `{n}`" for n, kind in columns.items()))
+        rows = rows.selectExpr(
+            *(f"`{name}`" if name in known else f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        )
         # Spark measures a table only when it prunes partitions, so there is always a condition on them.
         rows = rows.where(f"commit_id > {since}" + (f" AND commit_id <= {self.version}" if self.pinned else ""))
         return rows if days is None else rows.where(_is_on(table, days))
@@ -120,12 +129,8 @@ class Snapshot:
 
     def partitions(self, table: Table, days: Days | None = None) -> list[str]:
         self.tables_read.add(table.name)
-        listed = self.namespace.partitions(table.name) if self.last_change(table) else []
-        return [
-            partition
-            for partition in listed
-            if (days is None or partition_day(partition) in days) and partition_commit(partition) <= self.version
-        ]
+        listed = self.namespace.partitions(table, days) if self.last_change(table) else []
+        return [partition for partition in listed if partition_commit(partition) <= self.version]
 
     def partitions_with(self, table: Table, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The partitions that hold at least one of the scanned rows that `select` keeps."""
@@ -170,7 +175,9 @@ class Update:
 
     def create(self, table: Table) -> None:
         """Add a table without rows if it is missing, or else the columns that it lacks. Stored rows read null there."""
-        if _is_news(self.stored, table):
+        if table.buckets and table.buckets != self.stored.widened(table).buckets:
+            raise ValueError(f"table {table.name} exists, and its buckets cannot be changed")
+        if self.stored.lacks(table):
             self.created[table.name] = table
 
     def append(self, table: Table | str, rows: DataFrame) -> None:
@@ -201,13 +208,6 @@ class Update:
             rows.unpersist()
 
 
-def _is_news(stored: Snapshot, table: Table) -> bool:
-    """Whether the catalog lacks a table or any of its columns."""
-    if not stored.last_change(table):
-        return True
-    return not table.columns.keys() <= set(stored.log.spark.table(stored.namespace.qualified(table.name)).columns)
-
-
 class Warehouse:
     """The tables below one root folder. Each is created from its declaration by its first write.
 
@@ -305,7 +305,7 @@ class Warehouse:
                 for name, (table, _, drops) in update.writes.items():
                     changes += _additions(table, written[name], version)
                     changes += [(name, partition, None) for partition in sorted(drops)]
-                declared = [latest.widened(table) for table in tables.values() if _is_news(latest, table)]
+                declared = [latest.widened(table) for table in tables.values() if latest.lacks(table)]
                 if self.log.append(marks, declared, changes):
                     return
 

@@ -14,7 +14,6 @@ from tillstream.operators.incremental import KeyedTable, add_unseen
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import movements
-from tillstream.sources.catalog import partition_day
 from tillstream.sources.warehouse import Load, Update, Warehouse, days_of
 from tillstream.streaming.jobs import LiveJob
 from tillstream.streaming.microbatch import OnFailure
@@ -114,7 +113,7 @@ class LowStockAlerts(StockLevels):
         first_day = earliest.agg(*named(day="string(to_date(min(publish_time)))")).first().day
         if first_day is None:
             return
-        days = {day for day in map(partition_day, update.stored.partitions(STOCK_CHANGES.table)) if day >= first_day}
+        days = days_of(update.stored.read(STOCK_CHANGES.table).where(f"day >= DATE '{first_day}'"), "day")
         stored = update.keep(STOCK_CHANGES.find(update, earliest, days))
         displaced = earliest.where("displaced IS NOT NULL").select(*_PLACE, "displaced.*")
         changes = union_all([stored.join(displaced, key, "left_anti"), earliest.select(*key, "quantity_change")])

@@ -98,7 +98,7 @@ class RunLog(StreamingQueryListener):
         return self._read(_FAILURES, f"{columns}, in_a_row int, pause_seconds double")
 
     def progress(self) -> DataFrame:
-        """(source, batch, seconds, end_offset). A batch is missing if its process ended before Spark had reported it."""
+        """(source, batch, seconds, end_offset). A batch is missing if its process ended before Spark reported it."""
         columns = "id string, batchId bigint, batchDuration bigint, sources array<struct<endOffset: string>>"
         return self._read(_PROGRESS, columns).selectExpr(
             "id AS source", "batchId AS batch", "batchDuration / 1000 AS seconds", "sources[0].endOffset AS end_offset"
