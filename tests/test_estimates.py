@@ -11,8 +11,6 @@ from tests.compare import duck, rows_of
 from tests.samples import utc, write_export
 from tillstream.plans.estimates import approx_active_users, approx_audience_overlap, approx_hot_keys, approx_load_lag
 
-pytestmark = pytest.mark.side_by_side
-
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
