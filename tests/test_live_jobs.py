@@ -86,11 +86,12 @@ def test_tidying_gathers_the_state_and_changes_no_result(warehouse, tmp_path):
     assert len(warehouse.snapshot().partitions(SEEN_MESSAGES)) == 1
 
 
-def rows_written(job, batch, root):
-    before = set(root.rglob("*.parquet"))
-    with job.warehouse.update() as update:
-        job.apply(batch, update)
-    return sum(pq.ParquetFile(path).metadata.num_rows for path in set(root.rglob("*.parquet")) - before)
+def rows_written(job, batch, folder):
+    tables = folder / "warehouse"
+    before = set(tables.rglob("*.parquet"))
+    publish(folder / "topic", batch)
+    catch_up(job, folder)
+    return sum(pq.ParquetFile(path).metadata.num_rows for path in set(tables.rglob("*.parquet")) - before)
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
@@ -106,12 +107,10 @@ def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, warehouse
 
     job_type, table = LIVE_JOBS[name]
     links = [{"user_id": f"u{number}", "customer_id": f"c{number}"} for number in range(300)]
-    job = job_type(warehouse, *([spark.createDataFrame(arrow_table("user_customer_bridge", links))] if table else []))
-    assert rows_written(
-        job, messages(spark, *(event for number in range(1, 300) for event in events(number))), tmp_path
-    ) > 200
-    batch = spark.createDataFrame(arrow_table("topic_message", deliveries(*events(0), first_id=5000)))
-    assert 0 < rows_written(job, batch.drop("ordering_key"), tmp_path) <= 8
+    history = links if table == "user_customer_bridge" else []
+    job = job_type(warehouse, *([spark.createDataFrame(arrow_table(table, history))] if table else []))
+    assert rows_written(job, deliveries(*(event for number in range(1, 300) for event in events(number))), tmp_path) > 200
+    assert 0 < rows_written(job, deliveries(*events(0), first_id=5000), tmp_path) <= 8
 
 
 def test_an_amount_that_is_no_money_is_set_aside_until_it_is_corrected(warehouse, tmp_path):

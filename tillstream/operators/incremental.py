@@ -61,9 +61,12 @@ class KeyedTable:
     def read(self, stored: Snapshot, days: Days | None = None) -> DataFrame:
         return self._current(stored.read(self.table, days))
 
-    def find(self, update: Update, probes: DataFrame, days: Days | None = None) -> DataFrame:
-        """The current rows that agree with one of the probes in the `found_by` columns."""
-        revisions = update.stored.read(self.table, days)
+    def find(self, update: Update, probes: DataFrame, days: Days | None = None, where: str = "true") -> DataFrame:
+        """The current rows that agree with one of the probes in the `found_by` columns.
+
+        `where` narrows the scan down further, and may name only the keys and the day.
+        """
+        revisions = update.stored.read(self.table, days).where(where)
         if update.stored.last_change(self.table):
             probes = probes.select(*self.found_by).distinct()
             buckets = [bucket for (bucket,) in probes.selectExpr(self._bucket).distinct().collect()]

@@ -1,7 +1,8 @@
 """Jobs that keep tables up to date from the stream of messages.
 
 None of them may drop an event for being late, and clocks that run years ahead must not push others
-out, so none uses a watermark. Without one, Spark's state store could never let anything go. The jobs
-keep their state in warehouse tables instead, and commit it together with their results. A micro-batch
-looks up the keys and days that it touches, and appends the rows that change; it rewrites nothing.
+out, so none uses a watermark. Where a key belongs to a day, as an hour or a visit does, the state is in
+warehouse tables, and a micro-batch looks up the days that it touches. An order or a product can change
+at any time, so those are followed in Spark's state store, on disk, where a batch fetches just its keys.
+Either way a batch appends the rows that change, and rewrites nothing.
 """

@@ -49,3 +49,21 @@ class LiveJob(ABC):
                     update.replace(table, update.stored.read(table, days), days)
                 elif days:
                     state.tidy(update, days)
+
+
+class StatefulJob(LiveJob):
+    """A job that keeps what it knows of each key in Spark's state store, so that a batch fetches only its own keys.
+
+    `apply` gets the rows that `fold` updates, in place of messages. The state lies in the checkpoint, so keep
+    that with the warehouse: any other raises `CheckpointMismatchError`.
+    """
+
+    def start(
+        self, messages: DataFrame, checkpoint: str, interval: str | None = None, on_failure: OnFailure | None = None
+    ) -> StreamingQuery:
+        changes = self.fold(messages.select("message_id", "publish_time", "payload"))
+        return start_stream(changes, self.warehouse, checkpoint, self.apply, interval, on_failure, has_state=True)
+
+    @abstractmethod
+    def fold(self, messages: DataFrame) -> DataFrame:
+        """The stateful part of the streaming plan."""

@@ -9,7 +9,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.sql import literal
 from tillstream.model import Table
+from tillstream.operators.groups import union_all
 from tillstream.operators.incremental import add_unseen
 from tillstream.sources.messages import spread
 from tillstream.sources.warehouse import Load, Update, Warehouse
@@ -22,6 +24,8 @@ SEEN_MESSAGES = Table(
     day_column="publish_day",
     day_from="to_date(publish_time)",
 )
+# The stream whose state store the tables of a warehouse go with.
+FOLLOWED_STREAM = Table("followed_stream", {"query_id": "string"}, cluster_by=("query_id",))
 
 BatchJob = Callable[[DataFrame, Update], None]
 
@@ -39,6 +43,29 @@ class Failure:
 OnFailure = Callable[[Failure], None]
 
 
+class CheckpointMismatchError(ValueError):
+    """The state in a checkpoint is not the one that the tables were made with. Nothing was written."""
+
+
+def _check_in_step(update: Update) -> None:
+    """With another state than theirs, the tables would get some events twice or never."""
+    stored, (query_id, number) = update.stored, update.load
+    last = stored.last_number(query_id)
+    if last not in (number - 1, number) or bool(stored.last_change(FOLLOWED_STREAM)) != (last >= 0):
+        raise CheckpointMismatchError("the checkpoint does not go with these tables; use theirs, or start both anew")
+
+
+def _advance_state(batch: DataFrame, warehouse: Warehouse, update: Update) -> DataFrame:
+    """Run a batch through the state store, which a replayed one needs even if its rows are in the tables already."""
+    _check_in_step(update)
+    if update.load.number == 0:
+        update.append(FOLLOWED_STREAM, warehouse.spark.sql(f"SELECT {literal(update.load.source)} AS query_id"))
+    # The union brings the rows into the warehouse's session. The batch's own has adaptive execution turned off.
+    rows = update.keep(union_all([warehouse.spark.range(0).select(), batch]))
+    rows.count()
+    return rows
+
+
 def start_stream(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -46,6 +73,7 @@ def start_stream(
     job: BatchJob,
     interval: str | None = None,
     on_failure: OnFailure | None = None,
+    has_state: bool = False,
 ) -> StreamingQuery:
     """Call `job(batch, update)` for each micro-batch and commit what it writes.
 
@@ -54,6 +82,9 @@ def start_stream(
     `interval` such as "5 minutes" the stream runs until stopped; without, until it has caught up.
 
     A failed batch ends the query, whose error has only the text of the first cause. `on_failure` is told each.
+
+    A stream that `has_state` hands over the rows that each batch updates, and ties the warehouse to its checkpoint.
+    Its job must write in every batch, if only no rows.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -62,8 +93,10 @@ def start_stream(
         try:
             with warehouse.update(load) as update:
                 failed_sinks = update.failures
+                if has_state:
+                    batch = _advance_state(batch, warehouse, update)
                 if not update.stored.has(load):
-                    job(spread(batch), update)
+                    job(batch if has_state else spread(batch), update)
         except Exception as error:
             for sink, cause in (failed_sinks or {None: error}).items() if on_failure else ():
                 on_failure(Failure(cause, load, sink))
@@ -71,7 +104,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", str(checkpoint))
-    return writer.trigger(**trigger).start()
+    return writer.outputMode("update" if has_state else "append").trigger(**trigger).start()
 
 
 def first_deliveries(update: Update, events: DataFrame) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tillstream.functions.sql import all_present, cents, named
 from tillstream.ingest.parsing import accepted_events
 from tillstream.model import Table
-from tillstream.operators.groups import last_row, union_all
+from tillstream.operators.groups import union_all
 from tillstream.operators.incremental import KeyedTable
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import nearest_linked
+from tillstream.operators.stateful import replacements
 from tillstream.plans.entities import pairs
 from tillstream.sources.warehouse import Update, Warehouse, days_of
-from tillstream.streaming.jobs import LiveJob
+from tillstream.streaming.jobs import LiveJob, StatefulJob
 
 _ORDER = {"order_id": "string"}
 _SENT = {"publish_time": "timestamp", "message_id": "bigint"}
 
-NEWEST_EVENTS = KeyedTable(
-    "newest_order_event",
+ORDERS_SET_ASIDE = KeyedTable(
+    "order_set_aside",
     _ORDER,
     {**_SENT, "status": "string", "order_date": "date", "units": "decimal(38, 0)", "total_amount": "double"},
 )
@@ -29,11 +30,10 @@ ORDER_TOTALS = KeyedTable(
     {"order_date": "date", "status": "string"},
     {"orders": "bigint", "units": "decimal(38, 0)", "amount": "decimal(38, 2)"},
 )
-ORDER_EVENTS = KeyedTable("order_event", {**_ORDER, **_SENT}, {"status": "string"}, found_by=_ORDER)
+ORDER_EVENTS = KeyedTable("order_event", {**_ORDER, **_SENT}, {"status": "string"}, _ORDER, "to_date(publish_time)")
 # The orders that had not shipped by their deadline, as far as is known; it may not have passed yet.
-UNSHIPPED_ORDERS = KeyedTable(
-    "unshipped_order", _ORDER, {"pending_at": "timestamp", "last_status": "string", "resolved_at": "timestamp"}
-)
+UNSHIPPED_ORDERS = KeyedTable("unshipped_order", _ORDER, {"pending_at": "timestamp", "resolved_at": "timestamp"})
+DEADLINE_STATUSES = KeyedTable("deadline_status", _ORDER, {"last_status": "string"})
 # The greatest publish time of each batch.
 TOPIC_CLOCK = Table("topic_clock", {"publish_time": "timestamp"}, cluster_by=("publish_time",))
 PLACED_ORDERS = KeyedTable(
@@ -56,79 +56,97 @@ def _order_events(messages: DataFrame) -> DataFrame:
     return accepted_events(messages, "order").where(all_present("order_id"))
 
 
-class OrderTotals(LiveJob):
+class OrderTotals(StatefulJob):
     """Orders, units and amounts by order date and status. A newer event withdraws what the older added.
 
+    The state store has each order's newest event, so a batch reads only the totals.
+
     An amount too large to be added up as exact money must not stop the stream. Its order counts without
     it, and is listed by `set_aside` until a newer event corrects it.
     """
 
-    TABLES = (NEWEST_EVENTS, ORDER_TOTALS)
+    TABLES = (ORDER_TOTALS, ORDERS_SET_ASIDE)
     IS_TOO_LARGE = "abs(total_amount) >= 1e30"
 
-    def apply(self, messages: DataFrame, update: Update) -> None:
+    def fold(self, messages: DataFrame) -> DataFrame:
         units = "aggregate(items, CAST(0 AS decimal(38, 0)), (units, item) -> units + coalesce(item.quantity, 0))"
         events = _order_events(messages).selectExpr(
             *_ORDER, *_SENT, "status", "order_date", "total_amount", f"{units} AS units"
         )
-        newest = update.keep(last_row(events, [*_ORDER], [*_SENT]))
-        counted = NEWEST_EVENTS.find(update, newest).selectExpr("order_id", "struct(*) AS old")
-        winners = update.keep(
-            newest.join(counted, "order_id", "left").where(
-                "old IS NULL OR (publish_time, message_id) > (old.publish_time, old.message_id)"
-            )
-        )
-        withdrawn = winners.where("old IS NOT NULL").selectExpr("old.*", "-1 AS orders")
-        signed = union_all([winners.selectExpr("*", "1 AS orders"), withdrawn])
+        return replacements(events, "order_id", ["unix_micros(publish_time)", "message_id"])
+
+    def apply(self, replaced: DataFrame, update: Update) -> None:
+        withdrawn = replaced.where("old IS NOT NULL").selectExpr("old.*", "-1 AS orders")
+        signed = union_all([replaced.selectExpr("new.*", "1 AS orders"), withdrawn])
         amount = cents(f"IF({self.IS_TOO_LARGE}, NULL, orders * total_amount)")
         changes = signed.selectExpr("order_date", "status", "orders", "orders * units AS units", f"{amount} AS amount")
         ORDER_TOTALS.accumulate(update, changes, keep="orders > 0")
-        NEWEST_EVENTS.put(update, winners)
+        was_or_is = f"exists(array(old.total_amount, new.total_amount), total_amount -> {self.IS_TOO_LARGE})"
+        ORDERS_SET_ASIDE.put(update, replaced.where(was_or_is).select("new.*"), f"({self.IS_TOO_LARGE}) IS NOT TRUE")
 
     def result(self) -> DataFrame:
         return ORDER_TOTALS.read(self.warehouse.snapshot()).withColumn("units", F.col("units").try_cast("bigint"))
 
     def set_aside(self) -> DataFrame:
         """The newest events of the orders whose amount is not in the totals."""
-        return NEWEST_EVENTS.read(self.warehouse.snapshot()).where(self.IS_TOO_LARGE)
+        return ORDERS_SET_ASIDE.read(self.warehouse.snapshot())
 
 
-class StalledOrders(LiveJob):
+class StalledOrders(StatefulJob):
     """The orders that were neither shipped nor delivered within 72 hours of becoming pending.
 
-    Time is the greatest publish time that the topic has shown. Each batch judges its own orders anew.
+    Time is the greatest publish time that the topic has shown. The state store has each order's milestones and
+    newest event, which are enough to judge it. Only if an event from before its deadline arrives with or
+    after one from beyond are stored events looked up, on the four days at most between the first and the deadline.
     """
 
-    TABLES = (ORDER_EVENTS, UNSHIPPED_ORDERS, TOPIC_CLOCK)
+    TABLES = (ORDER_EVENTS, UNSHIPPED_ORDERS, DEADLINE_STATUSES, TOPIC_CLOCK)
     DEADLINE = "pending_at + INTERVAL 72 HOURS"
-
-    def apply(self, messages: DataFrame, update: Update) -> None:
-        events = update.keep(_order_events(messages).select(*_ORDER, *_SENT, "status").distinct())
-        known = update.keep(union_all([ORDER_EVENTS.find(update, events), events]))
-        unshipped = (
-            known.groupBy("order_id")
-            .agg(
-                *named(
-                    pending_at="min(publish_time) FILTER (WHERE status = 'pending')",
-                    resolved_at="min(publish_time) FILTER (WHERE status IN ('shipped', 'delivered'))",
-                )
-            )
-            .where(f"pending_at IS NOT NULL AND (resolved_at IS NULL OR resolved_at > {self.DEADLINE})")
-        )
-        judged = (
-            lookup(known, unshipped, ["order_id"])
-            .where(f"publish_time <= {self.DEADLINE}")
-            .groupBy("order_id", "pending_at", "resolved_at")
-            .agg(*named(last_status="max(struct(publish_time, message_id, status)).status"))
+    IS_ON_TIME = f"(resolved_at <= {DEADLINE}) IS TRUE"
+    NEWEST = "max(struct(publish_time, message_id, status))"
+
+    def fold(self, messages: DataFrame) -> DataFrame:
+        """Three kinds of rows: the order events, the state of their orders, and the clock."""
+        events = _order_events(messages).select(*_ORDER, *_SENT, "status")
+        milestones = named(
+            pending_at="min(publish_time) FILTER (WHERE status = 'pending')",
+            resolved_at="min(publish_time) FILTER (WHERE status IN ('shipped', 'delivered'))",
+            newest=self.NEWEST,
         )
-        ORDER_EVENTS.put(update, events)
-        UNSHIPPED_ORDERS.swap(update, UNSHIPPED_ORDERS.find(update, events), judged)
-        update.append(TOPIC_CLOCK, messages.agg(*named(publish_time="max(publish_time)")))
+        clock = messages.agg(*named(now="max(publish_time)"))
+        return union_all([events, events.groupBy("order_id").agg(*milestones), clock])
+
+    def apply(self, changes: DataFrame, update: Update) -> None:
+        events = changes.where("message_id IS NOT NULL").select(*_ORDER, *_SENT, "status")
+        orders = changes.where("pending_at IS NOT NULL").select(*_ORDER, "pending_at", "resolved_at", "newest")
+        ORDER_EVENTS.put(update, events.distinct())
+        UNSHIPPED_ORDERS.put(update, orders, self.IS_ON_TIME)
+        DEADLINE_STATUSES.put(update, self._last_statuses(orders, events, update), self.IS_ON_TIME)
+        update.append(TOPIC_CLOCK, changes.where("now IS NOT NULL").selectExpr("now AS publish_time"))
+
+    def _with_last_event(self, orders: DataFrame, events: DataFrame) -> DataFrame:
+        """The orders that have any of these events by their deadline, with the `last` of those."""
+        in_time = lookup(events, orders, ["order_id"]).where(f"publish_time <= {self.DEADLINE}")
+        return in_time.groupBy(*orders.columns).agg(*named(last=self.NEWEST))
+
+    def _last_statuses(self, orders: DataFrame, events: DataFrame, update: Update) -> DataFrame:
+        """The orders whose status at the deadline these events may have changed, with that `last_status`."""
+        touched = update.keep(self._with_last_event(orders, events))
+        is_settled = f"newest.publish_time <= {self.DEADLINE} OR {self.IS_ON_TIME}"
+        settled = touched.where(is_settled).withColumn("last", F.col("newest"))
+        overtaken = touched.where(f"NOT ({is_settled})")
+        spans = f"explode(sequence(date(last.publish_time), date({self.DEADLINE})))"
+        if update.stored.last_change(ORDER_EVENTS.table) and (days := days_of(overtaken, spans)):
+            known = union_all([ORDER_EVENTS.find(update, overtaken, days), overtaken.select("order_id", "last.*")])
+            overtaken = self._with_last_event(overtaken.drop("last"), known)
+        return union_all([settled, overtaken]).withColumn("last_status", F.col("last.status"))
 
     def result(self) -> DataFrame:
         stored = self.warehouse.snapshot()
         now = stored.read(TOPIC_CLOCK).agg(F.max("publish_time")).scalar()
-        return UNSHIPPED_ORDERS.read(stored).where(F.expr(self.DEADLINE) <= now)
+        overdue = UNSHIPPED_ORDERS.read(stored).where(F.expr(self.DEADLINE) <= now)
+        stalled = overdue.join(DEADLINE_STATUSES.read(stored), "order_id")
+        return stalled.select("order_id", "pending_at", "last_status", "resolved_at")
 
 
 class CartToOrder(LiveJob):

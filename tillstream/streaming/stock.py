@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sql import all_present, named, total
 from tillstream.ingest.parsing import accepted_events
-from tillstream.maintenance.derived import COUNTED_MOVEMENTS
 from tillstream.model import EVENT_SHAPES, MOVEMENT_COLUMNS, Table
 from tillstream.operators.groups import first_row, union_all
-from tillstream.operators.incremental import KeyedTable, add_unseen
+from tillstream.operators.incremental import KeyedTable
 from tillstream.operators.joins import lookup
 from tillstream.operators.ordered import minute_slot, running
 from tillstream.plans.entities import movements
-from tillstream.sources.warehouse import Load, Update, Warehouse, days_of
-from tillstream.streaming.jobs import LiveJob
-from tillstream.streaming.microbatch import OnFailure
+from tillstream.sources.files import as_pattern
+from tillstream.sources.warehouse import Load, Update, Warehouse
+from tillstream.streaming.jobs import StatefulJob
 
 _PLACE = {"product_id": "string", "warehouse_id": "string"}
 _SENT = {"publish_time": "timestamp", "message_id": "bigint"}
+_DETAILS = {name: kind for name, kind in EVENT_SHAPES["inventory"].items() if name not in _PLACE}
 
+# The movements of the history, and for each place one more row with their sum and their number.
+OPENING_STOCK = Table(
+    "opening_stock", {**EVENT_SHAPES["inventory"], "opening": "bigint", "old_movements": "bigint"}, tuple(_PLACE)
+)
 STOCK_LEVELS = KeyedTable(
     "stock_level",
     _PLACE,
     {"opening": "bigint", "on_hand": "bigint", "new_movements": "bigint", "last_movement": "timestamp"},
 )
-# Each message that was its movement's earliest when it came. The movements of the history have none.
-EARLIEST_MESSAGES = Table(
-    "earliest_message", {**EVENT_SHAPES["inventory"], **_SENT}, tuple(_PLACE), "event_day", "to_date(timestamp)"
-)
-STOCK_CHANGES = KeyedTable(
-    "stock_change", {**_PLACE, **_SENT}, {"quantity_change": "bigint"}, _PLACE, "to_date(publish_time)"
+# Each new movement under its earliest message.
+STOCK_LEDGER = KeyedTable(
+    "stock_ledger", {**_PLACE, **_SENT}, {**_DETAILS, "balance_after": "bigint"}, _PLACE, "to_date(publish_time)"
 )
 STOCK_ALERTS = KeyedTable(
     "low_stock_alert",
@@ -42,39 +44,50 @@ STOCK_ALERTS = KeyedTable(
 )
 
 
-class StockLevels(LiveJob):
-    """The stock of each product in each warehouse. `inventory` is read at the first start only."""
+def _levels(arrivals: DataFrame) -> DataFrame:
+    """The levels that a batch changes. They are the same whichever copy of a movement is let through."""
+    counted = [*MOVEMENT_COLUMNS, "opening", "old_movements"]
+    levels = named(
+        opening=total("opening"),
+        on_hand=total("quantity_change"),
+        new_movements=total("coalesce(-old_movements, 1)"),
+        last_movement="max(timestamp)",
+    )
+    return arrivals.select(*counted).dropDuplicates(counted).groupBy(*_PLACE).agg(*levels)
+
+
+class StockLevels(StatefulJob):
+    """The stock of each product in each warehouse. `inventory` is read at the first start only.
+
+    The state store has the movements and the levels, so a batch reads no table.
+    """
 
-    TABLES = (COUNTED_MOVEMENTS, STOCK_LEVELS)
+    TABLES = (STOCK_LEVELS,)
 
     def __init__(self, warehouse: Warehouse, inventory: DataFrame):
         super().__init__(warehouse)
         self.inventory = inventory
 
-    def start(
-        self, messages: DataFrame, checkpoint: str, interval: str | None = None, on_failure: OnFailure | None = None
-    ) -> StreamingQuery:
+    def _arrivals(self, messages: DataFrame) -> DataFrame:
+        """The stream of stock events, whose first batch also brings the opening stock, without messages."""
         with self.warehouse.update(Load("opening stock")) as update:
             history = movements(self.inventory)
-            balance = total("quantity_change")
-            levels = named(opening=balance, on_hand=balance, new_movements="0", last_movement="max(timestamp)")
-            self._remember(history, update)
-            STOCK_LEVELS.put(update, history.groupBy(*_PLACE).agg(*levels))
-        return super().start(messages, checkpoint, interval, on_failure)
-
-    def _remember(self, history: DataFrame, update: Update) -> None:
-        update.append(COUNTED_MOVEMENTS, history)
-
-    def apply(self, messages: DataFrame, update: Update) -> None:
-        events = accepted_events(messages, "inventory").select(*MOVEMENT_COLUMNS).distinct()
-        self._book(add_unseen(update, COUNTED_MOVEMENTS, events), update)
-
-    def _book(self, fresh: DataFrame, update: Update) -> DataFrame:
-        """Add movements to the levels, and return the levels of their places."""
-        changes = fresh.selectExpr(
-            *_PLACE, "quantity_change AS on_hand", "1 AS new_movements", "timestamp AS last_movement"
+            sums = history.groupBy(*_PLACE).agg(*named(opening=total("quantity_change"), old_movements="count(*)"))
+            update.append(OPENING_STOCK, union_all([history, sums]))
+        opening = self.warehouse.read(OPENING_STOCK)
+        # One commit wrote it, so it has one folder at most.
+        folders = {unquote(file.rpartition("/")[0]) for file in opening.inputFiles()}
+        reader = self.warehouse.spark.readStream.schema(opening.schema)
+        events = accepted_events(messages, "inventory").select(
+            *MOVEMENT_COLUMNS, *_SENT, *named(opening="bigint(NULL)", old_movements="bigint(NULL)")
         )
-        return STOCK_LEVELS.accumulate(update, changes, last_movement="max")
+        return union_all([events, *(reader.parquet(as_pattern(folder)) for folder in folders)])
+
+    def fold(self, messages: DataFrame) -> DataFrame:
+        return _levels(self._arrivals(messages))
+
+    def apply(self, levels: DataFrame, update: Update) -> None:
+        STOCK_LEVELS.put(update, levels)
 
     def result(self) -> DataFrame:
         return STOCK_LEVELS.read(self.warehouse.snapshot())
@@ -84,53 +97,50 @@ class LowStockAlerts(StockLevels):
     """An alert for each event that takes a place's stock below five units.
 
     Events apply in order of publish time and message id, in whatever order they arrive. A batch works out
-    the balances of its places from its earliest event on. While the source keeps that order, this only adds
-    alerts. An event that is older than some already applied can also correct or withdraw theirs.
+    the balances of its places from its earliest event on. While the source keeps that order, it finds nothing
+    stored from then on, and only adds alerts. An event that is older than some already applied can also
+    correct or withdraw theirs.
     """
 
-    TABLES = (EARLIEST_MESSAGES, STOCK_LEVELS, STOCK_CHANGES, STOCK_ALERTS)
+    TABLES = (STOCK_LEVELS, STOCK_LEDGER, STOCK_ALERTS)
     THRESHOLD = 5
 
-    def _remember(self, history: DataFrame, update: Update) -> None:
-        update.append(EARLIEST_MESSAGES, history.selectExpr("*", *(f"NULL AS {name}" for name in _SENT)))
-
-    def _earliest(self, messages: DataFrame, update: Update) -> DataFrame:
-        """The events that are their movement's earliest so far, with the message that they displace, if any."""
-        events = accepted_events(messages, "inventory").where(all_present(*_PLACE, "quantity_change"))
-        events = update.keep(first_row(events.select(*MOVEMENT_COLUMNS, *_SENT), MOVEMENT_COLUMNS, [*_SENT]))
-        known = update.stored.read(EARLIEST_MESSAGES, days_of(events, EARLIEST_MESSAGES.day))
-        known = known.groupBy(*MOVEMENT_COLUMNS).agg(*named(displaced="min(struct(publish_time, message_id))"))
-        earliest = update.keep(
-            lookup(events, known, MOVEMENT_COLUMNS, "left").where(
-                "displaced IS NULL OR (publish_time, message_id) < displaced"
-            )
+    def fold(self, messages: DataFrame) -> DataFrame:
+        """The changed levels, and the events that are their movement's earliest so far. History is earlier than any."""
+        arrivals = self._arrivals(messages)
+        earliest = (
+            arrivals.where(all_present(*_PLACE, "quantity_change"))
+            .selectExpr(*MOVEMENT_COLUMNS, "struct(publish_time, message_id, current_timestamp() AS seen_at) AS sent")
+            .groupBy(*MOVEMENT_COLUMNS)
+            .agg(*named(sent="min(sent)"))
+            .where("sent.message_id IS NOT NULL AND sent.seen_at = current_timestamp()")
+            .select(*MOVEMENT_COLUMNS, "sent.publish_time", "sent.message_id")
         )
-        update.append(EARLIEST_MESSAGES, earliest.drop("displaced"))
-        return earliest
-
-    def apply(self, messages: DataFrame, update: Update) -> None:
-        earliest, key = self._earliest(messages, update), [*_PLACE, *_SENT]
-        first_day = earliest.agg(*named(day="string(to_date(min(publish_time)))")).first().day
-        if first_day is None:
+        return union_all([_levels(arrivals), earliest])
+
+    def apply(self, changes: DataFrame, update: Update) -> None:
+        levels = changes.where("message_id IS NULL")
+        super().apply(levels, update)
+        earliest = changes.where("message_id IS NOT NULL").select(*MOVEMENT_COLUMNS, *_SENT)
+        (start,) = earliest.selectExpr("unix_micros(min(publish_time))").first()
+        if start is None:
             return
-        days = days_of(update.stored.read(STOCK_CHANGES.table).where(f"day >= DATE '{first_day}'"), "day")
-        stored = update.keep(STOCK_CHANGES.find(update, earliest, days))
-        displaced = earliest.where("displaced IS NOT NULL").select(*_PLACE, "displaced.*")
-        changes = union_all([stored.join(displaced, key, "left_anti"), earliest.select(*key, "quantity_change")])
-        STOCK_CHANGES.swap(update, stored, update.keep(changes))
-
-        # The changes lead up to the present level, so the balances are found by counting back from it.
-        booked = self._book(earliest.where("displaced IS NULL"), update).select(*_PLACE, "on_hand")
-        untouched = STOCK_LEVELS.find(update, displaced).join(booked, [*_PLACE], "left_anti")
-        levels = union_all([booked, untouched.select(*_PLACE, "on_hand")])
-        slot, newest_first = f"-{minute_slot('publish_time')}", [f"{name} DESC" for name in _SENT]
-        undone = running(changes, [*_PLACE], slot, newest_first, since=("sum", "quantity_change"))
-        alerts = (
-            lookup(undone, levels, [*_PLACE])
-            .selectExpr(*key, "on_hand - since AS balance_before", "on_hand - since + quantity_change AS balance_after")
-            .where(f"balance_before >= {self.THRESHOLD} AND balance_after < {self.THRESHOLD}")
+        is_recent = f"day >= to_date(timestamp_micros({start})) AND publish_time >= timestamp_micros({start})"
+        stored = update.keep(STOCK_LEDGER.find(update, earliest, where=is_recent))
+        entries = first_row(union_all([stored.drop("balance_after"), earliest]), MOVEMENT_COLUMNS, [*_SENT])
+
+        # The entries lead up to the present level, so the balances are found by counting back from it.
+        # A place whose movements only changed their order still ends on its last stored balance.
+        ends = union_all([levels.select(*_PLACE, "on_hand"), stored]).groupBy(*_PLACE).agg(
+            *named(on_hand="coalesce(max(on_hand), max(struct(publish_time, message_id, balance_after)).balance_after)")
         )
-        STOCK_ALERTS.swap(update, STOCK_ALERTS.find(update, earliest, days), alerts)
+        slot, newest_first = f"-{minute_slot('publish_time')}", [f"{name} DESC" for name in _SENT]
+        undone = running(entries, [*_PLACE], slot, newest_first, since=("sum", "quantity_change"))
+        balances = named(balance_before="on_hand - since", balance_after="on_hand - since + quantity_change")
+        ledger = update.keep(lookup(undone, ends, [*_PLACE]).select("*", *balances))
+        alerts = ledger.where(f"balance_before >= {self.THRESHOLD} AND balance_after < {self.THRESHOLD}")
+        STOCK_LEDGER.swap(update, stored, ledger)
+        STOCK_ALERTS.swap(update, STOCK_ALERTS.find(update, earliest, where=is_recent), alerts)
 
     def result(self) -> DataFrame:
         alerts = STOCK_ALERTS.read(self.warehouse.snapshot())
