@@ -33,7 +33,9 @@ class FailsAfterCommitting(Warehouse):
 
 def catch_up(job, tmp_path):
     stream = stream_topic(job.warehouse.spark, tmp_path / "topic", batch_files=1)
-    job.start(stream, tmp_path / "checkpoint").awaitTermination()
+    query = job.start(stream, tmp_path / "checkpoint")
+    query.awaitTermination()
+    return query.lastProgress
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
@@ -87,11 +89,12 @@ def test_tidying_gathers_the_state_and_changes_no_result(warehouse, tmp_path):
 
 
 def rows_written(job, batch, folder):
+    """To the tables and to the state store."""
     tables = folder / "warehouse"
     before = set(tables.rglob("*.parquet"))
     publish(folder / "topic", batch)
-    catch_up(job, folder)
-    return sum(pq.ParquetFile(path).metadata.num_rows for path in set(tables.rglob("*.parquet")) - before)
+    in_state = sum(store.numRowsUpdated for store in catch_up(job, folder).stateOperators)
+    return in_state + sum(pq.ParquetFile(path).metadata.num_rows for path in set(tables.rglob("*.parquet")) - before)
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
@@ -109,7 +112,8 @@ def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, warehouse
     links = [{"user_id": f"u{number}", "customer_id": f"c{number}"} for number in range(300)]
     history = links if table == "user_customer_bridge" else []
     job = job_type(warehouse, *([spark.createDataFrame(arrow_table(table, history))] if table else []))
-    assert rows_written(job, deliveries(*(event for number in range(1, 300) for event in events(number))), tmp_path) > 200
+    many = deliveries(*(event for number in range(1, 300) for event in events(number)))
+    assert rows_written(job, many, tmp_path) > 200
     assert 0 < rows_written(job, deliveries(*events(0), first_id=5000), tmp_path) <= 8
 
 
