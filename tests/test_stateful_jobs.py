@@ -18,7 +18,6 @@ from tillstream.sources.messages import stream_topic
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.jobs import StatefulJob
 from tillstream.streaming.orders import ORDER_TOTALS, OrderTotals
-from tillstream.streaming.stock import StockLevels
 
 pytestmark = pytest.mark.side_by_side
 
@@ -112,7 +111,8 @@ def test_tables_and_checkpoint_must_go_together(spark, warehouse, tmp_path):
     publish(tmp_path / "topic", deliveries(order()))
     catch_up(job, tmp_path)
     publish(tmp_path / "topic", deliveries(order(order_id="o2"), first_id=1))
-    for stranger, checkpoint in [(job, "another"), (OrderTotals(Warehouse(spark, str(tmp_path / "new"))), "checkpoint")]:
+    elsewhere = OrderTotals(Warehouse(spark, str(tmp_path / "new")))
+    for stranger, checkpoint in [(job, "another"), (elsewhere, "checkpoint")]:
         with pytest.raises(StreamingQueryException, match="does not go with these tables"):
             catch_up(stranger, tmp_path, checkpoint)
     catch_up(job, tmp_path)
@@ -121,7 +121,7 @@ def test_tables_and_checkpoint_must_go_together(spark, warehouse, tmp_path):
 
 def test_the_opening_stock_shows_without_any_message(spark, tmp_path):
     history = [{"product_id": "p1", "quantity_change": 7}] * 2 + [{}]
-    job = StockLevels(Warehouse(spark, str(tmp_path / "a b+1%")), spark.createDataFrame(arrow_table("inventory", history)))
+    job = job_named("stock_levels", Warehouse(spark, str(tmp_path / "a b+1%")), history)
     publish(tmp_path / "topic", [])
     catch_up(job, tmp_path)
     assert set(rows_of(job.result())) == {("p1", None, 7, 7, 0, None), (None, None, 0, 0, 0, None)}

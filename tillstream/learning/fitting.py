@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.sql import named
+from tillstream.functions.sql import named, total
 
 
 def _vectors(rows: DataFrame, features: Sequence[str], *others: str) -> DataFrame:
@@ -18,20 +19,34 @@ def _vectors(rows: DataFrame, features: Sequence[str], *others: str) -> DataFram
     return rows.select(array_to_vector(values).alias("features"), *map(F.expr, others))
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], label: str, regularization: float = 1e-3) -> str:
-    """SQL for the probability of a boolean `label`, by logistic regression on SQL `features`.
+def fit_weights(
+    examples: DataFrame, features: Sequence[str], label: str, regularization: float = 1e-3, stands_for: str = "1"
+) -> tuple[float, dict[str, float]]:
+    """The intercept and each SQL feature's weight in a logistic regression for a boolean `label`.
 
-    With examples of only one kind, or none, it is the smoothed share of true ones.
+    An example counts `stands_for` times. With examples of only one kind, or none, the weights
+    are 0 and the intercept gives the smoothed share of true ones.
     """
-    count, positive = examples.agg(*named(count="count(*)", positive=f"count_if({label})")).first()
-    if positive in (0, count):
-        return f"{(positive + 1) / (count + 2)!r}D"
-    regression = LogisticRegression(regParam=regularization, tol=1e-5, maxIter=50)
-    model = regression.fit(_vectors(examples, features, f"double({label}) AS label"))
-    terms = (
-        f"{float(weight)!r}D * double({feature})" for weight, feature in zip(model.coefficients, features, strict=True)
-    )
-    return f"1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)})))"
+    counts = named(positive=total(stands_for, label), negative=total(stands_for, f"({label}) IS NOT TRUE"))
+    positive, negative = examples.agg(*counts).first()
+    if not (positive and negative):
+        return math.log((positive + 1) / (negative + 1)), dict.fromkeys(features, 0.0)
+    regression = LogisticRegression(regParam=regularization, tol=1e-5, maxIter=50, weightCol="copies")
+    model = regression.fit(_vectors(examples, features, f"double({label}) AS label", f"double({stands_for}) AS copies"))
+    return model.intercept, dict(zip(features, map(float, model.coefficients), strict=True))
+
+
+def weighted_sum(weights: dict[str, float]) -> str:
+    return " + ".join(f"{weight!r}D * double({feature})" for feature, weight in weights.items() if weight) or "0D"
+
+
+def logistic(intercept: float, weights: dict[str, float]) -> str:
+    return f"1 / (1 + exp(-({intercept!r}D + {weighted_sum(weights)})))"
+
+
+def fit_probability(examples: DataFrame, features: Sequence[str], label: str, regularization: float = 1e-3) -> str:
+    """SQL for the probability of a boolean `label`, by `fit_weights`."""
+    return logistic(*fit_weights(examples, features, label, regularization))
 
 
 def fit_segments(rows: DataFrame, features: Sequence[str], count: int, seed: int = 1) -> str:

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.sql import all_present, literal, named
 from tillstream.learning.fitting import fit_probability
-from tillstream.operators.groups import last_row
+from tillstream.learning.linking import gather_evidence, propose_customers
+from tillstream.learning.pair_tiles import CHECKOUT_SECONDS
 from tillstream.operators.joins import lookup
 from tillstream.plans.entities import activities, current_orders, pairs, with_next_order
 from tillstream.plans.sessions import SESSION, count_of, session_rows
 from tillstream.session import materialize
 from tillstream.sources.tables import Tables
 
-# How long after a session's end an order can still be its outcome.
-_CHECKOUT_MINUTES = 30
-
 
 def _sessions(activity: DataFrame) -> DataFrame:
     return (
@@ -48,7 +46,7 @@ def predict_session_conversion(
         _sessions(tables.activity), pairs(tables.bridge).select("user_id").distinct(), ["user_id"], "left_semi"
     )
     followed = with_next_order(materialize(linked), "ended_at", tables.headers, tables.bridge)
-    converted = f"coalesce(next_order_at <= ended_at + INTERVAL {_CHECKOUT_MINUTES} MINUTES, false)"
+    converted = f"coalesce(next_order_at <= ended_at + INTERVAL {CHECKOUT_SECONDS} SECONDS, false)"
     sessions = materialize(followed.selectExpr("*", f"{converted} AS converted"))
     features = [
         "log1p(views)",
@@ -63,47 +61,6 @@ def predict_session_conversion(
     return sessions.where(f"NOT {is_past}").selectExpr(*SESSION, "converted", f"{probability} AS probability")
 
 
-def _coincidences(carts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each cart with every order of the checkout time after it, weighted by how soon that came.
-
-    Both sides are cut into stretches of that length, so a cart meets the orders of two stretches only.
-    """
-    stretch = f"unix_seconds({{}}) div {60 * _CHECKOUT_MINUTES}"
-    own = stretch.format("cart_at")
-    return (
-        carts.selectExpr("*", f"explode(array({own}, {own} + 1)) AS stretch")
-        .join(orders.selectExpr("*", f"{stretch.format('order_at')} AS stretch"), "stretch")
-        .where(f"order_at BETWEEN cart_at AND cart_at + INTERVAL {_CHECKOUT_MINUTES} MINUTES")
-        .selectExpr("*", "pow(5 + (unix_micros(order_at) - unix_micros(cart_at)) / 1e6, -1.25) AS weight")
-        .drop("stretch")
-    )
-
-
-def _pair_evidence(coincidences: DataFrame, known: DataFrame) -> DataFrame:
-    """Per user and customer, what their coincidences amount to beside those of their rivals.
-
-    An order that follows the cart of a user known to belong to its customer is explained, and says nothing
-    about other users. A user's own links never count, so that known pairs look just as unknown ones would.
-    """
-    pair, cart, order = ["user_id", "customer_id"], ["user_id", "cart_at"], ["customer_id", "order_at"]
-    marked = materialize(lookup(coincidences, known.selectExpr("*", "true AS is_pair"), pair, "left"))
-    explained = marked.where("is_pair").groupBy(*order).agg(*named(first="min(user_id)", last="max(user_id)"))
-    open_ones = materialize(
-        lookup(marked, explained, order, "left").where("first IS NULL OR (first = user_id AND last = user_id)")
-    )
-    shared = lookup(open_ones, open_ones.groupBy(*cart).agg(*named(of_cart="sum(weight)")), cart)
-    shared = lookup(shared, marked.groupBy(*order).agg(*named(of_order="sum(weight)")), order)
-    return shared.groupBy(*pair).agg(
-        *named(
-            is_pair="count(is_pair) > 0",
-            coincidences="least(count(DISTINCT cart_at), count(DISTINCT order_at))",
-            closeness="sum(weight)",
-            cart_shares="sum(weight / of_cart)",
-            order_shares="sum(weight / of_order)",
-        )
-    )
-
-
 def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each active user that the bridge lacks, its likeliest customer and the chance that it is right.
 
@@ -114,35 +71,8 @@ def infer_missing_bridge_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     known = materialize(pairs(tables.bridge))
-    carts = materialize(_sessions(tables.activity).where("adds > removes").selectExpr("user_id", "ended_at AS cart_at"))
-    orders = materialize(
-        current_orders(tables.headers, "customer_id")
-        .where(all_present("customer_id"))
-        .selectExpr("customer_id", "placed_at AS order_at")
-    )
-    evidence = _pair_evidence(_coincidences(carts, orders), known)
-    evidence = lookup(evidence, carts.groupBy("user_id").agg(*named(carts="count(*)")), ["user_id"])
-    evidence = lookup(evidence, orders.groupBy("customer_id").agg(*named(orders="count(*)")), ["customer_id"])
-    evidence = lookup(evidence, known.groupBy("customer_id").agg(*named(users="count(*)")), ["customer_id"], "left")
-    linked_users = known.select("user_id").distinct()
-    evidence = materialize(lookup(evidence, linked_users.selectExpr("*", "true AS is_linked"), ["user_id"], "left"))
-
-    features = [
-        "coincidences > 1",
-        "ln(coincidences)",
-        "ln(closeness)",
-        "ln(cart_shares)",
-        "ln(order_shares)",
-        "ln(carts)",
-        "ln(orders)",
-        "coalesce(users, 0) > int(is_pair)",
-    ]
-    probability = fit_probability(evidence.where("is_linked"), features, "is_pair", regularization=1e-5)
-    proposals = evidence.where("is_linked IS NULL").selectExpr(
-        "user_id", "customer_id", f"{probability} AS probability", "coincidences"
-    )
-    unlinked = tables.activity.select("user_id").where(all_present("user_id")).distinct().join(
-        linked_users, "user_id", "left_anti"
-    )
-    best = last_row(proposals, ["user_id"], ["probability", "customer_id"])
-    return unlinked.join(best, "user_id", "left").select("user_id", "customer_id", "probability", "coincidences")
+    carts = _sessions(tables.activity).where("adds > removes").selectExpr("user_id", "ended_at AS cart_at")
+    orders = current_orders(tables.headers, "customer_id").selectExpr("customer_id", "placed_at AS order_at")
+    active = tables.activity.select("user_id").where(all_present("user_id")).distinct()
+    unlinked = active.join(known.select("user_id").distinct(), "user_id", "left_anti")
+    return unlinked.join(propose_customers(gather_evidence(carts, orders, known)), "user_id", "left")
