@@ -21,6 +21,18 @@ class FlakyWarehouse(Warehouse):
         return written
 
 
+class HangingWarehouse(Warehouse):
+    """The first write of items waits for ten minutes inside a Spark task."""
+
+    has_hung = False
+
+    def write_files(self, table, rows):
+        if table.name == "item" and not self.has_hung:
+            self.has_hung = True
+            self.spark.range(0, 1, 1, 1).selectExpr("reflect('java.lang.Thread', 'sleep', id + 600000)").collect()
+        return super().write_files(table, rows)
+
+
 class FlakyArchive(Archive):
     """Its first write fails after storing one table."""
 

@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from tests.compare import rows_of
-from tests.faults import FlakyArchive, FlakyWarehouse
+from tests.faults import FlakyArchive, FlakyWarehouse, HangingWarehouse
 from tests.samples import ABSENT, PUBLISHED, deliveries, order, publish, stock
 from tests.test_loader import MIXED, ONE_LOAD, assert_archive_mirrors_tables, counts, times
 from tillstream.ingest.loader import Loader, RejectedMessageError, batch_log
@@ -50,6 +50,30 @@ def test_failed_sinks_are_retried_and_every_row_is_stored_and_logged_once(spark,
         assert lag == pytest.approx((loaded - PUBLISHED).total_seconds(), abs=1e-3) and seconds > 0
 
 
+def test_a_write_that_hangs_is_cancelled_and_retried(spark, archive, tmp_path):
+    warehouse, started = HangingWarehouse(spark, str(tmp_path / "warehouse")), time.monotonic()
+    Loader(warehouse, archive).run(*topic_of(spark, tmp_path, MIXED), backoff=Backoff(first=0.01, batch_timeout=30))
+    assert time.monotonic() - started < 300 and counts(warehouse) == times(1)
+    assert_archive_mirrors_tables(archive, warehouse)
+    failures = rows_of(RunLog(warehouse).failures(), "sink", "batch", "error")
+    assert ("item", 0) in {failure[:2] for failure in failures}
+    assert all(error.startswith("BatchTimeoutError") for *_, error in failures)
+
+
+def test_a_slow_batch_gets_more_time_until_it_finishes(spark, warehouse, tmp_path):
+    finished = []
+
+    def job(batch, update):
+        finished.extend(spark.range(0, 1, 1, 1).selectExpr("reflect('java.lang.Thread', 'sleep', id + 5000)").collect())
+
+    messages, checkpoint = topic_of(spark, tmp_path, [stock()])
+    start = partial(start_stream, messages, warehouse, checkpoint, job, None)
+    supervise(start, warehouse, Backoff(first=0.01, retries=7, batch_timeout=2))
+    errors = rows_of(RunLog(warehouse).failures(), "in_a_row", "error")
+    assert finished and errors
+    assert all(error.endswith(f"within {2**number} seconds") for number, error in errors)
+
+
 def test_pauses_double_up_to_the_ceiling_and_start_anew_after_a_batch(spark, warehouse, tmp_path):
     outcomes, pauses = iter([False] * 4 + [True, False, False, True]), []
 

@@ -12,7 +12,7 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
@@ -25,15 +25,29 @@ from tillstream.streaming.microbatch import Failure, OnFailure
 _LOGGER = logging.getLogger(__name__)
 _FAILURES, _PROGRESS = "logs/failures", "logs/progress"
 _ERROR_CHARS = 4000
+_WATCH_SECONDS = 1
+
+
+class BatchTimeoutError(TimeoutError):
+    """A batch was given up because it neither finished nor failed in time."""
 
 
 @dataclass(frozen=True)
 class Backoff:
-    """Pauses in seconds that double with each failure in a row. Without a number of `retries`, there is no end."""
+    """Pauses in seconds that double with each failure in a row. Without a number of `retries`, there is no end.
+
+    A write that hangs never fails. With a `batch_timeout`, a batch that takes more seconds has its Spark jobs
+    cancelled, and counts as failed. That limit doubles too, so a batch that is merely large gets through in the end.
+    """
 
     first: float = 2.0
     ceiling: float = 300.0
     retries: int | None = None
+    batch_timeout: float | None = None
+
+    def time_limit(self, failures_in_a_row: int) -> float | None:
+        """How long a batch of the next attempt may take; None for as long as it needs."""
+        return self.batch_timeout and self.batch_timeout * 2.0 ** min(failures_in_a_row, 100)
 
     def pause(self, failures_in_a_row: int) -> float | None:
         """How long to wait before the next attempt; None to give up."""
@@ -105,15 +119,33 @@ class RunLog(StreamingQueryListener):
         )
 
 
-def _attempt(start: Callable[[OnFailure], StreamingQuery], log: RunLog) -> tuple[list[Failure], bool]:
+def _watch(query: StreamingQuery, backoff: Backoff, in_a_row: int) -> None:
+    """Wait for the end of a query, unless a batch outlasts its limit. Waiting for the next trigger does not count."""
+    started, reported = time.monotonic(), None
+    while not query.awaitTermination(_WATCH_SECONDS):
+        progress = query.lastProgress
+        latest, limit = progress and progress.timestamp, backoff.time_limit(0 if progress else in_a_row)
+        if latest != reported or not query.status["isTriggerActive"]:
+            started, reported = time.monotonic(), latest
+        elif limit and time.monotonic() - started > limit:
+            raise BatchTimeoutError(f"the batch did not finish within {limit:g} seconds")
+
+
+def _attempt(
+    start: Callable[[OnFailure], StreamingQuery], log: RunLog, backoff: Backoff, in_a_row: int
+) -> tuple[list[Failure], bool]:
     """Run a query to its end. Returns its failures, and whether it got anywhere before them."""
     failures, query = [], None
     try:
         query = start(failures.append)
         log.query_ids.add(query.id)
-        query.awaitTermination()
+        _watch(query, backoff, in_a_row)
         # Stopping a query interrupts its batch, which is no failure.
         failures = []
+    except BatchTimeoutError as error:
+        # The sinks that fail by being cancelled are those that had not finished.
+        query.stop()
+        failures = [replace(failure, error=error) for failure in failures] or [Failure(error)]
     except Exception as error:
         failures = failures or [Failure(error)]
     finally:
@@ -142,7 +174,7 @@ def supervise(
     spark.streams.addListener(log)
     try:
         while True:
-            failures, has_advanced = _attempt(start, log)
+            failures, has_advanced = _attempt(start, log, backoff, in_a_row)
             if not failures:
                 return
             in_a_row = 1 if has_advanced else in_a_row + 1
