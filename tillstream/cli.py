@@ -21,7 +21,8 @@ from tillstream.maintenance.erasure import erase_customers, unfinished_erasures
 from tillstream.maintenance.export import export_customers
 from tillstream.maintenance.history import read_changes, roll_back
 from tillstream.maintenance.layout import clear_superseded, compact, import_tables
-from tillstream.model import DECLARED_TABLES, LOADED_TABLES, REJECTS, table_named, with_event_buckets
+from tillstream.maintenance.partitions import BATCH_TABLES, DailyMerge, merge_loads, partition_health
+from tillstream.model import BRIDGE, DECLARED_TABLES, LOADED_TABLES, REJECTS, table_named, with_event_buckets
 from tillstream.queries import QUERIES
 from tillstream.session import get_session
 from tillstream.sources.archive import Archive
@@ -49,6 +50,8 @@ LIVE_JOBS = {
 
 # The exit status of a command that did its part of an erasure, while paths with erased values still exist.
 UNFINISHED = 3
+# The exit status of a check that found rows to be lost or misfiled.
+DAMAGED = 4
 
 # How the text of a query's parameter is read, by the first type in its annotation.
 _READERS = {
@@ -67,13 +70,13 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive | None:
 
 
 def _loader(spark: SparkSession, args: argparse.Namespace) -> Loader:
-    return Loader(
-        Warehouse(spark, args.warehouse), _archive(spark, args), args.tables, args.strict, args.once_per_message
-    )
+    warehouse = Warehouse(spark, args.warehouse)
+    upkeep = DailyMerge(warehouse) if args.merge_daily else None
+    return Loader(warehouse, _archive(spark, args), args.tables, args.strict, args.once_per_message, after_batch=upkeep)
 
 
 def _backoff(args: argparse.Namespace) -> Backoff:
-    return Backoff(args.first_pause, args.longest_pause, args.retries)
+    return Backoff(args.first_pause, args.longest_pause, args.retries, args.batch_timeout)
 
 
 def _customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -192,6 +195,20 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact(Warehouse(spark, args.warehouse), tables, days, args.loaded_after)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the batches of each past load day into one partition per table and day. No row changes."""
+    merge_loads(Warehouse(spark, args.warehouse), before=args.before)
+
+
+def _verify(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Print the days on which a table has lost files or has misfiled rows, and exit with 4 if there are any."""
+    health = partition_health(Warehouse(spark, args.warehouse).snapshot(), (*BATCH_TABLES, BRIDGE))
+    damaged = health.where("lost_partitions + misfiled_rows > 0").orderBy("table_name", "partition_day").collect()
+    for day in damaged:
+        print(json.dumps(day.asDict(), default=str))
+    return DAMAGED if damaged else 0
+
+
 def _derive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a derived table up to date, from the loaded tables and a topic's events."""
     warehouse, tables = Warehouse(spark, args.warehouse), Tables(spark, args.warehouse)
@@ -281,12 +298,14 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--retries", type=int, help="give up after so many retries in a row")
         options.add_argument("--first-pause", type=float, default=Backoff.first, metavar="SECONDS")
         options.add_argument("--longest-pause", type=float, default=Backoff.ceiling, metavar="SECONDS")
+        options.add_argument("--batch-timeout", type=float, metavar="SECONDS", help="cancel and retry a longer batch")
     for options in (load, backfill, command(_replay, "warehouse")):
         options.add_argument("--archive", help="also archive every row below this folder")
     for options in (load, backfill):
         options.add_argument("--tables", nargs="+", choices=ALL_SINKS, default=ALL_SINKS)
         options.add_argument("--strict", action="store_true", help="fail on a rejected message")
         options.add_argument("--once-per-message", action="store_true", help="drop redeliveries")
+        options.add_argument("--merge-daily", action="store_true", help="merge each load day's batches once it is over")
     for options in (load, live):
         options.add_argument("--interval", help='such as "5 minutes"; without it, stop once caught up')
     for options in (reconcile, restore, pack, erase):
@@ -320,6 +339,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_append, "rows", "warehouse", "table")
     command(_export, "customers", "warehouse", "target")
     command(_unfinished, "warehouse")
+    command(_verify, "warehouse")
+    command(_merge, "warehouse").add_argument("--before", type=date.fromisoformat, help="today, unless given")
     log.add_argument("of", choices=["batches", "failures"])
     changes.add_argument("--after", required=True, type=datetime.fromisoformat)
     changes.add_argument("--through", type=datetime.fromisoformat, help="now, unless given")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -106,6 +106,7 @@ class Loader:
     however long after the first it comes. With `strict`, a rejected message fails its batch.
     Messages that come with their partition and offset on a bus leave them on every row. With
     `log_batches`, each batch leaves its rows per sink and its lag in the table `load_batch`.
+    A stream calls `after_batch` between its batches, for upkeep such as `DailyMerge`.
 
     The tables of a batch are committed together, after its archive files. A retried batch has the
     same load time and ids, so it finishes what is missing and matches what is there.
@@ -117,6 +118,7 @@ class Loader:
     strict: bool = False
     once_per_message: bool = False
     log_batches: bool = True
+    after_batch: Callable[[], object] | None = None
 
     def __post_init__(self) -> None:
         for name in self.tables:
@@ -128,7 +130,9 @@ class Loader:
         """Load a stream of (message_id, publish_time, payload) until a batch fails. See `start_stream`."""
         # On the stream itself this is the batch's own time, which the checkpoint keeps for a replay.
         timed = _delivered(messages, "current_timestamp()")
-        return start_stream(timed, self.warehouse, checkpoint, self._load_batch, interval, on_failure)
+        return start_stream(
+            timed, self.warehouse, checkpoint, self._load_batch, interval, on_failure, after_batch=self.after_batch
+        )
 
     def run(
         self, messages: DataFrame, checkpoint: str, interval: str | None = None, backoff: Backoff = Backoff()

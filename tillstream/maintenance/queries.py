@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tillstream.maintenance.erasure import PERSONAL_TABLES, Subjects, archive_re
 from tillstream.maintenance.export import export_customers, read_export
 from tillstream.maintenance.history import read_changes, read_event_range, roll_back, rows_as_of
 from tillstream.maintenance.layout import compact, import_tables
+from tillstream.maintenance.partitions import merge_loads, partition_health
 from tillstream.model import (
     DECLARED_TABLES,
     INVENTORY,
@@ -97,6 +98,32 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(per_key.groupBy("table_name", "partition_day").agg(*figures))
 
 
+def audit_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the partitions, rows, lost partitions and misfiled rows per table and day. An export is stored first."""
+    source = Tables(spark, data_dir)
+    if source.snapshot.version:
+        return partition_health(source.snapshot, DECLARED_TABLES)
+    with _scratch_copy(source, DECLARED_TABLES) as warehouse:
+        return materialize(partition_health(warehouse.snapshot(), DECLARED_TABLES))
+
+
+def merge_daily_loads(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = datetime(2025, 4, 14, tzinfo=UTC)
+) -> DataFrame:
+    """Load the topic in two batches of one day, merge them, and count the partitions before and after and the rows."""
+    topic, is_first = Tables(spark, data_dir).topic, f"publish_time < {literal(second_load_from)}"
+    with scratch_warehouse(spark) as warehouse:
+        loader, now = Loader(warehouse, tables=[table.name for table in LOADED_TABLES]), datetime.now(UTC)
+        for part in (is_first, f"NOT {is_first}"):
+            loader.load(topic.where(part), now)
+        before = materialize(partition_health(warehouse.snapshot(), LOADED_TABLES))
+        merge_loads(warehouse, before=now.date() + timedelta(days=1))
+        key = ["table_name", "partition_day"]
+        after = partition_health(warehouse.snapshot(), LOADED_TABLES)
+        compared = lookup(before.selectExpr(*key, "partitions AS partitions_before"), after, key, "left")
+        return materialize(compared.selectExpr(*key, "partitions_before", "partitions AS partitions_after", "row_count"))
+
+
 def bucketed_order_events(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Store the three tables of an order bucketed by event, and join each event to its lines and address in place.
 

@@ -53,6 +53,10 @@ def partition_commit(partition: str) -> int:
     return int(_values_of(partition)["commit_id"])
 
 
+def partition_load_day(partition: str) -> str | None:
+    return _values_of(partition)["last_load_day"]
+
+
 def _spec(partition: str) -> str:
     values = (f"`{name}` = {literal(value) if value else 'null'}" for name, value in _values_of(partition).items())
     return f"PARTITION ({', '.join(values)})"

@@ -74,6 +74,7 @@ def start_stream(
     interval: str | None = None,
     on_failure: OnFailure | None = None,
     has_state: bool = False,
+    after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Call `job(batch, update)` for each micro-batch and commit what it writes.
 
@@ -85,6 +86,8 @@ def start_stream(
 
     A stream that `has_state` hands over the rows that each batch updates, and ties the warehouse to its checkpoint.
     Its job must write in every batch, if only no rows.
+
+    `after_batch` is called once a batch is committed and before the next begins, so it may write to the tables too.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -101,6 +104,8 @@ def start_stream(
             for sink, cause in (failed_sinks or {None: error}).items() if on_failure else ():
                 on_failure(Failure(cause, load, sink))
             raise
+        if after_batch:
+            after_batch()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = messages.writeStream.foreachBatch(apply).option("checkpointLocation", str(checkpoint))
