@@ -98,7 +98,26 @@ def test_false_hits_are_told_apart_across_batches_and_a_failure(spark, tmp_path)
         assert (doc_id, sha256(text.replace(" ", "").encode()).digest()[:1]) == (original.doc_id, entry.key.digest)
 
 
+@pytest.mark.parametrize("digest_bytes", [1, 32])
+def test_each_text_is_new_in_one_batch_only(spark, tmp_path, digest_bytes):
+    chance, index = random.Random(2), index_of(spark, tmp_path, digest_bytes=digest_bytes)
+    rows = [(place, f"text {chance.randrange(400)}" + " " * chance.randrange(3)) for place in range(600)]
+    batches = [[*rows[:300], (600, None)], [*rows[300:], (601, " "), rows[-1]], rows[::7]]
+    for batch in batches:
+        arrive(tmp_path / "documents.parquet", batch, batch="own")
+        index.start().awaitTermination()
+    known = set()
+    for number, batch in enumerate(batches):
+        firsts = {(doc_id, digest) for doc_id, _, _, kept, digest in brute_force(batch) if kept and digest not in known}
+        known |= {digest for _, digest in firsts}
+        assert rows_of(index.new_documents(range(number, number + 1)), "doc_id") == sorted(row[:1] for row in firsts)
+    everything = index.new_documents(range(3))
+    assert rows_of(everything, "batch") == [("own",)] * len(known) and not runs_python(everything)
+    assert sum("documents.parquet" in name for name in everything.inputFiles()) == 2
+
+
 def test_an_empty_table_and_an_index_that_never_ran(spark, tmp_path):
     arrive(tmp_path / "documents.parquet", [])
     assert rows_of(index_of(spark, tmp_path).groups(), *COLUMNS) == []
+    assert index_of(spark, tmp_path).new_documents(range(9)).isEmpty()
     assert rows_of(exact_copies(spark, str(tmp_path))) == []

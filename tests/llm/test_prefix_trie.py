@@ -15,10 +15,14 @@ pytestmark = pytest.mark.side_by_side
 TURNS = "conv_id long, turn long, role string, text string"
 
 
-def trie_of(spark, conversations, **options):
+def turns_of(spark, conversations):
     rows = [(key, 10 * place, *turn) for key, turns in conversations.items() for place, turn in enumerate(turns)]
+    return spark.createDataFrame(random.Random(0).sample(rows, len(rows)), TURNS)
+
+
+def trie_of(spark, conversations, **options):
     ids = spark.createDataFrame([(key,) for key in conversations], "conv_id long")
-    return build_trie(spark.createDataFrame(random.Random(0).sample(rows, len(rows)), TURNS), ids, **options)
+    return build_trie(turns_of(spark, conversations), ids, **options)
 
 
 def branching(count, seed):
@@ -67,6 +71,32 @@ def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     assert rows_of(build_trie(turns, shards=4).with_end_digests()) == trie_by_brute_force(conversations)
 
 
+def test_the_nodes_with_their_turns_give_every_conversation_back(spark):
+    conversations = branching(400, 2) | {key: [("user", text or "")] * 2 for key, text in enumerate(ODD_TEXTS, -999)}
+    trie, turns = trie_of(spark, conversations, shards=9), turns_of(spark, conversations)
+    nodes = {(row.conv_id, row.depth): row for row in trie.with_turns(turns.selectExpr("*", "1 AS digest")).collect()}
+
+    def opening(conv_id, depth):
+        node = nodes[conv_id, depth]
+        return [*opening(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    assert len(nodes) == trie.nodes.count() == trie.with_turns(turns).count()
+    assert {key: opening(*node) for *node, ends in trie.ends.collect() for key in ends} == conversations
+    assert [(node.role, node.text) for node in nodes.values() if not node.depth] == [(None, None)]
+
+
+@pytest.mark.parametrize("conversations", [branching(400, 3), {5: [("user", "alone")]}, {5: []}, {}])
+def test_each_conversation_has_the_longest_opening_that_it_shares(spark, conversations):
+    expected = []
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in reversed(range(len(turns) + 1)):
+            members = [key for key, other in conversations.items() if other[:depth] == turns[:depth]]
+            if len(members) > 1:
+                break
+        expected.append((conv_id, min(members), depth))
+    assert rows_of(trie_of(spark, conversations, shards=9).shared_openings()) == expected
+
+
 def test_very_long_conversations(spark):
     turns = spark.range(40_001).selectExpr("id % 2 AS conv_id", "id AS turn", "'user' AS role", "'go on' AS text")
     nodes = rows_of(build_trie(turns).nodes)

@@ -13,7 +13,7 @@ from tests.llm.corpus import by_id, sample_rows
 from tillstream.llm import whitening
 from tillstream.llm.bidiagonal import bidiagonalize, right_vectors, squared_singular_values
 from tillstream.llm.queries import whitened_embeddings
-from tillstream.llm.whitening import fit_whitening, identity_error, whiten
+from tillstream.llm.whitening import Whitening, fit_whitening, identity_error, merge_fits, whiten
 
 pytestmark = pytest.mark.side_by_side
 
@@ -109,6 +109,28 @@ def test_vectors_that_do_not_vary_have_no_component(spark):
     assert rows_of(whiten(rows, fit_whitening(rows)), "whitened") == [([],)] * 7
 
 
+def test_merged_fits_equal_a_fit_to_all_vectors(spark):
+    data = np.random.default_rng(6).normal(size=(900, 6)) @ with_spectrum(np.logspace(1, -5, 6))
+    data[500:] += 3
+    parts = [data[:500], data[500:501], data[:0], data[501:]]
+    fits = [fit_whitening(vectors_of(spark, part.tolist() + UNUSABLE), components=1) for part in parts]
+    merged = merge_fits(merge_fits(*fits[:2]), *fits[2:])
+    singular = np.linalg.svd(data - data.mean(axis=0), compute_uv=False)
+    assert merged.count == 900 and merged.variances == pytest.approx(singular**2 / 900, rel=1e-7, abs=0)
+    assert identity_error(whiten(vectors_of(spark, data.tolist()), merged)) < 1e-7
+    assert merge_fits().count == merge_fits(fits[2]).count == 0
+    with pytest.raises(ValueError, match="different lengths"):
+        merge_fits(merged, fit_whitening(vectors_of(spark, [[1.0, 2.0]])))
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_fit_comes_back_to_the_last_bit(spark, tmp_path, count):
+    fit = fit_whitening(vectors_of(spark, [None, *np.random.default_rng(7).normal(size=(count, 5)).tolist()]), 3)
+    fit.save(spark, str(tmp_path / "fit"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit"))
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fit).items())
+
+
 def assert_query_is_right(spark, data_dir):
     given = sorted((row["vec_id"], row["embedding"]) for row in sample_rows(data_dir, "embeddings"))
     given = [

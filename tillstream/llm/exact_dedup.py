@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.sql import named
 from tillstream.llm.columns import unused_name, whole_text
-from tillstream.operators.groups import union_all
+from tillstream.operators.groups import first_row, union_all
 from tillstream.operators.joins import lookup
 from tillstream.session import configure, materialize
 from tillstream.sources.files import Folder, as_pattern
@@ -92,7 +92,7 @@ class CopyIndex:
     def _schema(self) -> str:
         return f"doc_id {self.id_type}, `{self.text}` string"
 
-    def _record(self, batch: DataFrame, _: int) -> None:
+    def _record(self, batch: DataFrame, number: int) -> None:
         """Store each arrival with its original. A batch that is replayed stores the same rows again."""
         rows = materialize(batch, self.spark)
         entries = rows.where("original IS NOT NULL").selectExpr(
@@ -101,12 +101,13 @@ class CopyIndex:
         arrivals = rows.where("original IS NULL").drop("original")
         seen = materialize(lookup(arrivals, entries, ["digest"]).drop("digest"))
         differing = self._false_hits(seen.where("locator != original").select("locator", "original"))
-        seen.join(differing, "locator", "left").write.mode("append").parquet(f"{self.folder}/sightings")
+        judged = seen.join(differing, "locator", "left").withColumn("batch", F.lit(number).cast("long"))
+        judged.write.mode("append").parquet(f"{self.folder}/sightings")
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
         """(locator, own_text) of the hits whose bytes are not those of their original."""
         wanted = materialize(hits.union(hits.selectExpr("original AS locator", "original").distinct()))
-        files = [_literal_path(file) for (file,) in wanted.select("locator.file").distinct().collect()]
+        files = _files_of(wanted)
         if not files:
             return hits.selectExpr("locator", "string(NULL) AS own_text").limit(0)
         docs = self.spark.read.schema(self._schema).parquet(*files)
@@ -122,11 +123,11 @@ class CopyIndex:
     def sightings(self) -> DataFrame:
         """Each row taken in so far, with the `original_id` and the locator `original` that the state had for it.
 
-        `own_text` is null unless the row shares only its digest with that original.
+        `own_text` is null unless the row shares only its digest with that original. `batch` counts from 0.
         """
         schema = (
             f"doc_id {self.id_type}, n_chars int, sha256 binary, locator {_LOCATOR}, "
-            f"original_id {self.id_type}, original {_LOCATOR}, own_text string"
+            f"original_id {self.id_type}, original {_LOCATOR}, own_text string, batch bigint"
         )
         if not Folder(self.spark, self.folder).exists("sightings"):
             return self.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
@@ -152,9 +153,32 @@ class CopyIndex:
 
     def kept_documents(self) -> DataFrame:
         """The kept rows with all their columns."""
-        docs, name = self.spark.read.parquet(self.source), unused_name()
-        kept = self.groups().where("kept").select(F.col("locator").alias(name))
-        return docs.withColumn(name, _locator(docs)).join(kept.hint("shuffle_hash"), name, "semi").drop(name)
+        return _rows_at(self.spark.read.parquet(self.source), self.groups().where("kept"))
+
+    def new_documents(self, batches: range) -> DataFrame:
+        """One row, with the columns of its file, for each text that first came in one of these consecutive batches.
+
+        This is the stream without its copies, for a consumer that cannot take a row back: ranges that do not overlap
+        never give a text twice. Of its first batch, a text has the row with the most code points, then the least
+        `doc_id`, null first, even if `groups` keeps a later one. Only the files that hold such rows are read.
+        Without any, the result has just `doc_id` and the text.
+        """
+        seen, is_due = self.sightings(), F.col("batch").between(batches.start, batches.stop - 1)
+        false_hits = seen.where("own_text IS NOT NULL").withColumn("brevity", -F.col("n_chars"))
+        firsts = first_row(false_hits, ["original", "own_text"], ["batch", "brevity", "doc_id", "locator"])
+        wanted = materialize(union_all([seen.where("locator = original"), firsts]).where(is_due).select("locator"))
+        files, reader = _files_of(wanted), self.spark.read
+        return _rows_at(reader.parquet(*files), wanted) if files else reader.schema(self._schema).parquet()
+
+
+def _rows_at(docs: DataFrame, located: DataFrame) -> DataFrame:
+    name = unused_name()
+    places = located.select(F.col("locator").alias(name))
+    return docs.withColumn(name, _locator(docs)).join(places.hint("shuffle_hash"), name, "semi").drop(name)
+
+
+def _files_of(located: DataFrame) -> list[str]:
+    return [_literal_path(file) for (file,) in located.select("locator.file").distinct().collect()]
 
 
 def _literal_path(url: str) -> str:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import map_batches, settle
 from tillstream.llm.columns import whole_text
-from tillstream.operators.groups import union_all
+from tillstream.operators.groups import first_row, union_all
 
 _DIGEST_BYTES = 16
 _SHARDS_PER_PARTITION, _MOST_SHARDS = 8, 1 << 14
@@ -141,12 +141,17 @@ def _sweep(batches: Iterator[pa.RecordBatch], skeleton: Broadcast) -> Iterator[p
     return _batches(map(attrgetter(*schema.names), nodes), schema)
 
 
+def _turn_digest() -> Column:
+    role, text = whole_text("role"), whole_text("text")
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256))
+    return F.substring(digest, 1, _DIGEST_BYTES).alias("digest")
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None, weight: Column | None) -> DataFrame:
     """(conv_id, path, weights) of each conversation."""
-    role, text, conv_id = whole_text("role"), whole_text("text"), F.col("conv_id").cast("long")
-    digest = F.substring(F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)), 1, _DIGEST_BYTES)
+    text, conv_id = whole_text("text"), F.col("conv_id").cast("long")
     weight = F.coalesce((F.length(text) if weight is None else weight).cast("long"), F.lit(0))
-    steps = turns.select(conv_id, F.struct("turn", digest.alias("digest"), weight.alias("weight")).alias("step"))
+    steps = turns.select(conv_id, F.struct("turn", _turn_digest(), weight.alias("weight")).alias("step"))
     if conversations is not None:
         steps = union_all([steps, conversations.select(conv_id)])
     ordered = steps.where("conv_id IS NOT NULL").groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("s"))
@@ -184,10 +189,43 @@ class PrefixTrie:
 
     `ends` has (conv_id, depth, ends), the ids of the conversations that end at a node. They are in ascending
     runs that do not overlap, one for each shard, so that no row has to hold a very common conversation's copies.
+    `paths` has each conversation's `conv_id` and `path`, the digests of its turns.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    paths: DataFrame
+
+    def with_turns(self, turns: DataFrame) -> DataFrame:
+        """The nodes with the `role` and `text` of their last turn, from the rows that the trie was built from.
+
+        With `ends`, that is the whole corpus, each shared opening stored once. The root has nulls; a null role or
+        text of a turn is empty. Texts are fetched from each node's least member, so no key is hot.
+        """
+        key = ["conv_id", "digest"]
+        digests = F.regexp_extract_all(F.hex("path"), F.lit(f".{{{2 * _DIGEST_BYTES}}}"), 0)
+        steps = self.paths.select("conv_id", F.posexplode(digests)).selectExpr(
+            "conv_id", "bigint(pos + 1) AS depth", "unhex(col) AS digest"
+        )
+        texts = turns.select(
+            F.col("conv_id").cast("long"), _turn_digest(), *(whole_text(name).alias(name) for name in ("role", "text"))
+        )
+        texts = texts.where("conv_id IS NOT NULL").dropDuplicates(key)
+        located = self.nodes.join(steps.hint("merge"), ["conv_id", "depth"], "left")
+        return located.join(texts.hint("merge"), key, "left").select(*self.nodes.columns, "role", "text")
+
+    def shared_openings(self) -> DataFrame:
+        """(conv_id, opening_conv_id, shared_turns): for each conversation, the deepest node that another has too.
+
+        Put those with the same node into one batch, and their opening is computed once. A conversation that
+        shares nothing has the root. No path is walked: below that node, a conversation is the only member.
+        """
+        is_own = F.expr("n_convs = 1 AND depth > 0")
+        own = self.nodes.where(is_own).select("conv_id", "depth", "parent_conv_id")
+        branching = first_row(own, ["conv_id"], ["depth"]).selectExpr("conv_id", "parent_conv_id", "depth - 1")
+        shared = self.nodes.where(~is_own).hint("merge")
+        contained = self.ends.join(shared, ["conv_id", "depth"], "semi").select(F.explode("ends"), "conv_id", "depth")
+        return branching.union(contained).toDF("conv_id", "opening_conv_id", "shared_turns")
 
     def with_end_digests(self) -> DataFrame:
         """The nodes with `ends_sha256`, of the ids that end there, ascending and joined by commas.
@@ -240,5 +278,5 @@ def build_trie(
     nodes = with_least_member(union_all([swept.where("place IS NULL"), joints]), "parent_place", "parent_conv_id")
     ends = with_least_member(swept.where("size(ends) > 0"), "place", "conv_id")
     return PrefixTrie(
-        nodes.select("conv_id", "depth", "parent_conv_id", *_FIGURES), ends.select("conv_id", "depth", "ends")
+        nodes.select("conv_id", "depth", "parent_conv_id", *_FIGURES), ends.select("conv_id", "depth", "ends"), paths
     )

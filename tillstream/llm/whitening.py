@@ -12,12 +12,12 @@ such vectors have (the shorter on a tie). Every usable row counts, repeated or n
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.sql import named
@@ -35,7 +35,7 @@ class Whitening:
     """A fit to `count` vectors with these `sums` by dimension. Variances have the divisor `count`.
 
     The columns of `directions` are unit eigenvectors of the covariance, by falling `variances`.
-    The largest entry of each is positive.
+    The largest entry of each is positive. `factor` is the R of the centred vectors, by which fits can be merged.
     """
 
     count: int
@@ -43,6 +43,7 @@ class Whitening:
     directions: np.ndarray
     variances: np.ndarray
     total_variance: float
+    factor: np.ndarray
 
     @property
     def mean(self) -> np.ndarray:
@@ -53,6 +54,19 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / (self.total_variance or 1)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fit to a new Parquet folder, so that later vectors and queries are whitened in the same way."""
+        flat = pa.table({name: [np.ravel(value)] for name, value in asdict(self).items()})
+        spark.createDataFrame(flat).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        stored = {name: np.array(values) for name, values in spark.read.parquet(folder).first().asDict().items()}
+        sums, variances = stored["sums"], stored["variances"]
+        directions = stored["directions"].reshape(len(sums), len(variances))
+        factor = stored["factor"].reshape(len(sums), len(sums))
+        return cls(stored["count"].item(), sums, directions, variances, stored["total_variance"].item(), factor)
+
 
 def _doubles(vector: str) -> Column:
     return F.coalesce(F.col(vector).cast("array<double>"), F.array().cast("array<double>")).alias("vector")
@@ -135,9 +149,28 @@ def fit_whitening(rows: DataFrame, components: int | None = None, vector: str =
     A direction in which the vectors do not vary cannot be scaled and is no component. So there are fewer
     components than vectors, and none for an empty table. Equal variances get some basis of their space.
     """
-    count, sums, factor = _centred_factor(rows, vector)
+    return _solve(*_centred_factor(rows, vector), components)
+
+
+def merge_fits(*fits: Whitening, components: int | None = None) -> Whitening:
+    """The fit to the vectors of all these together, without reading any again, as when a new crawl joins a corpus.
+
+    The factors are stacked with one row for each fit's distance from the common mean. They are whole however few
+    components were kept. Fits to no vector add nothing, and vectors of different lengths raise `ValueError`.
+    """
+    fits = [fit for fit in fits if fit.count]
+    if not fits:
+        return _solve(0, np.zeros(0), np.zeros((0, 0)), components)
+    if len(lengths := {len(fit.sums) for fit in fits}) > 1:
+        raise ValueError(f"the fits are to vectors of different lengths: {sorted(lengths)}")
+    count, sums = sum(fit.count for fit in fits), sum(fit.sums for fit in fits)
+    offsets = (np.sqrt(fit.count) * (fit.mean - sums / count) for fit in fits)
+    return _solve(count, sums, np.linalg.qr(np.vstack([*(fit.factor for fit in fits), *offsets]), "r"), components)
+
+
+def _solve(count: int, sums: np.ndarray, factor: np.ndarray, components: int | None) -> Whitening:
     if not factor.any():
-        return Whitening(count, sums, np.zeros((len(sums), 0)), np.zeros(0), 0.0)
+        return Whitening(count, sums, np.zeros((len(sums), 0)), np.zeros(0), 0.0, factor)
     scale = np.abs(factor).max()
     diagonal, upper, basis = bidiagonalize(factor / scale)
     eigenvalues = squared_singular_values(diagonal, upper)
@@ -146,7 +179,7 @@ def fit_whitening(rows: DataFrame, components: int | None = None, vector: str =
     directions = basis @ right_vectors(diagonal, upper, leading)
     directions *= np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(leading))])
     unit = scale**2 / count
-    return Whitening(count, sums, directions, leading * unit, float(eigenvalues.sum() * unit))
+    return Whitening(count, sums, directions, leading * unit, float(eigenvalues.sum() * unit), factor)
 
 
 def whiten(rows: DataFrame, whitening: Whitening, vector: str = "embedding") -> DataFrame:
