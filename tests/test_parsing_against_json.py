@@ -158,6 +158,15 @@ def test_every_splinter_at_every_place(spark):
     assert_same_verdicts(spark, [whole[:at] + part + whole[at:] for at in range(len(whole) + 1) for part in SPLINTERS])
 
 
+def test_broken_utf8_is_told_from_a_replacement_character_that_was_sent(spark):
+    seconds = (0x7F, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBF, 0xC0)
+    starts = [bytes([lead, second]) for lead in range(0x80, 0x100) for second in seconds]
+    sequences = [start + rest for start in starts for rest in (b"", b"\xbd", b"\xbd\x80", "\ufffd".encode())]
+    wholes = [json.dumps(event).encode() for event in (stock(reason="?"), order(status="?"))]
+    outcomes = assert_same_verdicts(spark, [whole.replace(b"?", part) for whole in wholes for part in sequences])
+    assert outcomes.keys() == {"accepted", "malformed"}
+
+
 def test_every_value_in_every_field(spark):
     texts = [json.dumps(event) for event in EVENTS]
     spans = [(text, *found.span(1)) for text in texts for found in re.finditer(r'": ("[^"]*"|[-\d.]+)', text)]

@@ -29,6 +29,14 @@ def utf8_text(payload: str) -> str:
     return f"try_validate_utf8(CAST({payload} AS string))"
 
 
+def unless_mended(rewritten: str, original: str) -> str:
+    """A text that a pattern has rewritten; null if its original is not valid UTF-8.
+
+    Rewriting puts U+FFFD in the place of broken bytes, so only texts with that character need the slow check.
+    """
+    return rf"IF(contains({rewritten}, '\uFFFD') AND NOT is_valid_utf8({original}), NULL, {rewritten})"
+
+
 def keep_number_spelling(text: str) -> str:
     """Quote the numbers with a fraction or an exponent that are values of keys, however those are escaped.
 

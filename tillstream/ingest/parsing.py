@@ -27,7 +27,7 @@ from tillstream.functions.json_values import (
     sealed_document,
     sole_object,
     struct_type,
-    utf8_text,
+    unless_mended,
 )
 from tillstream.functions.sql import one_of, struct_of
 from tillstream.model import EVENT_SHAPES, EVENT_TYPES
@@ -73,11 +73,11 @@ def judge_messages(
     shape = {key: kind for event_type in event_types for key, kind in shapes[event_type].items()}
     nested = {key: kind for key, kind in shape.items() if not isinstance(kind, str)}
     members = {"event_type": "string", **{key: member_type(kind) for key, kind in shape.items()}}
-    text = keep_number_spelling(utf8_text("payload"))
-    parsed = parse_objects(messages.selectExpr("*", "xxhash64(payload) AS payload_hash"), text, "payload_hash", members)
+    raw = "CAST(payload AS string)"
+    spelled = messages.selectExpr("*", "xxhash64(payload) AS payload_hash", f"{keep_number_spelling(raw)} AS _spelled")
+    parsed = parse_objects(spelled, unless_mended("_spelled", raw), "payload_hash", members)
 
     # As text, a null reads like an absent key. The few payloads with a null are read again without any.
-    raw = "CAST(payload AS string)"
     without_nulls = from_json(f"replace({raw}, 'null', 'true')", struct_type(dict.fromkeys(shape, "string")))
     opened = parsed.selectExpr(
         "*",
