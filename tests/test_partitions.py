@@ -6,13 +6,16 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tests.compare import rows_of
-from tests.faults import FlakyWarehouse
-from tests.samples import deliveries, messages, order, publish, stock, utc
+from tests.faults import FlakyArchive, FlakyWarehouse
+from tests.samples import ABSENT, deliveries, messages, order, publish, stock, utc
+from tests.test_loader import assert_archive_mirrors_tables
 from tillstream.cli import DAMAGED, main
 from tillstream.ingest.evolution import add_columns
 from tillstream.ingest.loader import BATCH_LOG, Loader
+from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.history import read_changes, roll_back
+from tillstream.maintenance.layout import clear_superseded
 from tillstream.maintenance.partitions import BATCH_TABLES, DailyMerge, merge_loads, partition_health
 from tillstream.maintenance.queries import audit_partitions
 from tillstream.model import INVENTORY, ORDER, REJECTS
@@ -98,6 +101,30 @@ def test_a_load_during_the_merge_is_kept(spark, warehouse):
     assert partition_count(warehouse, INVENTORY) == 2
 
 
+def test_a_failed_replay_is_finished_after_the_quarantine_was_merged(spark, warehouse, tmp_path):
+    loader, archive = Loader(warehouse, tables=["rejects"], log_batches=False), FlakyArchive(spark, tmp_path / "json")
+    loader.load(messages(spark, order(status=ABSENT)))
+    with pytest.raises(OSError, match="made-up failure"):
+        replay_missing_keys(warehouse, archive, utc(2025, 4, 1))
+    loader.load(messages(spark, order(order_id="later", status=ABSENT), "{"))
+    merge_loads(warehouse)
+    replay_missing_keys(warehouse, archive, utc(2025, 4, 2))
+    loaded = rows_of(warehouse.read(ORDER), "load_timestamp", "order_id")
+    assert loaded == [(utc(2025, 4, 1), "o1"), (utc(2025, 4, 2), "later")]
+    assert rows_of(warehouse.read(REJECTS), "reason") == [("malformed",)]
+    assert_archive_mirrors_tables(archive, warehouse)
+
+
+def test_merged_folders_are_listed_without_a_write_that_is_under_way(spark, warehouse):
+    for hour in (8, 16):
+        load_stock(warehouse, 1, hour)
+    merge_loads(warehouse, before=SECOND)
+    began, other = datetime.now(UTC), Warehouse(spark, warehouse.folder.root)
+    under_way = warehouse.write_files(INVENTORY, warehouse.read(INVENTORY)).folder
+    assert [under_way in path for path in clear_superseded(other, [INVENTORY], began)] == [False, False]
+    assert len(clear_superseded(other, [INVENTORY])) == 3
+
+
 def test_a_failed_merge_is_logged_and_tried_again(spark, tmp_path):
     warehouse = FlakyWarehouse(spark, tmp_path / "warehouse", inventory=(3,))
     for hour in (8, 16):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.ingest.bridge import merge_links
 from tillstream.ingest.evolution import add_columns
 from tillstream.ingest.loader import ALL_SINKS, BATCH_LOG, Loader, batch_log
-from tillstream.ingest.quarantine import replay_missing_keys
+from tillstream.ingest.quarantine import REPLAY_CLAIMS, replay_missing_keys
 from tillstream.maintenance import archive_jobs, derived
 from tillstream.maintenance.erasure import erase_customers, unfinished_erasures
 from tillstream.maintenance.export import export_customers
@@ -171,9 +171,12 @@ def _unfinished(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders of the tables that no longer count and may be removed. No job may be writing."""
-    tables = (*DECLARED_TABLES, REJECTS, BATCH_LOG, *derived.DERIVED_TABLES)
-    for path in clear_superseded(Warehouse(spark, args.warehouse), tables):
+    """Print the folders of the tables that no longer count and may be removed.
+
+    While any job is writing, give --written-before a time before its current write began.
+    """
+    tables = (*BATCH_TABLES, BRIDGE, REPLAY_CLAIMS, *derived.DERIVED_TABLES)
+    for path in clear_superseded(Warehouse(spark, args.warehouse), tables, args.written_before):
         print(path)
 
 
@@ -324,7 +327,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     evolve = command(_evolve, "warehouse", "table")
     evolve.add_argument("--add", nargs="+", required=True, metavar="COLUMN=TYPE")
-    command(_superseded, "warehouse")
+    command(_superseded, "warehouse").add_argument("--written-before", type=datetime.fromisoformat)
     live.add_argument("job", choices=LIVE_JOBS)
     live.add_argument("--tidy", action="store_true", help="first gather up the job's state into few files")
     live.add_argument("--data", help="the warehouse or export with the history that the job starts from")

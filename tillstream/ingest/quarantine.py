@@ -31,7 +31,11 @@ REPLAYS = Table(
     cluster_by=("message_id",),
 )
 
-_REPLAY = "quarantine-replay"
+# The messages of the latest replay. They are noted before it writes, since the quarantine may change before a retry.
+REPLAY_CLAIMS = Table("replay_claim", {"message_id": "bigint", "payload_hash": "bigint"}, cluster_by=("message_id",))
+
+_REPLAY, _CLAIM = "quarantine-replay", "quarantine-replay-claim"
+_PAYLOAD_HASH = "xxhash64(payload) AS payload_hash"
 _LACKS_KEYS = "reason = 'missing_key'"
 
 
@@ -43,30 +47,35 @@ def replay_missing_keys(
     Each message is tried once, however often it was delivered or this is run. Recovered messages
     leave the quarantine in the commit that loads them. Those with a bad value as well stay, with
     that as their reason. A replay that failed is taken up with the same messages and load time, so
-    it makes the rows that it may have archived already.
+    it makes the rows that it may have archived already, even if the quarantine has been rewritten since.
     """
     stored = warehouse.snapshot()
-    if not (partitions := stored.partitions_with(REJECTS, lambda rejects: rejects.where(_LACKS_KEYS))):
+    if stored.read(REJECTS).where(_LACKS_KEYS).isEmpty():
         return
-    load = Load(_REPLAY, stored.last_number(_REPLAY) + 1)
-    plan = first_attempt(warehouse, load, time=(load_time or datetime.now(UTC)).isoformat(), partitions=partitions)
-    _replay(warehouse, archive, load, datetime.fromisoformat(plan["time"]), plan["partitions"])
-    if set(partitions) - set(plan["partitions"]):
+    load, claim = (Load(source, stored.last_number(_REPLAY) + 1) for source in (_REPLAY, _CLAIM))
+    with warehouse.update(claim) as update:
+        waiting = update.stored.read(REJECTS).where(_LACKS_KEYS)
+        update.replace(REPLAY_CLAIMS, waiting.selectExpr("message_id", _PAYLOAD_HASH).distinct())
+    plan = first_attempt(warehouse, load, time=(load_time or datetime.now(UTC)).isoformat())
+    _replay(warehouse, archive, load, datetime.fromisoformat(plan["time"]))
+    if stored.has(claim):
         replay_missing_keys(warehouse, archive, load_time)
 
 
-def _replay(
-    warehouse: Warehouse, archive: Archive | None, load: Load, load_time: datetime, partitions: list[str]
-) -> None:
+def _replay(warehouse: Warehouse, archive: Archive | None, load: Load, load_time: datetime) -> None:
     with warehouse.update(load) as update:
-        quarantine = update.stored.widened(REJECTS)
-        rejects = update.stored.read_partitions(quarantine, partitions)
-        messages = rejects.where(_LACKS_KEYS).drop("reason", "event_type", "fields").distinct()
+        quarantine, identity = update.stored.widened(REJECTS), list(REPLAY_CLAIMS.columns)
+        partitions = update.stored.partitions_with(REJECTS, lambda rejects: rejects.where(_LACKS_KEYS))
+        rejects = update.stored.read_partitions(quarantine, partitions).selectExpr("*", _PAYLOAD_HASH)
+        claimed, unclaimed = (
+            lookup(rejects.where(_LACKS_KEYS), update.stored.read(REPLAY_CLAIMS), identity, how)
+            for how in ("left_semi", "left_anti")
+        )
+        messages = claimed.drop("reason", "event_type", "fields", "payload_hash").distinct()
         tables = [loaded_as(update.stored, table, messages) for table in LOADED_TABLES]
         judged = judge_messages(spread(messages), fill_absent=True, shapes=event_shapes(tables))
         judged = update.keep(stamp_lineage(judged, literal(load_time)))
 
-        identity = ["message_id", "payload_hash"]
         untried = lookup(judged, update.stored.read(REPLAYS).select(*identity), identity, "left_anti")
         recovered = {table: table_rows(untried, table) for table in tables}
         for table, rows in recovered.items():
@@ -75,5 +84,5 @@ def _replay(
             update.alongside(ARCHIVE, partial(archive.write, recovered, load_time, f"{load.source}-{load.number}"))
         update.append(REPLAYS, untried.withColumnRenamed("absent_keys", "filled_keys").select(*REPLAYS.columns))
 
-        staying = [rejects.where(f"NOT {_LACKS_KEYS}"), rejected_rows(judged)]
-        update.replace_partitions(quarantine, union_all(staying), partitions)
+        staying = [rejects.where(f"NOT {_LACKS_KEYS}"), unclaimed, rejected_rows(judged)]
+        update.replace_partitions(quarantine, union_all(staying).drop("payload_hash"), partitions)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.sql import literal, named
 from tillstream.model import ACTIVITY_COLUMNS, BOOKKEEPING, LOADED_TABLES, MOVEMENT_COLUMNS, ROW_IDENTITY, Table
 from tillstream.operators.groups import first_row, union_all
 from tillstream.sources.catalog import partition_day
@@ -82,20 +83,25 @@ def _partitions_with_new_copies(stored: Snapshot, table: Table, loaded_after: da
     return stored.partitions(table, set(map(partition_day, recent))) if table.day_column else recent
 
 
-def clear_superseded(warehouse: Warehouse, tables: Iterable[Table]) -> list[str]:
+def clear_superseded(
+    warehouse: Warehouse, tables: Iterable[Table], written_before: datetime | None = None
+) -> list[str]:
     """Remove the folders that no partition points to, if this `Warehouse` object wrote them.
 
     What other runs wrote is never removed. The paths of those folders are returned, for their owner to expire.
-    Call it only while no job writes to the tables.
+    The folder of a write that is not committed yet looks the same. So while any job writes to the tables, give a
+    time before its current write began as `written_before`: a folder with a later file is left out.
     """
     root = warehouse.folder
     places = [root.path(table.name) for table in tables if root.exists(table.name)]
     files = warehouse.spark.read.format("binaryFile").load(places, recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    folders = files.selectExpr(f"regexp_replace(substring(path, {len(root.root) + 2}), '/[^/]*$', '') AS folder")
+    by_folder = files.groupBy(*named(folder=f"regexp_replace(substring(path, {len(root.root) + 2}), '/[^/]*$', '')"))
+    is_old = f"modificationTime < {literal(written_before)}" if written_before else "true"
+    folders = by_folder.agg(*named(is_old=f"bool_and({is_old})")).where("is_old").select("folder")
     if warehouse.snapshot().version:
         folders = folders.subtract(warehouse.log.changes().selectExpr("concat(table_name, '/', folder)"))
     foreign = []
-    for (folder,) in folders.distinct().collect():
+    for (folder,) in folders.collect():
         if "/".join(folder.split("/")[:2]) in warehouse.own_folders:
             root.remove(folder)
         else:
