@@ -18,6 +18,8 @@ from tillstream.maintenance.erasure import PERSONAL_TABLES, UNCHECKED_OBJECTS, e
 from tillstream.sources.archive import Archive
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
+from tillstream.streaming.activity import LOGIN_WINDOWS, ActivityWindows, LoginBursts, UserVisits
+from tillstream.streaming.orders import CartToOrder
 
 pytestmark = pytest.mark.side_by_side
 
@@ -106,3 +108,32 @@ def test_derived_tables_and_the_quarantine_are_erased_and_leftovers_tracked(spar
     for path in left:
         shutil.rmtree(tmp_path / path.removeprefix(f"file:{tmp_path}/"))
     assert unfinished_erasures(later) == [] and not holds_a_secret(tmp_path)
+
+
+def test_live_views_forget_the_customer_and_keep_everyone_else(spark, warehouse, archive, tmp_path):
+    links = [("secret user", "secret"), ("shared", "secret"), ("shared", "c1")]
+    links = spark.createDataFrame(links, "user_id string, customer_id string")
+    merge_links(warehouse, links)
+    events = [order(customer_id="secret"), activity(user_id="secret user", ip_address="secret address")]
+    for user in ("secret user", "shared"):
+        events += [activity(user_id=user), activity(user_id=user, activity_type="logout", timestamp="2025-03-30")]
+        events += [activity(user_id=user, activity_type="add_to_cart", timestamp="2025-04-01T11:20:00Z")]
+    states = [Warehouse(spark, str(tmp_path / "live" / str(number))) for number in range(4)]
+    windows, logins = ActivityWindows(states[0]), LoginBursts(states[1])
+    visits, carts = UserVisits(states[2]), CartToOrder(states[3], links)
+    for job in (windows, logins, visits, carts):
+        with job.warehouse.update() as update:
+            job.apply(messages(spark, *events), update)
+    assert all(holds_a_secret(folder) for folder in (tmp_path / "live").iterdir())
+    counts, request = rows_of(windows.result()), (warehouse, listed(spark, "secret"), archive.read(), archive)
+
+    with pytest.raises(ValueError, match="no live view has its tables in .*mistyped"):
+        erase_customers(*request, live_states=[*states, Warehouse(spark, str(tmp_path / "mistyped"))])
+    foreign = erase_customers(*request, live_states=[*states[:-1], Warehouse(spark, states[-1].folder.root)])
+    assert len(foreign) == 2 and all(path.startswith(states[-1].folder.root) for path in foreign)
+    assert erase_customers(*request, live_states=states) == [] and not holds_a_secret(tmp_path)
+
+    assert rows_of(windows.result()) == counts
+    assert rows_of(LOGIN_WINDOWS.read(logins.warehouse.snapshot()), "ip_address") == [("192.0.2.1",)] * 2
+    assert rows_of(visits.result(), "user_id", "events") == [("shared", 1), ("shared", 2)]
+    assert rows_of(carts.result(), "user_id", "order_id", "customer_id") == [("shared", "o1", None)]

@@ -160,8 +160,9 @@ def _erase(spark: SparkSession, args: argparse.Namespace) -> int:
     """Erase the customers in a Parquet list. Exits with 3 while paths that hold their data have yet to be removed."""
     warehouse, target = Warehouse(spark, args.warehouse), Archive(spark, args.target)
     old_archive = Archive(spark, args.archive).folder.root
+    live_states = [Warehouse(spark, folder) for folder in args.live_states]
     return _report_leftovers(
-        erase_customers(warehouse, _customers(spark, args), _archived(spark, args), target, old_archive)
+        erase_customers(warehouse, _customers(spark, args), _archived(spark, args), target, old_archive, live_states)
     )
 
 
@@ -325,6 +326,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--format", help="a Spark streaming source of bus records, such as kafka")
     load.add_argument("--options", nargs="+", default=[], metavar="KEY=VALUE", help="the options of that source")
     sql.add_argument("statement")
+    erase.add_argument("--live-states", nargs="+", default=[], metavar="FOLDER", help="the --state of each live view")
     evolve = command(_evolve, "warehouse", "table")
     evolve.add_argument("--add", nargs="+", required=True, metavar="COLUMN=TYPE")
     command(_superseded, "warehouse").add_argument("--written-before", type=datetime.fromisoformat)

@@ -7,7 +7,7 @@ messages and damaged archive objects that were set aside go if they name such a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,6 +25,7 @@ from tillstream.session import in_parallel
 from tillstream.sources.archive import Archive
 from tillstream.sources.files import Folder
 from tillstream.sources.warehouse import Update, Warehouse
+from tillstream.streaming.erasure import PERSONAL_STATE, erase_live_state
 
 PERSONAL_TABLES = (ORDER, SHIPPING_ADDRESS, USER_ACTIVITY, BRIDGE)
 # The archive objects that were too damaged to be checked. They are left out of the new archive.
@@ -127,7 +128,12 @@ def _erase_table(update: Update, subjects: Subjects, table: Table) -> None:
 
 
 def erase_customers(
-    warehouse: Warehouse, customers: DataFrame, objects: DataFrame, target: Archive, old_archive: str | None = None
+    warehouse: Warehouse,
+    customers: DataFrame,
+    objects: DataFrame,
+    target: Archive,
+    old_archive: str | None = None,
+    live_states: Sequence[Warehouse] = (),
 ) -> list[str]:
     """Erase the customers from the tables, and write the archive `objects` without them to the new archive `target`.
 
@@ -135,16 +141,23 @@ def erase_customers(
     running it again. A target that was used for another list or other objects is refused before anything
     changes. Damaged objects are listed in the table `unchecked_archive_object`.
 
+    The folders of live views in `live_states` are erased before the tables, while the bridge still says whose users
+    are meant. One without any table is refused, since a mistyped path would otherwise pass for erased.
+
     Superseded folders that other runs wrote still hold erased values, and so does the `old_archive` that the objects
     come from. They are for their owner to remove, and until then the erasure is unfinished: see `unfinished_erasures`,
     whose answer is returned.
     """
+    if unused := [state.folder.root for state in live_states if not state.snapshot().version]:
+        raise ValueError(f"no live view has its tables in {', '.join(unused)}")
     with warehouse.update() as update:
         records = update.keep(archive_records(objects))
         found = Subjects.of(customers, update.stored.read, records)
         subjects = Subjects(*map(update.keep, (found.customers, found.headers, found.users)))
         origin = f"customers {_contents(subjects.customers)} objects {_contents(records.select('path', 'content'))}"
         target.take_over(update.keep(_erased_lines(subjects, records)), origin)
+        for state in live_states:
+            erase_live_state(state, subjects.customers, subjects.users)
         searched = (*PERSONAL_TABLES, CURRENT_ORDERS, REJECTS, DAMAGED_OBJECTS)
         tables = [update.stored.widened(table) for table in searched if update.stored.last_change(table)]
         in_parallel(warehouse.spark, (partial(_erase_table, update, subjects, table) for table in tables))
@@ -153,7 +166,9 @@ def erase_customers(
         if not unreported.isEmpty():
             update.append(UNCHECKED_OBJECTS, unreported)
 
-    left, known = {*clear_superseded(warehouse, searched), *filter(None, [old_archive])}, unfinished_erasures(warehouse)
+    left = {*clear_superseded(warehouse, searched), *filter(None, [old_archive])}
+    left |= {path for state in live_states for path in clear_superseded(state, PERSONAL_STATE)}
+    known = unfinished_erasures(warehouse)
     if unrecorded := left - set(known):
         with warehouse.update() as update:
             paths = warehouse.spark.createDataFrame([(path,) for path in unrecorded], "path string")

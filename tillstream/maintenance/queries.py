@@ -120,8 +120,8 @@ def merge_daily_loads(
         merge_loads(warehouse, before=now.date() + timedelta(days=1))
         key = ["table_name", "partition_day"]
         after = partition_health(warehouse.snapshot(), LOADED_TABLES)
-        compared = lookup(before.selectExpr(*key, "partitions AS partitions_before"), after, key, "left")
-        return materialize(compared.selectExpr(*key, "partitions_before", "partitions AS partitions_after", "row_count"))
+        after = after.selectExpr(*key, "partitions AS partitions_after", "row_count")
+        return materialize(lookup(before.selectExpr(*key, "partitions AS partitions_before"), after, key, "left"))
 
 
 def bucketed_order_events(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
