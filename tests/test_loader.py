@@ -1,5 +1,6 @@
 """The loader across batches, failures and reruns. Broken payloads are made up for the tests."""
 
+import gzip
 import json
 import re
 from datetime import UTC, date, datetime, timedelta
@@ -28,7 +29,7 @@ from tillstream.ingest.quarantine import replay_missing_keys
 from tillstream.maintenance.archive_jobs import restore
 from tillstream.model import BRIDGE, ITEM, LOADED_TABLES, ORDER, REJECTS, ddl
 from tillstream.operators.groups import union_all
-from tillstream.sources.archive import Archive
+from tillstream.sources.archive import RECORDS_PER_FILE, Archive
 from tillstream.sources.messages import from_kafka, read_lines, read_topic, spread, stream_topic
 from tillstream.sources.tables import Tables
 from tillstream.sources.warehouse import Warehouse
@@ -149,6 +150,31 @@ def test_a_half_written_archive_folder_is_completed(spark, archive, tmp_path):
     assert sorted(json.loads(content)["item_id"] for (content,) in rows_of(archive.read(), "content")) == [*"aabc"]
 
 
+def test_a_large_load_is_archived_whole_in_compressed_files_of_bounded_size(spark, archive, tmp_path):
+    count, values = RECORDS_PER_FILE + 1, {"item_id": "md5(string(id))", "quantity": "id"}
+    rows = spark.range(0, count, 1, 1).selectExpr(*(f"{values.get(name, 'NULL')} AS {name}" for name in ITEM.columns))
+    archive.write({ITEM: rows}, utc(2025, 4, 1), "load")
+    files = list(tmp_path.rglob("part-*"))
+    lines = [gzip.decompress(file.read_bytes()).splitlines() for file in files]
+    assert sorted(map(len, lines)) == [1, RECORDS_PER_FILE]
+    assert sorted(json.loads(text)["quantity"] for part in lines for text in part) == list(range(count))
+    records, length = archive.read().selectExpr("count(*)", "sum(octet_length(content))").first()
+    assert records == count and sum(file.stat().st_size for file in files) < length / 4
+
+
+def test_an_archive_folder_that_was_begun_uncompressed_is_completed(spark, archive, tmp_path):
+    rows = spark.createDataFrame(arrow_table("item", [{"item_id": name} for name in "aabc"]))
+    archive.write({ITEM: rows.where("item_id = 'a'").limit(1)}, utc(2025, 4, 1), "load")
+    (marker,) = tmp_path.rglob("_SUCCESS")
+    marker.unlink()
+    for file in list(marker.parent.glob("part-*.gz")):
+        file.with_suffix("").write_bytes(gzip.decompress(file.read_bytes()))
+        file.unlink()
+    archive.write({ITEM: rows}, utc(2025, 4, 1), "load")
+    assert {file.suffix for file in marker.parent.rglob("part-*")} == {".txt", ".gz"}
+    assert sorted(json.loads(content)["item_id"] for (content,) in rows_of(archive.read(), "content")) == [*"aabc"]
+
+
 def test_once_per_message_drops_redeliveries_across_restarts(spark, warehouse, tmp_path):
     for rows in (deliveries(*MIXED) * 2, deliveries(*MIXED) + deliveries(*MIXED, first_id=10), deliveries(*MIXED)):
         publish(tmp_path / "topic", rows)

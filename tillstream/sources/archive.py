@@ -20,13 +20,15 @@ _COMPLETE = "_SUCCESS"
 # Where the records that were taken over from another archive lie.
 _BY_DAY = "by_day"
 _ORIGIN = "_origin"
+# A gzip file cannot be split between readers, so a large load is cut into many files.
+RECORDS_PER_FILE = 250_000
 
 
 class Archive:
     """JSON lines below `<root>/<table>/yyyy/MM/dd/HH/mm/<table>_<yyyyMMddHHmmss>_<load name>.json/`.
 
     The load name keeps apart loads that share a second, and lets a retried load see that it has
-    been archived.
+    been archived. Every record repeats its keys, so a load's files are gzipped; plain ones are read as well.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -61,7 +63,7 @@ class Archive:
             # An earlier attempt broke off. A folder of its own keeps the rest clear of what that one had staged.
             records = records.exceptAll(self.spark.read.text(folder, recursiveFileLookup=True))
             folder = f"{folder}/rest-{uuid.uuid4().hex}"
-        records.write.text(folder)
+        records.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression="gzip")
         self.folder.create_text(f"{place}/{_COMPLETE}", "")
 
     def take_over(self, records: DataFrame, origin: str) -> None:
