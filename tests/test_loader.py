@@ -212,6 +212,19 @@ def test_a_backfill_takes_each_file_once(spark, warehouse, archive, tmp_path):
     assert_archive_mirrors_tables(archive, warehouse)
 
 
+def test_a_backfill_takes_gzipped_files_like_plain_ones(warehouse, archive, tmp_path):
+    files = tmp_path / "files"
+    files.mkdir()
+    lines = b"\n".join(map(payload, MIXED)) + b"\n\n"
+    (files / "a.jsonl").write_bytes(lines)
+    (files / "b.jsonl.gz").write_bytes(gzip.compress(lines + lines))
+    for _ in range(2):
+        Loader(warehouse, archive).backfill(str(files))
+    assert counts(warehouse) == times(3)
+    assert rows_of(warehouse.read(REJECTS), "reason", "payload") == [("malformed", b"\xff")] * 3
+    assert_archive_mirrors_tables(archive, warehouse)
+
+
 def test_strict_mode_fails_before_writing(spark, warehouse, archive):
     with pytest.raises(RejectedMessageError, match="message 1 is rejected: missing_key status"):
         Loader(warehouse, archive, strict=True).load(messages(spark, order(), order(status=ABSENT)))

@@ -47,6 +47,16 @@ def test_columns_are_written_by_name(spark, warehouse):
     assert rows_of(warehouse.read(BRIDGE)) == [("b", "u", "c")]
 
 
+def test_random_ids_take_little_more_room_than_their_bits(spark, warehouse):
+    ids = {"item_id": "md5(string(id))", "product_id": "md5(string(-id))"}
+    rows = spark.range(1, 40_001).selectExpr(*(f"{ids.get(name, 'NULL')} AS {name}" for name in ITEM.columns))
+    append(warehouse, ITEM, rows)
+    assert rows_of(warehouse.read(ITEM), *ids) == rows_of(rows, *ids)
+    footers = [pq.ParquetFile(file).metadata.to_dict() for file in files_of(warehouse, ITEM)]
+    chunks = [chunk for footer in footers for group in footer["row_groups"] for chunk in group["columns"]]
+    assert 0 < sum(chunk["total_compressed_size"] for chunk in chunks) < 1.5 * 16 * len(ids) * 40_000
+
+
 def test_an_unknown_table_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="unknown table 'orders'"):
         append(warehouse, "orders", links(spark, "u"))

@@ -65,6 +65,8 @@ def write_layout(table: Table, rows: DataFrame, path: str, namespace: str | None
         *filter(None, [table.day_column])
     )
     writer = writer.options(**filters, path=path).option("parquet.bloom.filter.adaptive.enabled", True)
+    # Most bytes are ids in hexadecimal, which Zstandard halves and the default, Snappy, leaves as they are.
+    writer = writer.option("compression", "zstd")
     if table.buckets:
         staging = f"`{namespace}`.staging_{uuid.uuid4().hex}"
         writer.bucketBy(table.buckets, BUCKET_COLUMN).sortBy(*table.cluster_by).saveAsTable(staging)
