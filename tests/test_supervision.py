@@ -50,6 +50,60 @@ def test_failed_sinks_are_retried_and_every_row_is_stored_and_logged_once(spark,
         assert lag == pytest.approx((loaded - PUBLISHED).total_seconds(), abs=1e-3) and seconds > 0
 
 
+def test_only_the_failed_writes_of_a_batch_are_repeated(spark, tmp_path):
+    batches = []
+
+    class CountingLoader(Loader):
+        def _load_batch(self, messages, update):
+            batches.append(update.load.number)
+            super()._load_batch(messages, update)
+
+    odd = [{**deliveries(stock())[0], name: None} for name in ("message_id", "publish_time", "payload")]
+    publish(tmp_path / "topic", deliveries(*MIXED) * 2 + odd)
+    warehouse = FlakyWarehouse(spark, tmp_path / "warehouse", item=(1, 2, 4))
+    archive = FlakyArchive(spark, tmp_path / "json")
+    CountingLoader(warehouse, archive).run(*topic_of(spark, tmp_path, MIXED, []), backoff=Backoff(first=0.01))
+    assert batches == [0, 1, 2]
+    assert warehouse.attempts == {**dict.fromkeys(ONE_LOAD, 2), "item": 5, "load_batch": 3}
+    assert counts(warehouse) == times(3) | {"inventory": 5, "rejects": 4}
+    assert_archive_mirrors_tables(archive, warehouse)
+    assert rows_of(RunLog(warehouse).failures(), "sink", "in_a_row") == [
+        ("archive", 1), ("item", 1), ("item", 1), ("item", 2)
+    ]
+
+
+def test_a_write_that_keeps_failing_restarts_its_batch_at_the_ceiling_and_ends_at_the_limit(spark, tmp_path):
+    warehouse = FlakyWarehouse(spark, tmp_path / "warehouse", item=range(1, 10))
+    with pytest.raises(OSError, match="made-up failure"):
+        Loader(warehouse).run(*topic_of(spark, tmp_path, [order()]), backoff=Backoff(0.01, 0.04, retries=3))
+    assert (warehouse.attempts["item"], warehouse.attempts["order"]) == (4, 2)
+    assert rows_of(RunLog(warehouse).failures(), "in_a_row", "sink", "pause_seconds") == [
+        (1, "item", 0.01), (2, "item", 0.02), (3, "item", 0.04), (4, "item", None)
+    ]
+    assert warehouse.snapshot().version == 0 and not any(tmp_path.glob("warehouse/order/write_id=*"))
+
+
+def test_a_write_that_waiting_cannot_mend_is_not_repeated(spark, warehouse, tmp_path):
+    def refuse(table, rows):
+        raise ValueError("made-up misfit")
+
+    warehouse.write_files = refuse
+    with pytest.raises(ValueError, match="made-up misfit"):
+        Loader(warehouse, tables=["inventory"], log_batches=False).run(*topic_of(spark, tmp_path, [stock()]))
+    assert rows_of(RunLog(warehouse).failures(), "in_a_row", "sink", "pause_seconds") == [(1, "inventory", None)]
+
+
+def test_a_loader_that_waits_to_repeat_a_write_ends_quietly_when_stopped(spark, tmp_path):
+    warehouse = FlakyWarehouse(spark, tmp_path / "warehouse", item=[1])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(Loader(warehouse).run, *topic_of(spark, tmp_path, [order()]), None, Backoff(first=120))
+        while not (any(tmp_path.glob("warehouse/logs/failures/*.json")) or running.done()):
+            time.sleep(0.2)
+        spark.streams.get(RunLog(warehouse).failures().first().source).stop()
+    assert running.result() is None and RunLog(warehouse).failures().count() == warehouse.attempts["item"] == 1
+    assert warehouse.snapshot().version == 0 and not any(tmp_path.glob("warehouse/order/write_id=*"))
+
+
 def test_a_write_that_hangs_is_cancelled_and_retried(spark, archive, tmp_path):
     warehouse, started = HangingWarehouse(spark, str(tmp_path / "warehouse")), time.monotonic()
     Loader(warehouse, archive).run(*topic_of(spark, tmp_path, MIXED), backoff=Backoff(first=0.01, batch_timeout=30))

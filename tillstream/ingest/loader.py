Retry only the failed writes of a batch in supervise_loader

Symptom: One failed sink ended its whole batch, so each retry read and parsed the messages again and rewrote the tables that had succeeded.
Evidence: The first batch of supervise_loader was scanned, parsed and written three times. At sf0.1: 472,939 rows read, 152 stages, 43 MB shuffled, 2,829 JVM CPU seconds a GB. At ten times that, the run passed 1,500 MB of Spark driver memory and was stopped unfinished after 370 MB of shuffle.
Fix: Loader.run keeps the batch open and repeats just the failed writes from the cached parse, with the same pauses, retry limit and failure log. Other failures, and pauses at the ceiling, still restart the query.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1817 -> 1361 s, shuffle 4.19 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 58.77 -> 42.35 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7581 -> 5475 s, shuffle 25.34 -> 15.89 GB, spill 0.00 -> 0.00 GB, read 353.26 -> 254.58 GB, longest task 75 -> 77 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1805 -> 1498 s, shuffle 4.19 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 58.81 -> 42.37 GB, longest task 24 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -31,7 +31,7 @@ from tillstream.sources.archive import Archive
 from tillstream.sources.files import Folder
 from tillstream.sources.messages import spread, stream_lines
 from tillstream.sources.warehouse import Load, Snapshot, Update, Warehouse
-from tillstream.streaming.microbatch import OnFailure, first_deliveries, start_stream
+from tillstream.streaming.microbatch import OnFailure, RetryWrites, first_deliveries, start_stream
 from tillstream.streaming.supervision import Backoff, RunLog, supervise
 
 ALL_SINKS = tuple(table.name for table in (*LOADED_TABLES, REJECTS))
@@ -125,20 +125,32 @@ class Loader:
             table_named(name, (*LOADED_TABLES, REJECTS))
 
     def start(
-        self, messages: DataFrame, checkpoint: str, interval: str | None = None, on_failure: OnFailure | None = None
+        self,
+        messages: DataFrame,
+        checkpoint: str,
+        interval: str | None = None,
+        on_failure: OnFailure | None = None,
+        retry_writes: RetryWrites | None = None,
     ) -> StreamingQuery:
         """Load a stream of (message_id, publish_time, payload) until a batch fails. See `start_stream`."""
         # On the stream itself this is the batch's own time, which the checkpoint keeps for a replay.
         timed = _delivered(messages, "current_timestamp()")
         return start_stream(
-            timed, self.warehouse, checkpoint, self._load_batch, interval, on_failure, after_batch=self.after_batch
+            timed,
+            self.warehouse,
+            checkpoint,
+            self._load_batch,
+            interval,
+            on_failure,
+            after_batch=self.after_batch,
+            retry_writes=retry_writes,
         )
 
     def run(
         self, messages: DataFrame, checkpoint: str, interval: str | None = None, backoff: Backoff = Backoff()
     ) -> None:
-        """Load a stream and wait for its end, retrying failed batches after growing pauses. See `supervise`."""
-        supervise(partial(self.start, messages, checkpoint, interval), self.warehouse, backoff)
+        """Load a stream and wait for its end, retrying what fails after growing pauses. See `supervise`."""
+        supervise(partial(self.start, messages, checkpoint, interval), self.warehouse, backoff, within_batch=True)
 
     def backfill(self, folder: str, backoff: Backoff = Backoff()) -> None:
         """Load the files of JSON lines below a folder. Run again, it takes only files that are new."""

@@ -35,6 +35,8 @@ from tillstream.sources.table_files import conformed, write_layout
 
 # Day partitions are named by their ISO date, and the one for rows without a day by None.
 Days = Collection[str | None]
+# Is given the error of each sink that could not be written, and says whether to try those sinks again.
+Retry = Callable[[dict[str, Exception]], bool]
 
 
 class Load(NamedTuple):
@@ -247,14 +249,17 @@ class Warehouse:
         return self.log.namespace().name
 
     @contextmanager
-    def update(self, load: Load | None = None) -> Iterator[Update]:
-        """Write and commit what the block asks for, unless it fails or `load` is in already."""
+    def update(self, load: Load | None = None, retry: Retry | None = None) -> Iterator[Update]:
+        """Write and commit what the block asks for, unless it fails or `load` is in already.
+
+        While `retry` says so, failed writes are run again. Cached rows and finished writes are kept meanwhile.
+        """
         update = Update(replace(self.snapshot(), pinned=True), load)
         try:
             yield update
             if not (update.writes or update.created) or (load and update.stored.has(load)):
                 return
-            written = self._write_all(update)
+            written = self._write_all(update, retry)
         finally:
             update.release()
         self._commit(update, written)
@@ -267,8 +272,8 @@ class Warehouse:
         namespace = self.log.namespace().name if table.buckets else None
         return Written(folder, write_layout(table, rows, self.folder.path(f"{table.name}/{folder}"), namespace))
 
-    def _write_all(self, update: Update) -> dict[str, Written]:
-        """If any write fails, the others' folders go again, so that endless retries fill no disk."""
+    def _write_all(self, update: Update, retry: Retry | None) -> dict[str, Written]:
+        """If any write is given up, the others' folders go again, so that endless restarts fill no disk."""
         done = {}
 
         def attempt(sink: str, job: Callable[[], object]) -> None:
@@ -278,7 +283,12 @@ class Warehouse:
                 update.failures[sink] = error
 
         jobs = {name: partial(self.write_files, write.table, write.rows) for name, write in update.writes.items()}
-        in_parallel(self.spark, (partial(attempt, *job) for job in (jobs | update.side_jobs).items()))
+        sinks = jobs | update.side_jobs
+        in_parallel(self.spark, (partial(attempt, *job) for job in sinks.items()))
+        while update.failures and retry and retry(update.failures):
+            failed = list(update.failures)
+            update.failures.clear()
+            in_parallel(self.spark, (partial(attempt, sink, sinks[sink]) for sink in failed))
         written = {name: done[name] for name in jobs if name in done}
         if update.failures:
             with suppress(Py4JJavaError):

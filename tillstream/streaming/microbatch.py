@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +42,7 @@ class Failure:
 
 
 OnFailure = Callable[[Failure], None]
+RetryWrites = Callable[[Load, dict[str, Exception]], bool]
 
 
 class CheckpointMismatchError(ValueError):
@@ -75,6 +77,7 @@ def start_stream(
     on_failure: OnFailure | None = None,
     has_state: bool = False,
     after_batch: Callable[[], object] | None = None,
+    retry_writes: RetryWrites | None = None,
 ) -> StreamingQuery:
     """Call `job(batch, update)` for each micro-batch and commit what it writes.
 
@@ -83,6 +86,7 @@ def start_stream(
     `interval` such as "5 minutes" the stream runs until stopped; without, until it has caught up.
 
     A failed batch ends the query, whose error has only the text of the first cause. `on_failure` is told each.
+    Where only writes have failed, `retry_writes` is asked first whether to run those again within the batch.
 
     A stream that `has_state` hands over the rows that each batch updates, and ties the warehouse to its checkpoint.
     Its job must write in every batch, if only no rows.
@@ -94,7 +98,7 @@ def start_stream(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         load, failed_sinks = Load(query_id, number), {}
         try:
-            with warehouse.update(load) as update:
+            with warehouse.update(load, retry_writes and partial(retry_writes, load)) as update:
                 failed_sinks = update.failures
                 if has_state:
                     batch = _advance_state(batch, warehouse, update)

@@ -13,13 +13,14 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import Load, Warehouse
 from tillstream.streaming.microbatch import Failure, OnFailure
 
 _LOGGER = logging.getLogger(__name__)
@@ -119,27 +120,66 @@ class RunLog(StreamingQueryListener):
         )
 
 
-def _watch(query: StreamingQuery, backoff: Backoff, in_a_row: int) -> None:
-    """Wait for the end of a query, unless a batch outlasts its limit. Waiting for the next trigger does not count."""
+class _Retries:
+    """Counts and logs the failures in a row, whether they end a query or are retried within its batch."""
+
+    def __init__(self, log: RunLog, backoff: Backoff):
+        self.log, self.backoff, self.spark = log, backoff, log.warehouse.spark
+        self.paused_until, self.stopped_in_pause = float("-inf"), False
+        self._context = self.spark.sparkContext._jsc.sc()
+        self._in_a_row, self._reported = 0, None
+
+    def in_a_row(self, progress: StreamingQueryProgress | None) -> int:
+        """The failed attempts since a query's latest report, if it has made one."""
+        return 0 if progress and progress.timestamp != self._reported else self._in_a_row
+
+    def lasting(self, failures: list[Failure]) -> list[Failure]:
+        return [failure for failure in failures if isinstance(failure.error, ValueError) or self._context.isStopped()]
+
+    def pause_after(self, failures: list[Failure], progress: StreamingQueryProgress | None) -> float | None:
+        return None if self.lasting(failures) else self.backoff.pause(self.in_a_row(progress) + 1)
+
+    def note(self, failures: list[Failure], progress: StreamingQueryProgress | None, pause: float | None) -> None:
+        self._in_a_row, self._reported = self.in_a_row(progress) + 1, progress and progress.timestamp
+        for failure in failures:
+            self.log.note_failure(failure, self._in_a_row, pause)
+
+    def retry_writes(self, load: Load, errors: dict[str, Exception]) -> bool:
+        """Log a batch's failed writes and wait for their next attempt, unless the batch is to be given up."""
+        failures = [Failure(error, load, sink) for sink, error in errors.items()]
+        query = self.spark.streams.get(load.source)
+        pause = self.pause_after(failures, query.lastProgress) if query and query.isActive else None
+        if pause is None or pause >= self.backoff.ceiling:
+            return False
+        self.paused_until = time.monotonic() + pause
+        self.note(failures, query.lastProgress, pause)
+        while query.isActive and (left := self.paused_until - time.monotonic()) > 0:
+            time.sleep(min(left, _WATCH_SECONDS))
+        self.stopped_in_pause = not query.isActive
+        return not self.stopped_in_pause
+
+
+def _watch(query: StreamingQuery, retries: _Retries) -> None:
+    """Wait for the end of a query, unless a batch outlasts its limit. Pauses and waits for a trigger do not count."""
     started, reported = time.monotonic(), None
     while not query.awaitTermination(_WATCH_SECONDS):
         progress = query.lastProgress
-        latest, limit = progress and progress.timestamp, backoff.time_limit(0 if progress else in_a_row)
+        latest, limit = progress and progress.timestamp, retries.backoff.time_limit(retries.in_a_row(progress))
         if latest != reported or not query.status["isTriggerActive"]:
             started, reported = time.monotonic(), latest
-        elif limit and time.monotonic() - started > limit:
+        elif limit and time.monotonic() - max(started, retries.paused_until) > limit:
             raise BatchTimeoutError(f"the batch did not finish within {limit:g} seconds")
 
 
 def _attempt(
-    start: Callable[[OnFailure], StreamingQuery], log: RunLog, backoff: Backoff, in_a_row: int
-) -> tuple[list[Failure], bool]:
-    """Run a query to its end. Returns its failures, and whether it got anywhere before them."""
+    start: Callable[[OnFailure], StreamingQuery], log: RunLog, retries: _Retries
+) -> tuple[list[Failure], StreamingQueryProgress | None]:
+    """Run a query to its end. Returns its failures, and its last report if it got anywhere before them."""
     failures, query = [], None
     try:
         query = start(failures.append)
         log.query_ids.add(query.id)
-        _watch(query, backoff, in_a_row)
+        _watch(query, retries)
         # Stopping a query interrupts its batch, which is no failure.
         failures = []
     except BatchTimeoutError as error:
@@ -147,15 +187,16 @@ def _attempt(
         query.stop()
         failures = [replace(failure, error=error) for failure in failures] or [Failure(error)]
     except Exception as error:
-        failures = failures or [Failure(error)]
+        failures = [] if retries.stopped_in_pause else failures or [Failure(error)]
     finally:
         if query:
             query.stop()
+    retries.stopped_in_pause = False
     reports = query.recentProgress if query else []
     # Listeners are told in their own time, which may be after this job has ended.
     for progress in reports:
         log.note_progress(progress)
-    return failures, bool(reports)
+    return failures, reports[-1] if reports else None
 
 
 def supervise(
@@ -163,27 +204,31 @@ def supervise(
     warehouse: Warehouse,
     backoff: Backoff = Backoff(),
     sleep: Callable[[float], None] = time.sleep,
+    within_batch: bool = False,
 ) -> None:
     """Run the query that `start` gives until it ends or is stopped, starting it again after each failure.
 
     A `ValueError` says that the input or the job is wrong, as with a strict rejection, an unknown table or rows
     that do not fit one. Waiting mends none of that, so it is raised at once. So is anything once Spark has stopped.
+
+    With `within_batch`, `start` also takes the `retry_writes` of `start_stream`. A failed write is then run again on
+    its own, so its batch is not read and written anew. Once the pause reaches its ceiling, the query is started again
+    after all: a long outage thus holds no cached rows, and a write that needs a new plan gets one.
     """
-    spark, log, in_a_row = warehouse.spark, RunLog(warehouse), 0
-    context = spark.sparkContext._jsc.sc()
+    spark, log = warehouse.spark, RunLog(warehouse)
+    retries = _Retries(log, backoff)
+    if within_batch:
+        start = partial(start, retry_writes=retries.retry_writes)
     spark.streams.addListener(log)
     try:
         while True:
-            failures, has_advanced = _attempt(start, log, backoff, in_a_row)
+            failures, progress = _attempt(start, log, retries)
             if not failures:
                 return
-            in_a_row = 1 if has_advanced else in_a_row + 1
-            lasting = [failure for failure in failures if isinstance(failure.error, ValueError) or context.isStopped()]
-            pause = None if lasting else backoff.pause(in_a_row)
-            for failure in failures:
-                log.note_failure(failure, in_a_row, pause)
+            pause = retries.pause_after(failures, progress)
+            retries.note(failures, progress, pause)
             if pause is None:
-                raise (lasting or failures)[0].error
+                raise (retries.lasting(failures) or failures)[0].error
             sleep(pause)
     finally:
         spark.streams.removeListener(log)
