@@ -32,7 +32,8 @@ from tillstream.operators.groups import union_all
 from tillstream.sources.archive import RECORDS_PER_FILE, Archive
 from tillstream.sources.messages import from_kafka, read_lines, read_topic, spread, stream_topic
 from tillstream.sources.tables import Tables
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import Update, Warehouse
+from tillstream.streaming.microbatch import SEEN_MESSAGES
 
 pytestmark = pytest.mark.side_by_side
 
@@ -182,6 +183,35 @@ def test_once_per_message_drops_redeliveries_across_restarts(spark, warehouse, t
     assert counts(warehouse) == times(2)
 
 
+def test_once_per_message_caches_new_messages_only_after_parsing_them(spark, warehouse, monkeypatch):
+    cached, keep = [], Update.keep
+    monkeypatch.setattr(Update, "keep", lambda update, rows: cached.append(rows.columns) or keep(update, rows))
+    for _ in range(2):
+        Loader(warehouse, once_per_message=True).load(messages(spark, *MIXED))
+    # The second load also holds its deliveries, whose days it needs for the search among seen messages.
+    assert ["outcome" in columns for columns in cached] == [True, False, True]
+    assert counts(warehouse) == times(1)
+
+
+@pytest.mark.parametrize(
+    ("tables", "log_batches"), [(list(ONE_LOAD), True), (["inventory", "item"], False), (["inventory"], False)]
+)
+def test_once_per_message_remembers_odd_messages_and_those_it_does_not_load(spark, warehouse, tables, log_batches):
+    nulls = ("message_id", "publish_time", "payload")
+    odd = [{**row, name: None} for name, row in zip(nulls, deliveries(*[stock()] * 3, first_id=10), strict=True)]
+    same_id = deliveries(stock(inventory_id="another"), first_id=1)
+    sent = deliveries(*MIXED) + odd + same_id
+    loader = Loader(warehouse, tables=tables, once_per_message=True, log_batches=log_batches)
+    for rows in (sent * 2, [], sent + deliveries(stock(inventory_id="too late"), first_id=1)):
+        loader.load(spark.createDataFrame(arrow_table("topic_message", rows)))
+    assert rows_of(warehouse.read("inventory"), "message_id", "inventory_id") == [
+        (None, "i1"), (1, "another"), (1, "i1"), (11, "i1")
+    ]
+    assert [seen for (seen,) in rows_of(warehouse.read(SEEN_MESSAGES), "message_id")] == [
+        None, 0, 1, 1, 2, 3, 4, 11, 12
+    ]
+
+
 def test_the_archive_is_read_by_load_day(spark, warehouse, archive):
     for day in (1, 2):
         Loader(warehouse, archive, tables=["inventory"]).load(messages(spark, stock()), utc(2025, 5, day, 23, 59))

@@ -181,8 +181,6 @@ class Loader:
                 self._load_batch(spread(_delivered(messages, "publish_time")), update)
 
     def _load_batch(self, messages: DataFrame, update: Update) -> None:
-        if self.once_per_message:
-            messages = first_deliveries(update, messages)
         position = {name: kind for name, kind in BUS_POSITION.items() if name in messages.columns}
         origin = position | MESSAGE_IDENTITY if self.once_per_message else position
         tables = [
@@ -190,15 +188,19 @@ class Loader:
             for table in LOADED_TABLES
             if table.name in self.tables
         ]
-        judged, rejects = stamp_lineage(self._judge(messages, tables), "load_timestamp"), REJECTS.plus(position)
+        parse, rejects = partial(self._parse, tables=tables), REJECTS.plus(position)
         if len(self.tables) == 1 and not (self.archive or self.strict or self.log_batches):
             # Nothing shares the parse. Clustering reads its input twice, so the rows themselves are cached.
+            judged = parse(self._to_load(messages, update))
             table, rows = (tables[0], table_rows(judged, tables[0])) if tables else (rejects, rejected_rows(judged))
             update.append(table, update.keep(rows))
             return
 
-        # All sinks read this one parse. Only the quarantine needs the payloads any further.
-        judged = update.keep(judged.withColumn("payload", *named(payload=f"IF({IS_REJECTED}, payload, NULL)")))
+        # All sinks read this one parse. So does the record of seen messages, unless the parse leaves some out.
+        if self.once_per_message and self._judges_all(tables):
+            judged = first_deliveries(update, messages, parse)
+        else:
+            judged = update.keep(parse(self._to_load(messages, update)))
         is_kept = {table.name: f"{IS_ACCEPTED} AND event_type = '{EVENT_TYPE_OF[table.name]}'" for table in tables}
         is_kept |= {REJECTS.name: IS_REJECTED} if REJECTS.name in self.tables else {}
         found = judged.agg(
@@ -233,9 +235,21 @@ class Loader:
         if self.log_batches:
             _log_batch(update, found, row_counts)
 
+    def _to_load(self, messages: DataFrame, update: Update) -> DataFrame:
+        return first_deliveries(update, messages) if self.once_per_message else messages
+
+    def _parse(self, messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
+        """Judged messages with their lineage. Only the quarantine needs the payloads any further."""
+        judged = stamp_lineage(self._judge(messages, tables), "load_timestamp")
+        return judged.withColumn("payload", *named(payload=f"IF({IS_REJECTED}, payload, NULL)"))
+
+    def _judges_all(self, tables: Sequence[Table]) -> bool:
+        wanted = {EVENT_TYPE_OF[table.name] for table in tables}
+        return self.strict or self.log_batches or REJECTS.name in self.tables or wanted.issuperset(EVENT_TYPES)
+
     def _judge(self, messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
         """Judge all messages if rejects or counts matter; otherwise parse only the types that the tables need."""
         wanted, shapes = {EVENT_TYPE_OF[table.name] for table in tables}, event_shapes(tables)
-        if self.strict or self.log_batches or REJECTS.name in self.tables or wanted.issuperset(EVENT_TYPES):
+        if self._judges_all(tables):
             return judge_messages(messages, shapes=shapes)
         return accepted_events(messages, *(kind for kind in EVENT_TYPES if kind in wanted), shapes=shapes)

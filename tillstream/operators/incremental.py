@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -15,17 +15,26 @@ from tillstream.sources.warehouse import Days, Snapshot, Update, days_of
 _BUCKETS = 4096
 
 
-def add_unseen(update: Update, seen: Table, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def add_unseen(
+    update: Update,
+    seen: Table,
+    rows: DataFrame,
+    keys: Sequence[str] | None = None,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The rows whose `keys`, by default all columns of `seen`, are not in that table yet; they are appended to it.
 
     `rows` must be distinct in the keys. A copy falls on the same day as its original, so only
     the days of the rows are searched.
+
+    The result is cached. With `convert`, which must keep every row and the columns of `seen`, only the
+    converted rows are, which spares a second copy to a caller that would cache those too.
     """
     keys = list(keys or seen.columns)
     if update.stored.last_change(seen):
         known = update.stored.read(seen, days_of(update.keep(rows), seen.day)).select(*keys)
         rows = lookup(rows, known, keys, "left_anti")
-    fresh = update.keep(rows)
+    fresh = update.keep(convert(rows) if convert else rows)
     update.append(seen, fresh.select(*seen.columns))
     return fresh
 

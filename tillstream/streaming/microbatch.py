@@ -116,6 +116,8 @@ def start_stream(
     return writer.outputMode("update" if has_state else "append").trigger(**trigger).start()
 
 
-def first_deliveries(update: Update, events: DataFrame) -> DataFrame:
-    """One row per message that no earlier batch has had. Select only the needed columns first."""
-    return add_unseen(update, SEEN_MESSAGES, events.distinct())
+def first_deliveries(
+    update: Update, events: DataFrame, convert: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One row per message that no earlier batch has had. Select only the needed columns first. See `add_unseen`."""
+    return add_unseen(update, SEEN_MESSAGES, events.distinct(), convert=convert)
